@@ -1,0 +1,20 @@
+"""What jobs return with their default options, stated a second time in plain DuckDB SQL.
+
+The statements ignore scale and share no code with the jobs; the tests compare the two. In a
+statement, ``@name`` stands for the statement in ``name.sql``.
+"""
+
+import re
+from importlib import resources
+
+
+def statement_names() -> list[str]:
+    """The names of all statements: those of jobs, and those that others build on."""
+    files = resources.files(__name__).iterdir()
+    return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """One complete query over views that are named like the tables."""
+    text = (resources.files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"(?<=\s)@([a-z_]+)", lambda used: f"(\n{statement(used[1])})", text)
