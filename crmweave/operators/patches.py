@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType
 
 from crmweave.functions.casts import JSON_NOTATION, from_text, to_text
-from crmweave.functions.json_values import json_type, members, parse_document
-from crmweave.functions.sql import case, first_label, let, literal, one_of, quoted, struct_of
+from crmweave.functions.json_values import json_type, members, numbers_as_text, parse_document
+from crmweave.functions.sql import any_of, case, first_label, let, literal, one_of, quoted, struct_of
 from crmweave.operators.frames import aggregate, derive, derive_once, pick, update_where
 from crmweave.operators.keyed import flag_matches, lookup, with_previous
 
@@ -39,18 +39,23 @@ def _keys_by_value(mapping: Mapping[str, object]) -> dict:
     return grouped
 
 
+def _member_texts() -> str:
+    """The members of ``proposed_data`` as entries with a ``text``; numbers keep their spelling."""
+    typed, spelled = (members(parse_document(text)) for text in ("proposed_data", numbers_as_text("proposed_data")))
+    read = struct_of(key="key", nested="nested", text="CAST(IF(nested, typed, spelled) AS string)")
+    entry = let("nested", f"{json_type('typed')} IN ('array', 'object')", read)
+    return f"map_values(map_zip_with({typed}, {spelled}, (key, typed, spelled) -> {entry}))"
+
+
 def _checked_entry(column_types: Mapping[str, str], limits: Mapping[str, int]) -> str:
     """One member ``entry`` of a proposal with its value in fixed form, and its ``problem`` if any."""
-    text = "CAST(entry.value AS string)"
     fixed_form = case(
-        (one_of("entry.key", columns), to_text(from_text(text, kind, JSON_NOTATION), kind))
+        (one_of("entry.key", columns), to_text(from_text("entry.text", kind, JSON_NOTATION), kind))
         for kind, columns in _keys_by_value(column_types).items()
     )
     limit = case((one_of("entry.key", columns), str(length)) for length, columns in _keys_by_value(limits).items())
-    is_nested = f"{json_type('entry.value')} IN ('array', 'object') AND NOT {one_of('entry.key', _JSON_COLUMNS)}"
-    problem = first_label(
-        bad_value=f"({text} IS NOT NULL AND fixed IS NULL) OR ({is_nested})", too_long=f"length(fixed) > {limit}"
-    )
+    misfits = ["entry.text IS NOT NULL AND fixed IS NULL", f"entry.nested AND NOT {one_of('entry.key', _JSON_COLUMNS)}"]
+    problem = first_label(bad_value=any_of(misfits), too_long=f"length(fixed) > {limit}")
     return let("fixed", fixed_form, struct_of(key="entry.key", value="fixed", problem=problem))
 
 
@@ -63,8 +68,8 @@ def check_proposals(
     One value that does not fit its column refuses the whole proposal.
     """
     column_types = _plain_columns(table, fixed)
-    usable = one_of("entry.key", column_types) + (" AND CAST(entry.value AS string) <> ''" if skip_empty else "")
-    entries = f"filter(map_entries({members(parse_document('proposed_data'))}), entry -> {usable})"
+    usable = one_of("entry.key", column_types) + (" AND entry.text <> ''" if skip_empty else "")
+    entries = f"filter({_member_texts()}, entry -> {usable})"
     parsed = derive_once(proposals, entries=f"transform({entries}, entry -> {_checked_entry(column_types, limits)})")
     return pick(
         derive(parsed, misfit="get(filter(entries, entry -> entry.problem IS NOT NULL), 0)"),
