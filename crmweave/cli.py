@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
-from crmweave.jobs import Job, catalogue, claim
+from pyspark.sql import SparkSession
+
+from crmweave.jobs import Job, catalogue, writing_to
 from crmweave.session import build_session
 from crmweave.sources.tables import Output
 
@@ -42,7 +44,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         if name in _SHARED_PARAMETERS:
             continue
         read, metavar = _reader(parameter.default)
-        option = parser.add_argument(f"--{name.replace('_', '-')}", type=read, metavar=metavar, default=parameter.default)
+        option = parser.add_argument(
+            f"--{name.replace('_', '-')}", type=read, metavar=metavar, default=parameter.default
+        )
         option.required = name == "as_of"
         option.help = "the time of the run, ISO 8601" if option.required else "default: %(default)s"
 
@@ -57,17 +61,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job and show the start of its result. A job that writes no tables has its result written."""
     options = vars(build_parser().parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
-    job, spark = catalogue()[name], build_session(f"crmweave {name}")
+    job, spark = catalogue()[name], spark or build_session(f"crmweave {name}")
     if "output" in inspect.signature(job).parameters:
         result = job(spark, output=output, **options)
-    elif output is None:
-        result = job(spark, **options)
     else:
-        out = Output(spark, output)
-        claim(out.folder, name, options)
-        result = out.write(name, job(spark, **options))
+        with writing_to(spark, output, name, options):
+            result = job(spark, **options)
+            if output is not None:
+                result = Output(spark, output).write(name, result)
     result.show()

@@ -1,12 +1,17 @@
 """Reading JSON whose fields may be scalars, objects or lists, through Spark's variant type."""
 
-from crmweave.functions.sql import case, let, literal, one_of
+import re
+from collections.abc import Collection, Iterable
+
+from crmweave.functions.sql import case, let, literal, one_of, quoted
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # From the end of the previous match, over any strings, to the next number in value position.
 _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
+_WITHOUT_CONTENT = ("[]", "{}", "0", "0.0", "-0.0", "false")
+
 
 def parse_document(text: str) -> str:
     """Text as a variant; null unless it is exactly one well-formed JSON value.
@@ -24,6 +29,12 @@ def numbers_as_text(text: str) -> str:
     return f"""regexp_replace({text}, {literal(_UP_TO_NUMBER)}, '$1"$2"')"""
 
 
+def may_lose_spelling(text: str, ignored_keys: Collection[str]) -> str:
+    """Whether JSON text may hold a member whose number would be spelled differently once parsed."""
+    pattern = r'"(?=\s*+:\s*+(?:-0|-?\d++[.eE]|-?\d{38}))' + "".join(f'(?<!"{re.escape(key)}")' for key in ignored_keys)
+    return f"({text} RLIKE {literal(pattern)})"
+
+
 def member(value: str, key: str, data_type: str = "variant") -> str:
     """An object's member in a given type; null if it is absent or does not fit the type.
 
@@ -33,14 +44,24 @@ def member(value: str, key: str, data_type: str = "variant") -> str:
     return f"try_variant_get({value}, {path}, {literal(data_type)})"
 
 
+def read_as(value: str, data_type: str) -> str:
+    """A variant in a given type. It is null, or has null parts, where it does not fit."""
+    return f"try_variant_get({value}, '$', {literal(data_type)})"
+
+
+def as_struct(value: str, keys: Iterable[str], data_type: str) -> str:
+    """Some members of an object in one type, read in a single pass over it."""
+    return read_as(value, f"struct<{','.join(f'{quoted(key)}:{data_type}' for key in dict.fromkeys(keys))}>")
+
+
 def members(value: str) -> str:
     """An object as a map from keys to variants; null for any other value."""
-    return f"try_cast({value} AS map<string, variant>)"
+    return read_as(value, "map<string,variant>")
 
 
 def string_value(value: str) -> str:
     """The text of a JSON string; null for any other value."""
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
+    return f"IF(schema_of_variant({value}) = 'STRING', {read_as(value, 'string')}, NULL)"
 
 
 def json_type(value: str) -> str:
@@ -50,11 +71,15 @@ def json_type(value: str) -> str:
     return let("kind", f"schema_of_variant({value})", case(branches, "'number'"))
 
 
+def is_plain_scalar(text: str) -> str:
+    """Whether a value's text alone proves that it is neither an object or a list, nor zero or false."""
+    return f"NOT (left({text}, 1) IN ('{{', '[') OR {one_of(text, _WITHOUT_CONTENT)})"
+
+
 def has_content(value: str) -> str:
     """Whether a value is anything but null, empty, zero or false."""
-    text = f"CAST({value} AS string)"
-    nothing = one_of(text, ("[]", "{}", "0", "0.0", "-0.0", "false"))
-    return f"({text} <> '' AND (NOT {nothing} OR schema_of_variant({value}) = 'STRING'))"
+    is_text = f"schema_of_variant({value}) = 'STRING'"
+    return let("text", read_as(value, "string"), f"IF({one_of('text', _WITHOUT_CONTENT)}, {is_text}, text <> '')")
 
 
 def with_members(json_text: str, texts: str) -> str:

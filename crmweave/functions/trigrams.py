@@ -7,17 +7,11 @@ def trigrams(text: str) -> str:
     """The distinct pieces of a text's words, each padded with two spaces before and one after."""
     word = literal(r"[\p{L}\p{N}]+")
     padded = f"concat('  ', array_join(regexp_extract_all({text}, {word}, 0), '  '), ' ')"
-    # A window starts at every character, except the one that would bridge two words.
-    window = literal(r"(?!\S  )(?=(...)).")
+    # A window starts at every character, unless it would end in the padding before a word.
+    window = literal(r"(?!.  )(?=(...)).")
     return f"array_distinct(regexp_extract_all({padded}, {window}, 1))"
 
 
-def trigram_code(trigram: str) -> str:
-    """A trigram's three 21-bit code points as one number. Unlike a hash, it cannot collide."""
-    points = (f"CAST(ascii(substring({trigram}, {place + 1}, 1)) AS bigint)" for place in range(3))
-    return " | ".join(f"shiftleft({point}, {21 * place})" for place, point in enumerate(points))
-
-
 def overlap_share(left: str, right: str) -> str:
     """The elements that two arrays share as a fraction of their union; 0 if both are empty."""
     shared = f"size(array_intersect({left}, {right}))"

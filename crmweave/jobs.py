@@ -2,16 +2,17 @@
 
 import importlib
 import inspect
-import json
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from crmweave.sources.storage import Folder
+from crmweave.sources.runs import claim, release
+from crmweave.sources.storage import Folder, PathLike
 from crmweave.sources.tables import data_folders
 
 Job = Callable[..., DataFrame]
@@ -20,11 +21,19 @@ Job = Callable[..., DataFrame]
 # time as ``as_of``; the command line insists on it, and this is what a call without it uses.
 DEFAULT_AS_OF = datetime(2025, 7, 1, tzinfo=UTC)
 
-MANIFEST = "_job.json"
-
 _CATALOGUE: dict[str, Job] = {}
 
 
+@contextmanager
+def writing_to(spark: SparkSession, output: PathLike | None, name: str, settings: dict[str, Any]) -> Iterator[None]:
+    """Claim an output folder, if there is one, for a run of a job, and release it if the run succeeds."""
+    if output is not None:
+        claim(Folder(spark, output), settings | {"job": name, "data": data_folders(settings["data"])})
+    yield
+    if output is not None:
+        release(Folder(spark, output))
+
+
 def job(function: Job) -> Job:
     """List a function as a job, and tie its ``output`` folder to one set of arguments."""
     signature = inspect.signature(function)
@@ -35,31 +44,13 @@ def job(function: Job) -> Job:
         call.apply_defaults()
         settings = dict(call.arguments)
         spark, output = settings.pop("spark"), settings.pop("output", None)
-        if output is not None:
-            claim(Folder(spark, output), function.__name__, settings)
-        return function(*args, **kwargs)
+        with writing_to(spark, output, function.__name__, settings):
+            return function(*args, **kwargs)
 
     _CATALOGUE[function.__name__] = run
     return run
 
 
-def claim(folder: Folder, name: str, settings: dict[str, Any]) -> None:
-    """Reserve an output folder for a run, or confirm that it holds an earlier attempt at it.
-
-    Jobs reuse the tables that they find in their output folder. That is only right if the same
-    job wrote them with the same arguments, so any other folder is refused.
-    """
-    described = settings | {"job": name, "data": data_folders(settings["data"])}
-    manifest = json.dumps(described, default=str, indent=2, sort_keys=True)
-    if MANIFEST in folder:
-        if folder.read_text(MANIFEST) != manifest:
-            raise FileExistsError(f"{folder.path} belongs to another run; see its {MANIFEST}")
-    elif any(not entry.startswith(("_", ".")) for entry in folder.names()):
-        raise FileExistsError(f"{folder.path} is not empty")
-    else:
-        folder.write_text(MANIFEST, manifest)
-
-
 def catalogue() -> dict[str, Job]:
     """All jobs by name."""
     for package in map(importlib.import_module, ("crmweave.plans", "crmweave.streaming")):

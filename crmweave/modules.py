@@ -52,7 +52,8 @@ ENVELOPE = (
     Field("source_modified_by", 100, remote="Modified_By", lookup="id", headers=("Modified By",)),
 )
 
-# The columns that the mirror itself keeps on every table, with their types.
+# The columns that the mirror itself keeps on every table, with their types. ``sync_outcome`` is
+# what the last pull did to the row (inserted, updated or kept); a pull adds it where it is missing.
 BOOKKEEPING = {
     "id": "bigint",
     "custom_fields": "string",
@@ -62,6 +63,7 @@ BOOKKEEPING = {
     "updated_at": "timestamp",
     "deleted_at": "timestamp",
     "last_sync_at": "timestamp",
+    "sync_outcome": "string",
 }
 
 
@@ -340,8 +342,3 @@ def resolve_all(modules: ModuleChoice) -> list[Module]:
     if not chosen:
         raise ValueError("no module chosen")
     return list(dict.fromkeys(map(resolve, chosen)))
-
-
-def text_limits(module: Module) -> dict[str, int]:
-    """The greatest length of each of a module's limited text columns."""
-    return {field.column: field.limit for field in module.fields if field.limit}

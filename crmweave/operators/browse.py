@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmweave.functions.sql import any_of, literal, quoted
-from crmweave.operators.frames import derive, require_columns
+from crmweave.operators.frames import derive, require_columns, with_row_counts
 
 
 def search(table: DataFrame, pattern: str, skipped: Collection[str] = ("custom_fields",)) -> DataFrame:
@@ -33,7 +33,7 @@ def page(table: DataFrame, sort_by: str, descending: bool, number: int, size: in
     rows = table.orderBy(direction(quoted(sort_by)), "id").offset(before).limit(size)
     order = f"{quoted(sort_by)} {'DESC' if descending else 'ASC'} NULLS LAST, id"
     return derive(
-        rows.withColumn("total_rows", table.selectExpr("count(*)").scalar()),
+        with_row_counts(rows, total_rows=table),
         row_no=f"{before:d}L + row_number() OVER (PARTITION BY total_rows ORDER BY {order})",
         total_pages=f"(total_rows + {size - 1:d}) DIV {size:d}",
     )

@@ -62,7 +62,9 @@ def changes_per_patch(fields: DataFrame) -> DataFrame:
     def image(value: str) -> str:
         return f"to_json(map_from_entries(sort_array(collect_list(struct(column_name, {value})))))"
 
-    updates = aggregate(fields, ["change_id", "record_id"], old_values=image("old_value"), new_values=image("new_value"))
+    updates = aggregate(
+        fields, ["change_id", "record_id"], old_values=image("old_value"), new_values=image("new_value")
+    )
     return derive(updates, change_type="'updated'")
 
 

@@ -27,7 +27,7 @@ def _spellings_per_key(records: DataFrame, spelling: list[str], name: str, key:
     entries = aggregate(records, ["table_name", *spelling], records="count(*)", first_id="min(id)")
     return aggregate(
         derive(entries, form=key, fold=fully_folded(name)).where("form <> ''"),
-        ["table_name", "form"],
+        ["form", "table_name"],
         records="sum(records)",
         names="count(*)",
         first_id="min(first_id)",
@@ -39,7 +39,7 @@ def _spellings_per_key(records: DataFrame, spelling: list[str], name: str, key:
 
 def _with_written_tiers(forms: DataFrame) -> DataFrame:
     """Claim the forms whose spellings differ in legal words, then those that differ in word order."""
-    keys = ["table_name", "canonical"]
+    keys = ["canonical", "table_name"]
     unclaimed = forms.where("least_fold = greatest_fold")
     reordered = aggregate(unclaimed, keys, reordered=_FOLDS_DIFFER).where("reordered")
     tier = first_label(suffix_stripped="least_fold <> greatest_fold", canonical_reorder="reordered")
@@ -51,7 +51,7 @@ def _with_sound_tier(forms: DataFrame) -> DataFrame:
 
     Comparing with that one anchor keeps the work linear however large a block is.
     """
-    keys = ["table_name", "phonetic"]
+    keys = ["phonetic", "table_name"]
     blocks = aggregate(
         forms.where("phonetic <> ''"), keys, anchor="min_by(form, first_spelling)", varied=_FOLDS_DIFFER
     ).where("varied")
@@ -75,12 +75,12 @@ def company_clusters(records: DataFrame) -> DataFrame:
     cluster_key = "CASE tier WHEN 'suffix_stripped' THEN form WHEN 'canonical_reorder' THEN canonical ELSE phonetic END"
     claimed = derive(claimed, cluster_key=cluster_key)
 
-    cluster = ["table_name", "tier", "cluster_key"]
+    cluster = ["cluster_key", "tier", "table_name"]
     sizes = aggregate(
         claimed, cluster, cluster_records="sum(records)", cluster_names="sum(names)", first_id="min(first_id)"
     )
     clustered = lookup(pick(claimed, *cluster, "form"), sizes.where("cluster_names > 1"), cluster, "inner")
-    members = lookup(derive(records, form=stripped), clustered, ["table_name", "form"], "inner")
+    members = lookup(derive(records, form=stripped), clustered, ["form", "table_name"], "inner")
     return pick(members, *CLUSTER_COLUMNS, "id", "name")
 
 
@@ -104,6 +104,6 @@ def person_clusters(records: DataFrame) -> DataFrame:
 def largest_clusters(members: DataFrame, count: int, variants: int) -> DataFrame:
     """Each table's ``count`` largest clusters by ``cluster_rank``, with their first few spellings."""
     spellings = pick(members, *CLUSTER_COLUMNS, "name").distinct()
-    shown = top_per_key(spellings, ["table_name", "tier", "cluster_key"], "name", variants, "place")
+    shown = top_per_key(spellings, ["cluster_key", "tier", "table_name"], "name", variants, "place")
     clusters = aggregate(shown, CLUSTER_COLUMNS, variants="sort_array(collect_list(name))")
     return top_per_key(clusters, ["table_name"], "cluster_records DESC, tier, cluster_key", count, "cluster_rank")

@@ -12,8 +12,8 @@ from crmweave.sources.tables import Tables
 
 _EXPLAIN = re.compile(r"\s*(EXPLAIN\b(\s+(EXTENDED|CODEGEN|COST|FORMATTED)\b)?)?", re.IGNORECASE)
 
-# How the parts of a query that can run arbitrary code, and so could write, show in its plan.
-_RUNS_CODE = re.compile(r"\bScriptTransformation\b|\b(try_reflect|reflect|java_method)\(", re.IGNORECASE)
+# The parts of a query that run arbitrary code, and so could write, as they show in its plan.
+_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 
 
 class NotReadOnlyError(ValueError):
@@ -38,12 +38,13 @@ def read_only_query(spark: SparkSession, statement: str) -> DataFrame:
     explain = _EXPLAIN.match(statement).group()
     query = "(" + statement.removeprefix(explain).rstrip().rstrip(";") + "\n)"
     try:
-        plan = spark.sql(f"EXPLAIN EXTENDED {query}").first().plan
+        rows = spark.sql(query)
     except ParseException as error:
         raise NotReadOnlyError(f"not a single well-formed query: {error}") from error
-    if _RUNS_CODE.search(plan):
+    # The text of a plan leaves out parts of wide queries; its JSON form is complete.
+    if _RUNS_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
         raise NotReadOnlyError("queries may not call scripts or Java methods")
-    return spark.sql(f"{explain} {query}")
+    return spark.sql(f"{explain} {query}") if explain.strip() else rows
 
 
 def ask(tables: Tables, statement: str, max_rows: int) -> Answer:

@@ -27,10 +27,11 @@ def derive(frame: DataFrame, /, **computed: str) -> DataFrame:
 def derive_once(frame: DataFrame, /, **computed: str) -> DataFrame:
     """Add columns that are costly to compute, such as parsed JSON.
 
-    Catalyst copies a plain column's expression into every filter that it pushes down. It does
-    not push through a generator, so these columns are computed once per row.
+    Catalyst copies a plain column's expression into every filter that it pushes down, but it
+    does not push through a generator. The lambda keeps the expressions out of whole-stage code
+    generation, which would fuse them into one method too large for the JVM to compile.
     """
-    return frame.selectExpr("*", f"inline(array({struct_of(**computed)}))")
+    return frame.selectExpr("*", f"inline(transform(array(0), _ -> {struct_of(**computed)}))")
 
 
 def update_where(frame: DataFrame, condition: str, /, **values: str) -> DataFrame:
@@ -44,6 +45,11 @@ def aggregate(frame: DataFrame, keys: Iterable[str], /, **measures: str) -> Data
     return grouped.agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()))
 
 
+def with_row_counts(frame: DataFrame, /, **counted: DataFrame) -> DataFrame:
+    """Add the number of rows of other frames as columns, for one-row reports."""
+    return frame.withColumns({name: rows.selectExpr("count(*)").scalar() for name, rows in counted.items()})
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

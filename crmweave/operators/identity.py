@@ -23,7 +23,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))")
+    ends = edges.selectExpr(
+        "inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))"
+    )
     return aggregate(ends, ["node"], is_inner="bool_or(is_high) AND count(*) > 1").where("is_inner").isEmpty()
 
 

@@ -13,6 +13,10 @@ from crmweave.sources.storage import materialize
 ID_LANES = 16_384
 
 
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({listed(keys)}) AS _key_hash")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, any share of which may have the same key, to a table with one row per key.
 
@@ -20,14 +24,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key's partition over many tasks. It can only do so if both sides come straight out of a
     shuffle and nothing afterwards relies on the join's partitioning, and neither holds next to
     an aggregation on the same key. Joining on the key's hash as well gives the join shuffles of
-    its own, so the split always applies.
+    its own, so the split always applies. Hashes also sort faster than texts with a common prefix.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} have different types on the two sides")
-    key_hash = f"xxhash64({listed(keys)})"
-    joined = derive(rows, _key_hash=key_hash).join(derive(table, _key_hash=key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    return _with_key_hash(rows, keys).join(_with_key_hash(table, keys), ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def flag_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -42,7 +44,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     It is an aggregation, so every task reduces a key to one row before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    latest = aggregate(rows, keys, _latest=f"max_by(struct({listed(others)}), struct({listed(order)}))")
+    last_row = f"max_by(struct({listed(others)}), struct({listed(order)}))"
+    latest = aggregate(_with_key_hash(rows, keys), ["_key_hash", *keys], _latest=last_row)
     return latest.selectExpr(*map(quoted, keys), "_latest.*")
 
 

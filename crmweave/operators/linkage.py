@@ -12,28 +12,28 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from crmweave.functions.names import canonical_company, canonical_person
-from crmweave.functions.sql import array_of, case, literal
+from crmweave.functions.sql import all_of, any_of, array_of, case, listed, literal, struct_of
 from crmweave.functions.text import email_key, phone_key
 from crmweave.functions.trigrams import overlap_share, trigrams
 from crmweave.operators.frames import aggregate, pick
 from crmweave.operators.keyed import lookup
-from crmweave.operators.matching import match_counts, rule_keys
 from crmweave.sources.storage import materialize
 
 FIELDS = ("email", "phone", "name", "company")
-LEVELS = ("missing", "different", "similar", "common", "equal")
+LEVELS = ("missing", "different", "vague", "similar", "common", "equal")
 
 # Misspelled values of these fields are similar if they share more than this part of their trigrams.
 SPELLED_FIELDS = ("name", "company")
 SIMILAR_ABOVE = 0.5
 
-# An equal value is merely common if more stored rows than this have it, as with placeholders.
+# A value that more stored rows than this have may be a placeholder. Agreeing on it is merely
+# ``common``, and differing from it merely ``vague``.
 COMMON_ABOVE = 10
 
 # Where learning starts, and what it falls back on for levels that the data rarely shows: imagined
 # pairs per level, among true matches and among the rest.
-_PRIOR_MATCHES = np.array([0.0, 0.5, 1.5, 0.5, 7.5])
-_PRIOR_OTHERS = np.array([0.0, 7.5, 0.5, 1.5, 0.5])
+_PRIOR_MATCHES = np.array([0.0, 0.5, 1.0, 1.5, 0.5, 7.5])
+_PRIOR_OTHERS = np.array([0.0, 7.5, 1.0, 0.5, 1.5, 0.5])
 _MAX_ITERATIONS = 500
 
 
@@ -53,16 +53,31 @@ def comparable_people(people: DataFrame, email: str, company: str) -> DataFrame:
 
 def _level(field: str) -> str:
     own, other = f"own.{field}", f"other.{field}"
+    is_common = any_of(f"array_contains({side}.common, '{field}')" for side in ("own", "other"))
     tests = {
         "missing": f"{own} IS NULL OR {other} IS NULL",
-        "common": f"{own} = {other} AND {field}_holders > {COMMON_ABOVE}",
+        "common": f"{own} = {other} AND {is_common}",
         "equal": f"{own} = {other}",
     }
     if field in SPELLED_FIELDS:
         tests["similar"] = f"{overlap_share(trigrams(own), trigrams(other))} > {SIMILAR_ABOVE}"
+    tests["vague"] = is_common
     return case(((test, str(LEVELS.index(level))) for level, test in tests.items()), str(LEVELS.index("different")))
 
 
+def _blocks(people: DataFrame) -> DataFrame:
+    """One row per person and combination of filled fields; ``field`` names a combination of one."""
+    subsets = (fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size))
+    blocks = array_of(
+        struct_of(
+            block=f"IF({all_of(f'{name} IS NOT NULL' for name in fields)}, xxhash64({number}, {listed(fields)}), NULL)",
+            field=literal(fields[0] if len(fields) == 1 else None),
+        )
+        for number, fields in enumerate(subsets)
+    )
+    return people.selectExpr("id", f"inline({blocks})").where("block IS NOT NULL")
+
+
 def compare_candidates(outside: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate pairs of an outside ``id`` and a stored ``match_id``, with each field's level of agreement.
 
@@ -70,16 +85,16 @@ def compare_candidates(outside: DataFrame, stored: DataFrame) -> DataFrame:
     equals it on all of them. So whichever stored row agrees most, a candidate agrees on the same
     fields, and a placeholder that millions of rows share still makes only one.
     """
-    rules = {
-        "+".join(fields): fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size)
-    }
-    hits = match_counts(rule_keys(outside, rules), rule_keys(stored, rules))
-    holders = {f"{field}_holders": f"max(IF(rule = '{field}', matches, NULL))" for field in FIELDS}
-    candidates = aggregate(hits, ["id"], match_ids="collect_set(match_id)", **holders)
-    candidates = candidates.join(pick(outside, "id", own="struct(*)"), "id")
+    stored_blocks = _blocks(stored)
+    index = materialize(aggregate(stored_blocks, ["block"], match_id="min(id)", is_common=f"count(*) > {COMMON_ABOVE}"))
+    common_fields = "collect_list(IF(is_common, field, NULL))"
+    hits = lookup(_blocks(outside), index, ["block"], "inner")
+    own = outside.join(aggregate(hits, ["id"], match_ids="collect_set(match_id)", common=common_fields), "id")
+    common_values = lookup(stored_blocks.where("field IS NOT NULL"), index.where("is_common"), ["block"], "inner")
+    other = stored.join(aggregate(common_values, ["id"], common=common_fields), "id", "left")
     pairs = lookup(
-        candidates.selectExpr("* EXCEPT (match_ids)", "explode(match_ids) AS match_id"),
-        pick(stored, match_id="id", other="struct(*)"),
+        pick(own, "id", own="struct(* EXCEPT (match_ids))", match_id="explode(match_ids)"),
+        pick(other, match_id="id", other="struct(*)"),
         ["match_id"],
         "inner",
     )

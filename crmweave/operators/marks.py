@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmweave.functions.sql import array_of, literal, one_of
-from crmweave.operators.frames import aggregate, derive, pick, union_all
+from crmweave.functions.sql import case, literal, one_of
+from crmweave.operators.frames import aggregate, derive, literal_table, pick, union_all
 
 FINISHED_PULL = ("completed", "completed_with_errors")
 
@@ -39,17 +39,27 @@ def current_marks(
     return derive(marks, since=f"timestamp_micros(unix_micros(mark) - {overlap // timedelta(microseconds=1)})")
 
 
-def modified_since(records: DataFrame, marks: DataFrame) -> DataFrame:
-    """The records modified at or after their table's ``since``. If either time is missing, take it."""
-    # There is one mark per chosen module, whatever the size of the data.
-    marked = records.join(F.broadcast(pick(marks, "table_name", "since")), "table_name")
-    return marked.where("coalesce(source_modified_time >= since, true)").drop("since")
+def per_table(marks: DataFrame) -> dict[str, str]:
+    """``mark`` and ``since`` as expressions over ``table_name``.
+
+    There is one mark per chosen module, whatever the size of the data. As constants they reach
+    the scan of the records, and the planner keeps its knowledge of how few of those there are.
+    """
+    rows = marks.toArrow().to_pylist()
+    return {
+        column: case(
+            ((f"table_name = {literal(row['table_name'])}", literal(row[column])) for row in rows),
+            "CAST(NULL AS timestamp)",
+        )
+        for column in ("mark", "since")
+    }
 
 
-def tally(events: DataFrame, table_names: Sequence[str], outcomes: Sequence[str]) -> DataFrame:
+def tally(events: DataFrame, table_names: Sequence[str], outcomes: Sequence[str], **also: str) -> DataFrame:
     """Count events by ``outcome``: one row per ``table_name``, even an idle one, and one for the total."""
-    one_row = events.sparkSession.range(1, numPartitions=1)
-    idle = one_row.selectExpr(f"explode({array_of(map(literal, table_names))}) AS table_name")
-    counts = (F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in outcomes)
-    totals = union_all([pick(events, "table_name", "outcome"), idle]).rollup("table_name").agg(*counts)
+    idle = literal_table(events.sparkSession, [[name] for name in table_names], "table_name string")
+    measures = {outcome: f"count_if(outcome = '{outcome}')" for outcome in outcomes} | also
+    totals = union_all([events, idle]).rollup("table_name").agg(
+        *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())
+    )
     return derive(totals, table_name="coalesce(table_name, 'total')")

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from crmweave.functions.sql import any_of, case, listed, literal, quoted
+from crmweave.functions.sql import any_of, listed, literal, quoted
 from crmweave.operators.frames import aggregate, conform, derive, pick, require_columns, union_all, update_where
 from crmweave.operators.keyed import flag_matches, lookup, with_new_ids
 
@@ -41,12 +41,6 @@ def evolve(table: DataFrame, column_types: Mapping[str, str], /, **backfill: str
     )
 
 
-def overlong_column(rows: DataFrame, limits: Mapping[str, int]) -> str:
-    """The name of the first of the rows' columns whose text exceeds its limit; null if all fit."""
-    limited = ((name, limit) for name, limit in limits.items() if name in rows.columns)
-    return case(((f"length({quoted(name)}) > {limit}", literal(name)) for name, limit in limited), "CAST(NULL AS string)")
-
-
 def flag_collisions(rows: DataFrame, table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``collides``: whether a stored row, or an earlier one by ``order``, has the row's non-null key."""
     require_columns(table, [key])

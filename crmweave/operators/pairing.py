@@ -8,7 +8,7 @@ pairs over the cluster and still produces each of them exactly once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmweave.operators.frames import aggregate, derive, pick, spread
+from crmweave.operators.frames import aggregate, pick, spread
 from crmweave.operators.keyed import lookup
 from crmweave.sources.storage import materialize
 
@@ -36,7 +36,7 @@ def crowded_blocks(sizes: DataFrame, tile_rows: int) -> DataFrame | None:
 
 def _place(side: DataFrame, grids: DataFrame, own: str, across: str) -> DataFrame:
     """Send each row to one line of its block's grid, and copy it to every tile of that line."""
-    placed = lookup(side, grids, ["block"]).where(f"grid_{across}s IS DISTINCT FROM 0")
+    placed = lookup(side, grids, ["block"]).where("least(grid_rows, grid_columns) IS DISTINCT FROM 0")
     return placed.selectExpr(
         *side.columns,
         f"pmod(xxhash64(id), coalesce(grid_{own}s, 1)) AS tile_{own}",

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType
 
 from crmweave.functions.casts import JSON_NOTATION, from_text, to_text
-from crmweave.functions.json_values import json_type, members, numbers_as_text, parse_document
-from crmweave.functions.sql import any_of, case, first_label, let, literal, one_of, quoted, struct_of
+from crmweave.functions.json_values import json_type, members, numbers_as_text, parse_document, read_as
+from crmweave.functions.rules import first_violation
+from crmweave.functions.sql import case, first_label, let, literal, one_of, quoted, struct_of
+from crmweave.modules import Module
 from crmweave.operators.frames import aggregate, derive, derive_once, pick, update_where
 from crmweave.operators.keyed import flag_matches, lookup, with_previous
 
@@ -32,60 +34,71 @@ def _plain_columns(table: DataFrame, excluded: Collection[str] = ()) -> dict[str
     return {field.name: field.dataType.simpleString() for field in plain if field.name not in excluded}
 
 
-def _keys_by_value(mapping: Mapping[str, object]) -> dict:
-    grouped = defaultdict(list)
-    for key, value in mapping.items():
-        grouped[value].append(key)
-    return grouped
+def _proposed_value(column: str, data_type: str) -> str:
+    return f"CAST(changes[{literal(column)}] AS {data_type})"
+
+
+def _is_proposed(column: str) -> str:
+    return f"map_contains_key(changes, {literal(column)})"
 
 
 def _member_texts() -> str:
     """The members of ``proposed_data`` as entries with a ``text``; numbers keep their spelling."""
     typed, spelled = (members(parse_document(text)) for text in ("proposed_data", numbers_as_text("proposed_data")))
-    read = struct_of(key="key", nested="nested", text="CAST(IF(nested, typed, spelled) AS string)")
+    read = struct_of(key="key", nested="nested", text=read_as("IF(nested, typed, spelled)", "string"))
     entry = let("nested", f"{json_type('typed')} IN ('array', 'object')", read)
     return f"map_values(map_zip_with({typed}, {spelled}, (key, typed, spelled) -> {entry}))"
 
 
-def _checked_entry(column_types: Mapping[str, str], limits: Mapping[str, int]) -> str:
-    """One member ``entry`` of a proposal with its value in fixed form, and its ``problem`` if any."""
+def _fixed_entry(column_types: Mapping[str, str]) -> str:
+    """One member ``entry`` of a proposal with its ``value`` in fixed form; null if it has none."""
+    columns_of = defaultdict(list)
+    for column, kind in column_types.items():
+        columns_of[kind].append(column)
     fixed_form = case(
         (one_of("entry.key", columns), to_text(from_text("entry.text", kind, JSON_NOTATION), kind))
-        for kind, columns in _keys_by_value(column_types).items()
+        for kind, columns in columns_of.items()
     )
-    limit = case((one_of("entry.key", columns), str(length)) for length, columns in _keys_by_value(limits).items())
-    misfits = ["entry.text IS NOT NULL AND fixed IS NULL", f"entry.nested AND NOT {one_of('entry.key', _JSON_COLUMNS)}"]
-    problem = first_label(bad_value=any_of(misfits), too_long=f"length(fixed) > {limit}")
-    return let("fixed", fixed_form, struct_of(key="entry.key", value="fixed", problem=problem))
+    value = f"IF(entry.nested AND NOT {one_of('entry.key', _JSON_COLUMNS)}, NULL, {fixed_form})"
+    return struct_of(key="entry.key", text="entry.text", value=value)
 
 
-def check_proposals(
-    proposals: DataFrame, table: DataFrame, limits: Mapping[str, int], fixed: Collection[str], skip_empty: bool = False
-) -> DataFrame:
-    """Read staged changes as ``changes`` to a table, with a ``reason`` for those that do not fit.
-
-    Unknown and ``fixed`` keys are ignored, and with ``skip_empty`` so are nulls and empty texts.
-    One value that does not fit its column refuses the whole proposal.
-    """
-    column_types = _plain_columns(table, fixed)
-    usable = one_of("entry.key", column_types) + (" AND entry.text <> ''" if skip_empty else "")
-    entries = f"filter({_member_texts()}, entry -> {usable})"
-    parsed = derive_once(proposals, entries=f"transform({entries}, entry -> {_checked_entry(column_types, limits)})")
+def _check(proposals: DataFrame, table: DataFrame, module: Module, creates: bool) -> DataFrame:
+    """Read staged changes as ``changes`` to a table. One value that does not fit gives all a ``reason``."""
+    column_types = _plain_columns(table, FIXED_ON_CREATE if creates else FIXED_ON_UPDATE)
+    usable = one_of("entry.key", column_types) + (" AND entry.text <> ''" if creates else "")
+    entries = f"transform(filter({_member_texts()}, entry -> {usable}), entry -> {_fixed_entry(column_types)})"
+    parsed = derive_once(
+        derive_once(proposals, entries=entries),
+        changes="map_from_arrays(entries.key, entries.value)",
+        unreadable="get(filter(entries, entry -> entry.text IS NOT NULL AND entry.value IS NULL), 0).key",
+    )
+    violation = first_violation(
+        (field for field in module.fields if field.column in column_types),
+        lambda field: _proposed_value(field.column, field.type),
+        lambda field: "true" if creates else _is_proposed(field.column),
+    )
+    misread = first_label(not_an_object="entries IS NULL", bad_value="unreadable IS NOT NULL")
     return pick(
-        derive(parsed, misfit="get(filter(entries, entry -> entry.problem IS NOT NULL), 0)"),
+        derive_once(parsed, violation=violation),
         "record_id",
+        "changes",
         change_id="id",
         proposed_at="created_at",
-        changes="map_from_arrays(entries.key, entries.value)",
-        reason="IF(entries IS NULL, 'not_an_object', misfit.problem)",
-        column_name="misfit.key",
+        reason=f"coalesce({misread}, violation.reason)",
+        column_name="coalesce(unreadable, violation.column_name)",
         raw_record="proposed_data",
     )
 
 
-def check_patches(proposals: DataFrame, table: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Check proposals that edit stored rows; one that names no row is an ``unknown_record``."""
-    checked = check_proposals(proposals, table, limits, FIXED_ON_UPDATE)
+def check_creations(proposals: DataFrame, table: DataFrame, module: Module) -> DataFrame:
+    """Check proposals for new rows. Unknown and fixed keys, nulls and empty texts are ignored."""
+    return _check(proposals, table, module, creates=True)
+
+
+def check_patches(proposals: DataFrame, table: DataFrame, module: Module) -> DataFrame:
+    """Check proposals that edit stored rows, which must exist. Unknown and fixed keys are ignored."""
+    checked = _check(proposals, table, module, creates=False)
     located = flag_matches(checked, pick(table, record_id="id"), ["record_id"], "found")
     return derive(located, reason="IF(found, reason, 'unknown_record')").drop("found")
 
@@ -101,10 +114,6 @@ def _assignments(checked: DataFrame) -> DataFrame:
     )
 
 
-def _proposed_value(column: str, data_type: str) -> str:
-    return f"CAST(changes[{literal(column)}] AS {data_type})"
-
-
 def proposed_rows(checked: DataFrame, table: DataFrame) -> DataFrame:
     """The accepted proposals as rows with their ``change_id`` and the table's settable columns."""
     values = {name: _proposed_value(name, kind) for name, kind in _plain_columns(table, FIXED_ON_CREATE).items()}
@@ -130,7 +139,7 @@ def apply_patches(table: DataFrame, checked: DataFrame, as_of: datetime) -> Data
         patches="sum(patches)",
     )
     values = {
-        name: f"IF(map_contains_key(changes, {literal(name)}), {_proposed_value(name, kind)}, {quoted(name)})"
+        name: f"IF({_is_proposed(name)}, {_proposed_value(name, kind)}, {quoted(name)})"
         for name, kind in _plain_columns(table, FIXED_ON_UPDATE).items()
     }
     values |= {"sync_status": "'modified'", "updated_at": literal(as_of)}

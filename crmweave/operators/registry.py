@@ -46,7 +46,9 @@ def _per_company(replies: DataFrame, parts: Mapping[str, str]) -> DataFrame:
     """
     parsed = parse_replies(replies.where("company_number IS NOT NULL"), parts)
     cut = derive(
-        parsed, **{name: f"IF(endpoint = '{name}' AND document IS NOT NULL, {part}, NULL)" for name, part in parts.items()}
+        parsed, **{
+            name: f"IF(endpoint = '{name}' AND document IS NOT NULL, {part}, NULL)" for name, part in parts.items()
+        }
     )
     call = f"struct({', '.join(CALL_ORDER)})"
     latest = {name: f"max_by({name}, IF({name} IS NULL, NULL, {call}))" for name in parts}
@@ -105,7 +107,9 @@ def list_items(replies: DataFrame) -> DataFrame:
 def best_matches(accounts: DataFrame, replies: DataFrame) -> DataFrame:
     """For each account with a good search reply, the hit that best fits its name, or ``no_match``."""
     searches = pick(
-        good_replies(about(replies, "accounts"), ["search"]), "id", *CALL_ORDER, hits=_first_items("search", SEARCH_HITS)
+        good_replies(
+            about(replies, "accounts"), ["search"]
+        ), "id", *CALL_ORDER, hits=_first_items("search", SEARCH_HITS)
     )
     named = pick(accounts.where("account_name <> ''"), "id", "account_name")
     searched = with_company_forms(named.join(latest_per_key(searches, ["id"], CALL_ORDER), "id"), "account_name")

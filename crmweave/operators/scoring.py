@@ -6,6 +6,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from crmweave.functions.sql import struct_of
 from crmweave.functions.text import folded
 from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.sources.storage import materialize
@@ -70,10 +71,11 @@ def score_quality(scored: DataFrame) -> DataFrame:
         squared_error="sum(pow(score - CAST(converted AS double), 2))",
     )
     # Going up the steps, each converted lead outranks the others so far and ties with its own step's.
-    outranked = (
-        "aggregate(sort_array(collect_list(struct(step, won, lost))), struct(0D AS pairs, 0D AS below), "
-        "(sofar, s) -> struct(sofar.pairs + s.won * (sofar.below + s.lost / 2) AS pairs, sofar.below + s.lost AS below))"
+    ascending = "sort_array(collect_list(struct(step, won, lost)))"
+    advanced = struct_of(
+        pairs="sofar.pairs + here.won * (sofar.below + here.lost / 2)", below="sofar.below + here.lost"
     )
+    outranked = f"aggregate({ascending}, {struct_of(pairs='0D', below='0D')}, (sofar, here) -> {advanced})"
     return aggregate(
         steps,
         [],

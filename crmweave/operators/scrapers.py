@@ -6,10 +6,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from crmweave.functions.json_values import member, parse_document, string_value
+from crmweave.functions.json_values import member, parse_document, read_as, string_value
 from crmweave.functions.sql import any_of, array_of, first_known, first_label, literal, struct_of
 from crmweave.functions.text import link_host
-from crmweave.operators.frames import aggregate, derive, derive_once, pick
+from crmweave.operators.frames import aggregate, derive_once, pick
 from crmweave.operators.keyed import latest_per_key
 from crmweave.sources.replies import CALL_ORDER, about, body_of, good_replies
 
@@ -90,7 +90,7 @@ def plan_calls(accounts: DataFrame, providers: Sequence[str]) -> DataFrame:
 
 def _texts(listed_under: str) -> str:
     """The non-empty texts that a reply's first items list under some key, in order."""
-    values = f"coalesce(try_cast({listed_under} AS array<variant>), array())"
+    values = f"coalesce({read_as(listed_under, 'array<variant>')}, array())"
     flat = f"flatten(transform(slice(items, 1, {ITEMS_READ}), item -> {values}))"
     return f"filter(transform({flat}, value -> {string_value('value')}), text -> text <> '')"
 
@@ -110,7 +110,9 @@ def fold_results(replies: DataFrame) -> DataFrame:
     Each reply is reduced to these few values before any shuffle.
     """
     links = struct_of(text="text", host=f"concat('.', {link_host('text')})")
-    read = derive_once(good_replies(about(replies, "accounts"), PROVIDERS), items=f"coalesce({body_of('scraper')}, array())")
+    read = derive_once(
+        good_replies(about(replies, "accounts"), PROVIDERS), items=f"coalesce({body_of('scraper')}, array())"
+    )
     digests = pick(
         derive_once(read, links=f"transform({_texts('coalesce(item.links, item.socialLinks)')}, text -> {links})"),
         "id",

@@ -33,7 +33,9 @@ class Screen:
 
     def _keys(self, rule: FieldPairs, side: int) -> dict[str, str]:
         return {
-            f"_key_{slot}": comparable(pair[side], compares_companies(pair, self.mode)) for slot, pair in enumerate(rule)
+            f"_key_{slot}": comparable(
+                pair[side], compares_companies(pair, self.mode)
+            ) for slot, pair in enumerate(rule)
         }
 
     def indexes(self, rows: DataFrame, master: DataFrame) -> list[DataFrame]:

@@ -15,8 +15,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmweave.functions.sql import array_of, listed, quoted
-from crmweave.functions.trigrams import rounded_similarity, trigram_code, trigrams
+from crmweave.functions.sql import all_of, array_of, listed, quoted
+from crmweave.functions.trigrams import overlap_share, rounded_similarity, trigrams
 from crmweave.operators.frames import aggregate, derive, derive_once, pick, spread, union_all
 from crmweave.operators.keyed import lookup, top_per_key
 from crmweave.operators.pairing import TILE_ROWS, crowded_blocks, join_blocks, join_tiles
@@ -32,12 +32,19 @@ MAX_BLOCK_DEPTH = 3
 # A pair of similarity s shares a band with probability 1 - (1 - s^4)^32: 98.8% at 0.6, 99.98% at 0.7.
 MINHASH_BANDS = 32
 MINHASH_ROWS = 4
+_BANDS_PER_ROW = 8
 
 # A text's trigrams hashed into 256 bits.
 _BITMAP = {
     f"bits_{word}": f"bit_or(IF(shiftright(mixed, 6) & 3 = {word}, shiftleft(1L, mixed & 63), 0L))" for word in range(4)
 }
-_ENTRY = ("block", "id", "size", *_BITMAP)
+
+# The most that entries ``l`` and ``r`` can share: each differing bit is a trigram that only one has.
+_DIFFERING_BITS = " + ".join(f"bit_count(l.{word} ^ r.{word})" for word in _BITMAP)
+_BOTH_SIZES = "l.size + r.size"
+_BITMAP_BOUND = f"shiftright({_BOTH_SIZES} - ({_DIFFERING_BITS}), 1)"
+
+_ENTRY = ("block", "id", "size", "reach", "last_skipped", *_BITMAP)
 
 
 class _Threshold:
@@ -56,16 +63,15 @@ class _Threshold:
         """Whether two texts are similar, given what they share and the sum of their sizes."""
         return f"({self._top + self._bottom}L * ({shared}) > {self._top}L * ({both_sizes}))"
 
-    def bitmaps_allow(self) -> str:
-        """Each bit in which ``l`` and ``r`` differ stands for a trigram that only one of them has."""
-        differing = " + ".join(f"bit_count(l.{word} ^ r.{word})" for word in _BITMAP)
-        return self.passed_by(f"shiftright(l.size + r.size - ({differing}), 1)", "l.size + r.size")
+    def can_be_smaller_side(self) -> str:
+        """Whether an entry's reach is enough for a text that is at least as large as its own."""
+        return self.passed_by("reach", "2 * size")
 
 
 def _trigram_sets(items: DataFrame) -> DataFrame:
-    """Items with a ``text``, numbered and with its trigrams as ``tokens``. Writing fixes the numbers."""
-    tokens = f"transform({trigrams('text')}, piece -> {trigram_code('piece')})"
-    return materialize(derive(spread(items, "text"), id="monotonically_increasing_id()", tokens=tokens).drop("text"))
+    """Items with a ``text``, numbered and with its trigrams as 64-bit ``tokens``. Writing fixes the numbers."""
+    tokens = f"transform({trigrams('text')}, piece -> xxhash64(piece))"
+    return materialize(derive(spread(items, "text"), id="monotonically_increasing_id()", tokens=tokens))
 
 
 def _token_rows(sets: DataFrame, carried: str) -> DataFrame:
@@ -95,42 +101,74 @@ def _extend_blocks(entries: DataFrame, depth: int, threshold: _Threshold) -> Dat
 
     Two texts meet in the block of the first trigrams that they share. Each trigram that an entry
     skips on the way is thus one that it does not share, which lowers its ``reach``: the most it
-    can share. It goes no further than its reach allows it to be similar to anything.
+    can share. It goes no further than its reach allows it to be similar to anything. And two
+    entries with the same ``last_skipped`` have met in another block already.
     """
-    choices = f"slice(tokens, size - reach + {depth + 1}, reach - {threshold.most_shared_in_vain('size')})"
-    chosen = entries.selectExpr(*_ENTRY, "tokens", "reach", f"posexplode({choices}) AS (skipped, token)")
-    return derive(chosen, block="xxhash64(block, token)", reach="reach - skipped").drop("skipped", "token")
+    passed = f"size - reach + {depth}"
+    choices = f"slice(tokens, {passed} + 1, reach - {threshold.most_shared_in_vain('size')})"
+    return derive(
+        entries.selectExpr(*_ENTRY, "tokens", f"posexplode({choices}) AS (skipped, token)"),
+        block="xxhash64(block, token)",
+        reach="reach - skipped",
+        last_skipped=f"IF(skipped = 0, last_skipped, tokens[{passed} + skipped - 1])",
+    )
 
 
-def _prefix_candidates(sets: DataFrame, threshold: _Threshold, tile_rows: int) -> DataFrame:
-    """Pairs of entries ``l`` and ``r`` that include every similar pair of texts."""
-    can_be_smaller = threshold.passed_by("reach", "2 * size")
-    settled, entries = [], derive(_rarest_first(sets), reach="size")
+def _prefix_blocks(sets: DataFrame, threshold: _Threshold, tile_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Entries that put every similar pair into a common block, and the grids of blocks that stay crowded."""
+    partners = f"IF(min(last_skipped) = max(last_skipped), 0, count_if({threshold.can_be_smaller_side()}))"
+    settled, entries = [], derive(_rarest_first(sets), reach="size", last_skipped="id")
     for depth in range(1, MAX_BLOCK_DEPTH + 1):
         entries = _extend_blocks(entries, depth - 1, threshold)
-        sizes = aggregate(entries, ["block"], left_rows="count(*)", right_rows=f"count_if({can_be_smaller})")
-        grids = crowded_blocks(sizes, tile_rows)
+        grids = crowded_blocks(aggregate(entries, ["block"], left_rows="count(*)", right_rows=partners), tile_rows)
         if grids is None or depth == MAX_BLOCK_DEPTH:
             break
-        entries = lookup(entries, grids, ["block"])
+        entries = lookup(entries, grids, ["block"]).where("grid_columns IS DISTINCT FROM 0")
         # Very short texts can be similar without sharing another trigram, so they also stay.
         settled.append(entries.where(f"grid_rows IS NULL OR {threshold.most_shared_in_vain('size')} < {depth}"))
-        entries = entries.where("grid_columns > 0")
+        entries = entries.where("grid_rows IS NOT NULL")
+    return union_all(pick(part, *_ENTRY) for part in [*settled, entries]), grids
+
 
-    entries = union_all(pick(part, *_ENTRY, "reach") for part in [*settled, entries])
+def _similarity_floors(sets: DataFrame, count: int) -> DataFrame:
+    """Per ``id``, a ``floor`` that at least ``count`` texts reach, judging by its alphabetical neighbours."""
+    ranges = derive(pick(sets, "id", "scope", "text", "tokens").repartitionByRange("text"), part="spark_partition_id()")
+    around = "OVER (PARTITION BY part, scope ORDER BY text, id)"
+    neighbors = array_of(f"{side}(tokens, {step + 1}) {around}" for side in ("lag", "lead") for step in range(count))
+    shares = f"transform(neighbors, other -> {overlap_share('tokens', 'other')})"
+    return materialize(pick(derive(ranges, neighbors=neighbors), "id", floor=f"sort_array({shares})[{count}]"))
+
+
+def _exact_pairs(
+    rows: DataFrame, text: str, threshold: float, within: Sequence[str], tile_rows: int, best: int | None = None
+) -> DataFrame:
+    """All similar pairs; with ``best``, at least those that are among that many best of either row."""
+    bar = _Threshold(threshold)
+    scope = f"struct({listed(within)})" if within else "0"
+    sets = _trigram_sets(pick(rows, row="struct(*)", scope=scope, text=quoted(text)))
+    entries, grids = _prefix_blocks(sets, bar, tile_rows)
+    most = f"least({_BITMAP_BOUND}, l.reach, r.reach)"
     promising = [
-        threshold.bitmaps_allow(),
-        threshold.passed_by("least(l.reach, r.reach)", "l.size + r.size"),
-        "(r.size < l.size OR (r.size = l.size AND r.id < l.id))",
+        bar.passed_by(most, _BOTH_SIZES),
+        "l.last_skipped <> r.last_skipped",
+        "r.size < l.size OR (r.size = l.size AND r.id < l.id)",
     ]
-    return join_tiles(entries, entries.where(can_be_smaller), grids, " AND ".join(promising))
+    if best is not None and grids is not None:
+        # Blocks that no splitting thins out hold near copies, nearly all of whose pairs are similar.
+        entries = entries.join(_similarity_floors(sets, best), "id")
+        promising.append(f"{most} / ({_BOTH_SIZES} - {most}) >= least(l.floor, r.floor)")
+    candidates = join_tiles(entries, entries.where(bar.can_be_smaller_side()), grids, all_of(promising))
+    pairs = _verified(candidates, sets, bar).where("l.scope = r.scope")
+    return pick(pairs, "exact_similarity", "similarity", a="l.row", b="r.row")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataFrame:
     """The candidates that are similar, once each, with their rows of ``sets`` as ``l`` and ``r``."""
     pairs = pick(candidates, l_id="l.id", r_id="r.id").distinct()
     for side in "lr":
-        pairs = lookup(pairs, pick(sets, **{f"{side}_id": "id", side: "struct(*)"}), [f"{side}_id"], "inner")
+        pairs = lookup(
+            pairs, pick(sets.drop("text"), **{f"{side}_id": "id", side: "struct(*)"}), [f"{side}_id"], "inner"
+        )
     counted = derive_once(
         pairs, shared="size(array_intersect(l.tokens, r.tokens))", both_sizes="size(l.tokens) + size(r.tokens)"
     )
@@ -150,11 +188,7 @@ def similar_pairs(
     structs ``a`` and ``b``, their ``exact_similarity``, and ``similarity`` to three decimals.
     Pass distinct texts: copies of one text would all pair with each other.
     """
-    bar = _Threshold(threshold)
-    scope = f"struct({listed(within)})" if within else "0"
-    sets = _trigram_sets(pick(rows, row="struct(*)", scope=scope, text=quoted(text)))
-    pairs = _verified(_prefix_candidates(sets, bar, tile_rows), sets, bar).where("l.scope = r.scope")
-    return pick(pairs, "exact_similarity", "similarity", a="l.row", b="r.row")
+    return _exact_pairs(rows, text, threshold, within, tile_rows)
 
 
 def nearest_neighbors(
@@ -164,20 +198,25 @@ def nearest_neighbors(
 
     Equally similar rows are ranked by their text.
     """
-    pairs = similar_pairs(rows, text, threshold, within, tile_rows)
+    pairs = _exact_pairs(rows, text, threshold, within, tile_rows, best=count)
     directed = pairs.selectExpr("exact_similarity", "similarity", "inline(array(struct(a, b), struct(b AS a, a AS b)))")
     return top_per_key(directed, ["a"], f"exact_similarity DESC, b.{quoted(text)}", count, "rank")
 
 
 def _minhash_entries(sets: DataFrame) -> DataFrame:
-    bands = array_of(
-        f"xxhash64({band}, {', '.join(f'min(hash({band * MINHASH_ROWS + row}, mixed))' for row in range(MINHASH_ROWS))})"
-        for band in range(MINHASH_BANDS)
-    )
+    """One entry per text and band. A row works out only a few bands, to keep the generated code small."""
+    first_bands = array_of(map(str, range(0, MINHASH_BANDS, _BANDS_PER_ROW)))
+    tokens = derive(_token_rows(sets, "is_left"), first_band=f"explode({first_bands})")
+
+    def block(band: str) -> str:
+        minima = (f"min(hash(({band}) * {MINHASH_ROWS} + {row}, mixed))" for row in range(MINHASH_ROWS))
+        return f"xxhash64({', '.join(minima)})"
+
+    blocks = array_of(block(f"first_band + {offset}") for offset in range(_BANDS_PER_ROW))
     sketches = aggregate(
-        _token_rows(sets, "is_left"), ["id", "is_left"], size="CAST(count(*) AS int)", blocks=bands, **_BITMAP
+        tokens, ["id", "is_left", "first_band"], size="CAST(count(*) AS int)", blocks=blocks, **_BITMAP
     )
-    return derive(materialize(sketches), block="explode(blocks)").drop("blocks")
+    return derive(materialize(sketches), block="explode(blocks)").drop("blocks", "first_band")
 
 
 def approximate_matches(
@@ -195,5 +234,6 @@ def approximate_matches(
     ]
     sets = _trigram_sets(union_all(sides))
     entries = _minhash_entries(sets)
-    candidates = join_blocks(entries.where("is_left"), entries.where("NOT is_left"), bar.bitmaps_allow(), tile_rows)
+    promising = bar.passed_by(_BITMAP_BOUND, _BOTH_SIZES)
+    candidates = join_blocks(entries.where("is_left"), entries.where("NOT is_left"), promising, tile_rows)
     return pick(_verified(candidates, sets, bar), "exact_similarity", "similarity", a="l.a", b="r.b")

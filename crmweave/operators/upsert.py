@@ -22,7 +22,7 @@ def upsert(
     accept: str = "true",
     values: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Merge remote rows, one per ``source_id``, into a mirror table, and tell each row's ``outcome``.
+    """Merge remote rows, one per ``source_id``, into a mirror table, and set each row's ``sync_outcome``.
 
     A stored row with that key is ``updated`` if ``accept`` holds, else ``kept``; an unknown key
     is ``inserted`` under a new id. Both end up synced. By default every column that both sides
@@ -34,13 +34,17 @@ def upsert(
     if values is None:
         values = {name: f"new.{quoted(name)}" for name in incoming.columns if name in stored.columns}
     packed = pick(incoming, "source_id", new=f"struct({listed(incoming.columns)})")
-    known = derive(lookup(stored, packed, REMOTE_KEY), outcome=f"IF(new IS NOT NULL AND ({accept}), 'updated', 'kept')")
+    known = derive(
+        lookup(stored, packed, REMOTE_KEY), sync_outcome=f"IF(new IS NOT NULL AND ({accept}), 'updated', 'kept')"
+    )
     unknown = packed.join(pick(stored, "source_id").distinct(), REMOTE_KEY, "left_anti")
     now = literal(as_of)
-    added = derive(with_new_ids(unknown, stored, REMOTE_KEY), outcome="'inserted'", created_at=now, sync_version="1")
+    added = derive(
+        with_new_ids(unknown, stored, REMOTE_KEY), sync_outcome="'inserted'", created_at=now, sync_version="1"
+    )
     stamps = {"sync_status": "'synced'", "last_sync_at": now, "updated_at": now}
-    merged = update_where(union_all([known, added]), "outcome <> 'kept'", **{**values, **stamps})
-    return pick(merged, *stored.columns, "outcome")
+    merged = update_where(union_all([known, added]), "sync_outcome <> 'kept'", **{**values, **stamps})
+    return pick(merged, *dict.fromkeys([*stored.columns, "sync_outcome"]))
 
 
 def upsert_partial(

@@ -47,14 +47,15 @@ def current_visits(feed: DataFrame, parents: DataFrame, *columns: str) -> DataFr
 
 
 def delivery_counts(feed: DataFrame, parents: DataFrame) -> DataFrame:
-    """One row with the distinct deliveries that are ``kept``, have a ``missing_id`` or an ``unknown_parent``."""
-    once = pick(feed, "delivery_id", "parent_source_id", no_id=is_empty("source_id")).distinct()
+    """Distinct ``deliveries`` per visit that was delivered more than once, and per reason for being ``dropped``."""
+    narrow = pick(feed, "delivery_id", "source_id", "parent_source_id")
     judged = derive(
-        flag_matches(once, parent_keys(parents), ["parent_source_id"], "known"),
-        verdict=first_label(missing_id="no_id", kept="known", otherwise="unknown_parent"),
+        flag_matches(narrow, parent_keys(parents), ["parent_source_id"], "known"),
+        dropped=first_label(missing_id=is_empty("source_id"), unknown_parent="NOT known"),
     )
-    verdicts = ("kept", "missing_id", "unknown_parent")
-    return aggregate(judged, [], **{verdict: f"count_if(verdict = '{verdict}')" for verdict in verdicts})
+    grouped = derive(judged, source_id="IF(dropped IS NULL, source_id, NULL)")
+    counts = aggregate(grouped, ["source_id", "dropped"], deliveries="count(DISTINCT delivery_id)")
+    return counts.where("deliveries > 1 OR dropped IS NOT NULL")
 
 
 def with_visit_hour(visits: DataFrame) -> DataFrame:

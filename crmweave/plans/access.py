@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import literal
 from crmweave.jobs import job
 from crmweave.operators import browse, console
-from crmweave.operators.frames import pick, pick_present, rows_for
+from crmweave.operators.frames import pick, require_columns, rows_for
 from crmweave.sources import sinks
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
@@ -32,6 +33,13 @@ ORDER BY deal_count DESC, industry NULLS LAST, stage NULLS LAST
 """
 
 
+def _shown(rows: DataFrame, table: str, columns: Sequence[str] | None, **main_columns: str) -> DataFrame:
+    """The chosen columns; by default the table's main ones if it has a list of them, else all."""
+    columns = columns or main_columns.get(table, "").split() or rows.columns
+    require_columns(rows, columns)
+    return pick(rows, *columns)
+
+
 @job
 def browse_page(
     spark: SparkSession,
@@ -42,11 +50,11 @@ def browse_page(
     descending: bool = True,
     page: int = 2,
     page_size: int = 50,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Return one page of a table's live rows, sorted by any column, with the totals for paging."""
     rows = browse.page(Tables(spark, data).live(table), sort_by, descending, page, page_size)
-    shown = dict.fromkeys(["row_no", "id", sort_by, "last_name", "first_name", "email", "total_rows", "total_pages"])
-    return pick(rows, *(name for name in shown if name in rows.columns))
+    return _shown(rows, table, columns, contacts="row_no id last_name first_name email total_rows total_pages")
 
 
 @job
@@ -57,26 +65,35 @@ def search_rows(
     table: str = "contacts",
     pattern: str = "OFF_CE%M",
     sync_status: str | None = "synced",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Search every text column of a table's live rows for a pattern, within one sync status or all.
 
     Case does not matter; ``%`` stands for any run of characters and ``_`` for exactly one.
     """
     rows = Tables(spark, data).live(table)
-    if sync_status is not None:
+    if sync_status:
         rows = rows.where(f"sync_status = {literal(sync_status)}")
-    return pick_present(browse.search(rows, pattern), "id first_name last_name title email description")
+    return _shown(
+        browse.search(rows, pattern), table, columns, contacts="id first_name last_name title email description"
+    )
 
 
 @job
-def lookup_rows(spark: SparkSession, data: Data, *, table: str = "contacts", review_status: str = "pending") -> DataFrame:
+def lookup_rows(
+    spark: SparkSession,
+    data: Data,
+    *,
+    table: str = "contacts",
+    review_status: str = "pending",
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Fetch the live records that have staged edits in some review status, however many there are."""
     tables = Tables(spark, data)
     staged = rows_for(tables["staged_changes"], table).where(f"review_status = {literal(review_status)}")
     found = tables.live(table).join(pick(staged, id="record_id").distinct(), "id", "left_semi")
-    return pick_present(
-        found, "id source_id account_id first_name last_name email phone custom_fields sync_status updated_at"
-    )
+    main = "id source_id account_id first_name last_name email phone custom_fields sync_status updated_at"
+    return _shown(found, table, columns, contacts=main)
 
 
 @job
@@ -104,22 +121,20 @@ def sql_console(
 def export_csv(
     spark: SparkSession, data: Data, *, output: PathLike | None = None, table: str = "leads", delimiter: str = ","
 ) -> DataFrame:
-    """Export a whole table as the folder ``<table>.csv``, and return its main columns as read back from there."""
+    """Export a whole table as the folder ``<table>.csv``, and return it as read back from there."""
     rows = Tables(spark, data)[table]
     path = Output(spark, output).folder.publish(f"{table}.csv", partial(sinks.write_csv, rows, delimiter=delimiter))
-    return pick_present(
-        sinks.read_csv(spark, path, rows.schema, delimiter),
+    main = (
         "id company first_name email annual_revenue number_of_employees email_opt_out description custom_fields "
-        "created_at deleted_at",
+        "created_at deleted_at"
     )
+    return _shown(sinks.read_csv(spark, path, rows.schema, delimiter), table, None, leads=main)
 
 
 @job
 def export_json(spark: SparkSession, data: Data, *, output: PathLike | None = None, table: str = "deals") -> DataFrame:
-    """Export a whole table as the folder ``<table>.json``, and return its main columns as read back from there."""
+    """Export a whole table as the folder ``<table>.json``, and return it as read back from there."""
     rows = Tables(spark, data)[table]
     path = Output(spark, output).folder.publish(f"{table}.json", partial(sinks.write_json, rows))
-    return pick_present(
-        sinks.read_json(spark, path, rows.schema),
-        "id deal_name account_id stage amount close_date description created_at deleted_at key_count",
-    )
+    main = "id deal_name account_id stage amount close_date description created_at deleted_at key_count"
+    return _shown(sinks.read_json(spark, path, rows.schema), table, None, deals=main)

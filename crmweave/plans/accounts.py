@@ -32,9 +32,13 @@ def account_overview(spark: SparkSession, data: Data) -> DataFrame:
 
     Each kind of child is counted by its account before any join, so none inflates another.
     """
-    accounts, contacts, deals, feed = Tables(spark, data).many_live(["accounts", "contacts", "deals", "visit_feed"]).values()
+    accounts, contacts, deals, feed = (
+        Tables(spark, data).many_live(["accounts", "contacts", "deals", "visit_feed"]).values()
+    )
     per_visitor = aggregate(
-        current_visits(feed, contacts, "visited_time"), ["parent_source_id"], visits="count(*)", seen="max(visited_time)"
+        current_visits(
+            feed, contacts, "visited_time"
+        ), ["parent_source_id"], visits="count(*)", seen="max(visited_time)"
     )
     visitors = pick(contacts, "account_id", parent_source_id="source_id").distinct()
     children = [
@@ -73,16 +77,22 @@ def account_hierarchy(spark: SparkSession, data: Data) -> DataFrame:
     """
     placed = derive(climb(_parent_links(Tables(spark, data).live("accounts"))), depth="CAST(depth AS int)")
     heights = aggregate(placed, ["root_id"], longest_path="max(depth)")
-    return pick(lookup(placed, heights, ["root_id"]), "id", "root_id", "depth", longest_path="coalesce(longest_path, 0)")
+    return pick(
+        lookup(placed, heights, ["root_id"]), "id", "root_id", "depth", longest_path="coalesce(longest_path, 0)"
+    )
 
 
 @job
 def hierarchy_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Roll deal counts and values up through all levels of each company tree; rings are left out."""
     accounts, deals = Tables(spark, data).many_live(["accounts", "deals"]).values()
-    per_key = aggregate(pick(deals, "amount", source_id="account_id"), ["source_id"], deals="count(*)", amount="sum(amount)")
+    per_key = aggregate(
+        pick(deals, "amount", source_id="account_id"), ["source_id"], deals="count(*)", amount="sum(amount)"
+    )
     own = _owners(accounts).join(per_key, "source_id")
     measures = {"family_accounts": "1L", "family_deals": "coalesce(deals, 0)", "family_amount": _money("amount")}
     nodes = derive(_parent_links(accounts).join(own, "id", "left"), **measures)
     families = climb(nodes, list(measures)).where("root_id IS NOT NULL").join(own, "id", "left")
-    return pick(families, "id", "family_accounts", "family_deals", own_amount=_money("amount"), family_amount="family_amount")
+    return pick(
+        families, "id", "family_accounts", "family_deals", own_amount=_money("amount"), family_amount="family_amount"
+    )

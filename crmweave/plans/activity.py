@@ -9,8 +9,8 @@ from crmweave.functions.times import utc_month
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import resolve
 from crmweave.operators import visits
-from crmweave.operators.frames import aggregate, derive, pick, union_all
-from crmweave.operators.keyed import latest_per_key
+from crmweave.operators.frames import aggregate, derive, pick, with_row_counts
+from crmweave.operators.keyed import flag_matches, latest_per_key
 from crmweave.operators.marks import RUN_STATUS
 from crmweave.operators.mutations import evolve
 from crmweave.operators.quality import estimate_distinct
@@ -59,22 +59,14 @@ def _load_emails(tables: Tables, out: Output, window: str, as_of: datetime) -> D
         lambda: _upsert_table(tables, out, EMAIL_TABLE, _last_emails(checked, window)),
         lambda: out.write("email_quarantine", quarantined(checked)),
     )
-    outcomes = union_all([pick(loaded, is_loaded="true"), pick(failed, is_loaded="false")])
-    counts = aggregate(outcomes, [], loaded="count_if(is_loaded)", failed="count_if(NOT is_loaded)")
+    counts = with_row_counts(pick(loaded, loaded="count(*)"), failed=failed)
     out.write("email_ledger", derive(counts, status=RUN_STATUS, run_at=literal(as_of)))
     return loaded.drop("created_time", *ARRIVAL)
 
 
-def _load_visits(tables: Tables, out: Output, parents: DataFrame, parent_table: str, as_of: datetime) -> DataFrame:
-    feed = tables["visit_feed"]
-    latest = visits.last_deliveries(visits.deliveries_for(feed, parents), resolve(parent_table))
-    loaded = _upsert_table(tables, out, visits.VISITS_TABLE, latest)
-    counted = {"parents": visits.parent_keys(parents), "visits": loaded}
-    ledger = visits.delivery_counts(feed, parents).withColumns(
-        {name: rows.selectExpr("count(*)").scalar() for name, rows in counted.items()}
-    )
-    out.write("visit_ledger", derive(ledger, run_at=literal(as_of)))
-    return pick(loaded, *_VISIT_VIEW)
+def _load_visits(tables: Tables, out: Output, parents: DataFrame, parent_table: str) -> DataFrame:
+    latest = visits.last_deliveries(visits.deliveries_for(tables["visit_feed"], parents), resolve(parent_table))
+    return pick(_upsert_table(tables, out, visits.VISITS_TABLE, latest), *_VISIT_VIEW)
 
 
 @job
@@ -144,11 +136,19 @@ def import_visits(
     deliveries dropped for a missing id or an unknown visitor. Returns the visits that were
     loaded, with how often each was delivered.
     """
-    tables = Tables(spark, data)
-    parents = tables.live(parent_table)
-    loaded = _load_visits(tables, Output(spark, output), parents, parent_table, as_of)
-    kept = visits.deliveries_for(tables["visit_feed"], parents)
-    return loaded.join(aggregate(kept, ["source_id"], deliveries="count(DISTINCT delivery_id)"), "source_id")
+    tables, out = Tables(spark, data), Output(spark, output)
+    parents, feed = tables.many_live([parent_table, "visit_feed"]).values()
+    loaded, counts = concurrently(
+        spark,
+        lambda: _load_visits(tables, out, parents, parent_table),
+        lambda: out.write("delivery_counts", visits.delivery_counts(feed, parents)),
+    )
+    dropped = {
+        why: f"coalesce(sum(IF(dropped = '{why}', deliveries, 0)), 0)" for why in ("missing_id", "unknown_parent")
+    }
+    out.write("visit_ledger", with_row_counts(pick(counts, **dropped, run_at=literal(as_of)), visits=loaded))
+    repeated = pick(counts.where("dropped IS NULL"), "source_id", "deliveries")
+    return loaded.join(repeated, "source_id", "left").fillna(1, "deliveries")
 
 
 @job
@@ -163,13 +163,16 @@ def refresh_recent_visits(
 ) -> DataFrame:
     """Top up the visits table with all visits of the contacts that were modified recently.
 
-    Other stored visits stay as they are, and overlapping runs add no duplicates. Writes what
-    ``import_visits`` writes, and returns the visits that were loaded.
+    Other stored visits stay as they are, and overlapping runs add no duplicates. Writes ``visits``
+    and ``visit_refresh_ledger``, and returns the visits that were loaded.
     """
-    tables = Tables(spark, data)
+    tables, out = Tables(spark, data), Output(spark, output)
     start = literal(as_of - timedelta(minutes=look_back_minutes))
     parents = tables.live(parent_table).where(f"source_modified_time > {start}")
-    return _load_visits(tables, Output(spark, output), parents, parent_table, as_of)
+    loaded = _load_visits(tables, out, parents, parent_table)
+    counts = pick(visits.parent_keys(parents), parents="count(*)", run_at=literal(as_of))
+    out.write("visit_refresh_ledger", with_row_counts(counts, visits=loaded))
+    return loaded
 
 
 @job
@@ -178,10 +181,11 @@ def backfill_visit_parents(spark: SparkSession, data: Data, *, output: PathLike
 
     Writes the next ``visit_feed``, without repeated rows. Returns which deliveries were backfilled.
     """
-    feed = Tables(spark, data)["visit_feed"].dropDuplicates(["delivery_id"])
-    evolved = evolve(feed, {"parent_module": "string", "visitor_type": "string"}, parent_module="lower(se_module)")
-    Output(spark, output).write("visit_feed", evolved.drop("backfilled"))
-    return pick(evolved, "delivery_id", "source_id", "se_module", "parent_module", "visitor_type", "backfilled")
+    newer_columns = {"parent_module": "string", "visitor_type": "string"}
+    evolved = evolve(Tables(spark, data)["visit_feed"], newer_columns, parent_module="lower(se_module)")
+    written = Output(spark, output).write("visit_feed", evolved.drop("backfilled").dropDuplicates(["delivery_id"]))
+    shown = pick(written, "delivery_id", "source_id", "se_module", "parent_module", "visitor_type")
+    return flag_matches(shown, evolved.where("backfilled"), ["delivery_id"], "backfilled")
 
 
 @job

@@ -107,7 +107,9 @@ def composite_normalized_duplicates(
 def standardize_companies(spark: SparkSession, data: Data, *, columns: Mapping[str, str] = COMPANY_NAMES) -> DataFrame:
     """Build the dictionary of company names: each spelling, its records and its standard forms."""
     names = aggregate(company_records(Tables(spark, data), columns), ["name"], records="count(*)")
-    return pick(with_company_forms(names, "name"), "name", "records", "stripped", "canonical", "normalized", "legal_suffix")
+    return pick(
+        with_company_forms(names, "name"), "name", "records", "stripped", "canonical", "normalized", "legal_suffix"
+    )
 
 
 @job
@@ -155,7 +157,10 @@ def smart_person_duplicates(spark: SparkSession, data: Data, *, table_names: Seq
 
 @job
 def largest_duplicate_clusters(
-    spark: SparkSession, data: Data, *, kinds: Sequence[str] = ("company", "person"), count: int = 100, variants: int = 10
+    spark: SparkSession, data: Data, *, kinds: Sequence[str] = (
+        "company",
+        "person",
+    ), count: int = 100, variants: int = 10
 ) -> DataFrame:
     """List each table's largest clusters of companies, people or both with their spellings, for review."""
     tables = Tables(spark, data)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crmweave.functions.sql import first_label, literal, one_of
 from crmweave.jobs import DEFAULT_AS_OF, job
-from crmweave.modules import MIRROR, resolve, text_limits
+from crmweave.modules import MIRROR, resolve
 from crmweave.operators import changes, conversion, mutations, patches
-from crmweave.operators.frames import aggregate, derive, pick, pick_present, rows_for, stack, union_all
+from crmweave.operators.frames import aggregate, derive, pick, pick_present, rows_for, stack, union_all, with_row_counts
 from crmweave.session import concurrently
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables, live
@@ -38,13 +38,12 @@ def _handled(checked: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
 
 def _checked_patches(tables: Tables, out: Output, table: str) -> DataFrame:
     proposals = _approved(tables, _PATCH_TYPES, table)
-    return out.write("checked_patches", patches.check_patches(proposals, tables[table], text_limits(resolve(table))))
+    return out.write("checked_patches", patches.check_patches(proposals, tables[table], resolve(table)))
 
 
 def _checked_creations(tables: Tables, out: Output, table: str) -> DataFrame:
-    proposals, limits = _approved(tables, ["create"], table), text_limits(resolve(table))
-    checked = patches.check_proposals(proposals, tables[table], limits, patches.FIXED_ON_CREATE, skip_empty=True)
-    return out.write("checked_creations", checked)
+    proposals = _approved(tables, ["create"], table)
+    return out.write("checked_creations", patches.check_creations(proposals, tables[table], resolve(table)))
 
 
 def _new_records(out: Output, stored: DataFrame, checked: DataFrame, as_of: datetime) -> DataFrame:
@@ -55,14 +54,21 @@ def _new_records(out: Output, stored: DataFrame, checked: DataFrame, as_of: date
 
 def _log_changed_fields(tables: Tables, out: Output, table: str, checked: DataFrame, as_of: datetime) -> DataFrame:
     fields = out.write("changed_fields", patches.changed_fields(tables[table], checked))
-    entries = changes.log_entries(changes.changes_per_patch(fields), ["change_id"], tables.get("change_log"), table, as_of)
+    entries = changes.log_entries(
+        changes.changes_per_patch(fields), ["change_id"], tables.get("change_log"), table, as_of
+    )
     out.append("change_log", entries)
     return fields
 
 
 @job
 def bulk_update_records(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, table: str = "leads", as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    table: str = "leads",
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Apply the approved patches of a mirror table in order, and queue the patched rows for a push.
 
@@ -88,7 +94,12 @@ def bulk_update_records(
 
 @job
 def field_changes(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, table: str = "leads", as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    table: str = "leads",
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """List the old and new value of each field that the approved patches really change.
 
@@ -100,7 +111,12 @@ def field_changes(
 
 @job
 def create_records(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, table: str = "leads", as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    table: str = "leads",
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Insert the approved proposals for new records into a mirror table as pending rows.
 
@@ -151,7 +167,12 @@ def delete_records(
 
 @job
 def row_changes(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, table: str = "leads", as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    table: str = "leads",
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Show whole before and after images of the rows that the approved edits create, update or delete.
 
@@ -285,7 +306,12 @@ def purge_expired(
 
 @job
 def drop_ambiguous_keys(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, table: str = "prospects", key: str = "contact_email"
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    table: str = "prospects",
+    key: str = "contact_email",
 ) -> DataFrame:
     """Make a column usable as a unique key by removing every row whose value occurs more than once.
 
@@ -293,7 +319,7 @@ def drop_ambiguous_keys(
     """
     stored, out = Tables(spark, data)[table], Output(spark, output)
     remaining = out.write(table, mutations.without_ambiguous_keys(stored, key))
-    counts = remaining.selectExpr("count(*) AS kept").withColumn("before", stored.selectExpr("count(*)").scalar())
+    counts = with_row_counts(pick(remaining, kept="count(*)"), before=stored)
     out.write("removal_report", pick(counts, "kept", removed="before - kept"))
     shown = dict.fromkeys(["id", key, "company_name", "last_name", "list_name"])
     return pick(remaining, *(name for name in shown if name in stored.columns))

@@ -39,7 +39,9 @@ def _neighbors(records: DataFrame, name: str, is_sought: str, threshold: float,
 
 @job
 def fuzzy_company_neighbors(
-    spark: SparkSession, data: Data, *, columns: Mapping[str, str] = COMPANY_NAMES, threshold: float = 0.6, count: int = 3
+    spark: SparkSession, data: Data, *, columns: Mapping[
+        str, str
+    ] = COMPANY_NAMES, threshold: float = 0.6, count: int = 3
 ) -> DataFrame:
     """For every company name, find its most similar other spellings in the same table. None is missed."""
     records = company_records(Tables(spark, data), columns)
@@ -51,7 +53,9 @@ def fuzzy_person_neighbors(
     spark: SparkSession, data: Data, *, table_names: Sequence[str] = PEOPLE, threshold: float = 0.6, count: int = 3
 ) -> DataFrame:
     """For every person's name, find its most similar other spellings in the same table. None is missed."""
-    records, is_sought = person_records(Tables(spark, data), table_names), f"length(first_name) >= {MIN_FIRST_NAME_LENGTH}"
+    records, is_sought = (
+        person_records(Tables(spark, data), table_names), f"length(first_name) >= {MIN_FIRST_NAME_LENGTH}"
+    )
     return _neighbors(records, spaced("first_name", "last_name"), is_sought, threshold, count)
 
 
@@ -70,12 +74,19 @@ def fuzzy_pairs(
 
 @job
 def approx_company_matches(
-    spark: SparkSession, data: Data, *, list_table: str = "prospects", field: str = "company_name", threshold: float = 0.6
+    spark: SparkSession,
+    data: Data,
+    *,
+    list_table: str = "prospects",
+    field: str = "company_name",
+    threshold: float = 0.6,
 ) -> DataFrame:
     """Match the companies of an outside list to accounts with similar names, missing about 1% at worst."""
     tables = Tables(spark, data).many_live([list_table, "accounts"])
     require_columns(tables[list_table], [field])
-    listed, known = _distinct_names(tables[list_table], quoted(field)), _distinct_names(tables["accounts"], "account_name")
+    listed, known = _distinct_names(tables[list_table], quoted(field)), _distinct_names(
+        tables["accounts"], "account_name"
+    )
     return pick(
         approximate_matches(listed, "name", known, "name", threshold),
         company_name="a.name",

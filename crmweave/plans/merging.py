@@ -55,7 +55,9 @@ def _redirected(table: DataFrame, column: str, redirects: DataFrame, as_of: date
     """A table whose live rows point to keepers instead of donors; ``moved`` marks those that changed."""
     joined = lookup(derive(table, old_source_id=column), redirects, ["old_source_id"])
     marked = derive(joined, moved="deleted_at IS NULL AND donor_id IS NOT NULL")
-    return update_where(marked, "moved", **{column: "new_source_id"}, sync_status="'modified'", updated_at=literal(as_of))
+    return update_where(
+        marked, "moved", **{column: "new_source_id"}, sync_status="'modified'", updated_at=literal(as_of)
+    )
 
 
 @job

@@ -5,12 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmweave.functions.rules import first_violation
 from crmweave.functions.sql import quoted
 from crmweave.jobs import DEFAULT_AS_OF, job
-from crmweave.modules import resolve, text_limits
+from crmweave.modules import resolve
 from crmweave.operators.frames import aggregate, derive, pick, require_columns, update_where
 from crmweave.operators.matching import FieldPairs
-from crmweave.operators.mutations import as_new_records, evolve, insert, overlong_column
+from crmweave.operators.mutations import as_new_records, evolve, insert
 from crmweave.operators.screening import LABEL_COLUMNS, Screen
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
@@ -109,7 +110,7 @@ def promote_prospects(
 ) -> DataFrame:
     """Screen an outside list and add its unique rows to the target table as pending records.
 
-    Writes the next target, ``promotion_quarantine`` for rows with an overlong text, and the list
+    Writes the next target, ``promotion_quarantine`` for rows that do not fit it, and the list
     with its labels. There promoted rows are marked inserted and have their ``promoted_id``, so
     they are not promoted again. Returns the new records.
     """
@@ -122,8 +123,9 @@ def promote_prospects(
 
     due = labelled.where("dedup_status = 'unique' AND sync_status IS DISTINCT FROM 'inserted'")
     mapped = pick(due, prospect_id="id", **{column: quoted(origin) for column, origin in fields.items()})
-    checked = derive(mapped, overlong_column=overlong_column(mapped, text_limits(resolve(target))))
-    fitting = checked.where("overlong_column IS NULL").drop("overlong_column")
+    filled = [field for field in resolve(target).fields if field.column in fields]
+    checked = derive(mapped, violation=first_violation(filled, lambda field: quoted(field.column)))
+    fitting = checked.where("violation IS NULL").drop("violation")
     records = out.write("new_records", as_new_records(fitting, stored, ["prospect_id"], as_of))
 
     joined = labelled.join(pick(records, id="prospect_id", new_id="id"), "id", "left")
@@ -132,7 +134,7 @@ def promote_prospects(
         {
             target: insert(stored, records),
             list_table: pick(marked, *labelled.columns),
-            "promotion_quarantine": checked.where("overlong_column IS NOT NULL"),
+            "promotion_quarantine": checked.where("violation IS NOT NULL").selectExpr("prospect_id", "violation.*"),
         }
     )
     return pick(derive(records, new_id="id"), "prospect_id", "new_id", *fields, "sync_status", "created_at")

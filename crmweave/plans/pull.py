@@ -1,7 +1,6 @@
 """Bringing the mirror tables up to date with the remote system."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import literal
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import MIRROR, Module, ModuleChoice, resolve_all
-from crmweave.operators.frames import aggregate, derive, literal_table, pick, pick_present, rows_for, stack, union_all
+from crmweave.operators.frames import derive, literal_table, pick, rows_for, stack, union_all
 from crmweave.operators.keyed import latest_per_key
-from crmweave.operators.marks import RUN_STATUS, current_marks, modified_since, tally
+from crmweave.operators.marks import RUN_STATUS, current_marks, per_table, tally
 from crmweave.operators.outbound import IS_UNSENT
-from crmweave.operators.upsert import upsert, upsert_partial
+from crmweave.operators.upsert import replace_rows, upsert, upsert_partial
 from crmweave.session import concurrently
 from crmweave.sources import files, pages
 from crmweave.sources.exports import read_exports
@@ -25,13 +24,15 @@ from crmweave.sources.tables import Data, Output, Tables
 OVERLAP_SECONDS = 300
 
 # The columns by which a pull's result shows the mirror.
-MIRROR_VIEW = (
-    "table_name id source_id outcome last_name account_name account_id phone annual_revenue stage amount "
-    "owner_name source_modified_time sync_status last_sync_at deleted_at"
-)
+_MIRROR_VIEW = (
+    "id source_id sync_outcome last_name account_name account_id phone annual_revenue stage amount owner_name "
+    "source_modified_time sync_status last_sync_at deleted_at"
+).split()
 
+Mirror = dict[str, DataFrame]
 
-def stored_tables(tables: Tables, modules: Sequence[Module]) -> dict[str, DataFrame]:
+
+def stored_tables(tables: Tables, modules: Sequence[Module]) -> Mirror:
     """The modules' mirror tables. One that was never pulled starts out empty."""
     found = concurrently(tables.spark, *(partial(tables.get, module.table) for module in modules))
     return {
@@ -46,87 +47,83 @@ def remote_rows(records: DataFrame, module: Module, order: Sequence[str]) -> Dat
     return latest_per_key(pick(rows_for(records, module.table), *columns), ["source_id"], order)
 
 
-def mirror_view(rows: DataFrame) -> DataFrame:
-    """Stacked mirror rows as pulls show them. ``id`` is the one a row had before, so new rows have none."""
-    return derive(pick_present(rows, MIRROR_VIEW), id="IF(outcome = 'inserted', NULL, id)")
-
+def mirror_view(mirror: Mirror) -> DataFrame:
+    """All rows of the mirror as pulls show them. ``id`` is the one a row had before, so new rows have none."""
+    rows = stack(mirror, *_MIRROR_VIEW).withColumnRenamed("sync_outcome", "outcome")
+    return derive(rows, id="IF(outcome = 'inserted', NULL, id)")
 
-@dataclass(frozen=True)
-class Pull:
-    """What a pull wrote: the next mirror tables, and the ``id`` and ``outcome`` of the rows it touched."""
 
-    mirror: dict[str, DataFrame]
-    touched: DataFrame
+def _write_mirror(
+    out: Output, modules: Sequence[Module], merge: Callable[[Module], DataFrame], **others: DataFrame
+) -> Mirror:
+    """Merge and write the modules' tables side by side, along with some other tables."""
 
-    def rows(self, *columns: str) -> DataFrame:
-        """Some columns of all rows of the next tables, with their ``outcome``: inserted, updated or kept."""
-        joined = stack(self.mirror, *columns).join(self.touched, ["table_name", "id"], "left")
-        return derive(joined, outcome="coalesce(outcome, 'kept')")
+    def write(module: Module) -> DataFrame:
+        return out.write(module.table, merge(module))
 
-    def view(self) -> DataFrame:
-        """All rows of the next tables in the columns of ``MIRROR_VIEW``."""
-        return mirror_view(self.rows(*MIRROR_VIEW.split()[1:]))
+    *written, _ = concurrently(out.spark, *(partial(write, m) for m in modules), partial(out.write_all, others))
+    return {module.table: table for module, table in zip(modules, written)}
 
 
-def _write_mirror(out: Output, modules: Sequence[Module], merge: Callable[[Module], DataFrame]) -> Pull:
-    planned = concurrently(out.spark, *(partial(merge, module) for module in modules))
-    merged = {module.table: rows for module, rows in zip(modules, planned)}
-    touched = stack(merged, "id", "outcome").where("outcome <> 'kept'")
-    written = out.write_all({name: rows.drop("outcome") for name, rows in merged.items()} | {"pulled_rows": touched})
-    return Pull({name: written[name] for name in merged}, written["pulled_rows"])
+def _outcomes(mirror: Mirror, failed: DataFrame) -> DataFrame:
+    merged = stack(mirror, "sync_outcome").toDF("table_name", "outcome")
+    return merged.unionByName(pick(failed, "table_name", outcome="'failed'"))
 
 
 def _accepted(keep_local_edits: bool) -> str:
     return f"{IS_UNSENT} IS NOT TRUE" if keep_local_edits else "true"
 
 
-def _marks(tables: Tables, stored: dict[str, DataFrame], overlap_seconds: int) -> DataFrame:
+def _marks(tables: Tables, stored: Mirror, overlap_seconds: int) -> DataFrame:
     return current_marks(stored, tables.get("sync_jobs"), tables.get("sync_marks"), timedelta(seconds=overlap_seconds))
 
 
 def pull_pages(
-    tables: Tables, out: Output, modules: Sequence[Module], as_of: datetime, overlap_seconds: int, keep_local_edits: bool
-) -> tuple[Pull, DataFrame]:
-    """Run an incremental pull, and return what it wrote and its ledger."""
+    tables: Tables, out: Output, modules: Sequence[
+        Module
+    ], as_of: datetime, overlap_seconds: int, keep_local_edits: bool
+) -> tuple[Mirror, DataFrame]:
+    """Run an incremental pull, and return the next mirror tables and the ledger."""
     stored = stored_tables(tables, modules)
     marks, checked = concurrently(
         out.spark,
-        lambda: out.write("start_marks", _marks(tables, stored, overlap_seconds)),
+        lambda: per_table(out.write("start_marks", _marks(tables, stored, overlap_seconds))),
         lambda: out.write("pulled_records", pages.read_records(tables["record_pages"], modules), ["table_name"]),
     )
-    taken, failed = modified_since(pages.loadable(checked), marks), pages.quarantined(checked)
+    taken = pages.loadable(checked).where(f"coalesce(source_modified_time >= {marks['since']}, true)")
+    failed = pages.quarantined(checked)
 
     def merge(module: Module) -> DataFrame:
         latest = remote_rows(taken, module, pages.ARRIVAL)
         return upsert(stored[module.table], latest, as_of, accept=_accepted(keep_local_edits))
 
-    pull, _ = concurrently(
-        out.spark, lambda: _write_mirror(out, modules, merge), lambda: out.write("record_quarantine", failed)
-    )
+    mirror = _write_mirror(out, modules, merge, record_quarantine=failed)
 
-    events = [pull.touched, pick(taken, "table_name", outcome="'taken'"), pick(failed, "table_name", outcome="'failed'")]
-    newest = aggregate(taken, ["table_name"], newest="max(source_modified_time)")
-    counts = tally(union_all(events), list(stored), ["taken", "inserted", "updated", "failed"])
-    ledger = pick(
-        counts.join(marks, "table_name", "left").join(newest, "table_name", "left"),
-        *"table_name since taken inserted updated failed".split(),
+    events = union_all(
+        [_outcomes(mirror, failed), pick(taken, "table_name", "source_modified_time", outcome="'taken'")]
+    )
+    counts = ["taken", "inserted", "updated", "failed"]
+    ledger = derive(
+        tally(events, list(mirror), counts, newest="max(source_modified_time)"),
+        since=marks["since"],
         status=RUN_STATUS,
-        next_mark="greatest(mark, newest)",
-        run_at=literal(as_of),
+        next_mark=f"greatest({marks['mark']}, newest)",
     )
+    ledger = pick(ledger, "table_name", "since", *counts, "status", "next_mark", run_at=literal(as_of))
     ledger = out.write("pull_ledger", ledger)
 
     # The marks come last: until they exist, the next pull starts from the old ones and loses nothing.
-    next_marks = [pick(ledger.where("table_name <> 'total'"), "table_name", mark="next_mark"), tables.get("sync_marks")]
-    all_marks = union_all(frame for frame in next_marks if frame is not None)
-    out.write("sync_marks", aggregate(all_marks, ["table_name"], mark="max(mark)"))
-    return pull, ledger
+    next_marks, saved = (
+        pick(ledger.where("table_name <> 'total'"), "table_name", mark="next_mark"), tables.get("sync_marks")
+    )
+    out.write("sync_marks", next_marks if saved is None else replace_rows(saved, next_marks, ["table_name"]))
+    return mirror, ledger
 
 
 def pull_exports(
     tables: Tables, out: Output, modules: Sequence[Module], as_of: datetime, keep_local_edits: bool
-) -> Pull:
-    """Run a bulk pull, and return what it wrote."""
+) -> Mirror:
+    """Run a bulk pull, and return the next mirror tables."""
     stored = stored_tables(tables, modules)
     exports = files.for_tables(files.of_kind(tables["landed_files"], "export"), stored)
     checked = out.write("exported_rows", read_exports(files.stage_files(exports, out), modules), ["table_name"])
@@ -136,13 +133,10 @@ def pull_exports(
         rows, columns = rows_for(pages.loadable(checked), module.table), [field.column for field in module.fields]
         return upsert_partial(stored[module.table], rows, columns, files.LANDING, as_of, _accepted(keep_local_edits))
 
-    pull, _ = concurrently(
-        out.spark, lambda: _write_mirror(out, modules, merge), lambda: out.write("export_quarantine", failed)
-    )
-    events = union_all([pull.touched, pick(failed, "table_name", outcome="'failed'")])
-    counts = tally(events, list(stored), ["inserted", "updated", "failed"])
+    mirror = _write_mirror(out, modules, merge, export_quarantine=failed)
+    counts = tally(_outcomes(mirror, failed), list(mirror), ["inserted", "updated", "failed"])
     out.write("bulk_pull_ledger", derive(counts, status=RUN_STATUS, run_at=literal(as_of)))
-    return pull
+    return mirror
 
 
 @job
@@ -164,8 +158,8 @@ def incremental_pull(
     its outcome.
     """
     tables, out = Tables(spark, data), Output(spark, output)
-    pull, _ = pull_pages(tables, out, resolve_all(modules), as_of, overlap_seconds, keep_local_edits)
-    return pull.view()
+    mirror, _ = pull_pages(tables, out, resolve_all(modules), as_of, overlap_seconds, keep_local_edits)
+    return mirror_view(mirror)
 
 
 @job
@@ -212,8 +206,8 @@ def pull_module(
     Writes what ``incremental_pull`` writes, and returns the module's whole next table.
     """
     chosen = resolve_all([module])
-    pull, _ = pull_pages(Tables(spark, data), Output(spark, output), chosen, as_of, OVERLAP_SECONDS, False)
-    return pull.mirror[chosen[0].table]
+    mirror, _ = pull_pages(Tables(spark, data), Output(spark, output), chosen, as_of, OVERLAP_SECONDS, False)
+    return mirror[chosen[0].table]
 
 
 @job
@@ -232,4 +226,5 @@ def bulk_pull(
     tables, ``unreadable_files``, ``export_quarantine`` and ``bulk_pull_ledger``. Returns every
     mirror row with its outcome.
     """
-    return pull_exports(Tables(spark, data), Output(spark, output), resolve_all(modules), as_of, keep_local_edits).view()
+    tables, out = Tables(spark, data), Output(spark, output)
+    return mirror_view(pull_exports(tables, out, resolve_all(modules), as_of, keep_local_edits))

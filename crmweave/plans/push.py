@@ -58,10 +58,14 @@ def _push(
         name: outbound.apply_push_results(table, rows_for(results, name), as_of) for name, table in mirror.items()
     }
     events = derive(results, outcome=f"IF({one_of('outcome', outbound.ACCEPTED)}, outcome, 'failed')")
-    ledger = derive(tally(events, list(mirror), [*outbound.ACCEPTED, "failed"]), status=RUN_STATUS, run_at=literal(as_of))
+    ledger = derive(
+        tally(events, list(mirror), [*outbound.ACCEPTED, "failed"]), status=RUN_STATUS, run_at=literal(as_of)
+    )
     concurrently(
         out.spark,
-        partial(out.write_all, next_tables | {"push_ledger": ledger}, {"conflicts": outbound.conflict_log(results, as_of)}),
+        partial(
+            out.write_all, next_tables | {"push_ledger": ledger}, {"conflicts": outbound.conflict_log(results, as_of)}
+        ),
         partial(_write_payloads, out, results.where("outcome NOT IN ('empty', 'conflict')")),
     )
     return results
@@ -152,22 +156,22 @@ def full_sync(
     folder itself. Returns, and writes as ``sync_report``, the rows per table and outcome.
     """
     tables, out, chosen = Tables(spark, data), Output(spark, output), resolve_all(modules)
-    pull = pull_exports(tables, out.within("pull"), chosen, as_of, keep_local_edits)
-    results = _push(tables, out, pull.mirror, chosen, as_of)
+    pulled = pull_exports(tables, out.within("pull"), chosen, as_of, keep_local_edits)
+    results = _push(tables, out, pulled, chosen, as_of)
 
     row = ["table_name", "id"]
     unsent = stack(stored_tables(tables, chosen), "id", "deleted_at", "sync_status").where(outbound.IS_UNSENT)
     histories = (
-        pull.rows("id", "sync_status")
+        stack(pulled, "id", "sync_status", "sync_outcome")
         .join(pick(unsent, *row, was_unsent="true"), row, "left")
         .join(pick(results, *row, "after", pushed="outcome"), row, "left")
     )
     outcome = case(
         [
-            ("outcome = 'updated'", "IF(was_unsent, 'overwritten', 'refreshed')"),
+            ("sync_outcome = 'updated'", "IF(was_unsent, 'overwritten', 'refreshed')"),
             ("pushed IS NOT NULL", "concat('push_', pushed)"),
         ],
-        "outcome",
+        "sync_outcome",
     )
     report = aggregate(
         derive(histories, outcome=outcome),

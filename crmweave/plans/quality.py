@@ -16,7 +16,13 @@ from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
 
 # The columns that the systems fill themselves, whose completeness is of no interest.
-SYSTEM_COLUMNS = (*BOOKKEEPING, "source_created_time", "source_modified_time", "source_created_by", "source_modified_by")
+SYSTEM_COLUMNS = (
+    *BOOKKEEPING,
+    "source_created_time",
+    "source_modified_time",
+    "source_created_by",
+    "source_modified_by",
+)
 
 # The columns without which a record is of no use: those that a load insists on, and a few more.
 REQUIRED_COLUMNS = {

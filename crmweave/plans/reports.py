@@ -175,7 +175,9 @@ def user_activity(spark: SparkSession, data: Data) -> DataFrame:
         "uploads": pick(files.where(_IS_UPLOAD), "user_id", done_at="landed_at"),
     }
     events = union_all(derive(rows, **{name: "1"}) for name, rows in activities.items()).where("user_id IS NOT NULL")
-    return aggregate(events, ["user_id"], **{name: f"count({name})" for name in activities}, last_activity="max(done_at)")
+    return aggregate(
+        events, ["user_id"], **{name: f"count({name})" for name in activities}, last_activity="max(done_at)"
+    )
 
 
 @job
@@ -189,5 +191,7 @@ def platform_totals(spark: SparkSession, data: Data) -> DataFrame:
         "new_prospects": ("prospects", "sync_status = 'new'"),
     }
     tables = Tables(spark, data).many({table for table, _ in open_work.values()})
-    items = union_all(pick(tables[table].where(is_open), kind=literal(kind)) for kind, (table, is_open) in open_work.items())
+    items = union_all(
+        pick(tables[table].where(is_open), kind=literal(kind)) for kind, (table, is_open) in open_work.items()
+    )
     return aggregate(items, [], **{kind: f"count_if(kind = '{kind}')" for kind in open_work})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from crmweave.functions.headers import clean_name
 from crmweave.functions.sql import first_label, literal, one_of
 from crmweave.jobs import DEFAULT_AS_OF, job
-from crmweave.modules import resolve, text_limits
+from crmweave.modules import resolve
 from crmweave.operators.frames import aggregate, derive, literal_table, pick, union_all
 from crmweave.operators.keyed import with_new_ids
 from crmweave.operators.mutations import as_new_records, flag_collisions, insert, not_yet_done
@@ -80,14 +80,20 @@ def import_uploads(
     due = not_yet_done(files.for_tables(_uploads(tables), [table]), tables.get("imported_files"), ["file_id"])
     chunks = files.stage_files(due, out)
     column_types = {name: kind for name, kind in stored.dtypes if name != "id" and "<" not in kind}
-    aligned = uploads.align_uploads(chunks, column_types, text_limits(resolve(table)))
-    keyed = out.write("uploaded_rows", derive(aligned, **{unique_key: f"IF(reason IS NULL, record.{unique_key}, NULL)"}))
+    aligned = uploads.align_uploads(chunks, column_types, resolve(table))
+    keyed = out.write(
+        "uploaded_rows", derive(aligned, **{unique_key: f"IF(reason IS NULL, record.{unique_key}, NULL)"})
+    )
     outcome = first_label(rejected="reason IS NOT NULL", skipped="collides", otherwise="inserted")
-    judged = out.write("judged_rows", derive(flag_collisions(keyed, stored, unique_key, files.LANDING), outcome=outcome))
+    judged = out.write(
+        "judged_rows", derive(flag_collisions(keyed, stored, unique_key, files.LANDING), outcome=outcome)
+    )
 
     accepted = judged.where("outcome = 'inserted'").selectExpr("file_id", "row_no", "record.*")
     counts = {name: f"count_if(outcome = '{name}')" for name in _OUTCOMES}
-    per_file = aggregate(union_all([pick(judged, "file_id", "outcome"), pick(chunks, "file_id")]), ["file_id"], **counts)
+    per_file = aggregate(
+        union_all([pick(judged, "file_id", "outcome"), pick(chunks, "file_id")]), ["file_id"], **counts
+    )
     out.write_all(
         {
             table: insert(stored, as_new_records(accepted, stored, ["file_id", "row_no"], as_of)),
@@ -117,7 +123,9 @@ def _new_tables(columns: Iterable[Row]) -> list[_NewTable]:
 
 
 def _table_rows(chunks: DataFrame, new: _NewTable, as_of: datetime) -> DataFrame:
-    rows = with_new_ids(typed_rows(files.for_tables(chunks, [new.target]), new.column_types), None, ["_file_id", "_row_no"])
+    rows = with_new_ids(
+        typed_rows(files.for_tables(chunks, [new.target]), new.column_types), None, ["_file_id", "_row_no"]
+    )
     stamps = {name: literal(as_of) for name in ("created_at", "updated_at") if name not in new.column_types}
     return pick(rows, "id", *new.column_types, **stamps)
 
@@ -148,10 +156,14 @@ def load_new_tables(
         reason="'ragged'",
         raw_record=files.RAW_ROW,
     )
-    described = notes.write_all({"new_columns": infer_columns(chunks), "upload_quarantine": files.rejected_rows(ragged)})
+    described = notes.write_all(
+        {"new_columns": infer_columns(chunks), "upload_quarantine": files.rejected_rows(ragged)}
+    )
 
     # Only the schemas leave the cluster: one short row per column of a new table.
-    schemas = pick(described["new_columns"], "target_table", "column_name", "spark_type", clean_name=clean_name("target_table"))
+    schemas = pick(
+        described["new_columns"], "target_table", "column_name", "spark_type", clean_name=clean_name("target_table")
+    )
     planned, taken = _new_tables(sorted(schemas.collect())), set(tables.names())
     out.write_all({new.name: _table_rows(chunks, new, as_of) for new in planned if new.name not in taken})
     fates = [(new.target, new.name, "refused" if new.name in taken else "created") for new in planned]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from crmweave.functions.casts import JSON_NOTATION, from_text
-from crmweave.functions.json_values import has_content, member
+from crmweave.functions.json_values import as_struct, has_content, is_plain_scalar, member, read_as
 from crmweave.functions.sql import any_of, array_of, first_known, first_label, let
 from crmweave.functions.text import is_empty
 from crmweave.operators.frames import derive, derive_once, pick
@@ -49,19 +49,36 @@ EMAIL_FIELDS = (
 EMAIL_COLUMNS = tuple(field.column for field in EMAIL_FIELDS)
 
 # A stored email also remembers which record it came from.
-EMAIL_SCHEMA = ", ".join(f"{f.column} {f.type}" for f in EMAIL_FIELDS) + ", fetched_at timestamp, page_id bigint, pos int"
+EMAIL_SCHEMA = (
+    ", ".join(f"{f.column} {f.type}" for f in EMAIL_FIELDS) + ", fetched_at timestamp, page_id bigint, pos int"
+)
 
 
-def _field_text(field: EmailField) -> str:
+_KEYS = [key for field in EMAIL_FIELDS for key in field.keys]
+
+
+def _key_texts() -> str:
+    """The value under each of ``_KEYS`` as text. They are numbered, since some differ only in case."""
+    numbered = ",".join(f"key_{number}:string" for number in range(len(_KEYS)))
+    return f"CAST({as_struct('record', _KEYS, 'string')} AS struct<{numbered}>)"
+
+
+def _nested_text(field: EmailField) -> str:
     """The first of a field's keys that has content, as text; a list is joined with commas."""
     alternatives = array_of(member("record", key) for key in field.keys)
     chosen = f"get(filter({alternatives}, choice -> {has_content('choice')}), 0)"
     of_object = first_known(member("item", key, "string") for key in field.object_members)
-    item_text = f"IF(try_cast(item AS struct<id:variant>) IS NULL, CAST(item AS string), {of_object})"
-    items = "coalesce(try_cast(chosen AS array<variant>), array(chosen))"
+    item_text = f"IF({read_as('item', 'struct<>')} IS NULL, {read_as('item', 'string')}, {of_object})"
+    items = f"coalesce({read_as('chosen', 'array<variant>')}, array(chosen))"
     return let("chosen", chosen, f"array_join(transform({items}, item -> {item_text}), ', ')")
 
 
+def _field_text(field: EmailField) -> str:
+    """A field as text. Most values are plain, and only the others are looked at more closely."""
+    first = first_known(f"nullif(texts.key_{_KEYS.index(key)}, '')" for key in field.keys)
+    return let("found", first, f"IF(found IS NULL OR {is_plain_scalar('found')}, found, {_nested_text(field)})")
+
+
 def read_emails(pages: DataFrame) -> DataFrame:
     """Every record of the email pages as a typed row, with a ``reason`` if it cannot be loaded.
 
@@ -75,8 +92,9 @@ def read_emails(pages: DataFrame) -> DataFrame:
         page_module="nullif(parent_module, '')",
         page_parent="parent_source_id",
     )
-    texts = derive_once(explode_records(email_pages), **{f"raw_{f.column}": _field_text(f) for f in EMAIL_FIELDS})
-    typed = derive(
+    records = derive_once(explode_records(email_pages), texts=_key_texts())
+    texts = derive_once(records, **{f"raw_{f.column}": _field_text(f) for f in EMAIL_FIELDS})
+    typed = derive_once(
         texts, **{f.column: from_text(f"nullif(raw_{f.column}, '')", f.type, JSON_NOTATION) for f in EMAIL_FIELDS}
     )
     unreadable = any_of(f"raw_{f.column} <> '' AND {f.column} IS NULL" for f in EMAIL_FIELDS if f.type != "string")

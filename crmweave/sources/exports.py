@@ -48,9 +48,9 @@ def read_exports(chunks: DataFrame, modules: Sequence[Module]) -> DataFrame:
         explode_rows(described),
         **layout.raw_columns(lambda f: first_known(cell_at(f"positions[{slots[h]}]") for h in f.export_headers)),
     )
-    invalid = [layout.misses_required(), layout.too_long(), layout.unconverted(_must_convert), layout.out_of_range()]
+    invalid = [layout.unconverted(_must_convert), *map(layout.breaks, ("missing_required", "too_long", "out_of_range"))]
     checked = derive_once(
-        derive(texts, **layout.typed_columns(EXPORT_NOTATION)),
+        derive_once(texts, **layout.typed_columns(EXPORT_NOTATION)),
         reason=first_label(ragged="ragged", no_id="source_id IS NULL", invalid=any_of(invalid)),
     )
     extra_cells = f"transform(unmapped, heading -> {cell_at('array_position(header, heading)')})"

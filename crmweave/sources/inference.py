@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crmweave.functions.casts import UPLOAD_NOTATION, from_text, looks_like
 from crmweave.functions.headers import clean_names
-from crmweave.functions.sql import array_of, case, literal, matches
+from crmweave.functions.sql import array_of, case, literal, matches, struct_of
 from crmweave.operators.frames import aggregate, derive, derive_once, pick
 from crmweave.sources.files import cell_at, explode_rows, is_ragged
 
@@ -27,9 +27,8 @@ def _cell_profile(chunks: DataFrame) -> DataFrame:
     """Per table and column, how many cells have each of the traits that decide a type."""
     positions = "transform(array_distinct(names), name -> struct(name, array_position(names, name) AS place))"
     column_cells = f"transform(rows, cells -> {cell_at('slot.place')})"
-    columns = _named(chunks).selectExpr(
-        "target_table", f"inline(transform({positions}, slot -> struct(slot.name, {column_cells}))) AS (column_name, cells)"
-    )
+    per_column = f"transform({positions}, slot -> {struct_of(column_name='slot.name', cells=column_cells)})"
+    columns = _named(chunks).selectExpr("target_table", f"inline({per_column})")
     cells = columns.selectExpr("target_table", "column_name", "explode_outer(cells) AS cell")
     is_whole = matches("cell", r"-?[0-9]+(\.0+)?")
     traits = derive(

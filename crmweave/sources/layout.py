@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from crmweave.functions.casts import Notation, from_text
+from crmweave.functions.rules import broken_rules
 from crmweave.functions.sql import any_of, case, one_of, quoted
 from crmweave.modules import ENVELOPE, Field, Module
 
@@ -48,22 +49,10 @@ class Layout:
         """The working columns converted to their types; null where that fails."""
         return {column: from_text(raw(column), kind, notation) for column, kind in self.types.items()}
 
-    def _any_field(self, has_rule: Callable[[Field], object], broken: Callable[[Field], str]) -> str:
-        return any_of(f"{applies} AND {broken(field)}" for field, applies in self._applies.items() if has_rule(field))
-
-    def misses_required(self) -> str:
-        """Whether a required value is null."""
-        return self._any_field(lambda f: f.required, lambda f: f"{raw(f.column)} IS NULL")
-
-    def too_long(self) -> str:
-        """Whether a text exceeds its limit."""
-        return self._any_field(lambda f: f.limit, lambda f: f"length({raw(f.column)}) > {f.limit}")
-
-    def out_of_range(self) -> str:
-        """Whether a number lies outside its bounds."""
-        return self._any_field(
-            lambda f: f.bounds, lambda f: f"{quoted(f.column)} NOT BETWEEN {f.bounds[0]} AND {f.bounds[1]}"
-        )
+    def breaks(self, rule: str) -> str:
+        """Whether any typed value breaks a rule: missing_required, too_long or out_of_range."""
+        tests = ((applies, broken_rules(field, quoted(field.column))) for field, applies in self._applies.items())
+        return any_of(f"{applies} AND {rules[rule]}" for applies, rules in tests if rule in rules)
 
     def unconverted(self, expected: Callable[[str, str], str]) -> str:
         """Whether a text did not convert although ``expected(text, type)`` says it had to."""

@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from crmweave.functions.casts import JSON_NOTATION
-from crmweave.functions.json_values import json_type, member, members, numbers_as_text, parse_document
-from crmweave.functions.sql import case, first_known, first_label, let, literal, one_of, struct_of
+from crmweave.functions.json_values import (
+    as_struct,
+    json_type,
+    may_lose_spelling,
+    member,
+    members,
+    numbers_as_text,
+    parse_document,
+)
+from crmweave.functions.sql import case, first_known, first_label, let, literal, one_of, quoted, struct_of
 from crmweave.functions.text import is_empty
 from crmweave.modules import Field, Module
 from crmweave.operators.frames import derive, derive_once, pick
@@ -36,21 +44,27 @@ def _record_list(body: str) -> str:
     return let("page", parse_document(body), first_known(member("page", key, "array<variant>") for key in RECORD_LISTS))
 
 
-def explode_records(pages: DataFrame, keep_spelling: bool = False) -> DataFrame:
+def explode_records(pages: DataFrame, spell_out: str = "false") -> DataFrame:
     """One row per ``record``, with its ``pos`` in the page and the page's other columns.
 
-    A page without a readable list gives one row with ``pos`` -1 and its ``bad_body``. With
-    ``keep_spelling``, ``spelled`` is the record again with each number as the text it was
-    written as, which parsing would otherwise lose.
+    A page without a readable list gives one row with ``pos`` -1 and its ``bad_body``. ``spelled``
+    is the record again; in pages that meet the condition ``spell_out``, it has each number as the
+    text that it was written as, at the price of a second parse.
     """
     carried = [name for name in pages.columns if name != "body"]
-    lists = {"record": _record_list("body")}
-    if keep_spelling:
-        lists["spelled"] = _record_list(numbers_as_text("body"))
-    parsed = derive(derive_once(pages, **lists), is_bad="record IS NULL", bad_body="IF(record IS NULL, body, NULL)")
-    entries = f"posexplode(coalesce(arrays_zip({', '.join(lists)}), array(NULL))) AS (pos, entry)"
+    spelled = f"IF({spell_out}, {_record_list(numbers_as_text('body'))}, NULL)"
+    lists = derive_once(pages, record=_record_list("body"), spelled=f"coalesce({spelled}, array())")
+    parsed = derive(lists, is_bad="record IS NULL", bad_body="IF(record IS NULL, body, NULL)")
+    entries = "posexplode(coalesce(arrays_zip(record, spelled), array(NULL))) AS (pos, entry)"
     exploded = parsed.selectExpr(*carried, "is_bad", "bad_body", entries)
-    return exploded.selectExpr(*carried, "IF(is_bad, -1, pos) AS pos", "entry.*", "bad_body")
+    return pick(
+        exploded,
+        *carried,
+        "bad_body",
+        pos="IF(is_bad, -1, pos)",
+        record="entry.record",
+        spelled="coalesce(entry.spelled, entry.record)",
+    )
 
 
 def evidence(reason: str) -> str:
@@ -58,14 +72,21 @@ def evidence(reason: str) -> str:
     return f"IF({reason} IS NULL, NULL, coalesce(to_json(record), bad_body))"
 
 
-def _module_records(pages: DataFrame, modules: Sequence[Module]) -> DataFrame:
+def _module_records(pages: DataFrame, modules: Sequence[Module], layout: Layout) -> DataFrame:
     chosen = pages_of(pages, [module.name for module in modules])
-    return explode_records(pick(chosen, "page_id", "fetched_at", "body", table_name="lower(module_name)"), True)
+    # Spelling only matters where a number ends up as text, which is rare.
+    texts = {field.remote_name for field in layout.fields if field.type == "string"}
+    numbers = sorted({field.remote_name for field in layout.fields if field.type.startswith("decimal")} - texts)
+    return explode_records(
+        pick(
+            chosen, "page_id", "fetched_at", "body", table_name="lower(module_name)"
+        ), may_lose_spelling("body", numbers)
+    )
 
 
 def _field_text(field: Field) -> str:
     """A remote field as text; a lookup object stands for its id or its name."""
-    lookup = member("spelled", field.remote_name, "struct<id:string,name:string>")
+    lookup = f"lookups.{quoted(field.remote_name)}"
     by_name = f"coalesce(nullif({lookup}.name, ''), {lookup}.id)"
     chosen = f"{lookup}.{field.lookup_member}" if field.lookup_member else by_name
     return f"IF({lookup} IS NULL, {member('spelled', field.remote_name, 'string')}, {chosen})"
@@ -81,16 +102,18 @@ def _custom_members(modules: Sequence[Module]) -> str:
 
 
 def _checked(pages: DataFrame, modules: Sequence[Module], layout: Layout) -> DataFrame:
-    texts = derive_once(_module_records(pages, modules), **layout.raw_columns(_field_text))
+    lookups = as_struct("spelled", [field.remote_name for field in layout.fields], "struct<id:string,name:string>")
+    records = derive_once(_module_records(pages, modules, layout), lookups=lookups)
+    texts = derive_once(records, **layout.raw_columns(_field_text))
     reason = first_label(
         bad_page="pos < 0",
         no_id=is_empty("source_id"),
-        missing_required=layout.misses_required(),
-        too_long=layout.too_long(),
+        missing_required=layout.breaks("missing_required"),
+        too_long=layout.breaks("too_long"),
         bad_value=layout.unconverted(lambda text, _: f"{text} <> ''"),
-        out_of_range=layout.out_of_range(),
+        out_of_range=layout.breaks("out_of_range"),
     )
-    return derive_once(derive(texts, **layout.typed_columns(JSON_NOTATION)), reason=reason)
+    return derive_once(derive_once(texts, **layout.typed_columns(JSON_NOTATION)), reason=reason)
 
 
 def read_records(pages: DataFrame, modules: Sequence[Module]) -> DataFrame:

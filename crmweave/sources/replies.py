@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from crmweave.functions.json_values import parse_document
+from crmweave.functions.json_values import parse_document, read_as
 from crmweave.functions.sql import literal, one_of
 from crmweave.operators.frames import derive_once, pick
 
@@ -58,4 +58,4 @@ def about(replies: DataFrame, table_name: str) -> DataFrame:
 
 def body_of(endpoint: str) -> str:
     """``document`` in an endpoint's schema. A part that is absent or of another shape is null."""
-    return f"try_cast(document AS {BODY_SCHEMAS[endpoint]})"
+    return read_as("document", BODY_SCHEMAS[endpoint])

@@ -8,8 +8,8 @@ from crmweave.functions.sql import quoted
 from crmweave.functions.times import TIME_FORMAT
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": TIME_FORMAT, "timestampNTZFormat": TIME_FORMAT.removesuffix("XXX")}
-# A fixed line separator keeps the CSV parser from rewriting the line breaks inside cells.
-_CSV = _TIMES | {"header": "true", "escape": '"', "lineSep": "\n"}
+# Left to its defaults, the CSV parser rewrites line breaks inside cells and swallows NUL characters.
+_CSV = _TIMES | {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _JSON = _TIMES | {"ignoreNullFields": "false"}
 
 # A CSV file with line breaks inside cells cannot be split for reading, so none may grow large.

@@ -3,20 +3,25 @@
 A data folder holds one ``<table>.parquet`` file or folder per table. Jobs never change it: they
 write to an output folder of the same layout. Given several data folders, later ones shadow
 earlier ones, so ``[base, monday, tuesday]`` is the state after two jobs. Logs are not rewritten
-to add rows: ``<table>.appended.parquet`` extends the table of the folders before it.
+to add rows: ``<table>.appended.parquet`` extends the table of the folders before it. A table
+that a stream keeps is the folder ``<table>.upserts``.
 """
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmweave.operators.frames import union_all
 from crmweave.session import concurrently
+from crmweave.sources.runs import require_released
 from crmweave.sources.storage import Folder, PathLike
+from crmweave.sources.versions import read_version
 
 Data = PathLike | Sequence[PathLike]
 
+STREAMED = ".upserts"
 _WHOLE = ".parquet"
 _APPENDED = ".appended.parquet"
 
@@ -38,16 +43,20 @@ class Tables:
         self.spark = spark
         self._folders = [Folder(spark, path) for path in data_folders(data)]
         self._frames: dict[str, DataFrame | None] = {}
+        for folder in self._folders:
+            require_released(folder)
 
-    def _parts(self, name: str) -> list[str]:
-        parts = []
+    def _parts(self, name: str) -> Iterator[DataFrame]:
+        """A table's additions and then its last whole state, newest first."""
         for folder in reversed(self._folders):
             if name + _APPENDED in folder:
-                parts.append(folder / (name + _APPENDED))
+                yield self.spark.read.parquet(folder / (name + _APPENDED))
             if name + _WHOLE in folder:
-                parts.append(folder / (name + _WHOLE))
-                break
-        return parts[::-1]
+                yield self.spark.read.parquet(folder / (name + _WHOLE))
+                return
+            if name + STREAMED in folder:
+                yield read_version(self.spark, Folder(self.spark, folder / (name + STREAMED)))
+                return
 
     def _missing(self, name: str) -> LookupError:
         return LookupError(f"no table {name!r} in {', '.join(f.path for f in self._folders)}")
@@ -55,9 +64,8 @@ class Tables:
     def get(self, name: str) -> DataFrame | None:
         """A table with all its rows, or None if there is no such table."""
         if name not in self._frames:
-            parts = [self.spark.read.parquet(path) for path in self._parts(name)]
-            union = partial(DataFrame.unionByName, allowMissingColumns=True)
-            self._frames[name] = reduce(union, parts) if parts else None
+            parts = list(self._parts(name))
+            self._frames[name] = union_all(reversed(parts)) if parts else None
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -68,8 +76,8 @@ class Tables:
 
     def names(self) -> list[str]:
         """The names of all tables."""
-        entries = (entry for folder in self._folders for entry in folder.names() if entry.endswith(_WHOLE))
-        return sorted({entry.removesuffix(_APPENDED).removesuffix(_WHOLE) for entry in entries})
+        entries = (entry for folder in self._folders for entry in folder.names())
+        return sorted({entry.partition(".")[0] for entry in entries if entry.endswith((_WHOLE, STREAMED))})
 
     def many(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed at the same time."""

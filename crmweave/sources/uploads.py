@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 
 from crmweave.functions.casts import UPLOAD_NOTATION, from_text
 from crmweave.functions.headers import clean_names, loose_name
+from crmweave.functions.rules import first_violation
 from crmweave.functions.sql import any_of, array_of, case, first_label, literal, quoted, struct_of
+from crmweave.modules import Module
 from crmweave.operators.frames import aggregate, derive, derive_once, pick
 from crmweave.operators.keyed import top_per_key
 from crmweave.sources.files import LANDING, RAW_ROW, cell_at, explode_rows, is_ragged
 
 
-def align_uploads(chunks: DataFrame, column_types: Mapping[str, str], limits: Mapping[str, int]) -> DataFrame:
+def align_uploads(chunks: DataFrame, column_types: Mapping[str, str], module: Module) -> DataFrame:
     """Every data row of some uploads as a struct ``record`` with the given columns.
 
     A header feeds the column that it equals but for case, spaces, hyphens and underscores; the
-    leftmost wins, and other headers are dropped. ``reason`` is ragged, too_long or bad_value for
-    a row that does not fit, which then keeps its ``raw_record``.
+    leftmost wins, and other headers are dropped. A row that is ragged, has a bad value or breaks
+    a rule of the module's fields has that ``reason`` and keeps its ``raw_record``.
     """
     loose_header = f"transform(header, heading -> {loose_name('heading')})"
     wanted = array_of(loose_name(literal(column)) for column in column_types)
@@ -30,15 +32,16 @@ def align_uploads(chunks: DataFrame, column_types: Mapping[str, str], limits: Ma
     record = struct_of(**{c: from_text(text_of[c], kind, UPLOAD_NOTATION) for c, kind in column_types.items()})
     reason = first_label(
         ragged="ragged",
-        too_long=any_of(f"length({text_of[column]}) > {limit}" for column, limit in limits.items() if column in text_of),
         bad_value=any_of(
             f"{text_of[column]} IS NOT NULL AND record.{quoted(column)} IS NULL"
             for column, kind in column_types.items()
             if kind != "string"
         ),
     )
+    fields = [field for field in module.fields if field.column in column_types]
+    violation = first_violation(fields, lambda field: f"record.{quoted(field.column)}")
     return pick(
-        derive_once(derive_once(texts, record=record), reason=reason),
+        derive_once(derive_once(texts, record=record), reason=f"coalesce({reason}, ({violation}).reason)"),
         *LANDING,
         "record",
         "reason",

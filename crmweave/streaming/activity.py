@@ -43,7 +43,8 @@ def stream_email_tracking(
     """
     tables, out = Tables(spark, data), Output(spark, output)
     emails = UpsertedTable(out, EMAIL_TABLE, _KEY, literal_table(spark, [], EMAIL_SCHEMA))
-    emails.start_from(tables.get(EMAIL_TABLE))
+    if (stored := tables.get(EMAIL_TABLE)) is not None:
+        emails.start_from(stored)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         notes = out.within(f"batches/{batch_id}")
@@ -67,7 +68,9 @@ def _revised_traffic(before: DataFrame, changed: DataFrame, after: DataFrame) ->
     """
     moved = visits.with_visit_hour(union_all([with_keys_of(before, changed, _KEY), changed]))
     touched = pick(moved, *visits.TRAFFIC_KEY).distinct()
-    recounted = lookup(visits.with_visit_hour(after), pick(touched, "visit_hour").distinct(), ["visit_hour"], "left_semi")
+    recounted = lookup(
+        visits.with_visit_hour(after), pick(touched, "visit_hour").distinct(), ["visit_hour"], "left_semi"
+    )
     return visits.hourly_traffic(union_all([recounted, touched]))
 
 
@@ -90,6 +93,9 @@ def stream_visit_traffic(
     current = UpsertedTable(out, visits.VISITS_TABLE, _KEY, no_visits)
     no_traffic = visits.hourly_traffic(visits.with_visit_hour(no_visits))
     traffic = UpsertedTable(out, "hourly_traffic", visits.TRAFFIC_KEY, no_traffic)
+    if (stored := tables.get(visits.VISITS_TABLE)) is not None:
+        current.start_from(stored)
+        traffic.start_from(visits.hourly_traffic(visits.with_visit_hour(stored)))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         changed = _upsert_newest(current, batch_id, batch.where("source_id <> ''"), visits.DELIVERY)

@@ -1,6 +1,6 @@
 """Keeping the mirror tables current from a stream of pulled pages."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import listed
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import MIRROR, Module, ModuleChoice, resolve_all
-from crmweave.operators.frames import derive, stack
+from crmweave.operators.frames import derive
 from crmweave.operators.marks import tally
 from crmweave.operators.upsert import upsert
-from crmweave.plans.pull import MIRROR_VIEW, mirror_view, remote_rows, stored_tables
+from crmweave.plans.pull import mirror_view, remote_rows, stored_tables
 from crmweave.session import concurrently
 from crmweave.sources import pages
 from crmweave.sources.storage import PathLike
@@ -23,16 +23,17 @@ _PROVENANCE = {
     "fetched_at": "CAST(NULL AS timestamp)",
     "page_id": "CAST(NULL AS bigint)",
     "pos": "CAST(NULL AS int)",
-    "stream_outcome": "'kept'",
+    "sync_outcome": "'kept'",
 }
 
 _IS_NEWER = f"struct({', '.join(f'new.{name}' for name in pages.VERSION)}) > struct({listed(pages.VERSION)})"
 
 
 def _merge_module(table: UpsertedTable, module: Module, records: DataFrame, batch_id: int, as_of: datetime) -> None:
-    merged = upsert(table.read(batch_id), remote_rows(records, module, pages.VERSION), as_of, accept=_IS_NEWER)
-    changed = merged.where("outcome <> 'kept'")
-    table.upsert(batch_id, derive(changed, stream_outcome="IF(stream_outcome = 'inserted', stream_outcome, outcome)"))
+    stored = derive(table.read(batch_id), was_inserted="sync_outcome = 'inserted'")
+    merged = upsert(stored, remote_rows(records, module, pages.VERSION), as_of, accept=_IS_NEWER)
+    changed = merged.where("sync_outcome <> 'kept'")
+    table.upsert(batch_id, derive(changed, sync_outcome="IF(was_inserted, 'inserted', sync_outcome)"))
 
 
 @job
@@ -51,7 +52,7 @@ def auto_sync_stream(
     A record replaces a row only if it is a later version, so no page is too late and the order
     of arrival does not matter. Writes a folder per mirror table, and per micro-batch a folder
     with its ``record_quarantine`` and ``batch_ledger``. Returns every mirror row with what the
-    stream did to it.
+    stream did to it. A stream that keeps running stamps rows with the time of their batch.
     """
     tables, out, chosen = Tables(spark, data), Output(spark, output), resolve_all(modules)
     stored = {name: derive(table, **_PROVENANCE) for name, table in stored_tables(tables, chosen).items()}
@@ -66,10 +67,10 @@ def auto_sync_stream(
             "record_quarantine": pages.quarantined(checked),
             "batch_ledger": tally(events, list(mirror), ["loaded", "failed"]),
         }
-        merges = (partial(_merge_module, mirror[m.table], m, pages.loadable(checked), batch_id, as_of) for m in chosen)
+        now = datetime.now(UTC) if every else as_of
+        merges = (partial(_merge_module, mirror[m.table], m, pages.loadable(checked), batch_id, now) for m in chosen)
         concurrently(spark, partial(notes.write_all, books), *merges)
 
     landing = tables.stream("record_pages", pages.PAGE_SCHEMA, files_per_batch)
     run_stream(landing.writeStream.foreachBatch(merge_batch), out, every)
-    current = {name: table.read().withColumnRenamed("stream_outcome", "outcome") for name, table in mirror.items()}
-    return mirror_view(stack(current, *MIRROR_VIEW.split()[1:])).drop("last_sync_at")
+    return mirror_view({name: table.read() for name, table in mirror.items()}).drop("last_sync_at")

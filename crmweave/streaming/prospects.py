@@ -40,7 +40,9 @@ def stream_screen_prospects(
     """
     tables, out, screen = Tables(spark, data), Output(spark, output), Screen(target, pairs, mode)
     landing = tables.stream("prospects", PROSPECT_SCHEMA, files_per_batch)
-    indexes = concurrently(spark, *(partial(materialize, index) for index in screen.indexes(landing, tables.live(target))))
+    indexes = concurrently(
+        spark, *(partial(materialize, index) for index in screen.indexes(landing, tables.live(target)))
+    )
     labelled, path = screen.label(landing, indexes), out.folder / "screened_prospects.parquet"
     run_stream(labelled.writeStream.format("parquet").partitionBy("dedup_status").option("path", path), out, every)
     return pick(spark.read.schema(labelled.schema).parquet(path), "id", "list_name", *LABEL_COLUMNS)

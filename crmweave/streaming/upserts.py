@@ -5,23 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from crmweave.operators.frames import conform, derive, union_all
-from crmweave.operators.keyed import latest_per_key
-from crmweave.operators.upsert import replace_rows
-from crmweave.sources.tables import Output
+from crmweave.operators.frames import conform
+from crmweave.sources import versions
+from crmweave.sources.runs import release
+from crmweave.sources.tables import STREAMED, Output
 
 # After this many micro-batches, their changes are folded into a new snapshot.
 BATCHES_PER_SNAPSHOT = 24
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-
 
 class UpsertedTable:
-    """A table that is its last snapshot plus the rows that each later micro-batch changed.
+    """A table to which each micro-batch adds only the rows that it changed.
 
-    Both are plain Parquet folders, named after the number of batches that they include. A batch
-    reads only what precedes it and publishes its folder at most once, so when Spark replays it
-    after a stop, nothing is lost or doubled.
+    A batch reads only what precedes it and publishes its changes at most once, so when Spark
+    replays it after a stop, nothing is lost or doubled. Batch jobs read the table by its name.
     """
 
     def __init__(
@@ -32,51 +29,35 @@ class UpsertedTable:
         like: DataFrame,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
-        self._out, self._keys, self._like = out.within(name), list(keys), like
-        self._batches_per_snapshot = batches_per_snapshot
+        self._out, self._like, self._batches_per_snapshot = out.within(name + STREAMED), like, batches_per_snapshot
+        versions.describe(self._out.folder, list(keys), like.schema)
 
     def _write(self, batches: int, kind: str, rows: DataFrame) -> DataFrame:
-        return self._out.write(f"{batches:010d}.{kind}", conform(rows, self._like))
-
-    def _parts(self, batches: int | None) -> tuple[list[str], list[str]]:
-        """The last snapshot, if any, and the changes since, as of a number of batches."""
-        snapshot, changes = [], []
-        for entry in self._out.folder.names():
-            number, _, kind = entry.removesuffix(".parquet").partition(".")
-            if number.isdigit() and (batches is None or int(number) <= batches):
-                snapshot, changes = ([entry], []) if kind == _SNAPSHOT else (snapshot, [*changes, entry])
-        return snapshot, changes
-
-    def _load(self, entry: str) -> DataFrame:
-        return self._out.spark.read.schema(self._like.schema).parquet(self._out.folder / entry)
+        return self._out.write(versions.part_name(batches, kind), conform(rows, self._like))
 
-    def start_from(self, stored: DataFrame | None) -> None:
-        """Begin with the rows of a stored table, if there is one. A resumed stream has begun already."""
-        if stored is not None and self._parts(None) == ([], []):
-            self._write(0, _SNAPSHOT, stored)
+    def start_from(self, stored: DataFrame) -> None:
+        """Begin with the rows of a stored table. A resumed stream has begun already."""
+        if not any(versions.parts(self._out.folder)):
+            self._write(0, versions.SNAPSHOT, stored)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before some batch."""
-        snapshot, changes = self._parts(before_batch)
-        if not snapshot + changes:
-            return self._like.limit(0)
-        base, *later = map(self._load, snapshot + changes)
-        if len(later) > 1:
-            numbered = union_all(derive(rows, _batch=str(number)) for number, rows in enumerate(later))
-            later = [latest_per_key(numbered, self._keys, ["_batch"]).drop("_batch")]
-        return replace_rows(base, later[0], self._keys) if later else base
+        return versions.read_version(self._out.spark, self._out.folder, before_batch)
 
     def upsert(self, batch_id: int, changed: DataFrame) -> DataFrame:
         """Record the rows that a batch changed, one per key, and return them as written."""
         batches = batch_id + 1
-        written = self._write(batches, _CHANGES, changed)
-        if len(self._parts(batches)[1]) >= self._batches_per_snapshot:
-            self._write(batches, _SNAPSHOT, self.read(batches))
+        written = self._write(batches, versions.CHANGES, changed)
+        _, unfolded = versions.parts(self._out.folder, batches)
+        if len(unfolded) >= self._batches_per_snapshot:
+            self._write(batches, versions.SNAPSHOT, self.read(batches))
         return written
 
 
 def run_stream(writer: DataStreamWriter, out: Output, every: str | None) -> None:
     """Process what has landed and stop, or with ``every``, such as ``1 hour``, go on until stopped."""
+    # A stream's tables are consistent after every batch, so others need not wait for it to end.
+    release(out.folder)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", out.folder / "_checkpoint").trigger(**trigger).start()
     try:

@@ -5,12 +5,16 @@ from operator import itemgetter
 from tests.brute_force.fields import EARLIEST, FIELDS, Field, convert, live, parse, scalar_text
 from tests.support.tables import NOW
 
-_LEAD_FIELDS = {f.column: f for f in [*FIELDS["leads"], Field("converted", "bool", None, "", [])] if f.column != "source_id"}
+_LEAD_FIELDS = {
+    f.column: f for f in [*FIELDS["leads"], Field("converted", "bool", None, "", [])] if f.column != "source_id"
+}
 
 
 def _approved(stored, *change_types):
     chosen = (c for c in stored.staged_changes if (c["table_name"], c["review_status"]) == ("leads", "approved"))
-    return sorted((c for c in chosen if c["change_type"] in change_types), key=lambda c: (c["created_at"] or EARLIEST, c["id"]))
+    return sorted(
+        (c for c in chosen if c["change_type"] in change_types), key=lambda c: (c["created_at"] or EARLIEST, c["id"])
+    )
 
 
 def _values(change, is_ignored):
@@ -61,7 +65,9 @@ def create_records(stored):
 def row_changes(stored):
     after, deleted = _patched(stored)[0], {change["record_id"] for change in _approved(stored, "delete")}
     for lead in live(stored.leads):
-        differing = sorted(column for column in lead if column != "updated_at" and lead[column] != after[lead["id"]][column])
+        differing = sorted(
+            column for column in lead if column != "updated_at" and lead[column] != after[lead["id"]][column]
+        )
         if lead["id"] in deleted:
             yield {"change_type": "deleted", "ref_id": lead["id"], "changed_columns": []}
         elif differing:

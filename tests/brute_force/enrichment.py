@@ -44,7 +44,13 @@ def flatten_registry(stored):
             reply = {"company_number": company, "endpoint": endpoint, "total_items": len(items)}
             reply["active_items"] = sum(_date(item[3]) is None for item in items)
             for pos, (label, category, start, end) in enumerate(items):
-                yield reply | {"pos": pos, "label": label, "category": category, "start_date": _date(start), "end_date": _date(end)}
+                yield reply | {
+                    "pos": pos,
+                    "label": label,
+                    "category": category,
+                    "start_date": _date(start),
+                    "end_date": _date(end),
+                }
 
 
 def registry_snapshot(stored):
@@ -93,7 +99,9 @@ def registry_enrich_accounts(stored):
             continue
         profile, parts = good["profile", company], "address_line_1 address_line_2 locality region postal_code".split()
         address = ", ".join(filter(None, (dig(profile, "registered_office_address", part) for part in parts)))
-        for street in [street for street in ("billing_street", "shipping_street") if address and not account[street]][:1]:
+        for street in [
+            street for street in ("billing_street", "shipping_street") if address and not account[street]
+        ][:1]:
             account[street] = address
         yield account | {
             "outcome": "enriched",

@@ -22,13 +22,19 @@ def _sheet(book):
         return parseString(book.read(f"xl/{part}")).getElementsByTagName(name)
 
     def text(node):
-        return "".join(part.data for tag in "tv" for found in node.getElementsByTagName(tag) for part in found.childNodes)
+        return "".join(
+            part.data for tag in "tv" for found in node.getElementsByTagName(tag) for part in found.childNodes
+        )
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target") for link in tags("_rels/workbook.xml.rels", "Relationship")
+    }
     shared = [text(item) for item in tags("sharedStrings.xml", "si")]
     rows = [
         {
-            ord(cell.getAttribute("r")[0]) - ord("A"): shared[int(text(cell))] if cell.getAttribute("t") == "s" else text(cell)
+            ord(
+                cell.getAttribute("r")[0]
+            ) - ord("A"): shared[int(text(cell))] if cell.getAttribute("t") == "s" else text(cell)
             for cell in row.getElementsByTagName("c")
         }
         for row in tags(targets[tags("workbook.xml", "sheet")[0].getAttribute("r:id")], "row")
@@ -65,7 +71,11 @@ def _exported_values(table, cells):
                 values["invalid"] = values[field.column] = True
             else:
                 try:
-                    values[field.column] = text in ("true", "1", "yes") if field.kind == "bool" else convert(text, field.kind)
+                    values[field.column] = text in (
+                        "true",
+                        "1",
+                        "yes",
+                    ) if field.kind == "bool" else convert(text, field.kind)
                 except ValueError:
                     values["invalid"] = True
     return values
@@ -104,7 +114,9 @@ def _clean_names(header):
     for text in header:
         name = "_".join(re.findall("[a-z0-9]+", text.lower()))
         name = name if name[:1].isalpha() else f"col_{name}"
-        name = (f"{name}_val" if name in "id order group table select where from index user check".split() else name)[:63]
+        name = (
+            (f"{name}_val" if name in "id order group table select where from index user check".split() else name)[:63]
+        )
         seen[name] += 1
         names.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
     return names
@@ -113,7 +125,9 @@ def _clean_names(header):
 def preview_uploads(stored):
     lead_columns = {_loose(column): column for column in stored.leads[0]}
     for file, header, rows in readable_files(stored, "upload"):
-        names = [lead_columns.get(_loose(h)) for h in header] if file["target_table"] == "leads" else _clean_names(header)
+        names = (
+            [lead_columns.get(_loose(h)) for h in header] if file["target_table"] == "leads" else _clean_names(header)
+        )
         shown = [cells for _, cells in rows if len(cells) == len(header)][:10]
         for index, name in enumerate(names):
             column = {"col_no": index + 1, "header": header[index], "column_name": name}

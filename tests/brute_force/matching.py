@@ -1,7 +1,6 @@
 """Matching by looking at every pair."""
 
 import re
-from collections import Counter
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
@@ -89,7 +88,13 @@ def _rule_matches(stored):
     for rule, (table, key) in rules.items():
         for lead, other in _equal_pairs(live(stored.leads), live(stored[table]), key):
             is_plain = rule == "company_normalized" and fold(_company(lead)) == fold(_company(other))
-            yield {"rule": rule, "lead_id": lead["id"], "other_id": other["id"], "other_table": table, "plain": is_plain}
+            yield {
+                "rule": rule,
+                "lead_id": lead["id"],
+                "other_id": other["id"],
+                "other_table": table,
+                "plain": is_plain,
+            }
 
 
 def cross_module_duplicates(stored):
@@ -139,7 +144,9 @@ def _is_blank(prospect):
 
 def screen_prospects_normalized(stored):
     leads = live(stored.leads)
-    by_email, by_company = groups(leads, lambda lead: fold(lead["email"])), groups(leads, lambda lead: stripped(lead["company"]))
+    by_email, by_company = groups(leads, lambda lead: fold(lead["email"])), groups(
+        leads, lambda lead: stripped(lead["company"])
+    )
     by_company.pop("", None)
     for prospect in stored.prospects:
         found = by_email.get(fold(prospect["contact_email"])) or by_company.get(stripped(prospect["company_name"]))
@@ -154,7 +161,9 @@ stream_screen_prospects = screen_prospects_normalized
 
 
 def screening_summary(stored):
-    lists = groups(screen_prospects_normalized(stored), lambda row: "null" if row["list_name"] is None else row["list_name"])
+    lists = groups(
+        screen_prospects_normalized(stored), lambda row: "null" if row["list_name"] is None else row["list_name"]
+    )
     for name, listed in lists.items():
         for status, rows in groups(listed, itemgetter("dedup_status")).items():
             counts = {"records": len(rows), "promoted": sum(row["sync_status"] == "inserted" for row in rows)}
@@ -164,7 +173,11 @@ def screening_summary(stored):
 def promote_prospects(stored):
     known = {(fold(lead["email"]), fold(lead["company"])) for lead in live(stored.leads)}
     for row in stored.prospects:
-        lead = row | {"company": row["company_name"], "email": row["contact_email"], "number_of_employees": row["company_size"]}
+        lead = row | {
+            "company": row["company_name"],
+            "email": row["contact_email"],
+            "number_of_employees": row["company_size"],
+        }
         is_new = not _is_blank(row) and (fold(lead["email"]), fold(lead["company"])) not in known
         fits = all(len(lead.get(field.column) or "") <= field.limit for field in FIELDS["leads"] if field.limit)
         if is_new and fits and row["sync_status"] != "inserted":

@@ -9,7 +9,10 @@ from operator import itemgetter
 
 from tests.brute_force.fields import groups, live
 
-_SHORT = dict(pair.split("=") for pair in "limited=ltd incorporated=inc corporation=corp company=co ооо=ooo зао=zao оао=oao ип=ip".split())
+_SHORT = dict(
+    pair.split("=")
+    for pair in "limited=ltd incorporated=inc corporation=corp company=co ооо=ooo зао=zao оао=oao ип=ip".split()
+)
 _LEGAL = {*_SHORT, *_SHORT.values(), *"llc plc gmbh sarl bv nv sa ag srl pty llp".split()}
 _FILLERS = set("the of in for to an at by with from a".split())
 _TITLES = set("mr mrs ms miss dr prof sir lord lady duke baron earl count countess rev fr".split())
@@ -86,7 +89,11 @@ def smart_company_duplicates(stored):
     for table, column in COMPANY_COLUMNS.items():
         rows = groups((row for row in live(stored[table]) if row[column]), itemgetter(column))
         free = set(rows)
-        for tier, form in [("suffix_stripped", "stripped"), ("canonical_reorder", "canonical"), ("phonetic_match", "phonetic")]:
+        for tier, form in [
+            ("suffix_stripped", "stripped"),
+            ("canonical_reorder", "canonical"),
+            ("phonetic_match", "phonetic"),
+        ]:
             eligible = [name for name in free if form != "phonetic" or len(stripped(name).split()) > 1]
             for key, block in groups(eligible, lambda name, form=form: company_forms(name)[form]).items():
                 if key and _has_two_folds(block):
@@ -100,7 +107,9 @@ def smart_company_duplicates(stored):
 def smart_person_duplicates(stored):
     spelling = itemgetter("first_name", "last_name")
     for table in ("contacts", "leads"):
-        for key, rows in groups(live(stored[table]), lambda row: " ".join(sorted(_person_words(*spelling(row))))).items():
+        for key, rows in groups(
+            live(stored[table]), lambda row: " ".join(sorted(_person_words(*spelling(row))))
+        ).items():
             if key and _has_two_folds(map(whole_name, rows)):
                 cluster = {"table_name": table, "tier": "normalized_person", "cluster_key": key}
                 cluster |= {"cluster_records": len(rows), "cluster_names": len(set(map(spelling, rows)))}
@@ -124,7 +133,13 @@ def composite_normalized_duplicates(stored):
     for (company, city), leads in groups(complete, keys).items():
         ids = sorted(lead["id"] for lead in leads)
         if len(ids) > 1:
-            group = {"company_key": company, "city_key": city, "records": len(ids), "first_id": ids[0], "last_id": ids[-1]}
+            group = {
+                "company_key": company,
+                "city_key": city,
+                "records": len(ids),
+                "first_id": ids[0],
+                "last_id": ids[-1],
+            }
             yield group | {"company_values": sorted({lead["company"] for lead in leads})}
 
 

@@ -117,7 +117,9 @@ def _emails(stored):
         texts = {}
         for column, (_, keys) in _EMAIL_KEYS.items():
             values = [record.get(key) for key in keys.split()]
-            texts[column] = _email_text(next((v for v in values if (Decimal(v) if isinstance(v, Spelled) else v)), None))
+            texts[column] = _email_text(
+                next((v for v in values if (Decimal(v) if isinstance(v, Spelled) else v)), None)
+            )
         texts["parent_module"] = (texts["parent_module"] or page["parent_module"] or "unknown").lower()
         texts["parent_source_id"] = texts["parent_source_id"] or page["parent_source_id"] or ""
         row = {"page_id": page["page_id"], "fetched_at": page["fetched_at"], "pos": pos}
@@ -142,7 +144,9 @@ def refresh_recent_emails(stored):
 
 
 def stream_email_tracking(stored):
-    newest = last_per(_emails(stored), itemgetter("source_id"), lambda row: (row["modified_time"] or EARLIEST, arrival(row)))
+    newest = last_per(
+        _emails(stored), itemgetter("source_id"), lambda row: (row["modified_time"] or EARLIEST, arrival(row))
+    )
     return newest.values()
 
 
@@ -150,7 +154,9 @@ def email_engagement(stored):
     def month(time):
         return time and date(*time.astimezone(UTC).timetuple()[:2], 1)
 
-    for (sender, sent_month), emails in groups(import_emails(stored), lambda e: (e["from_email"], month(e["sent_time"]))).items():
+    for (sender, sent_month), emails in groups(
+        import_emails(stored), lambda e: (e["from_email"], month(e["sent_time"]))
+    ).items():
         opened = sum(email["open_count"] > 0 for email in emails)
         yield {
             "from_email": sender,

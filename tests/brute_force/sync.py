@@ -56,7 +56,11 @@ def _newest_versions(stored):
 
 
 def high_water_marks(stored):
-    pulls = [j for j in stored.sync_jobs if j["direction"] == "pull" and j["status"] in ("completed", "completed_with_errors")]
+    pulls = [
+        j
+        for j in stored.sync_jobs
+        if j["direction"] == "pull" and j["status"] in ("completed", "completed_with_errors")
+    ]
     for table in MIRROR:
         ends = [job["completed_at"] for job in pulls if job["table_name"] == table and job["completed_at"]]
         mark = max(ends or [row["last_sync_at"] for row in stored[table] if row["last_sync_at"]], default=None)
@@ -65,7 +69,9 @@ def high_water_marks(stored):
 
 def _taken(stored):
     since = {mark["table_name"]: mark["since"] or EARLIEST for mark in high_water_marks(stored)}
-    return [r for r in flatten_records(stored) if not r["source_modified_time"] or _modified(r) >= since[r["table_name"]]]
+    return [
+        r for r in flatten_records(stored) if not r["source_modified_time"] or _modified(r) >= since[r["table_name"]]
+    ]
 
 
 def incremental_pull(stored):
@@ -86,11 +92,15 @@ def sync_ledger(stored):
 
 
 def auto_sync_stream(stored):
-    return _merged(stored, _as_changes(_newest_versions(stored).values()), lambda row, new: _modified(row) <= _modified(new))
+    return _merged(
+        stored, _as_changes(_newest_versions(stored).values()), lambda row, new: _modified(row) <= _modified(new)
+    )
 
 
 def bulk_pull(stored):
-    return _merged(stored, [(r["target_table"], r["values"]) for r in stage_bulk_exports(stored) if r["status"] == "ok"])
+    return _merged(
+        stored, [(r["target_table"], r["values"]) for r in stage_bulk_exports(stored) if r["status"] == "ok"]
+    )
 
 
 def mirror_drift(stored):
@@ -106,12 +116,18 @@ def mirror_drift(stored):
 def _unsent(rows):
     for row in live(rows):
         if row["sync_status"] in ("pending", "modified"):
-            payload = {f.remote: scalar_text(row[f.column]) for f in OWN[row["table_name"]] if row[f.column] is not None}
+            payload = {
+                f.remote: scalar_text(row[f.column]) for f in OWN[row["table_name"]] if row[f.column] is not None
+            }
             yield row | {"payload": payload, "push_action": "update" if row["source_id"] else "create"}
 
 
 def outbound_payloads(stored):
-    return [r | {"field": field, "field_value": value} for r in _unsent(_mirror(stored)) for field, value in r["payload"].items()]
+    return [
+        r | {"field": field, "field_value": value}
+        for r in _unsent(_mirror(stored))
+        for field, value in r["payload"].items()
+    ]
 
 
 def push_preview(stored):

@@ -1,8 +1,10 @@
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from crmweave.session import build_session
+from crmweave.sources.storage import Folder
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import sample_folder
 
@@ -51,3 +53,28 @@ def data(request, tmp_path_factory) -> Path:
 def awkward(tmp_path_factory) -> Path:
     """One small data folder full of odd rows."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=0)
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """A context in which a job must crash just when it has written, but not yet published, some entry."""
+    publish = Folder.publish
+
+    @contextmanager
+    def stopping(path_end: str):
+        def publish_or_stop(folder, name, write):
+            def write_and_stop(path):
+                write(path)
+                raise Stopped(f"stopped before {path_end}")
+
+            return publish(folder, name, write_and_stop if (folder / name).endswith(path_end) else write)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+            patch.setattr(Folder, "publish", publish_or_stop)
+            yield
+
+    return stopping

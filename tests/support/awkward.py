@@ -21,7 +21,9 @@ TEXTS = ["plain", "Office\nManager", ' "quoted", \\ back\r\nslash ', "\ttab ",
 COMPANIES = [
     *"Red Fox Ltd|red fox ltd|The Red Fox (UK) Limited|Fox Red|Ｒｅｄ Ｆｏｘ|Smith & Co.|Smith and Company".split("|"),
     *"North Star Foods|North Star Foodz| NORTH STAR FOODS|Blue Hill Farm|Farm Blue Hill Inc|Hill Blue Farm".split("|"),
-    *"The Company Ltd|Ltd|ООО Ромашка|Ромашка ЗАО|Café Noir|Café Noir SA|Café Noir\t|AB|ab ab|ab ab c|!!!".split("|"),
+    *"The Company Ltd|Ltd|ООО Ромашка|Ромашка ЗАО|Café Noir|Café Noir SA|Café Noir\t|AB|ab ab|ab ab c|!!!|--?".split(
+        "|"
+    ),
     *"𠀀𠀁 Trading|𠀀𠀁 Trading Co|￦ Trading|Deep Sea Oil Works|Deep Sea Oyl Works|deep sea oil works ".split("|"),
 ]
 FIRST_NAMES = ["Ann", "ann ", "Dr. Ann", "Ann Lee", "A", "Ross", "Ｊｏ", "Jo", "Zoë", "Zoë", "Mary-Jane"]
@@ -32,7 +34,16 @@ REMOTE_IDS = [f"R{number}" for number in range(30)]
 STATUSES = ["synced", "synced", "pending", "modified", "conflict", "error", "Synced", None]
 OFFSETS = (0, 1e-6, 300, 600, 5400, 5400.000001, 5399.5, 86400, 86401, 400 * 86400)
 TIMES = [NOW - timedelta(seconds=seconds) for seconds in OFFSETS]
-BAD_BODIES = [None, "", "502 Bad Gateway", '{"data":[{"id":"R1"', '{"code":"BUSY"}', '{"data":{}}', "[]", '{"data":[]} x']
+BAD_BODIES = [
+    None,
+    "",
+    "502 Bad Gateway",
+    '{"data":[{"id":"R1"',
+    '{"code":"BUSY"}',
+    '{"data":{}}',
+    "[]",
+    '{"data":[]} x',
+]
 SCRAPERS = ["website_contact", "pronet_company", "pronet_people", "snaps", "pals", "maps"]
 LINKS = [
     *("https://pronet.example/a", "HTTP://WWW.Pals.Example:8080/b c", "https://u@c.example", "https://abc.example/d"),
@@ -51,7 +62,9 @@ BY_TYPE = {
     "timestamp[us, tz=UTC]": [None, *TIMES],
 }
 BY_COLUMN = {
-    **dict.fromkeys(["source_id", "account_id", "contact_id", "parent_account_id", "parent_source_id"], REMOTE_IDS + GAPS * 3),
+    **dict.fromkeys(
+        ["source_id", "account_id", "contact_id", "parent_account_id", "parent_source_id"], REMOTE_IDS + GAPS * 3
+    ),
     **dict.fromkeys(["account_name", "company", "company_name"], COMPANIES + GAPS),
     **dict.fromkeys(["email", "contact_email"], EMAILS + GAPS + [f"p{number}@c.example" for number in range(8)]),
     **dict.fromkeys(["record_id", "sync_job_id"], [None, *range(-2, 25)]),
@@ -110,7 +123,10 @@ class Generator(Random):
     def rows(self, table: str, count: int, **choices: list) -> list[dict]:
         key, *others = schema_of(table)
         pools = {f.name: choices.get(f.name) or BY_COLUMN.get(f.name) or BY_TYPE[str(f.type)] for f in others}
-        made = [{key.name: number - 2} | {name: self.choice(pool) for name, pool in pools.items()} for number in range(count)]
+        made = [
+            {key.name: number - 2} | {name: self.choice(pool) for name, pool in pools.items()}
+            for number in range(count)
+        ]
         return self.sample(made, count)
 
     def some_of(self, pools: dict[str, list], share: float = 0.7) -> dict:
@@ -140,7 +156,10 @@ class Generator(Random):
         return self.some_of(
             {
                 **dict.fromkeys(["message_id", "id"], [*REMOTE_IDS, None, "", 0, 77, "k" * 101, "k" * 102]),
-                **dict.fromkeys(["Subject", "subject", "Bounce_Reason", "Bounce_Type", "source", "Category"], TEXTS + GAPS + ["😀" * 501]),
+                **dict.fromkeys(
+                    ["Subject", "subject", "Bounce_Reason", "Bounce_Type", "source", "Category"],
+                    TEXTS + GAPS + ["😀" * 501],
+                ),
                 **dict.fromkeys(["No_of_Opens", "open_count", "Open_Count", "No_of_Clicks", "Click_Count"], counts),
                 **dict.fromkeys(["Sent_On", "Date_Sent", "first_open", "Last_Opened", "Modified_Time"], times),
                 **dict.fromkeys(["Sender", "from", "From"], people),
@@ -155,7 +174,9 @@ class Generator(Random):
 
     def pages(self) -> list[dict]:
         modules = ["Accounts", "Contacts", "Leads", "Deals", "Emails", "Emails", "leads"]
-        pages = self.rows("record_pages", 160, module_name=modules, fetched_at=TIMES[:3], parent_module=[None, "Contacts"])
+        pages = self.rows(
+            "record_pages", 160, module_name=modules, fetched_at=TIMES[:3], parent_module=[None, "Contacts"]
+        )
         for page in pages:
             name = page["module_name"].lower()
             records = self.several(self.email if name == "emails" else lambda name=name: self.record(name))
@@ -176,7 +197,9 @@ class Generator(Random):
 
     def export_grid(self, table: str) -> list[list[str]]:
         columns = {header: field.kind for field in FIELDS[table] for header in field.headers}
-        return self.grid(columns | dict.fromkeys(["Record Id", "Id"], [*REMOTE_IDS, "new-3", ""]) | {"Region": "text"}, 0.8)
+        return self.grid(
+            columns | dict.fromkeys(["Record Id", "Id"], [*REMOTE_IDS, "new-3", ""]) | {"Region": "text"}, 0.8
+        )
 
     def upload_grid(self, target: str) -> list[list[str]]:
         if target == "leads":
@@ -208,7 +231,9 @@ class Generator(Random):
             content = {
                 "csv": delimited(grids[0], ",", self.choice(["\n", "\r\n"]), self.random() < 0.5),
                 "tsv": delimited(grids[0], "\t"),
-                "zip": archive({"b.csv": delimited(grids[0]), "about.txt": "x,y", "a.csv": delimited(grids[1], bom=True)}),
+                "zip": archive(
+                    {"b.csv": delimited(grids[0]), "about.txt": "x,y", "a.csv": delimited(grids[1], bom=True)}
+                ),
                 "xlsx": workbook([row[: len(grids[0][0])] for row in grids[0]], self.random() < 0.5),
             }[extension.lower()]
             if self.random() < 0.1:
@@ -224,27 +249,37 @@ class Generator(Random):
             review_status=["approved"] * 4 + ["pending", None],
             push_status=["pushed", "failed", "pending", None],
         )
-        kinds = {field.column: field.kind for field in FIELDS["leads"]} | {"id": "int", "Phone": "text", "converted": "bool"}
+        kinds = {
+            field.column: field.kind for field in FIELDS["leads"]
+        } | {"id": "int", "Phone": "text", "converted": "bool"}
         for change in changes:
             proposal = {column: self.value(kind) for column, kind in kinds.items() if self.random() < 0.15}
-            change["proposed_data"] = self.choice(["[]", "5", "{", "null"]) if self.random() < 0.05 else to_json(proposal)
+            change["proposed_data"] = self.choice(
+                ["[]", "5", "{", "null"]
+            ) if self.random() < 0.05 else to_json(proposal)
         return changes
 
     def reply_body(self, endpoint: str):
         dates = [None, "", "2020-01-31", "2020-02-30", "soon"]
         if endpoint in SCRAPERS:
             values = [None, "", 5, {"url": "https://pals.example"}, *(f"v{number}" for number in range(14))]
-            lists = dict.fromkeys(["emails", "phones", "phoneNumbers"], values) | dict.fromkeys(["links", "socialLinks"], LINKS + values[:4])
+            lists = dict.fromkeys(
+                ["emails", "phones", "phoneNumbers"], values
+            ) | dict.fromkeys(["links", "socialLinks"], LINKS + values[:4])
 
             def item():
                 return self.some_of({key: [None, "text", self.choices(pool, k=2)] for key, pool in lists.items()})
 
             return self.choice([{"error": "none"}] + [self.several(item, (0, 1, 3, 25)) + [None]] * 8)
         if endpoint == "push":
-            answer = self.some_of({"status": ["success"] * 4 + ["error"], "details": [{"id": "made"}, {"id": 9}, {}]}, 0.9)
+            answer = self.some_of(
+                {"status": ["success"] * 4 + ["error"], "details": [{"id": "made"}, {"id": 9}, {}]}, 0.9
+            )
             return self.choice([{"data": [answer]}] * 6 + [{"data": []}, {"status": "success"}, []])
         if endpoint == "profile":
-            parts = dict.fromkeys(["address_line_1", "address_line_2", "locality", "region", "postal_code"], TEXTS + GAPS)
+            parts = dict.fromkeys(
+                ["address_line_1", "address_line_2", "locality", "region", "postal_code"], TEXTS + GAPS
+            )
             address = [None, self.some_of(parts, 0.4)]
             names = {"company_name": COMPANIES, "company_status": TEXTS, "sic_codes": [None, [], ["1", "2"]]}
             return self.some_of(names | {"registered_office_address": address}, 0.8)
@@ -266,14 +301,18 @@ class Generator(Random):
             http_status=[200] * 6 + [500, None],
         )
         for reply in replies:
-            reply["body"] = self.choice(BAD_BODIES) if self.random() < 0.15 else to_json(self.reply_body(reply["endpoint"]))
+            reply["body"] = self.choice(BAD_BODIES) if self.random() < 0.15 else to_json(
+                self.reply_body(reply["endpoint"])
+            )
         return replies
 
     def events(self) -> list[dict]:
         start = pa.scalar("2024-01-08").cast(pa.timestamp("us")).as_py()
         times = [None, *(start + timedelta(hours=hours) for hours in (-1, 0, 1, 23, 24, 2000))]
         values = [None, 1.0, 2.5, float("nan"), float("inf"), float("-inf")]
-        return self.rows("events", 60, ts=times, user_id=[None, 1, 2, 3], event_type=[None, "error", "click"], value=values)
+        return self.rows(
+            "events", 60, ts=times, user_id=[None, 1, 2, 3], event_type=[None, "error", "click"], value=values
+        )
 
 
 def write_awkward_tables(folder: Path, seed: int) -> Path:
@@ -299,7 +338,11 @@ def write_awkward_tables(folder: Path, seed: int) -> Path:
             conflict_resolution=["local_wins", "remote_wins", None],
         ),
         sync_jobs=make.rows(
-            "sync_jobs", 60, job_type=["upload", "push", "bulk_pull"], direction=["pull", "push", None], status=job_states
+            "sync_jobs", 60, job_type=[
+                "upload",
+                "push",
+                "bulk_pull",
+            ], direction=["pull", "push", None], status=job_states
         ),
         service_replies=make.replies(),
         events=make.with_copies(make.events()),

@@ -83,4 +83,6 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     )
     surplus, missing = sorted(got - wanted, key=repr), sorted(wanted - got, key=repr)
     if surplus or missing:
-        raise AssertionError(f"{len(surplus)} unexpected, e.g. {surplus[:2]}\n{len(missing)} missing, e.g. {missing[:2]}")
+        raise AssertionError(
+            f"{len(surplus)} unexpected, e.g. {surplus[:2]}\n{len(missing)} missing, e.g. {missing[:2]}"
+        )
