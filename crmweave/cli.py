@@ -25,7 +25,7 @@ def _reader(default: Any) -> tuple[Callable[[str], Any], str]:
     """How to read an option and what to call its value, judging by its default."""
     if isinstance(default, datetime):
         return _time, "TIME"
-    return (str, "TEXT") if isinstance(default, str) else (_json_or_text, "JSON")
+    return (str, "TEXT") if isinstance(default, str) or default is inspect.Parameter.empty else (_json_or_text, "JSON")
 
 
 def _json_or_text(text: str) -> Any:
@@ -47,8 +47,12 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         option = parser.add_argument(
             f"--{name.replace('_', '-')}", type=read, metavar=metavar, default=parameter.default
         )
-        option.required = name == "as_of"
-        option.help = "the time of the run, ISO 8601" if option.required else "default: %(default)s"
+        if name == "as_of":
+            option.required, option.help = True, "the time of the run, ISO 8601"
+        elif parameter.default is parameter.empty:
+            option.required = True
+        else:
+            option.help = "default: %(default)s"
 
 
 def build_parser() -> argparse.ArgumentParser:

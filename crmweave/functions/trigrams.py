@@ -14,8 +14,8 @@ def trigrams(text: str) -> str:
 
 def overlap_share(left: str, right: str) -> str:
     """The elements that two arrays share as a fraction of their union; 0 if both are empty."""
-    shared = f"size(array_intersect({left}, {right}))"
-    return f"coalesce(try_divide({shared}, size(array_union({left}, {right}))), 0D)"
+    shared = f"array_size(array_intersect({left}, {right}))"
+    return f"coalesce(try_divide({shared}, array_size(array_union({left}, {right}))), 0D)"
 
 
 def rounded_similarity(shared: str, union: str) -> str:

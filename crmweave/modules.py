@@ -317,6 +317,32 @@ _STANDARD = (
         Field("question"),
         Field("answer"),
     ),
+    _module(
+        "Client_Leads",
+        Field("project_name", 255, remote="Name"),
+        Field("client_name", 255),
+        Field("project_value", type=MONEY),
+        Field("expected_start_date", type="date"),
+        _STATUS,
+        _DESCRIPTION,
+    ),
+    _module(
+        "Projects_Tender",
+        Field("tender_name", 255),
+        Field("tender_value", type=MONEY),
+        Field("submission_date", type="date"),
+        _STATUS,
+        _DESCRIPTION,
+    ),
+    _module(
+        "Projects_Contracts",
+        Field("contract_name", 255),
+        Field("contract_value", type=MONEY),
+        Field("start_date", type="date"),
+        Field("end_date", type="date"),
+        _STATUS,
+        _DESCRIPTION,
+    ),
 )
 
 MODULES = {module.table: module for module in _STANDARD}

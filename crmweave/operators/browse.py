@@ -2,11 +2,15 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmweave.functions.sql import any_of, literal, quoted
-from crmweave.operators.frames import derive, require_columns, with_row_counts
+from crmweave.functions.sql import any_of, literal, one_of, quoted
+from crmweave.operators.frames import aggregate, derive, pick, require_columns, with_row_counts
+from crmweave.sources.storage import materialize
+
+# Up to this many rows before a page are skipped in a single task.
+SHALLOW_ROWS = 10_000
 
 
 def search(table: DataFrame, pattern: str, skipped: Collection[str] = ("custom_fields",)) -> DataFrame:
@@ -19,21 +23,34 @@ def search(table: DataFrame, pattern: str, skipped: Collection[str] = ("custom_f
     return table.where(any_of(f"{quoted(name)} ILIKE {contains}" for name in texts))
 
 
+def _ids_around(table: DataFrame, sort_by: str, order: list[Column], before: int, size: int) -> tuple[DataFrame, int]:
+    """The ids in just those ranges of the sort order that a page touches, and the rows before these."""
+    keys = pick(table, *dict.fromkeys(["id", sort_by])).repartitionByRange(*order)
+    ranges = materialize(pick(keys, "id", part="spark_partition_id()"))
+    touched, passed, end = [], 0, 0
+    for part, rows in sorted(aggregate(ranges, ["part"], rows="count(*)").collect()):
+        start, end = end, end + rows
+        if end <= before:
+            passed = end
+        elif start < before + size:
+            touched.append(part)
+    return ranges.where(one_of("part", touched)), passed
+
+
 def page(table: DataFrame, sort_by: str, descending: bool, number: int, size: int) -> DataFrame:
     """One page of a table, with each row's place ``row_no`` and ``total_rows`` and ``total_pages``.
 
-    Nulls come last and ties go by ``id``. Each task keeps only the rows up to the page's end, so
-    the table is never sorted as a whole.
+    Nulls come last and ties go by ``id``. For an early page, each task keeps only the rows up to
+    its end. A late page is first located by counting the rows in ranges of the sort order.
     """
     require_columns(table, [sort_by, "id"])
     if number < 1 or size < 1:
         raise ValueError("the page number and the page size count from 1")
-    before = (number - 1) * size
-    direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    rows = table.orderBy(direction(quoted(sort_by)), "id").offset(before).limit(size)
-    order = f"{quoted(sort_by)} {'DESC' if descending else 'ASC'} NULLS LAST, id"
-    return derive(
-        with_row_counts(rows, total_rows=table),
-        row_no=f"{before:d}L + row_number() OVER (PARTITION BY total_rows ORDER BY {order})",
-        total_pages=f"(total_rows + {size - 1:d}) DIV {size:d}",
-    )
+    order = [(F.desc_nulls_last if descending else F.asc_nulls_last)(quoted(sort_by)), F.asc("id")]
+    before, near, passed = (number - 1) * size, table, 0
+    if before > SHALLOW_ROWS:
+        ids, passed = _ids_around(table, sort_by, order, before, size)
+        near = table.join(ids, "id", "left_semi")
+    rows = with_row_counts(near.orderBy(*order).offset(before - passed).limit(size), total_rows=table)
+    place = F.row_number().over(Window.partitionBy("total_rows").orderBy(*order)).cast("bigint")
+    return derive(rows.withColumn("row_no", place + before), total_pages=f"(total_rows + {size - 1:d}) DIV {size:d}")

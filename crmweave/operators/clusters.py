@@ -11,7 +11,7 @@ from crmweave.functions import names
 from crmweave.functions.sql import first_label
 from crmweave.functions.text import fully_folded, spaced, without_outer_white_space
 from crmweave.operators.frames import aggregate, derive, pick
-from crmweave.operators.keyed import lookup, top_per_key
+from crmweave.operators.keyed import lookup, top_per_key, with_group_measures
 from crmweave.sources.storage import materialize
 
 CLUSTER_COLUMNS = ("table_name", "tier", "cluster_key", "cluster_records", "cluster_names", "first_id")
@@ -76,10 +76,9 @@ def company_clusters(records: DataFrame) -> DataFrame:
     claimed = derive(claimed, cluster_key=cluster_key)
 
     cluster = ["cluster_key", "tier", "table_name"]
-    sizes = aggregate(
-        claimed, cluster, cluster_records="sum(records)", cluster_names="sum(names)", first_id="min(first_id)"
-    )
-    clustered = lookup(pick(claimed, *cluster, "form"), sizes.where("cluster_names > 1"), cluster, "inner")
+    sizes = {"cluster_records": "sum(records)", "cluster_names": "sum(names)", "first_id": "min(lowest_id)"}
+    counted = pick(claimed, *cluster, "form", "records", "names", lowest_id="first_id")
+    clustered = with_group_measures(counted, cluster, "form", "cluster_names > 1", **sizes)
     members = lookup(derive(records, form=stripped), clustered, ["form", "table_name"], "inner")
     return pick(members, *CLUSTER_COLUMNS, "id", "name")
 

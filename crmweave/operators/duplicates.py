@@ -9,7 +9,7 @@ from crmweave.functions.names import COMPANY_COLUMNS
 from crmweave.functions.sql import all_of, array_of, listed, literal, quoted, struct_of
 from crmweave.functions.text import email_local_part, folded, fully_folded, phone_key, spaced
 from crmweave.operators.frames import aggregate, derive, pick, require_columns, union_all
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import with_group_measures
 from crmweave.operators.standardize import with_company_forms
 
 
@@ -53,8 +53,7 @@ NEAR_RULES = (
 
 def group_members(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The records whose keys occur more than once, with their group's lowest id and its size."""
-    groups = aggregate(records, keys, group_id="min(id)", group_size="count(*)").where("group_size > 1")
-    return lookup(records, groups, keys, "inner")
+    return with_group_measures(records, keys, "id", "group_size > 1", group_id="min(id)", group_size="count(*)")
 
 
 def duplicates_by_rule(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:

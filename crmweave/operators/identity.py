@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crmweave.functions.sql import array_of
-from crmweave.operators.frames import aggregate, derive, pick, union_all
-from crmweave.operators.keyed import lookup
+from crmweave.functions.sql import array_of, quoted, struct_of
+from crmweave.operators.frames import aggregate, pick
+from crmweave.operators.keyed import lookup, with_group_measures
 from crmweave.sources.storage import materialize
 
 
@@ -18,7 +18,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of those."""
-    marked = lookup(edges, aggregate(edges, ["high"], lowest="min(low)"), ["high"], "inner")
+    marked = with_group_measures(edges, ["high"], "low", lowest="min(low)")
     return pick(marked, high="IF(low = lowest, high, low)", low="lowest").distinct()
 
 
@@ -49,16 +49,16 @@ def resolve_identities(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     linking a key's records pairwise, each is represented by the key's lowest node. Only records
     whose keys have different representatives make an edge, so the graph is small.
     """
-    linked = records
-    for key in keys:
-        groups = aggregate(records.where(f"{key} IS NOT NULL"), [key], leader="min(node)", members="count(*)")
-        leaders = pick(groups.where("members > 1"), key, **{f"{key}_leader": "leader"})
-        linked = lookup(linked, leaders, [key])
-    leaders = f"array_compact({array_of(f'{key}_leader' for key in keys)})"
-    linked = materialize(pick(derive(linked, leaders=leaders), "node", "leaders", low="array_min(leaders)"))
+    values = array_of(struct_of(key_no=str(number), value=quoted(key)) for number, key in enumerate(keys))
+    keyed = records.selectExpr("node", f"inline({values})").where("value IS NOT NULL")
+    shared = with_group_measures(
+        keyed, ["value", "key_no"], "node", "holders > 1", leader="min(node)", holders="count(*)"
+    )
+    linked = materialize(aggregate(shared, ["node"], leaders="collect_list(leader)", low="min(leader)"))
 
     edges = linked.selectExpr("explode(leaders) AS high", "low").where("high <> low")
     roots = pick(connected_components(edges), low="high", root="low")
-    members = pick(lookup(linked.where("low IS NOT NULL"), roots, ["low"]), "node", entity="coalesce(root, low)")
-    sized = lookup(members, aggregate(members, ["entity"], entity_size="count(*)"), ["entity"], "inner")
-    return union_all([sized, pick(linked.where("low IS NULL"), "node", entity="node", entity_size="1L")])
+    members = pick(lookup(linked, roots, ["low"]), "node", entity="coalesce(root, low)")
+    sized = with_group_measures(members, ["entity"], "node", entity_size="count(*)")
+    everyone = pick(records, "node").join(sized, "node", "left")
+    return pick(everyone, "node", entity="coalesce(entity, node)", entity_size="coalesce(entity_size, 1)")

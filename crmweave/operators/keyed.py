@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmweave.functions.sql import listed, quoted
+from crmweave.functions.sql import any_of, listed, quoted
 from crmweave.operators.frames import aggregate, derive, pick
 from crmweave.sources.storage import materialize
 
 # New ids are numbered in this many independent sequences. Changing it changes the ids.
 ID_LANES = 16_384
 
+# A group notes its salts in the bits of one number.
+_SALTS = 64
+
 
 def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({listed(keys)}) AS _key_hash")
@@ -29,7 +32,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} have different types on the two sides")
-    return _with_key_hash(rows, keys).join(_with_key_hash(table, keys), ["_key_hash", *keys], how).drop("_key_hash")
+    route = f"xxhash64({listed(keys)})"
+    if how in ("left", "left_anti") and "id" in row_types:
+        # Rows without a key match nothing, so they need not all go to the same task.
+        route = f"IF({any_of(f'{quoted(key)} IS NULL' for key in keys)}, xxhash64(id), {route})"
+    routed = rows.selectExpr("*", f"{route} AS _key_hash")
+    return routed.join(_with_key_hash(table, keys), ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def with_group_measures(
+    rows: DataFrame, keys: Sequence[str], salt_by: str, having: str = "true", how: str = "inner", **measures: str
+) -> DataFrame:
+    """Add aggregates over each key's rows to those rows, for the groups that meet ``having``.
+
+    A window would sort a hot key in one task. Instead rows are salted by a column that varies
+    within a group, and a group's measures are copied once for each salt that its rows have.
+    """
+    salted = derive(rows, _salt=f"pmod(hash({quoted(salt_by)}), {_SALTS})")
+    groups = aggregate(salted, keys, **measures, _salts="bit_or(shiftleft(1L, _salt))").where(having)
+    copies = derive(groups, _salt=f"explode(sequence(0, {_SALTS - 1}))").where("getbit(_salts, _salt) = 1")
+    return lookup(salted, copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -22,6 +22,13 @@ from crmweave.sources.storage import materialize
 FIELDS = ("email", "phone", "name", "company")
 LEVELS = ("missing", "different", "vague", "similar", "common", "equal")
 
+# Candidates agree on one of these combinations: of whole fields, or of a field and half the name.
+_NAME_PARTS = ("first_name", "last_name")
+_BLOCKED_ON = (
+    *(fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size)),
+    *((field, part) for field in FIELDS if field != "name" for part in _NAME_PARTS),
+)
+
 # Misspelled values of these fields are similar if they share more than this part of their trigrams.
 SPELLED_FIELDS = ("name", "company")
 SIMILAR_ABOVE = 0.5
@@ -47,6 +54,7 @@ def comparable_people(people: DataFrame, email: str, company: str) -> DataFrame:
             phone=f"replace({phone_key('phone')}, '+')",
             name=f"nullif({canonical_person('first_name', 'last_name')}, '')",
             company=f"nullif({canonical_company(company)}, '')",
+            **{part: f"nullif({canonical_person(part, 'NULL')}, '')" for part in _NAME_PARTS},
         )
     )
 
@@ -67,13 +75,12 @@ def _level(field: str) -> str:
 
 def _blocks(people: DataFrame) -> DataFrame:
     """One row per person and combination of filled fields; ``field`` names a combination of one."""
-    subsets = (fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size))
     blocks = array_of(
         struct_of(
             block=f"IF({all_of(f'{name} IS NOT NULL' for name in fields)}, xxhash64({number}, {listed(fields)}), NULL)",
             field=literal(fields[0] if len(fields) == 1 else None),
         )
-        for number, fields in enumerate(subsets)
+        for number, fields in enumerate(_BLOCKED_ON)
     )
     return people.selectExpr("id", f"inline({blocks})").where("block IS NOT NULL")
 
@@ -124,7 +131,7 @@ def _level_weights(among_matches: np.ndarray, among_others: np.ndarray) -> np.nd
 def fit_linkage_model(compared: DataFrame) -> LinkageModel:
     """Learn the model from compared candidates.
 
-    Spark counts the pairs per pattern of levels. There are at most 5^4 patterns however many
+    Spark counts the pairs per pattern of levels. There are at most 6^4 patterns however many
     pairs there are, and the iterations need nothing but those counts.
     """
     patterns = aggregate(compared, FIELDS, pairs="count(*)").orderBy(*FIELDS).collect()

@@ -33,7 +33,8 @@ def upsert(
     """
     if values is None:
         values = {name: f"new.{quoted(name)}" for name in incoming.columns if name in stored.columns}
-    packed = pick(incoming, "source_id", new=f"struct({listed(incoming.columns)})")
+    # Stating the filter that only one of the joins implies lets both share the shuffles before it.
+    packed = pick(incoming.where("source_id IS NOT NULL"), "source_id", new=f"struct({listed(incoming.columns)})")
     known = derive(
         lookup(stored, packed, REMOTE_KEY), sync_outcome=f"IF(new IS NOT NULL AND ({accept}), 'updated', 'kept')"
     )

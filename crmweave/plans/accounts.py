@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.jobs import job
 from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.hierarchy import climb
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import lookup, with_group_measures
 from crmweave.operators.visits import current_visits
 from crmweave.sources.tables import Data, Tables
 
@@ -76,10 +76,8 @@ def account_hierarchy(spark: SparkSession, data: Data) -> DataFrame:
     Accounts in or below a ring of parent links have no root and a longest path of 0.
     """
     placed = derive(climb(_parent_links(Tables(spark, data).live("accounts"))), depth="CAST(depth AS int)")
-    heights = aggregate(placed, ["root_id"], longest_path="max(depth)")
-    return pick(
-        lookup(placed, heights, ["root_id"]), "id", "root_id", "depth", longest_path="coalesce(longest_path, 0)"
-    )
+    measured = with_group_measures(placed, ["root_id"], "id", how="left", longest_path="max(depth)")
+    return pick(measured, "id", "root_id", "depth", longest_path="coalesce(longest_path, 0)")
 
 
 @job

@@ -10,7 +10,7 @@ from crmweave.jobs import job
 from crmweave.modules import MIRROR
 from crmweave.operators import clusters, duplicates
 from crmweave.operators.frames import aggregate, derive, pick, stack, union_all
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import with_group_measures
 from crmweave.operators.standardize import with_company_forms, with_person_forms
 from crmweave.session import concurrently
 from crmweave.sources.tables import Data, Tables
@@ -129,8 +129,8 @@ def phonetic_blocks(
     names = aggregate(company_records(Tables(spark, data), {table: column}), ["name"], records="count(*)")
     keyed = derive(derive(names, stripped=stripped_company("name")), phonetic=phonetic_key("stripped"))
     keyed = keyed.where("stripped RLIKE '[a-z]'")
-    blocks = aggregate(keyed, ["phonetic"], block_names="count(*)", block_records="sum(records)")
-    return pick(lookup(keyed, blocks, ["phonetic"], "inner"), "name", "phonetic", "block_names", "block_records")
+    blocks = with_group_measures(keyed, ["phonetic"], "name", block_names="count(*)", block_records="sum(records)")
+    return pick(blocks, "name", "phonetic", "block_names", "block_records")
 
 
 @job

@@ -61,6 +61,17 @@ def _log_changed_fields(tables: Tables, out: Output, table: str, checked: DataFr
     return fields
 
 
+def _log_differences(
+    tables: Tables, out: Output, table: str, before: DataFrame, after: DataFrame, as_of: datetime
+) -> DataFrame:
+    differences = out.write(
+        "changed_rows", changes.diff_snapshots(before, after, ignore=["updated_at", "sync_outcome"])
+    )
+    logged = differences.withColumnRenamed("id", "record_id")
+    out.append("change_log", changes.log_entries(logged, ["record_id"], tables.get("change_log"), table, as_of))
+    return differences
+
+
 @job
 def bulk_update_records(
     spark: SparkSession,
@@ -197,13 +208,22 @@ def row_changes(
     )
 
 
-def _log_differences(
-    tables: Tables, out: Output, table: str, before: DataFrame, after: DataFrame, as_of: datetime
+@job
+def compare_snapshots(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    earlier: Data,
+    table: str = "leads",
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    differences = out.write("changed_rows", changes.diff_snapshots(before, after, ignore=["updated_at"]))
-    logged = differences.withColumnRenamed("id", "record_id")
-    out.append("change_log", changes.log_entries(logged, ["record_id"], tables.get("change_log"), table, as_of))
-    return differences
+    """List the live rows of a table that were created, updated or deleted since an ``earlier`` data folder.
+
+    Adds their whole before and after images to ``change_log``, whichever jobs made the changes.
+    """
+    tables, before = Tables(spark, data), Tables(spark, earlier).live(table)
+    return _log_differences(tables, Output(spark, output), table, before, tables.live(table), as_of)
 
 
 @job

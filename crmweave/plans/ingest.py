@@ -6,12 +6,36 @@ from crmweave.functions.text import full_name
 from crmweave.jobs import job
 from crmweave.modules import MIRROR, ModuleChoice, resolve_all
 from crmweave.operators.frames import derive, pick, pick_present
+from crmweave.operators.mutations import not_yet_done
 from crmweave.sources import files, pages
 from crmweave.sources.exports import read_exports
+from crmweave.sources.landing import files_in, pages_in
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
 
 
+@job
+def land_pages(
+    spark: SparkSession, data: Data, *, output: PathLike | None = None, path: str, module_name: str
+) -> DataFrame:
+    """Add the JSON files under a path to ``record_pages`` as pages of one module, unless they are there already."""
+    pulled = not_yet_done(pages_in(spark, path, module_name), Tables(spark, data).get("record_pages"), ["page_id"])
+    return Output(spark, output).append("record_pages", pulled).drop("body")
+
+
+@job
+def land_files(
+    spark: SparkSession, data: Data, *, output: PathLike | None = None, path: str, kind: str, target_table: str
+) -> DataFrame:
+    """Add the files under a path to ``landed_files`` as export or upload, unless they are there already."""
+    if kind not in ("export", "upload"):
+        raise ValueError(f"kind must be export or upload, not {kind!r}")
+    found = not_yet_done(
+        files_in(spark, path, kind, target_table), Tables(spark, data).get("landed_files"), ["file_id"]
+    )
+    return Output(spark, output).append("landed_files", found).drop("file_bytes")
+
+
 @job
 def flatten_records(spark: SparkSession, data: Data, *, modules: ModuleChoice = MIRROR) -> DataFrame:
     """Turn the nested records of pulled pages into typed rows.

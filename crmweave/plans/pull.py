@@ -107,7 +107,7 @@ def pull_pages(
         tally(events, list(mirror), counts, newest="max(source_modified_time)"),
         since=marks["since"],
         status=RUN_STATUS,
-        next_mark=f"greatest({marks['mark']}, newest)",
+        next_mark=f"IF(table_name = 'total', NULL, greatest({marks['mark']}, newest))",
     )
     ledger = pick(ledger, "table_name", "since", *counts, "status", "next_mark", run_at=literal(as_of))
     ledger = out.write("pull_ledger", ledger)

@@ -15,6 +15,7 @@ from crmweave.operators.frames import aggregate, derive, literal_table, pick, un
 from crmweave.operators.keyed import with_new_ids
 from crmweave.operators.mutations import as_new_records, flag_collisions, insert, not_yet_done
 from crmweave.sources import files, uploads
+from crmweave.sources.decoding import DELIMITERS
 from crmweave.sources.inference import infer_columns, typed_rows
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
@@ -58,6 +59,16 @@ def read_workbooks(spark: SparkSession, data: Data, *, output: PathLike | None =
     return uploads.filled_cells(files.stage_files(workbooks, Output(spark, output)))
 
 
+@job
+def read_delimited(spark: SparkSession, data: Data, *, output: PathLike | None = None) -> DataFrame:
+    """Read every landed CSV and TSV file into one table of cells, ragged rows included.
+
+    Writes the damaged files to ``unreadable_files``.
+    """
+    delimited = Tables(spark, data)["landed_files"].where(one_of(files.FILE_FORMAT, DELIMITERS))
+    return uploads.filled_cells(files.stage_files(delimited, Output(spark, output)))
+
+
 @job
 def import_uploads(
     spark: SparkSession,

@@ -13,7 +13,7 @@ def _raw_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
 
 
-def files_in(spark: SparkSession, path: str, kind: str, target_table: str, user_id: str | None = None) -> DataFrame:
+def files_in(spark: SparkSession, path: str, kind: str, target_table: str) -> DataFrame:
     """The CSV, TSV, ZIP and workbook files under a path, as exports or uploads for one table."""
     return pick(
         _raw_files(spark, path),
@@ -21,7 +21,7 @@ def files_in(spark: SparkSession, path: str, kind: str, target_table: str, user_
         kind=literal(kind),
         target_table=literal(target_table),
         file_name="substring_index(path, '/', -1)",
-        user_id=f"CAST({literal(user_id)} AS string)",
+        user_id="CAST(NULL AS string)",
         landed_at="modificationTime",
         file_bytes="content",
     )

@@ -5,6 +5,7 @@ import io
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import zip_longest
 from xml.dom.minidom import parseString
 from zipfile import BadZipFile, ZipFile
 
@@ -97,12 +98,20 @@ def stage_bulk_exports(stored):
             yield row | values | {"values": values} if status == "ok" else row
 
 
-def read_workbooks(stored):
+def _cells(stored, *extensions):
     for file, header, rows in readable_files(stored):
-        for row_no, (_, cells) in enumerate(rows, 1):
-            for index, cell in enumerate(cells):
-                if cell and file["file_name"].lower().endswith(".xlsx"):
-                    yield file | {"row_no": row_no, "col_no": index + 1, "header": header[index], "cell_value": cell}
+        for row_no, (_, cells) in enumerate(rows if file["file_name"].lower().endswith(extensions) else [], 1):
+            for col_no, (cell, heading) in enumerate(zip_longest(cells, header), 1):
+                if cell:
+                    yield file | {"row_no": row_no, "col_no": col_no, "header": heading, "cell_value": cell}
+
+
+def read_workbooks(stored):
+    return _cells(stored, ".xlsx")
+
+
+def read_delimited(stored):
+    return _cells(stored, ".csv", ".tsv")
 
 
 def _loose(name):

@@ -11,9 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crmweave.modules import resolve_all
-from crmweave.plans import uploads
-from crmweave.sources import decoding, files, landing, pages, sinks
+from crmweave.plans import ingest, uploads
+from crmweave.sources import decoding, sinks
 from tests.support.files import archive, delimited, workbook
 from tests.support.tables import NOW, assert_same_rows, by, read_table, rows_of, write_tables
 
@@ -121,11 +120,18 @@ def test_nested_columns_survive_a_csv_export(spark, tmp_path):
     assert_same_rows(sinks.read_csv(spark, str(tmp_path / "out"), table.schema, delimiter="\t"), table)
 
 
-def test_raw_folders_are_read_like_landed_tables(spark, tmp_path):
-    (tmp_path / "files").mkdir()
-    (tmp_path / "files" / "People.TSV").write_bytes(delimited([["a", "b"], ["1", "2"]], "\t"))
+def test_raw_files_are_landed_once_and_then_read(spark, tmp_path):
+    raw, base, landed = tmp_path / "People.TSV", write_tables(tmp_path / "base", leads=[]), tmp_path / "landed"
+    raw.write_bytes(delimited([["Last Name", "Shoe"], ["Ross", "7"]], "\t"))
+    options = {"path": str(raw), "kind": "upload", "target_table": "leads"}
+    ingest.land_files(spark, base, output=landed, **options)
+    assert not rows_of(ingest.land_files(spark, [base, landed], **options))
+    assert by(uploads.import_uploads(spark, [base, landed]), "last_name", "outcome") == {"Ross": "inserted"}
+
+
+def test_raw_pages_are_landed_and_then_read(spark, tmp_path):
     (tmp_path / "page.json").write_text(json.dumps({"data": [{"id": "7", "Last_Name": "Zoë"}]}))
-    [chunk] = rows_of(files.read_chunks(landing.files_in(spark, str(tmp_path / "files"), "upload", "leads")))
-    assert (chunk["file_name"], chunk["header"], chunk["rows"]) == ("People.TSV", ["a", "b"], [["1", "2"]])
-    records = pages.read_records(landing.pages_in(spark, str(tmp_path / "page.json"), "Leads"), resolve_all(["leads"]))
-    assert by(records, "source_id", "last_name") == {"7": "Zoë"}
+    ingest.land_pages(
+        spark, tmp_path, output=tmp_path / "landed", path=str(tmp_path / "page.json"), module_name="Leads"
+    )
+    assert by(ingest.flatten_records(spark, tmp_path / "landed"), "source_id", "full_name") == {"7": "Zoë"}

@@ -25,6 +25,9 @@ TESTED_ELSEWHERE = {
     "approx_column_profile",
     "approx_company_matches",
     "approx_visit_reach",
+    "compare_snapshots",
+    "land_files",
+    "land_pages",
     "lead_conversion_scores",
     "learned_match_confidence",
     "pull_module",
