@@ -5,7 +5,8 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from typing import Any
+from types import UnionType
+from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 
@@ -21,38 +22,27 @@ def _time(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _reader(default: Any) -> tuple[Callable[[str], Any], str]:
-    """How to read an option and what to call its value, judging by its default."""
-    if isinstance(default, datetime):
+def _reader(annotation: Any) -> tuple[Callable[[str], Any], str]:
+    """How to read an option and what to call its value, judging by its type."""
+    allowed = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
+    if datetime in allowed:
         return _time, "TIME"
-    return (str, "TEXT") if isinstance(default, str) or default is inspect.Parameter.empty else (_json_or_text, "JSON")
-
-
-def _json_or_text(text: str) -> Any:
-    try:
-        return json.loads(text)
-    except json.JSONDecodeError:
-        if text.lstrip().startswith(("[", "{")):
-            raise
-        return text
+    return (str, "TEXT") if str in allowed else (json.loads, "JSON")
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    parameters = inspect.signature(job).parameters
+    needed = {name for name, parameter in parameters.items() if parameter.default is parameter.empty} | {"as_of"}
     parser.add_argument("--data", nargs="+", required=True, metavar="FOLDER", help="later ones shadow earlier ones")
-    parser.add_argument("--output", metavar="FOLDER", help="where to write; without it, this is a dry run")
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name in _SHARED_PARAMETERS:
-            continue
-        read, metavar = _reader(parameter.default)
-        option = parser.add_argument(
-            f"--{name.replace('_', '-')}", type=read, metavar=metavar, default=parameter.default
-        )
-        if name == "as_of":
-            option.required, option.help = True, "the time of the run, ISO 8601"
-        elif parameter.default is parameter.empty:
-            option.required = True
-        else:
-            option.help = "default: %(default)s"
+    parser.add_argument("--output", required="output" in needed, metavar="FOLDER", help="without it, this is a dry run")
+    for name, parameter in parameters.items():
+        if name not in _SHARED_PARAMETERS:
+            read, metavar = _reader(parameter.annotation)
+            usage = {"required": True} if name in needed else {
+                "default": parameter.default,
+                "help": "default: %(default)s",
+            }
+            parser.add_argument(f"--{name.replace('_', '-')}", type=read, metavar=metavar, **usage)
 
 
 def build_parser() -> argparse.ArgumentParser:

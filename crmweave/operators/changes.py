@@ -69,18 +69,18 @@ def changes_per_patch(fields: DataFrame) -> DataFrame:
 
 
 def log_entries(
-    changes: DataFrame, unique: Sequence[str], log: DataFrame | None, table_name: str, as_of: datetime
+    changes: DataFrame,
+    unique: Sequence[str],
+    log: DataFrame | None,
+    as_of: datetime,
+    source: str = "local",
+    status: str = "pending",
 ) -> DataFrame:
-    """Local changes, told apart by the ``unique`` columns, as new pending rows for the change log."""
+    """Changes, told apart by the ``unique`` columns, as new rows for the change log."""
     return pick(
         with_new_ids(changes, log, unique),
-        "id",
-        table_name=literal(table_name),
-        record_id="record_id",
-        change_type="change_type",
-        change_source="'local'",
-        old_values="old_values",
-        new_values="new_values",
+        *"id table_name record_id change_type old_values new_values".split(),
+        change_source=literal(source),
         detected_at=literal(as_of),
-        processing_status="'pending'",
+        processing_status=literal(status),
     )

@@ -57,8 +57,9 @@ def link_accounts(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     name_key = "lower(nullif(account_name, ''))"
     first_named = aggregate(
-        derive(
-            accounts, name_key=name_key
-        ), ["name_key"], account_local_id="min(id)", account_id="min_by(source_id, id)"
+        derive(accounts, name_key=name_key),
+        ["name_key"],
+        account_local_id="min(id)",
+        account_id="min_by(source_id, id)",
     )
     return lookup(derive(contacts.drop("account_id"), name_key=name_key), first_named, ["name_key"]).drop("name_key")

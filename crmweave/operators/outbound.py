@@ -5,9 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from crmweave.functions.casts import to_text
+from crmweave.functions.json_values import member, parse_document
 from crmweave.functions.sql import array_of, first_label, literal, one_of, quoted, struct_of
 from crmweave.functions.text import is_empty
+from crmweave.functions.times import utc_text
 from crmweave.modules import Module
+from crmweave.operators.changes import log_entries
 from crmweave.operators.frames import aggregate, derive, pick, update_where
 from crmweave.operators.keyed import latest_per_key, lookup
 from crmweave.sources.replies import CALL_ORDER, body_of, parse_replies
@@ -82,6 +85,37 @@ def conflict_log(compared: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def open_conflicts(compared: DataFrame, log: DataFrame | None, as_of: datetime) -> DataFrame:
+    """The conflicts among the rows of ``with_remote_state`` as change log entries for users to decide."""
+    conflicts = pick(
+        compared.where("in_conflict"),
+        "table_name",
+        record_id="id",
+        change_type="'updated'",
+        old_values=f"to_json({struct_of(remote_modified_time=utc_text('source_modified_time'))})",
+        new_values=f"to_json({struct_of(remote_modified_time=utc_text('remote_modified_time'))})",
+    )
+    return log_entries(conflicts, ["table_name", "record_id"], log, as_of, source="remote", status="conflict")
+
+
+def let_local_win(stored: DataFrame, decided: DataFrame, as_of: datetime) -> DataFrame:
+    """Queue rows again whose conflicts, given by ``id`` and ``new_values``, were decided for the local side.
+
+    A row adopts the time of the remote version that it overrules, or the next push would find
+    the same conflict again.
+    """
+    overruled = member(parse_document("new_values"), "remote_modified_time", "timestamp")
+    joined = stored.join(aggregate(decided, ["id"], wins="count(*)", overruled=f"max({overruled})"), "id", "left")
+    queued = update_where(
+        joined,
+        "wins > 0",
+        sync_status="'modified'",
+        source_modified_time="greatest(source_modified_time, overruled)",
+        updated_at=literal(as_of),
+    )
+    return pick(queued, *stored.columns)
+
+
 def push_results(compared: DataFrame, replies: DataFrame, as_of: datetime) -> DataFrame:
     """Give each outbound row the ``outcome`` of its last push reply, and its sync state afterwards."""
     answers = pick(

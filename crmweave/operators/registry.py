@@ -107,9 +107,10 @@ def list_items(replies: DataFrame) -> DataFrame:
 def best_matches(accounts: DataFrame, replies: DataFrame) -> DataFrame:
     """For each account with a good search reply, the hit that best fits its name, or ``no_match``."""
     searches = pick(
-        good_replies(
-            about(replies, "accounts"), ["search"]
-        ), "id", *CALL_ORDER, hits=_first_items("search", SEARCH_HITS)
+        good_replies(about(replies, "accounts"), ["search"]),
+        "id",
+        *CALL_ORDER,
+        hits=_first_items("search", SEARCH_HITS),
     )
     named = pick(accounts.where("account_name <> ''"), "id", "account_name")
     searched = with_company_forms(named.join(latest_per_key(searches, ["id"], CALL_ORDER), "id"), "account_name")

@@ -32,11 +32,8 @@ class Screen:
         return ([others] if others else []) + [[pair] for pair in companies]
 
     def _keys(self, rule: FieldPairs, side: int) -> dict[str, str]:
-        return {
-            f"_key_{slot}": comparable(
-                pair[side], compares_companies(pair, self.mode)
-            ) for slot, pair in enumerate(rule)
-        }
+        forms = (comparable(pair[side], compares_companies(pair, self.mode)) for pair in rule)
+        return {f"_key_{slot}": form for slot, form in enumerate(forms)}
 
     def indexes(self, rows: DataFrame, master: DataFrame) -> list[DataFrame]:
         """Per rule, the lowest master id for each key, so that a popular key cannot multiply rows."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import literal
 from crmweave.jobs import job
 from crmweave.operators import browse, console
-from crmweave.operators.frames import pick, require_columns, rows_for
+from crmweave.operators.frames import pick, require_columns, rows_for, union_all
 from crmweave.sources import sinks
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
@@ -138,3 +138,14 @@ def export_json(spark: SparkSession, data: Data, *, output: PathLike | None = No
     path = Output(spark, output).folder.publish(f"{table}.json", partial(sinks.write_json, rows))
     main = "id deal_name account_id stage amount close_date description created_at deleted_at key_count"
     return _shown(sinks.read_json(spark, path, rows.schema), table, None, deals=main)
+
+
+@job
+def snapshot_tables(spark: SparkSession, data: Data, *, output: PathLike) -> DataFrame:
+    """Write the current state of every table to one folder, which then replaces a long list of data folders.
+
+    Returns the number of rows of each table.
+    """
+    tables = Tables(spark, data)
+    written = Output(spark, output).write_all(tables.many(tables.names()))
+    return union_all(pick(table, table_name=literal(name), row_count="count(*)") for name, table in written.items())

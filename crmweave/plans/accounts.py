@@ -36,9 +36,10 @@ def account_overview(spark: SparkSession, data: Data) -> DataFrame:
         Tables(spark, data).many_live(["accounts", "contacts", "deals", "visit_feed"]).values()
     )
     per_visitor = aggregate(
-        current_visits(
-            feed, contacts, "visited_time"
-        ), ["parent_source_id"], visits="count(*)", seen="max(visited_time)"
+        current_visits(feed, contacts, "visited_time"),
+        ["parent_source_id"],
+        visits="count(*)",
+        seen="max(visited_time)",
     )
     visitors = pick(contacts, "account_id", parent_source_id="source_id").distinct()
     children = [

@@ -11,10 +11,10 @@ from crmweave.modules import resolve
 from crmweave.operators import visits
 from crmweave.operators.frames import aggregate, derive, pick, with_row_counts
 from crmweave.operators.keyed import flag_matches, latest_per_key
-from crmweave.operators.marks import RUN_STATUS
 from crmweave.operators.mutations import evolve
 from crmweave.operators.quality import estimate_distinct
 from crmweave.operators.upsert import replace_rows
+from crmweave.plans.runlog import log_run
 from crmweave.session import concurrently
 from crmweave.sources.emails import EMAIL_COLUMNS, EMAIL_TABLE, read_emails
 from crmweave.sources.pages import ARRIVAL, loadable, quarantined
@@ -38,7 +38,7 @@ def _upsert_table(tables: Tables, out: Output, name: str, rows: DataFrame) -> Da
     stored = tables.get(name)
     if stored is None:
         return out.write(name, rows)
-    batch = out.write(f"{name}_batch", rows)
+    batch = out.stage(f"{name}_batch", rows)
     out.write(name, replace_rows(stored, batch, ["source_id"]))
     return batch
 
@@ -53,14 +53,15 @@ def _last_emails(checked: DataFrame, window: str, columns: tuple[str, ...] = EMA
 
 def _load_emails(tables: Tables, out: Output, window: str, as_of: datetime) -> DataFrame:
     wanted = read_emails(tables["record_pages"]).where(f"reason IS NOT NULL OR {window}")
-    checked = out.write("checked_emails", wanted)
+    checked = out.stage("checked_emails", wanted)
     loaded, failed = concurrently(
         out.spark,
         lambda: _upsert_table(tables, out, EMAIL_TABLE, _last_emails(checked, window)),
         lambda: out.write("email_quarantine", quarantined(checked)),
     )
     counts = with_row_counts(pick(loaded, loaded="count(*)"), failed=failed)
-    out.write("email_ledger", derive(counts, status=RUN_STATUS, run_at=literal(as_of)))
+    ledger = out.write("email_ledger", derive(counts, table_name=literal(EMAIL_TABLE), run_at=literal(as_of)))
+    log_run(tables, out, "email_tracking_import", derive(ledger, succeeded="loaded"), as_of)
     return loaded.drop("created_time", *ARRIVAL)
 
 
@@ -141,12 +142,14 @@ def import_visits(
     loaded, counts = concurrently(
         spark,
         lambda: _load_visits(tables, out, parents, parent_table),
-        lambda: out.write("delivery_counts", visits.delivery_counts(feed, parents)),
+        lambda: out.stage("delivery_counts", visits.delivery_counts(feed, parents)),
     )
     dropped = {
         why: f"coalesce(sum(IF(dropped = '{why}', deliveries, 0)), 0)" for why in ("missing_id", "unknown_parent")
     }
-    out.write("visit_ledger", with_row_counts(pick(counts, **dropped, run_at=literal(as_of)), visits=loaded))
+    ledger = out.write("visit_ledger", with_row_counts(pick(counts, **dropped, run_at=literal(as_of)), visits=loaded))
+    run = pick(ledger, table_name=literal(visits.VISITS_TABLE), succeeded="visits", failed="missing_id")
+    log_run(tables, out, "visits_import", run, as_of)
     repeated = pick(counts.where("dropped IS NULL"), "source_id", "deliveries")
     return loaded.join(repeated, "source_id", "left").fillna(1, "deliveries")
 

@@ -157,10 +157,12 @@ def smart_person_duplicates(spark: SparkSession, data: Data, *, table_names: Seq
 
 @job
 def largest_duplicate_clusters(
-    spark: SparkSession, data: Data, *, kinds: Sequence[str] = (
-        "company",
-        "person",
-    ), count: int = 100, variants: int = 10
+    spark: SparkSession,
+    data: Data,
+    *,
+    kinds: Sequence[str] = ("company", "person"),
+    count: int = 100,
+    variants: int = 10,
 ) -> DataFrame:
     """List each table's largest clusters of companies, people or both with their spellings, for review."""
     tables = Tables(spark, data)

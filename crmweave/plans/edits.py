@@ -38,26 +38,24 @@ def _handled(checked: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
 
 def _checked_patches(tables: Tables, out: Output, table: str) -> DataFrame:
     proposals = _approved(tables, _PATCH_TYPES, table)
-    return out.write("checked_patches", patches.check_patches(proposals, tables[table], resolve(table)))
+    return out.stage("checked_patches", patches.check_patches(proposals, tables[table], resolve(table)))
 
 
 def _checked_creations(tables: Tables, out: Output, table: str) -> DataFrame:
     proposals = _approved(tables, ["create"], table)
-    return out.write("checked_creations", patches.check_creations(proposals, tables[table], resolve(table)))
+    return out.stage("checked_creations", patches.check_creations(proposals, tables[table], resolve(table)))
 
 
 def _new_records(out: Output, stored: DataFrame, checked: DataFrame, as_of: datetime) -> DataFrame:
-    return out.write(
+    return out.stage(
         "new_records", mutations.as_new_records(patches.proposed_rows(checked, stored), stored, ["change_id"], as_of)
     )
 
 
 def _log_changed_fields(tables: Tables, out: Output, table: str, checked: DataFrame, as_of: datetime) -> DataFrame:
     fields = out.write("changed_fields", patches.changed_fields(tables[table], checked))
-    entries = changes.log_entries(
-        changes.changes_per_patch(fields), ["change_id"], tables.get("change_log"), table, as_of
-    )
-    out.append("change_log", entries)
+    updates = derive(changes.changes_per_patch(fields), table_name=literal(table))
+    out.append("change_log", changes.log_entries(updates, ["change_id"], tables.get("change_log"), as_of))
     return fields
 
 
@@ -67,8 +65,8 @@ def _log_differences(
     differences = out.write(
         "changed_rows", changes.diff_snapshots(before, after, ignore=["updated_at", "sync_outcome"])
     )
-    logged = differences.withColumnRenamed("id", "record_id")
-    out.append("change_log", changes.log_entries(logged, ["record_id"], tables.get("change_log"), table, as_of))
+    logged = derive(differences, table_name=literal(table), record_id="id")
+    out.append("change_log", changes.log_entries(logged, ["record_id"], tables.get("change_log"), as_of))
     return differences
 
 
@@ -280,7 +278,7 @@ def convert_leads(
     records = records.dropna(subset=[field.column for field in resolve(target).own if field.required] or ["id"])
     if target == "contacts":
         records = conversion.link_accounts(records, tables.live("accounts"))
-    records = out.write("new_records", records)
+    records = out.stage("new_records", records)
 
     written = {target: mutations.insert(tables[target], records)}
     done = pick(records, **route, id="converted_id", new_id="id", converted_at=literal(as_of))

@@ -119,14 +119,14 @@ def promote_prospects(
     require_columns(stored, fields)
     require_columns(tables[list_table], fields.values())
     listed = evolve(tables[list_table], {"sync_status": "string", "promoted_id": "bigint"}).drop("backfilled")
-    labelled = out.write("screened_rows", Screen(target, pairs, mode).apply(listed, tables.live(target)))
+    labelled = out.stage("screened_rows", Screen(target, pairs, mode).apply(listed, tables.live(target)))
 
     due = labelled.where("dedup_status = 'unique' AND sync_status IS DISTINCT FROM 'inserted'")
     mapped = pick(due, prospect_id="id", **{column: quoted(origin) for column, origin in fields.items()})
     filled = [field for field in resolve(target).fields if field.column in fields]
     checked = derive(mapped, violation=first_violation(filled, lambda field: quoted(field.column)))
     fitting = checked.where("violation IS NULL").drop("violation")
-    records = out.write("new_records", as_new_records(fitting, stored, ["prospect_id"], as_of))
+    records = out.stage("new_records", as_new_records(fitting, stored, ["prospect_id"], as_of))
 
     joined = labelled.join(pick(records, id="prospect_id", new_id="id"), "id", "left")
     marked = update_where(joined, "new_id IS NOT NULL", sync_status="'inserted'", promoted_id="new_id")

@@ -14,6 +14,7 @@ from crmweave.operators.keyed import latest_per_key
 from crmweave.operators.marks import RUN_STATUS, current_marks, per_table, tally
 from crmweave.operators.outbound import IS_UNSENT
 from crmweave.operators.upsert import replace_rows, upsert, upsert_partial
+from crmweave.plans.runlog import log_run
 from crmweave.session import concurrently
 from crmweave.sources import files, pages
 from crmweave.sources.exports import read_exports
@@ -79,16 +80,19 @@ def _marks(tables: Tables, stored: Mirror, overlap_seconds: int) -> DataFrame:
 
 
 def pull_pages(
-    tables: Tables, out: Output, modules: Sequence[
-        Module
-    ], as_of: datetime, overlap_seconds: int, keep_local_edits: bool
+    tables: Tables,
+    out: Output,
+    modules: Sequence[Module],
+    as_of: datetime,
+    overlap_seconds: int,
+    keep_local_edits: bool,
 ) -> tuple[Mirror, DataFrame]:
     """Run an incremental pull, and return the next mirror tables and the ledger."""
     stored = stored_tables(tables, modules)
     marks, checked = concurrently(
         out.spark,
-        lambda: per_table(out.write("start_marks", _marks(tables, stored, overlap_seconds))),
-        lambda: out.write("pulled_records", pages.read_records(tables["record_pages"], modules), ["table_name"]),
+        lambda: per_table(out.stage("start_marks", _marks(tables, stored, overlap_seconds))),
+        lambda: out.stage("pulled_records", pages.read_records(tables["record_pages"], modules), ["table_name"]),
     )
     taken = pages.loadable(checked).where(f"coalesce(source_modified_time >= {marks['since']}, true)")
     failed = pages.quarantined(checked)
@@ -111,6 +115,7 @@ def pull_pages(
     )
     ledger = pick(ledger, "table_name", "since", *counts, "status", "next_mark", run_at=literal(as_of))
     ledger = out.write("pull_ledger", ledger)
+    log_run(tables, out, "incremental_sync", derive(ledger, succeeded="taken"), as_of)
 
     # The marks come last: until they exist, the next pull starts from the old ones and loses nothing.
     next_marks, saved = (
@@ -122,11 +127,11 @@ def pull_pages(
 
 def pull_exports(
     tables: Tables, out: Output, modules: Sequence[Module], as_of: datetime, keep_local_edits: bool
-) -> Mirror:
-    """Run a bulk pull, and return the next mirror tables."""
+) -> tuple[Mirror, DataFrame]:
+    """Run a bulk pull, and return the next mirror tables and the ledger."""
     stored = stored_tables(tables, modules)
     exports = files.for_tables(files.of_kind(tables["landed_files"], "export"), stored)
-    checked = out.write("exported_rows", read_exports(files.stage_files(exports, out), modules), ["table_name"])
+    checked = out.stage("exported_rows", read_exports(files.stage_files(exports, out), modules), ["table_name"])
     failed = files.rejected_rows(checked)
 
     def merge(module: Module) -> DataFrame:
@@ -135,8 +140,7 @@ def pull_exports(
 
     mirror = _write_mirror(out, modules, merge, export_quarantine=failed)
     counts = tally(_outcomes(mirror, failed), list(mirror), ["inserted", "updated", "failed"])
-    out.write("bulk_pull_ledger", derive(counts, status=RUN_STATUS, run_at=literal(as_of)))
-    return mirror
+    return mirror, out.write("bulk_pull_ledger", derive(counts, status=RUN_STATUS, run_at=literal(as_of)))
 
 
 @job
@@ -227,4 +231,6 @@ def bulk_pull(
     mirror row with its outcome.
     """
     tables, out = Tables(spark, data), Output(spark, output)
-    return mirror_view(pull_exports(tables, out, resolve_all(modules), as_of, keep_local_edits))
+    mirror, ledger = pull_exports(tables, out, resolve_all(modules), as_of, keep_local_edits)
+    log_run(tables, out, "bulk_pull", derive(ledger, succeeded="inserted + updated"), as_of)
+    return mirror_view(mirror)

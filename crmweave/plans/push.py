@@ -16,8 +16,8 @@ from crmweave.operators import outbound
 from crmweave.operators.frames import aggregate, derive, pick, rows_for, stack, union_all, update_where
 from crmweave.operators.keyed import lookup, top_per_key
 from crmweave.operators.marks import RUN_STATUS, tally
-from crmweave.operators.mutations import set_status
 from crmweave.plans.pull import pull_exports, stored_tables
+from crmweave.plans.runlog import log_run
 from crmweave.session import concurrently
 from crmweave.sources import pages
 from crmweave.sources.storage import PathLike
@@ -50,25 +50,26 @@ def _push(
     modules: Sequence[Module],
     as_of: datetime,
     ids: ChosenIds | None = None,
-) -> DataFrame:
-    """Run a push and return its results. They are written first, and all else follows from them."""
+    replies_since: datetime | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Run a push and return its results and its ledger. The results are written first; all else follows from them."""
+    replies = tables["service_replies"]
+    if replies_since is not None:
+        replies = replies.where(f"called_at >= {literal(replies_since)}")
     compared = _compared(tables, _outbound(mirror, modules, ids).drop("fields"), modules)
-    results = out.write("push_results", outbound.push_results(compared, tables["service_replies"], as_of))
-    next_tables = {
-        name: outbound.apply_push_results(table, rows_for(results, name), as_of) for name, table in mirror.items()
+    results = out.write("push_results", outbound.push_results(compared, replies, as_of))
+
+    whole = {name: outbound.apply_push_results(table, rows_for(results, name), as_of) for name, table in mirror.items()}
+    events = pick(results, "table_name", outcome=f"IF({one_of('outcome', outbound.ACCEPTED)}, outcome, 'failed')")
+    counts = tally(events, list(mirror), [*outbound.ACCEPTED, "failed"])
+    whole["push_ledger"] = derive(counts, status=RUN_STATUS, run_at=literal(as_of))
+    appended = {
+        "conflicts": outbound.conflict_log(results, as_of),
+        "change_log": outbound.open_conflicts(results, tables.get("change_log"), as_of),
     }
-    events = derive(results, outcome=f"IF({one_of('outcome', outbound.ACCEPTED)}, outcome, 'failed')")
-    ledger = derive(
-        tally(events, list(mirror), [*outbound.ACCEPTED, "failed"]), status=RUN_STATUS, run_at=literal(as_of)
-    )
-    concurrently(
-        out.spark,
-        partial(
-            out.write_all, next_tables | {"push_ledger": ledger}, {"conflicts": outbound.conflict_log(results, as_of)}
-        ),
-        partial(_write_payloads, out, results.where("outcome NOT IN ('empty', 'conflict')")),
-    )
-    return results
+    sent = results.where("outcome NOT IN ('empty', 'conflict')")
+    written, _ = concurrently(out.spark, partial(out.write_all, whole, appended), partial(_write_payloads, out, sent))
+    return results, written["push_ledger"]
 
 
 @job
@@ -126,16 +127,19 @@ def push_changes(
     output: PathLike | None = None,
     modules: ModuleChoice = MIRROR,
     ids: ChosenIds | None = None,
+    replies_since: datetime | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Push local edits: withhold conflicts, and record in the mirror what the remote system replied.
 
-    ``ids`` maps table names to the rows to push instead of all unsent ones. Writes ``payloads``,
-    ``conflicts``, ``push_ledger`` and the next mirror tables. Returns each row's outcome (empty,
-    conflict, unanswered, rejected, created or updated) and its sync state afterwards.
+    ``ids`` maps table names to the rows to push instead of all unsent ones, and ``replies_since``
+    keeps the replies to earlier pushes out. Writes ``payloads``, ``conflicts``, ``push_ledger`` and
+    the next mirror tables, and opens each conflict in ``change_log``. Returns each row's outcome
+    (empty, conflict, unanswered, rejected, created or updated) and its sync state afterwards.
     """
-    tables, chosen = Tables(spark, data), resolve_all(modules)
-    results = _push(tables, Output(spark, output), stored_tables(tables, chosen), chosen, as_of, ids)
+    tables, out, chosen = Tables(spark, data), Output(spark, output), resolve_all(modules)
+    results, ledger = _push(tables, out, stored_tables(tables, chosen), chosen, as_of, ids, replies_since)
+    log_run(tables, out, "push", derive(ledger, succeeded="created + updated"), as_of)
     return results.selectExpr("table_name", "id", "outcome", "after.*")
 
 
@@ -156,8 +160,11 @@ def full_sync(
     folder itself. Returns, and writes as ``sync_report``, the rows per table and outcome.
     """
     tables, out, chosen = Tables(spark, data), Output(spark, output), resolve_all(modules)
-    pulled = pull_exports(tables, out.within("pull"), chosen, as_of, keep_local_edits)
-    results = _push(tables, out, pulled, chosen, as_of)
+    pulled, pull_ledger = pull_exports(tables, out.within("pull"), chosen, as_of, keep_local_edits)
+    results, push_ledger = _push(tables, out, pulled, chosen, as_of)
+    phases = union_all([pull_ledger.withColumnRenamed("inserted", "created"), push_ledger])
+    run = aggregate(phases, ["table_name"], succeeded="sum(created + updated)", failed="sum(failed)")
+    log_run(tables, out, "full_sync", run, as_of)
 
     row = ["table_name", "id"]
     unsent = stack(stored_tables(tables, chosen), "id", "deleted_at", "sync_status").where(outbound.IS_UNSENT)
@@ -198,10 +205,12 @@ def resolve_conflicts(
     tables = Tables(spark, data)
     log = tables["change_log"]
     is_decided = "processing_status = 'conflict' AND processed_at IS NULL AND conflict_resolution IS NOT NULL"
-    decided = pick(log.where(is_decided), "table_name", "conflict_resolution", change_id="id", id="record_id")
+    decided = pick(
+        log.where(is_decided), "table_name", "conflict_resolution", "new_values", change_id="id", id="record_id"
+    )
     local_wins = decided.where("conflict_resolution = 'local_wins'")
     mirror = {
-        name: set_status(table, rows_for(local_wins, name), "modified", as_of).drop("chosen")
+        name: outbound.let_local_win(table, rows_for(local_wins, name), as_of)
         for name, table in tables.many(table_names).items()
     }
     next_log = update_where(log, is_decided, processed_at=literal(as_of))

@@ -14,6 +14,7 @@ from crmweave.modules import resolve
 from crmweave.operators.frames import aggregate, derive, literal_table, pick, union_all
 from crmweave.operators.keyed import with_new_ids
 from crmweave.operators.mutations import as_new_records, flag_collisions, insert, not_yet_done
+from crmweave.plans.runlog import log_run
 from crmweave.sources import files, uploads
 from crmweave.sources.decoding import DELIMITERS
 from crmweave.sources.inference import infer_columns, typed_rows
@@ -92,11 +93,11 @@ def import_uploads(
     chunks = files.stage_files(due, out)
     column_types = {name: kind for name, kind in stored.dtypes if name != "id" and "<" not in kind}
     aligned = uploads.align_uploads(chunks, column_types, resolve(table))
-    keyed = out.write(
+    keyed = out.stage(
         "uploaded_rows", derive(aligned, **{unique_key: f"IF(reason IS NULL, record.{unique_key}, NULL)"})
     )
     outcome = first_label(rejected="reason IS NOT NULL", skipped="collides", otherwise="inserted")
-    judged = out.write(
+    judged = out.stage(
         "judged_rows", derive(flag_collisions(keyed, stored, unique_key, files.LANDING), outcome=outcome)
     )
 
@@ -105,13 +106,20 @@ def import_uploads(
     per_file = aggregate(
         union_all([pick(judged, "file_id", "outcome"), pick(chunks, "file_id")]), ["file_id"], **counts
     )
-    out.write_all(
+    written = out.write_all(
         {
             table: insert(stored, as_new_records(accepted, stored, ["file_id", "row_no"], as_of)),
             "upload_quarantine": files.rejected_rows(judged),
         },
         {"imported_files": derive(per_file, imported_at=literal(as_of))},
     )
+    run = pick(
+        written["imported_files"],
+        table_name=literal(table),
+        succeeded="sum(inserted + skipped)",
+        failed="sum(rejected)",
+    )
+    log_run(tables, out, "upload", run.dropna(), as_of)
     shown = {name: f"record.{name}" for name in _IMPORT_VIEW if name in column_types} | {"sync_status": "'pending'"}
     values = {name: f"IF(outcome = 'inserted', {value}, NULL)" for name, value in shown.items()}
     return pick(judged, "file_id", "row_no", "outcome", **values)

@@ -51,7 +51,7 @@ def read_chunks(files: DataFrame) -> DataFrame:
 
 def stage_files(files: DataFrame, out: Output) -> DataFrame:
     """Decode files once, list the damaged ones in ``unreadable_files``, and return the others' chunks."""
-    chunks = out.write("file_chunks", read_chunks(files))
+    chunks = out.stage("file_chunks", read_chunks(files))
     out.write(
         "unreadable_files", pick(chunks.where("error IS NOT NULL"), "file_id", "target_table", "file_name", "error")
     )

@@ -13,6 +13,7 @@ from crmweave.functions.json_values import (
     members,
     numbers_as_text,
     parse_document,
+    read_as,
 )
 from crmweave.functions.sql import case, first_known, first_label, let, literal, one_of, quoted, struct_of
 from crmweave.functions.text import is_empty
@@ -77,11 +78,8 @@ def _module_records(pages: DataFrame, modules: Sequence[Module], layout: Layout)
     # Spelling only matters where a number ends up as text, which is rare.
     texts = {field.remote_name for field in layout.fields if field.type == "string"}
     numbers = sorted({field.remote_name for field in layout.fields if field.type.startswith("decimal")} - texts)
-    return explode_records(
-        pick(
-            chosen, "page_id", "fetched_at", "body", table_name="lower(module_name)"
-        ), may_lose_spelling("body", numbers)
-    )
+    named = pick(chosen, "page_id", "fetched_at", "body", table_name="lower(module_name)")
+    return explode_records(named, may_lose_spelling("body", numbers))
 
 
 def _field_text(field: Field) -> str:
@@ -153,7 +151,7 @@ def custom_fields(pages: DataFrame, modules: Sequence[Module]) -> DataFrame:
     records = derive_once(
         loadable(_checked(pages, modules, Layout(modules))), custom=_custom_members(modules), written=members("spelled")
     )
-    scalar = "IF(json_type IN ('string', 'number', 'boolean'), CAST(written[entry.key] AS string), NULL)"
+    scalar = f"IF(json_type IN ('string', 'number', 'boolean'), {read_as('written[entry.key]', 'string')}, NULL)"
     described = let(
         "json_type", json_type("entry.value"), struct_of(field="entry.key", json_type="json_type", scalar_value=scalar)
     )

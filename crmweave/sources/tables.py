@@ -8,7 +8,9 @@ that a stream keeps is the folder ``<table>.upserts``.
 """
 
 import os
+import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +120,11 @@ class Output:
     def __init__(self, spark: SparkSession, path: PathLike | None = None):
         self.spark = spark
         self.folder = Folder.scratch(spark) if path is None else Folder(spark, path)
+        self._opened = time.monotonic()
+
+    def elapsed(self) -> timedelta:
+        """How long this attempt at the run has been going."""
+        return timedelta(seconds=time.monotonic() - self._opened)
 
     def within(self, name: str) -> "Output":
         """A subfolder, for the tables of one phase or one micro-batch."""
@@ -131,6 +138,10 @@ class Output:
         """Write a whole table and return it as written."""
         return self._publish(name + _WHOLE, rows, partition_by)
 
+    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write an intermediate result that later steps, and a restart, build on. It is not a table."""
+        return self._publish(f"{name}.step", rows, partition_by)
+
     def write_all(
         self, whole: Mapping[str, DataFrame], appended: Mapping[str, DataFrame] | None = None
     ) -> dict[str, DataFrame]:

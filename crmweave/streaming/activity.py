@@ -48,7 +48,7 @@ def stream_email_tracking(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         notes = out.within(f"batches/{batch_id}")
-        checked = notes.write("checked_emails", read_emails(batch))
+        checked = notes.stage("checked_emails", read_emails(batch))
         concurrently(
             spark,
             lambda: _upsert_newest(emails, batch_id, pages.loadable(checked), pages.ARRIVAL),

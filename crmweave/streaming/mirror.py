@@ -61,7 +61,7 @@ def auto_sync_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         notes = out.within(f"batches/{batch_id}")
-        checked = notes.write("pulled_records", pages.read_records(batch, chosen), ["table_name"])
+        checked = notes.stage("pulled_records", pages.read_records(batch, chosen), ["table_name"])
         events = derive(checked, outcome="IF(reason IS NULL, 'loaded', 'failed')")
         books = {
             "record_quarantine": pages.quarantined(checked),

@@ -70,13 +70,11 @@ def _exported_values(table, cells):
                 values[field.column] = None
             elif field.limit and len(text) > field.limit:
                 values["invalid"] = values[field.column] = True
+            elif field.kind == "bool":
+                values[field.column] = text in ("true", "1", "yes")
             else:
                 try:
-                    values[field.column] = text in (
-                        "true",
-                        "1",
-                        "yes",
-                    ) if field.kind == "bool" else convert(text, field.kind)
+                    values[field.column] = convert(text, field.kind)
                 except ValueError:
                     values["invalid"] = True
     return values

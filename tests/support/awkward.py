@@ -249,23 +249,20 @@ class Generator(Random):
             review_status=["approved"] * 4 + ["pending", None],
             push_status=["pushed", "failed", "pending", None],
         )
-        kinds = {
-            field.column: field.kind for field in FIELDS["leads"]
-        } | {"id": "int", "Phone": "text", "converted": "bool"}
+        kinds = {field.column: field.kind for field in FIELDS["leads"]}
+        kinds |= {"id": "int", "Phone": "text", "converted": "bool"}
         for change in changes:
             proposal = {column: self.value(kind) for column, kind in kinds.items() if self.random() < 0.15}
-            change["proposed_data"] = self.choice(
-                ["[]", "5", "{", "null"]
-            ) if self.random() < 0.05 else to_json(proposal)
+            is_object = self.random() >= 0.05
+            change["proposed_data"] = to_json(proposal) if is_object else self.choice(["[]", "5", "{", "null"])
         return changes
 
     def reply_body(self, endpoint: str):
         dates = [None, "", "2020-01-31", "2020-02-30", "soon"]
         if endpoint in SCRAPERS:
             values = [None, "", 5, {"url": "https://pals.example"}, *(f"v{number}" for number in range(14))]
-            lists = dict.fromkeys(
-                ["emails", "phones", "phoneNumbers"], values
-            ) | dict.fromkeys(["links", "socialLinks"], LINKS + values[:4])
+            lists = dict.fromkeys(["emails", "phones", "phoneNumbers"], values)
+            lists |= dict.fromkeys(["links", "socialLinks"], LINKS + values[:4])
 
             def item():
                 return self.some_of({key: [None, "text", self.choices(pool, k=2)] for key, pool in lists.items()})
@@ -338,11 +335,11 @@ def write_awkward_tables(folder: Path, seed: int) -> Path:
             conflict_resolution=["local_wins", "remote_wins", None],
         ),
         sync_jobs=make.rows(
-            "sync_jobs", 60, job_type=[
-                "upload",
-                "push",
-                "bulk_pull",
-            ], direction=["pull", "push", None], status=job_states
+            "sync_jobs",
+            60,
+            job_type=["upload", "push", "bulk_pull"],
+            direction=["pull", "push", None],
+            status=job_states,
         ),
         service_replies=make.replies(),
         events=make.with_copies(make.events()),

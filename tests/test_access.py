@@ -58,9 +58,8 @@ def test_pages_cover_a_table_in_order(spark, tmp_path):
 
 def test_search_takes_backslashes_and_quotes_literally(spark, tmp_path):
     write_tables(tmp_path, leads=[{"id": 1, "city": "It's C:\\Temp"}, {"id": 2, "city": "It's C:_emp"}])
-    assert list(
-        by(access.search_rows(spark, tmp_path, table="leads", pattern="'S c:\\_emp", sync_status=None), "id")
-    ) == [1]
+    found = list(by(access.search_rows(spark, tmp_path, table="leads", pattern="'S c:\\_emp", sync_status=None), "id"))
+    assert found == [1]
 
 
 def test_an_output_folder_serves_one_run_only(spark, awkward, tmp_path):

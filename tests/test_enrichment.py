@@ -24,9 +24,8 @@ def test_only_enriched_accounts_change(spark, awkward, tmp_path, job, column):
         [row for row in written if row["id"] not in enriched],
         [row | {column: None} for row in read_table(awkward, "accounts") if row["id"] not in enriched],
     )
-    assert {
-        row["reason"] for row in read_table(tmp_path / "first", "failed_replies")
-    } == {"failed_call", "malformed_body"}
+    reasons = {row["reason"] for row in read_table(tmp_path / "first", "failed_replies")}
+    assert reasons == {"failed_call", "malformed_body"}
 
     job(spark, [awkward, tmp_path / "first"], output=tmp_path / "second")
     assert by(read_table(tmp_path / "second", "accounts"), "id", column) == by(written, "id", column)
@@ -44,9 +43,8 @@ def test_costs_add_up(spark, tmp_path):
     enrichment.plan_enrichment(spark, data, output=tmp_path / "out", providers=providers)
     total = by(read_table(tmp_path / "out", "enrichment_costs"), "provider")["total"]
     assert (total["calls"], total["cost"]) == (2500, Decimal("31.50"))
-    assert Counter(
-        call["provider"] for call in read_table(tmp_path / "out", "planned_calls")
-    ) == dict.fromkeys(providers, 500)
+    calls = Counter(call["provider"] for call in read_table(tmp_path / "out", "planned_calls"))
+    assert calls == dict.fromkeys(providers, 500)
 
 
 def test_required_columns_are_the_callers_choice(spark, tmp_path):

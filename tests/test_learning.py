@@ -21,9 +21,8 @@ def test_conversion_scores_rank_and_are_calibrated_on_later_leads(spark, tmp_pat
 def test_a_scored_leads_own_outcome_does_not_move_any_score(spark, awkward, tmp_path):
     scores = by(lead_conversion_scores(spark, awkward), "id", "score")
     leads = [lead | {"converted": True} if lead["id"] in scores else lead for lead in read_table(awkward, "leads")]
-    assert by(
-        lead_conversion_scores(spark, write_tables(tmp_path, leads=leads)), "id", "score"
-    ) == pytest.approx(scores)
+    rescored = by(lead_conversion_scores(spark, write_tables(tmp_path, leads=leads)), "id", "score")
+    assert rescored == pytest.approx(scores)
     assert all(0 <= score <= 1 for score in scores.values())
 
 

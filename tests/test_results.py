@@ -31,6 +31,7 @@ TESTED_ELSEWHERE = {
     "lead_conversion_scores",
     "learned_match_confidence",
     "pull_module",
+    "snapshot_tables",
 }
 
 

@@ -58,9 +58,8 @@ def test_screening_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_p
 def test_email_stream_continues_from_an_import(spark, awkward, tmp_path):
     imported = by(import_emails(spark, awkward, output=tmp_path / "import"), "source_id")
     write_file(tmp_path / "landing" / "record_pages.parquet", "record_pages", [])
-    assert set(
-        by(stream_email_tracking(spark, [tmp_path / "import", tmp_path / "landing"]), "source_id")
-    ) == set(imported)
+    streamed = set(by(stream_email_tracking(spark, [tmp_path / "import", tmp_path / "landing"]), "source_id"))
+    assert streamed == set(imported)
 
 
 def test_batch_jobs_read_what_a_stream_wrote(spark, awkward, tmp_path):

@@ -1,12 +1,15 @@
 """What pulls and pushes write, and how they behave when they are stopped, repeated or restricted."""
 
 import json
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
 from crmweave.modules import MODULES, Field, Module
 from crmweave.plans import ingest, pull, push
+from crmweave.plans.access import snapshot_tables
+from crmweave.plans.history import job_history, list_conflicts
 from tests.brute_force import pages, sync
 from tests.brute_force.fields import FIELDS, MIRROR
 from tests.support.files import delimited
@@ -72,14 +75,13 @@ def test_first_pull_of_a_module_creates_its_table(spark, data):
 
 
 def test_all_standard_modules_and_a_custom_one_are_read_in_one_pass(spark, tmp_path):
-    schema = spark.createDataFrame([], "id bigint, source_id string, tender_value int").schema
+    schema = spark.createDataFrame([], "id bigint, source_id string, bid_count int").schema
     modules = [*MODULES.values(), Module.from_schema("Tenders", schema)]
     good = [{"id": "1"} | {field.remote_name: "x" for field in module.own if field.required} for module in modules]
     listed = [page(number, module.name, good[number]) for number, module in enumerate(modules)]
-    write_tables(tmp_path, record_pages=[*listed, page(99, "Tenders", {"id": "2", "Tender_Value": "lots"})])
-    assert sorted(
-        by(ingest.flatten_records(spark, tmp_path, modules=modules), "table_name")
-    ) == sorted([*MODULES, "tenders"])
+    write_tables(tmp_path, record_pages=[*listed, page(99, "Tenders", {"id": "2", "Bid_Count": "lots"})])
+    loaded = sorted(by(ingest.flatten_records(spark, tmp_path, modules=modules), "table_name"))
+    assert loaded == sorted([*MODULES, "tenders"])
     assert by(ingest.quarantine_records(spark, tmp_path, modules=modules), "page_id", "reason") == {99: "bad_value"}
 
 
@@ -169,3 +171,35 @@ def test_full_sync_resumes_after_a_stop_in_either_phase(spark, awkward, tmp_path
 def test_conflicts_are_closed_only_once(spark, awkward, tmp_path):
     assert rows_of(push.resolve_conflicts(spark, awkward, output=tmp_path))
     assert not rows_of(push.resolve_conflicts(spark, [awkward, tmp_path]))
+
+
+def test_a_conflict_decided_for_the_local_side_is_pushed_next_time(spark, tmp_path):
+    lead = {
+        "id": 1,
+        "source_id": "a",
+        "city": "Mine",
+        "sync_status": "modified",
+        "source_modified_time": NOW - timedelta(days=1),
+    }
+    accepted = {"endpoint": "push", "table_name": "leads", "record_id": 1, "body": '{"data":[{"status":"success"}]}'}
+    base, pushed, decided, resolved, copy = (
+        tmp_path / name for name in ("base", "pushed", "decided", "resolved", "copy")
+    )
+    write_tables(
+        base,
+        leads=[lead],
+        record_pages=[page(1, "Leads", {"id": "a", "Modified_Time": NOW.isoformat()})],
+        service_replies=[accepted | {"reply_id": 1, "called_at": NOW, "http_status": 200}],
+        change_log=[],
+    )
+    assert by(push.push_changes(spark, base, output=pushed, modules=["leads"]), "id", "outcome") == {1: "conflict"}
+    assert by(list_conflicts(spark, [base, pushed]), "record_id", "conflict_state") == {1: "unresolved"}
+    assert by(job_history(spark, [base, pushed]), "job_type", "status") == {"push": "completed_with_errors"}
+
+    [entry] = read_table(pushed, "change_log.appended")
+    write_tables(decided, change_log=[entry | {"conflict_resolution": "local_wins"}])
+    push.resolve_conflicts(spark, [base, pushed, decided], output=resolved, table_names=["leads"])
+    snapshot_tables(spark, [base, pushed, decided, resolved], output=copy)
+    assert by(push.push_changes(spark, copy, modules=["leads"]), "id", "outcome") == {1: "updated"}
+    without_old_replies = push.push_changes(spark, copy, modules=["leads"], replies_since=NOW + timedelta(hours=1))
+    assert by(without_old_replies, "id", "outcome") == {1: "unanswered"}
