@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from crmweave.sources.runs import claim, release
 from crmweave.sources.storage import Folder, PathLike
 from crmweave.sources.tables import data_folders
 
+logger = logging.getLogger(__name__)
+
 Job = Callable[..., DataFrame]
 
 # Jobs never read the clock, so that a retry or a rerun gives the same tables. They take the
@@ -41,6 +44,10 @@ def job(function: Job) -> Job:
     @wraps(function)
     def run(*args: Any, **kwargs: Any) -> DataFrame:
         call = signature.bind(*args, **kwargs)
+        if call.arguments.get("output") and "as_of" in signature.parameters and "as_of" not in call.arguments:
+            logger.warning(
+                "%s was given no as_of, so it stamps what it writes with %s", function.__name__, DEFAULT_AS_OF
+            )
         call.apply_defaults()
         settings = dict(call.arguments)
         spark, output = settings.pop("spark"), settings.pop("output", None)

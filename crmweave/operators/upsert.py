@@ -94,6 +94,15 @@ def replace_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return union_all([_on_keys(stored, incoming, keys, "left_anti"), incoming])
 
 
+def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A table after successive sets of changed rows, which follow it in ``layers``. Only those are grouped."""
+    base, *changes = layers
+    if len(changes) > 1:
+        numbered = union_all(derive(rows, _layer=str(number)) for number, rows in enumerate(changes))
+        changes = [latest_per_key(numbered, keys, ["_layer"]).drop("_layer")]
+    return replace_rows(base, changes[0], keys) if changes else base
+
+
 def newer_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The incoming rows that are unknown or later by ``version``; both sides have one row per key."""
     this_version = f"struct({listed(version)})"

@@ -63,7 +63,7 @@ def _log_differences(
     tables: Tables, out: Output, table: str, before: DataFrame, after: DataFrame, as_of: datetime
 ) -> DataFrame:
     differences = out.write(
-        "changed_rows", changes.diff_snapshots(before, after, ignore=["updated_at", "sync_outcome"])
+        "changed_rows", changes.diff_snapshots(before, after, ignore=["updated_at"])
     )
     logged = derive(differences, table_name=literal(table), record_id="id")
     out.append("change_log", changes.log_entries(logged, ["record_id"], tables.get("change_log"), as_of))
@@ -85,7 +85,7 @@ def bulk_update_records(
     refused whole. Writes the next table and ``patch_quarantine``, and adds to ``change_log`` and
     ``handled_changes``. Returns every row afterwards with the number of patches that it got.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     checked = _checked_patches(tables, out, table)
     patched = patches.apply_patches(tables[table], checked, as_of)
     written = {table: patched.drop("patches"), "patch_quarantine": patches.refused(checked)}
@@ -132,7 +132,7 @@ def create_records(
     Writes the next table and ``creation_quarantine``, and adds to ``handled_changes``. Returns
     each proposal as created, with its new id and main values, or as rejected.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     stored, checked = tables[table], _checked_creations(tables, out, table)
     created, rejected = _new_records(out, stored, checked, as_of), patches.refused(checked)
     out.write_all({table: mutations.insert(stored, created), "creation_quarantine": rejected}, _handled(checked, as_of))
@@ -159,7 +159,7 @@ def delete_records(
     tables = Tables(spark, data)
     mirror = tables.many(table_names)
     asked = pick(_approved(tables, ["delete"]).where("record_id IS NOT NULL"), "table_name", id="record_id")
-    Output(spark, output).write_all(
+    Output(spark, output, as_of).write_all(
         {name: mutations.delete(table, rows_for(asked, name), as_of) for name, table in mirror.items()}
     )
     before = derive(stack(mirror, "id", "deleted_at", "sync_status"), found="true")
@@ -246,7 +246,9 @@ def set_sync_status(
         name: mutations.set_status(derive(table, old_status="sync_status"), rows_for(chosen, name), status, as_of)
         for name, table in tables.many(table_names).items()
     }
-    Output(spark, output).write_all({name: table.drop("chosen", "old_status") for name, table in updated.items()})
+    Output(spark, output, as_of).write_all(
+        {name: table.drop("chosen", "old_status") for name, table in updated.items()}
+    )
     return stack(updated, "id", "chosen", "old_status", "sync_status", "updated_at")
 
 
@@ -270,7 +272,7 @@ def convert_leads(
     listed there are not converted again. Returns the new records.
     """
     renamed = conversion.renamed_columns(source, target)
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     route = {"from_table": literal(source), "to_table": literal(target)}
     chosen = derive(tables.live(source).where(where), **route)
     due = mutations.not_yet_done(chosen, tables.get("conversions"), [*route, "id"])

@@ -54,7 +54,7 @@ def registry_enrich_accounts(
     Returns each matched account as enriched, or as no_profile and unchanged.
     """
     accounts, replies = Tables(spark, data).many(["accounts", "service_replies"]).values()
-    out = Output(spark, output)
+    out = Output(spark, output, as_of)
     found, _ = out.write_all(
         {
             "registry_findings": registry.findings(registry.best_matches(live(accounts), replies), replies),
@@ -108,7 +108,7 @@ def scrape_enrich_accounts(
     Returns the findings.
     """
     accounts, replies = Tables(spark, data).many(["accounts", "service_replies"]).values()
-    out = Output(spark, output)
+    out = Output(spark, output, as_of)
     found, _ = out.write_all(
         {
             "scraper_findings": scrapers.fold_results(replies).join(live(accounts), "id", "left_semi"),

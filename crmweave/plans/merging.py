@@ -35,7 +35,7 @@ def merge_duplicates(
     reviewed plan with the columns ``keep_id``, ``donor_id`` and ``position``. Writes ``merge_plan``
     and the next table, and returns every record afterwards as keeper, donor or untouched.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     if plan_table is None:
         require_columns(tables[table], [key])
         plan = survivorship.plan_by_key(tables.live(table), folded(quoted(key)))
@@ -70,7 +70,7 @@ def consolidate_accounts(
     ``merge_plan``, ``account_redirects`` and the next accounts, contacts and deals. Returns the
     rows that were moved.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     children = tables.many(["accounts", *ACCOUNT_CHILDREN])
     accounts = children.pop("accounts")
     known = tables.live("accounts").where("source_id <> ''")

@@ -114,7 +114,7 @@ def promote_prospects(
     with its labels. There promoted rows are marked inserted and have their ``promoted_id``, so
     they are not promoted again. Returns the new records.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     stored = tables[target]
     require_columns(stored, fields)
     require_columns(tables[list_table], fields.values())

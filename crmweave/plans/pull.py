@@ -161,7 +161,7 @@ def incremental_pull(
     and, once all that is safe, ``sync_marks`` for the next pull. Returns every mirror row with
     its outcome.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     mirror, _ = pull_pages(tables, out, resolve_all(modules), as_of, overlap_seconds, keep_local_edits)
     return mirror_view(mirror)
 
@@ -182,7 +182,7 @@ def sync_ledger(
     A mark advances to the newest change that was loaded rather than to the time of the run, so
     a page that is still on its way is not skipped.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     _, ledger = pull_pages(tables, out, resolve_all(modules), as_of, overlap_seconds, keep_local_edits)
     return ledger.drop("run_at")
 
@@ -210,7 +210,7 @@ def pull_module(
     Writes what ``incremental_pull`` writes, and returns the module's whole next table.
     """
     chosen = resolve_all([module])
-    mirror, _ = pull_pages(Tables(spark, data), Output(spark, output), chosen, as_of, OVERLAP_SECONDS, False)
+    mirror, _ = pull_pages(Tables(spark, data), Output(spark, output, as_of), chosen, as_of, OVERLAP_SECONDS, False)
     return mirror[chosen[0].table]
 
 
@@ -230,7 +230,7 @@ def bulk_pull(
     tables, ``unreadable_files``, ``export_quarantine`` and ``bulk_pull_ledger``. Returns every
     mirror row with its outcome.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     mirror, ledger = pull_exports(tables, out, resolve_all(modules), as_of, keep_local_edits)
     log_run(tables, out, "bulk_pull", derive(ledger, succeeded="inserted + updated"), as_of)
     return mirror_view(mirror)

@@ -137,7 +137,7 @@ def push_changes(
     the next mirror tables, and opens each conflict in ``change_log``. Returns each row's outcome
     (empty, conflict, unanswered, rejected, created or updated) and its sync state afterwards.
     """
-    tables, out, chosen = Tables(spark, data), Output(spark, output), resolve_all(modules)
+    tables, out, chosen = Tables(spark, data), Output(spark, output, as_of), resolve_all(modules)
     results, ledger = _push(tables, out, stored_tables(tables, chosen), chosen, as_of, ids, replies_since)
     log_run(tables, out, "push", derive(ledger, succeeded="created + updated"), as_of)
     return results.selectExpr("table_name", "id", "outcome", "after.*")
@@ -159,7 +159,7 @@ def full_sync(
     The pull's tables go to the subfolder ``pull``, the push's and the final mirror to the output
     folder itself. Returns, and writes as ``sync_report``, the rows per table and outcome.
     """
-    tables, out, chosen = Tables(spark, data), Output(spark, output), resolve_all(modules)
+    tables, out, chosen = Tables(spark, data), Output(spark, output, as_of), resolve_all(modules)
     pulled, pull_ledger = pull_exports(tables, out.within("pull"), chosen, as_of, keep_local_edits)
     results, push_ledger = _push(tables, out, pulled, chosen, as_of)
     phases = union_all([pull_ledger.withColumnRenamed("inserted", "created"), push_ledger])
@@ -214,7 +214,7 @@ def resolve_conflicts(
         for name, table in tables.many(table_names).items()
     }
     next_log = update_where(log, is_decided, processed_at=literal(as_of))
-    written = Output(spark, output).write_all(mirror | {"change_log": next_log})
+    written = Output(spark, output, as_of).write_all(mirror | {"change_log": next_log})
 
     records = derive(stack({name: written[name] for name in mirror}, "id", "sync_status"), found="true")
     return pick(

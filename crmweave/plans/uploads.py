@@ -87,7 +87,7 @@ def import_uploads(
     counts to the log ``imported_files``; files listed there are not imported again. Returns every
     row's outcome, with the main values of those that were inserted.
     """
-    tables, out = Tables(spark, data), Output(spark, output)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
     stored = tables[table]
     due = not_yet_done(files.for_tables(_uploads(tables), [table]), tables.get("imported_files"), ["file_id"])
     chunks = files.stage_files(due, out)

@@ -2,20 +2,27 @@
 
 A data folder holds one ``<table>.parquet`` file or folder per table. Jobs never change it: they
 write to an output folder of the same layout. Given several data folders, later ones shadow
-earlier ones, so ``[base, monday, tuesday]`` is the state after two jobs. Logs are not rewritten
-to add rows: ``<table>.appended.parquet`` extends the table of the folders before it. A table
-that a stream keeps is the folder ``<table>.upserts``.
+earlier ones, so ``[base, monday, tuesday]`` is the state after two jobs. Three other kinds of
+entry spare a job from rewriting a large table for a few rows:
+
+- ``<table>.appended.parquet`` adds rows to a log of the folders before it;
+- ``<table>.changed.parquet`` adds or replaces rows of a mirror table by ``id``;
+- ``<table>.upserts`` is a table that a stream keeps.
 """
 
 import os
 import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmweave.functions.sql import literal
+from crmweave.modules import MODULES
 from crmweave.operators.frames import union_all
+from crmweave.operators.upsert import overlay
 from crmweave.session import concurrently
 from crmweave.sources.runs import require_released
 from crmweave.sources.storage import Folder, PathLike
@@ -26,6 +33,10 @@ Data = PathLike | Sequence[PathLike]
 STREAMED = ".upserts"
 _WHOLE = ".parquet"
 _APPENDED = ".appended.parquet"
+_CHANGED = ".changed.parquet"
+
+# Set this to true in the session to make jobs write only the mirror rows that they change.
+CHANGES_ONLY = "spark.crmweave.writeChangesOnly"
 
 
 def data_folders(data: Data) -> list[str]:
@@ -48,17 +59,23 @@ class Tables:
         for folder in self._folders:
             require_released(folder)
 
-    def _parts(self, name: str) -> Iterator[DataFrame]:
-        """A table's additions and then its last whole state, newest first."""
-        for folder in reversed(self._folders):
-            if name + _APPENDED in folder:
-                yield self.spark.read.parquet(folder / (name + _APPENDED))
-            if name + _WHOLE in folder:
-                yield self.spark.read.parquet(folder / (name + _WHOLE))
-                return
-            if name + STREAMED in folder:
-                yield read_version(self.spark, Folder(self.spark, folder / (name + STREAMED)))
-                return
+    def _parts(self, name: str) -> Iterator[tuple[str, DataFrame]]:
+        """A table's entries back to its last whole state, newest first, each with its kind."""
+        for folder, kind in product(reversed(self._folders), (_APPENDED, _CHANGED, _WHOLE, STREAMED)):
+            if name + kind in folder:
+                path = folder / (name + kind)
+                yield kind, read_version(self.spark, path) if kind == STREAMED else self.spark.read.parquet(path)
+                if kind in (_WHOLE, STREAMED):
+                    return
+
+    def _assemble(self, name: str) -> DataFrame | None:
+        parts = list(self._parts(name))[::-1]
+        if not parts:
+            return None
+        kinds, layers = zip(*parts)
+        table = overlay(layers, ["id"]) if _CHANGED in kinds else union_all(layers)
+        # A pull notes on each row what it did to it. That describes the run and not the table.
+        return table.drop("sync_outcome") if "sync_outcome" in table.columns else table
 
     def _missing(self, name: str) -> LookupError:
         return LookupError(f"no table {name!r} in {', '.join(f.path for f in self._folders)}")
@@ -66,8 +83,7 @@ class Tables:
     def get(self, name: str) -> DataFrame | None:
         """A table with all its rows, or None if there is no such table."""
         if name not in self._frames:
-            parts = list(self._parts(name))
-            self._frames[name] = union_all(reversed(parts)) if parts else None
+            self._frames[name] = self._assemble(name)
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -114,12 +130,14 @@ class Output:
 
     Each table appears whole or not at all, and one that is already there is reused. Running a
     stopped job again therefore finishes it without repeating a step. Without a path the job is
-    a dry run: its tables go to scratch space and vanish with the application.
+    a dry run: its tables go to scratch space and vanish with the application. A job that changes
+    mirror rows gives the time ``as_of`` that it stamps them with, by which they can be told apart.
     """
 
-    def __init__(self, spark: SparkSession, path: PathLike | None = None):
+    def __init__(self, spark: SparkSession, path: PathLike | None = None, as_of: datetime | None = None):
         self.spark = spark
         self.folder = Folder.scratch(spark) if path is None else Folder(spark, path)
+        self._as_of = as_of
         self._opened = time.monotonic()
 
     def elapsed(self) -> timedelta:
@@ -128,14 +146,17 @@ class Output:
 
     def within(self, name: str) -> "Output":
         """A subfolder, for the tables of one phase or one micro-batch."""
-        return Output(self.spark, self.folder / name)
+        return Output(self.spark, self.folder / name, self._as_of)
 
     def _publish(self, entry: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self.folder.publish(entry, lambda target: rows.write.parquet(target, partitionBy=list(partition_by)))
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a whole table and return it as written."""
+        """Write a table's next state and return it. Under ``CHANGES_ONLY``, unchanged mirror rows are left out."""
+        if self._as_of and name in MODULES and self.spark.conf.get(CHANGES_ONLY, "false").lower() == "true":
+            self._publish(name + _CHANGED, rows.where(f"updated_at = {literal(self._as_of)}"))
+            return rows
         return self._publish(name + _WHOLE, rows, partition_by)
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

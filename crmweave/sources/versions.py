@@ -8,9 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crmweave.operators.frames import derive, union_all
-from crmweave.operators.keyed import latest_per_key
-from crmweave.operators.upsert import replace_rows
+from crmweave.operators.upsert import overlay
 from crmweave.sources.storage import Folder
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
@@ -38,15 +36,12 @@ def parts(folder: Folder, batches: int | None = None) -> tuple[list[str], list[s
     return snapshot, changes
 
 
-def read_version(spark: SparkSession, folder: Folder, batches: int | None = None) -> DataFrame:
-    """The table after a number of batches, or as it stands. Only the changes are shuffled."""
+def read_version(spark: SparkSession, path: str, batches: int | None = None) -> DataFrame:
+    """The table after a number of batches, or as it stands."""
+    folder = Folder(spark, path)
     description = json.loads(folder.read_text(_DESCRIPTION))
     keys, reader = description["keys"], spark.read.schema(StructType.fromJson(description["schema"]))
     snapshot, changes = parts(folder, batches)
     if not snapshot + changes:
         return reader.parquet().limit(0)
-    base, *later = (reader.parquet(folder / entry) for entry in snapshot + changes)
-    if len(later) > 1:
-        numbered = union_all(derive(rows, _batch=str(number)) for number, rows in enumerate(later))
-        later = [latest_per_key(numbered, keys, ["_batch"]).drop("_batch")]
-    return replace_rows(base, later[0], keys) if later else base
+    return overlay([reader.parquet(folder / entry) for entry in snapshot + changes], keys)

@@ -42,7 +42,7 @@ class UpsertedTable:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before some batch."""
-        return versions.read_version(self._out.spark, self._out.folder, before_batch)
+        return versions.read_version(self._out.spark, self._out.folder.path, before_batch)
 
     def upsert(self, batch_id: int, changed: DataFrame) -> DataFrame:
         """Record the rows that a batch changed, one per key, and return them as written."""

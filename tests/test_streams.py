@@ -1,5 +1,7 @@
 """Streams give the same result whatever the order of files, the batch borders and the crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -7,19 +9,26 @@ import pytest
 from crmweave.operators.frames import literal_table
 from crmweave.plans.activity import import_emails
 from crmweave.plans.reports import dashboard_counts
-from crmweave.sources.tables import Output
+from crmweave.sources.tables import Output, Tables
 from crmweave.streaming.activity import stream_email_tracking, stream_visit_traffic
 from crmweave.streaming.mirror import auto_sync_stream
 from crmweave.streaming.prospects import stream_screen_prospects
 from crmweave.streaming.upserts import UpsertedTable
-from tests.support.tables import assert_same_rows, by, read_table, write_file
+from tests.support.tables import assert_same_rows, by, read_table, rows_of, write_file
 
 
 def lander(source, table, folder, parts):
     """A function that lands one of several random parts of a table as a file."""
     rows = read_table(source, table)
     Random(0).shuffle(rows)
-    return lambda part: write_file(folder / f"{table}.parquet" / f"{part}.parquet", table, rows[part::parts])
+
+    def land(part):
+        # A stream skips hidden files, so it never sees one that is half written.
+        hidden = folder / f"{table}.parquet" / f"_{part}.parquet"
+        write_file(hidden, table, rows[part::parts])
+        hidden.rename(hidden.with_name(f"{part}.parquet"))
+
+    return land
 
 
 @pytest.mark.parametrize(
@@ -82,3 +91,28 @@ def test_upserted_table_across_snapshots_and_replays(spark, tmp_path):
         assert by(table.read(), "key", "value") == states[-1]
         assert by(table.read(batch_id), "key", "value") == states[-2]
     assert (tmp_path / "counts.upserts" / "0000000003.snapshot.parquet").is_dir()
+
+
+def test_a_running_stream_picks_up_new_files_and_can_be_read(spark, awkward, tmp_path):
+    land, out = lander(awkward, "visit_feed", tmp_path / "landing", parts=2), tmp_path / "out"
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while not (out / "hourly_traffic.upserts" / f"{count:010}.changes.parquet").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    land(0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_visit_traffic, spark, tmp_path / "landing", output=out, every="1 second")
+        try:
+            wait_for_batches(1)
+            land(1)
+            wait_for_batches(2)
+            seen_meanwhile = rows_of(Tables(spark, out)["hourly_traffic"].where("visits > 0"))
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(seen_meanwhile, stream_visit_traffic(spark, awkward))
+    assert_same_rows(seen_meanwhile, running.result())
