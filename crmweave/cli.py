@@ -27,7 +27,9 @@ def _reader(annotation: Any) -> tuple[Callable[[str], Any], str]:
     allowed = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
     if datetime in allowed:
         return _time, "TIME"
-    return (str, "TEXT") if str in allowed else (json.loads, "JSON")
+    if str in allowed:
+        return str, "TEXT"
+    return json.loads, {int: "NUMBER", float: "NUMBER", bool: "true|false"}.get(annotation, "JSON")
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -38,9 +40,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in parameters.items():
         if name not in _SHARED_PARAMETERS:
             read, metavar = _reader(parameter.annotation)
+            shown = json.dumps(parameter.default, default=str).replace("%", "%%")
             usage = {"required": True} if name in needed else {
                 "default": parameter.default,
-                "help": "default: %(default)s",
+                "help": f"default: {shown}",
             }
             parser.add_argument(f"--{name.replace('_', '-')}", type=read, metavar=metavar, **usage)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmweave.functions.sql import Scalar, array_of, literal, quoted, struct_of
+from crmweave.session import full_parallelism
 
 
 def pick(frame: DataFrame, /, *names: str, **computed: str) -> DataFrame:
@@ -101,6 +102,4 @@ def spread(frame: DataFrame, /, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes and would give such work to a few tasks.
     """
-    spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *(F.expr(quoted(key)) for key in keys))
+    return frame.repartition(full_parallelism(frame.sparkSession), *(F.expr(quoted(key)) for key in keys))

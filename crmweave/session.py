@@ -23,6 +23,17 @@ def build_session(app_name: str = "crmweave", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def full_parallelism(spark: SparkSession) -> int:
+    """How many tasks keep every core busy. A cluster may still grow, so it gets its shuffle partitions too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at once, and return their results in order.
 

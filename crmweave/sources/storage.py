@@ -8,6 +8,8 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmweave.session import is_local
+
 PathLike = str | os.PathLike[str]
 
 
@@ -80,7 +82,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="crmweave-")
     if context.getCheckpointDir() is None:
