@@ -1,10 +1,11 @@
 """Projections, aggregations and unions that take their expressions as SQL text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from crmweave.functions.sql import Scalar, array_of, literal, quoted, struct_of
 from crmweave.session import full_parallelism
@@ -90,6 +91,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Iterable[Scalar]], schema:
     return one_row.selectExpr(f"inline(CAST({array_of(structs)} AS array<struct<{schema}>>))")
 
 
+def plain_columns(frame: DataFrame, excluded: Collection[str] = ()) -> dict[str, str]:
+    """The columns that hold single values, as opposed to nested ones, with their types."""
+    plain = (field for field in frame.schema if isinstance(field.dataType, AtomicType))
+    return {field.name: field.dataType.simpleString() for field in plain if field.name not in excluded}
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Refuse column names that a user chose but the table does not have."""
     unknown = [name for name in names if name not in frame.columns]

@@ -5,18 +5,17 @@ The map stays sparse, tells an absent key from a null, and compares like the val
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType
 
 from crmweave.functions.casts import JSON_NOTATION, from_text, to_text
 from crmweave.functions.json_values import json_type, members, numbers_as_text, parse_document, read_as
 from crmweave.functions.rules import first_violation
 from crmweave.functions.sql import case, first_label, let, literal, one_of, quoted, struct_of
 from crmweave.modules import Module
-from crmweave.operators.frames import aggregate, derive, derive_once, pick, update_where
+from crmweave.operators.frames import aggregate, derive, derive_once, pick, plain_columns, update_where
 from crmweave.operators.keyed import flag_matches, lookup, with_previous
 
 # The columns that a proposal cannot set, when it creates a row and when it edits one.
@@ -29,11 +28,6 @@ _JSON_COLUMNS = ("custom_fields",)
 _PATCH_ORDER = ["proposed_at", "change_id"]
 
 
-def _plain_columns(table: DataFrame, excluded: Collection[str] = ()) -> dict[str, str]:
-    plain = (field for field in table.schema if isinstance(field.dataType, AtomicType))
-    return {field.name: field.dataType.simpleString() for field in plain if field.name not in excluded}
-
-
 def _proposed_value(column: str, data_type: str) -> str:
     return f"CAST(changes[{literal(column)}] AS {data_type})"
 
@@ -65,7 +59,7 @@ def _fixed_entry(column_types: Mapping[str, str]) -> str:
 
 def _check(proposals: DataFrame, table: DataFrame, module: Module, creates: bool) -> DataFrame:
     """Read staged changes as ``changes`` to a table. One value that does not fit gives all a ``reason``."""
-    column_types = _plain_columns(table, FIXED_ON_CREATE if creates else FIXED_ON_UPDATE)
+    column_types = plain_columns(table, FIXED_ON_CREATE if creates else FIXED_ON_UPDATE)
     usable = one_of("entry.key", column_types) + (" AND entry.text <> ''" if creates else "")
     entries = f"transform(filter({_member_texts()}, entry -> {usable}), entry -> {_fixed_entry(column_types)})"
     parsed = derive_once(
@@ -116,7 +110,7 @@ def _assignments(checked: DataFrame) -> DataFrame:
 
 def proposed_rows(checked: DataFrame, table: DataFrame) -> DataFrame:
     """The accepted proposals as rows with their ``change_id`` and the table's settable columns."""
-    values = {name: _proposed_value(name, kind) for name, kind in _plain_columns(table, FIXED_ON_CREATE).items()}
+    values = {name: _proposed_value(name, kind) for name, kind in plain_columns(table, FIXED_ON_CREATE).items()}
     return pick(checked.where("reason IS NULL"), "change_id", **values)
 
 
@@ -140,7 +134,7 @@ def apply_patches(table: DataFrame, checked: DataFrame, as_of: datetime) -> Data
     )
     values = {
         name: f"IF({_is_proposed(name)}, {_proposed_value(name, kind)}, {quoted(name)})"
-        for name, kind in _plain_columns(table, FIXED_ON_UPDATE).items()
+        for name, kind in plain_columns(table, FIXED_ON_UPDATE).items()
     }
     values |= {"sync_status": "'modified'", "updated_at": literal(as_of)}
     patched = update_where(table.join(per_row, "id", "left"), "patches > 0", **values)
@@ -152,7 +146,7 @@ def changed_fields(table: DataFrame, checked: DataFrame) -> DataFrame:
 
     The old value is what the row held just before the patch, earlier patches included.
     """
-    columns = _plain_columns(table, (*FIXED_ON_UPDATE, *_STAMPS))
+    columns = plain_columns(table, (*FIXED_ON_UPDATE, *_STAMPS))
     assignments = _assignments(checked).where(one_of("column_name", columns)).drop("slot")
     chained = with_previous(assignments, ["record_id", "column_name"], _PATCH_ORDER, "new_value")
     stored_texts = ", ".join(f"{literal(name)}, {to_text(quoted(name), kind)}" for name, kind in columns.items())

@@ -62,9 +62,7 @@ def _log_changed_fields(tables: Tables, out: Output, table: str, checked: DataFr
 def _log_differences(
     tables: Tables, out: Output, table: str, before: DataFrame, after: DataFrame, as_of: datetime
 ) -> DataFrame:
-    differences = out.write(
-        "changed_rows", changes.diff_snapshots(before, after, ignore=["updated_at"])
-    )
+    differences = out.write("changed_rows", changes.diff_snapshots(before, after, ignore=["updated_at"]))
     logged = derive(differences, table_name=literal(table), record_id="id")
     out.append("change_log", changes.log_entries(logged, ["record_id"], tables.get("change_log"), as_of))
     return differences
@@ -198,12 +196,8 @@ def row_changes(
     deleted = pick(_approved(tables, ["delete"], table), id="record_id")
     remaining = live(mutations.delete(patches.apply_patches(stored, checked, as_of).drop("patches"), deleted, as_of))
     differences = _log_differences(tables, out, table, live(stored), mutations.insert(remaining, created), as_of)
-    return pick(
-        differences.join(pick(created, "id", "change_id"), "id", "left"),
-        "change_type",
-        ref_id="coalesce(change_id, id)",
-        **{name: name for name in ("changed_columns", "old_values", "new_values")},
-    )
+    named = derive(differences.join(pick(created, "id", "change_id"), "id", "left"), ref_id="coalesce(change_id, id)")
+    return pick(named, "change_type", "ref_id", "changed_columns", "old_values", "new_values")
 
 
 @job

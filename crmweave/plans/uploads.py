@@ -8,10 +8,10 @@ from itertools import chain, count, groupby
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from crmweave.functions.headers import clean_name
-from crmweave.functions.sql import first_label, literal, one_of
+from crmweave.functions.sql import first_label, literal, one_of, quoted
 from crmweave.jobs import DEFAULT_AS_OF, job
-from crmweave.modules import resolve
-from crmweave.operators.frames import aggregate, derive, literal_table, pick, union_all
+from crmweave.modules import Module, resolve
+from crmweave.operators.frames import aggregate, derive, literal_table, pick, plain_columns, require_columns, union_all
 from crmweave.operators.keyed import with_new_ids
 from crmweave.operators.mutations import as_new_records, flag_collisions, insert, not_yet_done
 from crmweave.plans.runlog import log_run
@@ -24,7 +24,6 @@ from crmweave.sources.tables import Data, Output, Tables
 # The tables that uploads are appended to; an upload for any other name makes a new table.
 APPEND_TARGETS = ("leads",)
 
-_OUTCOMES = ("inserted", "skipped", "rejected")
 _IMPORT_VIEW = "first_name last_name company email phone annual_revenue number_of_employees description".split()
 
 
@@ -70,6 +69,21 @@ def read_delimited(spark: SparkSession, data: Data, *, output: PathLike | None =
     return uploads.filled_cells(files.stage_files(delimited, Output(spark, output)))
 
 
+def _judge_rows(out: Output, chunks: DataFrame, stored: DataFrame, module: Module, unique_key: str) -> DataFrame:
+    """Each uploaded row as a ``record`` for the stored table, with its ``outcome``."""
+    aligned = uploads.align_uploads(chunks, plain_columns(stored, excluded=["id"]), module)
+    claimed_key = f"IF(reason IS NULL, record.{quoted(unique_key)}, NULL)"
+    keyed = out.stage("uploaded_rows", derive(aligned, **{unique_key: claimed_key}))
+    outcome = first_label(rejected="reason IS NOT NULL", skipped="collides", otherwise="inserted")
+    return out.stage("judged_rows", derive(flag_collisions(keyed, stored, unique_key, files.LANDING), outcome=outcome))
+
+
+def _outcomes_per_file(chunks: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of each outcome per file, including files without any row."""
+    counts = {name: f"count_if(outcome = '{name}')" for name in ("inserted", "skipped", "rejected")}
+    return aggregate(union_all([pick(judged, "file_id", "outcome"), pick(chunks, "file_id")]), ["file_id"], **counts)
+
+
 @job
 def import_uploads(
     spark: SparkSession,
@@ -89,38 +103,20 @@ def import_uploads(
     """
     tables, out = Tables(spark, data), Output(spark, output, as_of)
     stored = tables[table]
+    require_columns(stored, [unique_key])
     due = not_yet_done(files.for_tables(_uploads(tables), [table]), tables.get("imported_files"), ["file_id"])
     chunks = files.stage_files(due, out)
-    column_types = {name: kind for name, kind in stored.dtypes if name != "id" and "<" not in kind}
-    aligned = uploads.align_uploads(chunks, column_types, resolve(table))
-    keyed = out.stage(
-        "uploaded_rows", derive(aligned, **{unique_key: f"IF(reason IS NULL, record.{unique_key}, NULL)"})
-    )
-    outcome = first_label(rejected="reason IS NOT NULL", skipped="collides", otherwise="inserted")
-    judged = out.stage(
-        "judged_rows", derive(flag_collisions(keyed, stored, unique_key, files.LANDING), outcome=outcome)
-    )
-
+    judged = _judge_rows(out, chunks, stored, resolve(table), unique_key)
     accepted = judged.where("outcome = 'inserted'").selectExpr("file_id", "row_no", "record.*")
-    counts = {name: f"count_if(outcome = '{name}')" for name in _OUTCOMES}
-    per_file = aggregate(
-        union_all([pick(judged, "file_id", "outcome"), pick(chunks, "file_id")]), ["file_id"], **counts
-    )
+    next_table = insert(stored, as_new_records(accepted, stored, ["file_id", "row_no"], as_of))
     written = out.write_all(
-        {
-            table: insert(stored, as_new_records(accepted, stored, ["file_id", "row_no"], as_of)),
-            "upload_quarantine": files.rejected_rows(judged),
-        },
-        {"imported_files": derive(per_file, imported_at=literal(as_of))},
-    )
-    run = pick(
-        written["imported_files"],
-        table_name=literal(table),
-        succeeded="sum(inserted + skipped)",
-        failed="sum(rejected)",
+        {table: next_table, "upload_quarantine": files.rejected_rows(judged)},
+        {"imported_files": derive(_outcomes_per_file(chunks, judged), imported_at=literal(as_of))},
     )
-    log_run(tables, out, "upload", run.dropna(), as_of)
-    shown = {name: f"record.{name}" for name in _IMPORT_VIEW if name in column_types} | {"sync_status": "'pending'"}
+    run = pick(written["imported_files"], succeeded="sum(inserted + skipped)", failed="sum(rejected)")
+    log_run(tables, out, "upload", derive(run.dropna(), table_name=literal(table)), as_of)
+
+    shown = {name: f"record.{name}" for name in _IMPORT_VIEW if name in stored.columns} | {"sync_status": "'pending'"}
     values = {name: f"IF(outcome = 'inserted', {value}, NULL)" for name, value in shown.items()}
     return pick(judged, "file_id", "row_no", "outcome", **values)
 

@@ -17,17 +17,16 @@ from tests.support.files import archive, delimited, workbook
 from tests.support.tables import NOW, schema_of, write_tables
 
 GAPS = [None, "", " "]
-TEXTS = ["plain", "Office\nManager", ' "quoted", \\ back\r\nslash ', "\ttab ", "😀 ${x}", "0", "null", "a\rb"]
+TEXTS = ["plain", "Office\nManager", ' "quoted", \\ back\r\nslash ', "\ttab\u00a0", "😀 ${x}", "0", "null", "a\rb"]
 COMPANIES = [
     *"Red Fox Ltd|red fox ltd|The Red Fox (UK) Limited|Fox Red|Ｒｅｄ Ｆｏｘ|Smith & Co.|Smith and Company".split("|"),
     *"North Star Foods|North Star Foodz| NORTH STAR FOODS|Blue Hill Farm|Farm Blue Hill Inc|Hill Blue Farm".split("|"),
-    *"The Company Ltd|Ltd|ООО Ромашка|Ромашка ЗАО|Café Noir|Café Noir SA|Café Noir\t|AB|ab ab|ab ab c|!!!|--?".split(
-        "|"
-    ),
+    *"The Company Ltd|Ltd|ООО Ромашка|Ромашка ЗАО|Cafe\u0301 Noir|Café Noir SA|Café Noir\t".split("|"),
+    *"AB|ab ab|ab ab c|!!!|--?".split("|"),
     *"𠀀𠀁 Trading|𠀀𠀁 Trading Co|￦ Trading|Deep Sea Oil Works|Deep Sea Oyl Works|deep sea oil works ".split("|"),
 ]
-FIRST_NAMES = ["Ann", "ann ", "Dr. Ann", "Ann Lee", "A", "Ross", "Ｊｏ", "Jo", "Zoë", "Zoë", "Mary-Jane"]
-LAST_NAMES = ["Ross", "Lee Ross", "ROSS", "Ann", "O'Neil", "ONeil ", "Lord", "Rosse", "￦", "😀"]
+FIRST_NAMES = ["Ann", "ann ", "Dr. Ann", "Ann Lee", "A", "Ross", "Ｊｏ", "Jo", "Zoe\u0308", "Zoë", "Mary-Jane"]
+LAST_NAMES = ["Ross", "Lee Ross", "ROSS", "Ann", "O'Neil", "ONeil\u00a0", "Lord", "Rosse", "￦", "😀"]
 EMAILS = ["ann@a.example", " ANN@a.example", "ann@b.example", "jo@b.example\n", "@a.example", "no-at", "\t"]
 PHONES = ["+44 20-7123", "+44(20)7123", "44 20 7123", "12345", "000000", "x1 2 3 4 5 6", "٠١٢٣٤٥٦"]
 REMOTE_IDS = [f"R{number}" for number in range(30)]

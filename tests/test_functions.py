@@ -52,7 +52,9 @@ def test_company_forms(spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"aBtd7_ ()&.\t\n＆（）ﬁ²İΣẞё́😀", "ltd", "The"])).map("".join), min_size=50))
+@given(
+    st.lists(st.lists(st.sampled_from([*"aBtd7_ ()&.\t\n＆（）ﬁ²İΣẞё\u0301😀", "ltd", "The"])).map("".join), min_size=50)
+)
 def test_company_forms_of_any_text(spark, company_names):
     assert forms_of(spark, company_names) == {name: company_forms(name) for name in company_names}
 

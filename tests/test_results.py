@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from crmweave.jobs import catalogue
-from crmweave.plans.sql import statement, statement_names
+from crmweave.statements import statement, statement_names
 from tests.brute_force import edits, enrichment, files, matching, names, pages, sync
 from tests.support.tables import Stored, assert_same_rows, rows_of
 
