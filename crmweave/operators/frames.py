@@ -110,3 +110,9 @@ def spread(frame: DataFrame, /, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes and would give such work to a few tasks.
     """
     return frame.repartition(full_parallelism(frame.sparkSession), *(F.expr(quoted(key)) for key in keys))
+
+
+def spread_small_source(frame: DataFrame, /, *keys: str) -> DataFrame:
+    """``spread`` rows that come from fewer files than there are cores. A large source is parallel already."""
+    is_small = len(frame.inputFiles()) < frame.sparkSession.sparkContext.defaultParallelism
+    return spread(frame, *keys) if is_small else frame

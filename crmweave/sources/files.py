@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from crmweave.functions.sql import literal, one_of
-from crmweave.operators.frames import derive, pick, spread
+from crmweave.operators.frames import derive, pick, spread_small_source
 from crmweave.sources import decoding
 from crmweave.sources.tables import Output
 
@@ -44,9 +44,7 @@ def for_tables(files: DataFrame, table_names: Iterable[str]) -> DataFrame:
 def read_chunks(files: DataFrame) -> DataFrame:
     """Decode landed files by their extension. A damaged file gives one chunk with an ``error``."""
     described = pick(files, "file_id", "target_table", "file_name", "landed_at", "file_bytes", format=FILE_FORMAT)
-    if len(files.inputFiles()) < files.sparkSession.sparkContext.defaultParallelism:
-        described = spread(described, "file_id")
-    return described.mapInArrow(decoding.decode_batches, _CHUNK_SCHEMA)
+    return spread_small_source(described, "file_id").mapInArrow(decoding.decode_batches, _CHUNK_SCHEMA)
 
 
 def stage_files(files: DataFrame, out: Output) -> DataFrame:

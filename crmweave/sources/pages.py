@@ -18,7 +18,7 @@ from crmweave.functions.json_values import (
 from crmweave.functions.sql import case, first_known, first_label, let, literal, one_of, quoted, struct_of
 from crmweave.functions.text import is_empty
 from crmweave.modules import Field, Module
-from crmweave.operators.frames import derive, derive_once, pick
+from crmweave.operators.frames import derive, derive_once, pick, spread_small_source
 from crmweave.sources.layout import Layout
 
 PAGE_SCHEMA = (
@@ -38,7 +38,8 @@ VERSION = ("source_modified_time", *ARRIVAL)
 
 def pages_of(pages: DataFrame, module_names: Sequence[str]) -> DataFrame:
     """The pages of some modules, each once however often it was delivered."""
-    return pages.where(one_of("module_name", module_names)).dropDuplicates(["page_id"])
+    distinct = pages.where(one_of("module_name", module_names)).dropDuplicates(["page_id"])
+    return spread_small_source(distinct, "fetched_at", "page_id")
 
 
 def _record_list(body: str) -> str:

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from crmweave.jobs import catalogue
 from crmweave.modules import MIRROR
+from crmweave.session import concurrently
 from crmweave.sources.tables import CHANGES_ONLY, Tables
 from tests.support.tables import NOW, assert_same_rows, by, read_table
 
@@ -35,13 +36,13 @@ def run_day(spark, base, folder):
 
 
 def test_writing_only_changes_gives_the_same_mirror_as_rewriting_it(spark, awkward, tmp_path):
-    rewritten = run_day(spark, awkward, tmp_path / "whole")
-    spark.conf.set(CHANGES_ONLY, "true")
-    try:
-        layered = run_day(spark, awkward, tmp_path / "changes")
-    finally:
-        spark.conf.unset(CHANGES_ONLY)
-
+    frugal = spark.newSession()
+    frugal.conf.set(CHANGES_ONLY, "true")
+    rewritten, layered = concurrently(
+        spark,
+        lambda: run_day(spark, awkward, tmp_path / "whole"),
+        lambda: run_day(frugal, awkward, tmp_path / "changes"),
+    )
     for table in MIRROR:
         assert_same_rows(layered[table], rewritten[table])
     for table in (*MIRROR, "change_log", "sync_jobs"):

@@ -1,12 +1,14 @@
 """Every job with an exact result, against its SQL statement or its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
 from crmweave.jobs import catalogue
 from crmweave.statements import statement, statement_names
 from tests.brute_force import edits, enrichment, files, matching, names, pages, sync
-from tests.support.tables import Stored, assert_same_rows, rows_of
+from tests.support.tables import Stored, assert_same_rows
 
 JOBS = catalogue()
 WITH_SQL = [name for name in statement_names() if name in JOBS]
@@ -35,25 +37,38 @@ TESTED_ELSEWHERE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data):
+    """The future result of each selected job. On small tables jobs mostly wait, so several run at once."""
+
+    def run(name):
+        return JOBS[name](spark, str(data)).toArrow()
+
+    waiting = (item for item in request.session.items if "results" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in waiting)}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_job_is_checked():
     assert set(JOBS) == {*WITH_SQL, *BRUTE_FORCE, *TESTED_ELSEWHERE}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_agrees_with_sql(spark, data, name):
+def test_job_agrees_with_sql(results, data, name):
     with duckdb.connect() as database:
         for table in data.glob("*.parquet"):
             database.read_parquet(str(table)).create_view(table.stem)
         expected = database.sql(statement(name)).to_arrow_table()
-    result = JOBS[name](spark, str(data))
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+    result = results[name].result()
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_agrees_with_brute_force(spark, data, name):
-    result = JOBS[name](spark, str(data)).drop(*FREE_COLUMNS)
-    columns = result.columns
+def test_job_agrees_with_brute_force(results, data, name):
+    result = results[name].result()
+    columns = [column for column in result.column_names if column not in FREE_COLUMNS]
     expected = [{column: row.get(column) for column in columns} for row in BRUTE_FORCE[name](Stored(data))]
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(result.select(columns).to_pylist(), expected)
     assert expected, "the comparison is empty"
