@@ -1,184 +1,42 @@
-"""Joins on trigram similarity that never compare all texts with each other.
-
-Texts meet in *blocks*, an equi-join key chosen so that similar texts share one. Inside the join,
-a few integer operations discard most pairs; only the rest are compared trigram by trigram.
-
-The exact join blocks on each text's rarest trigrams (prefix filtering: Chaudhuri, Ganti and
-Kaushik, ICDE 2006, with the positional bound of Xiao, Wang, Lin and Yu, WWW 2008). The
-approximate one blocks on MinHash bands (Broder, 1997). Both prune with the bitmap filter of
-Sandes, Teodoro and Melo, Information Systems 2020.
-"""
+"""Joins on trigram similarity: exact within a table, and by MinHash (Broder, 1997) between two."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from crmweave.functions.sql import all_of, array_of, listed, quoted
-from crmweave.functions.trigrams import overlap_share, rounded_similarity, trigrams
-from crmweave.operators.frames import aggregate, derive, derive_once, pick, spread, union_all
-from crmweave.operators.keyed import lookup, top_per_key
-from crmweave.operators.pairing import TILE_ROWS, crowded_blocks, join_blocks, join_tiles
+from crmweave.functions.sql import array_of, listed, quoted
+from crmweave.operators.frames import aggregate, derive, pick, union_all
+from crmweave.operators.keyed import top_per_key
+from crmweave.operators.pairing import TILE_ROWS, join_blocks
+from crmweave.operators.prefix_filter import candidate_pairs
+from crmweave.operators.trigram_sets import (
+    BITMAP,
+    BITMAP_BOUND,
+    BOTH_SIZES,
+    Threshold,
+    token_rows,
+    trigram_sets,
+    verified,
+)
 from crmweave.sources.storage import materialize
 
-# Only this many of the most frequent trigrams are ranked, which bounds the broadcast. All others
-# count as equally rare; the ranking affects speed but never the result.
-RANKED_TRIGRAMS = 200_000
-
-# A crowded block is split by the next shared trigram, until its key has this many of them.
-MAX_BLOCK_DEPTH = 3
-
 # A pair of similarity s shares a band with probability 1 - (1 - s^4)^32: 98.8% at 0.6, 99.98% at 0.7.
 MINHASH_BANDS = 32
 MINHASH_ROWS = 4
 _BANDS_PER_ROW = 8
 
-# A text's trigrams hashed into 256 bits.
-_BITMAP = {
-    f"bits_{word}": f"bit_or(IF(shiftright(mixed, 6) & 3 = {word}, shiftleft(1L, mixed & 63), 0L))" for word in range(4)
-}
-
-# The most that entries ``l`` and ``r`` can share: each differing bit is a trigram that only one has.
-_DIFFERING_BITS = " + ".join(f"bit_count(l.{word} ^ r.{word})" for word in _BITMAP)
-_BOTH_SIZES = "l.size + r.size"
-_BITMAP_BOUND = f"shiftright({_BOTH_SIZES} - ({_DIFFERING_BITS}), 1)"
-
-_ENTRY = ("block", "id", "size", "reach", "last_skipped", *_BITMAP)
-
-
-class _Threshold:
-    """Tests against a similarity threshold in integer arithmetic, so that ties are decided exactly."""
-
-    def __init__(self, threshold: float):
-        if not 0 <= threshold < 1:
-            raise ValueError(f"the threshold must be at least 0 and below 1, not {threshold}")
-        self._top, self._bottom = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def most_shared_in_vain(self, size: str) -> str:
-        """The most trigrams that a text can share with another and still never be similar to it."""
-        return f"CAST({self._top}L * {size} DIV {self._bottom} AS int)"
-
-    def passed_by(self, shared: str, both_sizes: str) -> str:
-        """Whether two texts are similar, given what they share and the sum of their sizes."""
-        return f"({self._top + self._bottom}L * ({shared}) > {self._top}L * ({both_sizes}))"
-
-    def can_be_smaller_side(self) -> str:
-        """Whether an entry's reach is enough for a text that is at least as large as its own."""
-        return self.passed_by("reach", "2 * size")
-
-
-def _trigram_sets(items: DataFrame) -> DataFrame:
-    """Items with a ``text``, numbered and with its trigrams as 64-bit ``tokens``. Writing fixes the numbers."""
-    tokens = f"transform({trigrams('text')}, piece -> xxhash64(piece))"
-    return materialize(derive(spread(items, "text"), id="monotonically_increasing_id()", tokens=tokens))
-
-
-def _token_rows(sets: DataFrame, carried: str) -> DataFrame:
-    """One row per trigram, partitioned so that grouping them by text again needs no shuffle."""
-    tokens = spread(pick(sets, "id", carried, "tokens"), "id").selectExpr("id", carried, "explode(tokens) AS token")
-    return derive(tokens, mixed="hash(token)")
-
-
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each text's bitmap, and its tokens in one order that all texts share: by frequency."""
-    counted = aggregate(sets.selectExpr("explode(tokens) AS token"), ["token"], frequency="count(*)")
-    ranked = counted.orderBy(F.desc("frequency"), "token").limit(RANKED_TRIGRAMS)
-    return materialize(
-        aggregate(
-            _token_rows(sets, "scope").join(F.broadcast(ranked), "token", "left"),
-            ["id"],
-            block="first(xxhash64(scope))",
-            size="CAST(count(*) AS int)",
-            tokens="sort_array(collect_list(struct(frequency, token))).token",
-            **_BITMAP,
-        )
-    )
-
-
-def _extend_blocks(entries: DataFrame, depth: int, threshold: _Threshold) -> DataFrame:
-    """Move entries from blocks of ``depth`` trigrams into those of one more.
-
-    Two texts meet in the block of the first trigrams that they share. Each trigram that an entry
-    skips on the way is thus one that it does not share, which lowers its ``reach``: the most it
-    can share. It goes no further than its reach allows it to be similar to anything. And two
-    entries with the same ``last_skipped`` have met in another block already.
-    """
-    passed = f"size - reach + {depth}"
-    choices = f"slice(tokens, {passed} + 1, reach - {threshold.most_shared_in_vain('size')})"
-    return derive(
-        entries.selectExpr(*_ENTRY, "tokens", f"posexplode({choices}) AS (skipped, token)"),
-        block="xxhash64(block, token)",
-        reach="reach - skipped",
-        last_skipped=f"IF(skipped = 0, last_skipped, tokens[{passed} + skipped - 1])",
-    )
-
-
-def _prefix_blocks(sets: DataFrame, threshold: _Threshold, tile_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Entries that put every similar pair into a common block, and the grids of blocks that stay crowded."""
-    partners = f"IF(min(last_skipped) = max(last_skipped), 0, count_if({threshold.can_be_smaller_side()}))"
-    settled, entries = [], derive(_rarest_first(sets), reach="size", last_skipped="id")
-    for depth in range(1, MAX_BLOCK_DEPTH + 1):
-        entries = _extend_blocks(entries, depth - 1, threshold)
-        grids = crowded_blocks(aggregate(entries, ["block"], left_rows="count(*)", right_rows=partners), tile_rows)
-        if grids is None or depth == MAX_BLOCK_DEPTH:
-            break
-        entries = lookup(entries, grids, ["block"]).where("grid_columns IS DISTINCT FROM 0")
-        # Very short texts can be similar without sharing another trigram, so they also stay.
-        settled.append(entries.where(f"grid_rows IS NULL OR {threshold.most_shared_in_vain('size')} < {depth}"))
-        entries = entries.where("grid_rows IS NOT NULL")
-    return union_all(pick(part, *_ENTRY) for part in [*settled, entries]), grids
-
-
-def _similarity_floors(sets: DataFrame, count: int) -> DataFrame:
-    """Per ``id``, a ``floor`` that at least ``count`` texts reach, judging by its alphabetical neighbours."""
-    ranges = derive(pick(sets, "id", "scope", "text", "tokens").repartitionByRange("text"), part="spark_partition_id()")
-    around = "OVER (PARTITION BY part, scope ORDER BY text, id)"
-    neighbors = array_of(f"{side}(tokens, {step + 1}) {around}" for side in ("lag", "lead") for step in range(count))
-    shares = f"transform(neighbors, other -> {overlap_share('tokens', 'other')})"
-    return materialize(pick(derive(ranges, neighbors=neighbors), "id", floor=f"sort_array({shares})[{count}]"))
-
 
 def _exact_pairs(
     rows: DataFrame, text: str, threshold: float, within: Sequence[str], tile_rows: int, best: int | None = None
 ) -> DataFrame:
     """All similar pairs; with ``best``, at least those that are among that many best of either row."""
-    bar = _Threshold(threshold)
+    bar = Threshold(threshold)
     scope = f"struct({listed(within)})" if within else "0"
-    sets = _trigram_sets(pick(rows, row="struct(*)", scope=scope, text=quoted(text)))
-    entries, grids = _prefix_blocks(sets, bar, tile_rows)
-    most = f"least({_BITMAP_BOUND}, l.reach, r.reach)"
-    promising = [
-        bar.passed_by(most, _BOTH_SIZES),
-        "l.last_skipped <> r.last_skipped",
-        "r.size < l.size OR (r.size = l.size AND r.id < l.id)",
-    ]
-    if best is not None and grids is not None:
-        # Blocks that no splitting thins out hold near copies, nearly all of whose pairs are similar.
-        entries = entries.join(_similarity_floors(sets, best), "id")
-        promising.append(f"{most} / ({_BOTH_SIZES} - {most}) >= least(l.floor, r.floor)")
-    candidates = join_tiles(entries, entries.where(bar.can_be_smaller_side()), grids, all_of(promising))
-    pairs = _verified(candidates, sets, bar).where("l.scope = r.scope")
+    sets = trigram_sets(pick(rows, row="struct(*)", scope=scope, text=quoted(text)))
+    pairs = verified(candidate_pairs(sets, bar, tile_rows, best), sets, bar).where("l.scope = r.scope")
     return pick(pairs, "exact_similarity", "similarity", a="l.row", b="r.row")
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataFrame:
-    """The candidates that are similar, once each, with their rows of ``sets`` as ``l`` and ``r``."""
-    pairs = pick(candidates, l_id="l.id", r_id="r.id").distinct()
-    for side in "lr":
-        pairs = lookup(
-            pairs, pick(sets.drop("text"), **{f"{side}_id": "id", side: "struct(*)"}), [f"{side}_id"], "inner"
-        )
-    counted = derive_once(
-        pairs, shared="size(array_intersect(l.tokens, r.tokens))", both_sizes="size(l.tokens) + size(r.tokens)"
-    )
-    return derive(
-        counted.where(threshold.passed_by("shared", "both_sizes")),
-        exact_similarity="shared / (both_sizes - shared)",
-        similarity=rounded_similarity("shared", "(both_sizes - shared)"),
-    )
-
-
 def similar_pairs(
     rows: DataFrame, text: str, threshold: float, within: Sequence[str] = (), tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -206,7 +64,7 @@ def nearest_neighbors(
 def _minhash_entries(sets: DataFrame) -> DataFrame:
     """One entry per text and band. A row works out only a few bands, to keep the generated code small."""
     first_bands = array_of(map(str, range(0, MINHASH_BANDS, _BANDS_PER_ROW)))
-    tokens = derive(_token_rows(sets, "is_left"), first_band=f"explode({first_bands})")
+    tokens = derive(token_rows(sets, "is_left"), first_band=f"explode({first_bands})")
 
     def block(band: str) -> str:
         minima = (f"min(hash(({band}) * {MINHASH_ROWS} + {row}, mixed))" for row in range(MINHASH_ROWS))
@@ -214,7 +72,7 @@ def _minhash_entries(sets: DataFrame) -> DataFrame:
 
     blocks = array_of(block(f"first_band + {offset}") for offset in range(_BANDS_PER_ROW))
     sketches = aggregate(
-        tokens, ["id", "is_left", "first_band"], size="CAST(count(*) AS int)", blocks=blocks, **_BITMAP
+        tokens, ["id", "is_left", "first_band"], size="CAST(count(*) AS int)", blocks=blocks, **BITMAP
     )
     return derive(materialize(sketches), block="explode(blocks)").drop("blocks", "first_band")
 
@@ -227,13 +85,14 @@ def approximate_matches(
     Every pair is verified, so none is wrong, and texts with the same trigrams are never missed.
     The bands are tuned for thresholds of 0.6 and above; below that, recall falls off.
     """
-    bar = _Threshold(threshold)
+    bar = Threshold(threshold)
     sides = [
         pick(left, a="struct(*)", text=quoted(left_text), is_left="true"),
         pick(right, b="struct(*)", text=quoted(right_text), is_left="false"),
     ]
-    sets = _trigram_sets(union_all(sides))
+    sets = trigram_sets(union_all(sides))
     entries = _minhash_entries(sets)
-    promising = bar.passed_by(_BITMAP_BOUND, _BOTH_SIZES)
+    promising = bar.passed_by(BITMAP_BOUND, BOTH_SIZES)
     candidates = join_blocks(entries.where("is_left"), entries.where("NOT is_left"), promising, tile_rows)
-    return pick(_verified(candidates, sets, bar), "exact_similarity", "similarity", a="l.a", b="r.b")
+    pairs = verified(pick(candidates, l_id="l.id", r_id="r.id"), sets, bar)
+    return pick(pairs, "exact_similarity", "similarity", a="l.a", b="r.b")

@@ -39,7 +39,9 @@ def test_every_similar_pair_is_found_once(spark, threshold, tile_rows):
     assert found == [(a, b, float(similarity)) for a, b, similarity in scored if similarity]
 
 
-@pytest.mark.parametrize(("threshold", "count", "tile_rows"), [("0.6", 3, 4), ("0.3", 1, 8), ("0.5", 5, 16)])
+@pytest.mark.parametrize(
+    ("threshold", "count", "tile_rows"), [("0.6", 3, 4), ("0.3", 1, 8), ("0.5", 5, 16), ("0", 2, 8)]
+)
 def test_nearest_neighbors_among_near_copies(spark, threshold, count, tile_rows):
     names = crowded_names(count)
     found = rows_of(nearest_neighbors(frame(spark, names), "name", float(threshold), count, tile_rows=tile_rows))
