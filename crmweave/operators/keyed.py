@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key's partition over many tasks. It can only do so if both sides come straight out of a
     shuffle and nothing afterwards relies on the join's partitioning, and neither holds next to
     an aggregation on the same key. Joining on the key's hash as well gives the join shuffles of
-    its own, so the split always applies. Hashes also sort faster than texts with a common prefix.
+    its own, so the split is always possible. Hashes also sort faster than texts that start alike.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):

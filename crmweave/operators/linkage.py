@@ -88,7 +88,7 @@ def _blocks(people: DataFrame) -> DataFrame:
 def compare_candidates(outside: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate pairs of an outside ``id`` and a stored ``match_id``, with each field's level of agreement.
 
-    For every combination of fields, an outside row's candidate is the first stored row that
+    For each combination of fields, an outside row's candidate is the first stored row that
     equals it on all of them. So whichever stored row agrees most, a candidate agrees on the same
     fields, and a placeholder that millions of rows share still makes only one.
     """

@@ -44,8 +44,10 @@ def cross_module_duplicates(spark: SparkSession, data: Data) -> DataFrame:
 
     ``company_normalized`` lists only the pairs that plain ``company`` misses.
     """
-    pairs = matching_pairs(*_lead_and_customer_keys(Tables(spark, data)))
-    distinct = pairs.where(f"l.rule <> 'company_normalized' OR {folded('l.company')} <> {folded('r.company')}")
+    leads, customers = (
+        derive(keys, company=folded("company")) for keys in _lead_and_customer_keys(Tables(spark, data))
+    )
+    distinct = matching_pairs(leads, customers).where("l.rule <> 'company_normalized' OR l.company <> r.company")
     return derive(pick(distinct, rule="l.rule", lead_id="l.id", other_id="r.id"), other_table=_OTHER_TABLE)
 
 

@@ -31,6 +31,8 @@ def release(folder: Folder) -> None:
 
 
 def require_released(folder: Folder) -> None:
-    """Refuse the folder of a stopped run, in which only some tables have their next state."""
+    """Refuse a missing folder, or that of a stopped run; jobs would silently read older tables instead."""
+    if "." not in folder:
+        raise FileNotFoundError(f"{folder.path} does not exist")
     if _MANIFEST in folder and _RELEASED not in folder:
         raise RuntimeError(f"{folder.path} holds an unfinished run; run the job in its {_MANIFEST} again")

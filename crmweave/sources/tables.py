@@ -35,6 +35,10 @@ _WHOLE = ".parquet"
 _APPENDED = ".appended.parquet"
 _CHANGED = ".changed.parquet"
 
+# Pulls note on each mirror row what they did to it, and streams also which record it came from.
+# That describes the run and not the table, so later jobs do not see it.
+_RUN_NOTES = ("sync_outcome", "fetched_at", "page_id", "pos")
+
 # Set this to true in the session to make jobs write only the mirror rows that they change.
 CHANGES_ONLY = "spark.crmweave.writeChangesOnly"
 
@@ -74,8 +78,7 @@ class Tables:
             return None
         kinds, layers = zip(*parts)
         table = overlay(layers, ["id"]) if _CHANGED in kinds else union_all(layers)
-        # A pull notes on each row what it did to it. That describes the run and not the table.
-        return table.drop("sync_outcome") if "sync_outcome" in table.columns else table
+        return table.drop(*_RUN_NOTES) if _RUN_NOTES[0] in table.columns else table
 
     def _missing(self, name: str) -> LookupError:
         return LookupError(f"no table {name!r} in {', '.join(f.path for f in self._folders)}")

@@ -78,6 +78,11 @@ def test_the_folder_of_an_unfinished_run_is_not_read(spark, awkward, tmp_path, s
         access.lookup_rows(spark, [awkward, tmp_path])
 
 
+def test_a_mistyped_folder_is_not_skipped(spark, awkward, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        access.lookup_rows(spark, [awkward, tmp_path / "mistyped"])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(LookupError, match="contacts"):
         access.search_rows(spark, tmp_path)
