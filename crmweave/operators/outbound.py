@@ -17,8 +17,8 @@ from crmweave.sources.replies import CALL_ORDER, body_of, parse_replies
 
 IS_UNSENT = "(deleted_at IS NULL AND sync_status IN ('pending', 'modified'))"
 
+# The outcomes in which the remote system took the row.
 ACCEPTED = ("created", "updated")
-REFUSED = ("conflict", "unanswered", "rejected")
 
 # The columns of a mirror row that a push can change.
 SYNC_STATE = ("source_id", "sync_status", "sync_version", "last_sync_at")
