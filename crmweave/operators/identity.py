@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from crmweave.functions.sql import array_of, quoted, struct_of
 from crmweave.operators.frames import aggregate, pick
 from crmweave.operators.keyed import lookup, with_group_measures
-from crmweave.sources.storage import materialize
+from crmweave.sources.storage import discard, materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(previous)
     return edges
 
 

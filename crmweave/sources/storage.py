@@ -5,13 +5,17 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from crmweave.session import is_local
 
 PathLike = str | os.PathLike[str]
 
+# The scratch folder that ``materialize`` made for each frame that it returned.
+_MATERIALIZED: WeakKeyDictionary[DataFrame, "Folder"] = WeakKeyDictionary()
+
 
 class Folder:
     """A folder, reached through the Hadoop file system client of a session."""
@@ -97,6 +101,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     size of the rows, so a later join broadcasts them only if they really are small.
     """
     spark = frame.sparkSession
-    path = Folder.scratch(spark) / "rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = Folder.scratch(spark)
+    frame.write.parquet(folder / "rows")
+    written = spark.read.schema(frame.schema).parquet(folder / "rows")
+    _MATERIALIZED[written] = folder
+    return written
+
+
+def materialize_measured(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Row]:
+    """``materialize`` a frame, and also return some aggregates over all its rows."""
+    written = materialize(frame)
+    return written, written.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items())).first()
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the scratch space of frames that ``materialize`` returned and that nothing will read again."""
+    for frame in frames:
+        folder = _MATERIALIZED.pop(frame)
+        folder._files.delete(folder._entry("."), True)
