@@ -43,6 +43,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def qualified(self) -> str:
+        """The folder's full path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._entry(".")).toString().rstrip("/")
+
     def is_file(self, name: str) -> bool:
         """Whether an entry is a single file rather than a folder."""
         return self._files.getFileStatus(self._entry(name)).isFile()
