@@ -1,22 +1,25 @@
 """Running array code on executors, over batches of rows whose size in bytes is bounded."""
 
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crmweave.session import is_local
+from crmweave.sources.storage import Folder
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
+Derivation = Callable[[pa.RecordBatch], Columns]
 
 # Array code needs some tens of times a batch's size as working memory.
 BATCH_BYTES = 2 << 20
@@ -46,15 +49,15 @@ def map_tasks(frame: DataFrame, work: Callable[[Batches], Iterator[Columns]], sc
     return frame.mapInArrow(run, schema)
 
 
-def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, work: Derivation, schema: str) -> DataFrame:
     """Turn each batch into one new batch."""
     return map_tasks(frame, lambda batches: map(work, batches), schema)
 
 
 def derive_batches(
-    frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], added: str, consumed: tuple[str, ...] = ()
+    frame: DataFrame, start_task: Callable[[], Derivation], added: str, consumed: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the columns that ``work`` computes for each row. The ``consumed`` ones and namesakes are left out."""
+    """Add columns by a function that each task sets up once. The ``consumed`` ones and namesakes are left out."""
     _prepare(frame.sparkSession)
     new = StructType.fromDDL(added)
     gone = {name.lower() for name in (*consumed, *new.names)}
@@ -62,6 +65,7 @@ def derive_batches(
     names, arrow_schema = [field.name for field in kept], to_arrow_schema(new)
 
     def run(batches: Batches) -> Batches:
+        work = start_task()
         for batch in batches:
             computed = pa.RecordBatch.from_pydict(work(batch), arrow_schema)
             yield pa.record_batch([*batch.select(names).columns, *computed.columns], [*names, *arrow_schema.names])
@@ -79,6 +83,22 @@ def file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
 
 
+def share(frame: DataFrame, *partition_by: str) -> str:
+    """Write a frame of any size to shared scratch space, for tasks to stream with ``shared_batches``."""
+    path = f"{Folder.scratch(frame.sparkSession).qualified()}/rows"
+    frame.write.parquet(path, partitionBy=list(partition_by))
+    return path
+
+
+def shared_batches(path: str, rows: int = 1_024) -> Batches:
+    """Within a task, the rows of a shared frame or of one of its partitions; none if that does not exist."""
+    files, folder = file_system(path)
+    for entry in files.get_file_info(FileSelector(folder, allow_not_found=True)):
+        if entry.extension == "parquet":
+            with files.open_input_file(entry.path) as file:
+                yield from pq.ParquetFile(file, buffer_size=BATCH_BYTES).iter_batches(rows, use_threads=False)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -100,6 +120,14 @@ def unnest(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values of a text or binary column without nulls, and the offsets of each value."""
+    wide = column.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def values_of(column: pa.Array) -> list:
     """Texts or bytes as Python objects, much faster than ``to_pylist`` gives them."""
     return column.to_numpy(zero_copy_only=False).tolist()

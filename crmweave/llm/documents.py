@@ -29,6 +29,11 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     return pick(docs, *others, doc_id="CAST(doc_id AS bigint)", text_hash=TEXT_HASH, text=TEXT)
 
 
+def uniform(*seeds: str) -> str:
+    """SQL for a number in [0, 1) that depends only on some values."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(seeds)}), 11) / {literal(2.0**53)})"
+
+
 def lookup_counted(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
     """Join rows to a table of known size: by broadcast if it is small, else so that hot keys are split."""
     if table_rows <= BROADCAST_ROWS:

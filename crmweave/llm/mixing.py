@@ -7,26 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmweave.functions.sql import literal
-from crmweave.llm.documents import TEXT_HASH, lookup_counted
+from crmweave.llm.documents import TEXT_HASH, lookup_counted, uniform
 from crmweave.operators.frames import aggregate, derive, literal_table, pick
 from crmweave.session import full_parallelism
 from crmweave.sources.storage import materialize_measured
 
+Weights = Mapping[str | None, float]
+
 # One task makes at most this many copies of a document.
 COPIES_PER_TASK = 1_024
 
-_ADDED = ("target_weight", "rate", "copy", "shuffle_key")
+_ANNOTATIONS = ("target_weight", "rate", "copy", "shuffle_key")
 
 # A join key under which null is a source like any other.
 _SOURCE_KEY = "coalesce(concat('=', source), '')"
 
 
-def _uniform(*seeds: str) -> str:
-    """A number in [0, 1) that depends only on some values."""
-    return f"shiftrightunsigned(xxhash64({', '.join(seeds)}), 11) / {literal(2.0**53)}"
-
-
-def _weighted_sources(docs: DataFrame, weights: Mapping[str | None, float] | None, power: float, size: str) -> DataFrame:
+def _weighted_sources(docs: DataFrame, weights: Weights | None, power: float, size: str) -> DataFrame:
     """The ``size`` and relative ``weight`` of each source that has both."""
     sized = pick(docs, source_key=_SOURCE_KEY, size=f"greatest(double({size}), 0)")
     sources = aggregate(sized, ["source_key"], size="sum(size)").where("size > 0")
@@ -63,11 +60,12 @@ def _replicate(counted: DataFrame, most: int) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
+    weights: Weights | None = None,
     power: float = 0.5,
     epochs: float = 1.0,
     size: str = "1",
     seed: int = 0,
+    annotate: bool = False,
 ) -> DataFrame:
     """The rows of ``docs``, each repeated so that its ``source`` has its target share, in a random global order.
 
@@ -79,7 +77,7 @@ def mix_sources(
     A document's number of copies is a Poisson variable with its source's ``rate`` as the mean, drawn
     by inverting the distribution at a hash of the seed, id and text. Copies and order are therefore
     the same on every run and any cluster, and repeated rows draw the same number. A null source is
-    a source, and null or empty texts are mixed like any other. All columns are kept;
+    a source, and null or empty texts are mixed like any other. All columns are kept. With ``annotate``,
     ``target_weight``, ``rate``, ``copy`` and ``shuffle_key`` are added, and replace namesakes.
     An empty table gives an empty result.
     """
@@ -96,12 +94,13 @@ def mix_sources(
         standard_rows="coalesce(sum(ceil(size(cdf) / 32)), 0)",
     )
 
-    rows = pick(docs.drop(*_ADDED), row="struct(*)", source_key=_SOURCE_KEY, identity=f"xxhash64(doc_id, {TEXT_HASH})")
-    drawn = derive(rows, draw=_uniform(f"{seed:d}L", "identity"))
+    added = _ANNOTATIONS if annotate else ()
+    rows = pick(docs.drop(*added), row="struct(*)", source_key=_SOURCE_KEY, identity=f"xxhash64(doc_id, {TEXT_HASH})")
+    drawn = derive(rows, draw=uniform(f"{seed:d}L", "identity"))
     joined = lookup_counted(drawn, tables, "source_key", extent.standard_rows)
     copies = _replicate(derive(joined, copies="fewest + size(filter(cdf, below -> below <= draw))"), extent.most)
-    keyed = derive(copies, shuffle_key=_uniform(f"{seed:d}L", "identity", "copy")).selectExpr("row.*", *_ADDED)
+    keyed = derive(copies, shuffle_key=uniform(f"{seed:d}L", "identity", "copy"))
     # The keys are uniform, so equal ranges of them are equal partitions without a sampling pass.
     partitions = full_parallelism(docs.sparkSession)
     ranged = keyed.repartitionById(partitions, F.expr(f"int(shuffle_key * {partitions})"))
-    return ranged.sortWithinPartitions("shuffle_key", "doc_id", "copy")
+    return ranged.sortWithinPartitions("shuffle_key", "identity", "copy").selectExpr("row.*", *added)

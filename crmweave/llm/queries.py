@@ -1,16 +1,59 @@
 """Each operator applied to a whole table of a data folder, with the settings that suit a training corpus."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crmweave.jobs import DEFAULT_AS_OF
+from crmweave.llm.cotraining import classify_quality
+from crmweave.llm.encoding import decode_documents, encode_documents
+from crmweave.llm.lattice import UnigramModel
+from crmweave.llm.likelihood import score_documents
 from crmweave.llm.mixing import mix_sources
+from crmweave.llm.near_duplicates import near_duplicate_groups
 from crmweave.llm.quality_rules import apply_quality_rules
+from crmweave.llm.search import build_index, search
+from crmweave.llm.token_counts import count_tokens
 from crmweave.llm.warc_reader import read_archives
 from crmweave.llm.warc_writer import write_archives
-from crmweave.operators.frames import pick
-from crmweave.sources.storage import Folder
+from crmweave.operators.frames import pick, spread_small_source
+from crmweave.sources.storage import Folder, PathLike
 from crmweave.sources.tables import Data, Tables
 
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_BPE_FILE = "piece_bpe_32k.model"
+
+CONTEXT_TOKENS = 4_096
+
+
+def tokenizer_file(name: str, folder: PathLike | None = None) -> Path:
+    """A tokenizer's file in a folder, by default the one that the variable TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def documents(spark: SparkSession, data: Data) -> DataFrame:
+    """The table of documents, spread over the cores if it has too few files to keep them busy."""
+    return spread_small_source(Tables(spark, data)["documents"], "doc_id")
+
+
+def token_digests(spark: SparkSession, data: Data, tokenizers: PathLike | None = None) -> DataFrame:
+    """Encode and decode every document, and give the number of tokens and digests of the ids and the text."""
+    tokenizer = tokenizer_file(BYTE_BPE_FILE, tokenizers)
+    decoded = decode_documents(encode_documents(pick(documents(spark, data), "doc_id", "text"), tokenizer), tokenizer)
+    return pick(decoded, "doc_id", "n_tokens", ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(text, 256)")
+
+
+def document_likelihoods(spark: SparkSession, data: Data, tokenizers: PathLike | None = None) -> DataFrame:
+    """Every document's probability under a subword model and a word model, both fitted on nine in ten."""
+    vocabulary = UnigramModel.from_sentencepiece(tokenizer_file(PIECE_BPE_FILE, tokenizers))
+    return score_documents(documents(spark, data), vocabulary).drop("text_hash")
+
+
+def quality_scores(spark: SparkSession, data: Data) -> DataFrame:
+    """Every document's chance of being good, learned from the labelled ones, and whether it is kept."""
+    return classify_quality(documents(spark, data), Tables(spark, data)["labels"]).drop("text_hash")
+
 
 def archived_pages(spark: SparkSession, data: Data) -> DataFrame:
     """Archive all pages in scratch space, and list what reading the archives back finds for each."""
@@ -20,11 +63,27 @@ def archived_pages(spark: SparkSession, data: Data) -> DataFrame:
 
 def source_mix(spark: SparkSession, data: Data) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its number of documents."""
-    return mix_sources(Tables(spark, data)["documents"])
+    return mix_sources(Tables(spark, data)["documents"], annotate=True)
+
+
+def document_token_counts(spark: SparkSession, data: Data, tokenizers: PathLike | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a model's context."""
+    counts = count_tokens(documents(spark, data), tokenizer_file(PIECE_BPE_FILE, tokenizers))
+    return pick(counts, "doc_id", "n_bytes", "n_tokens", over_limit=f"n_tokens > {CONTEXT_TOKENS}")
+
+
+def similar_documents(spark: SparkSession, data: Data) -> DataFrame:
+    """The ten best BM25 hits among all documents for the whole text of every twentieth one."""
+    docs = Tables(spark, data)["documents"]
+    return search(build_index(docs, cluster_by=["lang"]), pick(docs.where("doc_id % 20 = 0"), "text", query_id="doc_id"))
+
+
+def duplicate_components(spark: SparkSession, data: Data) -> DataFrame:
+    """Every document's group of near duplicates by pairs of words, and whether it is the one to keep."""
+    return near_duplicate_groups(documents(spark, data), shingle_words=2).drop("text_hash")
 
 
 def quality_verdicts(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's statistics, and whether it passes the base rules and is no outlier of its source."""
-    verdicts = apply_quality_rules(Tables(spark, data)["documents"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return pick(verdicts, "doc_id", *counts, "base_failed", "kept", "distance")
+    return pick(apply_quality_rules(documents(spark, data)), "doc_id", *counts, "base_failed", "kept", "distance")
