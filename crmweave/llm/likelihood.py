@@ -134,7 +134,8 @@ def score_documents(
     model = _fit(counts, training.ends, vocabulary, rounds, prior_weight)
 
     def base_score(count: str) -> str:
-        return f"log10(({count} + {literal(SMOOTHING)}) / {literal(training.tokens + SMOOTHING * (training.kinds + 1))})"
+        total = training.tokens + SMOOTHING * (training.kinds + 1)
+        return f"log10(({count} + {literal(SMOOTHING)}) / {literal(total)})"
 
     def score_words(batch: pa.RecordBatch) -> Columns:
         return {"score": Lattice(model, batch["word"]).log_likelihoods() / math.log(10)}

@@ -75,7 +75,8 @@ def document_token_counts(spark: SparkSession, data: Data, tokenizers: PathLike
 def similar_documents(spark: SparkSession, data: Data) -> DataFrame:
     """The ten best BM25 hits among all documents for the whole text of every twentieth one."""
     docs = Tables(spark, data)["documents"]
-    return search(build_index(docs, cluster_by=["lang"]), pick(docs.where("doc_id % 20 = 0"), "text", query_id="doc_id"))
+    asked = pick(docs.where("doc_id % 20 = 0"), "text", query_id="doc_id")
+    return search(build_index(docs, cluster_by=["lang"]), asked)
 
 
 def duplicate_components(spark: SparkSession, data: Data) -> DataFrame:

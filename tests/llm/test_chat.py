@@ -18,8 +18,10 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
     rows = [(1, number, *turn) for number, turn in enumerate([*turns, ("user", "Bye")])]
     first, second, rest = expand_examples(spark.createDataFrame(rows[::-1], SCHEMA)).orderBy("n_turns").collect()
     assert first.text == "".join(f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>" for role, text in turns[:3])
-    assert second.text == first.text + r"<|im_start|>user<|im_sep|><\/s><|im_end|><|im_start|>assistant<|im_sep|>No<|im_end|>"
-    assert [(row.text[row.loss_start : row.loss_end], row.trainable, row.is_whole) for row in (first, second, rest)] == [
+    added = r"<|im_start|>user<|im_sep|><\/s><|im_end|><|im_start|>assistant<|im_sep|>No<|im_end|>"
+    assert second.text == first.text + added
+    examples = (first, second, rest)
+    assert [(row.text[row.loss_start : row.loss_end], row.trainable, row.is_whole) for row in examples] == [
         ("Yes 😀", True, False),
         ("No", True, False),
         ("", False, True),
@@ -35,14 +37,16 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
         return None if draw.random() < 0.1 else "".join(draw.choices(fragments, k=draw.randrange(6)))
 
     roles = ["user", "assistant", "assistant", None, template.turn_end, "\\"]
-    rows = [(draw.choice([None, *range(40)]), draw.choice([None, *range(6)]), draw.choice(roles), said()) for _ in range(300)]
+    pools = ([None, *range(40)], [None, *range(6)], roles)
+    rows = [(*map(draw.choice, pools), said()) for _ in range(300)]
     rows += [*rows[:20], (50, 0, "assistant", "long " * 200_000), (51, 0, "user", "unanswered")]
     turns = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS n_turns", "2 AS reach", "3 AS whole")
     audited = {row.conv_id: row for row in audit_examples(expand_examples(turns, template), template).collect()}
 
     assert set(audited) == {row[0] for row in rows}
     for key, result in audited.items():
-        own = sorted((turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows if conv == key)
+        spoken = (row[1:] for row in rows if row[0] == key)
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in spoken)
         replies = [text for *_, role, text in own if role == "assistant"]
         assert (result.n_turns, result.n_examples, result.loss_chars) == (len(own), len(replies), len("".join(replies)))
         assert result.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for *_, role, text in own))

@@ -29,13 +29,15 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, stop
     tokens = corpus_pipeline.run(spark, data, tmp_path / "run")
     assert all(file.exists() for file in finished)
 
-    ruled, classified, unique, mixed = (pq.read_table(tmp_path / f"run/{n}.parquet") for n, _ in corpus_pipeline.STAGES[:4])
+    results = (pq.read_table(tmp_path / f"run/{name}.parquet") for name, _ in corpus_pipeline.STAGES)
+    ruled, classified, unique, mixed, _ = results
     assert all(table.column_names == SCHEMA.names for table in (ruled, classified, unique, mixed))
     assert sorted(ruled["doc_id"].to_pylist()) == list(range(142))
     assert sorted(classified["doc_id"].to_pylist()) == [*range(100), 140, 141]
     assert sorted(unique["doc_id"].to_pylist()) == list(range(100))
     decoded = decode_documents(tokens, tokenizer_file(BYTE_BPE_FILE)).collect()
-    assert sorted((row.doc_id, row.text) for row in decoded) == sorted((key, clean[key]) for key in mixed["doc_id"].to_pylist())
+    expected = [(key, clean[key]) for key in mixed["doc_id"].to_pylist()]
+    assert sorted((row.doc_id, row.text) for row in decoded) == sorted(expected)
     assert len({row.doc_id for row in decoded}) < len(decoded)
 
 

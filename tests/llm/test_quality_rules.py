@@ -24,7 +24,8 @@ def test_base_rules_agree_with_sql(spark):
     draw = random.Random(0)
     babble = [" ".join(draw.choices("abcdefg\n"[seed % 6 :], k=seed)) for seed in range(120)]
     texts = [*ODD_TEXTS, prose(0, 30_000), "same " * 30_000, prose(1, 49), prose(1, 50), *babble]
-    rows, expected = by_id(apply_quality_rules(frame_of(spark, texts))), by_sql("text_statistics", documents=table_of(texts))
+    rows = by_id(apply_quality_rules(frame_of(spark, texts)))
+    expected = by_sql("text_statistics", documents=table_of(texts))
     assert {key: {name: rows[key][name] for name in row} for key, row in expected.items()} == expected
     assert not any(row["kept"] and row["base_failed"] for row in rows.values())
 
@@ -60,7 +61,8 @@ def test_a_third_of_outliers_does_not_bend_the_fit(spark, monkeypatch, broadcast
     limit = chi_square_quantile(0.999, 2)
     assert limit == pytest.approx(13.8155, abs=1e-3)
     assert (distances[:4_000] > limit).mean() < 0.005 and (distances[4_000:] > limit).all()
-    assert np.corrcoef(distances[:4_000], (points @ np.linalg.inv(covariance) * points).sum(axis=1)[:4_000])[0, 1] > 0.98
+    true_distances = (points @ np.linalg.inv(covariance) * points).sum(axis=1)
+    assert np.corrcoef(distances[:4_000], true_distances[:4_000])[0, 1] > 0.98
 
 
 def test_empty_table(spark):

@@ -18,8 +18,8 @@ LIBRARY = SentencePieceProcessor(model_file=str(FILE))
 OWN = transducer.CountingTransducer(FILE.read_bytes())
 PIECES = sorted(transducer.scored_pieces(LIBRARY))
 
-FRAGMENTS = st.sampled_from(["a", "aa", "th", "e", " ", " " * 7, "▁", "\n", "\r", "-", "=", ");", "😀"]) | st.text(max_size=2)
-CHUNKS = st.lists(FRAGMENTS, min_size=1).map("".join).filter(bool)
+FRAGMENTS = ["a", "aa", "th", "e", " ", " " * 7, "▁", "\n", "\r", "-", "=", ");", "😀"]
+CHUNKS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), min_size=1).map("".join).filter(bool)
 
 
 def test_any_run_of_pieces_is_counted_as_in_the_library():
