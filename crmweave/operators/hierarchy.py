@@ -1,33 +1,40 @@
 """Trees given as parent links: each node's root, its depth, and sums over its descendants."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from crmweave.operators.frames import aggregate, derive, pick, union_all
-from crmweave.operators.keyed import lookup
-from crmweave.sources.storage import materialize
+from crmweave.operators.frames import aggregate, pick, union_all
+from crmweave.operators.keyed import salted_lookup
+from crmweave.session import concurrently
+from crmweave.sources.storage import discard, materialize, materialize_measured
 
 
-def _double_spans(spans: DataFrame, summed: Sequence[str]) -> DataFrame:
-    """Join each node's span of ancestors with the span that starts where it ends."""
+def _totals(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """One row per ``id``: its span, if it has one among the rows, and all that they add to its sums."""
+    sums = {name: f"try_cast(sum({name}) AS {kind})" for name, kind in types.items()}
+    return aggregate(rows, ["id"], **{name: f"max({name})" for name in ("root_id", "depth", "next_id")}, **sums)
+
+
+def _double_spans(spans: DataFrame, settled: Sequence[DataFrame], types: Mapping[str, str]) -> DataFrame:
+    """Join the span of ancestors of each node that still climbs with the span that starts where it ends."""
     climbing = spans.where("next_id IS NOT NULL")
-    upper = pick(spans, next_id="id", upper="struct(root_id, depth, next_id)")
-    extended = derive(
-        lookup(climbing, upper, ["next_id"], "inner"),
+    known = union_all([spans, *settled]).where("depth IS NOT NULL")
+    upper = pick(known, next_id="id", upper="struct(root_id, depth, next_id)")
+    extended = pick(
+        salted_lookup(climbing, upper, ["next_id"], "id", "inner"),
+        "id",
+        *types,
         root_id="upper.root_id",
         depth="depth + upper.depth",
         next_id="upper.next_id",
     )
-    doubled = union_all([spans.where("next_id IS NULL"), extended.drop("upper")])
-    if not summed:
-        return doubled
-    # A node's sums cover as many levels down as its span does up. The nodes whose spans end at
-    # it cover the same number of levels below those.
-    lower = aggregate(climbing, ["next_id"], **{f"lower_{name}": f"sum({name})" for name in summed})
-    types = dict(spans.dtypes)
-    totals = {name: f"try_cast({name} + coalesce(lower_{name}, 0) AS {types[name]})" for name in summed}
-    return pick(derive(doubled.join(lower.withColumnRenamed("next_id", "id"), "id", "left"), **totals), *spans.columns)
+    if not types:
+        return extended
+    # A node's sums cover as many levels down as its span does up. The nodes whose spans end at it
+    # cover the same number of levels below those. For a settled node they make a row without a span.
+    return _totals(union_all([extended, pick(climbing, *types, id="next_id")]), types)
 
 
 def climb(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
@@ -37,12 +44,22 @@ def climb(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     depth 1. Nodes in or below a ring reach no root, and all their results are null.
 
     Every pass doubles the distance covered (pointer jumping), so a tree of depth d takes log d
-    passes, and no pass holds more than one row per node. Once a pass brings no further node to
+    passes. A node that has reached its root is set aside and not written again, and the many
+    nodes that point at one ancestor are salted over tasks. Once a pass brings no further node to
     a root, only ring-bound nodes are left.
     """
-    spans = materialize(pick(nodes, "id", *summed, root_id="id", depth="1L", next_id="parent_id"))
-    before, climbing = None, spans.where("next_id IS NOT NULL").count()
+    types = {name: dict(nodes.dtypes)[name] for name in summed}
+    write = partial(materialize_measured, climbing="count(next_id)")
+    spans, (climbing,) = write(pick(nodes, "id", *summed, root_id="id", depth="1L", next_id="parent_id"))
+    settled, before = [], None
     while climbing not in (0, before):
-        spans = materialize(_double_spans(spans, summed))
-        before, climbing = climbing, spans.where("next_id IS NOT NULL").count()
-    return pick(spans, "id", **{name: f"IF(next_id IS NULL, {name}, NULL)" for name in ("root_id", "depth", *summed)})
+        previous, before = spans, climbing
+        (spans, (climbing,)), arrived = concurrently(
+            nodes.sparkSession,
+            partial(write, _double_spans(previous, settled, types)),
+            partial(materialize, previous.where("next_id IS NULL")),
+        )
+        settled.append(arrived)
+        discard(previous)
+    placed = _totals(union_all([spans, *settled]), types) if summed else union_all([spans, *settled])
+    return pick(placed, "id", **{name: f"IF(next_id IS NULL, {name}, NULL)" for name in ("root_id", "depth", *summed)})

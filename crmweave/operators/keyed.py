@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmweave.functions.sql import any_of, listed, quoted
+from crmweave.functions.sql import any_of, listed, one_of, quoted
 from crmweave.operators.frames import aggregate, derive, pick
 from crmweave.sources.storage import materialize
 
@@ -14,6 +14,9 @@ ID_LANES = 16_384
 
 # A group notes its salts in the bits of one number.
 _SALTS = 64
+_SALTS_USED = "bit_or(shiftleft(1L, _salt))"
+
+_MAX_FILTER_VALUES = 1_000
 
 
 def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,6 +43,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return routed.join(_with_key_hash(table, keys), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
+    return derive(rows, _salt=f"pmod(hash({quoted(salt_by)}), {_SALTS})")
+
+
+def _join_salted(salted: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    copies = derive(table, _salt=f"explode(sequence(0, {_SALTS - 1}))").where("getbit(_salts, _salt) = 1")
+    return lookup(salted, copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_measures(
     rows: DataFrame, keys: Sequence[str], salt_by: str, having: str = "true", how: str = "inner", **measures: str
 ) -> DataFrame:
@@ -48,10 +60,29 @@ def with_group_measures(
     A window would sort a hot key in one task. Instead rows are salted by a column that varies
     within a group, and a group's measures are copied once for each salt that its rows have.
     """
-    salted = derive(rows, _salt=f"pmod(hash({quoted(salt_by)}), {_SALTS})")
-    groups = aggregate(salted, keys, **measures, _salts="bit_or(shiftleft(1L, _salt))").where(having)
-    copies = derive(groups, _salt=f"explode(sequence(0, {_SALTS - 1}))").where("getbit(_salts, _salt) = 1")
-    return lookup(salted, copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted = _salted(rows, salt_by)
+    return _join_salted(salted, aggregate(salted, keys, **measures, _salts=_SALTS_USED).where(having), keys, how)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left") -> DataFrame:
+    """A ``lookup`` that splits a hot key itself, at the price of reading the keys of ``rows`` twice.
+
+    It suits narrow rows, whose hot partitions compress too well for adaptive execution to notice them.
+    """
+    salted = _salted(rows, salt_by)
+    return _join_salted(salted, table.join(aggregate(salted, keys, _salts=_SALTS_USED), list(keys)), keys, how)
+
+
+def narrowed_to(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of a large table whose value of a text or number column occurs in ``wanted``.
+
+    A few values become a filter, by which the scan skips partitions and pages. More need a join.
+    """
+    values = pick(wanted, column).dropna().distinct()
+    first = values.take(_MAX_FILTER_VALUES + 1)
+    if len(first) > _MAX_FILTER_VALUES:
+        return pick(lookup(table, values, [column], "left_semi"), *table.columns)
+    return table.where(one_of(quoted(column), (value for (value,) in first)))
 
 
 def flag_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.jobs import job
 from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.hierarchy import climb
-from crmweave.operators.keyed import lookup, with_group_measures
+from crmweave.operators.keyed import lookup, salted_lookup, with_group_measures
 from crmweave.operators.visits import current_visits
 from crmweave.sources.tables import Data, Tables
 
@@ -23,7 +23,7 @@ def _owners(accounts: DataFrame) -> DataFrame:
 
 def _parent_links(accounts: DataFrame) -> DataFrame:
     parents = _owners(accounts).toDF("parent_account_id", "parent_id")
-    return lookup(pick(accounts, "id", "parent_account_id"), parents, ["parent_account_id"])
+    return salted_lookup(pick(accounts, "id", "parent_account_id"), parents, ["parent_account_id"], "id")
 
 
 @job
