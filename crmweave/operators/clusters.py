@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from crmweave.functions import names
 from crmweave.functions.sql import first_label
 from crmweave.functions.text import fully_folded, spaced, without_outer_white_space
-from crmweave.operators.frames import aggregate, derive, pick
+from crmweave.operators.frames import aggregate, derive, derive_once, pick
 from crmweave.operators.keyed import lookup, top_per_key, with_group_measures
 from crmweave.sources.storage import materialize
 
@@ -22,11 +22,15 @@ MIN_SHARED_TOKENS = 2
 _FOLDS_DIFFER = "min(least_fold) <> max(greatest_fold)"
 
 
-def _spellings_per_key(records: DataFrame, spelling: list[str], name: str, key: str) -> DataFrame:
-    """One row per table and non-empty ``form``. The key is computed once per distinct spelling."""
+def _spellings(records: DataFrame, spelling: list[str], key: str) -> DataFrame:
+    """One row per table and distinct spelling whose key, its ``form``, is not empty. Only these are standardised."""
     entries = aggregate(records, ["table_name", *spelling], records="count(*)", first_id="min(id)")
+    return derive_once(entries, form=key).where("form <> ''")
+
+
+def _per_form(spellings: DataFrame, name: str) -> DataFrame:
     return aggregate(
-        derive(entries, form=key, fold=fully_folded(name)).where("form <> ''"),
+        derive(spellings, fold=fully_folded(name)),
         ["form", "table_name"],
         records="sum(records)",
         names="count(*)",
@@ -67,8 +71,8 @@ def company_clusters(records: DataFrame) -> DataFrame:
     ``suffix_stripped`` ignores legal forms and fillers, ``canonical_reorder`` also word order,
     and ``phonetic_match`` allows for differently spelled words. Nothing is transitive.
     """
-    stripped = names.stripped_company("name")
-    forms = _spellings_per_key(records, ["name"], "name", stripped)
+    spellings = _spellings(records, ["name"], names.stripped_company("name"))
+    forms = _per_form(spellings, "name")
     forms = _with_written_tiers(materialize(derive(forms, canonical=names.order_free("split(form, ' ')"))))
     phonetic = f"IF(tier IS NULL AND contains(form, ' '), {names.phonetic_key('form')}, NULL)"
     claimed = _with_sound_tier(materialize(derive(forms, phonetic=phonetic))).where("tier IS NOT NULL")
@@ -79,16 +83,19 @@ def company_clusters(records: DataFrame) -> DataFrame:
     sizes = {"cluster_records": "sum(records)", "cluster_names": "sum(names)", "first_id": "min(lowest_id)"}
     counted = pick(claimed, *cluster, "form", "records", "names", lowest_id="first_id")
     clustered = with_group_measures(counted, cluster, "form", "cluster_names > 1", **sizes)
-    members = lookup(derive(records, form=stripped), clustered, ["form", "table_name"], "inner")
-    return pick(members, *CLUSTER_COLUMNS, "id", "name")
+    dictionary = lookup(pick(spellings, "table_name", "name", "form"), clustered, ["form", "table_name"], "inner")
+    return pick(lookup(records, dictionary, ["name", "table_name"], "inner"), *CLUSTER_COLUMNS, "id", "name")
 
 
 def person_clusters(records: DataFrame) -> DataFrame:
     """Cluster records whose ``first_name`` and ``last_name`` differ in titles, punctuation or order."""
-    spelling = ["first_name", "last_name"]
-    name, canonical = without_outer_white_space(spaced(*spelling)), names.canonical_person(*spelling)
+    # As a struct, a spelling with a null part is still a key that joins.
+    records = derive(records, spelling="struct(first_name, last_name)")
+    parts = ("spelling.first_name", "spelling.last_name")
+    name = without_outer_white_space(spaced(*parts))
+    spellings = _spellings(records, ["spelling"], names.canonical_person(*parts))
     clusters = pick(
-        _spellings_per_key(records, spelling, name, canonical).where("least_fold <> greatest_fold"),
+        _per_form(spellings, name).where("least_fold <> greatest_fold"),
         "table_name",
         "first_id",
         tier="'normalized_person'",
@@ -96,8 +103,10 @@ def person_clusters(records: DataFrame) -> DataFrame:
         cluster_records="records",
         cluster_names="names",
     )
-    named = pick(records, "table_name", "id", name=name, cluster_key=canonical)
-    return pick(lookup(named, clusters, ["table_name", "cluster_key"], "inner"), *CLUSTER_COLUMNS, "id", "name")
+    named = pick(spellings, "table_name", "spelling", name=name, cluster_key="form")
+    dictionary = lookup(named, clusters, ["table_name", "cluster_key"], "inner")
+    members = lookup(pick(records, "table_name", "id", "spelling"), dictionary, ["table_name", "spelling"], "inner")
+    return pick(members, *CLUSTER_COLUMNS, "id", "name")
 
 
 def largest_clusters(members: DataFrame, count: int, variants: int) -> DataFrame:

@@ -58,8 +58,12 @@ def join_tiles(left: DataFrame, right: DataFrame, grids: DataFrame | None, condi
     return left.alias("l").join(right.alias("r"), F.expr(f"{same_tile} AND {condition}"))
 
 
+def block_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The numbers of ``left_rows`` and ``right_rows`` in each ``block`` of two frames."""
+    sides = pick(left, "block", is_left="true").unionByName(pick(right, "block", is_left="false"))
+    return aggregate(sides, ["block"], left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)")
+
+
 def join_blocks(left: DataFrame, right: DataFrame, condition: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Measure the blocks of two frames with ``block`` and ``id`` columns, and join them in tiles."""
-    sides = pick(left, "block", is_left="true").unionByName(pick(right, "block", is_left="false"))
-    sizes = aggregate(sides, ["block"], left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)")
-    return join_tiles(left, right, crowded_blocks(sizes, tile_rows), condition)
+    return join_tiles(left, right, crowded_blocks(block_sizes(left, right), tile_rows), condition)

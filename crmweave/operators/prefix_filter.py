@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from crmweave.functions.sql import all_of, array_of
 from crmweave.functions.trigrams import overlap_share
 from crmweave.operators.frames import aggregate, derive, pick, union_all
-from crmweave.operators.keyed import lookup
-from crmweave.operators.pairing import crowded_blocks, join_blocks, join_tiles
+from crmweave.operators.keyed import lookup, top_per_key
+from crmweave.operators.pairing import block_sizes, crowded_blocks, join_blocks, join_tiles
 from crmweave.operators.trigram_sets import BITMAP, BITMAP_BOUND, BOTH_SIZES, Threshold, token_rows
-from crmweave.sources.storage import materialize
+from crmweave.sources.storage import materialize, materialize_measured
 
 # Only this many of the most frequent trigrams are ranked, which bounds the broadcast. All others
 # count as equally rare; the ranking affects speed but never the result.
@@ -58,27 +58,25 @@ def _extend_blocks(entries: DataFrame, depth: int, threshold: Threshold) -> Data
     passed = f"size - reach + {depth}"
     choices = f"slice(tokens, {passed} + 1, reach - {threshold.most_shared_in_vain('size')})"
     return derive(
-        entries.selectExpr(*_ENTRY, "tokens", f"posexplode({choices}) AS (skipped, token)"),
+        entries.selectExpr("*", f"posexplode({choices}) AS (skipped, token)"),
         block="xxhash64(block, token)",
         reach="reach - skipped",
         last_skipped=f"IF(skipped = 0, last_skipped, tokens[{passed} + skipped - 1])",
-    )
+    ).drop("skipped", "token")
 
 
-def _prefix_blocks(sets: DataFrame, threshold: Threshold, tile_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Entries that put every similar pair into a common block, and the grids of blocks that stay crowded."""
+def _crowded(entries: DataFrame, threshold: Threshold, tile_rows: int) -> DataFrame | None:
     partners = f"IF(min(last_skipped) = max(last_skipped), 0, count_if({threshold.can_be_smaller_side()}))"
-    settled, entries = [], derive(_rarest_first(sets), reach="size", last_skipped="id")
-    for depth in range(1, MAX_BLOCK_DEPTH + 1):
-        entries = _extend_blocks(entries, depth - 1, threshold)
-        grids = crowded_blocks(aggregate(entries, ["block"], left_rows="count(*)", right_rows=partners), tile_rows)
-        if grids is None or depth == MAX_BLOCK_DEPTH:
-            break
-        entries = lookup(entries, grids, ["block"]).where("grid_columns IS DISTINCT FROM 0")
-        # Very short texts can be similar without sharing another trigram, so they also stay.
-        settled.append(entries.where(f"grid_rows IS NULL OR {threshold.most_shared_in_vain('size')} < {depth}"))
-        entries = entries.where("grid_rows IS NOT NULL")
-    return union_all(pick(part, *_ENTRY) for part in [*settled, entries]), grids
+    return crowded_blocks(aggregate(entries, ["block"], left_rows="count(*)", right_rows=partners), tile_rows)
+
+
+def _split(entries: DataFrame, grids: DataFrame, depth: int, threshold: Threshold) -> tuple[DataFrame, DataFrame]:
+    """The entries that stay in their blocks, and those of the crowded blocks in blocks of one more trigram."""
+    marked = lookup(entries, grids, ["block"]).where("grid_columns IS DISTINCT FROM 0")
+    # Very short texts can be similar without sharing another trigram, so they also stay.
+    staying = marked.where(f"grid_rows IS NULL OR {threshold.most_shared_in_vain('size')} < {depth}")
+    moving = pick(marked.where("grid_rows IS NOT NULL"), *entries.columns)
+    return pick(staying, *entries.columns), _extend_blocks(moving, depth, threshold)
 
 
 def _similarity_floors(sets: DataFrame, count: int) -> DataFrame:
@@ -94,35 +92,62 @@ def _promising(threshold: Threshold, *further: str) -> str:
     return all_of([threshold.passed_by(_MOST_SHARED, BOTH_SIZES), "l.last_skipped <> r.last_skipped", *further])
 
 
-def _all_candidates(entries: DataFrame, grids: DataFrame | None, threshold: Threshold) -> DataFrame:
-    """Pairs of entries that include every similar pair."""
+def _all_candidates(entries: DataFrame, grids: DataFrame | None, threshold: Threshold, tile_rows: int) -> DataFrame:
+    """Pairs of entries that include every similar pair. Blocks that stay crowded after splitting are tiled."""
+    settled = []
+    while grids is not None and len(settled) + 1 < MAX_BLOCK_DEPTH:
+        staying, entries = _split(entries, grids, len(settled) + 1, threshold)
+        settled.append(staying)
+        grids = _crowded(entries, threshold, tile_rows)
+    entries = pick(union_all([*settled, entries]), *_ENTRY)
     smaller = entries.where(threshold.can_be_smaller_side())
     return join_tiles(entries, smaller, grids, _promising(threshold, _RIGHT_IS_SMALLER))
 
 
-def _best_candidates(
-    entries: DataFrame, grids: DataFrame, floors: DataFrame, threshold: Threshold, tile_rows: int
-) -> DataFrame:
+def _best_candidates(entries: DataFrame, grids: DataFrame, threshold: Threshold, tile_rows: int) -> DataFrame:
     """Pairs of entries that include every similar pair that reaches the ``floor`` of one of its texts.
 
-    A block that no splitting thins out holds near copies, nearly all of whose pairs are similar.
-    But most have closer partners elsewhere, which only a shorter text could beat. So such a
-    block is split by size, and each entry looks only at the sizes that could reach its floor.
+    Near copies crowd the blocks of their common part, and nearly all their pairs are similar. But
+    most have closer partners under rarer trigrams, which only a shorter text could beat. So a
+    crowded block is split by size first, and an entry seeks only the sizes that could reach its
+    floor. Further trigrams split just those blocks in which many still seek and many are sought.
     """
-    marked = lookup(entries.join(floors, "id"), grids, ["block"]).where("grid_columns IS DISTINCT FROM 0")
-    entries = materialize(pick(marked, *_ENTRY, "floor", crowded="grid_rows IS NOT NULL"))
-    largest = entries.selectExpr("coalesce(max(size), 0)").first()[0]
+    marked = lookup(entries, grids, ["block"]).where("grid_columns IS DISTINCT FROM 0")
+    entries, (largest,) = materialize_measured(
+        pick(marked, *entries.columns, crowded="grid_rows IS NOT NULL"), largest="coalesce(max(size), 0)"
+    )
     longest = f"least({largest}, floor(reach - size + try_divide(reach, greatest(floor, {threshold.value})) + 1e-6))"
-    sizes = f"filter(sequence(0, greatest({longest}, 0)), other -> other > {threshold.most_shared_in_vain('size')})"
-    sought = f"IF(crowded, {sizes}, array(0))"
-    left = derive(derive(entries, sought=f"explode({sought})"), block="xxhash64(block, CAST(sought AS int))")
-    right = derive(
+    shortest = f"greatest({threshold.most_shared_in_vain('size')} + 1, ceil(floor * size - 1e-6))"
+    sizes = f"IF({shortest} <= {longest}, sequence(int({shortest}), int({longest})), array())"
+    seekers = derive(entries, sought=f"explode(IF(crowded, {sizes}, array(0)))")
+    seekers = derive(seekers, block="xxhash64(block, sought)")
+    targets = derive(
         entries.where(f"crowded OR {threshold.can_be_smaller_side()}"), block="xxhash64(block, IF(crowded, size, 0))"
     )
-    reaches_floor = f"{_MOST_SHARED} / ({BOTH_SIZES} - {_MOST_SHARED}) >= least(l.floor, r.floor)"
-    return join_blocks(
-        left, right, _promising(threshold, f"l.crowded OR {_RIGHT_IS_SMALLER}", reaches_floor), tile_rows
-    )
+    left, right = [], []
+    for depth in range(1, MAX_BLOCK_DEPTH):
+        counted = block_sizes(seekers.where("crowded"), targets.where("crowded"))
+        dense = crowded_blocks(counted.where(f"least(left_rows, right_rows) > {tile_rows:d}"), tile_rows)
+        if dense is None:
+            break
+        (seeking, seekers), (sought, targets) = (_split(side, dense, depth, threshold) for side in (seekers, targets))
+        left, right, seekers = [*left, seeking], [*right, sought], seekers.where(f"sought <= {longest}")
+    floor = "IF(l.crowded, l.floor, least(l.floor, r.floor))"
+    reaches_floor = f"{_MOST_SHARED} / ({BOTH_SIZES} - {_MOST_SHARED}) >= {floor}"
+    promising = _promising(threshold, "l.id <> r.id", f"l.crowded OR {_RIGHT_IS_SMALLER}", reaches_floor)
+    return join_blocks(union_all([*left, seekers]), union_all([*right, targets]), promising, tile_rows)
+
+
+def _without_surplus_copies(sets: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The first ``count`` + 1 texts with each set of trigrams, and the pairs of each later one with those.
+
+    A later one cannot be among any text's best, and its own best are the first with its set.
+    """
+    classed = derive(sets, tokens="sort_array(tokens)")
+    leaders = materialize(top_per_key(classed, ["scope", "tokens"], "text, id", count + 1, "place"))
+    full = aggregate(leaders, ["scope", "tokens"], leaders="collect_list(id)").where(f"size(leaders) > {count:d}")
+    copies = lookup(classed, full, ["scope", "tokens"], "inner").where("NOT array_contains(leaders, id)")
+    return leaders, pick(copies, l_id="id", r_id="explode(leaders)")
 
 
 def candidate_pairs(sets: DataFrame, threshold: Threshold, tile_rows: int, best: int | None = None) -> DataFrame:
@@ -130,9 +155,11 @@ def candidate_pairs(sets: DataFrame, threshold: Threshold, tile_rows: int, best:
 
     With ``best``, they only have to include each text's that many most similar ones.
     """
-    entries, grids = _prefix_blocks(sets, threshold, tile_rows)
+    ids = {"l_id": "least(l.id, r.id)", "r_id": "greatest(l.id, r.id)"}
+    entries = _extend_blocks(derive(_rarest_first(sets), reach="size", last_skipped="id"), 0, threshold)
+    grids = _crowded(entries, threshold, tile_rows)
     if best is None or grids is None:
-        candidates = _all_candidates(entries, grids, threshold)
-    else:
-        candidates = _best_candidates(entries, grids, _similarity_floors(sets, best), threshold, tile_rows)
-    return pick(candidates, l_id="least(l.id, r.id)", r_id="greatest(l.id, r.id)")
+        return pick(_all_candidates(entries, grids, threshold, tile_rows), **ids)
+    leaders, copy_pairs = _without_surplus_copies(sets, best)
+    floored = entries.join(_similarity_floors(leaders, best), "id")
+    return pick(_best_candidates(floored, grids, threshold, tile_rows), **ids).unionByName(copy_pairs)

@@ -27,10 +27,9 @@ _BANDS_PER_ROW = 8
 
 
 def _exact_pairs(
-    rows: DataFrame, text: str, threshold: float, within: Sequence[str], tile_rows: int, best: int | None = None
+    rows: DataFrame, text: str, bar: Threshold, within: Sequence[str], tile_rows: int, best: int | None = None
 ) -> DataFrame:
     """All similar pairs; with ``best``, at least those that are among that many best of either row."""
-    bar = Threshold(threshold)
     scope = f"struct({listed(within)})" if within else "0"
     sets = trigram_sets(pick(rows, row="struct(*)", scope=scope, text=quoted(text)))
     pairs = verified(candidate_pairs(sets, bar, tile_rows, best), sets, bar).where("l.scope = r.scope")
@@ -38,15 +37,21 @@ def _exact_pairs(
 
 
 def similar_pairs(
-    rows: DataFrame, text: str, threshold: float, within: Sequence[str] = (), tile_rows: int = TILE_ROWS
+    rows: DataFrame,
+    text: str,
+    threshold: float,
+    within: Sequence[str] = (),
+    tile_rows: int = TILE_ROWS,
+    inclusive: bool = False,
 ) -> DataFrame:
     """Every pair of rows whose ``text`` is more similar than ``threshold``, once and in no order.
 
     Rows pair up only if they agree on the columns ``within``. The result has the two rows as
     structs ``a`` and ``b``, their ``exact_similarity``, and ``similarity`` to three decimals.
+    With ``inclusive``, a similarity equal to the threshold is enough.
     Pass distinct texts: copies of one text would all pair with each other.
     """
-    return _exact_pairs(rows, text, threshold, within, tile_rows)
+    return _exact_pairs(rows, text, Threshold(threshold, inclusive), within, tile_rows)
 
 
 def nearest_neighbors(
@@ -56,7 +61,7 @@ def nearest_neighbors(
 
     Equally similar rows are ranked by their text.
     """
-    pairs = _exact_pairs(rows, text, threshold, within, tile_rows, best=count)
+    pairs = _exact_pairs(rows, text, Threshold(threshold), within, tile_rows, best=count)
     directed = pairs.selectExpr("exact_similarity", "similarity", "inline(array(struct(a, b), struct(b AS a, a AS b)))")
     return top_per_key(directed, ["a"], f"exact_similarity DESC, b.{quoted(text)}", count, "rank")
 

@@ -26,21 +26,25 @@ BITMAP_BOUND = f"shiftright({BOTH_SIZES} - ({_DIFFERING_BITS}), 1)"
 
 
 class Threshold:
-    """Tests against a similarity threshold in integer arithmetic, so that ties are decided exactly."""
+    """Tests against a similarity threshold in integer arithmetic, so that ties are decided exactly.
 
-    def __init__(self, threshold: float):
-        if not 0 <= threshold < 1:
-            raise ValueError(f"the threshold must be at least 0 and below 1, not {threshold}")
+    A similarity passes if it is above the threshold or, with ``inclusive``, equal to it.
+    """
+
+    def __init__(self, threshold: float, inclusive: bool = False):
+        if not (0 < threshold <= 1 if inclusive else 0 <= threshold < 1):
+            raise ValueError(f"the threshold must lie between 0 and 1 and exclude something, not {threshold}")
+        self._slack = int(inclusive)
         self._top, self._bottom = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
         self.value = literal(self._top / self._bottom)
 
     def most_shared_in_vain(self, size: str) -> str:
         """The most trigrams that a text can share with another and still never be similar to it."""
-        return f"CAST({self._top}L * {size} DIV {self._bottom} AS int)"
+        return f"CAST(({self._top}L * {size} - {self._slack}) DIV {self._bottom} AS int)"
 
     def passed_by(self, shared: str, both_sizes: str) -> str:
         """Whether two texts are similar, given what they share and the sum of their sizes."""
-        return f"({self._top + self._bottom}L * ({shared}) > {self._top}L * ({both_sizes}))"
+        return f"({self._top + self._bottom}L * ({shared}) + {self._slack} > {self._top}L * ({both_sizes}))"
 
     def can_be_smaller_side(self) -> str:
         """Whether an entry's reach is enough for a text that is at least as large as its own."""

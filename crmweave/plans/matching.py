@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import array_of, literal, quoted
 from crmweave.functions.text import email_key, folded, phone_key
 from crmweave.jobs import job
-from crmweave.operators.frames import derive, pick, stack, union_all
+from crmweave.operators.frames import aggregate, derive, pick, stack, union_all
 from crmweave.operators.identity import resolve_identities
 from crmweave.operators.matching import (
     MODES,
@@ -20,22 +20,41 @@ from crmweave.operators.matching import (
     rule_keys,
 )
 from crmweave.plans.duplicates import PEOPLE
+from crmweave.sources.storage import materialize
 from crmweave.sources.tables import Data, Tables
 
+Rules = dict[str, list[str]]
+
 _PERSON_RULES = {
     "email": [comparable("email")],
     "phone": [comparable("phone")],
     "name": [folded("first_name"), folded("last_name")],
 }
-_COMPANY_RULES = {"company": [comparable("company")], "company_normalized": [comparable("company", as_company=True)]}
+_COMPANY_RULE = {"company": [comparable("company")]}
+_NORMALIZED_RULE = {"company_normalized": [comparable("company", as_company=True)]}
 _OTHER_TABLE = "IF(startswith(rule, 'company'), 'accounts', 'contacts')"
 
 
-def _lead_and_customer_keys(tables: Tables) -> tuple[DataFrame, DataFrame]:
+def _keys(tables: Tables, person_rules: Rules, company_rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The leads' keys under all the rules, and those of the contacts and accounts under theirs."""
     leads, contacts, accounts = tables.many_live(["leads", "contacts", "accounts"]).values()
-    companies = rule_keys(derive(accounts, company="account_name"), _COMPANY_RULES, ["company"])
-    customers = union_all([rule_keys(contacts, _PERSON_RULES), companies])
-    return rule_keys(leads, _PERSON_RULES | _COMPANY_RULES, ["company"]), customers
+    customers = [rule_keys(derive(accounts, company="account_name"), company_rules, ["company"])]
+    if person_rules:
+        customers.append(rule_keys(contacts, person_rules))
+    return rule_keys(leads, person_rules | company_rules, ["company"]), union_all(customers)
+
+
+def _respelled_keys(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """Keys under which a lead meets only the accounts that spell its company differently.
+
+    Each lead is paired with the accounts' distinct spellings first, so that the pairs of a
+    company that is always spelled alike are never made.
+    """
+    leads, accounts = (derive(keys, company=folded("company")) for keys in _keys(tables, {}, _NORMALIZED_RULE))
+    spellings = aggregate(accounts, ["rule", "key", "company"], id="min(id)")
+    others = matching_pairs(leads, spellings).where("l.company <> r.company")
+    lead_keys = pick(others, id="l.id", rule="l.rule", key="array_append(r.key, r.company)")
+    return materialize(lead_keys), derive(accounts, key="array_append(key, company)")
 
 
 @job
@@ -44,11 +63,10 @@ def cross_module_duplicates(spark: SparkSession, data: Data) -> DataFrame:
 
     ``company_normalized`` lists only the pairs that plain ``company`` misses.
     """
-    leads, customers = (
-        derive(keys, company=folded("company")) for keys in _lead_and_customer_keys(Tables(spark, data))
-    )
-    distinct = matching_pairs(leads, customers).where("l.rule <> 'company_normalized' OR l.company <> r.company")
-    return derive(pick(distinct, rule="l.rule", lead_id="l.id", other_id="r.id"), other_table=_OTHER_TABLE)
+    tables = Tables(spark, data)
+    leads, customers = map(union_all, zip(_keys(tables, _PERSON_RULES, _COMPANY_RULE), _respelled_keys(tables)))
+    pairs = pick(matching_pairs(leads, customers), rule="l.rule", lead_id="l.id", other_id="r.id")
+    return derive(pairs, other_table=_OTHER_TABLE)
 
 
 @job
@@ -58,7 +76,7 @@ def cross_module_match_counts(spark: SparkSession, data: Data) -> DataFrame:
     Unlike the pairs of ``cross_module_duplicates``, this stays as small as the leads however
     common a value is. Here ``company_normalized`` includes the plain matches.
     """
-    counted = match_counts(*_lead_and_customer_keys(Tables(spark, data)))
+    counted = match_counts(*_keys(Tables(spark, data), _PERSON_RULES, _COMPANY_RULE | _NORMALIZED_RULE))
     return pick(counted, "rule", lead_id="id", other_table=_OTHER_TABLE, matches="matches", first_other_id="match_id")
 
 

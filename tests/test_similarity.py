@@ -15,7 +15,7 @@ from tests.support.tables import Stored, rows_of
 
 
 def crowded_names(seed: int) -> list[str]:
-    """Names over three letters, a family of near copies, and some without any trigram."""
+    """Names over three letters, near copies, some with the same trigrams, and some without any."""
     draw = Random(seed)
 
     def word() -> str:
@@ -23,6 +23,7 @@ def crowded_names(seed: int) -> list[str]:
 
     names = {" ".join(word() for _ in range(draw.randint(1, 3))) for _ in range(150)}
     names |= {f"global holdings {suffix}" for suffix in [*range(60), *(word() for _ in range(20))]}
+    names |= {f"global holdings{'!' * marks}" for marks in range(12)}
     return sorted(names | {"a", "a!", "a a", "ab", "ab?", "?!", "--"})
 
 
