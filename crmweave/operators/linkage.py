@@ -5,63 +5,36 @@ maximization. Each field of a candidate pair agrees to some level. The model lea
 each level is among true matches and among the rest, and so what each agreement is worth.
 """
 
+import logging
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from crmweave.functions.names import canonical_company, canonical_person
-from crmweave.functions.sql import all_of, any_of, array_of, case, listed, literal, struct_of
-from crmweave.functions.text import email_key, phone_key
+from crmweave.functions.sql import array_of, case, literal, struct_of
 from crmweave.functions.trigrams import overlap_share, trigrams
-from crmweave.operators.frames import aggregate, pick
+from crmweave.operators.candidates import FIELDS, SIMILAR_ABOVE, SPELLED_FIELDS, Blocks
+from crmweave.operators.frames import aggregate, derive, pick
 from crmweave.operators.keyed import lookup
 from crmweave.sources.storage import materialize
 
-FIELDS = ("email", "phone", "name", "company")
-LEVELS = ("missing", "different", "vague", "similar", "common", "equal")
-
-# Candidates agree on one of these combinations: of whole fields, or of a field and half the name.
-_NAME_PARTS = ("first_name", "last_name")
-_BLOCKED_ON = (
-    *(fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size)),
-    *((field, part) for field in FIELDS if field != "name" for part in _NAME_PARTS),
-)
+logger = logging.getLogger(__name__)
 
-# Misspelled values of these fields are similar if they share more than this part of their trigrams.
-SPELLED_FIELDS = ("name", "company")
-SIMILAR_ABOVE = 0.5
+LEVELS = ("missing", "different", "vague", "similar", "common", "equal")
 
-# A value that more stored rows than this have may be a placeholder. Agreeing on it is merely
-# ``common``, and differing from it merely ``vague``.
-COMMON_ABOVE = 10
+# A value that is over this many times as frequent as its field's typical one may be a placeholder.
+# Agreeing on it is merely ``common``, and differing from it merely ``vague``.
+COMMON_RATIO = 10
 
 # Where learning starts, and what it falls back on for levels that the data rarely shows: imagined
 # pairs per level, among true matches and among the rest.
 _PRIOR_MATCHES = np.array([0.0, 0.5, 1.0, 1.5, 0.5, 7.5])
 _PRIOR_OTHERS = np.array([0.0, 7.5, 1.0, 0.5, 1.5, 0.5])
-_MAX_ITERATIONS = 500
-
-
-def comparable_people(people: DataFrame, email: str, company: str) -> DataFrame:
-    """People's ``id`` and the standard forms of ``FIELDS``; an empty form is null."""
-    return materialize(
-        pick(
-            people,
-            "id",
-            email=email_key(email),
-            phone=f"replace({phone_key('phone')}, '+')",
-            name=f"nullif({canonical_person('first_name', 'last_name')}, '')",
-            company=f"nullif({canonical_company(company)}, '')",
-            **{part: f"nullif({canonical_person(part, 'NULL')}, '')" for part in _NAME_PARTS},
-        )
-    )
+_MAX_ITERATIONS = 5_000
 
 
 def _level(field: str) -> str:
-    own, other = f"own.{field}", f"other.{field}"
-    is_common = any_of(f"array_contains({side}.common, '{field}')" for side in ("own", "other"))
+    own, other, is_common = f"own.{field}", f"other.{field}", f"{field}_rarity < 1"
     tests = {
         "missing": f"{own} IS NULL OR {other} IS NULL",
         "common": f"{own} = {other} AND {is_common}",
@@ -73,39 +46,31 @@ def _level(field: str) -> str:
     return case(((test, str(LEVELS.index(level))) for level, test in tests.items()), str(LEVELS.index("different")))
 
 
-def _blocks(people: DataFrame) -> DataFrame:
-    """One row per person and combination of filled fields; ``field`` names a combination of one."""
-    blocks = array_of(
-        struct_of(
-            block=f"IF({all_of(f'{name} IS NOT NULL' for name in fields)}, xxhash64({number}, {listed(fields)}), NULL)",
-            field=literal(fields[0] if len(fields) == 1 else None),
-        )
-        for number, fields in enumerate(_BLOCKED_ON)
-    )
-    return people.selectExpr("id", f"inline({blocks})").where("block IS NOT NULL")
+def _with_holders(people: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the struct ``holders``: for each field, how many profiles have the person's value."""
+    counts = struct_of(**{field: f"max(IF(fields[0] = '{field}', holders, 0))" for field in FIELDS})
+    return people.join(aggregate(blocks.where("size(fields) = 1"), ["id"], holders=counts), "id")
 
 
-def compare_candidates(outside: DataFrame, stored: DataFrame) -> DataFrame:
-    """Candidate pairs of an outside ``id`` and a stored ``match_id``, with each field's level of agreement.
+def compare_candidates(outside: DataFrame, profiles: DataFrame, blocks: Blocks) -> DataFrame:
+    """Every candidate pair of an outside ``id`` and a profile's ``match_id``, with each field's level of agreement.
 
-    For each combination of fields, an outside row's candidate is the first stored row that
-    equals it on all of them. So whichever stored row agrees most, a candidate agrees on the same
-    fields, and a placeholder that millions of rows share still makes only one.
+    A field's ``rarity`` is 1 for ordinary values, and falls as a common one gets more frequent. It is
+    relative to the field's median, so it stays the same when the table and all its values multiply.
     """
-    stored_blocks = _blocks(stored)
-    index = materialize(aggregate(stored_blocks, ["block"], match_id="min(id)", is_common=f"count(*) > {COMMON_ABOVE}"))
-    common_fields = "collect_list(IF(is_common, field, NULL))"
-    hits = lookup(_blocks(outside), index, ["block"], "inner")
-    own = outside.join(aggregate(hits, ["id"], match_ids="collect_set(match_id)", common=common_fields), "id")
-    common_values = lookup(stored_blocks.where("field IS NOT NULL"), index.where("is_common"), ["block"], "inner")
-    other = stored.join(aggregate(common_values, ["id"], common=common_fields), "id", "left")
-    pairs = lookup(
-        pick(own, "id", own="struct(* EXCEPT (match_ids))", match_id="explode(match_ids)"),
-        pick(other, match_id="id", other="struct(*)"),
-        ["match_id"],
-        "inner",
-    )
-    return materialize(pick(pairs, "id", "match_id", **{field: _level(field) for field in FIELDS}))
+    stored = _with_holders(profiles, blocks.stored)
+    medians = {field: f"coalesce(percentile_approx(nullif(holders.{field}, 0), 0.5), 1)" for field in FIELDS}
+    typical = pick(stored, **medians).first()
+    own = pick(_with_holders(outside, blocks.outside), "id", own="struct(*)")
+    pairs = lookup(blocks.candidates().join(own, "id"), pick(stored, match_id="id", other="struct(*)"), ["match_id"])
+    holders = (f"greatest(own.holders.{field}, other.holders.{field}, 1)" for field in FIELDS)
+    rarities = {
+        f"{field}_rarity": f"least(1D, {COMMON_RATIO * median} / {count})"
+        for field, median, count in zip(FIELDS, typical, holders)
+    }
+    levels = {field: _level(field) for field in FIELDS}
+    rated = derive(pairs, **rarities)
+    return materialize(pick(rated, "id", "match_id", *rarities, equal_rows="other.equal_rows", **levels))
 
 
 @dataclass(frozen=True)
@@ -116,8 +81,15 @@ class LinkageModel:
     weights: dict[str, dict[str, float]]
 
     def confidence(self) -> str:
-        """The chance that a row of ``compare_candidates`` is a true match."""
-        added = (f"{array_of(map(literal, levels.values()))}[{field}]" for field, levels in self.weights.items())
+        """The chance that a row of ``compare_candidates`` is a true match.
+
+        Agreement on a common value counts for less the more frequent that is, down to nothing.
+        """
+        added = []
+        for field, levels in self.weights.items():
+            weights = {level: literal(weight) for level, weight in levels.items()}
+            weights["common"] = f"log1p(expm1({weights['common']}) * {field}_rarity)"
+            added.append(f"{array_of(weights.values())}[{field}]")
         return f"1 / (1 + exp(-({literal(self.base)} + {' + '.join(added)})))"
 
 
@@ -146,4 +118,6 @@ def fit_linkage_model(compared: DataFrame) -> LinkageModel:
         before, weights = weights, _level_weights(np.tensordot(matches, shown, 1), np.tensordot(others, shown, 1))
         if np.allclose(before, weights, atol=1e-6):
             break
+    else:
+        logger.warning("the linkage model had not settled after %d rounds", _MAX_ITERATIONS)
     return LinkageModel(base, {field: dict(zip(LEVELS, row.tolist())) for field, row in zip(FIELDS, weights)})

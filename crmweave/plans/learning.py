@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import array_of, literal
 from crmweave.jobs import job
 from crmweave.operators import linkage, scoring
+from crmweave.operators.candidates import FIELDS, Blocks, comparable_people, with_profiles
 from crmweave.operators.frames import derive, pick
 from crmweave.session import concurrently
 from crmweave.sources.storage import PathLike
@@ -40,32 +41,50 @@ def lead_conversion_scores(
 
 @job
 def learned_match_confidence(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, apply_from: float = 0.95
+    spark: SparkSession, data: Data, *, output: PathLike | None = None, apply_from: float = 0.95, max_holders: int = 25
 ) -> DataFrame:
     """Rate each candidate match between a prospect and a lead, so that only unsure ones need review.
 
+    Leads with equal values are rated once, as the lowest ``lead_id`` of ``equal_leads``; the written
+    table ``lead_profiles`` lists them all. Every such profile that shares a value with a prospect
+    is a candidate, but a value that over ``max_holders`` profiles have needs further agreement.
+    Prospects that share nothing rarer are written to ``ambiguous_prospects``.
+
     The model learns from the candidates themselves what agreement on email, phone, name and
     company is worth, and is written as ``match_model.json``. A prospect's best candidate gets the
-    decision apply if its confidence reaches ``apply_from``; all others get review.
+    decision apply if its confidence reaches ``apply_from`` and no other lead ties with it; all
+    others get review.
     """
-    tables = Tables(spark, data)
+    tables, out = Tables(spark, data), Output(spark, output)
     prospects, leads = concurrently(
         spark,
-        lambda: linkage.comparable_people(tables["prospects"], "contact_email", "company_name"),
-        lambda: linkage.comparable_people(tables.live("leads"), "email", "company"),
+        lambda: comparable_people(tables["prospects"], "contact_email", "company_name"),
+        lambda: out.write("lead_profiles", with_profiles(comparable_people(tables.live("leads"), "email", "company"))),
+    )
+    profiles = leads.where("id = profile_id")
+    blocks = Blocks.of(prospects, profiles, max_holders)
+    compared, _ = concurrently(
+        spark,
+        lambda: linkage.compare_candidates(prospects, profiles, blocks),
+        lambda: out.write("ambiguous_prospects", blocks.ambiguous()),
     )
-    compared = linkage.compare_candidates(prospects, leads)
     model = linkage.fit_linkage_model(compared)
-    Output(spark, output).folder.write_text("match_model.json", json.dumps(asdict(model), indent=2))
-    # A prospect has at most one candidate per combination of fields, so this window stays small.
-    rank = "row_number() OVER (PARTITION BY id ORDER BY confidence DESC, match_id)"
+    out.folder.write_text("match_model.json", json.dumps(asdict(model), indent=2))
+    # A prospect's candidates come from distinctive values only, so this window stays small.
+    best_first = "OVER (PARTITION BY id ORDER BY confidence DESC, match_id)"
+    ranked = derive(
+        derive(compared, confidence=model.confidence()),
+        match_rank=f"row_number() {best_first}",
+        is_tied=f"equal_rows > 1 OR confidence <=> lead(confidence) {best_first}",
+    )
     levels = array_of(map(literal, linkage.LEVELS))
     return pick(
-        derive(derive(compared, confidence=model.confidence()), match_rank=rank),
+        ranked,
         prospect_id="id",
         lead_id="match_id",
+        equal_leads="equal_rows",
         match_rank="match_rank",
         confidence="confidence",
-        decision=f"IF(match_rank = 1 AND confidence >= {literal(apply_from)}, 'apply', 'review')",
-        **{f"{field}_agreement": f"{levels}[{field}]" for field in linkage.FIELDS},
+        decision=f"IF(match_rank = 1 AND NOT is_tied AND confidence >= {literal(apply_from)}, 'apply', 'review')",
+        **{f"{field}_agreement": f"{levels}[{field}]" for field in FIELDS},
     )

@@ -1,10 +1,13 @@
 """The learned scores, measured on rows that the models have not been told about."""
 
+from operator import itemgetter
 from random import Random
 
 import pytest
 
+from crmweave.operators.candidates import comparable_people
 from crmweave.plans.learning import lead_conversion_scores, learned_match_confidence
+from tests.brute_force.fields import groups
 from tests.support.tables import NOW, by, read_table, rows_of, sample_folder, write_tables
 
 
@@ -78,3 +81,51 @@ def test_sure_matches_are_right_and_cover_most_true_ones(spark, tmp_path):
 def test_match_confidence_on_odd_rows_and_on_none(spark, awkward, tmp_path):
     assert all(0 <= row["confidence"] <= 1 for row in rows_of(learned_match_confidence(spark, awkward)))
     assert not rows_of(learned_match_confidence(spark, write_tables(tmp_path, leads=[], prospects=[{"id": 1}])))
+
+
+def test_every_lead_with_a_shared_value_is_rated_and_ties_go_to_review(spark, tmp_path):
+    # These people are made up for the test.
+    twin = {"first_name": "Ann", "last_name": "Ross", "phone": "555 0202", "email": "ann@a.example"}
+    leads = [
+        {"id": 1, "first_name": "Zed", "last_name": "Quux", "phone": "555 0101"},
+        {"id": 2, "first_name": "Jonathan", "last_name": "Richardson", "phone": "555 0101"},
+        twin | {"id": 3},
+        twin | {"id": 4},
+    ]
+    prospects = [
+        {"id": 1, "first_name": "Jonathon", "last_name": "Richardsen", "phone": "555 0101"},
+        {"id": 2, "first_name": "Ann", "last_name": "Ross", "phone": "555 0202", "contact_email": "ann@a.example"},
+    ]
+    data = write_tables(tmp_path / "data", leads=leads, prospects=prospects)
+    rows = by(learned_match_confidence(spark, data, output=tmp_path / "out"), "lead_id")
+    assert (rows[2]["match_rank"], rows[1]["match_rank"]) == (1, 2)
+    assert (rows[3]["equal_leads"], rows[3]["decision"]) == (2, "review") and rows[3]["confidence"] > 0.95
+    assert by(read_table(tmp_path / "out", "lead_profiles"), "id", "profile_id") == {1: 1, 2: 2, 3: 3, 4: 3}
+
+
+def test_all_pairs_with_equal_email_and_name_are_accounted_for(spark, tmp_path):
+    data = sample_folder("sf0.1")
+    candidates = rows_of(learned_match_confidence(spark, data, output=tmp_path))
+    rated = {(row["prospect_id"], row["lead_id"]) for row in candidates}
+    leads = groups(read_table(tmp_path, "lead_profiles"), itemgetter("email", "name"))
+    prospects = comparable_people(spark.read.parquet(str(data / "prospects.parquet")), "contact_email", "company_name")
+    equal = [
+        (prospect["id"], lead["profile_id"])
+        for prospect in rows_of(prospects.dropna(subset=["email", "name"]))
+        for lead in leads[prospect["email"], prospect["name"]]
+    ]
+    assert len(equal) > 1_000 and set(equal) <= rated
+
+
+def test_a_placeholder_needs_a_second_agreement_and_makes_few_pairs(spark, tmp_path):
+    leads = [person | {"phone": "000 000 0000"} for person in made_up_people(Random(1), 2_000)]
+    prospects = [
+        {"id": lead["id"], "phone": "0000000000"}
+        | {"first_name": lead["first_name"] + "h", "last_name": lead["last_name"] + "s"}
+        for lead in leads[:1_000]
+    ]
+    data = write_tables(tmp_path / "data", leads=leads, prospects=[*prospects, {"id": -1, "phone": "0000000000"}])
+    rows = rows_of(learned_match_confidence(spark, data, output=tmp_path / "out"))
+    assert len(rows) < 1_100 and sum(row["prospect_id"] == row["lead_id"] for row in rows) == 1_000
+    ambiguous = by(read_table(tmp_path / "out", "ambiguous_prospects"), "id")
+    assert ambiguous[-1] == {"id": -1, "holders": 2_000, "fields": ["phone"]}
