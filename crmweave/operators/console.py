@@ -10,7 +10,9 @@ from crmweave.functions.sql import quoted
 from crmweave.sources.storage import shared_root
 from crmweave.sources.tables import Tables
 
-_EXPLAIN = re.compile(r"\s*(EXPLAIN\b(\s+(EXTENDED|CODEGEN|COST|FORMATTED)\b)?)?", re.IGNORECASE)
+# White space and comments.
+_GAP = r"(?:\s|--[^\r\n]*+|/\*.*?\*/)*+"
+_EXPLAIN = re.compile(rf"{_GAP}EXPLAIN\b{_GAP}((?:EXTENDED|CODEGEN|COST|FORMATTED)\b|)", re.IGNORECASE | re.DOTALL)
 
 # The parts of a query that run arbitrary code, and so could write, as they show in its plan.
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
@@ -35,8 +37,8 @@ def read_only_query(spark: SparkSession, statement: str) -> DataFrame:
     Looking at the first word is not enough, since ``WITH ... INSERT`` starts like a query. But
     Spark's grammar allows only queries in parentheses, so the statement is only ever run in them.
     """
-    explain = _EXPLAIN.match(statement).group()
-    query = "(" + statement.removeprefix(explain).rstrip().rstrip(";") + "\n)"
+    explain = _EXPLAIN.match(statement)
+    query = "(" + statement[explain.end() if explain else 0 :].rstrip().rstrip(";") + "\n)"
     try:
         rows = spark.sql(query)
     except ParseException as error:
@@ -44,7 +46,7 @@ def read_only_query(spark: SparkSession, statement: str) -> DataFrame:
     # The text of a plan leaves out parts of wide queries; its JSON form is complete.
     if _RUNS_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
         raise NotReadOnlyError("queries may not call scripts or Java methods")
-    return spark.sql(f"{explain} {query}") if explain.strip() else rows
+    return spark.sql(f"EXPLAIN {explain[1]} {query}") if explain else rows
 
 
 def ask(tables: Tables, statement: str, max_rows: int) -> Answer:

@@ -42,8 +42,9 @@ def test_console_keeps_the_order_and_tells_if_it_cut(spark, awkward, tmp_path, m
     assert json.loads((tmp_path / "answer.json").read_text()) == {"row_count": max_rows, "truncated": truncated}
 
 
-def test_console_explains(spark, awkward):
-    [row] = rows_of(access.sql_console(spark, awkward, statement="explain formatted SELECT id FROM deals"))
+@pytest.mark.parametrize("start", ["explain formatted", "-- why slow?\n/* a\nb */ EXPLAIN /* how */ extended"])
+def test_console_explains(spark, awkward, start):
+    [row] = rows_of(access.sql_console(spark, awkward, statement=f"{start} SELECT id FROM deals"))
     assert "Scan parquet" in row["plan"]
 
 
