@@ -12,16 +12,30 @@ _UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 _WITHOUT_CONTENT = ("[]", "{}", "0", "0.0", "-0.0", "false")
 
+# By default the parser accepts more than JSON, and refuses long texts and numbers.
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": 2**31 - 1,
+    "maxNumLen": 2**31 - 1,
+}
 
-def parse_document(text: str) -> str:
-    """Text as a variant; null unless it is exactly one well-formed JSON value.
+
+def parse_as(text: str, data_type: str) -> str:
+    """Text in a given type; null unless it is exactly one well-formed JSON value.
 
     Spark's parser stops after the first value and so would accept ``502 Bad Gateway``. Parsing
-    the text as the first of two list elements exposes whatever follows it.
+    the text as the first of two members exposes whatever follows it.
     """
-    pair = f"""try_parse_json(concat('[', {text}, ',"end"]'))"""
-    whole = "try_variant_get(pair, '$[1]', 'string') = 'end'"
-    return let("pair", pair, f"IF({whole}, try_variant_get(pair, '$[0]'), NULL)")
+    options = ", ".join(literal(str(part)) for option in _STRICT_AND_UNLIMITED.items() for part in option)
+    wrapped = f"""concat('{{"value":', {text}, ',"is_whole":true}}')"""
+    pair = f"from_json({wrapped}, {literal(f'value {data_type}, is_whole boolean')}, map({options}))"
+    return let("pair", pair, "IF(pair.is_whole, pair.value, NULL)")
+
+
+def parse_document(text: str) -> str:
+    """Text as a variant; null if it is malformed, or beyond the 128 MiB that a variant can hold."""
+    return parse_as(text, "variant")
 
 
 def numbers_as_text(text: str) -> str:

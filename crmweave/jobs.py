@@ -28,16 +28,18 @@ _CATALOGUE: dict[str, Job] = {}
 
 
 @contextmanager
-def writing_to(spark: SparkSession, output: PathLike | None, name: str, settings: dict[str, Any]) -> Iterator[None]:
+def writing_to(
+    spark: SparkSession, output: PathLike | None, name: str, settings: dict[str, Any], data_may_grow: bool = False
+) -> Iterator[None]:
     """Claim an output folder, if there is one, for a run of a job, and release it if the run succeeds."""
     if output is not None:
-        claim(Folder(spark, output), settings | {"job": name, "data": data_folders(settings["data"])})
+        claim(Folder(spark, output), settings | {"job": name, "data": data_folders(settings["data"])}, data_may_grow)
     yield
     if output is not None:
         release(Folder(spark, output))
 
 
-def job(function: Job) -> Job:
+def job(function: Job, data_may_grow: bool = False) -> Job:
     """List a function as a job, and tie its ``output`` folder to one set of arguments."""
     signature = inspect.signature(function)
 
@@ -51,13 +53,18 @@ def job(function: Job) -> Job:
         call.apply_defaults()
         settings = dict(call.arguments)
         spark, output = settings.pop("spark"), settings.pop("output", None)
-        with writing_to(spark, output, function.__name__, settings):
+        with writing_to(spark, output, function.__name__, settings, data_may_grow):
             return function(*args, **kwargs)
 
     _CATALOGUE[function.__name__] = run
     return run
 
 
+def upserting_stream(function: Job) -> Job:
+    """A ``job`` that takes no harm from seeing a row again, and so may be resumed with further data folders."""
+    return job(function, data_may_grow=True)
+
+
 def catalogue() -> dict[str, Job]:
     """All jobs by name."""
     for package in map(importlib.import_module, ("crmweave.plans", "crmweave.streaming")):

@@ -41,9 +41,11 @@ class Field:
         return self.headers or (f"{self.remote_name}.id", self.remote_name)
 
 
+REMOTE_ID = Field("source_id", 100, remote="id", headers=("Record Id", "Id"))
+
 # The remote key, owner and audit fields that every module has. They are pulled but never pushed.
 ENVELOPE = (
-    Field("source_id", 100, remote="id", headers=("Record Id", "Id")),
+    REMOTE_ID,
     Field("owner_id", 100, remote="Owner", headers=("Owner",)),
     Field("owner_name", 255, remote="Owner", headers=("Owner.name",)),
     Field("source_created_time", type="timestamp", remote="Created_Time", headers=("Created Time",)),
@@ -67,10 +69,11 @@ BOOKKEEPING = {
 
 @dataclass(frozen=True)
 class Module:
-    """A kind of remote record. Its ``own`` fields are both pulled and pushed."""
+    """A kind of remote record. Its ``own`` fields are both pulled and pushed, its ``local`` ones neither."""
 
     name: str
     own: tuple[Field, ...]
+    local: tuple[Field, ...] = ()
 
     @property
     def table(self) -> str:
@@ -85,7 +88,7 @@ class Module:
     @property
     def schema(self) -> str:
         """The columns of a mirror table that is created for the module."""
-        types = {"id": BOOKKEEPING["id"]} | {field.column: field.type for field in self.fields} | BOOKKEEPING
+        types = {"id": BOOKKEEPING["id"]} | {f.column: f.type for f in self.fields + self.local} | BOOKKEEPING
         return ", ".join(f"{column} {kind}" for column, kind in types.items())
 
     @classmethod
@@ -96,8 +99,8 @@ class Module:
         return cls(name, tuple(own))
 
 
-def _module(name: str, *own: Field) -> Module:
-    return Module(name, own)
+def _module(name: str, *own: Field, local: tuple[Field, ...] = ()) -> Module:
+    return Module(name, own, local)
 
 
 MONEY = "decimal(15,2)"
@@ -121,7 +124,9 @@ _DUE_DATE = Field("due_date", type="date")
 _DESCRIPTION = Field("description")
 _PERSON = (Field("first_name", 100), Field("last_name", 100), Field("title", 255), _EMAIL, _PHONE)
 _ORDER = (_STATUS, Field("order_date", type="date"), _DUE_DATE)
-_SALES_DOCUMENT = (Field("grand_total", type=MONEY), Field("terms_and_conditions"), _DESCRIPTION)
+_TERMS = Field("terms_and_conditions", remote="Terms_and_Conditions")
+_SALES_DOCUMENT = (Field("grand_total", type=MONEY), _TERMS, _DESCRIPTION)
+_SUBTOTALS = (Field("sub_total", type=MONEY), Field("discount", type=MONEY), Field("tax", type=MONEY))
 
 # The standard modules, with the names, types and limits that the remote system gives their fields.
 _STANDARD = (
@@ -252,8 +257,9 @@ _STANDARD = (
         _DEAL,
         Field("quote_stage", 100),
         Field("quote_date", type="date"),
-        Field("valid_till", type="date"),
+        Field("valid_until", type="date", remote="Valid_Till"),
         *_SALES_DOCUMENT,
+        local=_SUBTOTALS,
     ),
     _module(
         "Sales_Orders",
@@ -264,6 +270,7 @@ _STANDARD = (
         Field("quote_id", 100, remote="Quote_Name"),
         *_ORDER,
         *_SALES_DOCUMENT,
+        local=(Field("subject", 500), *_SUBTOTALS),
     ),
     _module(
         "Purchase_Orders",
@@ -283,6 +290,7 @@ _STANDARD = (
         _DUE_DATE,
         _STATUS,
         *_SALES_DOCUMENT,
+        local=(Field("invoice_name", 255, required=True), *_SUBTOTALS, Field("balance_due", type=MONEY)),
     ),
     _module(
         "Campaigns",
@@ -315,32 +323,6 @@ _STANDARD = (
         Field("question"),
         Field("answer"),
     ),
-    _module(
-        "Client_Leads",
-        Field("project_name", 255, remote="Name"),
-        Field("client_name", 255),
-        Field("project_value", type=MONEY),
-        Field("expected_start_date", type="date"),
-        _STATUS,
-        _DESCRIPTION,
-    ),
-    _module(
-        "Projects_Tender",
-        Field("tender_name", 255),
-        Field("tender_value", type=MONEY),
-        Field("submission_date", type="date"),
-        _STATUS,
-        _DESCRIPTION,
-    ),
-    _module(
-        "Projects_Contracts",
-        Field("contract_name", 255),
-        Field("contract_value", type=MONEY),
-        Field("start_date", type="date"),
-        Field("end_date", type="date"),
-        _STATUS,
-        _DESCRIPTION,
-    ),
 )
 
 MODULES = {module.table: module for module in _STANDARD}

@@ -112,7 +112,11 @@ def spread(frame: DataFrame, /, *keys: str) -> DataFrame:
     return frame.repartition(full_parallelism(frame.sparkSession), *(F.expr(quoted(key)) for key in keys))
 
 
+def is_small_source(frame: DataFrame) -> bool:
+    """Whether rows come from fewer files than there are cores."""
+    return len(frame.inputFiles()) < frame.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_small_source(frame: DataFrame, /, *keys: str) -> DataFrame:
-    """``spread`` rows that come from fewer files than there are cores. A large source is parallel already."""
-    is_small = len(frame.inputFiles()) < frame.sparkSession.sparkContext.defaultParallelism
-    return spread(frame, *keys) if is_small else frame
+    """``spread`` the rows of a small source. A large one is parallel already."""
+    return spread(frame, *keys) if is_small_source(frame) else frame

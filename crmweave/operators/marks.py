@@ -1,58 +1,55 @@
 """High-water marks, which tell a pull where to start, and the ledger that accounts for it."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmweave.functions.sql import case, literal, one_of
 from crmweave.operators.frames import aggregate, derive, literal_table, pick, union_all
 
+Marks = dict[str, datetime | None]
+
 FINISHED_PULL = ("completed", "completed_with_errors")
 
 RUN_STATUS = "IF(failed = 0, 'completed', 'completed_with_errors')"
 
 
-def current_marks(
-    mirror: Mapping[str, DataFrame], jobs: DataFrame | None, saved: DataFrame | None, overlap: timedelta
-) -> DataFrame:
-    """One row per table with its ``mark``, and ``since``, which lies ``overlap`` before it.
+def _marks_in(rows: DataFrame) -> Marks:
+    """There is one mark per chosen module, whatever the size of the data."""
+    return {row["table_name"]: row["mark"] for row in rows.toArrow().to_pylist()}
+
+
+def current_marks(mirror: Mapping[str, DataFrame], jobs: DataFrame | None, saved: DataFrame | None) -> Marks:
+    """Each table's mark; None means that all its records are still to be pulled.
 
-    The mark is the one that the last pull ``saved``, else the end of the table's last finished
-    pull among ``jobs``, else the last time any of its rows was synced. The overlap absorbs the
-    difference between the two systems' clocks.
+    The mark is the one that the last sync ``saved``, else the end of the table's last finished
+    pull among ``jobs``. Only without either is the table read, for the last time a row was synced.
     """
-    clues = [
-        pick(table, table_name=literal(name), mark="max(last_sync_at)", trust="1") for name, table in mirror.items()
-    ]
+    clues, marks = [], {}
     if jobs is not None:
-        pulls = jobs.where(f"direction = 'pull' AND {one_of('status', FINISHED_PULL)}")
-        clues.append(pick(pulls, "table_name", mark="completed_at", trust="2"))
+        pulls = jobs.where(f"direction = 'pull' AND {one_of('status', FINISHED_PULL)} AND completed_at IS NOT NULL")
+        clues.append(pick(pulls, "table_name", mark="completed_at", is_saved="false"))
     if saved is not None:
-        clues.append(pick(saved, "table_name", "mark", trust="3"))
-    marks = aggregate(
-        union_all(clues).where(one_of("table_name", mirror)),
-        ["table_name"],
-        mark="coalesce(max(IF(trust = 3, mark, NULL)), max(IF(trust = 2, mark, NULL)), max(mark))",
-    )
-    return derive(marks, since=f"timestamp_micros(unix_micros(mark) - {overlap // timedelta(microseconds=1)})")
+        clues.append(pick(saved, "table_name", "mark", is_saved="true"))
+    if clues:
+        own = union_all(clues).where(one_of("table_name", mirror))
+        marks = _marks_in(aggregate(own, ["table_name"], mark="max(struct(is_saved, mark)).mark"))
+    last_sync = "max(last_sync_at)"
+    unmarked = [pick(mirror[name], table_name=literal(name), mark=last_sync) for name in mirror.keys() - marks]
+    return marks | (_marks_in(union_all(unmarked)) if unmarked else {})
 
 
-def per_table(marks: DataFrame) -> dict[str, str]:
-    """``mark`` and ``since`` as expressions over ``table_name``.
+def marks_table(spark: SparkSession, marks: Marks) -> DataFrame:
+    """One row per table with its ``mark``."""
+    return literal_table(spark, sorted(marks.items()), "table_name string, mark timestamp")
 
-    There is one mark per chosen module, whatever the size of the data. As constants they reach
-    the scan of the records, and the planner keeps its knowledge of how few of those there are.
-    """
-    rows = marks.toArrow().to_pylist()
-    return {
-        column: case(
-            ((f"table_name = {literal(row['table_name'])}", literal(row[column])) for row in rows),
-            "CAST(NULL AS timestamp)",
-        )
-        for column in ("mark", "since")
-    }
+
+def per_table(marks: Marks, earlier_by: timedelta = timedelta(0)) -> str:
+    """The mark, or a time before it, as an expression over ``table_name``. Its constants reach a scan."""
+    times = ((f"table_name = {literal(name)}", literal(mark - earlier_by)) for name, mark in marks.items() if mark)
+    return case(times, "CAST(NULL AS timestamp)")
 
 
 def tally(events: DataFrame, table_names: Sequence[str], outcomes: Sequence[str], **also: str) -> DataFrame:

@@ -21,6 +21,7 @@ def upsert(
     *,
     accept: str = "true",
     values: Mapping[str, str] | None = None,
+    taken_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Merge remote rows, one per ``source_id``, into a mirror table, and set each row's ``sync_outcome``.
 
@@ -29,7 +30,8 @@ def upsert(
     have is overwritten, nulls included. ``accept`` and ``values`` see the remote row as ``new``.
 
     It is a left join plus an anti join on the keys rather than a full outer join, so a small
-    batch is broadcast and the stored table's wide rows are never shuffled.
+    batch is broadcast and the stored table is never shuffled. ``stored`` may be only the rows
+    that have the incoming keys, if ``taken_ids`` holds the highest ``id`` of the whole table.
     """
     if values is None:
         values = {name: f"new.{quoted(name)}" for name in incoming.columns if name in stored.columns}
@@ -38,11 +40,11 @@ def upsert(
     known = derive(
         lookup(stored, packed, REMOTE_KEY), sync_outcome=f"IF(new IS NOT NULL AND ({accept}), 'updated', 'kept')"
     )
-    unknown = packed.join(pick(stored, "source_id").distinct(), REMOTE_KEY, "left_anti")
+    matched = lookup(pick(stored, "source_id"), pick(packed, "source_id"), REMOTE_KEY, "left_semi")
+    unknown = packed.join(matched.distinct(), REMOTE_KEY, "left_anti")
     now = literal(as_of)
-    added = derive(
-        with_new_ids(unknown, stored, REMOTE_KEY), sync_outcome="'inserted'", created_at=now, sync_version="1"
-    )
+    numbered = with_new_ids(unknown, stored if taken_ids is None else taken_ids, REMOTE_KEY)
+    added = derive(numbered, sync_outcome="'inserted'", created_at=now, sync_version="1")
     stamps = {"sync_status": "'synced'", "last_sync_at": now, "updated_at": now}
     merged = update_where(union_all([known, added]), "sync_outcome <> 'kept'", **{**values, **stamps})
     return pick(merged, *dict.fromkeys([*stored.columns, "sync_outcome"]))
@@ -106,6 +108,5 @@ def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 def newer_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The incoming rows that are unknown or later by ``version``; both sides have one row per key."""
     this_version = f"struct({listed(version)})"
-    known = pick(stored.join(pick(incoming, *keys), list(keys), "left_semi"), *keys, _stored=this_version)
-    compared = incoming.join(known, list(keys), "left")
+    compared = incoming.join(pick(stored, *keys, _stored=this_version), list(keys), "left")
     return compared.where(f"_stored IS NULL OR {this_version} > _stored").drop("_stored")

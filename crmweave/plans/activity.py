@@ -13,7 +13,6 @@ from crmweave.operators.frames import aggregate, derive, pick, with_row_counts
 from crmweave.operators.keyed import flag_matches, latest_per_key
 from crmweave.operators.mutations import evolve
 from crmweave.operators.quality import estimate_distinct
-from crmweave.operators.upsert import replace_rows
 from crmweave.plans.runlog import log_run
 from crmweave.session import concurrently
 from crmweave.sources.emails import EMAIL_COLUMNS, EMAIL_TABLE, read_emails
@@ -34,13 +33,8 @@ _VISIT_VIEW = (
 
 
 def _upsert_table(tables: Tables, out: Output, name: str, rows: DataFrame) -> DataFrame:
-    """Write a table's next state with rows replaced by ``source_id``, and return those rows as written."""
-    stored = tables.get(name)
-    if stored is None:
-        return out.write(name, rows)
-    batch = out.stage(f"{name}_batch", rows)
-    out.write(name, replace_rows(stored, batch, ["source_id"]))
-    return batch
+    """Add or replace rows by ``source_id`` without reading the stored ones, and return them as written."""
+    return out.write_changes(name, rows) if name in tables.names() else out.write(name, rows)
 
 
 def _created_since(start: datetime) -> str:

@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmweave.functions.sql import literal
+from crmweave.functions.sql import all_of, literal, quoted
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import MIRROR, Module, ModuleChoice, resolve_all
 from crmweave.operators.frames import derive, literal_table, pick, rows_for, stack, union_all
-from crmweave.operators.keyed import latest_per_key
-from crmweave.operators.marks import RUN_STATUS, current_marks, per_table, tally
+from crmweave.operators.keyed import latest_per_key, lookup
+from crmweave.operators.marks import RUN_STATUS, Marks, current_marks, marks_table, per_table, tally
 from crmweave.operators.outbound import IS_UNSENT
 from crmweave.operators.upsert import replace_rows, upsert, upsert_partial
 from crmweave.plans.runlog import log_run
@@ -75,8 +75,22 @@ def _accepted(keep_local_edits: bool) -> str:
     return f"{IS_UNSENT} IS NOT TRUE" if keep_local_edits else "true"
 
 
-def _marks(tables: Tables, stored: Mirror, overlap_seconds: int) -> DataFrame:
-    return current_marks(stored, tables.get("sync_jobs"), tables.get("sync_marks"), timedelta(seconds=overlap_seconds))
+def _marks(tables: Tables, stored: Mirror) -> Marks:
+    return current_marks(stored, tables.get("sync_jobs"), tables.get("sync_marks"))
+
+
+def _save_marks(tables: Tables, out: Output, marks: DataFrame) -> None:
+    saved = tables.get("sync_marks")
+    out.write("sync_marks", marks if saved is None else replace_rows(saved, marks, ["table_name"]))
+
+
+def hold_marks(tables: Tables, out: Output, modules: Sequence[Module]) -> None:
+    """Save the marks as they are, for a sync that reads no pages.
+
+    Its entry in the job history and its stamps on rows would otherwise pass for a pull, and the
+    next one would skip the records that are still waiting.
+    """
+    _save_marks(tables, out, marks_table(out.spark, _marks(tables, stored_tables(tables, modules))))
 
 
 def pull_pages(
@@ -84,17 +98,20 @@ def pull_pages(
     out: Output,
     modules: Sequence[Module],
     as_of: datetime,
-    overlap_seconds: int,
+    overlap_seconds: int | None,
     keep_local_edits: bool,
+    page_tables: Sequence[str] = ("record_pages",),
 ) -> tuple[Mirror, DataFrame]:
-    """Run an incremental pull, and return the next mirror tables and the ledger."""
+    """Run a pull, and return the next mirror tables and the ledger. Without an overlap, no mark holds it back."""
     stored = stored_tables(tables, modules)
+    records = (pages.read_records(tables[name], modules) for name in page_tables)
     marks, checked = concurrently(
         out.spark,
-        lambda: per_table(out.stage("start_marks", _marks(tables, stored, overlap_seconds))),
-        lambda: out.stage("pulled_records", pages.read_records(tables["record_pages"], modules), ["table_name"]),
+        lambda: _marks(tables, stored),
+        lambda: out.stage("pulled_records", union_all(records), ["table_name"]),
     )
-    taken = pages.loadable(checked).where(f"coalesce(source_modified_time >= {marks['since']}, true)")
+    since = per_table({}) if overlap_seconds is None else per_table(marks, timedelta(seconds=overlap_seconds))
+    taken = pages.loadable(checked).where(f"coalesce(source_modified_time >= {since}, true)")
     failed = pages.quarantined(checked)
 
     def merge(module: Module) -> DataFrame:
@@ -109,19 +126,19 @@ def pull_pages(
     counts = ["taken", "inserted", "updated", "failed"]
     ledger = derive(
         tally(events, list(mirror), counts, newest="max(source_modified_time)"),
-        since=marks["since"],
+        since=since,
         status=RUN_STATUS,
-        next_mark=f"IF(table_name = 'total', NULL, greatest({marks['mark']}, newest))",
+        next_mark=f"IF(table_name = 'total', NULL, greatest({per_table(marks)}, newest))",
     )
     ledger = pick(ledger, "table_name", "since", *counts, "status", "next_mark", run_at=literal(as_of))
     ledger = out.write("pull_ledger", ledger)
-    log_run(tables, out, "incremental_sync", derive(ledger, succeeded="taken"), as_of)
 
-    # The marks come last: until they exist, the next pull starts from the old ones and loses nothing.
-    next_marks, saved = (
-        pick(ledger.where("table_name <> 'total'"), "table_name", mark="next_mark"), tables.get("sync_marks")
+    # The marks follow the rows: until they exist, the next pull starts from the old ones and loses nothing.
+    concurrently(
+        out.spark,
+        lambda: _save_marks(tables, out, pick(ledger.where("table_name <> 'total'"), "table_name", mark="next_mark")),
+        lambda: log_run(tables, out, "incremental_sync", derive(ledger, succeeded="taken"), as_of),
     )
-    out.write("sync_marks", next_marks if saved is None else replace_rows(saved, next_marks, ["table_name"]))
     return mirror, ledger
 
 
@@ -132,15 +149,21 @@ def pull_exports(
     stored = stored_tables(tables, modules)
     exports = files.for_tables(files.of_kind(tables["landed_files"], "export"), stored)
     checked = out.stage("exported_rows", read_exports(files.stage_files(exports, out), modules), ["table_name"])
-    failed = files.rejected_rows(checked)
+    loadable, accept = pages.loadable(checked), _accepted(keep_local_edits)
 
     def merge(module: Module) -> DataFrame:
-        rows, columns = rows_for(pages.loadable(checked), module.table), [field.column for field in module.fields]
-        return upsert_partial(stored[module.table], rows, columns, files.LANDING, as_of, _accepted(keep_local_edits))
-
-    mirror = _write_mirror(out, modules, merge, export_quarantine=failed)
+        rows, columns = rows_for(loadable, module.table), [field.column for field in module.fields]
+        merged = upsert_partial(stored[module.table], rows, columns, files.LANDING, as_of, accept)
+        is_whole = all_of(f"{quoted(field.column)} IS NOT NULL" for field in module.own if field.required)
+        return merged.where(f"sync_outcome <> 'inserted' OR {is_whole}")
+
+    mirror = _write_mirror(out, modules, merge)
+    partial_rows = checked.where("reason IS NULL AND can_only_update")
+    unplaced = lookup(partial_rows, stack(mirror, "source_id"), ["table_name", "source_id"], "left_anti")
+    failed = files.rejected_rows(checked.unionByName(derive(unplaced, reason="'missing_required'")))
     counts = tally(_outcomes(mirror, failed), list(mirror), ["inserted", "updated", "failed"])
-    return mirror, out.write("bulk_pull_ledger", derive(counts, status=RUN_STATUS, run_at=literal(as_of)))
+    ledger = derive(counts, status=RUN_STATUS, run_at=literal(as_of))
+    return mirror, out.write_all({"export_quarantine": failed, "bulk_pull_ledger": ledger})["bulk_pull_ledger"]
 
 
 @job
@@ -193,7 +216,8 @@ def high_water_marks(
 ) -> DataFrame:
     """Show where the next incremental pull would start for each table; no mark means a full load."""
     tables = Tables(spark, data)
-    return _marks(tables, stored_tables(tables, resolve_all(modules)), overlap_seconds)
+    marks = _marks(tables, stored_tables(tables, resolve_all(modules)))
+    return derive(marks_table(spark, marks), since=per_table(marks, timedelta(seconds=overlap_seconds)))
 
 
 @job
@@ -205,12 +229,14 @@ def pull_module(
     module: str | Module = "quotes",
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Pull one module that the regular sync leaves out, creating its mirror table if need be.
+    """Pull one module that the regular sync leaves out in full, creating its mirror table if need be.
 
+    It loads the module's pages of ``record_pages`` and ``module_pages``, however old their records.
     Writes what ``incremental_pull`` writes, and returns the module's whole next table.
     """
-    chosen = resolve_all([module])
-    mirror, _ = pull_pages(Tables(spark, data), Output(spark, output, as_of), chosen, as_of, OVERLAP_SECONDS, False)
+    tables, chosen = Tables(spark, data), resolve_all([module])
+    landed = [name for name in ("record_pages", "module_pages") if name in tables.names()] or ["module_pages"]
+    mirror, _ = pull_pages(tables, Output(spark, output, as_of), chosen, as_of, None, False, landed)
     return mirror[chosen[0].table]
 
 
@@ -226,11 +252,16 @@ def bulk_pull(
 ) -> DataFrame:
     """Merge bulk export files, plain or zipped, into the mirror.
 
-    An export sets only the columns that it has and never deletes a row. Writes the next mirror
-    tables, ``unreadable_files``, ``export_quarantine`` and ``bulk_pull_ledger``. Returns every
+    An export sets only the columns that it has and never deletes a row. One without a required
+    column can update records but not add them. Writes the next mirror tables, ``unreadable_files``,
+    ``export_quarantine`` and ``bulk_pull_ledger``, and moves no high-water mark. Returns every
     mirror row with its outcome.
     """
-    tables, out = Tables(spark, data), Output(spark, output, as_of)
-    mirror, ledger = pull_exports(tables, out, resolve_all(modules), as_of, keep_local_edits)
-    log_run(tables, out, "bulk_pull", derive(ledger, succeeded="inserted + updated"), as_of)
+    tables, out, chosen = Tables(spark, data), Output(spark, output, as_of), resolve_all(modules)
+    (mirror, ledger), _ = concurrently(
+        spark,
+        lambda: pull_exports(tables, out, chosen, as_of, keep_local_edits),
+        lambda: hold_marks(tables, out, chosen),
+    )
+    log_run(tables, out, "bulk_pull", derive(ledger, succeeded="inserted + updated").where("succeeded > 0"), as_of)
     return mirror_view(mirror)

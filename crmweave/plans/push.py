@@ -16,11 +16,11 @@ from crmweave.operators import outbound
 from crmweave.operators.frames import aggregate, derive, pick, rows_for, stack, union_all, update_where
 from crmweave.operators.keyed import lookup, top_per_key
 from crmweave.operators.marks import RUN_STATUS, tally
-from crmweave.plans.pull import pull_exports, stored_tables
+from crmweave.plans.pull import hold_marks, pull_exports, stored_tables
 from crmweave.plans.runlog import log_run
 from crmweave.session import concurrently
 from crmweave.sources import pages
-from crmweave.sources.storage import PathLike
+from crmweave.sources.storage import PathLike, materialize
 from crmweave.sources.tables import Data, Output, Tables, live
 
 ChosenIds = Mapping[str, Sequence[int]]
@@ -36,7 +36,8 @@ def _outbound(mirror: Mapping[str, DataFrame], modules: Sequence[Module], ids: C
 
 
 def _compared(tables: Tables, rows: DataFrame, modules: Sequence[Module]) -> DataFrame:
-    return outbound.with_remote_state(rows, pages.loadable(pages.read_records(tables["record_pages"], modules)))
+    edited = materialize(pick(rows, "table_name", "source_id").where("source_id <> ''"))
+    return outbound.with_remote_state(rows, pages.loadable(pages.read_records(tables["record_pages"], modules, edited)))
 
 
 def _write_payloads(out: Output, rows: DataFrame) -> None:
@@ -68,7 +69,12 @@ def _push(
         "change_log": outbound.open_conflicts(results, tables.get("change_log"), as_of),
     }
     sent = results.where("outcome NOT IN ('empty', 'conflict')")
-    written, _ = concurrently(out.spark, partial(out.write_all, whole, appended), partial(_write_payloads, out, sent))
+    written, *_ = concurrently(
+        out.spark,
+        partial(out.write_all, whole, appended),
+        partial(_write_payloads, out, sent),
+        partial(hold_marks, tables, out, modules),
+    )
     return results, written["push_ledger"]
 
 

@@ -16,9 +16,9 @@ _DIRECTIONS = {"push": "push", "full_sync": "bidirectional", "upload": None}
 def log_run(tables: Tables, out: Output, job_type: str, counts: DataFrame, as_of: datetime) -> None:
     """Add a finished run, given per ``table_name`` how many records ``succeeded`` and ``failed``.
 
-    The run counts as started at ``as_of``, and as lasting as long as it really has.
+    All its times are ``as_of``, so that a restart writes the same entry.
     """
-    handled = "try_cast(succeeded + failed AS int)"
+    handled = "succeeded + failed"
     entries = pick(
         with_new_ids(counts.where("table_name <> 'total'"), tables.get("sync_jobs"), ["table_name"]),
         "id",
@@ -28,9 +28,9 @@ def log_run(tables: Tables, out: Output, job_type: str, counts: DataFrame, as_of
         status=RUN_STATUS,
         total_records=handled,
         processed_records=handled,
-        failed_records="try_cast(failed AS int)",
+        failed_records="failed",
         created_at=literal(as_of),
         started_at=literal(as_of),
-        completed_at=literal(as_of + out.elapsed()),
+        completed_at=literal(as_of),
     )
     out.append("sync_jobs", entries)

@@ -1,29 +1,45 @@
 """Files that users upload: looking into them, appending them to a table, or making tables of them."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Sequence
 from datetime import datetime
-from itertools import chain, count, groupby
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from crmweave.functions.headers import clean_name
-from crmweave.functions.sql import first_label, literal, one_of, quoted
+from crmweave.functions.sql import first_label, listed, literal, one_of, quoted
 from crmweave.jobs import DEFAULT_AS_OF, job
-from crmweave.modules import Module, resolve
-from crmweave.operators.frames import aggregate, derive, literal_table, pick, plain_columns, require_columns, union_all
+from crmweave.modules import resolve
+from crmweave.operators.frames import aggregate, derive, pick, plain_columns, require_columns, union_all
 from crmweave.operators.keyed import with_new_ids
 from crmweave.operators.mutations import as_new_records, flag_collisions, insert, not_yet_done
 from crmweave.plans.runlog import log_run
+from crmweave.session import concurrently
 from crmweave.sources import files, uploads
 from crmweave.sources.decoding import DELIMITERS
 from crmweave.sources.inference import infer_columns, typed_rows
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
+from crmweave.sources.uploads import HeaderMapping
+
+logger = logging.getLogger(__name__)
 
 # The tables that uploads are appended to; an upload for any other name makes a new table.
 APPEND_TARGETS = ("leads",)
 
+# The headers of the lists that are collected at trade fairs, and the account columns that they feed.
+TRADE_FAIR_HEADERS = {
+    " Company Name ": "account_name",
+    "Yearly Spend ($)": "annual_revenue",
+    "Visit Date": "description",
+    "ID": "id",
+}
+
+_ROW = ["file_id", "row_no"]
+_TABLES_AT_ONCE = 64
+
 _IMPORT_VIEW = "first_name last_name company email phone annual_revenue number_of_employees description".split()
 
 
@@ -69,9 +85,8 @@ def read_delimited(spark: SparkSession, data: Data, *, output: PathLike | None =
     return uploads.filled_cells(files.stage_files(delimited, Output(spark, output)))
 
 
-def _judge_rows(out: Output, chunks: DataFrame, stored: DataFrame, module: Module, unique_key: str) -> DataFrame:
-    """Each uploaded row as a ``record`` for the stored table, with its ``outcome``."""
-    aligned = uploads.align_uploads(chunks, plain_columns(stored, excluded=["id"]), module)
+def _judge_rows(out: Output, aligned: DataFrame, stored: DataFrame, unique_key: str) -> DataFrame:
+    """Give each uploaded ``record`` its ``outcome``."""
     claimed_key = f"IF(reason IS NULL, record.{quoted(unique_key)}, NULL)"
     keyed = out.stage("uploaded_rows", derive(aligned, **{unique_key: claimed_key}))
     outcome = first_label(rejected="reason IS NOT NULL", skipped="collides", otherwise="inserted")
@@ -84,6 +99,33 @@ def _outcomes_per_file(chunks: DataFrame, judged: DataFrame) -> DataFrame:
     return aggregate(union_all([pick(judged, "file_id", "outcome"), pick(chunks, "file_id")]), ["file_id"], **counts)
 
 
+def _due_chunks(tables: Tables, out: Output, chosen: DataFrame, table: str) -> DataFrame:
+    """The chunks of those of some uploads that no earlier run has imported into a table."""
+    aimed = derive(chosen, table_name=literal(table))
+    return files.stage_files(not_yet_done(aimed, tables.get("imported_files"), ["file_id", "table_name"]), out)
+
+
+def _align(chunks: DataFrame, stored: DataFrame, table: str, mapping: HeaderMapping, guess: bool) -> DataFrame:
+    if unknown := sorted(set(filter(None, mapping.values())) - set(stored.columns)):
+        logger.warning("%s has no columns %s; the headers that are mapped to them are dropped", table, unknown)
+    return uploads.align_uploads(chunks, plain_columns(stored, excluded=["id"]), resolve(table), mapping, guess)
+
+
+def _accepted(judged: DataFrame) -> DataFrame:
+    return judged.where("outcome = 'inserted'").selectExpr(*_ROW, "record.*")
+
+
+def _write_import(
+    tables: Tables, out: Output, table: str, chunks: DataFrame, judged: DataFrame, records: DataFrame, as_of: datetime
+) -> None:
+    per_file = derive(_outcomes_per_file(chunks, judged), table_name=literal(table), imported_at=literal(as_of))
+    whole = {table: insert(tables[table], records), "upload_quarantine": files.rejected_rows(judged)}
+    written = out.write_all(whole, {"imported_files": per_file})
+    totals = {"succeeded": "sum(inserted + skipped)", "failed": "sum(rejected)"}
+    run = aggregate(written["imported_files"], ["table_name"], **totals)
+    log_run(tables, out, "upload", run, as_of)
+
+
 @job
 def import_uploads(
     spark: SparkSession,
@@ -92,10 +134,12 @@ def import_uploads(
     output: PathLike | None = None,
     table: str = "leads",
     unique_key: str = "email",
+    column_mapping: HeaderMapping | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Append the rows of uploaded CSV, TSV and workbook files to a mirror table.
 
+    Headers feed the columns that ``preview_uploads`` suggests, unless ``column_mapping`` corrects them.
     A row is rejected if it does not fit the table, and skipped if its ``unique_key`` is taken.
     Writes the next table, ``unreadable_files`` and ``upload_quarantine``, and adds each file's
     counts to the log ``imported_files``; files listed there are not imported again. Returns every
@@ -104,45 +148,73 @@ def import_uploads(
     tables, out = Tables(spark, data), Output(spark, output, as_of)
     stored = tables[table]
     require_columns(stored, [unique_key])
-    due = not_yet_done(files.for_tables(_uploads(tables), [table]), tables.get("imported_files"), ["file_id"])
-    chunks = files.stage_files(due, out)
-    judged = _judge_rows(out, chunks, stored, resolve(table), unique_key)
-    accepted = judged.where("outcome = 'inserted'").selectExpr("file_id", "row_no", "record.*")
-    next_table = insert(stored, as_new_records(accepted, stored, ["file_id", "row_no"], as_of))
-    written = out.write_all(
-        {table: next_table, "upload_quarantine": files.rejected_rows(judged)},
-        {"imported_files": derive(_outcomes_per_file(chunks, judged), imported_at=literal(as_of))},
-    )
-    run = pick(written["imported_files"], succeeded="sum(inserted + skipped)", failed="sum(rejected)")
-    log_run(tables, out, "upload", derive(run.dropna(), table_name=literal(table)), as_of)
+    chunks = _due_chunks(tables, out, files.for_tables(_uploads(tables), [table]), table)
+    judged = _judge_rows(out, _align(chunks, stored, table, column_mapping or {}, guess=True), stored, unique_key)
+    _write_import(tables, out, table, chunks, judged, as_new_records(_accepted(judged), stored, _ROW, as_of), as_of)
 
     shown = {name: f"record.{name}" for name in _IMPORT_VIEW if name in stored.columns} | {"sync_status": "'pending'"}
     values = {name: f"IF(outcome = 'inserted', {value}, NULL)" for name, value in shown.items()}
     return pick(judged, "file_id", "row_no", "outcome", **values)
 
 
-@dataclass(frozen=True)
-class _NewTable:
-    target: str
-    name: str
-    column_types: dict[str, str]
-
-
-def _new_tables(columns: Iterable[Row]) -> list[_NewTable]:
-    """The tables that inferred columns, sorted by table, call for. Equal clean names are numbered."""
-    named: dict[str, _NewTable] = {}
-    for (target, clean), own in groupby(columns, lambda column: (column.target_table, column.clean_name)):
-        name = next(n for n in chain([clean], (f"{clean}_{number}" for number in count(2))) if n not in named)
-        named[name] = _NewTable(target, name, {column.column_name: column.spark_type for column in own})
-    return list(named.values())
-
+@job
+def import_mapped_uploads(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    uploaded_as: str = "Trade Fair 2025",
+    file_ids: Sequence[int] | None = None,
+    table: str = "accounts",
+    column_mapping: HeaderMapping = TRADE_FAIR_HEADERS,
+    accept_suggestions: bool = False,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Append uploads to any mirror table under the user's own mapping from headers to columns.
 
-def _table_rows(chunks: DataFrame, new: _NewTable, as_of: datetime) -> DataFrame:
-    rows = with_new_ids(
-        typed_rows(files.for_tables(chunks, [new.target]), new.column_types), None, ["_file_id", "_row_no"]
-    )
-    stamps = {name: literal(as_of) for name in ("created_at", "updated_at") if name not in new.column_types}
-    return pick(rows, "id", *new.column_types, **stamps)
+    It takes the uploads with the given ``file_ids``, else all that were ``uploaded_as`` some name.
+    An unmapped header feeds the column of exactly its name or, with ``accept_suggestions``, the one
+    that a preview would suggest; none feeds ``id``. Every row that fits is inserted, repeats too, as
+    pending and created now unless it says otherwise. Writes what ``import_uploads`` writes, and
+    returns every row's outcome with the new record's id and mapped columns.
+    """
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
+    stored = tables[table]
+    chosen = one_of("target_table", [uploaded_as]) if file_ids is None else one_of("file_id", file_ids)
+    chunks = _due_chunks(tables, out, _uploads(tables).where(chosen), table)
+    aligned = derive(_align(chunks, stored, table, column_mapping, accept_suggestions), table_name=literal(table))
+    judged = out.stage("judged_rows", derive(aligned, outcome="IF(reason IS NULL, 'inserted', 'rejected')"))
+
+    defaults = ("sync_status", "created_at")
+    stamped = as_new_records(derive(_accepted(judged), _stated=f"struct({listed(defaults)})"), stored, _ROW, as_of)
+    stated = derive(stamped, **{name: f"coalesce(_stated.{name}, {name})" for name in defaults})
+    records = out.stage("new_records", stated.drop("_stated"))
+    _write_import(tables, out, table, chunks, judged, records, as_of)
+
+    mapped = (name for name in column_mapping.values() if name in stored.columns and name != "id")
+    inserted = derive(records, outcome="'inserted'", new_id="id")
+    rejected = pick(judged.where("outcome = 'rejected'"), *_ROW, "outcome")
+    return union_all([pick(inserted, *_ROW, "outcome", "new_id", *dict.fromkeys([*mapped, *defaults])), rejected])
+
+
+def _new_tables(columns: DataFrame, taken: Sequence[str]) -> DataFrame:
+    """One row per table that inferred columns call for, with its ``status``. Equal clean names are numbered."""
+    schema = "sort_array(collect_list(struct(column_name, spark_type)))"
+    described = aggregate(columns, ["target_table"], columns=schema)
+    named = derive(described, table_name=clean_name("target_table"))
+    # The second round parts a numbered name from a table that was uploaded under just that name.
+    for separator in ("_", "__"):
+        ranked = derive(named, nth="row_number() OVER (PARTITION BY table_name ORDER BY target_table)")
+        numbered = f"IF(nth = 1, table_name, concat(table_name, '{separator}', nth))"
+        named = derive(ranked, table_name=numbered).drop("nth")
+    return derive(named, status=f"IF({one_of('table_name', taken)}, 'refused', 'created')")
+
+
+def _write_new_table(out: Output, chunks: DataFrame, new: Row, as_of: datetime) -> None:
+    column_types = dict(new.columns)
+    rows = typed_rows(files.chunks_of(chunks, new.target_table), column_types)
+    stamps = {name: literal(as_of) for name in ("created_at", "updated_at") if name not in column_types}
+    out.write(new.table_name, pick(with_new_ids(rows, None, ["_file_id", "_row_no"]), "id", *column_types, **stamps))
 
 
 @job
@@ -164,7 +236,8 @@ def load_new_tables(
     tables, out = Tables(spark, data), Output(spark, output)
     # The bookkeeping has a folder of its own, because users may give their tables any name.
     notes = out.within("notes")
-    chunks = files.stage_files(_uploads(tables).where(f"NOT {one_of('target_table', append_targets)}"), notes)
+    for_new_tables = _uploads(tables).where(f"NOT {one_of('target_table', append_targets)}")
+    chunks = files.stage_files(for_new_tables, notes, by_table=True)
     ragged = derive(
         files.explode_rows(chunks).where("ragged"),
         table_name="target_table",
@@ -175,12 +248,8 @@ def load_new_tables(
         {"new_columns": infer_columns(chunks), "upload_quarantine": files.rejected_rows(ragged)}
     )
 
-    # Only the schemas leave the cluster: one short row per column of a new table.
-    schemas = pick(
-        described["new_columns"], "target_table", "column_name", "spark_type", clean_name=clean_name("target_table")
-    )
-    planned, taken = _new_tables(sorted(schemas.collect())), set(tables.names())
-    out.write_all({new.name: _table_rows(chunks, new, as_of) for new in planned if new.name not in taken})
-    fates = [(new.target, new.name, "refused" if new.name in taken else "created") for new in planned]
-    notes.write("new_tables", literal_table(spark, fates, "target_table string, table_name string, status string"))
+    planned = notes.write("new_tables", _new_tables(described["new_columns"], tables.names()))
+    # Each schema needs a write of its own. The driver takes the schemas a few at a time.
+    for some in batched(planned.where("status = 'created'").toLocalIterator(), _TABLES_AT_ONCE):
+        concurrently(spark, *(partial(_write_new_table, out, chunks, new, as_of) for new in some))
     return described["new_columns"].drop("spark_type")

@@ -25,6 +25,11 @@ def build_session(app_name: str = "crmweave", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win. By default Spark calls the whole document malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,16 +1,15 @@
 """Cutting the bytes of one landed file into rows of text cells, inside a Spark task.
 
-Spark's own readers cannot open files that sit in a column, nor archives or workbooks. This is
-the only Python that runs on executors; mapping, typing and checking the cells is left to Spark.
+Spark's own readers cannot open files that sit in a column, nor archives or workbooks.
+Mapping, typing and checking the cells is left to Spark.
 """
 
 import csv
 import io
 import posixpath
+import re
 import zlib
-from collections import deque
-from collections.abc import Iterable, Iterator
-from itertools import batched, count, islice
+from collections.abc import Iterator
 from typing import IO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -19,7 +18,6 @@ import pyarrow as pa
 
 CHUNK_ROWS = 500
 BATCH_ROWS = 5_000
-BUFFERED_CHUNKS = 100
 
 DELIMITERS = {"csv": ",", "tsv": "\t"}
 
@@ -45,13 +43,17 @@ _CHUNK_FIELDS = pa.schema(
     ]
 )
 
-Rows = Iterator[list[str]]
+# How a workbook writes a character that XML cannot hold; surrogates are no characters.
+_ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+
+# Rows of cells, each with its number. The header has the number 0.
+Rows = Iterator[tuple[int, list[str]]]
 
 
 def _delimited_rows(stream: IO[bytes], delimiter: str) -> Rows:
     csv.field_size_limit(2**31 - 1)
     text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-    return (cells or [""] for cells in csv.reader(text, delimiter=delimiter, strict=True))
+    return enumerate(cells or [""] for cells in csv.reader(text, delimiter=delimiter, strict=True))
 
 
 def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -62,8 +64,12 @@ def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Elemen
             element.clear()
 
 
+def _unescaped(text: str) -> str:
+    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
+
+
 def _rich_text(holder: ElementTree.Element) -> str:
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in holder.iterfind(path))
+    return "".join(_unescaped(run.text or "") for path in ("{*}t", "{*}r/{*}t") for run in holder.iterfind(path))
 
 
 def _column_index(address: str) -> int:
@@ -90,20 +96,24 @@ def _sheet_cells(row: ElementTree.Element, shared: list[str]) -> list[str]:
     for cell in row.iterfind("{*}c"):
         if "r" in cell.attrib:
             cells += [""] * (_column_index(cell.attrib["r"]) - len(cells))
-        stored = cell.findtext("{*}v") or "".join(map(_rich_text, cell.iterfind("{*}is")))
+        stored = _unescaped(cell.findtext("{*}v", "")) or "".join(map(_rich_text, cell.iterfind("{*}is")))
         cells.append(shared[int(stored)] if stored and cell.get("t") == "s" else stored)
     return cells
 
 
 def _workbook_rows(book: ZipFile) -> Rows:
-    """The first sheet's rows. A sheet leaves out empty rows and cells; they are put back."""
+    """The first sheet's header as row 0, then each later row that holds anything, with its distance from it."""
     part, shared = _first_sheet(book)
-    expected = 1
+    number, has_header = 0, False
     for row in _elements(book, part, "row"):
-        number = int(row.get("r", expected))
-        yield from ([] for _ in range(expected, number))
-        yield _sheet_cells(row, shared)
-        expected = number + 1
+        number, cells = int(row.get("r", number + 1)), _sheet_cells(row, shared)
+        if not 0 < number < 2**31:
+            raise ValueError(f"bad row number {number}")
+        if not has_header:
+            yield 0, cells if number == 1 else []
+            has_header = True
+        if number > 1 and any(cells):
+            yield number - 1, cells
 
 
 def _grids(file_format: str, content: bytes) -> Iterator[Rows]:
@@ -123,32 +133,29 @@ def _grids(file_format: str, content: bytes) -> Iterator[Rows]:
 
 
 def _chunks(file_format: str, content: bytes) -> Iterator[dict]:
-    """A file's data rows in chunks with their header. A grid without data rows still gives one."""
-    row_numbers = count(1)
+    """A file's data rows in chunks of consecutive ones, with their header. A grid without any still gives one."""
+    rows_before = 0
     for grid in _grids(file_format, content):
-        header = next(grid, None)
+        number, header = next(grid, (0, None))
         if header is None:
             raise ValueError("no header row")
-        chunk = None
-        for numbered in batched(zip(grid, row_numbers), CHUNK_ROWS):
-            chunk = {"header": header, "first_row_no": numbered[0][1], "rows": [cells for cells, _ in numbered]}
-            yield chunk
-        if chunk is None:
-            yield {"header": header, "first_row_no": 1, "rows": []}
-
-
-def decode(file_format: str, content: bytes) -> Iterable[dict]:
-    """All chunks of a file, or a single one with the ``error`` if any part of it is damaged.
-
-    A large file is read twice, once to check it, so that its rows are never all in memory.
-    """
+        first, rows = 1, []
+        for number, cells in grid:
+            if rows and (len(rows) == CHUNK_ROWS or rows_before + number != first + len(rows)):
+                yield {"header": header, "first_row_no": first, "rows": rows}
+                rows = []
+            first = rows_before + number - len(rows)
+            rows.append(cells)
+        yield {"header": header, "first_row_no": first, "rows": rows}
+        rows_before += number
+
+
+def decode(file_format: str, content: bytes) -> Iterator[dict]:
+    """The chunks of a file, in one pass. If it turns out damaged, a last chunk has the ``error``."""
     try:
-        chunks = _chunks(file_format, content)
-        head = list(islice(chunks, BUFFERED_CHUNKS))
-        is_large = bool(deque(chunks, maxlen=1))
+        yield from _chunks(file_format, content)
     except _DAMAGE as error:
-        return [{"rows": [], "error": f"{type(error).__name__}: {error}"}]
-    return _chunks(file_format, content) if is_large else head
+        yield {"rows": [], "error": f"{type(error).__name__}: {error}"}
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

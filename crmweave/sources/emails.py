@@ -9,7 +9,7 @@ from crmweave.functions.json_values import as_struct, has_content, is_plain_scal
 from crmweave.functions.sql import any_of, array_of, first_known, first_label, let
 from crmweave.functions.text import is_empty
 from crmweave.operators.frames import derive, derive_once, pick
-from crmweave.sources.pages import ARRIVAL, evidence, explode_records, pages_of
+from crmweave.sources.pages import ARRIVAL, UNREADABLE, evidence, explode_records, pages_of
 
 EMAIL_MODULE = "Emails"
 EMAIL_TABLE = "email_tracking"
@@ -98,9 +98,7 @@ def read_emails(pages: DataFrame) -> DataFrame:
         texts, **{f.column: from_text(f"nullif(raw_{f.column}, '')", f.type, JSON_NOTATION) for f in EMAIL_FIELDS}
     )
     unreadable = any_of(f"raw_{f.column} <> '' AND {f.column} IS NULL" for f in EMAIL_FIELDS if f.type != "string")
-    checked = derive_once(
-        typed, reason=first_label(bad_page="pos < 0", no_id=is_empty("source_id"), bad_value=unreadable)
-    )
+    checked = derive_once(typed, reason=first_label(**UNREADABLE, no_id=is_empty("source_id"), bad_value=unreadable))
     filled = derive(
         checked,
         parent_module="lower(coalesce(parent_module, page_module, 'unknown'))",

@@ -27,13 +27,17 @@ def _must_convert(text: str, data_type: str) -> str:
     return looks_like(text, data_type, EXPORT_NOTATION)
 
 
+def _is_exported(field: Field) -> str:
+    return f"arrays_overlap(header, {_header_array([field])})"
+
+
 def read_exports(chunks: DataFrame, modules: Sequence[Module]) -> DataFrame:
     """Every data row of some export files, with the columns of all the modules.
 
     Exports carry varying subsets of the fields, so the struct ``exported`` tells per column
     whether the row's header had it. ``extra`` maps the other headers to their non-empty cells.
     ``reason`` is ragged, no_id or invalid for a row that cannot be loaded, which then keeps its
-    ``raw_record``.
+    ``raw_record``. A row whose header lacks a required column is valid, but ``can_only_update``.
     """
     layout = Layout(modules)
     slots = {header: slot for slot, header in enumerate(_headers(layout.fields))}
@@ -41,17 +45,19 @@ def read_exports(chunks: DataFrame, modules: Sequence[Module]) -> DataFrame:
     described = derive(
         chunks.withColumnRenamed("target_table", "table_name"),
         positions=f"transform({_header_array(layout.fields)}, known -> array_position(header, known))",
-        exported=struct_of(**layout.per_column(lambda field: f"arrays_overlap(header, {_header_array([field])})")),
+        exported=struct_of(**layout.per_column(_is_exported)),
         unmapped=f"array_except(header, {mapped})",
     )
     texts = derive_once(
         explode_rows(described),
         **layout.raw_columns(lambda f: first_known(cell_at(f"positions[{slots[h]}]") for h in f.export_headers)),
     )
-    invalid = [layout.unconverted(_must_convert), *map(layout.breaks, ("missing_required", "too_long", "out_of_range"))]
+    broken = [layout.breaks("missing_required", _is_exported), *map(layout.breaks, ("too_long", "out_of_range"))]
+    invalid = [layout.unconverted(_must_convert), *broken]
     checked = derive_once(
         derive_once(texts, **layout.typed_columns(EXPORT_NOTATION)),
         reason=first_label(ragged="ragged", no_id="source_id IS NULL", invalid=any_of(invalid)),
+        can_only_update=layout.breaks("missing_required"),
     )
     extra_cells = f"transform(unmapped, heading -> {cell_at('array_position(header, heading)')})"
     return pick(
@@ -61,6 +67,7 @@ def read_exports(chunks: DataFrame, modules: Sequence[Module]) -> DataFrame:
         *layout.types,
         "exported",
         "reason",
+        "can_only_update",
         extra=f"map_filter(map_from_arrays(unmapped, {extra_cells}), (_, cell) -> cell IS NOT NULL)",
-        raw_record=f"IF(reason IS NULL, NULL, {RAW_ROW})",
+        raw_record=f"IF(reason IS NULL AND NOT can_only_update, NULL, {RAW_ROW})",
     )

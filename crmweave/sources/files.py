@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from crmweave.functions.sql import literal, one_of
 from crmweave.operators.frames import derive, pick, spread_small_source
+from crmweave.operators.keyed import lookup
 from crmweave.sources import decoding
 from crmweave.sources.tables import Output
 
@@ -42,18 +43,25 @@ def for_tables(files: DataFrame, table_names: Iterable[str]) -> DataFrame:
 
 
 def read_chunks(files: DataFrame) -> DataFrame:
-    """Decode landed files by their extension. A damaged file gives one chunk with an ``error``."""
+    """Decode landed files by their extension. The last chunk of a damaged file has an ``error``."""
     described = pick(files, "file_id", "target_table", "file_name", "landed_at", "file_bytes", format=FILE_FORMAT)
     return spread_small_source(described, "file_id").mapInArrow(decoding.decode_batches, _CHUNK_SCHEMA)
 
 
-def stage_files(files: DataFrame, out: Output) -> DataFrame:
-    """Decode files once, list the damaged ones in ``unreadable_files``, and return the others' chunks."""
-    chunks = out.stage("file_chunks", read_chunks(files))
-    out.write(
-        "unreadable_files", pick(chunks.where("error IS NOT NULL"), "file_id", "target_table", "file_name", "error")
-    )
-    return chunks.where("error IS NULL").drop("error")
+def stage_files(files: DataFrame, out: Output, by_table: bool = False) -> DataFrame:
+    """Decode files once, list the damaged ones in ``unreadable_files``, and return the others' chunks.
+
+    With ``by_table`` each target table's chunks are stored apart, for ``chunks_of`` to read only those.
+    """
+    keyed = derive(read_chunks(files), table_key="xxhash64(target_table)")
+    chunks = out.stage("file_chunks", keyed, ["table_key"] if by_table else [])
+    errors = pick(chunks.where("error IS NOT NULL"), "file_id", "target_table", "file_name", "error")
+    return lookup(chunks.drop("error"), out.write("unreadable_files", errors), ["file_id"], "left_anti")
+
+
+def chunks_of(chunks: DataFrame, target_table: str) -> DataFrame:
+    """The staged chunks that are meant for one table."""
+    return chunks.where(f"table_key = xxhash64({literal(target_table)}) AND target_table = {literal(target_table)}")
 
 
 def is_ragged(cells: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crmweave.functions.casts import UPLOAD_NOTATION, from_text, looks_like
 from crmweave.functions.headers import clean_names
-from crmweave.functions.sql import array_of, case, literal, matches, struct_of
+from crmweave.functions.sql import array_of, case, let, literal, matches, struct_of
 from crmweave.operators.frames import aggregate, derive, derive_once, pick
 from crmweave.sources.files import cell_at, explode_rows, is_ragged
 
@@ -20,7 +20,9 @@ _MAX_DECIMAL_DIGITS = 38
 
 
 def _named(chunks: DataFrame) -> DataFrame:
-    return derive_once(chunks, names=clean_names("header"))
+    """Add the ``names`` of the columns. Where a numbered repeat meets a header of that name, the later gets ``__2``."""
+    free = "transform(numbered, (name, place) -> IF(array_position(numbered, name) > place, name, concat(name, '__2')))"
+    return derive_once(chunks, names=let("numbered", clean_names("header"), free))
 
 
 def _cell_profile(chunks: DataFrame) -> DataFrame:
@@ -58,6 +60,7 @@ def infer_columns(chunks: DataFrame) -> DataFrame:
 
     Files of one table are united by column name, and ragged rows are left out. ``column_type``
     is the type as users see it, ``spark_type`` how it is stored, and ``total`` a control sum.
+    Numbers with more digits than a decimal holds are stored as their text, so that none is lost.
     """
     whole_rows = derive(chunks, rows=f"filter(rows, cells -> NOT {is_ragged('cells')})")
     column_type = case(
@@ -78,7 +81,7 @@ def infer_columns(chunks: DataFrame) -> DataFrame:
             ("column_type = 'BOOLEAN'", "'boolean'"),
             ("column_type = 'INTEGER'", "'int'"),
             ("column_type = 'BIGINT'", "'bigint'"),
-            ("column_type = 'NUMERIC'", f"IF(whole_digits + scale <= {_MAX_DECIMAL_DIGITS}, {exact}, 'double')"),
+            ("column_type = 'NUMERIC'", f"IF(whole_digits + scale <= {_MAX_DECIMAL_DIGITS}, {exact}, 'string')"),
         ],
         "'string'",
     )

@@ -49,10 +49,10 @@ class Layout:
         """The working columns converted to their types; null where that fails."""
         return {column: from_text(raw(column), kind, notation) for column, kind in self.types.items()}
 
-    def breaks(self, rule: str) -> str:
-        """Whether any typed value breaks a rule: missing_required, too_long or out_of_range."""
-        tests = ((applies, broken_rules(field, quoted(field.column))) for field, applies in self._applies.items())
-        return any_of(f"{applies} AND {rules[rule]}" for applies, rules in tests if rule in rules)
+    def breaks(self, rule: str, counts: Callable[[Field], str] = lambda _: "true") -> str:
+        """Whether a typed value that ``counts`` breaks a rule: missing_required, too_long or out_of_range."""
+        tests = ((field, broken_rules(field, quoted(field.column)).get(rule)) for field in self._applies)
+        return any_of(f"{self._applies[field]} AND {counts(field)} AND {broken}" for field, broken in tests if broken)
 
     def unconverted(self, expected: Callable[[str, str], str]) -> str:
         """Whether a text did not convert although ``expected(text, type)`` says it had to."""

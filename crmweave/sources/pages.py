@@ -12,14 +12,18 @@ from crmweave.functions.json_values import (
     member,
     members,
     numbers_as_text,
+    parse_as,
     parse_document,
     read_as,
 )
 from crmweave.functions.sql import case, first_known, first_label, let, literal, one_of, quoted, struct_of
 from crmweave.functions.text import is_empty
-from crmweave.modules import Field, Module
-from crmweave.operators.frames import derive, derive_once, pick, spread_small_source
+from crmweave.modules import REMOTE_ID, Field, Module
+from crmweave.operators.frames import aggregate, derive, derive_once, is_small_source, pick, spread
+from crmweave.operators.keyed import lookup
+from crmweave.session import accept_repeated_json_keys
 from crmweave.sources.layout import Layout
+from crmweave.sources.storage import materialize
 
 PAGE_SCHEMA = (
     "page_id bigint, module_name string, parent_module string, parent_source_id string, "
@@ -35,24 +39,44 @@ ARRIVAL = ("fetched_at", "page_id", "pos")
 # The order of one record's versions; arrival only breaks ties.
 VERSION = ("source_modified_time", *ARRIVAL)
 
+# The reasons for which a row of ``explode_records`` has no record, with their conditions.
+UNREADABLE = {"bad_page": "pos < 0", "too_large": "record IS NULL"}
+
 
 def pages_of(pages: DataFrame, module_names: Sequence[str]) -> DataFrame:
-    """The pages of some modules, each once however often it was delivered."""
-    distinct = pages.where(one_of("module_name", module_names)).dropDuplicates(["page_id"])
-    return spread_small_source(distinct, "fetched_at", "page_id")
+    """The pages of some modules, each once however often it was delivered.
+
+    Repeats are found from the ids alone, so other pages stay where they are. Only a source with
+    too few files to keep the cores busy is dealt out whole.
+    """
+    chosen = pages.where(one_of("module_name", module_names))
+    if is_small_source(pages):
+        return spread(chosen, "page_id").dropDuplicates(["page_id"])
+    repeats = materialize(aggregate(chosen, ["page_id"], copies="count(*)").where("copies > 1"))
+    repeated = chosen.join(repeats, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return chosen.join(repeats, "page_id", "left_anti").unionByName(repeated)
 
 
 def _record_list(body: str) -> str:
-    return let("page", parse_document(body), first_known(member("page", key, "array<variant>") for key in RECORD_LISTS))
+    """A page's records, each parsed on its own; one that is too large for a variant is null."""
+
+    def listed_as(element: str) -> str:
+        page = parse_as(body, f"struct<{','.join(f'{key}:array<{element}>' for key in RECORD_LISTS)}>")
+        return let("page", page, first_known(f"page.{key}" for key in RECORD_LISTS))
+
+    from_text = parse_document("IF(startswith(text, '{'), text, 'null')")
+    return f"coalesce({listed_as('variant')}, transform({listed_as('string')}, text -> {from_text}))"
 
 
 def explode_records(pages: DataFrame, spell_out: str = "false") -> DataFrame:
     """One row per ``record``, with its ``pos`` in the page and the page's other columns.
 
-    A page without a readable list gives one row with ``pos`` -1 and its ``bad_body``. ``spelled``
-    is the record again; in pages that meet the condition ``spell_out``, it has each number as the
-    text that it was written as, at the price of a second parse.
+    A page without a readable list gives one row with ``pos`` -1 and its ``bad_body``; ``UNREADABLE``
+    tells that and an oversized record. Of a repeated key, the last value counts. ``spelled`` is the
+    record again; in pages that meet the condition ``spell_out``, it has each number as the text
+    that it was written as, at the price of a second parse.
     """
+    accept_repeated_json_keys(pages.sparkSession)
     carried = [name for name in pages.columns if name != "body"]
     spelled = f"IF({spell_out}, {_record_list(numbers_as_text('body'))}, NULL)"
     lists = derive_once(pages, record=_record_list("body"), spelled=f"coalesce({spelled}, array())")
@@ -74,13 +98,17 @@ def evidence(reason: str) -> str:
     return f"IF({reason} IS NULL, NULL, coalesce(to_json(record), bad_body))"
 
 
-def _module_records(pages: DataFrame, modules: Sequence[Module], layout: Layout) -> DataFrame:
+def _needs_spelling(module: Module) -> str:
+    """Whether a page may have a number that ends up as text, which is rare; amounts do not."""
+    texts = {field.remote_name for field in module.fields if field.type == "string"}
+    amounts = {field.remote_name for field in module.fields if field.type.startswith("decimal")}
+    return may_lose_spelling("body", sorted(amounts - texts))
+
+
+def _module_records(pages: DataFrame, modules: Sequence[Module]) -> DataFrame:
     chosen = pages_of(pages, [module.name for module in modules])
-    # Spelling only matters where a number ends up as text, which is rare.
-    texts = {field.remote_name for field in layout.fields if field.type == "string"}
-    numbers = sorted({field.remote_name for field in layout.fields if field.type.startswith("decimal")} - texts)
     named = pick(chosen, "page_id", "fetched_at", "body", table_name="lower(module_name)")
-    return explode_records(named, may_lose_spelling("body", numbers))
+    return explode_records(named, case((f"table_name = {literal(m.table)}", _needs_spelling(m)) for m in modules))
 
 
 def _field_text(field: Field) -> str:
@@ -100,12 +128,20 @@ def _custom_members(modules: Sequence[Module]) -> str:
     return f"map_filter({members('record')}, (key, _) -> NOT (startswith(key, '$') OR {mapped}))"
 
 
-def _checked(pages: DataFrame, modules: Sequence[Module], layout: Layout) -> DataFrame:
-    lookups = as_struct("spelled", [field.remote_name for field in layout.fields], "struct<id:string,name:string>")
-    records = derive_once(_module_records(pages, modules, layout), lookups=lookups)
+def _with_lookups(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    keys = [field.remote_name for field in fields]
+    return derive_once(records, lookups=as_struct("spelled", keys, "struct<id:string,name:string>"))
+
+
+def _checked(pages: DataFrame, modules: Sequence[Module], layout: Layout, only: DataFrame | None = None) -> DataFrame:
+    records = _module_records(pages, modules)
+    if only is not None:
+        identified = derive(_with_lookups(records, [REMOTE_ID]), source_id=_field_text(REMOTE_ID))
+        records = pick(lookup(identified, only, ["table_name", "source_id"], "left_semi"), *records.columns)
+    records = _with_lookups(records, layout.fields)
     texts = derive_once(records, **layout.raw_columns(_field_text))
     reason = first_label(
-        bad_page="pos < 0",
+        **UNREADABLE,
         no_id=is_empty("source_id"),
         missing_required=layout.breaks("missing_required"),
         too_long=layout.breaks("too_long"),
@@ -115,16 +151,17 @@ def _checked(pages: DataFrame, modules: Sequence[Module], layout: Layout) -> Dat
     return derive_once(derive_once(texts, **layout.typed_columns(JSON_NOTATION)), reason=reason)
 
 
-def read_records(pages: DataFrame, modules: Sequence[Module]) -> DataFrame:
+def read_records(pages: DataFrame, modules: Sequence[Module], only: DataFrame | None = None) -> DataFrame:
     """Every record of the modules' pages as a typed row, in one pass over the pages.
 
     A row has the columns of all the modules, and its unmapped fields as a JSON object in
     ``custom_fields``. If its table cannot hold it, ``reason`` says why and ``raw_record`` keeps
-    it. ``loadable`` and ``quarantined`` split the result.
+    it. ``loadable`` and ``quarantined`` split the result. With ``only``, just the records whose
+    ``table_name`` and ``source_id`` it lists are typed and checked.
     """
     layout = Layout(modules)
     return pick(
-        _checked(pages, modules, layout),
+        _checked(pages, modules, layout, only),
         "table_name",
         *ARRIVAL,
         *layout.types,

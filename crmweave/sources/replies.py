@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from crmweave.functions.json_values import parse_document, read_as
 from crmweave.functions.sql import literal, one_of
 from crmweave.operators.frames import derive_once, pick
+from crmweave.session import accept_repeated_json_keys
 
 # The order in which calls were made.
 CALL_ORDER = ("called_at", "reply_id")
@@ -35,6 +36,7 @@ def parse_replies(replies: DataFrame, endpoints: Iterable[str]) -> DataFrame:
 
     A reply is good if its status is 200 and its body is well-formed JSON.
     """
+    accept_repeated_json_keys(replies.sparkSession)
     chosen = replies.where(one_of("endpoint", endpoints))
     return derive_once(chosen, document=f"IF(http_status = 200, {parse_document('body')}, NULL)")
 

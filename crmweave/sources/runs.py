@@ -9,15 +9,19 @@ _MANIFEST = "_job.json"
 _RELEASED = "_SUCCESS"
 
 
-def claim(folder: Folder, settings: dict[str, Any]) -> None:
+def claim(folder: Folder, settings: dict[str, Any], data_may_grow: bool = False) -> None:
     """Reserve an output folder for a run, or confirm that it holds an earlier attempt at it.
 
     Jobs reuse the tables that they find in their output folder. That is only right if the same
-    job wrote them with the same settings, so any other folder is refused.
+    job wrote them with the same settings, so any other folder is refused. With ``data_may_grow``,
+    further data folders may follow those that the run began with.
     """
     manifest = json.dumps(settings, default=str, indent=2, sort_keys=True)
     if _MANIFEST in folder:
-        if folder.read_text(_MANIFEST) != manifest:
+        first, now = json.loads(folder.read_text(_MANIFEST)), json.loads(manifest)
+        if data_may_grow:
+            del now["data"][len(first["data"]) :]
+        if now != first:
             raise FileExistsError(f"{folder.path} belongs to another run; see its {_MANIFEST}")
     elif any(not entry.startswith(("_", ".")) for entry in folder.names()):
         raise FileExistsError(f"{folder.path} is not empty")

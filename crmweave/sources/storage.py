@@ -1,9 +1,10 @@
 """Folders on any file system that Spark can reach, and scratch space for intermediate tables."""
 
 import os
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from weakref import WeakKeyDictionary
 
@@ -85,6 +86,14 @@ class Folder:
         self.publish(name, write)
 
 
+def pattern_for(paths: Sequence[str]) -> str:
+    """One glob pattern that matches exactly some qualified paths of one file system."""
+    roots, tails = zip(*(re.fullmatch(r"(\w+:(?://[^/]*)?/)(.*)", path).groups() for path in paths))
+    if len(set(roots)) > 1:
+        raise ValueError(f"{', '.join(paths)} are not on one file system")
+    return roots[0] + "{" + ",".join(re.sub(r"[\\{}\[\],*?]", r"\\\g<0>", tail) for tail in tails) + "}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may lack one."""
     context = spark.sparkContext

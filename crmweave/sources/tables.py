@@ -6,14 +6,13 @@ earlier ones, so ``[base, monday, tuesday]`` is the state after two jobs. Three
 entry spare a job from rewriting a large table for a few rows:
 
 - ``<table>.appended.parquet`` adds rows to a log of the folders before it;
-- ``<table>.changed.parquet`` adds or replaces rows of a mirror table by ``id``;
+- ``<table>.changed.parquet`` adds or replaces rows by ``id``, or by ``source_id`` where there is no ``id``;
 - ``<table>.upserts`` is a table that a stream keeps.
 """
 
 import os
-import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 from itertools import product
 
@@ -23,9 +22,9 @@ from crmweave.functions.sql import literal
 from crmweave.modules import MODULES
 from crmweave.operators.frames import union_all
 from crmweave.operators.upsert import overlay
-from crmweave.session import concurrently
+from crmweave.session import accept_repeated_json_keys, concurrently
 from crmweave.sources.runs import require_released
-from crmweave.sources.storage import Folder, PathLike
+from crmweave.sources.storage import Folder, PathLike, pattern_for
 from crmweave.sources.versions import read_version
 
 Data = PathLike | Sequence[PathLike]
@@ -57,6 +56,7 @@ class Tables:
     """The tables of one or more data folders, by name."""
 
     def __init__(self, spark: SparkSession, data: Data):
+        accept_repeated_json_keys(spark)
         self.spark = spark
         self._folders = [Folder(spark, path) for path in data_folders(data)]
         self._frames: dict[str, DataFrame | None] = {}
@@ -77,7 +77,8 @@ class Tables:
         if not parts:
             return None
         kinds, layers = zip(*parts)
-        table = overlay(layers, ["id"]) if _CHANGED in kinds else union_all(layers)
+        key = "id" if "id" in layers[-1].columns else "source_id"
+        table = overlay(layers, [key]) if _CHANGED in kinds else union_all(layers)
         return table.drop(*_RUN_NOTES) if _RUN_NOTES[0] in table.columns else table
 
     def _missing(self, name: str) -> LookupError:
@@ -114,18 +115,24 @@ class Tables:
         return {name: live(table) for name, table in self.many(names).items()}
 
     def stream(self, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that it has now and those that land in it later."""
-        folder = next((f for f in reversed(self._folders) if name + _WHOLE in f), None)
-        if folder is None:
+        """A table as a stream of the files that it has now and those that land in it later.
+
+        Its last whole state and all parts appended since are one source. A checkpoint therefore
+        stays valid when a later run is given further data folders.
+        """
+        paths = []
+        for folder, entry in product(reversed(self._folders), (name + _APPENDED, name + _WHOLE)):
+            if entry in folder:
+                paths.append(f"{folder.qualified()}/{entry}")
+                if entry == name + _WHOLE:
+                    break
+        if not paths:
             raise self._missing(name)
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file that is copied in keeps its old modification time, and must still be read.
-        reader = reader.option("maxFileAge", "36500d")
-        # The file source wants a folder or a pattern, so a single file is named by a pattern.
-        entry = name + _WHOLE
-        return reader.parquet(folder / (f"{{{entry}}}" if folder.is_file(entry) else entry))
+        return reader.option("maxFileAge", "36500d").parquet(pattern_for(paths))
 
 
 class Output:
@@ -141,11 +148,6 @@ class Output:
         self.spark = spark
         self.folder = Folder.scratch(spark) if path is None else Folder(spark, path)
         self._as_of = as_of
-        self._opened = time.monotonic()
-
-    def elapsed(self) -> timedelta:
-        """How long this attempt at the run has been going."""
-        return timedelta(seconds=time.monotonic() - self._opened)
 
     def within(self, name: str) -> "Output":
         """A subfolder, for the tables of one phase or one micro-batch."""
@@ -158,10 +160,14 @@ class Output:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table's next state and return it. Under ``CHANGES_ONLY``, unchanged mirror rows are left out."""
         if self._as_of and name in MODULES and self.spark.conf.get(CHANGES_ONLY, "false").lower() == "true":
-            self._publish(name + _CHANGED, rows.where(f"updated_at = {literal(self._as_of)}"))
+            self.write_changes(name, rows.where(f"updated_at = {literal(self._as_of)}"))
             return rows
         return self._publish(name + _WHOLE, rows, partition_by)
 
+    def write_changes(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add or replace some rows of a table without rewriting it, and return those rows as written."""
+        return self._publish(name + _CHANGED, rows)
+
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write an intermediate result that later steps, and a restart, build on. It is not a table."""
         return self._publish(f"{name}.step", rows, partition_by)

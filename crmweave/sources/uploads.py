@@ -13,19 +13,26 @@ from crmweave.operators.frames import aggregate, derive, derive_once, pick
 from crmweave.operators.keyed import top_per_key
 from crmweave.sources.files import LANDING, RAW_ROW, cell_at, explode_rows, is_ragged
 
+# From headers, exactly as written, to the columns that they feed; None drops a header.
+HeaderMapping = Mapping[str, str | None]
 
-def align_uploads(chunks: DataFrame, column_types: Mapping[str, str], module: Module) -> DataFrame:
+
+def align_uploads(
+    chunks: DataFrame, column_types: Mapping[str, str], module: Module, mapping: HeaderMapping, guess: bool = True
+) -> DataFrame:
     """Every data row of some uploads as a struct ``record`` with the given columns.
 
-    A header feeds the column that it equals but for case, spaces, hyphens and underscores; the
-    leftmost wins, and other headers are dropped. A row that is ragged, has a bad value or breaks
-    a rule of the module's fields has that ``reason`` and keeps its ``raw_record``.
+    A header feeds the column that ``mapping`` names for it, else the one that it equals; with
+    ``guess``, but for case, spaces, hyphens and underscores. The leftmost wins, and other headers
+    are dropped. A row that is ragged, has a bad value or breaks a rule of the module's fields has
+    that ``reason`` and keeps its ``raw_record``.
     """
-    loose_header = f"transform(header, heading -> {loose_name('heading')})"
-    wanted = array_of(loose_name(literal(column)) for column in column_types)
+    compared = loose_name if guess else str
+    mapped = case(((f"heading = {literal(header)}", literal(column)) for header, column in mapping.items()), "heading")
+    wanted = array_of(compared(literal(column)) for column in column_types)
     located = derive(
-        derive_once(chunks, loose_header=loose_header),
-        positions=f"transform({wanted}, wanted -> array_position(loose_header, wanted))",
+        derive_once(chunks, feeds=f"transform(header, heading -> {compared(mapped)})"),
+        positions=f"transform({wanted}, wanted -> array_position(feeds, wanted))",
     )
     texts = derive_once(explode_rows(located), texts=f"transform(positions, place -> {cell_at('place')})")
     text_of = {column: f"texts[{slot}]" for slot, column in enumerate(column_types)}
@@ -38,7 +45,7 @@ def align_uploads(chunks: DataFrame, column_types: Mapping[str, str], module: Mo
             if kind != "string"
         ),
     )
-    fields = [field for field in module.fields if field.column in column_types]
+    fields = [field for field in module.fields + module.local if field.column in column_types]
     violation = first_violation(fields, lambda field: f"record.{quoted(field.column)}")
     return pick(
         derive_once(derive_once(texts, record=record), reason=f"coalesce({reason}, ({violation}).reason)"),

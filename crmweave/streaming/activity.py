@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmweave.jobs import job
+from crmweave.jobs import upserting_stream
 from crmweave.operators import visits
-from crmweave.operators.frames import literal_table, pick, union_all
-from crmweave.operators.keyed import latest_per_key, lookup
+from crmweave.operators.frames import derive, literal_table, pick, union_all
+from crmweave.operators.keyed import latest_per_key, lookup, narrowed_to
 from crmweave.operators.upsert import newer_rows, with_keys_of
 from crmweave.session import concurrently
 from crmweave.sources import pages
@@ -22,13 +22,21 @@ from crmweave.streaming.upserts import UpsertedTable, run_stream
 
 _KEY = ["source_id"]
 
+# Visits are stored by the number of their UTC day.
+_VISIT_DAY = "floor(unix_seconds(visited_time) / 86400)"
 
-def _upsert_newest(table: UpsertedTable, batch_id: int, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
+
+def _upsert_newest(
+    table: UpsertedTable, notes: Output, batch_id: int, rows: DataFrame, arrival: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Keep each key's latest version. Returns the stored rows with the batch's keys, and the rows that changed."""
     version = ["modified_time", *arrival]
-    return table.upsert(batch_id, newer_rows(latest_per_key(rows, _KEY, version), table.read(batch_id), _KEY, version))
+    latest = notes.stage("latest_rows", latest_per_key(rows, _KEY, version))
+    known = notes.stage("known_rows", narrowed_to(table.read(batch_id), latest, "source_id"))
+    return known, table.upsert(batch_id, newer_rows(latest, known, _KEY, version))
 
 
-@job
+@upserting_stream
 def stream_email_tracking(
     spark: SparkSession,
     data: Data,
@@ -51,7 +59,7 @@ def stream_email_tracking(
         checked = notes.stage("checked_emails", read_emails(batch))
         concurrently(
             spark,
-            lambda: _upsert_newest(emails, batch_id, pages.loadable(checked), pages.ARRIVAL),
+            lambda: _upsert_newest(emails, notes, batch_id, pages.loadable(checked), pages.ARRIVAL),
             lambda: notes.write("email_quarantine", pages.quarantined(checked)),
         )
 
@@ -65,16 +73,16 @@ def _revised_traffic(before: DataFrame, changed: DataFrame, after: DataFrame) ->
     """The figures of just the hours that changed visits left or entered; zeros for an emptied one.
 
     Distinct visitors cannot be subtracted, so these hours are counted again from their visits.
+    Only the partitions of their days are read for that.
     """
     moved = visits.with_visit_hour(union_all([with_keys_of(before, changed, _KEY), changed]))
     touched = pick(moved, *visits.TRAFFIC_KEY).distinct()
-    recounted = lookup(
-        visits.with_visit_hour(after), pick(touched, "visit_hour").distinct(), ["visit_hour"], "left_semi"
-    )
+    same_days = visits.with_visit_hour(narrowed_to(after, moved, "visit_day"))
+    recounted = lookup(same_days, pick(touched, "visit_hour").distinct(), ["visit_hour"], "left_semi")
     return visits.hourly_traffic(union_all([recounted, touched]))
 
 
-@job
+@upserting_stream
 def stream_visit_traffic(
     spark: SparkSession,
     data: Data,
@@ -89,17 +97,19 @@ def stream_visit_traffic(
     ``visits`` and ``hourly_traffic``, and returns the traffic.
     """
     tables, out = Tables(spark, data), Output(spark, output)
-    no_visits = literal_table(spark, [], visits.FEED_SCHEMA)
-    current = UpsertedTable(out, visits.VISITS_TABLE, _KEY, no_visits)
+    no_visits = derive(literal_table(spark, [], visits.FEED_SCHEMA), visit_day=_VISIT_DAY)
+    current = UpsertedTable(out, visits.VISITS_TABLE, _KEY, no_visits, partition_by=["visit_day"])
     no_traffic = visits.hourly_traffic(visits.with_visit_hour(no_visits))
     traffic = UpsertedTable(out, "hourly_traffic", visits.TRAFFIC_KEY, no_traffic)
     if (stored := tables.get(visits.VISITS_TABLE)) is not None:
-        current.start_from(stored)
+        current.start_from(derive(stored, visit_day=_VISIT_DAY))
         traffic.start_from(visits.hourly_traffic(visits.with_visit_hour(stored)))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = _upsert_newest(current, batch_id, batch.where("source_id <> ''"), visits.DELIVERY)
-        traffic.upsert(batch_id, _revised_traffic(current.read(batch_id), changed, current.read(batch_id + 1)))
+        delivered = derive(batch.where("source_id <> ''"), visit_day=_VISIT_DAY)
+        notes = out.within(f"batches/{batch_id}")
+        known, changed = _upsert_newest(current, notes, batch_id, delivered, visits.DELIVERY)
+        traffic.upsert(batch_id, _revised_traffic(known, changed, current.read(batch_id + 1)))
 
     landing = tables.stream("visit_feed", visits.FEED_SCHEMA, files_per_batch)
     run_stream(landing.writeStream.foreachBatch(merge_batch), out, every)

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crmweave.functions.sql import listed
-from crmweave.jobs import DEFAULT_AS_OF, job
+from crmweave.jobs import DEFAULT_AS_OF, upserting_stream
 from crmweave.modules import MIRROR, Module, ModuleChoice, resolve_all
-from crmweave.operators.frames import derive
+from crmweave.operators.frames import derive, literal_table
+from crmweave.operators.keyed import narrowed_to
 from crmweave.operators.marks import tally
 from crmweave.operators.upsert import upsert
 from crmweave.plans.pull import mirror_view, remote_rows, stored_tables
@@ -29,14 +30,30 @@ _PROVENANCE = {
 _IS_NEWER = f"struct({', '.join(f'new.{name}' for name in pages.VERSION)}) > struct({listed(pages.VERSION)})"
 
 
-def _merge_module(table: UpsertedTable, module: Module, records: DataFrame, batch_id: int, as_of: datetime) -> None:
-    stored = derive(table.read(batch_id), was_inserted="sync_outcome = 'inserted'")
-    merged = upsert(stored, remote_rows(records, module, pages.VERSION), as_of, accept=_IS_NEWER)
-    changed = merged.where("sync_outcome <> 'kept'")
-    table.upsert(batch_id, derive(changed, sync_outcome="IF(was_inserted, 'inserted', sync_outcome)"))
+class _MirrorTable:
+    """One module's table in the stream. A batch reads only the rows that it may change."""
 
+    def __init__(self, out: Output, module: Module, stored: DataFrame):
+        rows = derive(stored, **_PROVENANCE)
+        self.module, self.table = module, UpsertedTable(out, module.table, ["id"], rows)
+        self.table.start_from(rows)
+        self._highest_id: int | None = None
 
-@job
+    def merge(self, records: DataFrame, batch_id: int, as_of: datetime) -> None:
+        """Upsert a batch's records. The whole table's ids are read only for the first batch after a start."""
+        stored, incoming = self.table.read(batch_id), remote_rows(records, self.module, pages.VERSION)
+        if self._highest_id is None:
+            self._highest_id = stored.selectExpr("coalesce(max(id), 0)").first()[0]
+        touched = derive(narrowed_to(stored, incoming, "source_id"), was_inserted="sync_outcome = 'inserted'")
+        taken_ids = literal_table(stored.sparkSession, [[self._highest_id]], "id bigint")
+        merged = upsert(touched, incoming, as_of, accept=_IS_NEWER, taken_ids=taken_ids)
+        changed = merged.where("sync_outcome <> 'kept'")
+        overall = "IF(was_inserted, 'inserted', sync_outcome)"
+        written = self.table.upsert(batch_id, derive(changed, sync_outcome=overall))
+        self._highest_id = written.selectExpr(f"greatest(max(id), {self._highest_id})").first()[0]
+
+
+@upserting_stream
 def auto_sync_stream(
     spark: SparkSession,
     data: Data,
@@ -53,11 +70,11 @@ def auto_sync_stream(
     of arrival does not matter. Writes a folder per mirror table, and per micro-batch a folder
     with its ``record_quarantine`` and ``batch_ledger``. Returns every mirror row with what the
     stream did to it. A stream that keeps running stamps rows with the time of their batch.
+    To load what ``land_pages`` wrote since, resume it with that output as a further data folder.
     """
     tables, out, chosen = Tables(spark, data), Output(spark, output), resolve_all(modules)
-    stored = {name: derive(table, **_PROVENANCE) for name, table in stored_tables(tables, chosen).items()}
-    mirror = {name: UpsertedTable(out, name, ["id"], table) for name, table in stored.items()}
-    concurrently(spark, *(partial(mirror[name].start_from, table) for name, table in stored.items()))
+    stored = stored_tables(tables, chosen)
+    mirror = concurrently(spark, *(partial(_MirrorTable, out, module, stored[module.table]) for module in chosen))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         notes = out.within(f"batches/{batch_id}")
@@ -65,12 +82,12 @@ def auto_sync_stream(
         events = derive(checked, outcome="IF(reason IS NULL, 'loaded', 'failed')")
         books = {
             "record_quarantine": pages.quarantined(checked),
-            "batch_ledger": tally(events, list(mirror), ["loaded", "failed"]),
+            "batch_ledger": tally(events, list(stored), ["loaded", "failed"]),
         }
         now = datetime.now(UTC) if every else as_of
-        merges = (partial(_merge_module, mirror[m.table], m, pages.loadable(checked), batch_id, now) for m in chosen)
+        merges = (partial(each.merge, pages.loadable(checked), batch_id, now) for each in mirror)
         concurrently(spark, partial(notes.write_all, books), *merges)
 
     landing = tables.stream("record_pages", pages.PAGE_SCHEMA, files_per_batch)
     run_stream(landing.writeStream.foreachBatch(merge_batch), out, every)
-    return mirror_view({name: table.read() for name, table in mirror.items()}).drop("last_sync_at")
+    return mirror_view({each.module.table: each.table.read() for each in mirror}).drop("last_sync_at")

@@ -19,6 +19,8 @@ class UpsertedTable:
 
     A batch reads only what precedes it and publishes its changes at most once, so when Spark
     replays it after a stop, nothing is lost or doubled. Batch jobs read the table by its name.
+    Its files are split by the ``partition_by`` columns and sorted by ``source_id``, if it has
+    one, so that a batch can skip most of what it does not touch.
     """
 
     def __init__(
@@ -28,12 +30,19 @@ class UpsertedTable:
         keys: Sequence[str],
         like: DataFrame,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        partition_by: Sequence[str] = (),
     ):
         self._out, self._like, self._batches_per_snapshot = out.within(name + STREAMED), like, batches_per_snapshot
+        self._partition_by = list(partition_by)
         versions.describe(self._out.folder, list(keys), like.schema)
 
     def _write(self, batches: int, kind: str, rows: DataFrame) -> DataFrame:
-        return self._out.write(versions.part_name(batches, kind), conform(rows, self._like))
+        rows = conform(rows, self._like)
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        if "source_id" in rows.columns:
+            rows = rows.sortWithinPartitions(*self._partition_by, "source_id")
+        return self._out.write(versions.part_name(batches, kind), rows, self._partition_by)
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with the rows of a stored table. A resumed stream has begun already."""

@@ -10,6 +10,7 @@ from xml.dom.minidom import parseString
 from zipfile import BadZipFile, ZipFile
 
 from tests.brute_force.fields import FIELDS, NAME_COLUMN, convert
+from tests.support.tables import NOW
 
 _NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 
@@ -44,7 +45,7 @@ def _sheet(book):
 
 
 def readable_files(stored, kind=None):
-    """Each readable file in landing order with its header, and its data rows as (header, cells)."""
+    """Each readable file in landing order with its header, and its data rows by number as (header, cells)."""
     for file in sorted(stored.landed_files, key=lambda file: (file["landed_at"], file["file_id"])):
         extension, content = file["file_name"].lower().rsplit(".")[-1], file["file_bytes"]
         try:
@@ -57,7 +58,8 @@ def readable_files(stored, kind=None):
         except (BadZipFile, UnicodeDecodeError):
             continue
         if kind in (None, file["kind"]):
-            yield file, grids[0][0], [(grid[0], cells) for grid in grids for cells in grid[1:]]
+            rows = enumerate(((grid[0], cells) for grid in grids for cells in grid[1:]), 1)
+            yield file, grids[0][0], {number: row for number, row in rows if extension != "xlsx" or any(row[1])}
 
 
 def _exported_values(table, cells):
@@ -83,9 +85,9 @@ def _exported_values(table, cells):
 def stage_bulk_exports(stored):
     for file, _, rows in readable_files(stored, "export"):
         table = file["target_table"]
-        for row_no, (header, cells) in enumerate(rows, 1):
+        for row_no, (header, cells) in rows.items():
             values = _exported_values(table, dict(zip(header, cells)))
-            nameless = table in NAME_COLUMN and not values.get(NAME_COLUMN[table])
+            nameless = NAME_COLUMN.get(table) in values and not values[NAME_COLUMN[table]]
             checks = {
                 "ragged": len(cells) != len(header),
                 "no_id": not values.get("source_id"),
@@ -98,7 +100,7 @@ def stage_bulk_exports(stored):
 
 def _cells(stored, *extensions):
     for file, header, rows in readable_files(stored):
-        for row_no, (_, cells) in enumerate(rows if file["file_name"].lower().endswith(extensions) else [], 1):
+        for row_no, (_, cells) in rows.items() if file["file_name"].lower().endswith(extensions) else []:
             for col_no, (cell, heading) in enumerate(zip_longest(cells, header), 1):
                 if cell:
                     yield file | {"row_no": row_no, "col_no": col_no, "header": heading, "cell_value": cell}
@@ -135,7 +137,7 @@ def preview_uploads(stored):
         names = (
             [lead_columns.get(_loose(h)) for h in header] if file["target_table"] == "leads" else _clean_names(header)
         )
-        shown = [cells for _, cells in rows if len(cells) == len(header)][:10]
+        shown = [cells for _, cells in rows.values() if len(cells) == len(header)][:10]
         for index, name in enumerate(names):
             column = {"col_no": index + 1, "header": header[index], "column_name": name}
             yield file | column | {"data_rows": len(rows), "preview": [cells[index] for cells in shown]}
@@ -156,7 +158,7 @@ def _uploaded_lead(header, cells):
 def import_uploads(stored):
     taken = {lead["email"] for lead in stored.leads}
     for file, _, rows in readable_files(stored, "upload"):
-        for row_no, (header, cells) in enumerate(rows if file["target_table"] == "leads" else [], 1):
+        for row_no, (header, cells) in rows.items() if file["target_table"] == "leads" else []:
             row = {"file_id": file["file_id"], "row_no": row_no}
             try:
                 lead = _uploaded_lead(header, cells)
@@ -170,6 +172,27 @@ def import_uploads(stored):
                 yield row | lead | {"outcome": "inserted", "sync_status": "pending"}
 
 
+def _mapped_account(header, cells):
+    mapping = {" Company Name ": "account_name", "Yearly Spend ($)": "annual_revenue", "Visit Date": "description"}
+    texts, account = dict(zip([mapping.get(name, name) for name in header[::-1]], cells[::-1], strict=True)), {}
+    for field in FIELDS["accounts"]:
+        text = texts.get(field.column, "")
+        if len(text) > (field.limit or len(text)) or (field.column == "account_name" and not text):
+            raise ValueError("does not fit")
+        account[field.column] = convert(text, field.kind, _NUMBER) if text else None
+    return account
+
+
+def import_mapped_uploads(stored):
+    for file, _, rows in readable_files(stored, "upload"):
+        for row_no, (header, cells) in rows.items() if file["target_table"] == "Trade Fair 2025" else []:
+            row = {"file_id": file["file_id"], "row_no": row_no, "outcome": "inserted"}
+            try:
+                yield row | _mapped_account(header, cells) | {"sync_status": "pending", "created_at": NOW}
+            except ValueError:
+                yield row | {"outcome": "rejected"}
+
+
 def _column_type(cells):
     if not cells:
         return "TEXT"
@@ -187,7 +210,7 @@ def _column_type(cells):
 def load_new_tables(stored):
     sizes, columns = Counter(), defaultdict(list)
     for file, header, rows in readable_files(stored, "upload"):
-        whole = [cells for _, cells in rows if len(cells) == len(header)]
+        whole = [cells for _, cells in rows.values() if len(cells) == len(header)]
         sizes[file["target_table"]] += len(whole)
         for index, name in enumerate(_clean_names(header) if file["target_table"] != "leads" else []):
             columns[file["target_table"], name] += [cells[index] for cells in whole if cells[index]]

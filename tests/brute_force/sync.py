@@ -9,6 +9,7 @@ from tests.brute_force.fields import (
     FIELDS,
     MALFORMED,
     MIRROR,
+    NAME_COLUMN,
     OWN,
     dig,
     groups,
@@ -98,9 +99,12 @@ def auto_sync_stream(stored):
 
 
 def bulk_pull(stored):
-    return _merged(
-        stored, [(r["target_table"], r["values"]) for r in stage_bulk_exports(stored) if r["status"] == "ok"]
-    )
+    changes = [(row["target_table"], row["values"]) for row in stage_bulk_exports(stored) if row["status"] == "ok"]
+    return [
+        row
+        for row in _merged(stored, changes)
+        if row["outcome"] != "inserted" or row.get(NAME_COLUMN.get(row["table_name"], "source_id"))
+    ]
 
 
 def mirror_drift(stored):

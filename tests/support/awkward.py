@@ -71,7 +71,7 @@ BY_COLUMN = {
     "last_name": LAST_NAMES + GAPS,
     "phone": PHONES + GAPS + [f"555 01{number:02}" for number in range(40)] + ["1" * 51],
     "stage": ["Closed Won", "Closed Lost", "closed won", *GAPS],
-    "lead_status": ["Qualified", "Qualified", "qualified", None],
+    "lead_status": ["Qualified", "Junk", "qualified", None],
     "sync_status": STATUSES,
     "sync_version": [None, 1, 7],
     "deleted_at": [None] * 7 + TIMES[-1:],
@@ -240,6 +240,32 @@ class Generator(Random):
             file |= {"target_table": target, "file_name": f"my.file.{extension}", "file_bytes": content}
         return files
 
+    def fair_lists(self) -> list[dict]:
+        columns = {" Company Name ": [*COMPANIES, "", "n" * 256], "Yearly Spend ($)": "money", "ID": "int"}
+        columns |= dict.fromkeys(["Company Name", "Visit Date", "description", "Annual Revenue", "phone"], "text")
+        described = {"kind": "upload", "target_table": "Trade Fair 2025", "file_name": "fair.csv", "landed_at": NOW}
+        contents = (delimited(self.grid(columns, 0.9), bom=True) for _ in range(12))
+        return [described | {"file_id": number, "file_bytes": content} for number, content in enumerate(contents, 1000)]
+
+    def sales_documents(self) -> dict[str, list[dict]]:
+        names, links = [*TEXTS, "", "😀" * 255], REMOTE_IDS[10:] + GAPS * 3
+        subjects, states = [*names, None, "n" * 256], ["Delivered", "Delivered", "Cancelled", "cancelled", None]
+        stages = ["Confirmed", "Closed Won", "Confirmed ", None]
+        return {
+            "quotes": self.rows("quotes", 80, subject=subjects, quote_stage=stages),
+            "sales_orders": self.rows(
+                "sales_orders", 50, sales_order_name=names, subject=subjects, quote_id=links, status=states
+            ),
+            "invoices": self.rows(
+                "invoices",
+                50,
+                invoice_name=names,
+                sales_order_id=links,
+                status=states,
+                due_date=[None, date(2025, 6, 30), date(2025, 7, 1)],
+            ),
+        }
+
     def staged_changes(self) -> list[dict]:
         changes = self.rows(
             "staged_changes",
@@ -315,8 +341,7 @@ def write_awkward_tables(folder: Path, seed: int) -> Path:
     make = Generator(seed)
     visits = [*GAPS[:2], *(f"V{number}" for number in range(80))]
     job_states = ["pending", "running", "completed", "completed", "completed_with_errors", "failed", None]
-    return write_tables(
-        folder,
+    tables = dict(
         accounts=make.rows("accounts", 50, account_name=COMPANIES + GAPS[1:]),
         contacts=make.rows("contacts", 70),
         leads=make.rows("leads", 110),
@@ -343,3 +368,5 @@ def write_awkward_tables(folder: Path, seed: int) -> Path:
         service_replies=make.replies(),
         events=make.with_copies(make.events()),
     )
+    tables["landed_files"] += make.fair_lists()
+    return write_tables(folder, **tables, **make.sales_documents())

@@ -6,6 +6,7 @@ from operator import itemgetter
 import pytest
 
 from crmweave.plans import activity, quality
+from crmweave.sources.tables import Tables
 from tests.brute_force.fields import fold, groups, live
 from tests.support.tables import NOW, assert_same_rows, by, read_table, rows_of, write_tables
 
@@ -27,11 +28,13 @@ def test_top_ups_leave_other_rows_alone_and_may_overlap(spark, awkward, tmp_path
     refreshed = by(refresh(spark, folders[:2], output=folders[2], look_back_minutes=6), "source_id")
     refresh(spark, folders[:3], output=folders[3], look_back_minutes=6)
 
-    before, after = (by(read_table(folder, table), "source_id") for folder in folders[1:3])
+    before, after, again = (by(Tables(spark, folders[:count])[table], "source_id") for count in (2, 3, 4))
     untouched = set(before) - set(refreshed)
     assert untouched and refreshed and set(after) == set(before) | set(refreshed)
     assert_same_rows([after[key] for key in untouched], [before[key] for key in untouched])
-    assert_same_rows(read_table(folders[3], table), list(after.values()))
+    assert_same_rows(list(again.values()), list(after.values()))
+    assert len(read_table(folders[2], f"{table}.changed")) == len(refreshed)
+    assert not (folders[2] / f"{table}.parquet").exists()
 
 
 def test_dropped_deliveries_are_counted_once(spark, tmp_path):

@@ -7,14 +7,14 @@ from collections import Counter
 from decimal import Decimal
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crmweave.plans import ingest, uploads
-from crmweave.sources import decoding, sinks
+from crmweave.sources import decoding, files, sinks
+from crmweave.sources.tables import Output, Tables
 from tests.support.files import archive, delimited, workbook
-from tests.support.tables import NOW, assert_same_rows, by, read_table, rows_of, write_tables
+from tests.support.tables import NOW, assert_added, assert_same_rows, by, read_table, rows_of, write_tables
 
 
 def upload(file_id, target, *rows):
@@ -22,23 +22,66 @@ def upload(file_id, target, *rows):
     return described | {"landed_at": NOW, "file_bytes": delimited(list(rows))}
 
 
-# The damage in these files is made up for the test.
-@pytest.mark.parametrize(
-    ("file_format", "content"),
-    [
-        ("csv", b""),
-        ("csv", b'a,b\n1,"cut off'),
-        ("csv", b"a\n\xff"),
-        ("pdf", b"a,b\n"),
-        ("zip", archive({"a.csv": "a\n1\n"})[:-5]),
-        ("xlsx", archive({"xl/workbook.xml": "<workbook/>"})),
-        ("csv", b"a\n" + b"1\n" * 60_000 + b'"cut off'),
-    ],
-    ids=["empty", "open quote", "not UTF-8", "unknown format", "cut archive", "missing part", "late damage"],
-)
-def test_a_damaged_file_gives_no_rows_at_all(file_format, content):
-    [chunk] = decoding.decode(file_format, content)
-    assert chunk["error"] and not chunk["rows"]
+def test_a_damaged_file_gives_no_rows_at_all(spark, tmp_path):
+    # The damage in these files is made up for the test.
+    damaged = {
+        "empty.csv": b"",
+        "open quote.csv": b'a,b\n1,"cut off',
+        "not UTF-8.csv": b"a\n\xff",
+        "unknown format.pdf": b"a,b\n",
+        "cut archive.zip": archive({"a.csv": "a\n1\n"})[:-5],
+        "missing part.xlsx": archive({"xl/workbook.xml": "<workbook/>"}),
+        "late damage.csv": b"a\n" + b"1\n" * 60_000 + b'"cut off',
+    }
+    named = ({"file_name": name, "file_bytes": content} for name, content in damaged.items())
+    landed = [upload(number, "new") | file for number, file in enumerate(named)]
+    data = write_tables(tmp_path / "data", landed_files=landed, leads=[])
+    assert not rows_of(uploads.preview_uploads(spark, data, output=tmp_path / "out"))
+    assert set(by(read_table(tmp_path / "out", "unreadable_files"), "file_name")) == set(damaged)
+
+
+def test_a_sheets_empty_rows_are_no_data_rows_and_its_escapes_are_read(spark, tmp_path):
+    sheet = workbook([["Last Name"], ["a_x000D_b _x005F_x0041_"], *[[]] * 500, ["c"], *[[]] * 500])
+    write_tables(tmp_path, landed_files=[upload(1, "leads") | {"file_name": "x.xlsx", "file_bytes": sheet}], leads=[])
+    assert by(uploads.import_uploads(spark, tmp_path), "row_no", "last_name") == {1: "a\rb _x0041_", 502: "c"}
+
+
+def test_a_mapping_corrects_the_suggested_columns(spark, tmp_path):
+    landed = [upload(1, "leads", ["Surname", "First Name", "Phone", "sync_status"], ["Ross", "Ann", "5", "synced"])]
+    write_tables(tmp_path, landed_files=landed, leads=[])
+    corrections = {"Surname": "last_name", "Phone": None}
+    [lead] = rows_of(uploads.import_uploads(spark, tmp_path, column_mapping=corrections))
+    assert (lead["last_name"], lead["first_name"], lead["phone"]) == ("Ross", "Ann", None)
+
+    mapping = by(uploads.preview_uploads(spark, tmp_path), "header", "column_name") | corrections
+    options = {"file_ids": [1], "table": "leads", "column_mapping": mapping}
+    [lead] = rows_of(uploads.import_mapped_uploads(spark, tmp_path, **options))
+    assert (lead["last_name"], lead["first_name"]) == ("Ross", "Ann")
+    assert (lead["sync_status"], lead["created_at"]) == ("synced", NOW)
+
+
+def test_mapped_uploads_are_imported_once(spark, awkward, tmp_path, stop_before):
+    with stop_before("accounts.parquet"):
+        uploads.import_mapped_uploads(spark, awkward, output=tmp_path)
+    rows = rows_of(uploads.import_mapped_uploads(spark, awkward, output=tmp_path))
+    assert_added(tmp_path, awkward, "accounts", [row["new_id"] for row in rows if row["outcome"] == "inserted"])
+    rejected = sum(file["rejected"] for file in read_table(tmp_path, "imported_files.appended"))
+    assert len(read_table(tmp_path, "upload_quarantine")) == rejected == sum(row["new_id"] is None for row in rows)
+    assert not rows_of(uploads.import_mapped_uploads(spark, [awkward, tmp_path]))
+
+
+def test_a_new_table_loses_no_column_and_no_digit(spark, tmp_path):
+    landed = [upload(1, "fair", ["Phone", "Phone", "Phone 2", "Code"], ["a", "b", "c", "1" * 40 + ".5"])]
+    uploads.load_new_tables(spark, write_tables(tmp_path / "data", landed_files=landed), output=tmp_path / "out")
+    [row] = read_table(tmp_path / "out", "fair")
+    assert [row[name] for name in ("phone", "phone_2", "phone_2__2", "code")] == ["a", "b", "c", "1" * 40 + ".5"]
+
+
+def test_each_new_table_reads_only_its_own_chunks(spark, tmp_path, capsys):
+    write_tables(tmp_path, landed_files=[upload(number, f"t{number}", ["a"], ["1"]) for number in range(3)])
+    chunks = files.chunks_of(files.stage_files(Tables(spark, tmp_path)["landed_files"], Output(spark), True), "t1")
+    chunks.explain("formatted")
+    assert list(by(chunks, "file_id")) == [1] and "PartitionFilters: [isnotnull(table_key" in capsys.readouterr().out
 
 
 def test_wide_sheet_keeps_its_columns():

@@ -1,20 +1,26 @@
 """Streams give the same result whatever the order of files, the batch borders and the crashes."""
 
+import json
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from hashlib import sha256
 from random import Random
 
 import pytest
 
 from crmweave.operators.frames import literal_table
 from crmweave.plans.activity import import_emails
+from crmweave.plans.ingest import land_pages
 from crmweave.plans.reports import dashboard_counts
 from crmweave.sources.tables import Output, Tables
 from crmweave.streaming.activity import stream_email_tracking, stream_visit_traffic
 from crmweave.streaming.mirror import auto_sync_stream
 from crmweave.streaming.prospects import stream_screen_prospects
 from crmweave.streaming.upserts import UpsertedTable
-from tests.support.tables import assert_same_rows, by, read_table, rows_of, write_file
+from tests.support.stages import shuffled_rows
+from tests.support.tables import NOW, assert_same_rows, by, read_table, rows_of, write_file, write_tables
 
 
 def lander(source, table, folder, parts):
@@ -55,13 +61,61 @@ def test_crashes_and_late_files_do_not_change_the_result(spark, awkward, tmp_pat
     assert_same_rows(run(), job(spark, awkward))
 
 
-def test_screening_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_path):
-    land = lander(awkward, "prospects", tmp_path / "landing", parts=2)
-    for part in range(2):
-        land(part)
-        result = stream_screen_prospects(spark, [awkward, tmp_path / "landing"], output=tmp_path / "out")
+def test_screening_resumes_after_a_crash_without_losing_or_doubling_rows(spark, awkward, tmp_path):
+    land, out = lander(awkward, "prospects", tmp_path / "landing", parts=2), tmp_path / "out"
+    land(0)
+    stream_screen_prospects(spark, [awkward, tmp_path / "landing"], output=out)
+    # This leaves what a crash would: a batch that was written but not recorded as done.
+    for note in (out / "_checkpoint" / "commits").iterdir():
+        note.unlink()
+    land(1)
+    result = stream_screen_prospects(spark, [awkward, tmp_path / "landing"], output=out)
     assert_same_rows(result, stream_screen_prospects(spark, awkward))
-    assert (tmp_path / "out" / "screened_prospects.parquet" / "dedup_status=skipped").is_dir()
+    assert (out / "screened_prospects.parquet" / "dedup_status=skipped").is_dir()
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "options"),
+    [(auto_sync_stream, "Leads", {"modules": ["leads"]}), (stream_email_tracking, "Emails", {})],
+)
+def test_appended_pages_are_streamed_also_after_a_resume(spark, tmp_path, job, module, options):
+    old = {"page_id": 1, "module_name": module, "fetched_at": NOW, "body": '{"data":[{"id":"old"}]}'}
+    folders = [write_tables(tmp_path / "base", record_pages=[old], leads=[])]
+    for name, expected in [("new", {"old", "new"}), ("later, too", {"old", "new", "later, too"})]:
+        (tmp_path / f"{name}.json").write_text(json.dumps({"data": [{"id": name}]}))
+        land_pages(spark, folders, output=tmp_path / name, path=str(tmp_path / f"{name}.json"), module_name=module)
+        folders.append(tmp_path / name)
+        assert set(by(job(spark, folders, output=tmp_path / "out", **options), "source_id")) == expected
+    with pytest.raises(FileExistsError):
+        job(spark, folders[1:], output=tmp_path / "out", **options)
+
+
+def test_a_small_batch_neither_rewrites_nor_shuffles_the_stored_tables(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    keys = [sha256(str(number).encode()).hexdigest() for number in range(10_000)]
+    base = write_tables(tmp_path / "base", leads=[{"id": number, "source_id": key} for number, key in enumerate(keys)])
+
+    def land_and_run(part, changed):
+        visits = [
+            {"delivery_id": part * len(keys) + number, "source_id": key, "visited_time": NOW - timedelta(number % 40)}
+            for number, key in enumerate(changed)
+        ]
+        write_file(base / "visit_feed.parquet" / f"{part}.parquet", "visit_feed", visits[: 2 if part else None])
+        body = json.dumps({"data": [{"id": key} for key in changed[:10]]})
+        page = {"page_id": part, "module_name": "Leads", "fetched_at": NOW, "body": body}
+        write_file(base / "record_pages.parquet" / f"{part}.parquet", "record_pages", [page])
+        auto_sync_stream(session, base, output=tmp_path / "mirror", modules=["leads"])
+        stream_visit_traffic(session, base, output=tmp_path / "traffic")
+
+    land_and_run(0, keys)
+    with shuffled_rows(spark, tmp_path / "log") as stages:
+        land_and_run(1, ["new", *keys[100:109]])
+    assert max(map(sum, stages.values())) < 1_000
+    assert re.search(r"PartitionFilters: \[visit_day#\w+ IN \(\d+,\d+,\d+\)", (tmp_path / "log" / "events").read_text())
+    changed = by(read_table(tmp_path / "mirror" / "leads.upserts", "0000000002.changes"), "source_id", "id")
+    assert len(changed) == 10 and changed["new"] >= len(keys)
+    assert len(read_table(tmp_path / "traffic" / "visits.upserts", "0000000002.changes")) == 2
 
 
 def test_email_stream_continues_from_an_import(spark, awkward, tmp_path):

@@ -64,16 +64,54 @@ def test_pull_stores_custom_fields_and_can_spare_local_edits(spark, tmp_path):
     assert json.loads(written[2]["custom_fields"]) == {"Tags": [1, None], "Note": None}
 
 
-def test_first_pull_of_a_module_creates_its_table(spark, data):
+def test_first_pull_of_a_module_creates_its_table(spark, data, tmp_path):
     records = [
         (found["fetched_at"], found["page_id"], pos, record)
         for found, pos, record in pages.page_records(Stored(data), ["Quotes"])
     ]
     expected = {r["id"]: (r["Subject"], Decimal(r["Grand_Total"])) for *_, r in sorted(records) if "Subject" in r}
-    quotes = by(pull.pull_module(spark, data), "id").values()
+    only_pages = write_tables(tmp_path, record_pages=read_table(data, "record_pages"))
+    quotes = by(pull.pull_module(spark, only_pages), "id").values()
     assert {quote["source_id"]: (quote["subject"], quote["grand_total"]) for quote in quotes} == expected
 
 
+def test_a_module_is_pulled_in_full_from_both_kinds_of_pages(spark, tmp_path):
+    record = {"id": "a", "Subject": "New", "Terms_and_Conditions": "Net 30", "Valid_Till": "2025-08-01"}
+    write_tables(
+        tmp_path,
+        quotes=[{"id": 1, "source_id": "a", "subject": "Old", "tax": Decimal(3), "last_sync_at": NOW}],
+        module_pages=[page(1, "Quotes", record | {"Modified_Time": "2020-01-01T00:00Z"})],
+        record_pages=[page(1, "Quotes", {"id": "b", "Subject": "Other"})],
+    )
+    quotes = by(pull.pull_module(spark, tmp_path), "source_id")
+    columns = ("subject", "terms_and_conditions", "valid_until", "tax", "custom_fields")
+    shown = [str(quotes["a"][name]) for name in columns]
+    assert shown == ["New", "Net 30", "2025-08-01", "3.00", "{}"] and quotes["b"]["subject"] == "Other"
+
+
+@pytest.mark.parametrize("mark", [None, NOW - timedelta(days=9)])
+@pytest.mark.parametrize(
+    ("job", "files"),
+    [(pull.bulk_pull, []), (pull.bulk_pull, [export(1, ["Id"], ["a"])]), (push.full_sync, [export(1, ["Id"], ["a"])])],
+)
+def test_syncs_that_read_no_pages_move_no_mark(spark, tmp_path, job, files, mark):
+    leads = [{"id": 1, "source_id": "a", "last_sync_at": mark}]
+    base = write_tables(tmp_path / "base", leads=leads, landed_files=files, record_pages=[], service_replies=[])
+    job(spark, base, output=tmp_path / "out", modules=["leads"])
+    marks = pull.high_water_marks(spark, [base, tmp_path / "out"], modules=["leads"])
+    assert by(marks, "table_name", "mark") == {"leads": mark}
+    assert [run["completed_at"] for run in read_table(tmp_path / "out", "sync_jobs.appended")] == [NOW] * len(files)
+
+
+def test_an_export_without_the_name_updates_accounts_but_adds_none(spark, tmp_path):
+    landed = [export(1, ["Id", "Phone"], ["a", "1"], ["unknown", "2"]) | {"target_table": "accounts"}]
+    accounts = [{"id": 1, "source_id": "a", "account_name": "Acme"}]
+    data, out = write_tables(tmp_path / "data", accounts=accounts, landed_files=landed), tmp_path / "out"
+    assert by(ingest.stage_bulk_exports(spark, data), "row_no", "status") == {1: "ok", 2: "ok"}
+    assert by(pull.bulk_pull(spark, data, output=out, modules=["accounts"]), "account_name", "phone") == {"Acme": "1"}
+    assert by(read_table(out, "export_quarantine"), "row_no", "reason") == {2: "missing_required"}
+
+
 def test_all_standard_modules_and_a_custom_one_are_read_in_one_pass(spark, tmp_path):
     schema = spark.createDataFrame([], "id bigint, source_id string, bid_count int").schema
     modules = [*MODULES.values(), Module.from_schema("Tenders", schema)]
