@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from crmweave.jobs import Job, catalogue, writing_to
 from crmweave.session import build_session
+from crmweave.sources.selections import Selection
 from crmweave.sources.tables import Output
 
 _SHARED_PARAMETERS = ("spark", "data", "output")
@@ -22,9 +23,15 @@ def _time(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _selection(text: str) -> Selection:
+    return text if text.isidentifier() else json.loads(text)
+
+
 def _reader(annotation: Any) -> tuple[Callable[[str], Any], str]:
     """How to read an option and what to call its value, judging by its type."""
     allowed = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
+    if annotation == Selection | None:
+        return _selection, "JSON|TABLE"
     if datetime in allowed:
         return _time, "TIME"
     if str in allowed:

@@ -1,5 +1,7 @@
 """Time arithmetic in UTC, whatever the session's time zone is."""
 
+from datetime import UTC, datetime
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -32,3 +34,8 @@ def utc_text(time: str) -> str:
     """A time as ISO 8601 text in UTC."""
     wall_clock = f"timestampadd(MICROSECOND, unix_micros({time}), TIMESTAMP_NTZ '1970-01-01')"
     return f"concat(replace(CAST({wall_clock} AS string), ' ', 'T'), 'Z')"
+
+
+def utc_date(time: datetime) -> str:
+    """The UTC day of a given time, as a constant."""
+    return f"DATE '{time.astimezone(UTC).date()}'"

@@ -15,8 +15,8 @@ CONVERSIONS = {
     ("leads", "accounts"): {"account_name": "company", "employees": "number_of_employees"},
     ("contacts", "leads"): {"company": "account_name"},
     ("quotes", "sales_orders"): {"sales_order_name": "subject", "quote_id": "source_id"},
-    ("quotes", "invoices"): {},
-    ("sales_orders", "invoices"): {"subject": "sales_order_name", "sales_order_id": "source_id"},
+    ("quotes", "invoices"): {"invoice_name": "subject"},
+    ("sales_orders", "invoices"): {"invoice_name": "sales_order_name", "sales_order_id": "source_id"},
 }
 
 _NOT_COPIED = ("id", "created_at", "updated_at", "deleted_at", "last_sync_at")
@@ -31,22 +31,20 @@ def renamed_columns(source: str, target: str) -> dict[str, str]:
     return CONVERSIONS[source, target]
 
 
-def convert(rows: DataFrame, target: DataFrame, renamed: dict[str, str], as_of: datetime) -> DataFrame:
-    """One new pending record for ``target`` per row, with the row's key in ``converted_id``.
+def carried_values(source: DataFrame, target: DataFrame, renamed: dict[str, str]) -> dict[str, str]:
+    """For each column of a new record in ``target``, its value in terms of a row of ``source``.
 
     Shared columns are copied, except those that describe the old record's identity and history.
     """
-    copied = {
-        name: name
-        for name in rows.columns
-        if name not in _NOT_COPIED and not name.startswith(_NOT_COPIED_PREFIXES)
-    }
-    values = {
-        name: quoted(origin)
-        for name, origin in (renamed | copied).items()
-        if name in target.columns and origin in rows.columns
-    }
-    carried = pick(rows, converted_id="id", source_id="CAST(NULL AS string)", **values)
+    copied = (name for name in source.columns if name not in _NOT_COPIED and not name.startswith(_NOT_COPIED_PREFIXES))
+    origins = renamed | {name: name for name in copied}
+    values = {name: quoted(read) for name, read in origins.items() if name in target.columns and read in source.columns}
+    return {"source_id": "CAST(NULL AS string)"} | values
+
+
+def convert(rows: DataFrame, target: DataFrame, renamed: dict[str, str], as_of: datetime) -> DataFrame:
+    """One new pending record for ``target`` per row, with the row's key in ``converted_id``."""
+    carried = pick(rows, converted_id="id", **carried_values(rows, target, renamed))
     return as_new_records(carried, target, ["converted_id"], as_of)
 
 

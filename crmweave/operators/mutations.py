@@ -53,17 +53,22 @@ def flag_collisions(rows: DataFrame, table: DataFrame, key: str, order: Sequence
 
 
 def update_chosen(table: DataFrame, ids: DataFrame, as_of: datetime, **values: str) -> DataFrame:
-    """Set columns in the rows whose ``id`` is among ``ids``, and mark those rows ``chosen``."""
+    """Set columns in the rows whose ``id`` is among ``ids``."""
     flagged = flag_matches(table, ids, ["id"], "chosen")
     if "updated_at" in table.columns:
         values = {**values, "updated_at": literal(as_of)}
-    return pick(update_where(flagged, "chosen", **values), *table.columns, "chosen")
+    return pick(update_where(flagged, "chosen", **values), *table.columns)
 
 
-def set_status(table: DataFrame, ids: DataFrame, status: str, as_of: datetime) -> DataFrame:
-    """Set the sync status of the rows whose ``id`` is among ``ids``, and mark those rows ``chosen``."""
+def require_settable(status: str | None) -> None:
+    """Refuse a sync status that cannot be set by hand."""
     if status not in SETTABLE_STATUSES:
         raise ValueError(f"status must be one of {', '.join(SETTABLE_STATUSES)}, not {status!r}")
+
+
+def set_status(table: DataFrame, ids: DataFrame, status: str, as_of: datetime) -> DataFrame:
+    """Set the sync status of the rows whose ``id`` is among ``ids``."""
+    require_settable(status)
     return update_chosen(table, ids, as_of, sync_status=literal(status))
 
 
@@ -82,7 +87,7 @@ def delete(table: DataFrame, ids: DataFrame, as_of: datetime) -> DataFrame:
     """Soft-delete the rows whose ``id`` is among ``ids``; a table without ``deleted_at`` loses them."""
     if "deleted_at" not in table.columns:
         return lookup(table, pick(ids, "id").distinct(), ["id"], "left_anti")
-    return update_chosen(table, ids, as_of, deleted_at=literal(as_of)).drop("chosen")
+    return update_chosen(table, ids, as_of, deleted_at=literal(as_of))
 
 
 def without_ambiguous_keys(table: DataFrame, key: str) -> DataFrame:

@@ -104,7 +104,7 @@ def refused(checked: DataFrame) -> DataFrame:
 
 def _assignments(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").selectExpr(
-        "record_id", *_PATCH_ORDER, "posexplode(changes) AS (slot, column_name, new_value)"
+        "record_id", *_PATCH_ORDER, "explode(changes) AS (column_name, new_value)"
     )
 
 
@@ -115,7 +115,7 @@ def proposed_rows(checked: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def apply_patches(table: DataFrame, checked: DataFrame, as_of: datetime) -> DataFrame:
-    """A table after its accepted patches, with the number that each row got in ``patches``.
+    """A table after its accepted patches.
 
     A row's patches fold into one before the join, first per column and then per row, so the
     size of what is gathered for a row does not depend on how often it was edited.
@@ -124,21 +124,25 @@ def apply_patches(table: DataFrame, checked: DataFrame, as_of: datetime) -> Data
         _assignments(checked),
         ["record_id", "column_name"],
         new_value="max_by(new_value, struct(proposed_at, change_id))",
-        patches="count_if(slot = 0)",
     )
     per_row = aggregate(
         per_column.withColumnRenamed("record_id", "id"),
         ["id"],
         changes="map_from_entries(collect_list(struct(column_name, new_value)))",
-        patches="sum(patches)",
     )
     values = {
         name: f"IF({_is_proposed(name)}, {_proposed_value(name, kind)}, {quoted(name)})"
         for name, kind in plain_columns(table, FIXED_ON_UPDATE).items()
     }
     values |= {"sync_status": "'modified'", "updated_at": literal(as_of)}
-    patched = update_where(table.join(per_row, "id", "left"), "patches > 0", **values)
-    return pick(patched, *table.columns, patches="coalesce(patches, 0)")
+    patched = update_where(table.join(per_row, "id", "left"), "changes IS NOT NULL", **values)
+    return pick(patched, *table.columns)
+
+
+def patch_counts(checked: DataFrame) -> DataFrame:
+    """For each ``id`` that has any, the number of accepted ``patches`` that set something."""
+    applied = pick(checked.where("reason IS NULL AND size(changes) > 0"), id="record_id")
+    return aggregate(applied, ["id"], patches="count(*)")
 
 
 def changed_fields(table: DataFrame, checked: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ def changed_fields(table: DataFrame, checked: DataFrame) -> DataFrame:
     The old value is what the row held just before the patch, earlier patches included.
     """
     columns = plain_columns(table, (*FIXED_ON_UPDATE, *_STAMPS))
-    assignments = _assignments(checked).where(one_of("column_name", columns)).drop("slot")
+    assignments = _assignments(checked).where(one_of("column_name", columns))
     chained = with_previous(assignments, ["record_id", "column_name"], _PATCH_ORDER, "new_value")
     stored_texts = ", ".join(f"{literal(name)}, {to_text(quoted(name), kind)}" for name, kind in columns.items())
     patched_ids = pick(checked.where("reason IS NULL"), id="record_id").distinct()

@@ -10,6 +10,7 @@ from crmweave.operators.frames import aggregate, derive, pick
 from crmweave.operators.keyed import lookup
 from crmweave.operators.matching import FieldPairs, check_field_pairs, comparable, compares_companies
 
+LABELS = ("unique", "duplicate", "skipped")
 LABEL_COLUMNS = ("dedup_status", "dedup_match_id", "dedup_match_table")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from crmweave.functions.sql import literal, quoted, struct_of
 from crmweave.functions.text import is_empty
 from crmweave.operators.duplicates import group_members
-from crmweave.operators.frames import aggregate, derive, pick, union_all, update_where
+from crmweave.operators.frames import aggregate, pick, union_all, update_where
 from crmweave.operators.keyed import lookup
 
 _NEVER_COPIED = ("id", "source_id", "created_at", "deleted_at")
@@ -39,8 +39,15 @@ def check_plan(plan: DataFrame, table: DataFrame) -> None:
         raise ValueError(f"the merge plan has unknown, repeated or chained ids, such as {[row.id for row in faulty]}")
 
 
+def with_roles(table: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add each row's ``merge_role`` in a plan, which is keeper, donor or untouched, and its ``keep_id``."""
+    keepers = pick(plan, id="keep_id", merge_role="'keeper'", keep_id="keep_id").distinct()
+    roles = keepers.unionByName(pick(plan, "keep_id", id="donor_id", merge_role="'donor'"))
+    return table.join(roles, "id", "left").fillna("untouched", "merge_role")
+
+
 def merge(table: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
-    """Carry out a merge plan, and tell each row's ``merge_role`` and ``keep_id``.
+    """A table after a merge plan has been carried out.
 
     A keeper's null or empty columns take the last non-null value among its donors, and it is
     queued for the next push. Donors are soft-deleted. The donors are folded by an aggregation,
@@ -54,10 +61,7 @@ def merge(table: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
     }
     keepers = aggregate(table.join(donors, "id"), ["_keep_id"], offer=struct_of(**offers))
     roles = union_all(
-        [
-            pick(keepers, "offer", id="_keep_id", keep_id="_keep_id", merge_role="'keeper'"),
-            pick(donors, "id", keep_id="_keep_id", merge_role="'donor'"),
-        ]
+        [pick(keepers, "offer", id="_keep_id", merge_role="'keeper'"), pick(donors, "id", merge_role="'donor'")]
     )
 
     def filled(name: str) -> str:
@@ -69,7 +73,7 @@ def merge(table: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
     values = {name: filled(name) for name in column_types} | {"sync_status": "'modified'", "updated_at": now}
     merged = update_where(table.join(roles, "id", "left"), "merge_role = 'keeper'", **values)
     merged = update_where(merged, "merge_role = 'donor'", deleted_at=now, updated_at=now)
-    return pick(derive(merged, merge_role="coalesce(merge_role, 'untouched')"), *table.columns, "merge_role", "keep_id")
+    return pick(merged, *table.columns)
 
 
 def redirects(table: DataFrame, plan: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from crmweave.jobs import job
 from crmweave.operators import browse, console
 from crmweave.operators.frames import pick, require_columns, rows_for, union_all
 from crmweave.sources import sinks
+from crmweave.sources.selections import Selection, selected_records
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
 
@@ -85,11 +86,19 @@ def lookup_rows(
     data: Data,
     *,
     table: str = "contacts",
+    selection: Selection | None = None,
     review_status: str = "pending",
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Fetch the live records that have staged edits in some review status, however many there are."""
+    """Fetch the records of a table that a user chooses, however many there are.
+
+    A ``selection`` is one id, a list of ids or a table of ids; its records come in full, deleted or not.
+    Without one, these are the live records that have staged edits in some ``review_status``.
+    """
     tables = Tables(spark, data)
+    if selection is not None:
+        ids = rows_for(selected_records(tables, selection, table), table).distinct()
+        return _shown(tables[table].join(ids, "id", "left_semi"), table, columns)
     staged = rows_for(tables["staged_changes"], table).where(f"review_status = {literal(review_status)}")
     found = tables.live(table).join(pick(staged, id="record_id").distinct(), "id", "left_semi")
     main = "id source_id account_id first_name last_name email phone custom_fields sync_status updated_at"

@@ -10,7 +10,10 @@ from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import MIRROR, resolve
 from crmweave.operators import changes, conversion, mutations, patches
 from crmweave.operators.frames import aggregate, derive, pick, pick_present, rows_for, stack, union_all, with_row_counts
+from crmweave.operators.keyed import flag_matches
+from crmweave.plans.pull import stored_tables
 from crmweave.session import concurrently
+from crmweave.sources.selections import RECORD, Selection, selected_records
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables, live
 
@@ -86,14 +89,14 @@ def bulk_update_records(
     tables, out = Tables(spark, data), Output(spark, output, as_of)
     checked = _checked_patches(tables, out, table)
     patched = patches.apply_patches(tables[table], checked, as_of)
-    written = {table: patched.drop("patches"), "patch_quarantine": patches.refused(checked)}
-    concurrently(
+    whole = {table: patched, "patch_quarantine": patches.refused(checked)}
+    written, _ = concurrently(
         spark,
-        lambda: out.write_all(written, _handled(checked, as_of)),
+        lambda: out.write_all(whole, _handled(checked, as_of)),
         lambda: _log_changed_fields(tables, out, table, checked, as_of),
     )
     return pick_present(
-        patched,
+        written[table].join(patches.patch_counts(checked), "id", "left").fillna(0, "patches"),
         "id patches source_id lead_status title email phone city annual_revenue number_of_employees sync_status "
         "updated_at",
     )
@@ -147,16 +150,19 @@ def delete_records(
     data: Data,
     *,
     output: PathLike | None = None,
+    selection: Selection | None = None,
     table_names: Sequence[str] = MIRROR,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Soft-delete the records whose deletion was approved, and write the next mirror tables.
+    """Soft-delete the records of a ``selection``, by default those whose deletion was approved.
 
-    Returns each requested record as deleted, already_deleted or not_found.
+    Writes the next mirror tables. Returns each requested record as deleted, already_deleted or not_found.
     """
     tables = Tables(spark, data)
     mirror = tables.many(table_names)
-    asked = pick(_approved(tables, ["delete"]).where("record_id IS NOT NULL"), "table_name", id="record_id")
+    if selection is None:
+        selection = pick(_approved(tables, ["delete"]).where("record_id IS NOT NULL"), "table_name", id="record_id")
+    asked = selected_records(tables, selection)
     Output(spark, output, as_of).write_all(
         {name: mutations.delete(table, rows_for(asked, name), as_of) for name, table in mirror.items()}
     )
@@ -194,7 +200,7 @@ def row_changes(
         lambda: _new_records(out, stored, _checked_creations(tables, out, table), as_of),
     )
     deleted = pick(_approved(tables, ["delete"], table), id="record_id")
-    remaining = live(mutations.delete(patches.apply_patches(stored, checked, as_of).drop("patches"), deleted, as_of))
+    remaining = live(mutations.delete(patches.apply_patches(stored, checked, as_of), deleted, as_of))
     differences = _log_differences(tables, out, table, live(stored), mutations.insert(remaining, created), as_of)
     named = derive(differences.join(pick(created, "id", "change_id"), "id", "left"), ref_id="coalesce(change_id, id)")
     return pick(named, "change_type", "ref_id", "changed_columns", "old_values", "new_values")
@@ -225,25 +231,35 @@ def set_sync_status(
     *,
     output: PathLike | None = None,
     status: str = "pending",
+    selection: Selection | None = None,
     logged_as: str = "error",
     table_names: Sequence[str] = MIRROR,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Set the sync status of the records that have a change ``logged_as`` some processing status.
+    """Set the sync status of a ``selection``, or of the records with a change ``logged_as`` some processing status.
 
     By default it queues again the records whose changes failed. Writes the next mirror tables,
     and returns every row with its status before and after.
     """
-    tables = Tables(spark, data)
-    chosen = pick(tables["change_log"].where(f"processing_status = {literal(logged_as)}"), "table_name", id="record_id")
-    updated = {
-        name: mutations.set_status(derive(table, old_status="sync_status"), rows_for(chosen, name), status, as_of)
-        for name, table in tables.many(table_names).items()
-    }
-    Output(spark, output, as_of).write_all(
-        {name: table.drop("chosen", "old_status") for name, table in updated.items()}
+    mutations.require_settable(status)
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
+    mirror = tables.many(table_names)
+    if selection is None:
+        logged = tables["change_log"].where(f"processing_status = {literal(logged_as)}")
+        selection = pick(logged, "table_name", id="record_id")
+    before = flag_matches(stack(mirror, "id", "sync_status"), selected_records(tables, selection), RECORD, "chosen")
+    chosen = out.stage("chosen_records", pick(before.where("chosen"), *RECORD, "chosen", old_status="sync_status"))
+    written = out.write_all(
+        {name: mutations.set_status(table, rows_for(chosen, name), status, as_of) for name, table in mirror.items()}
+    )
+    return pick(
+        stack(written, "id", "sync_status", "updated_at").join(chosen, RECORD, "left"),
+        *RECORD,
+        chosen="chosen IS NOT NULL",
+        old_status="IF(chosen, old_status, sync_status)",
+        sync_status="sync_status",
+        updated_at="updated_at",
     )
-    return stack(updated, "id", "chosen", "old_status", "sync_status", "updated_at")
 
 
 @job
@@ -260,23 +276,24 @@ def convert_leads(
 ) -> DataFrame:
     """Convert qualified leads into pending contacts, linked to their accounts where those exist.
 
-    The other allowed conversions, such as lead to account or quote to invoice, are chosen with
+    The other allowed conversions, such as lead to account or contact to lead, are chosen with
     ``source``, ``target`` and a condition ``where``. Rows that lack a value which the target
     requires stay unconverted. Writes the next tables, and adds to the log ``conversions``; rows
     listed there are not converted again. Returns the new records.
     """
     renamed = conversion.renamed_columns(source, target)
     tables, out = Tables(spark, data), Output(spark, output, as_of)
+    stored = stored_tables(tables, [resolve(target)])[target]
     route = {"from_table": literal(source), "to_table": literal(target)}
     chosen = derive(tables.live(source).where(where), **route)
     due = mutations.not_yet_done(chosen, tables.get("conversions"), [*route, "id"])
-    records = conversion.convert(due, tables[target], renamed, as_of)
+    records = conversion.convert(due, stored, renamed, as_of)
     records = records.dropna(subset=[field.column for field in resolve(target).own if field.required] or ["id"])
     if target == "contacts":
         records = conversion.link_accounts(records, tables.live("accounts"))
     records = out.stage("new_records", records)
 
-    written = {target: mutations.insert(tables[target], records)}
+    written = {target: mutations.insert(stored, records)}
     done = pick(records, **route, id="converted_id", new_id="id", converted_at=literal(as_of))
     if delete_source:
         written[source] = mutations.delete(tables[source], done, as_of)

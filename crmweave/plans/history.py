@@ -8,8 +8,10 @@ from crmweave.functions.sql import literal
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.operators.frames import derive, pick
 from crmweave.operators.keyed import lookup, top_per_key
+from crmweave.sources.selections import Selection, selected_records
 from crmweave.sources.tables import Data, Tables
 
+_RECORD = ["table_name", "record_id"]
 _NEWEST_CHANGE_FIRST = "detected_at DESC NULLS LAST, change_id DESC"
 
 
@@ -17,13 +19,23 @@ def _change_log(tables: Tables) -> DataFrame:
     return tables["change_log"].withColumnRenamed("id", "change_id")
 
 
+def latest_changes_of(tables: Tables, records: DataFrame | None, count: int) -> DataFrame:
+    """The latest logged changes, by ``recency``, of some records given by ``table_name`` and ``id``, or of all."""
+    log = _change_log(tables)
+    if records is not None:
+        log = lookup(log, pick(records, "table_name", record_id="id").distinct(), _RECORD, "left_semi")
+    return top_per_key(log, _RECORD, _NEWEST_CHANGE_FIRST, count, "recency")
+
+
 @job
-def record_history(spark: SparkSession, data: Data, *, count: int = 50) -> DataFrame:
-    """Give every record its latest logged changes, newest first."""
-    record = ["table_name", "record_id"]
-    latest = top_per_key(_change_log(Tables(spark, data)), record, _NEWEST_CHANGE_FIRST, count, "recency")
+def record_history(
+    spark: SparkSession, data: Data, *, selection: Selection | None = None, count: int = 50
+) -> DataFrame:
+    """Give every record, or those of a ``selection`` such as ``{"leads": 7}``, its latest logged changes."""
+    tables = Tables(spark, data)
+    latest = latest_changes_of(tables, None if selection is None else selected_records(tables, selection), count)
     shown = "recency change_id change_type change_source old_values new_values detected_at processing_status"
-    return pick(latest, *record, *shown.split())
+    return pick(latest, *_RECORD, *shown.split())
 
 
 @job

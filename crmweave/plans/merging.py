@@ -42,10 +42,9 @@ def merge_duplicates(
     else:
         plan = pick(tables[plan_table], "keep_id", "donor_id", "position")
         survivorship.check_plan(plan, tables[table])
-    merged = survivorship.merge(tables[table], out.write("merge_plan", plan), as_of)
-    out.write(table, merged.drop("merge_role", "keep_id"))
+    plan = out.write("merge_plan", plan)
     return pick_present(
-        merged,
+        survivorship.with_roles(out.write(table, survivorship.merge(tables[table], plan, as_of)), plan),
         "id merge_role keep_id source_id account_id first_name last_name title email phone department mailing_city "
         "sync_status deleted_at",
     )
@@ -79,7 +78,7 @@ def consolidate_accounts(
 
     moved = {name: _redirected(table, "account_id", redirects, as_of) for name, table in children.items()}
     written = {name: pick(table, *children[name].columns) for name, table in moved.items()}
-    out.write_all(written | {"accounts": survivorship.merge(accounts, plan, as_of).drop("merge_role", "keep_id")})
+    out.write_all(written | {"accounts": survivorship.merge(accounts, plan, as_of)})
     rows = stack(moved, "id", "old_source_id", "new_source_id", "donor_id", "keep_id", "sync_status", "moved")
     renamed = {"old_source_id": "old_account_id", "new_source_id": "new_account_id"}
     return rows.where("moved").drop("moved").withColumnsRenamed(renamed)

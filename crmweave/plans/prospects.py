@@ -1,18 +1,20 @@
 """Outside lists of people: telling the new from the known, and letting the new ones in."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crmweave.functions.rules import first_violation
-from crmweave.functions.sql import quoted
+from crmweave.functions.sql import case, first_label, literal, quoted, struct_of
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import resolve
 from crmweave.operators.frames import aggregate, derive, pick, require_columns, update_where
 from crmweave.operators.matching import FieldPairs
-from crmweave.operators.mutations import as_new_records, evolve, insert
-from crmweave.operators.screening import LABEL_COLUMNS, Screen
+from crmweave.operators.mutations import as_new_records, evolve, insert, require_settable
+from crmweave.operators.screening import LABEL_COLUMNS, LABELS, Screen
+from crmweave.plans.pull import stored_tables
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
 
@@ -30,6 +32,16 @@ PROMOTED_FIELDS = {
     "number_of_employees": "company_size",
 }
 
+# The same for a new contact.
+CONTACT_FIELDS = {
+    "account_name": "company_name",
+    "first_name": "first_name",
+    "last_name": "last_name",
+    "email": "contact_email",
+    "phone": "phone",
+    "description": "notes",
+}
+
 
 def _labelled(tables: Tables, list_table: str, screen: Screen) -> DataFrame:
     return screen.apply(tables[list_table], tables.live(screen.master_name))
@@ -95,6 +107,60 @@ def screening_summary(
     return derive(counts, list_total="sum(records) OVER (PARTITION BY list_name)")
 
 
+@dataclass(frozen=True)
+class _Promotion:
+    """Which rows of a screened list go into which table, with which ``fields`` and in which sync ``status``."""
+
+    list_table: str
+    screen: Screen
+    label: str
+    target: str
+    fields: Mapping[str, str]
+    status: str = "pending"
+
+    def _checked(self, due: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows with the target's columns and types, and the first ``violation`` of those."""
+        module, types = resolve(self.target), dict(stored.dtypes)
+        values = {column: f"try_cast({quoted(origin)} AS {types[column]})" for column, origin in self.fields.items()}
+        unconverted = (
+            (
+                f"{quoted(origin)} IS NOT NULL AND {values[column]} IS NULL",
+                struct_of(reason="'bad_value'", column_name=literal(column)),
+            )
+            for column, origin in self.fields.items()
+        )
+        broken = first_violation(module.fields + module.local, lambda field: values.get(field.column, "NULL"))
+        return pick(due, prospect_id="id", violation=case(unconverted, broken), **values)
+
+    def run(self, tables: Tables, out: Output, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+        """Write the next tables, and return the screened list as it was before and the new records."""
+        if self.label not in LABELS:
+            raise ValueError(f"label must be one of {', '.join(LABELS)}, not {self.label!r}")
+        require_settable(self.status)
+        stored = stored_tables(tables, [resolve(self.target)])[self.target]
+        require_columns(stored.drop("id"), self.fields)
+        require_columns(tables[self.list_table], self.fields.values())
+        notes = {"sync_status": "string", "promoted_id": "bigint", "promoted_table": "string"}
+        listed = evolve(tables[self.list_table], notes).drop("backfilled")
+        labelled = out.stage("screened_rows", self.screen.apply(listed, tables.live(self.screen.master_name)))
+
+        due = labelled.where(f"dedup_status = {literal(self.label)} AND sync_status IS DISTINCT FROM 'inserted'")
+        checked = self._checked(due, stored)
+        fitting = as_new_records(checked.where("violation IS NULL").drop("violation"), stored, ["prospect_id"], as_of)
+        records = out.stage("new_records", derive(fitting, sync_status=literal(self.status), new_id="id"))
+
+        joined = labelled.join(pick(records, "new_id", id="prospect_id"), "id", "left")
+        promoted = {"sync_status": "'inserted'", "promoted_id": "new_id", "promoted_table": literal(self.target)}
+        out.write_all(
+            {
+                self.target: insert(stored, records),
+                self.list_table: pick(update_where(joined, "new_id IS NOT NULL", **promoted), *labelled.columns),
+                "promotion_quarantine": checked.where("violation IS NOT NULL").selectExpr("prospect_id", "violation.*"),
+            }
+        )
+        return labelled, pick(records, "prospect_id", "new_id", *self.fields, "sync_status", "created_at")
+
+
 @job
 def promote_prospects(
     spark: SparkSession,
@@ -105,36 +171,52 @@ def promote_prospects(
     target: str = "leads",
     pairs: FieldPairs = SCREENED_FIELDS,
     mode: str = "exact",
+    screened: str | None = None,
+    label: str = "unique",
     fields: Mapping[str, str] = PROMOTED_FIELDS,
+    status: str = "pending",
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Screen an outside list and add its unique rows, or those of another ``label``, to the target table.
+
+    The list is compared with the ``screened`` table, by default the target itself.
+    Writes the next target, ``promotion_quarantine`` for rows that do not fit it, and the list with
+    its labels. There promoted rows are marked inserted and have their ``promoted_id`` and
+    ``promoted_table``, so they are not promoted again. Returns the new records.
+    """
+    promotion = _Promotion(list_table, Screen(screened or target, pairs, mode), label, target, fields, status)
+    return promotion.run(Tables(spark, data), Output(spark, output, as_of), as_of)[1]
+
+
+@job
+def promote_by_label(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    list_table: str = "prospects",
+    screened: str = "accounts",
+    pairs: FieldPairs = (("company_name", "account_name"),),
+    mode: str = "normalized",
+    label: str = "duplicate",
+    target: str = "contacts",
+    fields: Mapping[str, str] = CONTACT_FIELDS,
+    status: str = "pending",
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Screen an outside list and add its unique rows to the target table as pending records.
+    """Screen an outside list against one table, and promote the rows of some label into another.
 
-    Writes the next target, ``promotion_quarantine`` for rows that do not fit it, and the list
-    with its labels. There promoted rows are marked inserted and have their ``promoted_id``, so
-    they are not promoted again. Returns the new records.
+    By default, people at known accounts become contacts. Writes what ``promote_prospects`` writes.
+    Returns every listed row with its label, its match, its outcome (other_label, already_inserted,
+    rejected or inserted) and its new record.
     """
-    tables, out = Tables(spark, data), Output(spark, output, as_of)
-    stored = tables[target]
-    require_columns(stored, fields)
-    require_columns(tables[list_table], fields.values())
-    listed = evolve(tables[list_table], {"sync_status": "string", "promoted_id": "bigint"}).drop("backfilled")
-    labelled = out.stage("screened_rows", Screen(target, pairs, mode).apply(listed, tables.live(target)))
-
-    due = labelled.where("dedup_status = 'unique' AND sync_status IS DISTINCT FROM 'inserted'")
-    mapped = pick(due, prospect_id="id", **{column: quoted(origin) for column, origin in fields.items()})
-    filled = [field for field in resolve(target).fields if field.column in fields]
-    checked = derive(mapped, violation=first_violation(filled, lambda field: quoted(field.column)))
-    fitting = checked.where("violation IS NULL").drop("violation")
-    records = out.stage("new_records", as_new_records(fitting, stored, ["prospect_id"], as_of))
-
-    joined = labelled.join(pick(records, id="prospect_id", new_id="id"), "id", "left")
-    marked = update_where(joined, "new_id IS NOT NULL", sync_status="'inserted'", promoted_id="new_id")
-    out.write_all(
-        {
-            target: insert(stored, records),
-            list_table: pick(marked, *labelled.columns),
-            "promotion_quarantine": checked.where("violation IS NOT NULL").selectExpr("prospect_id", "violation.*"),
-        }
+    promotion = _Promotion(list_table, Screen(screened, pairs, mode), label, target, fields, status)
+    labelled, records = promotion.run(Tables(spark, data), Output(spark, output, as_of), as_of)
+    match_id = f"{screened.removesuffix('s')}_local_id"
+    passed_over = first_label(
+        other_label=f"dedup_status <> {literal(label)}", already_inserted="sync_status = 'inserted'"
     )
-    return pick(derive(records, new_id="id"), "prospect_id", "new_id", *fields, "sync_status", "created_at")
+    rows = pick(labelled, "dedup_status", prospect_id="id", outcome=passed_over, **{match_id: "dedup_match_id"})
+    outcome = "coalesce(outcome, IF(new_id IS NULL, 'rejected', 'inserted'))"
+    judged = derive(rows.join(records, "prospect_id", "left"), outcome=outcome)
+    return pick(judged, "prospect_id", "dedup_status", match_id, "outcome", *records.columns[1:])

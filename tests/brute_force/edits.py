@@ -1,8 +1,9 @@
 """Staged edits and conversions, applied one after the other."""
 
+import re
 from operator import itemgetter
 
-from tests.brute_force.fields import EARLIEST, FIELDS, Field, convert, live, parse, scalar_text
+from tests.brute_force.fields import EARLIEST, FIELDS, MIRROR, Field, convert, live, parse, scalar_text
 from tests.support.tables import NOW
 
 _LEAD_FIELDS = {
@@ -85,3 +86,44 @@ def convert_leads(stored):
             account = first_named.get(lead["company"].lower()) if lead["company"] else None
             made = {"source_id": None, "sync_status": "pending", "created_at": NOW}
             yield lead | made | {"lead_id": lead["id"], "account_local_id": account}
+
+
+def convert_sales_documents(stored):
+    ordered = {order["quote_id"] for order in live(stored.sales_orders)}
+    billed = {invoice["sales_order_id"] for invoice in live(stored.invoices)}
+    for source, state, name, followed, targets in [
+        ("quotes", "quote_stage", "subject", ordered, {"Confirmed": "sales_orders", "Closed Won": "invoices"}),
+        ("sales_orders", "status", "sales_order_name", billed, {"Delivered": "invoices"}),
+    ]:
+        for row in (row for row in live(stored[source]) if row[state] in targets):
+            route = {"from_table": source, "from_id": row["id"], "to_table": targets[row[state]]}
+            if row["source_id"] and row["source_id"] in followed:
+                yield route | {"outcome": "skipped"}
+            elif row[name] is None or len(row[name]) > 255:
+                yield route | {"outcome": "rejected"}
+            else:
+                made = {"source_id": None, "document_name": row[name], "sync_status": "pending", "created_at": NOW}
+                yield row | route | made | {"outcome": "created"}
+
+
+def _errors(change, rows):
+    table, proposed = change["table_name"], parse(change["proposed_data"])
+    row = {} if change["change_type"] == "create" else rows.get((table, change["record_id"]))
+    if row is None or change["change_type"] == "delete":
+        return ["not_found"] if row is None else []
+    if not isinstance(proposed, dict):
+        return ["bad_data"]
+    texts = {column: scalar_text(value) for column, value in (row | proposed).items()}
+    required = {"accounts": ["account_name"], "contacts": ["first_name", "last_name"], "leads": ["last_name"]}
+    errors = [column for column in required.get(table, []) if not texts.get(column)]
+    is_email = re.fullmatch(r"([A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,})?", texts.get("email") or "")
+    return errors if is_email or table not in ("contacts", "leads") else ["email", *errors]
+
+
+def validate_staged_changes(stored):
+    rows = {(table, row["id"]): row for table in MIRROR for row in live(stored[table])}
+    for change in (change for change in stored.staged_changes if change["push_status"] == "pending"):
+        errors = _errors(change, rows)
+        verdict = {"change_id": change["id"], "errors": errors, "validation_status": "invalid" if errors else "valid"}
+        is_due = not errors and change["review_status"] == "approved"
+        yield change | verdict | {"push_status": "queued" if is_due else "pending"}

@@ -1,6 +1,7 @@
 """Matching by looking at every pair."""
 
 import re
+from decimal import Decimal
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
@@ -182,3 +183,36 @@ def promote_prospects(stored):
         fits = all(len(lead.get(field.column) or "") <= field.limit for field in FIELDS["leads"] if field.limit)
         if is_new and fits and row["sync_status"] != "inserted":
             yield lead | {"prospect_id": row["id"], "sync_status": "pending", "created_at": NOW}
+
+
+def promote_by_label(stored):
+    accounts = groups(live(stored.accounts), lambda account: stripped(account["account_name"]))
+    accounts.pop("", None)
+    for row in stored.prospects:
+        found = min((account["id"] for account in accounts.get(stripped(row["company_name"]), [])), default=None)
+        label = "skipped" if not (row["company_name"] or "").strip() else "unique" if found is None else "duplicate"
+        judged = {"prospect_id": row["id"], "dedup_status": label, "account_local_id": found}
+        contact = row | {"account_name": row["company_name"], "email": row["contact_email"]}
+        contact["description"] = row["notes"]
+        if label != "duplicate" or row["sync_status"] == "inserted":
+            yield judged | {"outcome": "already_inserted" if label == "duplicate" else "other_label"}
+        elif any(len(contact.get(field.column) or "") > field.limit for field in FIELDS["contacts"] if field.limit):
+            yield judged | {"outcome": "rejected"}
+        else:
+            yield contact | judged | {"outcome": "inserted", "sync_status": "pending", "created_at": NOW}
+
+
+def apply_enrichment_rule(stored):
+    by_form, just_below = groups(stored.prospects, lambda row: stripped(row["company_name"])), Fraction("0.8499999999")
+
+    def is_filled(value):
+        return value is not None and str(value).strip(" ")
+
+    for form, leads in groups(live(stored.leads), lambda lead: stripped(lead["company"])).items():
+        alike = ((similarity_above(form, other, just_below), rows) for other, rows in by_form.items())
+        matches = sorted((-similarity, row["id"], row) for similarity, rows in alike if similarity for row in rows)
+        for column, origin in (("industry", "industry"), ("number_of_employees", "company_size")):
+            for loss, number, row in [match for match in matches if is_filled(match[2][origin])][:1]:
+                offer = {"column_name": column, "prospect_id": number, "new_value": str(row[origin])}
+                offer |= {"match_confidence": Decimal(round(-loss * 10_000)) / 100, "review_status": "pending"}
+                yield from (offer | {"lead_id": lead["id"]} for lead in leads if not is_filled(lead[column]))

@@ -63,6 +63,7 @@ def test_job_agrees_with_sql(results, data, name):
     result = results[name].result()
     assert result.column_names == expected.column_names
     assert_same_rows(result.to_pylist(), expected.to_pylist())
+    assert len(expected), "the comparison is empty"
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
