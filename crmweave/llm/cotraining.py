@@ -120,10 +120,13 @@ class _Logistic:
         return features @ self.weights + self.bias
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "_Logistic":
-        """This model, scaled and shifted to fit rows that it has not seen (Platt, 1999)."""
+        """This model, scaled and shifted to fit rows that it has not seen (Platt, 1999).
+
+        The scale is penalized, or a few such rows could blow up a view's noise into confidence.
+        """
         good, bad = labels.sum(), (1 - labels).sum()
         targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-        platt = _Logistic.fit(self.log_odds(features)[:, None], targets, 1e-3)
+        platt = _Logistic.fit(self.log_odds(features)[:, None], targets, penalty=1.0)
         return _Logistic(self.weights * platt.weights[0], self.bias * platt.weights[0] + platt.bias)
 
 
