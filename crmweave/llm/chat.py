@@ -6,7 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from crmweave.functions.sql import literal, struct_of
-from crmweave.operators.frames import aggregate, derive, pick
+from crmweave.operators.frames import aggregate, derive, pick, spread
+from crmweave.session import full_parallelism
+
+# A conversation whose examples add up to more characters than this is expanded by several tasks.
+CHARS_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,16 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
+def _shared_out(conversations: DataFrame) -> DataFrame:
+    """Deal the ``cuts`` of each very long conversation to several rows in different tasks."""
+    most = full_parallelism(conversations.sparkSession)
+    shares = f"least({most}, ceil(length(whole) * all_turns / 4 / {CHARS_PER_TASK}))"
+    sized = derive(conversations, shares=shares)
+    long = derive(sized.where("shares > 1"), share="explode(sequence(0, shares - 1))")
+    dealt = derive(spread(long, "conv_id", "share"), cuts="filter(cuts, cut -> pmod(hash(cut), shares) = share)")
+    return sized.where("shares <= 1").unionByName(dealt.drop("share"))
+
+
 def expand_examples(
     turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, trained_role: str = "assistant"
 ) -> DataFrame:
@@ -75,7 +89,8 @@ def expand_examples(
     A null role or text is empty. Turns go by number, a null number last, then by role and text;
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation, and an empty
     table gives no examples. Since an example is one row, a conversation must fit into one. It is
-    formatted once, and its examples are cut from that text one at a time.
+    formatted once, and its examples are cut from that text one at a time. Their total grows with
+    the square of its length, so those of a very long conversation are cut by several tasks.
     """
     plain = pick(turns, "conv_id", "turn", role="coalesce(role, '')", text="coalesce(text, '')")
     escaped = derive(plain, text=template.escape("text"))
@@ -92,7 +107,7 @@ def expand_examples(
         all_turns="count(*)",
         cuts=f"collect_list({cut})",
     )
-    cuts = conversations.selectExpr("conv_id", "whole", "all_turns", "inline(cuts)")
+    cuts = _shared_out(conversations).selectExpr("conv_id", "whole", "all_turns", "inline(cuts)")
     text_end = f"reach - {len(template.turn_end)}"
     return pick(
         cuts.where("trainable OR n_turns = all_turns"),
@@ -122,10 +137,12 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
         target=template.unescape("substring(text, int(loss_start) + 1, int(loss_end - loss_start))"),
         turns=f"IF(is_whole, {template.parse('text')}, NULL)",
     )
+    spoken = r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')))"
     conversations = aggregate(
-        read,
+        derive(read, n_turns="array_size(turns)", turns_sha256=f"nvl2(turns, sha2({spoken}, 256), NULL)"),
         ["conv_id"],
-        turns="flatten(collect_list(turns))",
+        n_turns="bigint(max(n_turns))",
+        turns_sha256="max(turns_sha256)",
         loss="concat_ws('', sort_array(collect_list(struct(place, target))).target)",
         chars="sum(chars)",
         examples="count_if(trainable)",
@@ -133,8 +150,8 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
     return pick(
         conversations,
         "conv_id",
-        n_turns="bigint(size(turns))",
-        turns_sha256=r"sha2(concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))), 256)",
+        "n_turns",
+        "turns_sha256",
         loss_chars="bigint(length(loss))",
         loss_sha256="sha2(loss, 256)",
         formatted_chars="chars",

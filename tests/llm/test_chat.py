@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from crmweave.llm import chat
 from crmweave.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, audit_examples, expand_examples
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -53,11 +54,15 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
         assert result.loss_sha256 == sha256("".join(replies))
 
 
-def test_expanding_and_auditing_need_one_shuffle_and_no_python(spark, capsys):
-    turns = spark.range(9).selectExpr("id % 2 AS conv_id", "id AS turn", "'assistant' AS role", "'a' AS text")
-    audit_examples(expand_examples(turns)).explain()
-    plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1 and "Python" not in plan
+def test_a_long_conversation_is_expanded_by_several_tasks_without_python(spark, monkeypatch, capsys):
+    monkeypatch.setattr(chat, "CHARS_PER_TASK", 1_000)
+    turns = spark.range(900).selectExpr("greatest(id, 299) AS conv_id", "id AS turn", "'assistant' AS role", "'a' text")
+    examples = expand_examples(turns)
+    rows = examples.selectExpr("conv_id", "n_turns", "spark_partition_id() AS task").collect()
+    assert len(rows) == 900 and sorted(row.n_turns for row in rows if row.conv_id == 299) == list(range(1, 301))
+    assert len({row.task for row in rows if row.conv_id == 299}) > 1
+    audit_examples(examples).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_empty_table_and_ambiguous_templates(spark):
