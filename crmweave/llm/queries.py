@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from crmweave.jobs import DEFAULT_AS_OF
+from crmweave.llm.chat import expand_examples
 from crmweave.llm.cotraining import classify_quality
 from crmweave.llm.encoding import decode_documents, encode_documents
 from crmweave.llm.lattice import UnigramModel
@@ -79,6 +80,11 @@ def similar_documents(spark: SparkSession, data: Data) -> DataFrame:
     return search(build_index(docs, cluster_by=["lang"]), asked)
 
 
+def chat_examples(spark: SparkSession, data: Data) -> DataFrame:
+    """One formatted example, with its loss mask, for every assistant reply of every conversation."""
+    return expand_examples(Tables(spark, data)["conversations"])
+
+
 def duplicate_components(spark: SparkSession, data: Data) -> DataFrame:
     """Every document's group of near duplicates by pairs of words, and whether it is the one to keep."""
     return near_duplicate_groups(documents(spark, data), shingle_words=2).drop("text_hash")
@@ -88,3 +94,17 @@ def quality_verdicts(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's statistics, and whether it passes the base rules and is no outlier of its source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return pick(apply_quality_rules(documents(spark, data)), "doc_id", *counts, "base_failed", "kept", "distance")
+
+
+CORPUS_JOBS = (
+    quality_verdicts,
+    quality_scores,
+    duplicate_components,
+    source_mix,
+    token_digests,
+    document_token_counts,
+    document_likelihoods,
+    similar_documents,
+    chat_examples,
+    archived_pages,
+)
