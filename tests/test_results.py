@@ -44,7 +44,8 @@ def results(request, spark, data):
     def run(name):
         return JOBS[name](spark, str(data)).toArrow()
 
-    waiting = (item for item in request.session.items if "results" in item.fixturenames)
+    own = (item for item in request.session.items if item.module is request.module)
+    waiting = (item for item in own if "results" in item.fixturenames)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in waiting)}
     pool.shutdown(cancel_futures=True)
