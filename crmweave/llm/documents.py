@@ -13,6 +13,7 @@ from crmweave.functions.sql import literal
 from crmweave.llm.batches import values_of
 from crmweave.operators.frames import pick
 from crmweave.operators.keyed import lookup
+from crmweave.sources.storage import materialize_measured
 
 TEXT = "coalesce(text, '')"
 TEXT_HASH = f"xxhash64({TEXT})"
@@ -23,6 +24,9 @@ WORD = literal(r"[^\x20\x09-\x0D]+")
 # Tables of some hundred bytes per row are broadcast up to this many rows.
 BROADCAST_ROWS = 50_000
 
+# Bare keys are broadcast up to this many.
+BROADCAST_KEYS = 1_000_000
+
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash`` and ``text``, a null text as an empty one, and some other columns."""
@@ -41,9 +45,15 @@ def lookup_counted(rows: DataFrame, table: DataFrame, key: str, table_rows: int)
     return lookup(rows, table, [key], "inner")
 
 
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """Distinct keys to filter texts by. If they are few enough they are broadcast, and no text is shuffled."""
+    written, (count,) = materialize_measured(keys.distinct(), keys="count(*)")
+    return F.broadcast(written) if count <= BROADCAST_KEYS else written
+
+
 def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The whole rows of ``docs``, except those whose verdict, found by id and text, is not ``kept``."""
-    rejected = pick(verdicts.where("NOT kept"), "doc_id", "text_hash").distinct()
+    rejected = counted_keys(pick(verdicts.where("NOT kept"), "doc_id", "text_hash"))
     same_row = f"docs.doc_id <=> rejected.doc_id AND {TEXT_HASH} = rejected.text_hash"
     return docs.alias("docs").join(rejected.alias("rejected"), F.expr(same_row), "left_anti")
 

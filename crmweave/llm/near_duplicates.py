@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from crmweave.llm.batches import Batches, Columns, derive_batches, map_batches, map_tasks, spans, unnest, values_of
 from crmweave.llm.chosen_path import LEAF_SIZE, chosen_leaves
-from crmweave.llm.documents import texts_of, without_rejected
+from crmweave.llm.documents import counted_keys, texts_of, without_rejected
 from crmweave.llm.shingles import are_similar, hashed_sets, parity_bitmap, signature, similarity_bounds
 from crmweave.operators.frames import aggregate, derive, pick, spread
 from crmweave.operators.identity import connected_components
@@ -197,7 +197,7 @@ def near_duplicate_groups(
     sets = materialize(aggregate(linkable, ["digest", "signature"], id="min(doc_id)"))
 
     leaves = chosen_leaves(sets, threshold, recall, leaf_size)
-    in_leaves = pick(texts_of(docs), "text", id="doc_id").join(pick(leaves, "id").distinct(), "id", "left_semi")
+    in_leaves = pick(texts_of(docs), "text", id="doc_id").join(counted_keys(pick(leaves, "id")), "id", "left_semi")
     texts = materialize(derive_batches(in_leaves.distinct(), lambda: draw, "n_shingles long, bitmap binary"))
     first = _components(_confirmed_links(_blocks(leaves, tile_size), texts, _spanning_pairs, shingle_words, least))
     grids = _grids(_with_component(leaves, first), tile_size)
