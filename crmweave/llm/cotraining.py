@@ -2,7 +2,7 @@
 
 One logistic model sees what a document says, and another only its metadata and layout. In each
 round both score all unlabelled documents, and each is fitted again with those that the other is
-surest about. In the end their calibrated odds are multiplied.
+surest about. In the end a third, small model weighs their calibrated odds.
 """
 
 import logging
@@ -119,22 +119,26 @@ class _Logistic:
         """The log odds that each row is good."""
         return features @ self.weights + self.bias
 
-    def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "_Logistic":
-        """This model, scaled and shifted to fit rows that it has not seen (Platt, 1999).
+    @classmethod
+    def calibration(cls, odds: np.ndarray, labels: np.ndarray) -> "_Logistic":
+        """The scale for each column of ``odds``, and the shift, that fit rows which their models have not seen.
 
-        The scale is penalized, or a few such rows could blow up a view's noise into confidence.
+        Targets are softened as in Platt (1999). Scales are penalized, or a few rows could blow up
+        a view's noise into confidence.
         """
         good, bad = labels.sum(), (1 - labels).sum()
-        targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-        platt = _Logistic.fit(self.log_odds(features)[:, None], targets, penalty=1.0)
-        return _Logistic(self.weights * platt.weights[0], self.bias * platt.weights[0] + platt.bias)
+        return cls.fit(odds, np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2)), penalty=1.0)
 
 
-def _fit_view(view: str, training: pa.Table, calibration: pa.Table) -> _Logistic:
-    def examples(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _matrix(table[view].combine_chunks()), table["label"].to_numpy()
+def _log_odds(models: Mapping[str, _Logistic], examples: pa.Table) -> np.ndarray:
+    return np.column_stack([model.log_odds(_matrix(examples[view].combine_chunks())) for view, model in models.items()])
 
-    return _Logistic.fit(*examples(training), _PENALTIES[view]).calibrated(*examples(calibration))
+
+def _fit_view(view: str, training: pa.Table, calibration: pa.Table) -> _Logistic:
+    """One view's calibrated model."""
+    raw = _Logistic.fit(_matrix(training[view].combine_chunks()), training["label"].to_numpy(), _PENALTIES[view])
+    platt = _Logistic.calibration(_log_odds({view: raw}, calibration), calibration["label"].to_numpy())
+    return _Logistic(raw.weights * platt.weights[0], raw.bias * platt.weights[0] + platt.bias)
 
 
 def _with_log_odds(described: DataFrame, models: Mapping[str, _Logistic], consumed: Sequence[str] = ()) -> DataFrame:
@@ -164,13 +168,13 @@ def _pseudo_labels(scored: DataFrame, confidence: float, good: int, bad: int) ->
 
 def _cotrain(
     examples: pa.Table, unlabelled: DataFrame, rounds: int, per_round: int, confidence: float
-) -> tuple[dict[str, _Logistic], float]:
-    """The calibrated model of each view, and the prior log odds that both of them include."""
+) -> tuple[dict[str, _Logistic], _Logistic]:
+    """The calibrated model of each view, and the model that combines their log odds."""
     classes = examples["label"].to_numpy()
     place_in_class = np.where(classes == 1, np.cumsum(classes), np.cumsum(1 - classes))
     calibrates = place_in_class % _CALIBRATION_STEP == 1
     training, calibration = examples.filter(~calibrates), examples.filter(calibrates)
-    share = classes[calibrates].mean()
+    share = classes.mean()
     models = {view: _fit_view(view, training, calibration) for view in VIEWS}
     for quota in range(per_round, per_round * rounds + 1, per_round):
         good, bad = math.ceil(quota * share), math.ceil(quota * (1 - share))
@@ -179,7 +183,7 @@ def _cotrain(
             lessons = taught.filter(pc.field("teacher") != view).select(training.column_names)
             logger.info("the %s view learns from %d pseudo-labels", view, len(lessons))
             models[view] = _fit_view(view, pa.concat_tables([training, lessons.cast(training.schema)]), calibration)
-    return models, math.log(share / (1 - share))
+    return models, _Logistic.calibration(_log_odds(models, calibration), calibration["label"].to_numpy())
 
 
 def classify_quality(
@@ -216,9 +220,10 @@ def classify_quality(
         return pick(texts_of(docs), "doc_id", "text_hash", **unknown, kept="true")
 
     described = materialize(_with_views(docs, metadata))
-    models, prior = _cotrain(examples, described.join(sample, "doc_id", "left_anti"), rounds, per_round, confidence)
+    models, both = _cotrain(examples, described.join(sample, "doc_id", "left_anti"), rounds, per_round, confidence)
     odds = {f"{view}_score": f"{view}_odds" for view in VIEWS}
-    odds["score"] = f"content_odds + metadata_odds - {literal(prior)}"
+    weighed = (f"{literal(weight)} * {view}_odds" for view, weight in zip(VIEWS, both.weights.tolist()))
+    odds["score"] = " + ".join([literal(both.bias), *weighed])
     chances = {name: f"1 / (1 + exp(-({value})))" for name, value in odds.items()}
     scored = pick(_with_log_odds(described, models, VIEWS), "doc_id", "text_hash", **chances)
     return derive(scored, kept=f"score >= {literal(float(threshold))}")
