@@ -33,7 +33,9 @@ def _byte_alphabet() -> dict[int, int]:
     return {256 + number: byte for number, byte in enumerate(hidden)}
 
 
-def _require_supported(settings: dict) -> None:
+def supported_settings(definition: str) -> dict:
+    """A parsed definition. Tokenizers of another kind, for which the ids would be wrong, are refused."""
+    settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     is_plain = (
         model["type"] == "BPE"
@@ -50,15 +52,14 @@ def _require_supported(settings: dict) -> None:
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged != sorted(set(merged)) or len(merged) + 256 < len(model["vocab"]) - len(settings["added_tokens"]):
         raise ValueError("the vocabulary must number its tokens in the order of their merges")
+    return settings
 
 
 class ByteBpe:
     """The tokenizer that a JSON definition of the ``tokenizers`` library describes."""
 
     def __init__(self, definition: str):
-        settings = json.loads(definition)
-        _require_supported(settings)
-        alphabet = _byte_alphabet()
+        settings, alphabet = supported_settings(definition), _byte_alphabet()
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         ordinary = (item for item in settings["model"]["vocab"].items() if item[0] not in special)
         ranks = {token.translate(alphabet).encode("latin-1"): number for token, number in ordinary}

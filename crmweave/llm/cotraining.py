@@ -7,7 +7,7 @@ surest about. In the end a third, small model weighs their calibrated odds.
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmweave.functions.sql import array_of, literal, quoted
-from crmweave.llm.batches import Columns, bytes_of, derive_batches
+from crmweave.llm.batches import Batches, Columns, bytes_of, derive_batches, map_tasks
 from crmweave.llm.documents import TEXT, Words, texts_of, uniform
-from crmweave.operators.frames import aggregate, derive, pick
+from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.keyed import top_per_key
-from crmweave.sources.storage import materialize
+from crmweave.sources.storage import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -156,34 +156,39 @@ def _sample_labels(labels: DataFrame, label: str, bound: int) -> DataFrame:
     return materialize(pick(agreed.orderBy("draw").limit(bound), "doc_id", "label"))
 
 
-def _pseudo_labels(scored: DataFrame, confidence: float, good: int, bad: int) -> pa.Table:
+def _pseudo_labels(scored: DataFrame, confidence: float, good: int, bad: int) -> DataFrame:
     """For each view as ``teacher``, the ``good`` and ``bad`` documents that it is surest of."""
     opinions = array_of(f"struct('{view}' AS teacher, {view}_odds AS odds)" for view in VIEWS)
     sure = scored.selectExpr("*", f"inline({opinions})").where(f"1 / (1 + exp(-abs(odds))) >= {literal(confidence)}")
     order = "abs(odds) DESC, doc_id, text_hash"
     ranked = top_per_key(derive(sure, label="int(odds > 0)"), ["teacher", "label"], order, max(good, bad), "place")
-    chosen = pick(ranked.where(f"place <= IF(label = 1, {good}, {bad})"), *VIEWS, "label", "teacher", "place")
-    return chosen.toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
-
-
-def _cotrain(
-    examples: pa.Table, unlabelled: DataFrame, rounds: int, per_round: int, confidence: float
-) -> tuple[dict[str, _Logistic], _Logistic]:
-    """The calibrated model of each view, and the model that combines their log odds."""
-    classes = examples["label"].to_numpy()
-    place_in_class = np.where(classes == 1, np.cumsum(classes), np.cumsum(1 - classes))
-    calibrates = place_in_class % _CALIBRATION_STEP == 1
-    training, calibration = examples.filter(~calibrates), examples.filter(calibrates)
-    share = classes.mean()
-    models = {view: _fit_view(view, training, calibration) for view in VIEWS}
-    for quota in range(per_round, per_round * rounds + 1, per_round):
-        good, bad = math.ceil(quota * share), math.ceil(quota * (1 - share))
-        taught = _pseudo_labels(_with_log_odds(unlabelled, models), confidence, good, bad)
-        for view in VIEWS:
-            lessons = taught.filter(pc.field("teacher") != view).select(training.column_names)
-            logger.info("the %s view learns from %d pseudo-labels", view, len(lessons))
-            models[view] = _fit_view(view, pa.concat_tables([training, lessons.cast(training.schema)]), calibration)
-    return models, _Logistic.calibration(_log_odds(models, calibration), calibration["label"].to_numpy())
+    return ranked.where(f"place <= IF(label = 1, {good}, {bad})")
+
+
+def _fit_in_task(batches: Batches) -> Iterator[Columns]:
+    """Fit each view on the labels and the other view's pseudo-labels, and then the model that combines them."""
+    examples = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("doc_id", "text_hash")])
+    labelled = examples.filter(pc.field("teacher").is_null())
+    classes = labelled["label"].to_numpy()
+    calibrates = np.where(classes == 1, np.cumsum(classes), np.cumsum(1 - classes)) % _CALIBRATION_STEP == 1
+    training, calibration = labelled.filter(~calibrates), labelled.filter(calibrates)
+    lessons = {view: examples.filter(pc.field("teacher") != view) for view in VIEWS}
+    models = {view: _fit_view(view, pa.concat_tables([training, lessons[view]]), calibration) for view in VIEWS}
+    both = _Logistic.calibration(_log_odds(models, calibration), calibration["label"].to_numpy())
+    for name, model in (models | {"both": both}).items():
+        taught = len(lessons.get(name, ()))
+        yield {"name": [name], "weights": [model.weights], "bias": [model.bias], "lessons": [taught]}
+
+
+def _fit(examples: DataFrame) -> tuple[dict[str, _Logistic], _Logistic]:
+    """The calibrated model of each view, and the one that combines their log odds, from a bounded set of examples."""
+    in_one_task = pick(examples, "doc_id", "text_hash", *VIEWS, "label", "teacher").repartition(1)
+    fitted = map_tasks(in_one_task, _fit_in_task, "name string, weights array<double>, bias double, lessons long")
+    rows = {row.name: row for row in fitted.collect()}
+    for view in VIEWS:
+        logger.info("the %s view learns from %d pseudo-labels", view, rows[view].lessons)
+    models = {name: _Logistic(np.array(row.weights), row.bias) for name, row in rows.items()}
+    return {view: models[view] for view in VIEWS}, models["both"]
 
 
 def classify_quality(
@@ -204,7 +209,7 @@ def classify_quality(
     The labelled texts are looked up in ``labelled_docs``, by default in ``docs``. At most ``max_labelled``
     of them, chosen by hash, are used. In round r, each view passes on up to r times ``per_round``
     pseudo-labels of at least ``confidence``, in the labelled class ratio, chosen anew from all other
-    documents. Only these bounded sets of fixed-size features reach the driver.
+    documents. Only these bounded sets of fixed-size features meet in one task, which fits the models.
 
     A null text is empty, and a null in the metadata is a category. Repeated rows get equal scores,
     a score equal to ``threshold`` is kept, and an empty table gives an empty result. With fewer than
@@ -213,14 +218,21 @@ def classify_quality(
     sample = F.broadcast(_sample_labels(labels, label, max_labelled))
     labelled = (docs if labelled_docs is None else labelled_docs).drop("label").join(sample, "doc_id")
     first_texts = top_per_key(_with_views(labelled, metadata, "label"), ["doc_id"], "text_hash, metadata", 1, "place")
-    examples = first_texts.toArrow().sort_by("doc_id").select([*VIEWS, "label"])
-    if np.bincount(examples["label"].to_numpy(), minlength=2).min() < 2:
+    examples, (total, good) = materialize_measured(
+        derive(first_texts, teacher="string(NULL)"), total="count(*)", good="count_if(label = 1)"
+    )
+    if min(good, total - good) < 2:
         logger.warning("too few labelled documents of one class; all documents are kept")
         unknown = dict.fromkeys(("content_score", "metadata_score", "score"), "double(NULL)")
         return pick(texts_of(docs), "doc_id", "text_hash", **unknown, kept="true")
 
     described = materialize(_with_views(docs, metadata))
-    models, both = _cotrain(examples, described.join(sample, "doc_id", "left_anti"), rounds, per_round, confidence)
+    unlabelled = described.join(sample, "doc_id", "left_anti")
+    models, both = _fit(examples)
+    for quota in range(per_round, per_round * rounds + 1, per_round):
+        per_class = (math.ceil(quota * count / total) for count in (good, total - good))
+        taught = _pseudo_labels(_with_log_odds(unlabelled, models), confidence, *per_class)
+        models, both = _fit(union_all([examples, taught]))
     odds = {f"{view}_score": f"{view}_odds" for view in VIEWS}
     weighed = (f"{literal(weight)} * {view}_odds" for view, weight in zip(VIEWS, both.weights.tolist()))
     odds["score"] = " + ".join([literal(both.bias), *weighed])

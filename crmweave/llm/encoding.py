@@ -32,7 +32,7 @@ from crmweave.llm.batches import (
     spans,
     values_of,
 )
-from crmweave.llm.byte_bpe import ID_BYTES, load_byte_bpe
+from crmweave.llm.byte_bpe import ID_BYTES, load_byte_bpe, supported_settings
 from crmweave.operators.frames import aggregate, pick
 from crmweave.operators.keyed import lookup
 from crmweave.sources.storage import PathLike, discard, materialize
@@ -93,7 +93,7 @@ def _encode_shared_chunks(texts: DataFrame, definition: Broadcast, chunk_bytes:
 
 def _broadcast_definition(frame: DataFrame, tokenizer_file: PathLike) -> Broadcast:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    load_byte_bpe(definition)
+    supported_settings(definition)
     return frame.sparkSession.sparkContext.broadcast(definition)
 
 
