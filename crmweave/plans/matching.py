@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import array_of, literal, quoted
 from crmweave.functions.text import email_key, folded, phone_key
 from crmweave.jobs import job
-from crmweave.operators.frames import aggregate, derive, pick, stack, union_all
+from crmweave.operators.frames import derive, pick, stack, union_all
 from crmweave.operators.identity import resolve_identities
+from crmweave.operators.keyed import salted_lookup
 from crmweave.operators.matching import (
     MODES,
     FieldPairs,
@@ -50,11 +51,12 @@ def _respelled_keys(tables: Tables) -> tuple[DataFrame, DataFrame]:
     Each lead is paired with the accounts' distinct spellings first, so that the pairs of a
     company that is always spelled alike are never made.
     """
-    leads, accounts = (derive(keys, company=folded("company")) for keys in _keys(tables, {}, _NORMALIZED_RULE))
-    spellings = aggregate(accounts, ["rule", "key", "company"], id="min(id)")
-    others = matching_pairs(leads, spellings).where("l.company <> r.company")
-    lead_keys = pick(others, id="l.id", rule="l.rule", key="array_append(r.key, r.company)")
-    return materialize(lead_keys), derive(accounts, key="array_append(key, company)")
+    leads, accounts = _keys(tables, {}, _NORMALIZED_RULE)
+    accounts = derive(accounts, spelling=folded("company"))
+    paired = salted_lookup(leads, pick(accounts, "key", "spelling").distinct(), ["key"], "id", "inner")
+    sides = (paired.where(f"spelling <> {folded('company')}"), accounts)
+    lead_keys, account_keys = (pick(side, "id", "rule", key="array_append(key, spelling)") for side in sides)
+    return materialize(lead_keys), account_keys
 
 
 @job
