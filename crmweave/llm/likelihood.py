@@ -55,7 +55,7 @@ def _expect_pieces(batches: Batches, model: UnigramModel) -> Iterator[Columns]:
 
 
 def _fit(words: DataFrame, ends: int, prior: UnigramModel, rounds: int, prior_weight: float) -> UnigramModel:
-    """Fit the pieces' chances by expectation maximization. The driver gets one number per piece and round."""
+    """Fit the pieces' chances by expectation maximization. Only one number per piece is collected."""
     model, training = prior, words.where("trained > 0 AND word <> ''")
     for _ in range(rounds):
         expected = map_tasks(training, partial(_expect_pieces, model=model), "node long, uses double")
