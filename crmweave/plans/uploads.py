@@ -249,7 +249,7 @@ def load_new_tables(
     )
 
     planned = notes.write("new_tables", _new_tables(described["new_columns"], tables.names()))
-    # Each schema needs a write of its own. The driver takes the schemas a few at a time.
+    # Each schema needs a write of its own. The schemas are fetched a few at a time.
     for some in batched(planned.where("status = 'created'").toLocalIterator(), _TABLES_AT_ONCE):
         concurrently(spark, *(partial(_write_new_table, out, chunks, new, as_of) for new in some))
     return described["new_columns"].drop("spark_type")
