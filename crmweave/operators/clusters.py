@@ -11,7 +11,7 @@ from crmweave.functions import names
 from crmweave.functions.sql import first_label
 from crmweave.functions.text import fully_folded, spaced, without_outer_white_space
 from crmweave.operators.frames import aggregate, derive, derive_once, pick
-from crmweave.operators.keyed import lookup, top_per_key, with_group_measures
+from crmweave.operators.keyed import join_salted, salts_of, top_per_key, with_group_measures
 from crmweave.sources.storage import materialize
 
 CLUSTER_COLUMNS = ("table_name", "tier", "cluster_key", "cluster_records", "cluster_names", "first_id")
@@ -22,13 +22,15 @@ MIN_SHARED_TOKENS = 2
 _FOLDS_DIFFER = "min(least_fold) <> max(greatest_fold)"
 
 
-def _spellings(records: DataFrame, spelling: list[str], key: str) -> DataFrame:
+def _spellings(records: DataFrame, spelling: str, key: str) -> DataFrame:
     """One row per table and distinct spelling whose key, its ``form``, is not empty. Only these are standardised."""
-    entries = aggregate(records, ["table_name", *spelling], records="count(*)", first_id="min(id)")
+    entries = aggregate(
+        records, ["table_name", spelling], records="count(*)", first_id="min(id)", record_salts=salts_of("id")
+    )
     return derive_once(entries, form=key).where("form <> ''")
 
 
-def _per_form(spellings: DataFrame, name: str) -> DataFrame:
+def _per_form(spellings: DataFrame, spelling: str, name: str) -> DataFrame:
     return aggregate(
         derive(spellings, fold=fully_folded(name)),
         ["form", "table_name"],
@@ -38,16 +40,17 @@ def _per_form(spellings: DataFrame, name: str) -> DataFrame:
         first_spelling=f"min({name})",
         least_fold="min(fold)",
         greatest_fold="max(fold)",
+        spelling_salts=salts_of(spelling),
     )
 
 
 def _with_written_tiers(forms: DataFrame) -> DataFrame:
     """Claim the forms whose spellings differ in legal words, then those that differ in word order."""
-    keys = ["canonical", "table_name"]
-    unclaimed = forms.where("least_fold = greatest_fold")
-    reordered = aggregate(unclaimed, keys, reordered=_FOLDS_DIFFER).where("reordered")
+    unclaimed_fold = "IF(least_fold = greatest_fold, least_fold, NULL)"
+    reordered = f"min({unclaimed_fold}) <> max({unclaimed_fold})"
+    marked = with_group_measures(forms, ["canonical", "table_name"], "form", "reordered", "left", reordered=reordered)
     tier = first_label(suffix_stripped="least_fold <> greatest_fold", canonical_reorder="reordered")
-    return derive(lookup(forms, reordered, keys), tier=tier)
+    return derive(marked, tier=tier)
 
 
 def _with_sound_tier(forms: DataFrame) -> DataFrame:
@@ -55,14 +58,21 @@ def _with_sound_tier(forms: DataFrame) -> DataFrame:
 
     Comparing with that one anchor keeps the work linear however large a block is.
     """
-    keys = ["phonetic", "table_name"]
-    blocks = aggregate(
-        forms.where("phonetic <> ''"), keys, anchor="min_by(form, first_spelling)", varied=_FOLDS_DIFFER
-    ).where("varied")
+    keys, block = ["phonetic", "table_name"], {"anchor": "min_by(form, first_spelling)", "varied": _FOLDS_DIFFER}
+    placed = with_group_measures(forms, keys, "form", "phonetic <> '' AND varied", "left", **block)
     own, anchor = "split(form, ' ')", "split(anchor, ' ')"
     shared = f"size(array_intersect({own}, {anchor}))"
     is_close = f"{shared} >= {MIN_SHARED_TOKENS} AND 2 * {shared} >= size(array_union({own}, {anchor}))"
-    return derive(lookup(forms, blocks, keys), tier=f"coalesce(tier, IF({is_close}, 'phonetic_match', NULL))")
+    return derive(placed, tier=f"coalesce(tier, IF({is_close}, 'phonetic_match', NULL))")
+
+
+def _members(records: DataFrame, spellings: DataFrame, clustered: DataFrame, spelling: str) -> DataFrame:
+    """Hand the cluster of each clustered form down to its spellings, and from those to their records."""
+    entries = spellings.drop("records", "first_id")
+    dictionary = join_salted(entries, clustered, ["form", "table_name"], spelling, "spelling_salts")
+    spelled = pick(records, "table_name", "id", spelling)
+    members = join_salted(spelled, dictionary, [spelling, "table_name"], "id", "record_salts")
+    return pick(members, *CLUSTER_COLUMNS, "id", "name")
 
 
 def company_clusters(records: DataFrame) -> DataFrame:
@@ -71,8 +81,8 @@ def company_clusters(records: DataFrame) -> DataFrame:
     ``suffix_stripped`` ignores legal forms and fillers, ``canonical_reorder`` also word order,
     and ``phonetic_match`` allows for differently spelled words. Nothing is transitive.
     """
-    spellings = _spellings(records, ["name"], names.stripped_company("name"))
-    forms = _per_form(spellings, "name")
+    spellings = _spellings(records, "name", names.stripped_company("name"))
+    forms = _per_form(spellings, "name", "name")
     forms = _with_written_tiers(materialize(derive(forms, canonical=names.order_free("split(form, ' ')"))))
     phonetic = f"IF(tier IS NULL AND contains(form, ' '), {names.phonetic_key('form')}, NULL)"
     claimed = _with_sound_tier(materialize(derive(forms, phonetic=phonetic))).where("tier IS NOT NULL")
@@ -81,10 +91,9 @@ def company_clusters(records: DataFrame) -> DataFrame:
 
     cluster = ["cluster_key", "tier", "table_name"]
     sizes = {"cluster_records": "sum(records)", "cluster_names": "sum(names)", "first_id": "min(lowest_id)"}
-    counted = pick(claimed, *cluster, "form", "records", "names", lowest_id="first_id")
+    counted = pick(claimed, *cluster, "form", "records", "names", "spelling_salts", lowest_id="first_id")
     clustered = with_group_measures(counted, cluster, "form", "cluster_names > 1", **sizes)
-    dictionary = lookup(pick(spellings, "table_name", "name", "form"), clustered, ["form", "table_name"], "inner")
-    return pick(lookup(records, dictionary, ["name", "table_name"], "inner"), *CLUSTER_COLUMNS, "id", "name")
+    return _members(records, spellings, clustered, "name")
 
 
 def person_clusters(records: DataFrame) -> DataFrame:
@@ -93,20 +102,19 @@ def person_clusters(records: DataFrame) -> DataFrame:
     records = derive(records, spelling="struct(first_name, last_name)")
     parts = ("spelling.first_name", "spelling.last_name")
     name = without_outer_white_space(spaced(*parts))
-    spellings = _spellings(records, ["spelling"], names.canonical_person(*parts))
+    spellings = _spellings(records, "spelling", names.canonical_person(*parts))
     clusters = pick(
-        _per_form(spellings, name).where("least_fold <> greatest_fold"),
+        _per_form(spellings, "spelling", name).where("least_fold <> greatest_fold"),
         "table_name",
+        "form",
         "first_id",
+        "spelling_salts",
         tier="'normalized_person'",
         cluster_key="form",
         cluster_records="records",
         cluster_names="names",
     )
-    named = pick(spellings, "table_name", "spelling", name=name, cluster_key="form")
-    dictionary = lookup(named, clusters, ["table_name", "cluster_key"], "inner")
-    members = lookup(pick(records, "table_name", "id", "spelling"), dictionary, ["table_name", "spelling"], "inner")
-    return pick(members, *CLUSTER_COLUMNS, "id", "name")
+    return _members(records, derive(spellings, name=name), clusters, "spelling")
 
 
 def largest_clusters(members: DataFrame, count: int, variants: int) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from crmweave.functions.sql import array_of, quoted, struct_of
 from crmweave.operators.frames import aggregate, pick
-from crmweave.operators.keyed import lookup, with_group_measures
+from crmweave.operators.keyed import salted_lookup, with_group_measures
 from crmweave.sources.storage import discard, materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to the lowest node that this end is linked to."""
     lowest = aggregate(edges, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
-    return pick(lookup(edges, lowest, ["low"]), "high", low="coalesce(lowest, low)")
+    return pick(salted_lookup(edges, lowest, ["low"], "high"), "high", low="coalesce(lowest, low)")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def resolve_identities(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     edges = linked.selectExpr("explode(leaders) AS high", "low").where("high <> low")
     roots = pick(connected_components(edges), low="high", root="low")
-    members = pick(lookup(linked, roots, ["low"]), "node", entity="coalesce(root, low)")
+    members = pick(salted_lookup(linked, roots, ["low"], "node"), "node", entity="coalesce(root, low)")
     sized = with_group_measures(members, ["entity"], "node", entity_size="count(*)")
     everyone = pick(records, "node").join(sized, "node", "left")
     return pick(everyone, "node", entity="coalesce(entity, node)", entity_size="coalesce(entity_size, 1)")

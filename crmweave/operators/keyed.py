@@ -14,7 +14,6 @@ ID_LANES = 16_384
 
 # A group notes its salts in the bits of one number.
 _SALTS = 64
-_SALTS_USED = "bit_or(shiftleft(1L, _salt))"
 
 _MAX_FILTER_VALUES = 1_000
 
@@ -43,13 +42,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return routed.join(_with_key_hash(table, keys), ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
-    return derive(rows, _salt=f"pmod(hash({quoted(salt_by)}), {_SALTS})")
+def _salt(salt_by: str) -> str:
+    return f"pmod(hash({quoted(salt_by)}), {_SALTS})"
 
 
-def _join_salted(salted: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    copies = derive(table, _salt=f"explode(sequence(0, {_SALTS - 1}))").where("getbit(_salts, _salt) = 1")
-    return lookup(salted, copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+def salts_of(salt_by: str) -> str:
+    """SQL for an aggregate that notes which salts a group's rows get from a column that varies among them."""
+    return f"bit_or(shiftleft(1L, {_salt(salt_by)}))"
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, salts: str, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` in a table whose column ``salts`` has the ``salts_of`` each key's rows.
+
+    A row of the table is copied once per salt in use, so a hot key is split and a rare one costs nothing more.
+    """
+    copies = derive(table, _salt=f"explode(sequence(0, {_SALTS - 1}))").where(f"getbit({quoted(salts)}, _salt) = 1")
+    return lookup(derive(rows, _salt=_salt(salt_by)), copies.drop(salts), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_measures(
@@ -60,8 +70,8 @@ def with_group_measures(
     A window would sort a hot key in one task. Instead rows are salted by a column that varies
     within a group, and a group's measures are copied once for each salt that its rows have.
     """
-    salted = _salted(rows, salt_by)
-    return _join_salted(salted, aggregate(salted, keys, **measures, _salts=_SALTS_USED).where(having), keys, how)
+    groups = aggregate(rows, keys, **measures, _salts=salts_of(salt_by)).where(having)
+    return join_salted(rows, groups, keys, salt_by, "_salts", how)
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left") -> DataFrame:
@@ -69,8 +79,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_b
 
     It suits narrow rows, whose hot partitions compress too well for adaptive execution to notice them.
     """
-    salted = _salted(rows, salt_by)
-    return _join_salted(salted, table.join(aggregate(salted, keys, _salts=_SALTS_USED), list(keys)), keys, how)
+    wanted = table.join(aggregate(rows, keys, _salts=salts_of(salt_by)), list(keys))
+    return join_salted(rows, wanted, keys, salt_by, "_salts", how)
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

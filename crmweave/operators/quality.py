@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from crmweave.functions.sql import array_of, literal, quoted, struct_of
 from crmweave.functions.text import folded, is_empty, is_valid_email
 from crmweave.operators.frames import aggregate, derive, pick, require_columns
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import salted_lookup
 
 # Sketches of 2^14 buckets count small sets almost exactly, and large ones to about 1%.
 SKETCH_BITS = 14
@@ -83,10 +83,10 @@ def issues(table: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 def broken_links(links: DataFrame, targets: DataFrame) -> DataFrame:
     """The links whose target is ``missing`` or only exists ``deleted``, with that ``problem``.
 
-    Both frames name a target by ``target_table`` and ``target_source_id``.
+    Both frames name a target by ``target_table`` and ``target_source_id``, and a link has its record's ``id``.
     """
     keys = ["target_table", "target_source_id"]
     is_set = "target_source_id <> ''"
     known = aggregate(targets.where(is_set), keys, is_live="bool_or(deleted_at IS NULL)")
-    broken = lookup(links.where(is_set), known, keys).where("is_live IS NOT TRUE")
+    broken = salted_lookup(links.where(is_set), known, keys, "id").where("is_live IS NOT TRUE")
     return derive(broken, problem="IF(is_live IS NULL, 'missing', 'deleted')").drop("is_live")

@@ -12,7 +12,7 @@ from crmweave.functions.sql import literal, quoted, struct_of
 from crmweave.functions.text import is_empty
 from crmweave.operators.duplicates import group_members
 from crmweave.operators.frames import aggregate, pick, union_all, update_where
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import salted_lookup
 
 _NEVER_COPIED = ("id", "source_id", "created_at", "deleted_at")
 
@@ -80,4 +80,4 @@ def redirects(table: DataFrame, plan: DataFrame) -> DataFrame:
     """Where links to a donor's ``source_id`` have to point after a merge; its lowest donor decides."""
     donors = plan.join(pick(table, donor_id="id", old_source_id="source_id"), "donor_id")
     first = aggregate(donors, ["old_source_id"], donor_id="min(donor_id)", keep_id="min_by(keep_id, donor_id)")
-    return lookup(first, pick(table, keep_id="id", new_source_id="source_id"), ["keep_id"], "inner")
+    return salted_lookup(first, pick(table, keep_id="id", new_source_id="source_id"), ["keep_id"], "donor_id", "inner")

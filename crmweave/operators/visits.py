@@ -7,7 +7,7 @@ from crmweave.functions.text import is_empty
 from crmweave.functions.times import utc_hour
 from crmweave.modules import Module
 from crmweave.operators.frames import aggregate, derive, pick
-from crmweave.operators.keyed import flag_matches, latest_per_key, lookup
+from crmweave.operators.keyed import latest_per_key, salted_lookup
 
 FEED_SCHEMA = (
     "delivery_id bigint, source_id string, parent_source_id string, parent_module string, se_module string, "
@@ -31,7 +31,8 @@ def parent_keys(parents: DataFrame) -> DataFrame:
 
 def deliveries_for(feed: DataFrame, parents: DataFrame) -> DataFrame:
     """The deliveries that name a visit and whose visitor is one of ``parents``."""
-    return lookup(feed.where("source_id <> ''"), parent_keys(parents), ["parent_source_id"], "left_semi")
+    named = feed.where("source_id <> ''")
+    return salted_lookup(named, parent_keys(parents), ["parent_source_id"], "delivery_id", "left_semi")
 
 
 def last_deliveries(deliveries: DataFrame, parent_module: Module) -> DataFrame:
@@ -50,8 +51,8 @@ def delivery_counts(feed: DataFrame, parents: DataFrame) -> DataFrame:
     """Distinct ``deliveries`` per visit that was delivered more than once, and per reason for being ``dropped``."""
     narrow = pick(feed, "delivery_id", "source_id", "parent_source_id")
     judged = derive(
-        flag_matches(narrow, parent_keys(parents), ["parent_source_id"], "known"),
-        dropped=first_label(missing_id=is_empty("source_id"), unknown_parent="NOT known"),
+        salted_lookup(narrow, derive(parent_keys(parents), known="true"), ["parent_source_id"], "delivery_id"),
+        dropped=first_label(missing_id=is_empty("source_id"), unknown_parent="known IS NULL"),
     )
     grouped = derive(judged, source_id="IF(dropped IS NULL, source_id, NULL)")
     counts = aggregate(grouped, ["source_id", "dropped"], deliveries="count(DISTINCT delivery_id)")

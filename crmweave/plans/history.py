@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import literal
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.operators.frames import derive, pick
-from crmweave.operators.keyed import lookup, top_per_key
+from crmweave.operators.keyed import lookup, salted_lookup, top_per_key
 from crmweave.sources.selections import Selection, selected_records
 from crmweave.sources.tables import Data, Tables
 
@@ -45,7 +45,7 @@ def recent_changes(spark: SparkSession, data: Data, *, hours: int = 24, as_of: d
     recent = _change_log(tables).where(f"detected_at > {literal(as_of - timedelta(hours=hours))}")
     statuses = pick(tables["sync_jobs"], sync_job_id="id", sync_job_status="status")
     shown = "change_id table_name record_id source_id change_type change_source detected_at processing_status"
-    return pick(lookup(recent, statuses, ["sync_job_id"]), *shown.split(), "sync_job_status")
+    return pick(salted_lookup(recent, statuses, ["sync_job_id"], "change_id"), *shown.split(), "sync_job_status")
 
 
 @job

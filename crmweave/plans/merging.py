@@ -10,7 +10,7 @@ from crmweave.functions.text import folded
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.operators import survivorship
 from crmweave.operators.frames import derive, pick, pick_present, require_columns, stack, update_where
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import salted_lookup
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
 
@@ -52,7 +52,7 @@ def merge_duplicates(
 
 def _redirected(table: DataFrame, column: str, redirects: DataFrame, as_of: datetime) -> DataFrame:
     """A table whose live rows point to keepers instead of donors; ``moved`` marks those that changed."""
-    joined = lookup(derive(table, old_source_id=column), redirects, ["old_source_id"])
+    joined = salted_lookup(derive(table, old_source_id=column), redirects, ["old_source_id"], "id")
     marked = derive(joined, moved="deleted_at IS NULL AND donor_id IS NOT NULL")
     return update_where(
         marked, "moved", **{column: "new_source_id"}, sync_status="'modified'", updated_at=literal(as_of)
