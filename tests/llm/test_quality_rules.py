@@ -65,5 +65,13 @@ def test_a_third_of_outliers_does_not_bend_the_fit(spark, monkeypatch, broadcast
     assert np.corrcoef(distances[:4_000], true_distances[:4_000])[0, 1] > 0.98
 
 
+def test_distances_do_not_depend_on_partitioning(spark):
+    points = np.random.default_rng(1).gamma(2, size=(20_000, 2))
+    rows = spark.createDataFrame(pa.table({"key": range(20_000), "a": points[:, 0], "b": points[:, 1]}))
+    fit = CovarianceFit({"a": 0.05, "b": 0.05})
+    first, second = (fit.distances(rows.repartition(parts), []).toArrow().sort_by("key") for parts in (2, 7))
+    np.testing.assert_allclose(first["distance"], second["distance"], rtol=1e-8)
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(frame_of(spark, [])).isEmpty()
