@@ -26,7 +26,7 @@ from crmweave.llm.documents import counted_keys, texts_of, without_rejected
 from crmweave.llm.shingles import are_similar, hashed_sets, parity_bitmap, signature, similarity_bounds
 from crmweave.operators.frames import aggregate, derive, pick, spread
 from crmweave.operators.identity import connected_components
-from crmweave.operators.keyed import lookup, with_group_measures
+from crmweave.operators.keyed import join_salted, salts_of, with_group_measures
 from crmweave.sources.storage import discard, materialize, materialize_measured
 
 # A task compares about this many sets of a leaf with as many others at once.
@@ -194,7 +194,7 @@ def near_duplicate_groups(
         derive_batches(texts_of(docs), lambda: sketch, "n_shingles long, digest binary, signature binary", ["text"])
     )
     linkable = sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL")
-    sets = materialize(aggregate(linkable, ["digest", "signature"], id="min(doc_id)"))
+    sets = materialize(aggregate(linkable, ["digest", "signature"], id="min(doc_id)", salts=salts_of("doc_id")))
 
     leaves = chosen_leaves(sets, threshold, recall, leaf_size)
     in_leaves = pick(texts_of(docs), "text", id="doc_id").join(counted_keys(pick(leaves, "id")), "id", "left_semi")
@@ -204,10 +204,10 @@ def near_duplicate_groups(
     stars = _components(first.unionByName(_confirmed_links(grids, texts, _possible_pairs, shingle_words, least)))
     discard(leaves, texts, first)
 
-    components = pick(_with_component(sets, stars), "digest", "component")
-    rows = pick(sketches, "doc_id", "text_hash", "n_shingles", id="doc_id", digest="nvl2(doc_id, digest, NULL)")
+    components = pick(_with_component(sets, stars), "digest", "component", "salts")
+    rows = pick(sketches, "doc_id", "text_hash", "n_shingles", digest="nvl2(doc_id, digest, NULL)")
     return pick(
-        lookup(rows, components, ["digest"]),
+        join_salted(rows, components, ["digest"], "doc_id", "salts", "left"),
         "doc_id",
         "text_hash",
         "n_shingles",

@@ -13,6 +13,7 @@ from crmweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 from crmweave.llm.queries import duplicate_components
 from crmweave.llm.shingles import hashed_sets, parity_bitmap, signature, similarity_bounds
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, frame_of, prose, words_of
+from tests.support.stages import shuffled_rows
 from tests.support.tables import sample_folder
 
 
@@ -77,6 +78,18 @@ def test_bitmaps_never_understate_a_similarity():
         assert bounds[one, other] == 0 or similarity > 0.75
 
 
+def test_copies_that_are_a_third_of_all_rows_make_no_large_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    docs = session.range(6_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'the same', md5(string(id))) AS text")
+    with shuffled_rows(session, tmp_path / "log") as stages:
+        groups = outcome(near_duplicate_groups(docs))
+    assert groups == {key: (1, key, True) if key % 3 else (1, 0, key == 0) for key in range(6_000)}
+    assert max(max(tasks) / sum(tasks) for tasks in stages.values() if sum(tasks) >= 4_000) <= 1 / 5
+
+
 def test_dropping_keeps_one_whole_row_per_group(spark):
     texts = [prose(0), edited(prose(0), 1, 1), prose(2), prose(2), prose(0), None, ""]
     docs = frame_of(spark, texts, ids=[5, 3, 8, 8, None, 1, 2])
