@@ -2,11 +2,12 @@
 
 Documents with equal shingle sets are collapsed first. The trees bring similar sets into common
 leaves, where all pairs are compared on small bitmaps that can only overstate a similarity. Pairs
-are confirmed on the full sets in two turns, so that a group of near copies costs about as many
+are confirmed on the full sets in turns, so that a group of near copies costs about as many
 confirmations as it has members:
 
-1. the most promising pairs that would connect each leaf;
-2. every remaining possible pair of a leaf whose two sets are not connected yet.
+1. the most promising pairs that would connect each leaf, or each of a crowded leaf's overlapping tiles;
+2. in crowded leaves, the most promising pairs that would connect what the tiles left apart;
+3. every remaining possible pair of a leaf whose two sets are not connected yet.
 
 The components are therefore those that confirming all pairs of all leaves would give.
 """
@@ -32,11 +33,14 @@ from crmweave.sources.storage import discard, materialize, materialize_measured
 # A task compares about this many sets of a leaf with as many others at once.
 TILE_SIZE = 1_024
 
+# One in this many sets of a crowded leaf is put into a second tile.
+_OVERLAP = 8
+
 # A task contracts about this many links before components are found across tasks.
 LINKS_PER_TASK = 250_000
 
-# Picks pairs of row numbers from a matrix of similarity bounds.
-Choice = Callable[[np.ndarray], Iterable[tuple[int, int]]]
+# Picks pairs of row numbers from a matrix of similarity bounds and each row's component.
+Choice = Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]]
 
 _LINKS = "high long, low long"
 
@@ -55,20 +59,21 @@ def _draw_bitmaps(batch: pa.RecordBatch, width: int) -> Columns:
     return {"n_shingles": [len(shingles) for shingles in sets], "bitmap": list(map(parity_bitmap, sets))}
 
 
-def _spanning_pairs(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """A maximum spanning forest, by Prim's algorithm."""
+def _spanning_pairs(bounds: np.ndarray, components: np.ndarray) -> Iterator[tuple[int, int]]:
+    """A maximum spanning forest over the components, by Prim's algorithm."""
     is_open = bounds.any(axis=1)
     best, partner = np.where(is_open, 0.0, -1.0), np.zeros(len(bounds), int)
     for _ in range(is_open.sum()):
         row = best.argmax()
-        if best[row] > 0:
+        if 0 < best[row] < np.inf:
             yield row, partner[row]
         is_open[row], best[row] = False, -1
-        improves = is_open & (bounds[row] > best)
-        best[improves], partner[improves] = bounds[row, improves], row
+        offers = np.where(components == components[row], np.inf, bounds[row])
+        improves = is_open & (offers > best)
+        best[improves], partner[improves] = offers[improves], row
 
 
-def _possible_pairs(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+def _possible_pairs(bounds: np.ndarray, components: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(*np.nonzero(np.triu(bounds)))
 
 
@@ -81,7 +86,7 @@ def _compare_tiles(batches: Batches, least: Fraction, choose: Choice) -> Iterato
             sizes, ids, components, is_probe, is_target, bitmaps = (column[span] for column in columns)
             meet = np.outer(is_probe, is_target)
             bounds = similarity_bounds(sizes, bitmaps, (meet | meet.T) & (components[:, None] != components), least)
-            pairs += [(ids[one], ids[other]) for one, other in choose(bounds)]
+            pairs += [(ids[one], ids[other]) for one, other in choose(bounds, components)]
             if len(pairs) >= LINKS_PER_TASK or span.stop == offsets[-1]:
                 yield {"high": list(map(max, pairs)), "low": list(map(min, pairs))}
                 pairs = []
@@ -117,11 +122,11 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return derive(joined, component="coalesce(component, id)")
 
 
-def _blocks(leaves: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each leaf into tiles whose sets meet only each other."""
-    sized = with_group_measures(leaves, ["leaf"], "id", size="count(*)")
-    tile = f"pmod(xxhash64(id, leaf), ceil(size / {tile_size:d}))"
-    return pick(sized, "leaf", "id", tile=tile, component="id", is_probe="true", is_target="true")
+def _blocks(leaves: DataFrame) -> DataFrame:
+    """Cut each leaf into its ``tiles``, whose sets meet only each other. They overlap, so a family stays whole."""
+    own, other = (f"pmod(xxhash64(id, leaf, {draw}), tiles)" for draw in range(2))
+    tile = f"explode(array_distinct(array({own}, IF(pmod(xxhash64(id), {_OVERLAP}) = 0, {other}, {own}))))"
+    return pick(leaves, "leaf", "id", tile=tile, component="id", is_probe="true", is_target="true")
 
 
 def _grids(members: DataFrame, tile_size: int) -> DataFrame:
@@ -151,6 +156,16 @@ def _grids(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add both ends' texts. One set may be paired with a whole family, so each end is salted by the other."""
+    joined = pairs
+    for end, other in (("high", "low"), ("low", "high")):
+        ends = aggregate(pairs, [end], salts=salts_of(other))
+        wanted = pick(texts, **{end: "id", f"{end}_text": "text"}).join(ends, end)
+        joined = join_salted(joined, wanted, [end], other, "salts")
+    return joined
+
+
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, choose: Choice, width: int, least: Fraction) -> DataFrame:
     """Compare the sets of each tile on their bitmaps, and confirm the chosen pairs on their texts."""
 
@@ -162,10 +177,24 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, choose: Choice, width:
     drawn = spread(tiles.join(texts.drop("text"), "id"), "leaf", "tile")
     member = "struct(n_shingles, id, component, is_probe, is_target, bitmap)"
     gathered = aggregate(drawn, ["leaf", "tile"], members=f"sort_array(collect_list({member}))")
-    pairs = map_tasks(pick(gathered, "members"), partial(_compare_tiles, least=least, choose=choose), _LINKS).distinct()
-    for end in ("high", "low"):
-        pairs = pairs.join(pick(texts, **{end: "id", f"{end}_text": "text"}), end)
-    return map_batches(pairs, confirm, _LINKS)
+    pairs = map_tasks(pick(gathered, "members"), partial(_compare_tiles, least=least, choose=choose), _LINKS)
+    return map_batches(_with_texts(materialize(pairs.distinct()), texts), confirm, _LINKS)
+
+
+def _connect(leaves: DataFrame, texts: DataFrame, tile_size: int, width: int, least: Fraction) -> DataFrame:
+    """A link from each ``high`` id to the lowest one that similar pairs within leaves connect it with."""
+    confirmed = partial(_confirmed_links, texts=texts, width=width, least=least)
+    sized, (is_crowded,) = materialize_measured(
+        with_group_measures(leaves, ["leaf"], "id", tiles=f"ceil(count(*) / {tile_size:d})"), crowded="any(tiles > 1)"
+    )
+    stars = _components(confirmed(_blocks(sized), choose=_spanning_pairs))
+    across_tiles = [(sized.where("tiles > 1"), _spanning_pairs)] if is_crowded else []
+    for members, choose in [*across_tiles, (sized, _possible_pairs)]:
+        grids = _grids(_with_component(members.drop("tiles"), stars), tile_size)
+        previous, stars = stars, _components(stars.unionByName(confirmed(grids, choose=choose)))
+        discard(previous)
+    discard(sized)
+    return stars
 
 
 def near_duplicate_groups(
@@ -199,10 +228,8 @@ def near_duplicate_groups(
     leaves = chosen_leaves(sets, threshold, recall, leaf_size)
     in_leaves = pick(texts_of(docs), "text", id="doc_id").join(counted_keys(pick(leaves, "id")), "id", "left_semi")
     texts = materialize(derive_batches(in_leaves.distinct(), lambda: draw, "n_shingles long, bitmap binary"))
-    first = _components(_confirmed_links(_blocks(leaves, tile_size), texts, _spanning_pairs, shingle_words, least))
-    grids = _grids(_with_component(leaves, first), tile_size)
-    stars = _components(first.unionByName(_confirmed_links(grids, texts, _possible_pairs, shingle_words, least)))
-    discard(leaves, texts, first)
+    stars = _connect(leaves, texts, tile_size, shingle_words, least)
+    discard(leaves, texts)
 
     components = pick(_with_component(sets, stars), "digest", "component", "salts")
     rows = pick(sketches, "doc_id", "text_hash", "n_shingles", digest="nvl2(doc_id, digest, NULL)")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crmweave.llm import near_duplicates
+from crmweave.llm.batches import map_batches
 from crmweave.llm.chosen_path import chosen_leaves, pair_recall, trees_needed
 from crmweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from crmweave.llm.queries import duplicate_components
@@ -41,6 +42,29 @@ def numbered(start, end, prefix="w"):
     return " ".join(f"{prefix}{number}" for number in range(start, end))
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """A session that neither broadcasts nor splits hot partitions by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
+@pytest.fixture
+def confirmations(monkeypatch):
+    """A list that gets the number of pairs that each task confirms on their texts."""
+    per_task = []
+
+    def counting(pairs, *arguments):
+        per_task.extend(Counter(pairs.selectExpr("spark_partition_id()").collect()).values())
+        return map_batches(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_batches", counting)
+    return per_task
+
+
 def test_sample_documents_equal_brute_force(spark):
     texts = pq.read_table(sample_folder("sf0.01") / "documents.parquet").sort_by("doc_id")["text"].to_pylist()
     assert outcome(duplicate_components(spark, sample_folder("sf0.01"))) == brute_force(texts, 2)
@@ -78,18 +102,29 @@ def test_bitmaps_never_understate_a_similarity():
         assert bounds[one, other] == 0 or similarity > 0.75
 
 
-def test_copies_that_are_a_third_of_all_rows_make_no_large_task(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    docs = session.range(6_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'the same', md5(string(id))) AS text")
-    with shuffled_rows(session, tmp_path / "log") as stages:
+def test_copies_that_are_a_third_of_all_rows_make_no_large_task(fixed_plans, tmp_path):
+    docs = fixed_plans.range(6_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'the same', md5(string(id))) AS text")
+    with shuffled_rows(fixed_plans, tmp_path / "log") as stages:
         groups = outcome(near_duplicate_groups(docs))
     assert groups == {key: (1, key, True) if key % 3 else (1, 0, key == 0) for key in range(6_000)}
     assert max(max(tasks) / sum(tasks) for tasks in stages.values() if sum(tasks) >= 4_000) <= 1 / 5
 
 
+def test_near_copies_with_equal_signatures_cost_few_confirmations(spark, confirmations):
+    page = numbered(0, 400)
+    texts = [page, *(f"{page} visitor{number}" for number in range(599))]
+    groups = outcome(near_duplicate_groups(frame_of(spark, texts), leaf_size=30, tile_size=50))
+    assert {component for _, component, _ in groups.values()} == {0}
+    assert sum(confirmations) < 3 * len(texts)
+
+
+def test_a_near_miss_of_a_whole_family_is_confirmed_by_many_tasks(fixed_plans, confirmations):
+    texts = [numbered(0, 324), *(f"{numbered(0, 404)} visitor{number}" for number in range(600))]
+    groups = outcome(near_duplicate_groups(frame_of(fixed_plans, texts)))
+    assert Counter(component for _, component, _ in groups.values()) == {0: 1, 1: 600}
+    assert max(confirmations) < len(texts) / 2
+
+
 def test_dropping_keeps_one_whole_row_per_group(spark):
     texts = [prose(0), edited(prose(0), 1, 1), prose(2), prose(2), prose(0), None, ""]
     docs = frame_of(spark, texts, ids=[5, 3, 8, 8, None, 1, 2])
