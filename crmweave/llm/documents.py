@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 from crmweave.functions.sql import literal
 from crmweave.llm.batches import values_of
 from crmweave.operators.frames import pick
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import salted_lookup
 from crmweave.sources.storage import materialize_measured
 
 TEXT = "coalesce(text, '')"
@@ -38,11 +38,11 @@ def uniform(*seeds: str) -> str:
     return f"(shiftrightunsigned(xxhash64({', '.join(seeds)}), 11) / {literal(2.0**53)})"
 
 
-def lookup_counted(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
-    """Join rows to a table of known size: by broadcast if it is small, else so that hot keys are split."""
+def lookup_counted(rows: DataFrame, table: DataFrame, key: str, table_rows: int, salt_by: str) -> DataFrame:
+    """Join rows to a table of known size: by broadcast if it is small, else salted by a column of the rows."""
     if table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key)
-    return lookup(rows, table, [key], "inner")
+    return salted_lookup(rows, table, [key], salt_by, "inner")
 
 
 def counted_keys(keys: DataFrame) -> DataFrame:

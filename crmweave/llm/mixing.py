@@ -97,7 +97,7 @@ def mix_sources(
     added = _ANNOTATIONS if annotate else ()
     rows = pick(docs.drop(*added), row="struct(*)", source_key=_SOURCE_KEY, identity=f"xxhash64(doc_id, {TEXT_HASH})")
     drawn = derive(rows, draw=uniform(f"{seed:d}L", "identity"))
-    joined = lookup_counted(drawn, tables, "source_key", extent.standard_rows)
+    joined = lookup_counted(drawn, tables, "source_key", extent.standard_rows, "identity")
     copies = _replicate(derive(joined, copies="fewest + size(filter(cdf, below -> below <= draw))"), extent.most)
     keyed = derive(copies, shuffle_key=uniform(f"{seed:d}L", "identity", "copy"))
     # The keys are uniform, so equal ranges of them are equal partitions without a sampling pass.

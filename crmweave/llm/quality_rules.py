@@ -98,5 +98,5 @@ def apply_quality_rules(
         **_MEASURES,
     )
     limit = chi_square_quantile(1 - false_alarm_rate, len(fit.floors))
-    measured = fit.distances(statistics, groups, "NOT base_failed").drop(*_MEASURES)
+    measured = fit.distances(statistics, groups, "NOT base_failed", "xxhash64(doc_id, text_hash)").drop(*_MEASURES)
     return derive(measured, kept=f"NOT base_failed AND distance <= {literal(limit)}")

@@ -141,7 +141,7 @@ class CovarianceFit:
         models, (count,) = materialize_measured(self._starts(points), models="count(*)")
         for _ in range(self.max_steps):
             previous = models
-            step = self._concentrate(self._with_distance(lookup_counted(points, previous, "scope", count)))
+            step = self._concentrate(self._with_distance(lookup_counted(points, previous, "scope", count, "identity")))
             models, (change,) = materialize_measured(step, change="coalesce(max(previous - log_det), 0)")
             discard(previous)
             if change < self.tolerance:
@@ -151,21 +151,25 @@ class CovarianceFit:
         best = aggregate(models, ["scope"], model="min_by(struct(* EXCEPT (scope)), struct(log_det, start))")
         return materialize(best.selectExpr("scope", "model.*")), count
 
-    def distances(self, rows: DataFrame, groups: Sequence[str], fit_on: str = "true") -> DataFrame:
+    def distances(
+        self, rows: DataFrame, groups: Sequence[str], fit_on: str = "true", identity: str = "xxhash64(*)"
+    ) -> DataFrame:
         """Add each row's squared robust ``distance`` from its group.
 
         ``groups`` go from wide to narrow. Only the rows that meet ``fit_on`` are fitted and measured,
-        and none of their measures may be null; the others get a null distance.
+        and none of their measures may be null; the others get a null distance. ``identity`` is a SQL
+        expression that varies among a group's rows, by which a large group is split over tasks.
         """
         scopes = [_scope(groups[:depth]) for depth in range(len(groups) + 1)]
         axes = {f"x{i}": f"CAST({quoted(name)} AS double)" for i, name in enumerate(self.floors)}
-        points = pick(rows.where(fit_on), row="struct(*)", scopes=array_of(scopes), **axes)
-        models, count = self._fit(pick(points, *axes, scope="explode(scopes)"))
+        points = pick(rows.where(fit_on), row="struct(*)", identity=identity, scopes=array_of(scopes), **axes)
+        models, count = self._fit(pick(points, "identity", *axes, scope="explode(scopes)"))
 
         placed = derive(points, scope="scopes[0]")
         sizes = pick(models, "size", narrower="scope")
         for depth in range(1, len(scopes)):
-            sized = lookup_counted(derive(placed, narrower=f"scopes[{depth}]"), sizes, "narrower", count)
+            sized = lookup_counted(derive(placed, narrower=f"scopes[{depth}]"), sizes, "narrower", count, "identity")
             placed = derive(sized, scope=f"IF(size >= {self.min_rows:d}, narrower, scope)").drop("narrower", "size")
-        measured = self._with_distance(lookup_counted(placed, models, "scope", count)).selectExpr("row.*", "distance")
+        modelled = lookup_counted(placed, models, "scope", count, "identity")
+        measured = self._with_distance(modelled).selectExpr("row.*", "distance")
         return measured.unionByName(rows.where(f"({fit_on}) IS NOT TRUE"), allowMissingColumns=True)
