@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from crmweave.functions.sql import array_of, literal, quoted, struct_of
 from crmweave.functions.trigrams import trigrams
 from crmweave.operators.frames import aggregate, derive_once, pick, union_all
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import salted_lookup
 from crmweave.operators.similarity import similar_pairs
 from crmweave.session import concurrently
 from crmweave.sources.storage import materialize
@@ -51,5 +51,5 @@ def match_gaps(
         ["own_form", "column_name"],
         offer="min_by(struct(similarity, first.*), IF(first IS NULL, NULL, struct(-similarity, first.id)))",
     )
-    matched = lookup(cells, best.withColumnRenamed("own_form", "form"), _GAP, "inner")
+    matched = salted_lookup(cells, best.withColumnRenamed("own_form", "form"), _GAP, "id", "inner")
     return pick(matched, "id", "column_name", offer="IF(is_filled, NULL, offer)")

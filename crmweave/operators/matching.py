@@ -8,7 +8,7 @@ from crmweave.functions.names import COMPANY_COLUMNS, stripped_company
 from crmweave.functions.sql import array_of, literal, quoted, struct_of
 from crmweave.functions.text import folded
 from crmweave.operators.frames import aggregate, derive, require_columns
-from crmweave.operators.keyed import lookup
+from crmweave.operators.keyed import salted_lookup
 from crmweave.operators.pairing import TILE_ROWS, join_blocks
 
 MODES = ("exact", "normalized")
@@ -64,4 +64,5 @@ def matching_pairs(left: DataFrame, right: DataFrame, tile_rows: int = TILE_ROWS
 
 def match_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """The left rows that have ``matches`` on the right, with their number and lowest ``match_id``."""
-    return lookup(left, aggregate(right, _MATCH, matches="count(*)", match_id="min(id)"), _MATCH, "inner")
+    counts = aggregate(right, _MATCH, matches="count(*)", match_id="min(id)")
+    return salted_lookup(left, counts, _MATCH, "id", "inner")
