@@ -1,8 +1,8 @@
 """Which stored people an outside row may be: all that share something distinctive with it.
 
-Stored rows with equal values are one *profile*. A combination of values is distinctive if few
-profiles have it. A placeholder or a very common name is not, so it counts only together with a
-further field that is equal or spelled alike. Pairs therefore grow with the rows, not their square.
+Stored rows with equal values are one *profile*. A value that a large share of the profiles have is
+taken for a placeholder, and counts only together with a further field that is equal or spelled
+alike. Two agreements always count, however many profiles have them; their pairs are made in tiles.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from crmweave.functions.sql import all_of, array_of, listed, literal, struct_of
 from crmweave.functions.text import email_key, phone_key
 from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.keyed import lookup, with_group_measures
+from crmweave.operators.pairing import TILE_ROWS, join_blocks
 from crmweave.operators.similarity import similar_pairs
 from crmweave.sources.storage import materialize
 
@@ -24,10 +25,14 @@ FIELDS = ("email", "phone", "name", "company")
 SPELLED_FIELDS = ("name", "company")
 SIMILAR_ABOVE = 0.5
 
-# Candidates agree on one of these combinations: of whole fields, or of a field and half the name.
+# In a small table every value has a large share, so a placeholder must also be over this many times
+# as frequent as the median value.
+_PLACEHOLDER_RATIO = 25
+
+# Candidates agree on one of these combinations: of one or two whole fields, or of a field and half the name.
 _NAME_PARTS = ("first_name", "last_name")
 _BLOCKED_ON = (
-    *(fields for size in range(1, len(FIELDS) + 1) for fields in combinations(FIELDS, size)),
+    *(fields for size in (1, 2) for fields in combinations(FIELDS, size)),
     *((field, part) for field in FIELDS if field != "name" for part in _NAME_PARTS),
 )
 
@@ -73,23 +78,30 @@ def _blocks(people: DataFrame) -> DataFrame:
 class Blocks:
     """The combinations of values of outside rows and of profiles, each with the number of its profiles, ``holders``.
 
-    One that has more than ``max_holders`` cannot make any of them likely, and is not distinctive.
+    A single value with more holders than ``placeholder_above`` is a placeholder.
     """
 
     outside: DataFrame
     stored: DataFrame
-    max_holders: int
+    placeholder_above: int
 
     @classmethod
-    def of(cls, outside: DataFrame, profiles: DataFrame, max_holders: int) -> "Blocks":
+    def of(cls, outside: DataFrame, profiles: DataFrame, placeholder_share: float) -> "Blocks":
         """Work out the combinations. Those that no profile has are left out."""
         stored = materialize(with_group_measures(_blocks(profiles), ["block"], "id", holders="count(*)"))
+        values = pick(stored.where("size(fields) = 1"), "block", "holders").distinct()
+        (median,) = pick(values, median="coalesce(percentile(holders, 0.5), 1)").first()
+        placeholder_above = int(max(placeholder_share * profiles.count(), _PLACEHOLDER_RATIO * median))
         sizes = pick(stored, "block", "holders").distinct()
-        return cls(materialize(lookup(_blocks(outside), sizes, ["block"], "inner")), stored, max_holders)
+        return cls(materialize(lookup(_blocks(outside), sizes, ["block"], "inner")), stored, placeholder_above)
+
+    @property
+    def _is_placeholder(self) -> str:
+        return f"(size(fields) = 1 AND holders > {self.placeholder_above:d})"
 
     def _spelled_alike(self) -> tuple[DataFrame, DataFrame]:
-        """Blocks in which an outside row meets the profiles with its common value and a similar ``spelled`` one."""
-        is_common = f"holders > {self.max_holders:d} AND spelled IS NOT NULL"
+        """Blocks in which an outside row meets the profiles with its placeholder and a similar ``spelled`` value."""
+        is_common = f"{self._is_placeholder} AND spelled IS NOT NULL"
         sides = (self.outside, self.stored)
         outside, stored = (pick(side.where(is_common), "id", "block", "spelled") for side in sides)
         spellings = union_all([outside, stored]).drop("id").distinct()
@@ -97,18 +109,25 @@ class Blocks:
             "a.block", "stack(2, a.spelled, b.spelled, b.spelled, a.spelled) AS (spelled, other)"
         )
         seeking = pick(lookup(outside, alike, ["block", "spelled"], "inner"), "id", block="xxhash64(block, other)")
-        sought = pick(stored, "id", block="xxhash64(block, spelled)")
-        return seeking, with_group_measures(sought, ["block"], "id", holders="count(*)")
-
-    def candidates(self) -> DataFrame:
-        """Each pair of an outside ``id`` and a profile's ``match_id`` that share a distinctive combination."""
-        seeking, sought = self._spelled_alike()
-        distinctive = union_all([self.stored, sought]).where(f"holders <= {self.max_holders:d}")
-        holders = aggregate(distinctive, ["block"], match_ids="collect_list(id)")
-        met = lookup(union_all([self.outside, seeking]), holders, ["block"], "inner")
-        return pick(met, "id", match_id="explode(match_ids)").distinct()
-
-    def ambiguous(self) -> DataFrame:
-        """The outside rows that share only common values: their narrowest ``fields``, and its ``holders``."""
-        narrowest = aggregate(self.outside, ["id"], narrowest="min(struct(holders, fields))")
-        return narrowest.selectExpr("id", "narrowest.*").where(f"holders > {self.max_holders:d}")
+        return materialize(seeking), pick(stored, "id", block="xxhash64(block, spelled)")
+
+    def candidates(self, tile_rows: int = TILE_ROWS) -> DataFrame:
+        """Each pair of an outside ``id`` and a profile's ``match_id`` that share more than a single placeholder."""
+        seeking, sought = (
+            union_all([pick(side.where(f"NOT {self._is_placeholder}"), "id", "block"), alike])
+            for side, alike in zip((self.outside, self.stored), self._spelled_alike())
+        )
+        return pick(join_blocks(seeking, sought, "true", tile_rows), id="l.id", match_id="r.id").distinct()
+
+    def ambiguous(self, candidates: DataFrame) -> DataFrame:
+        """The outside rows with a placeholder but no candidate: their narrowest ``fields``, and its ``holders``."""
+        placeholders = self.outside.where(self._is_placeholder)
+        narrowest = aggregate(placeholders, ["id"], narrowest="min(struct(holders, fields))")
+        return narrowest.selectExpr("id", "narrowest.*").join(pick(candidates, "id").distinct(), "id", "left_anti")
+
+    def placeholder_holders(self) -> DataFrame:
+        """A row for each outside ``id`` and each ``profile_id`` that has a ``placeholder`` in a ``field``."""
+        return union_all(
+            pick(side.where(self._is_placeholder), placeholder="block", field="fields[0]", **{name: "id"})
+            for name, side in (("id", self.outside), ("profile_id", self.stored))
+        )

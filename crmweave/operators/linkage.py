@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from crmweave.functions.sql import array_of, case, literal, struct_of
+from crmweave.functions.sql import any_of, array_of, case, literal, struct_of
 from crmweave.functions.trigrams import overlap_share, trigrams
 from crmweave.operators.candidates import FIELDS, SIMILAR_ABOVE, SPELLED_FIELDS, Blocks
 from crmweave.operators.frames import aggregate, derive, pick
@@ -59,7 +59,12 @@ def compare_candidates(outside: DataFrame, profiles: DataFrame, blocks: Blocks)
     relative to the field's median, so it stays the same when the table and all its values multiply.
     """
     stored = _with_holders(profiles, blocks.stored)
-    medians = {field: f"coalesce(percentile_approx(nullif(holders.{field}, 0), 0.5), 1)" for field in FIELDS}
+    # A placeholder on most of the profiles must not pass for the typical value.
+    ordinary = f"BETWEEN 1 AND {blocks.placeholder_above:d}"
+    medians = {
+        field: f"coalesce(percentile_approx(holders.{field}, 0.5) FILTER (WHERE holders.{field} {ordinary}), 1)"
+        for field in FIELDS
+    }
     typical = pick(stored, **medians).first()
     own = pick(_with_holders(outside, blocks.outside), "id", own="struct(*)")
     pairs = lookup(blocks.candidates().join(own, "id"), pick(stored, match_id="id", other="struct(*)"), ["match_id"])
@@ -105,8 +110,15 @@ def fit_linkage_model(compared: DataFrame) -> LinkageModel:
 
     Spark counts the pairs per pattern of levels. There are at most 6^4 patterns however many
     pairs there are, and the iterations need nothing but those counts.
+
+    A pair that agrees only on common values counts by their rarity. Such pairs can be so many that
+    they would otherwise fill one class, and leave colleagues in the other with the true matches.
     """
-    patterns = aggregate(compared, FIELDS, pairs="count(*)").orderBy(*FIELDS).collect()
+    is_telling = any_of(f"{field} IN ({LEVELS.index('similar')}, {LEVELS.index('equal')})" for field in FIELDS)
+    rarity = " * ".join(f"IF({field} = {LEVELS.index('common')}, {field}_rarity, 1)" for field in FIELDS)
+    # Decimals have the same sum in any order.
+    weight = f"CAST(IF({is_telling}, 1, {rarity}) AS decimal(20, 12))"
+    patterns = aggregate(compared, FIELDS, pairs=f"bigint(ceil(sum({weight})))").orderBy(*FIELDS).collect()
     counted = np.array(patterns, dtype=np.int64).reshape(-1, len(FIELDS) + 1)
     shown, pairs = np.eye(len(LEVELS))[counted[:, :-1]], counted[:, -1]
     nothing = np.zeros(shown.shape[1:])

@@ -41,14 +41,21 @@ def lead_conversion_scores(
 
 @job
 def learned_match_confidence(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, apply_from: float = 0.95, max_holders: int = 25
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    apply_from: float = 0.95,
+    placeholder_share: float = 0.01,
 ) -> DataFrame:
     """Rate each candidate match between a prospect and a lead, so that only unsure ones need review.
 
     Leads with equal values are rated once, as the lowest ``lead_id`` of ``equal_leads``; the written
     table ``lead_profiles`` lists them all. Every such profile that shares a value with a prospect
-    is a candidate, but a value that over ``max_holders`` profiles have needs further agreement.
-    Prospects that share nothing rarer are written to ``ambiguous_prospects``.
+    is a candidate. Only a placeholder needs a second agreement: a value that is far more frequent than
+    most, and that over ``placeholder_share`` of the profiles have. With one, any number of profiles
+    are rated. Prospects that share nothing but a placeholder with any lead are written to
+    ``ambiguous_prospects``, and ``placeholder_holders`` lists each placeholder's prospects and profiles.
 
     The model learns from the candidates themselves what agreement on email, phone, name and
     company is worth, and is written as ``match_model.json``. A prospect's best candidate gets the
@@ -62,15 +69,16 @@ def learned_match_confidence(
         lambda: out.write("lead_profiles", with_profiles(comparable_people(tables.live("leads"), "email", "company"))),
     )
     profiles = leads.where("id = profile_id")
-    blocks = Blocks.of(prospects, profiles, max_holders)
+    blocks = Blocks.of(prospects, profiles, placeholder_share)
     compared, _ = concurrently(
         spark,
         lambda: linkage.compare_candidates(prospects, profiles, blocks),
-        lambda: out.write("ambiguous_prospects", blocks.ambiguous()),
+        lambda: out.write("placeholder_holders", blocks.placeholder_holders().withColumnRenamed("id", "prospect_id")),
     )
+    out.write("ambiguous_prospects", blocks.ambiguous(compared))
     model = linkage.fit_linkage_model(compared)
     out.folder.write_text("match_model.json", json.dumps(asdict(model), indent=2))
-    # A prospect's candidates come from distinctive values only, so this window stays small.
+    # A prospect meets each profile at most once, so this window splits a crowded block's pairs by prospect.
     best_first = "OVER (PARTITION BY id ORDER BY confidence DESC, match_id)"
     ranked = derive(
         derive(compared, confidence=model.confidence()),

@@ -1,11 +1,12 @@
 """The learned scores, measured on rows that the models have not been told about."""
 
+from itertools import product
 from operator import itemgetter
 from random import Random
 
 import pytest
 
-from crmweave.operators.candidates import comparable_people
+from crmweave.operators.candidates import Blocks, comparable_people
 from crmweave.plans.learning import lead_conversion_scores, learned_match_confidence
 from tests.brute_force.fields import groups
 from tests.support.tables import NOW, by, read_table, rows_of, sample_folder, write_tables
@@ -129,3 +130,43 @@ def test_a_placeholder_needs_a_second_agreement_and_makes_few_pairs(spark, tmp_p
     assert len(rows) < 1_100 and sum(row["prospect_id"] == row["lead_id"] for row in rows) == 1_000
     ambiguous = by(read_table(tmp_path / "out", "ambiguous_prospects"), "id")
     assert ambiguous[-1] == {"id": -1, "holders": 2_000, "fields": ["phone"]}
+    holders = read_table(tmp_path / "out", "placeholder_holders")
+    [shared] = (row["placeholder"] for row in holders if row["prospect_id"] == -1)
+    assert {row["profile_id"] for row in holders if row["placeholder"] == shared} == {None, *range(2_000)}
+
+
+@pytest.mark.parametrize("count", [26, 300])
+def test_a_second_agreement_is_rated_however_many_leads_have_it(spark, tmp_path, count):
+    # These people are made up for the test.
+    name, email = {"first_name": "Jonathan", "last_name": "Richardson"}, "jon@a.example"
+    leads = [name | {"id": number, "email": email, "phone": f"555 1{number:05}"} for number in range(count)]
+    prospect = name | {"id": 1, "contact_email": email, "phone": "555 999999"}
+    misspelled = prospect | {"id": 2, "first_name": "Jonathanh", "last_name": "Richardsons"}
+    data = write_tables(tmp_path / "data", leads=leads, prospects=[prospect, misspelled])
+    rows = rows_of(learned_match_confidence(spark, data, output=tmp_path / "out"))
+    assert sorted((row["prospect_id"], row["lead_id"]) for row in rows) == list(product([1, 2], range(count)))
+    assert all(row["decision"] == "review" and 0 < row["confidence"] <= 1 for row in rows)
+    assert not read_table(tmp_path / "out", "ambiguous_prospects")
+
+
+def test_a_block_of_several_tiles_gives_each_pair_once(spark):
+    # These people are made up for the test.
+    values = ["'Ann' AS first_name", "'Ross' AS last_name", "'ann@a.example' AS email", "'' AS company"]
+    people = comparable_people(spark.range(40).selectExpr("id", "'555 01' || id AS phone", *values), "email", "company")
+    pairs = Blocks.of(people, people, 0.01).candidates(tile_rows=16).collect()
+    assert sorted(map(tuple, pairs)) == list(product(range(40), repeat=2))
+
+
+def test_a_crowd_with_two_placeholders_is_rated_and_does_not_bend_the_model(spark, tmp_path):
+    draw, blank = Random(0), {"email": "none@unknown.example", "phone": "000 000 0000"}
+    people = [person | blank if person["id"] % 3 == 0 else person for person in made_up_people(draw, 1500)]
+    renamed = {"company": "company_name", "email": "contact_email"}
+    listed = [
+        {renamed.get(name, name): value for name, value in as_recorded(draw, person).items()} for person in people[500:]
+    ]
+    write_tables(tmp_path, leads=[as_recorded(draw, person) for person in people[:1000]], prospects=listed)
+
+    candidates = learned_match_confidence(spark, tmp_path)
+    assert candidates.count() > 200**2
+    applied = [row["prospect_id"] == row["lead_id"] for row in rows_of(candidates.where("decision = 'apply'"))]
+    assert sum(applied) >= 0.99 * len(applied) and sum(applied) >= 0.9 * 500
