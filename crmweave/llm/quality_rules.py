@@ -14,18 +14,23 @@ _SYMBOL = literal("[#*$%&|<>]")
 # Anything in a word but a lower-case letter, a letter of a script without case, or an accent.
 _UNUSUAL = literal(r"[^a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}]")
 
+# One repeated line is a third of a text of three lines, and says little. Shares of repeats are therefore
+# taken as if a text had this many more lines and words, so that short texts need no wide floor for all.
+_EXTRA_LINES = 5
+_EXTRA_WORDS = 100
+
 # The statistics that are modelled. Logarithms tame the ratios that have no upper bound.
 _MEASURES = {
     "word_length": "ln(try_divide(word_chars, n_words))",
     "symbols": "log1p(try_divide(n_symbols, n_words))",
     "unusual_chars": "try_divide(n_unusual_chars, word_chars)",
-    "dup_lines": "try_divide(n_dup_lines, n_lines)",
-    "repeat_words": "try_divide(n_repeat_words, n_words)",
+    "dup_lines": f"n_dup_lines / (n_lines + {_EXTRA_LINES})",
+    "repeat_words": f"n_repeat_words / (n_words + {_EXTRA_WORDS})",
 }
 
 # For each of them, a variation that is harmless however alike the documents of a source are.
 DEFAULT_FIT = CovarianceFit(
-    {"word_length": 0.06, "symbols": 0.03, "unusual_chars": 0.05, "dup_lines": 0.1, "repeat_words": 0.1}
+    {"word_length": 0.06, "symbols": 0.03, "unusual_chars": 0.05, "dup_lines": 0.05, "repeat_words": 0.04}
 )
 
 

@@ -41,6 +41,18 @@ def test_documents_are_judged_against_their_own_source(spark):
     assert [rows[key]["kept"] for key in range(len(cases))] == kept
 
 
+def test_much_repetition_is_rejected_but_one_repeat_in_a_short_text_is_not(spark):
+    # These texts are made up for the test, with repeats put in on purpose.
+    refrain, passage, line = prose(200, 10), prose(201, 80), prose(202, 10)
+    repeated_lines = "\n".join(f"{prose(seed, 30).replace('\n', ' ')}\n{refrain}" for seed in range(300, 305))
+    repeated_words = " ".join([passage, prose(203, 240), passage]).replace("\n", " ")
+    short = "\n".join([line, prose(204, 50).replace("\n", " "), line])
+    rows = by_id(apply_quality_rules(frame_of(spark, [repeated_lines, repeated_words, short, *map(prose, range(150))])))
+    assert [rows[0][name] for name in ("n_dup_lines", "n_lines", "n_repeat_words", "n_words")] == [4, 10, 52, 200]
+    assert not any(row["base_failed"] for row in rows.values())
+    assert {key for key, row in rows.items() if not row["kept"]} == {0, 1}
+
+
 def test_verdicts_apply_to_rows_with_null_and_repeated_ids(spark):
     texts = [*map(prose, range(50)), prose(7), junk(0), prose(60), junk(1)]
     docs = frame_of(spark, texts, ids=[*range(50), 7, 8, None, None], langs=[None] * len(texts))
