@@ -7,7 +7,7 @@ surest about. In the end a third, small model weighs their calibrated odds.
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmweave.functions.sql import array_of, literal, quoted
-from crmweave.llm.batches import Batches, Columns, bytes_of, derive_batches, map_tasks
+from crmweave.llm.batches import Batches, Columns, Derivation, bytes_of, derive_batches, map_tasks, offsets_of
 from crmweave.llm.documents import TEXT, Words, texts_of, uniform
 from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.keyed import top_per_key
@@ -40,8 +40,10 @@ PAGE_METADATA = (
     f"floor(50 * octet_length(replace({TEXT}, ' ')) / {_BYTES})",
 )
 
-# Words, bytes and categories are each counted in this many buckets.
-_BUCKETS = 256
+# Only the features that a document has are kept, each in 32 bits: its bucket, and a value from 0 to 1.
+_VALUE_BITS = 10
+_ONE = (1 << _VALUE_BITS) - 1
+_BUCKETS = 1 << (32 - _VALUE_BITS)
 
 # The ridge penalty of each view. Categories are sparse and so need more.
 _PENALTIES = {"content": 0.03, "metadata": 3.0}
@@ -50,30 +52,36 @@ _PENALTIES = {"content": 0.03, "metadata": 3.0}
 _CALIBRATION_STEP = 4
 
 
-def _shares(rows: np.ndarray, buckets: np.ndarray, texts: int) -> np.ndarray:
-    """For each text, the square root of each bucket's share."""
-    counts = np.bincount(rows * _BUCKETS + buckets, minlength=texts * _BUCKETS).reshape(texts, _BUCKETS)
-    return np.sqrt(counts / counts.sum(axis=1, keepdims=True).clip(min=1))
+def _packed(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray | float, texts: int) -> pa.Array:
+    """The features of each text as one binary value."""
+    features = buckets.astype(np.uint32) << _VALUE_BITS | np.rint(_ONE * values).astype(np.uint32)
+    offsets = features.itemsize * offsets_of(np.bincount(rows, minlength=texts))
+    buffers = map(pa.py_buffer, (offsets, features[np.argsort(rows, kind="stable")]))
+    return pa.Array.from_buffers(pa.large_binary(), texts, [None, *buffers]).cast(pa.binary())
 
 
 def _describe(batch: pa.RecordBatch) -> Columns:
-    """Both views of each document, as one byte per feature."""
+    """Both views of each document. Bytes and whole-text measures have their own buckets, and words hash to the rest."""
     texts, words, (data, offsets) = len(batch), Words.of(batch["text"]), bytes_of(batch["text"])
-    lengths = words.lengths.clip(min=1)
+    lengths, sizes = words.lengths.clip(min=1), np.diff(offsets)
     is_echo = (np.diff(words.codes) == 0) & (np.diff(words.rows) == 0)
-    content = np.column_stack(
+    byte_counts = np.bincount(np.repeat(np.arange(texts) * 256, sizes) + data, minlength=texts * 256)
+    rows, codes, counts = words.bags()
+    plain = np.column_stack(
         [
-            _shares(np.repeat(np.arange(texts), np.diff(offsets)), data, texts),
-            _shares(words.rows, words.hashes().astype(np.uint8), texts),
-            np.bincount(words.bags()[0], minlength=texts) / lengths,
+            np.sqrt(byte_counts.reshape(texts, 256) / sizes.clip(min=1)[:, None]),
+            np.bincount(rows, minlength=texts) / lengths,
             np.bincount(words.rows[1:][is_echo], minlength=texts) / lengths,
             np.tanh(np.log(lengths) / 10),
         ]
     )
+    buckets = np.empty(len(words.vocabulary), np.int64)
+    buckets[words.codes] = plain.shape[1] + words.hashes() % (_BUCKETS - plain.shape[1])
+    hashed = (rows, buckets[codes], np.sqrt(counts / lengths[rows]))
+    content = map(np.concatenate, zip((*plain.nonzero(), plain[plain != 0]), hashed))
     categories = batch["categories"]
-    metadata = _shares(pc.list_parent_indices(categories).to_numpy(), categories.flatten().to_numpy(), texts) > 0
-    features = zip(VIEWS, (content, metadata))
-    return {view: [row.tobytes() for row in np.rint(255.0 * values).astype(np.uint8)] for view, values in features}
+    metadata = (pc.list_parent_indices(categories).to_numpy(), categories.flatten().to_numpy(), 1.0)
+    return {view: _packed(*features, texts) for view, features in zip(VIEWS, (content, metadata))}
 
 
 def _with_views(docs: DataFrame, metadata: Sequence[str], *carried: str) -> DataFrame:
@@ -82,8 +90,51 @@ def _with_views(docs: DataFrame, metadata: Sequence[str], *carried: str) -> Data
     return derive_batches(texts, lambda: _describe, "content binary, metadata binary", ["text", "categories"])
 
 
-def _matrix(features: pa.Array) -> np.ndarray:
-    return bytes_of(features)[0].reshape(len(features), -1) / np.float32(255)
+@dataclass(frozen=True)
+class _Sparse:
+    """A matrix as the row, column and value of each cell that is not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, packed: pa.Array) -> "_Sparse":
+        """A row per document and a column per bucket."""
+        data, offsets = bytes_of(packed)
+        features = data.view(np.uint32)
+        rows = np.repeat(np.arange(len(packed)), np.diff(offsets) // features.itemsize)
+        return cls(rows, features >> _VALUE_BITS, (features & _ONE) / _ONE, (len(packed), _BUCKETS))
+
+    def narrowed(self) -> tuple[np.ndarray, "_Sparse"]:
+        """The numbers of the columns in use, and the matrix of those alone."""
+        is_used = np.zeros(self.shape[1], bool)
+        is_used[self.columns] = True
+        used, places = np.flatnonzero(is_used), np.cumsum(is_used) - 1
+        return used, _Sparse(self.rows, places[self.columns], self.values, (self.shape[0], len(used)))
+
+    def transpose(self) -> "_Sparse":
+        """The matrix with rows and columns swapped."""
+        return _Sparse(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        products = vector.take(self.columns)
+        products *= self.values
+        return np.bincount(self.rows, products, self.shape[0])
+
+
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system by conjugate gradients, until a tenth of the residual is left."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    error = first_error = np.sum(target**2)
+    while error > first_error / 100:
+        image = multiply(direction)
+        length = error / np.sum(direction * image)
+        solution, residual = solution + length * direction, residual - length * image
+        before, error = error, np.sum(residual**2)
+        direction = residual + error / before * direction
+    return solution
 
 
 @dataclass(frozen=True)
@@ -94,28 +145,32 @@ class _Logistic:
     bias: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, targets: np.ndarray, penalty: float) -> "_Logistic":
+    def fit(cls, features: np.ndarray | _Sparse, targets: np.ndarray, penalty: float) -> "_Logistic":
         """Minimize the log loss with a ridge penalty, by Newton steps that are halved until they help."""
-        rows = np.column_stack([features, np.ones(len(features), features.dtype)])
         ridge = np.append(np.full(features.shape[1], penalty), 1e-3)
-        weights = np.zeros(rows.shape[1], rows.dtype)
+        weights = np.zeros_like(ridge)
+
+        def per_row(weights: np.ndarray) -> np.ndarray:
+            return features @ weights[:-1] + weights[-1]
+
+        def per_weight(errors: np.ndarray) -> np.ndarray:
+            return np.append(features.transpose() @ errors, errors.sum())
 
         def loss(weights: np.ndarray) -> float:
-            odds = (rows @ weights).astype(float)
-            return np.sum(np.logaddexp(0, odds) - targets * odds) + ridge @ weights**2 / 2
+            odds = per_row(weights)
+            return np.sum(np.logaddexp(0, odds) - targets * odds) + np.sum(ridge * weights**2) / 2
 
         while True:
-            chances = (1 + np.tanh(rows @ weights / 2)) / 2
-            scaled = rows * np.sqrt(chances * (1 - chances))[:, None]
-            slope = (chances - targets).astype(rows.dtype) @ rows + ridge * weights
-            step, before = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), slope).astype(rows.dtype), loss(weights)
-            while loss(weights - step) > before:
+            chances = (1 + np.tanh(per_row(weights) / 2)) / 2
+            slope, curvature = per_weight(chances - targets) + ridge * weights, chances * (1 - chances)
+            step, before = _solve(lambda way: per_weight(curvature * per_row(way)) + ridge * way, slope), loss(weights)
+            while (after := loss(weights - step)) > before:
                 step /= 2
             weights -= step
-            if before - loss(weights) < 1e-3:
-                return cls(weights[:-1].astype(float), float(weights[-1]))
+            if before - after < 1e-4:
+                return cls(weights[:-1], float(weights[-1]))
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
+    def log_odds(self, features: np.ndarray | _Sparse) -> np.ndarray:
         """The log odds that each row is good."""
         return features @ self.weights + self.bias
 
@@ -130,22 +185,41 @@ class _Logistic:
         return cls.fit(odds, np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2)), penalty=1.0)
 
 
-def _log_odds(models: Mapping[str, _Logistic], examples: pa.Table) -> np.ndarray:
-    return np.column_stack([model.log_odds(_matrix(examples[view].combine_chunks())) for view, model in models.items()])
+@dataclass(frozen=True)
+class _ViewModel:
+    """A view's model as it travels: with the weights of only the ``buckets`` that it was fitted on."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+    bias: float
+
+    def expanded(self) -> _Logistic:
+        """The model with a weight for every bucket."""
+        weights = np.zeros(_BUCKETS)
+        weights[self.buckets] = self.weights
+        return _Logistic(weights, self.bias)
+
+
+def _log_odds(models: Mapping[str, _ViewModel], examples: pa.Table) -> np.ndarray:
+    features = {view: _Sparse.of(examples[view].combine_chunks()) for view in models}
+    return np.column_stack([model.expanded().log_odds(features[view]) for view, model in models.items()])
 
 
-def _fit_view(view: str, training: pa.Table, calibration: pa.Table) -> _Logistic:
+def _fit_view(view: str, training: pa.Table, calibration: pa.Table) -> _ViewModel:
     """One view's calibrated model."""
-    raw = _Logistic.fit(_matrix(training[view].combine_chunks()), training["label"].to_numpy(), _PENALTIES[view])
-    platt = _Logistic.calibration(_log_odds({view: raw}, calibration), calibration["label"].to_numpy())
-    return _Logistic(raw.weights * platt.weights[0], raw.bias * platt.weights[0] + platt.bias)
+    buckets, features = _Sparse.of(training[view].combine_chunks()).narrowed()
+    raw = _Logistic.fit(features, training["label"].to_numpy(), _PENALTIES[view])
+    odds = _log_odds({view: _ViewModel(buckets, raw.weights, raw.bias)}, calibration)
+    platt = _Logistic.calibration(odds, calibration["label"].to_numpy())
+    return _ViewModel(buckets, raw.weights * platt.weights[0], raw.bias * platt.weights[0] + platt.bias)
 
 
-def _with_log_odds(described: DataFrame, models: Mapping[str, _Logistic], consumed: Sequence[str] = ()) -> DataFrame:
-    def score(batch: pa.RecordBatch) -> Columns:
-        return {f"{view}_odds": model.log_odds(_matrix(batch[view])) for view, model in models.items()}
+def _with_log_odds(described: DataFrame, models: Mapping[str, _ViewModel], consumed: Sequence[str] = ()) -> DataFrame:
+    def start_task() -> Derivation:
+        expanded = {view: model.expanded() for view, model in models.items()}
+        return lambda batch: {f"{view}_odds": expanded[view].log_odds(_Sparse.of(batch[view])) for view in expanded}
 
-    return derive_batches(described, lambda: score, "content_odds double, metadata_odds double", consumed)
+    return derive_batches(described, start_task, "content_odds double, metadata_odds double", consumed)
 
 
 def _sample_labels(labels: DataFrame, label: str, bound: int) -> DataFrame:
@@ -160,6 +234,8 @@ def _pseudo_labels(scored: DataFrame, confidence: float, good: int, bad: int) ->
     """For each view as ``teacher``, the ``good`` and ``bad`` documents that it is surest of."""
     opinions = array_of(f"struct('{view}' AS teacher, {view}_odds AS odds)" for view in VIEWS)
     sure = scored.selectExpr("*", f"inline({opinions})").where(f"1 / (1 + exp(-abs(odds))) >= {literal(confidence)}")
+    # A view does not learn from its own pseudo-labels, so its features need not be sorted with them.
+    sure = derive(sure, **{view: f"IF(teacher = '{view}', X'', {view})" for view in VIEWS})
     order = "abs(odds) DESC, doc_id, text_hash"
     ranked = top_per_key(derive(sure, label="int(odds > 0)"), ["teacher", "label"], order, max(good, bad), "place")
     return ranked.where(f"place <= IF(label = 1, {good}, {bad})")
@@ -176,19 +252,23 @@ def _fit_in_task(batches: Batches) -> Iterator[Columns]:
     models = {view: _fit_view(view, pa.concat_tables([training, lessons[view]]), calibration) for view in VIEWS}
     both = _Logistic.calibration(_log_odds(models, calibration), calibration["label"].to_numpy())
     for name, model in (models | {"both": both}).items():
-        taught = len(lessons.get(name, ()))
-        yield {"name": [name], "weights": [model.weights], "bias": [model.bias], "lessons": [taught]}
+        taught, buckets = (len(lessons[name]), model.buckets) if name in VIEWS else (0, [])
+        row = {"name": name, "buckets": buckets, "weights": model.weights, "bias": model.bias, "lessons": taught}
+        yield {column: [value] for column, value in row.items()}
 
 
-def _fit(examples: DataFrame) -> tuple[dict[str, _Logistic], _Logistic]:
+def _fit(examples: DataFrame) -> tuple[dict[str, _ViewModel], _Logistic]:
     """The calibrated model of each view, and the one that combines their log odds, from a bounded set of examples."""
     in_one_task = pick(examples, "doc_id", "text_hash", *VIEWS, "label", "teacher").repartition(1)
-    fitted = map_tasks(in_one_task, _fit_in_task, "name string, weights array<double>, bias double, lessons long")
-    rows = {row.name: row for row in fitted.collect()}
+    schema = "name string, buckets array<long>, weights array<double>, bias double, lessons long"
+    rows = {row.name: row for row in map_tasks(in_one_task, _fit_in_task, schema).collect()}
     for view in VIEWS:
         logger.info("the %s view learns from %d pseudo-labels", view, rows[view].lessons)
-    models = {name: _Logistic(np.array(row.weights), row.bias) for name, row in rows.items()}
-    return {view: models[view] for view in VIEWS}, models["both"]
+    both = rows.pop("both")
+    models = {
+        view: _ViewModel(np.array(row.buckets, np.int32), np.array(row.weights), row.bias) for view, row in rows.items()
+    }
+    return models, _Logistic(np.array(both.weights), both.bias)
 
 
 def classify_quality(
@@ -209,7 +289,8 @@ def classify_quality(
     The labelled texts are looked up in ``labelled_docs``, by default in ``docs``. At most ``max_labelled``
     of them, chosen by hash, are used. In round r, each view passes on up to r times ``per_round``
     pseudo-labels of at least ``confidence``, in the labelled class ratio, chosen anew from all other
-    documents. Only these bounded sets of fixed-size features meet in one task, which fits the models.
+    documents. Only the features of these bounded sets meet in one task, which fits the models. Features
+    are sparse: every distinct word and category is hashed to one of about four million buckets per view.
 
     A null text is empty, and a null in the metadata is a category. Repeated rows get equal scores,
     a score equal to ``threshold`` is kept, and an empty table gives an empty result. With fewer than

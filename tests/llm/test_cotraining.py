@@ -1,4 +1,7 @@
 import logging
+from itertools import permutations
+
+from xxhash import xxh3_64_intdigest
 
 from crmweave.llm.cotraining import classify_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, frame_of, junk, prose
@@ -21,6 +24,22 @@ def test_held_out_sample_documents_are_classified_and_calibrated(spark, caplog):
     assert [view for view, count in lessons if count] == ["content", "metadata"] * 3
 
 
+def test_one_particular_word_tells_bad_documents_from_good_ones(spark):
+    # Two words made up for the test, with the same letters and the same low byte of their hash.
+    spellings = map("".join, permutations("abcdefg"))
+    bad, good, *_ = (word for word in spellings if xxh3_64_intdigest(word.encode()) % 256 == 0)
+    docs = frame_of(spark, [f"{prose(seed, 50)} {good if seed % 2 else bad}" for seed in range(800)])
+    rows = by_id(classify_quality(docs, labels_of(spark, [(seed, seed % 2) for seed in range(600)]), rounds=1))
+    assert sum(rows[seed]["kept"] == seed % 2 for seed in range(600, 800)) >= 198
+
+
+def test_thousands_of_sources_are_told_apart(spark):
+    ids = range(16_000)
+    docs = frame_of(spark, ["the same text"] * len(ids), sources=[f"site{key // 8}" for key in ids])
+    rows = by_id(classify_quality(docs, labels_of(spark, [(key, key // 8 % 2) for key in ids if key % 8]), rounds=0))
+    assert sum((rows[key]["metadata_score"] > 0.5) == key // 8 % 2 for key in ids[::8]) >= 1_990
+
+
 def test_odd_rows_and_odd_labels(spark):
     texts = [junk(seed) if seed % 4 == 0 else prose(seed) for seed in range(160)]
     labels = [(seed, int(seed % 4 > 0)) for seed in range(100)] + [(1, 1), (2, 0), (3, None), (None, 1), (9_999, 0)]
