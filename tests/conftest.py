@@ -41,6 +41,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """A session of its own that keeps 16 tasks per shuffle however small the data is, and broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data(request, tmp_path_factory) -> Path:
     """Each of the data folders that results are checked on."""
