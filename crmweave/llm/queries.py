@@ -9,10 +9,13 @@ from crmweave.jobs import DEFAULT_AS_OF
 from crmweave.llm.chat import expand_examples
 from crmweave.llm.cotraining import classify_quality
 from crmweave.llm.encoding import decode_documents, encode_documents
+from crmweave.llm.fingerprints import Fingerprinter
 from crmweave.llm.lattice import UnigramModel
 from crmweave.llm.likelihood import score_documents
+from crmweave.llm.manifest import build_manifest
 from crmweave.llm.mixing import mix_sources
 from crmweave.llm.near_duplicates import near_duplicate_groups
+from crmweave.llm.prefix_trie import build_trie, with_end_digests
 from crmweave.llm.quality_rules import apply_quality_rules
 from crmweave.llm.search import build_index, search
 from crmweave.llm.token_counts import count_tokens
@@ -96,6 +99,21 @@ def quality_verdicts(spark: SparkSession, data: Data) -> DataFrame:
     return pick(apply_quality_rules(documents(spark, data)), "doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def document_proofs(spark: SparkSession, data: Data) -> DataFrame:
+    """Every document's leaf in a Merkle tree over the corpus, with the proof that leads from it to the root."""
+    return build_manifest(Tables(spark, data)["documents"]).proofs()
+
+
+def conversation_trie(spark: SparkSession, data: Data) -> DataFrame:
+    """Every distinct prefix of the conversations, with how many share it and what caching it would save."""
+    return with_end_digests(build_trie(Tables(spark, data)["conversations"]))
+
+
+def document_fingerprints(spark: SparkSession, data: Data) -> DataFrame:
+    """Every document's fingerprint of 128 bytes, from which its likeness to any other can be estimated."""
+    return Fingerprinter().add_to(pick(documents(spark, data), "doc_id", "text"))
+
+
 CORPUS_JOBS = (
     quality_verdicts,
     quality_scores,
@@ -107,4 +125,7 @@ CORPUS_JOBS = (
     similar_documents,
     chat_examples,
     archived_pages,
+    document_proofs,
+    conversation_trie,
+    document_fingerprints,
 )

@@ -17,7 +17,10 @@ def corpus(tmp_path_factory):
     pq.write_table(table_of(texts), folder / "documents.parquet")
     labelled = range(0, 42, 2)
     pq.write_table(pa.table({"doc_id": labelled, "quality": [key < 30 for key in labelled]}), folder / "labels.parquet")
-    return write_tables(folder, pages=[{"page_id": key, "html": text} for key, text in enumerate(texts)])
+    # The conversations are made up of the same texts.
+    turns = [{"conv_id": key // 3, "turn": key % 3, "role": "user", "text": texts[key % 7]} for key in range(60)]
+    pages = [{"page_id": key, "html": text} for key, text in enumerate(texts)]
+    return write_tables(folder, pages=pages, conversations=turns)
 
 
 @pytest.mark.parametrize(
@@ -30,6 +33,9 @@ def corpus(tmp_path_factory):
         queries.document_likelihoods,
         queries.document_token_counts,
         queries.quality_scores,
+        queries.document_proofs,
+        queries.conversation_trie,
+        queries.document_fingerprints,
     ],
 )
 def test_results_are_the_same_if_every_python_task_is_lost_once(spark, corpus, tmp_path, monkeypatch, job):
