@@ -10,10 +10,24 @@ from crmweave.functions.json_values import with_members
 from crmweave.functions.sql import all_of, listed, literal, quoted
 from crmweave.operators.frames import aggregate, derive, pick, union_all, update_where
 from crmweave.operators.keyed import latest_per_key, lookup, with_new_ids
+from crmweave.sources.buckets import IS_UNLINKED, linked_buckets
 
 REMOTE_KEY = ["source_id"]
 
 
+def _matched(stored: DataFrame, packed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows, each with its ``new`` version if it has one, and the incoming rows of unknown keys."""
+    matched = lookup(pick(stored, "source_id"), pick(packed, "source_id"), REMOTE_KEY, "left_semi")
+    return lookup(stored, packed, REMOTE_KEY), packed.join(matched.distinct(), REMOTE_KEY, "left_anti")
+
+
+def _matched_in_buckets(stored: DataFrame, packed: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The same, by bringing the incoming rows to the stored buckets."""
+    known = linked_buckets(stored, buckets).join(packed, REMOTE_KEY, "left")
+    unknown = packed.join(linked_buckets(pick(stored, "source_id"), buckets), REMOTE_KEY, "left_anti")
+    return union_all([known, stored.where(IS_UNLINKED)]), unknown
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,
@@ -22,6 +36,7 @@ def upsert(
     accept: str = "true",
     values: Mapping[str, str] | None = None,
     taken_ids: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge remote rows, one per ``source_id``, into a mirror table, and set each row's ``sync_outcome``.
 
@@ -32,18 +47,19 @@ def upsert(
     It is a left join plus an anti join on the keys rather than a full outer join, so a small
     batch is broadcast and the stored table is never shuffled. ``stored`` may be only the rows
     that have the incoming keys, if ``taken_ids`` holds the highest ``id`` of the whole table.
+    A table that is stored in ``buckets`` is not shuffled for a large batch either, and the result
+    is laid out in the same buckets.
     """
     if values is None:
         values = {name: f"new.{quoted(name)}" for name in incoming.columns if name in stored.columns}
     # Stating the filter that only one of the joins implies lets both share the shuffles before it.
     packed = pick(incoming.where("source_id IS NOT NULL"), "source_id", new=f"struct({listed(incoming.columns)})")
-    known = derive(
-        lookup(stored, packed, REMOTE_KEY), sync_outcome=f"IF(new IS NOT NULL AND ({accept}), 'updated', 'kept')"
-    )
-    matched = lookup(pick(stored, "source_id"), pick(packed, "source_id"), REMOTE_KEY, "left_semi")
-    unknown = packed.join(matched.distinct(), REMOTE_KEY, "left_anti")
+    paired, unknown = _matched_in_buckets(stored, packed, buckets) if buckets else _matched(stored, packed)
+    known = derive(paired, sync_outcome=f"IF(new IS NOT NULL AND ({accept}), 'updated', 'kept')")
     now = literal(as_of)
     numbered = with_new_ids(unknown, stored if taken_ids is None else taken_ids, REMOTE_KEY)
+    if buckets:
+        numbered = linked_buckets(numbered, buckets)
     added = derive(numbered, sync_outcome="'inserted'", created_at=now, sync_version="1")
     stamps = {"sync_status": "'synced'", "last_sync_at": now, "updated_at": now}
     merged = update_where(union_all([known, added]), "sync_outcome <> 'kept'", **{**values, **stamps})
@@ -57,6 +73,7 @@ def upsert_partial(
     order: Sequence[str],
     as_of: datetime,
     accept: str = "true",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Like ``upsert`` for any number of rows per key that each carry only some ``columns``.
 
@@ -78,7 +95,7 @@ def upsert_partial(
     values = {name: f"IF(new.{quoted(name)} IS NULL, {quoted(name)}, new.{quoted(name)}.value)" for name in columns}
     values["custom_fields"] = with_members("custom_fields", "new.extra")
     incoming = aggregate(rows, REMOTE_KEY, **latest).join(extra, REMOTE_KEY, "left")
-    return upsert(stored, incoming, as_of, accept=accept, values=values)
+    return upsert(stored, incoming, as_of, accept=accept, values=values, buckets=buckets)
 
 
 def _on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from crmweave.functions.sql import literal
-from crmweave.operators.frames import pick
+from crmweave.operators.frames import derive, literal_table, pick
 from crmweave.operators.keyed import with_new_ids
 from crmweave.operators.marks import RUN_STATUS
 from crmweave.sources.tables import Output, Tables
@@ -13,24 +13,36 @@ from crmweave.sources.tables import Output, Tables
 _DIRECTIONS = {"push": "push", "full_sync": "bidirectional", "upload": None}
 
 
-def log_run(tables: Tables, out: Output, job_type: str, counts: DataFrame, as_of: datetime) -> None:
-    """Add a finished run, given per ``table_name`` how many records ``succeeded`` and ``failed``.
+def _append(out: Output, job_type: str, entries: DataFrame, as_of: datetime) -> None:
+    """The run starts at ``as_of`` and lasts as long as it really took. A restart keeps an entry once written."""
+    described = derive(
+        entries,
+        job_type=literal(job_type),
+        direction=f"CAST({literal(_DIRECTIONS.get(job_type, 'pull'))} AS string)",
+        created_at=literal(as_of),
+        started_at=literal(as_of),
+        completed_at=literal(as_of + out.elapsed()),
+    )
+    out.append("sync_jobs", described)
+
 
-    All its times are ``as_of``, so that a restart writes the same entry.
-    """
+def log_run(tables: Tables, out: Output, job_type: str, counts: DataFrame, as_of: datetime) -> None:
+    """Add a finished run, given per ``table_name`` how many records ``succeeded`` and ``failed``."""
     handled = "succeeded + failed"
     entries = pick(
         with_new_ids(counts.where("table_name <> 'total'"), tables.get("sync_jobs"), ["table_name"]),
         "id",
         "table_name",
-        job_type=literal(job_type),
-        direction=f"CAST({literal(_DIRECTIONS.get(job_type, 'pull'))} AS string)",
         status=RUN_STATUS,
         total_records=handled,
         processed_records=handled,
         failed_records="failed",
-        created_at=literal(as_of),
-        started_at=literal(as_of),
-        completed_at=literal(as_of),
     )
-    out.append("sync_jobs", entries)
+    _append(out, job_type, entries, as_of)
+
+
+def log_failure(tables: Tables, out: Output, job_type: str, table: str, error: Exception, as_of: datetime) -> None:
+    """Add a run that broke off, with the first line of its error."""
+    message = f"{type(error).__name__}: {error}".splitlines()[0]
+    failed = literal_table(out.spark, [(table, "failed", message)], "table_name string, status string, error_message string")
+    _append(out, job_type, with_new_ids(failed, tables.get("sync_jobs"), ["table_name", "status"]), as_of)

@@ -34,9 +34,14 @@ def release(folder: Folder) -> None:
     folder.write_text(_RELEASED, "")
 
 
+def is_released(folder: Folder) -> bool:
+    """Whether a run has finished writing an output folder."""
+    return _RELEASED in folder
+
+
 def require_released(folder: Folder) -> None:
     """Refuse a missing folder, or that of a stopped run; jobs would silently read older tables instead."""
     if "." not in folder:
         raise FileNotFoundError(f"{folder.path} does not exist")
-    if _MANIFEST in folder and _RELEASED not in folder:
+    if _MANIFEST in folder and not is_released(folder):
         raise RuntimeError(f"{folder.path} holds an unfinished run; run the job in its {_MANIFEST} again")

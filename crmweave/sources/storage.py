@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -86,12 +87,27 @@ class Folder:
         self.publish(name, write)
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\{}\[\],*?]", r"\\\g<0>", path)
+
+
+def as_pattern(uri: str) -> str:
+    """What makes a reader load exactly the file that Spark reports under a URI."""
+    return _escaped(unquote(uri))
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there still is a file that Spark has reported under a URI."""
+    parent, _, name = unquote(uri).rpartition("/")
+    return name in Folder(spark, parent)
+
+
 def pattern_for(paths: Sequence[str]) -> str:
     """One glob pattern that matches exactly some qualified paths of one file system."""
     roots, tails = zip(*(re.fullmatch(r"(\w+:(?://[^/]*)?/)(.*)", path).groups() for path in paths))
     if len(set(roots)) > 1:
         raise ValueError(f"{', '.join(paths)} are not on one file system")
-    return roots[0] + "{" + ",".join(re.sub(r"[\\{}\[\],*?]", r"\\\g<0>", tail) for tail in tails) + "}"
+    return roots[0] + "{" + ",".join(map(_escaped, tails)) + "}"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -8,11 +8,15 @@ entry spare a job from rewriting a large table for a few rows:
 - ``<table>.appended.parquet`` adds rows to a log of the folders before it;
 - ``<table>.changed.parquet`` adds or replaces rows by ``id``, or by ``source_id`` where there is no ``id``;
 - ``<table>.upserts`` is a table that a stream keeps.
+
+A table has the columns of all its entries and files. A job that is made of other jobs keeps their
+output folders under ``phases``, and the finished ones count as data folders just before its own.
 """
 
 import os
+import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
 
@@ -23,7 +27,10 @@ from crmweave.modules import MODULES
 from crmweave.operators.frames import union_all
 from crmweave.operators.upsert import overlay
 from crmweave.session import accept_repeated_json_keys, concurrently
-from crmweave.sources.runs import require_released
+from crmweave.sources.buckets import bucket_count, lay_out, read_buckets, write_buckets
+from crmweave.sources.meters import Meter
+from crmweave.sources.runs import is_released, require_released
+from crmweave.sources.schemas import read_evolving
 from crmweave.sources.storage import Folder, PathLike, pattern_for
 from crmweave.sources.versions import read_version
 
@@ -33,14 +40,18 @@ STREAMED = ".upserts"
 _WHOLE = ".parquet"
 _APPENDED = ".appended.parquet"
 _CHANGED = ".changed.parquet"
+_PHASES = "phases"
 
 # Pulls note on each mirror row what they did to it, and streams also which record it came from.
 # That describes the run and not the table, so later jobs do not see it.
-_RUN_NOTES = ("sync_outcome", "fetched_at", "page_id", "pos")
+RUN_NOTES = ("sync_outcome", "fetched_at", "page_id", "pos")
 
 # Set this to true in the session to make jobs write only the mirror rows that they change.
 CHANGES_ONLY = "spark.crmweave.writeChangesOnly"
 
+# Set this to a number to make every job write whole mirror tables in so many buckets.
+MIRROR_BUCKETS = "spark.crmweave.mirrorBuckets"
+
 
 def data_folders(data: Data) -> list[str]:
     """One data folder or several, as a list of paths."""
@@ -52,23 +63,38 @@ def live(table: DataFrame) -> DataFrame:
     return table.where("deleted_at IS NULL") if "deleted_at" in table.columns else table
 
 
+def _with_phases(spark: SparkSession, folder: Folder) -> list[Folder]:
+    require_released(folder)
+    if _PHASES not in folder:
+        return [folder]
+    phases = (Folder(spark, folder / f"{_PHASES}/{name}") for name in Folder(spark, folder / _PHASES).names())
+    return [*filter(is_released, phases), folder]
+
+
 class Tables:
     """The tables of one or more data folders, by name."""
 
     def __init__(self, spark: SparkSession, data: Data):
         accept_repeated_json_keys(spark)
         self.spark = spark
-        self._folders = [Folder(spark, path) for path in data_folders(data)]
+        self._folders = [part for path in data_folders(data) for part in _with_phases(spark, Folder(spark, path))]
         self._frames: dict[str, DataFrame | None] = {}
-        for folder in self._folders:
-            require_released(folder)
+        self._buckets: dict[str, int] = {}
+
+    def _read(self, folder: Folder, name: str, kind: str) -> DataFrame:
+        path = folder / (name + kind)
+        if kind == STREAMED:
+            return read_version(self.spark, path)
+        if kind == _WHOLE and (buckets := bucket_count(folder, name + kind)):
+            self._buckets[name] = buckets
+            return read_buckets(self.spark, path, buckets)
+        return read_evolving(self.spark, path)
 
     def _parts(self, name: str) -> Iterator[tuple[str, DataFrame]]:
         """A table's entries back to its last whole state, newest first, each with its kind."""
         for folder, kind in product(reversed(self._folders), (_APPENDED, _CHANGED, _WHOLE, STREAMED)):
             if name + kind in folder:
-                path = folder / (name + kind)
-                yield kind, read_version(self.spark, path) if kind == STREAMED else self.spark.read.parquet(path)
+                yield kind, self._read(folder, name, kind)
                 if kind in (_WHOLE, STREAMED):
                     return
 
@@ -79,7 +105,7 @@ class Tables:
         kinds, layers = zip(*parts)
         key = "id" if "id" in layers[-1].columns else "source_id"
         table = overlay(layers, [key]) if _CHANGED in kinds else union_all(layers)
-        return table.drop(*_RUN_NOTES) if _RUN_NOTES[0] in table.columns else table
+        return table.drop(*RUN_NOTES) if RUN_NOTES[0] in table.columns else table
 
     def _missing(self, name: str) -> LookupError:
         return LookupError(f"no table {name!r} in {', '.join(f.path for f in self._folders)}")
@@ -96,6 +122,11 @@ class Tables:
             raise self._missing(name)
         return table
 
+    def buckets(self, name: str) -> int | None:
+        """The number of buckets in which a table's last whole state is stored, if it is."""
+        self.get(name)
+        return self._buckets.get(name)
+
     def names(self) -> list[str]:
         """The names of all tables."""
         entries = (entry for folder in self._folders for entry in folder.names())
@@ -148,29 +179,66 @@ class Output:
         self.spark = spark
         self.folder = Folder.scratch(spark) if path is None else Folder(spark, path)
         self._as_of = as_of
+        self._started = time.monotonic()
+
+    def elapsed(self) -> timedelta:
+        """How long the run has taken so far."""
+        return timedelta(seconds=time.monotonic() - self._started)
+
+    def phase(self, name: str) -> str:
+        """The output folder for a job that this one runs. Later jobs see the phases in the order of their names."""
+        return self.folder / f"{_PHASES}/{name}"
 
     def within(self, name: str) -> "Output":
         """A subfolder, for the tables of one phase or one micro-batch."""
         return Output(self.spark, self.folder / name, self._as_of)
 
-    def _publish(self, entry: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = self.folder.publish(entry, lambda target: rows.write.parquet(target, partitionBy=list(partition_by)))
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table's next state and return it. Under ``CHANGES_ONLY``, unchanged mirror rows are left out."""
-        if self._as_of and name in MODULES and self.spark.conf.get(CHANGES_ONLY, "false").lower() == "true":
-            self.write_changes(name, rows.where(f"updated_at = {literal(self._as_of)}"))
+    def _publish(
+        self,
+        entry: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        meter: Meter | None = None,
+        buckets: int | None = None,
+    ) -> DataFrame:
+        def write(target: str) -> None:
+            measured = meter.attach(rows) if meter else rows
+            if buckets:
+                write_buckets(measured, target, buckets)
+            else:
+                measured.write.parquet(target, partitionBy=list(partition_by))
+
+        return self.spark.read.schema(rows.schema).parquet(self.folder.publish(entry, write))
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        meter: Meter | None = None,
+        buckets: int | None = None,
+    ) -> DataFrame:
+        """Write a table's next state and return it. Under ``CHANGES_ONLY``, unchanged mirror rows are left out.
+
+        ``buckets`` says that the rows are laid out in so many buckets already, and are to be stored in them.
+        """
+        settings = self.spark.conf
+        if self._as_of and name in MODULES and settings.get(CHANGES_ONLY, "false").lower() == "true":
+            self.write_changes(name, rows.where(f"updated_at = {literal(self._as_of)}"), meter)
             return rows
-        return self._publish(name + _WHOLE, rows, partition_by)
+        if not buckets and name in MODULES and (buckets := int(settings.get(MIRROR_BUCKETS, "0"))):
+            rows = lay_out(rows, buckets)
+        return self._publish(name + _WHOLE, rows, partition_by, meter, buckets)
 
-    def write_changes(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_changes(self, name: str, rows: DataFrame, meter: Meter | None = None) -> DataFrame:
         """Add or replace some rows of a table without rewriting it, and return those rows as written."""
-        return self._publish(name + _CHANGED, rows)
+        return self._publish(name + _CHANGED, rows, meter=meter)
 
-    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def stage(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), meter: Meter | None = None
+    ) -> DataFrame:
         """Write an intermediate result that later steps, and a restart, build on. It is not a table."""
-        return self._publish(f"{name}.step", rows, partition_by)
+        return self._publish(f"{name}.step", rows, partition_by, meter)
 
     def write_all(
         self, whole: Mapping[str, DataFrame], appended: Mapping[str, DataFrame] | None = None

@@ -1,4 +1,4 @@
-"""How many rows each task got from a shuffle, read from an event log that is kept for a short while."""
+"""What each task read and wrote, taken from an event log that is kept for a short while."""
 
 import json
 from collections import defaultdict
@@ -6,9 +6,14 @@ from contextlib import contextmanager
 from pathlib import Path
 
 
-@contextmanager
 def shuffled_rows(spark, folder: Path):
-    """A dictionary that afterwards has, for each stage that ran inside the block, its tasks' numbers of rows."""
+    """The ``task_figures`` of how many rows each task got from a shuffle."""
+    return task_figures(spark, folder, "Shuffle Read Metrics", "Total Records Read")
+
+
+@contextmanager
+def task_figures(spark, folder: Path, group: str, figure: str):
+    """A dictionary that afterwards has, for each stage that ran inside the block, one figure of each of its tasks."""
     context, jvm, stages = spark._jsc.sc(), spark._jvm, defaultdict(list)
     folder.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -26,4 +31,4 @@ def shuffled_rows(spark, folder: Path):
         log.stop()
     for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
         if "Task Metrics" in event:
-            stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+            stages[event["Stage ID"]].append(event["Task Metrics"][group][figure])

@@ -100,7 +100,8 @@ def test_syncs_that_read_no_pages_move_no_mark(spark, tmp_path, job, files, mark
     job(spark, base, output=tmp_path / "out", modules=["leads"])
     marks = pull.high_water_marks(spark, [base, tmp_path / "out"], modules=["leads"])
     assert by(marks, "table_name", "mark") == {"leads": mark}
-    assert [run["completed_at"] for run in read_table(tmp_path / "out", "sync_jobs.appended")] == [NOW] * len(files)
+    runs = read_table(tmp_path / "out", "sync_jobs.appended")
+    assert [run["completed_at"] > run["started_at"] == NOW for run in runs] == [True] * len(files)
 
 
 def test_an_export_without_the_name_updates_accounts_but_adds_none(spark, tmp_path):
