@@ -1,6 +1,6 @@
 """Time arithmetic in UTC, whatever the session's time zone is."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -39,3 +39,8 @@ def utc_text(time: str) -> str:
 def utc_date(time: datetime) -> str:
     """The UTC day of a given time, as a constant."""
     return f"DATE '{time.astimezone(UTC).date()}'"
+
+
+def from_micros(micros: int | None) -> datetime | None:
+    """The time that ``unix_micros`` gave a number for. Spark itself would hand it over in the machine's zone."""
+    return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)

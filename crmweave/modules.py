@@ -12,6 +12,7 @@ class Field:
 
     ``limit`` is the greatest length of a text, ``bounds`` the range of a number, and a
     ``required`` field must not be null; a load sets aside records that break any of these.
+    ``initial`` is SQL for the value of a local field in a row that a pull adds.
     The last three attributes are only given where the naming rules of the properties fail.
     """
 
@@ -20,6 +21,7 @@ class Field:
     type: str = "string"
     required: bool = False
     bounds: tuple[int, int] | None = None
+    initial: str | None = None
     remote: str | None = None
     lookup: str | None = None
     headers: tuple[str, ...] | None = None
@@ -118,6 +120,7 @@ _REVENUE = Field("annual_revenue", type=MONEY)
 _LEAD_SOURCE = Field("lead_source", 100)
 _OPT_OUT = Field("email_opt_out", type="boolean")
 _SUBJECT = Field("subject", 500, required=True)
+_OPTIONAL_SUBJECT = Field("subject", 500)
 _STATUS = Field("status", 100)
 _PRIORITY = Field("priority", 50)
 _DUE_DATE = Field("due_date", type="date")
@@ -251,7 +254,7 @@ _STANDARD = (
     ),
     _module(
         "Quotes",
-        _SUBJECT,
+        _OPTIONAL_SUBJECT,
         _ACCOUNT,
         _CONTACT,
         _DEAL,
@@ -270,7 +273,7 @@ _STANDARD = (
         Field("quote_id", 100, remote="Quote_Name"),
         *_ORDER,
         *_SALES_DOCUMENT,
-        local=(Field("subject", 500), *_SUBTOTALS),
+        local=(_OPTIONAL_SUBJECT, *_SUBTOTALS),
     ),
     _module(
         "Purchase_Orders",
@@ -281,7 +284,7 @@ _STANDARD = (
     ),
     _module(
         "Invoices",
-        _SUBJECT,
+        _OPTIONAL_SUBJECT,
         _ACCOUNT,
         _CONTACT,
         _DEAL,
@@ -290,7 +293,11 @@ _STANDARD = (
         _DUE_DATE,
         _STATUS,
         *_SALES_DOCUMENT,
-        local=(Field("invoice_name", 255, required=True), *_SUBTOTALS, Field("balance_due", type=MONEY)),
+        local=(
+            Field("invoice_name", 255, required=True, initial="coalesce(left(subject, 255), source_id)"),
+            *_SUBTOTALS,
+            Field("balance_due", type=MONEY),
+        ),
     ),
     _module(
         "Campaigns",
@@ -330,6 +337,9 @@ MODULES = {module.table: module for module in _STANDARD}
 # The tables that jobs work on unless they are told otherwise.
 MIRROR = ("accounts", "contacts", "leads", "deals")
 
+# The sales documents, which the regular sync leaves out.
+SALES = ("quotes", "sales_orders", "invoices")
+
 ModuleChoice = Iterable[str | Module]
 
 

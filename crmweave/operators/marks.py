@@ -60,3 +60,12 @@ def tally(events: DataFrame, table_names: Sequence[str], outcomes: Sequence[str]
         *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())
     )
     return derive(totals, table_name="coalesce(table_name, 'total')")
+
+
+def ledger_table(spark: SparkSession, counts: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """Counts that are known already, among them ``failed``: a row per table and a total, with their ``status``."""
+    measures = list(next(iter(counts.values())))
+    total = {measure: sum(own[measure] for own in counts.values()) for measure in measures}
+    rows = ([name, *map(own.get, measures)] for name, own in (*counts.items(), ("total", total)))
+    schema = ", ".join(["table_name string", *(f"{measure} bigint" for measure in measures)])
+    return derive(literal_table(spark, rows, schema), status=RUN_STATUS)

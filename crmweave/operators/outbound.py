@@ -60,15 +60,18 @@ def payload_lines(outbound: DataFrame) -> DataFrame:
 
 
 def with_remote_state(outbound: DataFrame, records: DataFrame) -> DataFrame:
-    """Add when the remote record was last seen modified, and whether that is a conflict.
+    """Add whether a row conflicts with its remote record and, if so, when that was last modified.
 
     A row is ``in_conflict`` if the remote record changed after the version that was edited
     locally. A missing time on either side is no conflict.
     """
     keys = ["table_name", "source_id"]
     newest = aggregate(records, keys, remote_modified_time="max(source_modified_time)")
+    is_later = "remote_modified_time > source_modified_time"
     return derive(
-        lookup(outbound, newest, keys), in_conflict="coalesce(remote_modified_time > source_modified_time, false)"
+        lookup(outbound, newest, keys),
+        in_conflict=f"coalesce({is_later}, false)",
+        remote_modified_time=f"IF({is_later}, remote_modified_time, NULL)",
     )
 
 

@@ -1,6 +1,7 @@
 """Emails and site visits: loading them, topping them up and reporting on them."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,14 +10,17 @@ from crmweave.functions.times import utc_month
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import resolve
 from crmweave.operators import visits
-from crmweave.operators.frames import aggregate, derive, pick, with_row_counts
+from crmweave.operators.frames import aggregate, derive, literal_table, pick
 from crmweave.operators.keyed import flag_matches, latest_per_key
 from crmweave.operators.mutations import evolve
 from crmweave.operators.quality import estimate_distinct
+from crmweave.operators.timeline import credit_latest
 from crmweave.plans.runlog import log_run
 from crmweave.session import concurrently
 from crmweave.sources.emails import EMAIL_COLUMNS, EMAIL_TABLE, read_emails
-from crmweave.sources.pages import ARRIVAL, loadable, quarantined
+from crmweave.sources.intake import EMAILS, Intake, take_records
+from crmweave.sources.meters import Meter
+from crmweave.sources.pages import ARRIVAL, loadable
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
 
@@ -26,42 +30,66 @@ EMAIL_HISTORY_START = datetime(2010, 1, 1, tzinfo=UTC)
 # Top-ups run hourly and look back further than that, so a late run leaves no gap.
 LOOK_BACK_MINUTES = 90
 
+# How the job history calls the loads.
+EMAIL_JOB, VISITS_JOB = "email_tracking_import", "visits_import"
+
 _VISIT_VIEW = (
     "source_id parent_module se_module parent_source_id visited_page visited_page_url visit_source time_spent "
     "no_of_pages visited_time modified_time"
 ).split()
 
 
-def _upsert_table(tables: Tables, out: Output, name: str, rows: DataFrame) -> DataFrame:
-    """Add or replace rows by ``source_id`` without reading the stored ones, and return them as written."""
-    return out.write_changes(name, rows) if name in tables.names() else out.write(name, rows)
+def _upsert_table(tables: Tables, out: Output, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Add or replace rows by ``source_id`` without reading the stored ones; return them as written, and how many."""
+    write, meter = out.write_changes if name in tables.names() else out.write, Meter(rows="count(*)")
+    written = write(name, rows, meter=meter)
+    return written, meter.read(written)["rows"]
 
 
 def _created_since(start: datetime) -> str:
     return f"coalesce(created_time >= {literal(start)}, true)"
 
 
-def _last_emails(checked: DataFrame, window: str, columns: tuple[str, ...] = EMAIL_COLUMNS) -> DataFrame:
-    return latest_per_key(pick(loadable(checked).where(window), *columns, *ARRIVAL), ["source_id"], ARRIVAL)
+def _fetched_before(end: datetime | None) -> str:
+    return "true" if end is None else f"fetched_at < {literal(end)}"
+
+
+def _last_emails(records: DataFrame, columns: tuple[str, ...] = EMAIL_COLUMNS) -> DataFrame:
+    return latest_per_key(pick(records, *columns, *ARRIVAL), ["source_id"], ARRIVAL)
+
+
+def imported_emails(tables: Tables, *columns: str, created_since: datetime = EMAIL_HISTORY_START) -> DataFrame:
+    """The ``source_id`` and some more columns of the emails that a full import would load."""
+    records = loadable(read_emails(tables["record_pages"])).where(_created_since(created_since))
+    return _last_emails(records, ("source_id", *columns))
 
 
-def _load_emails(tables: Tables, out: Output, window: str, as_of: datetime) -> DataFrame:
-    wanted = read_emails(tables["record_pages"]).where(f"reason IS NOT NULL OR {window}")
-    checked = out.stage("checked_emails", wanted)
-    loaded, failed = concurrently(
+def _load_emails(tables: Tables, out: Output, intake: Intake, as_of: datetime) -> DataFrame:
+    (loaded, count), _ = concurrently(
+        out.spark,
+        partial(_upsert_table, tables, out, EMAIL_TABLE, _last_emails(intake.taken)),
+        partial(intake.write_notes, tables, out),
+    )
+    read = intake.counts[EMAIL_TABLE]
+    ledger = literal_table(
+        out.spark,
+        [(count, read.failed, read.pages_parsed, EMAIL_TABLE, as_of)],
+        "loaded bigint, failed bigint, pages_parsed bigint, table_name string, run_at timestamp",
+    )
+    concurrently(
         out.spark,
-        lambda: _upsert_table(tables, out, EMAIL_TABLE, _last_emails(checked, window)),
-        lambda: out.write("email_quarantine", quarantined(checked)),
+        partial(out.write, "email_ledger", ledger),
+        partial(log_run, tables, out, EMAIL_JOB, derive(ledger, succeeded="loaded"), as_of),
     )
-    counts = with_row_counts(pick(loaded, loaded="count(*)"), failed=failed)
-    ledger = out.write("email_ledger", derive(counts, table_name=literal(EMAIL_TABLE), run_at=literal(as_of)))
-    log_run(tables, out, "email_tracking_import", derive(ledger, succeeded="loaded"), as_of)
     return loaded.drop("created_time", *ARRIVAL)
 
 
-def _load_visits(tables: Tables, out: Output, parents: DataFrame, parent_table: str) -> DataFrame:
-    latest = visits.last_deliveries(visits.deliveries_for(tables["visit_feed"], parents), resolve(parent_table))
-    return pick(_upsert_table(tables, out, visits.VISITS_TABLE, latest), *_VISIT_VIEW)
+def _load_visits(
+    tables: Tables, out: Output, feed: DataFrame, parents: DataFrame, parent_table: str
+) -> tuple[DataFrame, int]:
+    latest = visits.last_deliveries(visits.deliveries_for(feed, parents), resolve(parent_table))
+    loaded, count = _upsert_table(tables, out, visits.VISITS_TABLE, latest)
+    return pick(loaded, *_VISIT_VIEW), count
 
 
 @job
@@ -71,14 +99,18 @@ def import_emails(
     *,
     output: PathLike | None = None,
     created_since: datetime = EMAIL_HISTORY_START,
+    fetched_before: datetime | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Build the email tracking table from pages of flat and nested email records.
 
-    The last record of each email to arrive wins. Writes ``email_tracking``, ``email_quarantine``
-    and ``email_ledger``, and returns the emails that were loaded.
+    The last record of each email to arrive wins; ``fetched_before`` leaves later pages for a later run.
+    Writes ``email_tracking``, ``email_quarantine`` and ``email_ledger``, adds to ``page_summaries``, and
+    returns the emails that were loaded.
     """
-    return _load_emails(Tables(spark, data), Output(spark, output), _created_since(created_since), as_of)
+    tables, out = Tables(spark, data), Output(spark, output)
+    wanted, landed = _created_since(created_since), _fetched_before(fetched_before)
+    return _load_emails(tables, out, take_records(tables, out, EMAILS, None, wanted, pages_where=landed), as_of)
 
 
 @job
@@ -92,18 +124,19 @@ def refresh_recent_emails(
 ) -> DataFrame:
     """Top up the email tracking table with the emails that were modified recently.
 
-    Other stored emails stay as they are, and overlapping runs add no duplicates. Writes and
-    returns what ``import_emails`` does.
+    Other stored emails stay as they are, and overlapping runs add no duplicates. A page that an earlier
+    load has seen is parsed only if it has such an email. Writes and returns what ``import_emails`` does.
     """
-    window = f"modified_time >= {literal(as_of - timedelta(minutes=look_back_minutes))}"
-    return _load_emails(Tables(spark, data), Output(spark, output), window, as_of)
+    tables, out = Tables(spark, data), Output(spark, output)
+    since = literal(as_of - timedelta(minutes=look_back_minutes))
+    return _load_emails(tables, out, take_records(tables, out, EMAILS, since), as_of)
 
 
 @job
 def email_engagement(spark: SparkSession, data: Data, *, created_since: datetime = EMAIL_HISTORY_START) -> DataFrame:
     """Count opened, clicked and bounced emails per sender and month; each email counts once."""
-    used = ("source_id", "from_email", "sent_time", "open_count", "click_count", "bounce_type", "parent_source_id")
-    emails = _last_emails(read_emails(Tables(spark, data)["record_pages"]), _created_since(created_since), used)
+    used = ("from_email", "sent_time", "open_count", "click_count", "bounce_type", "parent_source_id")
+    emails = imported_emails(Tables(spark, data), *used, created_since=created_since)
     return aggregate(
         derive(emails, sent_month=utc_month("sent_time")),
         ["from_email", "sent_month"],
@@ -123,27 +156,29 @@ def import_visits(
     *,
     output: PathLike | None = None,
     parent_table: str = "contacts",
+    fetched_before: datetime | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Build the site visits table for every live contact that the remote system knows.
 
-    Each visit's last delivery wins. Writes ``visits`` and ``visit_ledger``, which counts the
-    deliveries dropped for a missing id or an unknown visitor. Returns the visits that were
-    loaded, with how often each was delivered.
+    Each visit's last delivery wins; ``fetched_before`` leaves later ones for a later run. Writes ``visits``
+    and ``visit_ledger``, which counts the deliveries dropped for a missing id or an unknown visitor.
+    Returns the visits that were loaded, with how often each was delivered.
     """
     tables, out = Tables(spark, data), Output(spark, output)
     parents, feed = tables.many_live([parent_table, "visit_feed"]).values()
-    loaded, counts = concurrently(
+    feed = feed.where(_fetched_before(fetched_before))
+    (loaded, count), counts = concurrently(
         spark,
-        lambda: _load_visits(tables, out, parents, parent_table),
+        lambda: _load_visits(tables, out, feed, parents, parent_table),
         lambda: out.stage("delivery_counts", visits.delivery_counts(feed, parents)),
     )
     dropped = {
         why: f"coalesce(sum(IF(dropped = '{why}', deliveries, 0)), 0)" for why in ("missing_id", "unknown_parent")
     }
-    ledger = out.write("visit_ledger", with_row_counts(pick(counts, **dropped, run_at=literal(as_of)), visits=loaded))
+    ledger = out.write("visit_ledger", pick(counts, **dropped, run_at=literal(as_of), visits=f"{count}L"))
     run = pick(ledger, table_name=literal(visits.VISITS_TABLE), succeeded="visits", failed="missing_id")
-    log_run(tables, out, "visits_import", run, as_of)
+    log_run(tables, out, VISITS_JOB, run, as_of)
     repeated = pick(counts.where("dropped IS NULL"), "source_id", "deliveries")
     return loaded.join(repeated, "source_id", "left").fillna(1, "deliveries")
 
@@ -166,12 +201,38 @@ def refresh_recent_visits(
     tables, out = Tables(spark, data), Output(spark, output)
     start = literal(as_of - timedelta(minutes=look_back_minutes))
     parents = tables.live(parent_table).where(f"source_modified_time > {start}")
-    loaded = _load_visits(tables, out, parents, parent_table)
-    counts = pick(visits.parent_keys(parents), parents="count(*)", run_at=literal(as_of))
-    out.write("visit_refresh_ledger", with_row_counts(counts, visits=loaded))
+    loaded, count = _load_visits(tables, out, tables["visit_feed"], parents, parent_table)
+    counts = pick(visits.parent_keys(parents), parents="count(*)", run_at=literal(as_of), visits=f"{count}L")
+    ledger = out.write("visit_refresh_ledger", counts)
+    run = pick(ledger, table_name=literal(visits.VISITS_TABLE), succeeded="visits", failed="0L")
+    log_run(tables, out, VISITS_JOB, run, as_of)
     return loaded
 
 
+@job
+def email_visit_attribution(spark: SparkSession, data: Data, *, parent_table: str = "contacts") -> DataFrame:
+    """Credit every site visit to the email last sent to that visitor, to show which mailings bring people in.
+
+    Emails and visits are those that the imports load. A bounced email earns no credit, and of emails sent
+    at one instant the one with the greatest id does. ``visit_no`` counts an email's visits in their order.
+    A visit that no email precedes is listed without one.
+    """
+    tables = Tables(spark, data)
+    shown = ("from_email", "category", "sent_time")
+    emails = imported_emails(tables, "parent_source_id", "bounce_type", *shown)
+    delivered = pick(emails.where("bounce_type IS NULL AND parent_source_id <> ''"), "source_id", "parent_source_id", *shown)
+    current = visits.current_visits(tables["visit_feed"], tables.live(parent_table), "visited_time")
+    credited = credit_latest(
+        pick(current, "parent_source_id", "visited_time", visit_id="source_id"),
+        delivered,
+        "parent_source_id",
+        ["visited_time", "visit_id"],
+        ["sent_time", "source_id"],
+    )
+    of_email = {"email_id": "event.source_id"} | {name: f"event.{name}" for name in shown}
+    return pick(credited, "visit_id", "parent_source_id", "visited_time", **of_email, visit_no="int(place)")
+
+
 @job
 def backfill_visit_parents(spark: SparkSession, data: Data, *, output: PathLike | None = None) -> DataFrame:
     """Move the visit feed to its newer schema: add ``visitor_type`` and fill ``parent_module`` from ``se_module``.

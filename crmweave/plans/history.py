@@ -1,4 +1,4 @@
-"""What happened lately: the newest changes, conflicts and runs."""
+"""What has happened: the newest changes, conflicts and runs, and the values that fields held over time."""
 
 from datetime import datetime, timedelta
 
@@ -8,8 +8,12 @@ from crmweave.functions.sql import literal
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.operators.frames import derive, pick
 from crmweave.operators.keyed import lookup, salted_lookup, top_per_key
+from crmweave.operators.timeline import value_periods
 from crmweave.sources.selections import Selection, selected_records
-from crmweave.sources.tables import Data, Tables
+from crmweave.sources.storage import PathLike
+from crmweave.sources.tables import Data, Output, Tables
+
+FIELD_HISTORY = "field_history"
 
 _RECORD = ["table_name", "record_id"]
 _NEWEST_CHANGE_FIRST = "detected_at DESC NULLS LAST, change_id DESC"
@@ -83,3 +87,26 @@ def job_history(spark: SparkSession, data: Data, *, count: int = 20) -> DataFram
     latest = top_per_key(runs, ["job_group"], "listed_at DESC NULLS LAST, job_id DESC", count, "recency")
     shown = "job_group recency job_id job_type table_name status total_records failed_records started_at completed_at"
     return pick(latest, *shown.split())
+
+
+@job
+def field_timeline(spark: SparkSession, data: Data, *, output: PathLike | None = None) -> DataFrame:
+    """Turn the change log into a history that tells which value each field of each record held at any time.
+
+    An entry sets the scalar members of its ``new_values``, as they were written, and a deletion ends all of
+    a record's values. Setting the value that a field holds starts no new period, and ``valid_to`` is null
+    while one lasts. Writes and returns ``field_history``.
+    """
+    return Output(spark, output).write(FIELD_HISTORY, value_periods(Tables(spark, data)["change_log"]))
+
+
+@job
+def field_values_at(spark: SparkSession, data: Data, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Show the value that each field of each record held at a time, and since when.
+
+    It reads the ``field_history`` that ``field_timeline`` last wrote, and works it out if there is none.
+    """
+    tables, then = Tables(spark, data), literal(as_of)
+    periods = tables.get(FIELD_HISTORY) or value_periods(tables["change_log"].where(f"detected_at <= {then}"))
+    held = periods.where(f"valid_from <= {then} AND (valid_to IS NULL OR valid_to > {then})")
+    return pick(held, "table_name", "record_id", "field", "field_value", "valid_from")

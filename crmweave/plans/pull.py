@@ -1,23 +1,27 @@
 """Bringing the mirror tables up to date with the remote system."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crmweave.functions.sql import all_of, literal, quoted
 from crmweave.jobs import DEFAULT_AS_OF, job
-from crmweave.modules import MIRROR, Module, ModuleChoice, resolve_all
-from crmweave.operators.frames import derive, literal_table, pick, rows_for, stack, union_all
+from crmweave.modules import MIRROR, SALES, Module, ModuleChoice, resolve_all
+from crmweave.operators.frames import derive, literal_table, pick, rows_for, stack, union_all, update_where
 from crmweave.operators.keyed import latest_per_key, lookup
-from crmweave.operators.marks import RUN_STATUS, Marks, current_marks, marks_table, per_table, tally
+from crmweave.operators.marks import Marks, current_marks, ledger_table, marks_table, per_table
 from crmweave.operators.outbound import IS_UNSENT
 from crmweave.operators.upsert import replace_rows, upsert, upsert_partial
 from crmweave.plans.runlog import log_run
 from crmweave.session import concurrently
 from crmweave.sources import files, pages
+from crmweave.sources.buckets import IS_LINKED, lay_out
 from crmweave.sources.exports import read_exports
+from crmweave.sources.intake import EMAILS, RecordKind, take_records
+from crmweave.sources.meters import Meter
+from crmweave.sources.page_index import SUMMARIES
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
 
@@ -30,6 +34,14 @@ _MIRROR_VIEW = (
     "source_modified_time sync_status last_sync_at deleted_at"
 ).split()
 
+_SALES_VIEW = (
+    "id source_id sync_outcome subject sales_order_name invoice_name account_id deal_id quote_id sales_order_id "
+    "quote_stage status valid_until due_date sub_total grand_total balance_due terms_and_conditions owner_name "
+    "source_modified_time sync_status last_sync_at deleted_at"
+).split()
+
+_MERGED = ("inserted", "updated")
+
 Mirror = dict[str, DataFrame]
 
 
@@ -48,27 +60,30 @@ def remote_rows(records: DataFrame, module: Module, order: Sequence[str]) -> Dat
     return latest_per_key(pick(rows_for(records, module.table), *columns), ["source_id"], order)
 
 
-def mirror_view(mirror: Mirror) -> DataFrame:
+def mirror_view(mirror: Mirror, columns: Sequence[str] = _MIRROR_VIEW) -> DataFrame:
     """All rows of the mirror as pulls show them. ``id`` is the one a row had before, so new rows have none."""
-    rows = stack(mirror, *_MIRROR_VIEW).withColumnRenamed("sync_outcome", "outcome")
+    rows = stack(mirror, *columns).withColumnRenamed("sync_outcome", "outcome")
     return derive(rows, id="IF(outcome = 'inserted', NULL, id)")
 
 
 def _write_mirror(
-    out: Output, modules: Sequence[Module], merge: Callable[[Module], DataFrame], **others: DataFrame
-) -> Mirror:
-    """Merge and write the modules' tables side by side, along with some other tables."""
-
-    def write(module: Module) -> DataFrame:
-        return out.write(module.table, merge(module))
-
-    *written, _ = concurrently(out.spark, *(partial(write, m) for m in modules), partial(out.write_all, others))
-    return {module.table: table for module, table in zip(modules, written)}
+    tables: Tables, out: Output, modules: Sequence[Module], merge: Callable[[Module, int | None], DataFrame]
+) -> tuple[Mirror, dict[str, dict[str, int]]]:
+    """Merge and write the modules' tables side by side, each in its buckets, and count the outcomes on the way."""
 
+    def write(module: Module) -> tuple[DataFrame, dict[str, int]]:
+        buckets = tables.buckets(module.table)
+        merged = merge(module, buckets)
+        initial = {field.column: field.initial for field in module.local if field.initial}
+        if initial.keys() & merged.columns:
+            merged = update_where(merged, "sync_outcome = 'inserted'", **initial)
+        meter = Meter(**{outcome: f"count_if(sync_outcome = '{outcome}')" for outcome in _MERGED})
+        written = out.write(module.table, merged, meter=meter, buckets=buckets)
+        return written, meter.read(written)
 
-def _outcomes(mirror: Mirror, failed: DataFrame) -> DataFrame:
-    merged = stack(mirror, "sync_outcome").toDF("table_name", "outcome")
-    return merged.unionByName(pick(failed, "table_name", outcome="'failed'"))
+    names = [module.table for module in modules]
+    written, counts = zip(*concurrently(out.spark, *(partial(write, module) for module in modules)))
+    return dict(zip(names, written)), dict(zip(names, counts))
 
 
 def _accepted(keep_local_edits: bool) -> str:
@@ -103,41 +118,33 @@ def pull_pages(
     page_tables: Sequence[str] = ("record_pages",),
 ) -> tuple[Mirror, DataFrame]:
     """Run a pull, and return the next mirror tables and the ledger. Without an overlap, no mark holds it back."""
-    stored = stored_tables(tables, modules)
-    records = (pages.read_records(tables[name], modules) for name in page_tables)
-    marks, checked = concurrently(
-        out.spark,
-        lambda: _marks(tables, stored),
-        lambda: out.stage("pulled_records", union_all(records), ["table_name"]),
-    )
-    since = per_table({}) if overlap_seconds is None else per_table(marks, timedelta(seconds=overlap_seconds))
-    taken = pages.loadable(checked).where(f"coalesce(source_modified_time >= {since}, true)")
-    failed = pages.quarantined(checked)
+    stored, accept = stored_tables(tables, modules), _accepted(keep_local_edits)
+    marks = _marks(tables, stored)
+    since = None if overlap_seconds is None else per_table(marks, timedelta(seconds=overlap_seconds))
+    intake = take_records(tables, out, RecordKind.of(modules), since, page_tables=page_tables)
 
-    def merge(module: Module) -> DataFrame:
-        latest = remote_rows(taken, module, pages.ARRIVAL)
-        return upsert(stored[module.table], latest, as_of, accept=_accepted(keep_local_edits))
+    def merge(module: Module, buckets: int | None) -> DataFrame:
+        latest = remote_rows(intake.taken, module, pages.ARRIVAL)
+        return upsert(stored[module.table], latest, as_of, accept=accept, buckets=buckets)
 
-    mirror = _write_mirror(out, modules, merge, record_quarantine=failed)
-
-    events = union_all(
-        [_outcomes(mirror, failed), pick(taken, "table_name", "source_modified_time", outcome="'taken'")]
+    (mirror, merged), _ = concurrently(
+        out.spark, partial(_write_mirror, tables, out, modules, merge), partial(intake.write_notes, tables, out)
     )
-    counts = ["taken", "inserted", "updated", "failed"]
-    ledger = derive(
-        tally(events, list(mirror), counts, newest="max(source_modified_time)"),
-        since=since,
-        status=RUN_STATUS,
-        next_mark=f"IF(table_name = 'total', NULL, greatest({per_table(marks)}, newest))",
+    counts, next_marks = {}, {}
+    for name, read in intake.counts.items():
+        counts[name] = {"taken": read.taken, **merged[name], "failed": read.failed, "pages_parsed": read.pages_parsed}
+        next_marks[name] = max(filter(None, (marks[name], read.newest)), default=None)
+    ledger = pick(
+        derive(ledger_table(out.spark, counts), since=since or per_table({}), next_mark=per_table(next_marks)),
+        *"table_name since taken inserted updated failed status next_mark pages_parsed".split(),
+        run_at=literal(as_of),
     )
-    ledger = pick(ledger, "table_name", "since", *counts, "status", "next_mark", run_at=literal(as_of))
-    ledger = out.write("pull_ledger", ledger)
-
     # The marks follow the rows: until they exist, the next pull starts from the old ones and loses nothing.
     concurrently(
         out.spark,
-        lambda: _save_marks(tables, out, pick(ledger.where("table_name <> 'total'"), "table_name", mark="next_mark")),
-        lambda: log_run(tables, out, "incremental_sync", derive(ledger, succeeded="taken"), as_of),
+        partial(out.write, "pull_ledger", ledger),
+        partial(_save_marks, tables, out, marks_table(out.spark, next_marks)),
+        partial(log_run, tables, out, "incremental_sync", derive(ledger, succeeded="taken"), as_of),
     )
     return mirror, ledger
 
@@ -151,19 +158,20 @@ def pull_exports(
     checked = out.stage("exported_rows", read_exports(files.stage_files(exports, out), modules), ["table_name"])
     loadable, accept = pages.loadable(checked), _accepted(keep_local_edits)
 
-    def merge(module: Module) -> DataFrame:
+    def merge(module: Module, buckets: int | None) -> DataFrame:
         rows, columns = rows_for(loadable, module.table), [field.column for field in module.fields]
-        merged = upsert_partial(stored[module.table], rows, columns, files.LANDING, as_of, accept)
+        merged = upsert_partial(stored[module.table], rows, columns, files.LANDING, as_of, accept, buckets)
         is_whole = all_of(f"{quoted(field.column)} IS NOT NULL" for field in module.own if field.required)
         return merged.where(f"sync_outcome <> 'inserted' OR {is_whole}")
 
-    mirror = _write_mirror(out, modules, merge)
+    mirror, merged = _write_mirror(tables, out, modules, merge)
     partial_rows = checked.where("reason IS NULL AND can_only_update")
     unplaced = lookup(partial_rows, stack(mirror, "source_id"), ["table_name", "source_id"], "left_anti")
     failed = files.rejected_rows(checked.unionByName(derive(unplaced, reason="'missing_required'")))
-    counts = tally(_outcomes(mirror, failed), list(mirror), ["inserted", "updated", "failed"])
-    ledger = derive(counts, status=RUN_STATUS, run_at=literal(as_of))
-    return mirror, out.write_all({"export_quarantine": failed, "bulk_pull_ledger": ledger})["bulk_pull_ledger"]
+    meter = Meter(**{name: f"count_if(table_name = {literal(name)})" for name in mirror})
+    failures = meter.read(out.write("export_quarantine", failed, meter=meter))
+    ledger = ledger_table(out.spark, {name: merged[name] | {"failed": failures[name]} for name in mirror})
+    return mirror, out.write("bulk_pull_ledger", derive(ledger, run_at=literal(as_of)))
 
 
 @job
@@ -180,9 +188,9 @@ def incremental_pull(
     """Merge the records that changed since each table's high-water mark into the mirror.
 
     The version that arrived last overwrites the stored row, even an edited one unless
-    ``keep_local_edits``. Writes the next mirror tables, ``record_quarantine``, ``pull_ledger``
-    and, once all that is safe, ``sync_marks`` for the next pull. Returns every mirror row with
-    its outcome.
+    ``keep_local_edits``. Writes the next mirror tables, ``record_quarantine`` and, once those are safe,
+    ``pull_ledger`` and ``sync_marks``. It adds to ``page_summaries``, by which later pulls skip the pages
+    that have nothing for them. Returns every mirror row with its outcome.
     """
     tables, out = Tables(spark, data), Output(spark, output, as_of)
     mirror, _ = pull_pages(tables, out, resolve_all(modules), as_of, overlap_seconds, keep_local_edits)
@@ -207,7 +215,7 @@ def sync_ledger(
     """
     tables, out = Tables(spark, data), Output(spark, output, as_of)
     _, ledger = pull_pages(tables, out, resolve_all(modules), as_of, overlap_seconds, keep_local_edits)
-    return ledger.drop("run_at")
+    return ledger.drop("pages_parsed", "run_at")
 
 
 @job
@@ -240,6 +248,81 @@ def pull_module(
     return mirror[chosen[0].table]
 
 
+@job
+def pull_sales_modules(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    modules: Sequence[str] = SALES,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Pull quotes, sales orders and invoices in full from ``module_pages``, however old their records.
+
+    The version that arrived last overwrites the remote columns of the stored row; local ones stay. A new
+    invoice is named after its subject, else its remote id. Writes what ``incremental_pull`` writes, and
+    returns every row of the tables with its outcome.
+    """
+    chosen = resolve_all(modules)
+    if others := [module.table for module in chosen if module.table not in SALES]:
+        raise ValueError(f"unknown sales modules {others}; choose from {', '.join(SALES)}")
+    tables, out = Tables(spark, data), Output(spark, output, as_of)
+    mirror, _ = pull_pages(tables, out, chosen, as_of, None, False, ["module_pages"])
+    return mirror_view(mirror, _SALES_VIEW)
+
+
+@job
+def summarize_pages(
+    spark: SparkSession, data: Data, *, output: PathLike | None = None, modules: ModuleChoice = MIRROR
+) -> DataFrame:
+    """Parse the record and email pages that no load has seen yet, so that later jobs can skip most of them.
+
+    Pulls do this on their way; run it where only pushes and conflict checks read the pages. Adds to
+    ``page_summaries`` and the two quarantines, and touches no other table. Returns for each new page its
+    numbers of loadable and failed records and of distinct ids, and its ``newest`` modified time.
+    """
+    tables, out = Tables(spark, data), Output(spark, output)
+
+    def summarize(kind: RecordKind) -> DataFrame:
+        never = literal(datetime.max.replace(tzinfo=UTC))
+        intake = take_records(tables, out.within(kind.quarantine), kind, never, where="false")
+        intake.write_quarantine(tables, out)
+        return intake.summaries
+
+    kinds = (RecordKind.of(resolve_all(modules)), EMAILS)
+    written = out.append(SUMMARIES, union_all(concurrently(spark, *(partial(summarize, kind) for kind in kinds))))
+    return pick(written, "page_id", "table_name", "loadable", "failed", "newest", distinct_ids="size(id_hashes)")
+
+
+@job
+def bucket_mirror(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    table_names: Sequence[str] = MIRROR,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store mirror tables in buckets of their remote key, after which no pull shuffles them.
+
+    Choose ``buckets`` so that one holds some hundred megabytes; the default is the session's number of
+    shuffle partitions. Pulls keep the layout, and other jobs do if ``spark.crmweave.mirrorBuckets`` is set.
+    Writes the tables, and returns for each how many rows have a remote key and how many lack one.
+    """
+    count = int(spark.conf.get("spark.sql.shuffle.partitions")) if buckets is None else buckets
+    if count < 1:
+        raise ValueError(f"the number of buckets must be positive, not {count}")
+    out = Output(spark, output)
+
+    def write(name: str, table: DataFrame) -> tuple[str, int, int]:
+        meter = Meter(rows="count(*)", linked=f"count_if({IS_LINKED})")
+        counts = meter.read(out.write(name, lay_out(table, count), meter=meter, buckets=count))
+        return name, counts["linked"], counts["rows"] - counts["linked"]
+
+    written = concurrently(spark, *(partial(write, *named) for named in Tables(spark, data).many(table_names).items()))
+    return literal_table(spark, written, "table_name string, linked_rows bigint, unlinked_rows bigint")
+
+
 @job
 def bulk_pull(
     spark: SparkSession,

@@ -20,6 +20,7 @@ from crmweave.plans.pull import hold_marks, pull_exports, stored_tables
 from crmweave.plans.runlog import log_run
 from crmweave.session import concurrently
 from crmweave.sources import pages
+from crmweave.sources.page_index import Feed, PageIndex
 from crmweave.sources.storage import PathLike, materialize
 from crmweave.sources.tables import Data, Output, Tables, live
 
@@ -36,8 +37,11 @@ def _outbound(mirror: Mapping[str, DataFrame], modules: Sequence[Module], ids: C
 
 
 def _compared(tables: Tables, rows: DataFrame, modules: Sequence[Module]) -> DataFrame:
-    edited = materialize(pick(rows, "table_name", "source_id").where("source_id <> ''"))
-    return outbound.with_remote_state(rows, pages.loadable(pages.read_records(tables["record_pages"], modules, edited)))
+    """Hold rows against their remote records. Only pages that may have a later version of one are parsed."""
+    datable = rows.where("source_id <> '' AND source_modified_time IS NOT NULL")
+    edited = materialize(pick(datable, "table_name", "source_id", "source_modified_time"))
+    suspects = PageIndex(tables, [Feed.of(module) for module in modules]).revising(edited)
+    return outbound.with_remote_state(rows, pages.loadable(pages.read_records(suspects, modules, edited)))
 
 
 def _write_payloads(out: Output, rows: DataFrame) -> None:

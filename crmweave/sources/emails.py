@@ -79,7 +79,7 @@ def _field_text(field: EmailField) -> str:
     return let("found", first, f"IF(found IS NULL OR {is_plain_scalar('found')}, found, {_nested_text(field)})")
 
 
-def read_emails(pages: DataFrame) -> DataFrame:
+def read_emails(pages: DataFrame, mark_empty: bool = False) -> DataFrame:
     """Every record of the email pages as a typed row, with a ``reason`` if it cannot be loaded.
 
     An email that does not name its parent record belongs to the one whose page listed it.
@@ -92,7 +92,7 @@ def read_emails(pages: DataFrame) -> DataFrame:
         page_module="nullif(parent_module, '')",
         page_parent="parent_source_id",
     )
-    records = derive_once(explode_records(email_pages), texts=_key_texts())
+    records = derive_once(explode_records(email_pages, mark_empty=mark_empty), texts=_key_texts())
     texts = derive_once(records, **{f"raw_{f.column}": _field_text(f) for f in EMAIL_FIELDS})
     typed = derive_once(
         texts, **{f.column: from_text(f"nullif(raw_{f.column}, '')", f.type, JSON_NOTATION) for f in EMAIL_FIELDS}

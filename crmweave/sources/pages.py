@@ -68,20 +68,22 @@ def _record_list(body: str) -> str:
     return f"coalesce({listed_as('variant')}, transform({listed_as('string')}, text -> {from_text}))"
 
 
-def explode_records(pages: DataFrame, spell_out: str = "false") -> DataFrame:
+def explode_records(pages: DataFrame, spell_out: str = "false", mark_empty: bool = False) -> DataFrame:
     """One row per ``record``, with its ``pos`` in the page and the page's other columns.
 
     A page without a readable list gives one row with ``pos`` -1 and its ``bad_body``; ``UNREADABLE``
     tells that and an oversized record. Of a repeated key, the last value counts. ``spelled`` is the
     record again; in pages that meet the condition ``spell_out``, it has each number as the text
-    that it was written as, at the price of a second parse.
+    that it was written as, at the price of a second parse. With ``mark_empty``, a page that lists
+    no record gives one row whose ``pos`` is null.
     """
     accept_repeated_json_keys(pages.sparkSession)
     carried = [name for name in pages.columns if name != "body"]
     spelled = f"IF({spell_out}, {_record_list(numbers_as_text('body'))}, NULL)"
     lists = derive_once(pages, record=_record_list("body"), spelled=f"coalesce({spelled}, array())")
     parsed = derive(lists, is_bad="record IS NULL", bad_body="IF(record IS NULL, body, NULL)")
-    entries = "posexplode(coalesce(arrays_zip(record, spelled), array(NULL))) AS (pos, entry)"
+    generator = "posexplode_outer" if mark_empty else "posexplode"
+    entries = f"{generator}(coalesce(arrays_zip(record, spelled), array(NULL))) AS (pos, entry)"
     exploded = parsed.selectExpr(*carried, "is_bad", "bad_body", entries)
     return pick(
         exploded,
@@ -105,10 +107,11 @@ def _needs_spelling(module: Module) -> str:
     return may_lose_spelling("body", sorted(amounts - texts))
 
 
-def _module_records(pages: DataFrame, modules: Sequence[Module]) -> DataFrame:
+def _module_records(pages: DataFrame, modules: Sequence[Module], mark_empty: bool = False) -> DataFrame:
     chosen = pages_of(pages, [module.name for module in modules])
     named = pick(chosen, "page_id", "fetched_at", "body", table_name="lower(module_name)")
-    return explode_records(named, case((f"table_name = {literal(m.table)}", _needs_spelling(m)) for m in modules))
+    spell_out = case((f"table_name = {literal(module.table)}", _needs_spelling(module)) for module in modules)
+    return explode_records(named, spell_out, mark_empty)
 
 
 def _field_text(field: Field) -> str:
@@ -133,8 +136,7 @@ def _with_lookups(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return derive_once(records, lookups=as_struct("spelled", keys, "struct<id:string,name:string>"))
 
 
-def _checked(pages: DataFrame, modules: Sequence[Module], layout: Layout, only: DataFrame | None = None) -> DataFrame:
-    records = _module_records(pages, modules)
+def _checked(records: DataFrame, layout: Layout, only: DataFrame | None = None) -> DataFrame:
     if only is not None:
         identified = derive(_with_lookups(records, [REMOTE_ID]), source_id=_field_text(REMOTE_ID))
         records = pick(lookup(identified, only, ["table_name", "source_id"], "left_semi"), *records.columns)
@@ -151,7 +153,9 @@ def _checked(pages: DataFrame, modules: Sequence[Module], layout: Layout, only:
     return derive_once(derive_once(texts, **layout.typed_columns(JSON_NOTATION)), reason=reason)
 
 
-def read_records(pages: DataFrame, modules: Sequence[Module], only: DataFrame | None = None) -> DataFrame:
+def read_records(
+    pages: DataFrame, modules: Sequence[Module], only: DataFrame | None = None, mark_empty: bool = False
+) -> DataFrame:
     """Every record of the modules' pages as a typed row, in one pass over the pages.
 
     A row has the columns of all the modules, and its unmapped fields as a JSON object in
@@ -161,7 +165,7 @@ def read_records(pages: DataFrame, modules: Sequence[Module], only: DataFrame |
     """
     layout = Layout(modules)
     return pick(
-        _checked(pages, modules, layout, only),
+        _checked(_module_records(pages, modules, mark_empty), layout, only),
         "table_name",
         *ARRIVAL,
         *layout.types,
@@ -186,9 +190,8 @@ def custom_fields(pages: DataFrame, modules: Sequence[Module]) -> DataFrame:
 
     The list gives each field's name, its JSON type and, for a scalar, its value as written.
     """
-    records = derive_once(
-        loadable(_checked(pages, modules, Layout(modules))), custom=_custom_members(modules), written=members("spelled")
-    )
+    checked = _checked(_module_records(pages, modules), Layout(modules))
+    records = derive_once(loadable(checked), custom=_custom_members(modules), written=members("spelled"))
     scalar = f"IF(json_type IN ('string', 'number', 'boolean'), {read_as('written[entry.key]', 'string')}, NULL)"
     described = let(
         "json_type", json_type("entry.value"), struct_of(field="entry.key", json_type="json_type", scalar_value=scalar)

@@ -1,6 +1,7 @@
 """Staged edits and conversions, applied one after the other."""
 
 import re
+from collections import defaultdict
 from operator import itemgetter
 
 from tests.brute_force.fields import EARLIEST, FIELDS, MIRROR, Field, convert, live, parse, scalar_text
@@ -127,3 +128,26 @@ def validate_staged_changes(stored):
         verdict = {"change_id": change["id"], "errors": errors, "validation_status": "invalid" if errors else "valid"}
         is_due = not errors and change["review_status"] == "approved"
         yield change | verdict | {"push_status": "queued" if is_due else "pending"}
+
+
+def field_timeline(stored):
+    dated = sorted((entry for entry in stored.change_log if entry["detected_at"]), key=itemgetter("detected_at", "id"))
+    periods, held = [], defaultdict(dict)
+    for entry in dated:
+        current, values = held[entry["table_name"], entry["record_id"]], parse(entry["new_values"])
+        if entry["change_type"] == "deleted":
+            while current:
+                current.popitem()[1]["valid_to"] = entry["detected_at"]
+            continue
+        for field, value in values.items() if isinstance(values, dict) else ():
+            before = current.get(field, {})
+            if not isinstance(value, dict | list) and (not before or before["field_value"] != scalar_text(value)):
+                before["valid_to"] = entry["detected_at"]
+                started = {"change_id": entry["id"], "valid_from": entry["detected_at"]}
+                current[field] = entry | started | {"field": field, "field_value": scalar_text(value)}
+                periods.append(current[field])
+    return periods
+
+
+def field_values_at(stored, time=NOW):
+    return [p for p in field_timeline(stored) if p["valid_from"] <= time and ("valid_to" not in p or p["valid_to"] > time)]

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 from typing import NamedTuple
 
 MIRROR = ["accounts", "contacts", "leads", "deals"]
+SALES = ["quotes", "sales_orders", "invoices"]
 EARLIEST = datetime(1, 1, 2, tzinfo=UTC)
 
 
@@ -32,6 +33,10 @@ def _fields(spec: str) -> list[Field]:
 
 
 _PERSON = "first_name:100, last_name:100, title:255, email:255, phone:50, lead_source:100, email_opt_out:bool"
+_DOCUMENT = (
+    "account_id:100:Account_Name, contact_id:100:Contact_Name, deal_id:100:Deal_Name, grand_total:money,"
+    "terms_and_conditions:text:Terms_and_Conditions, description:text"
+)
 OWN = {
     "accounts": _fields(
         "account_name:255, parent_account_id:100:Parent_Account, industry:100, annual_revenue:money, phone:50,"
@@ -46,6 +51,14 @@ OWN = {
         "deal_name:255, account_id:100:Account_Name, contact_id:100:Contact_Name, stage:100, amount:money,"
         "probability:percent, close_date:date:Closing_Date, lead_source:100, description:text"
     ),
+    "quotes": _fields(f"{_DOCUMENT}, subject:500, quote_stage:100, quote_date:date, valid_until:date:Valid_Till"),
+    "sales_orders": _fields(
+        f"{_DOCUMENT}, sales_order_name:255:Subject, quote_id:100:Quote_Name, status:100, order_date:date,"
+        "due_date:date"
+    ),
+    "invoices": _fields(
+        f"{_DOCUMENT}, subject:500, sales_order_id:100:Sales_Order, status:100, invoice_date:date, due_date:date"
+    ),
 }
 _SHARED = _fields(
     "source_id:100:id:Record Id|Id, owner_id:100:Owner:Owner, owner_name:255:Owner:Owner.name,"
@@ -53,7 +66,7 @@ _SHARED = _fields(
     "source_created_time:time:Created_Time:Created Time, source_modified_time:time:Modified_Time:Modified Time"
 )
 FIELDS = {table: _SHARED + own for table, own in OWN.items()}
-NAME_COLUMN = {"accounts": "account_name", "deals": "deal_name"}
+NAME_COLUMN = {"accounts": "account_name", "deals": "deal_name", "sales_orders": "sales_order_name"}
 
 
 class Spelled(str):

@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import zip_longest
 from xml.dom.minidom import parseString
@@ -172,6 +173,38 @@ def import_uploads(stored):
                 yield row | lead | {"outcome": "inserted", "sync_status": "pending"}
 
 
+def add_column_between_loads(stored):
+    yield from (lead | {"origin": "stored"} for lead in stored.leads)
+    landed = {file["file_id"]: (file["landed_at"], rows) for file, _, rows in readable_files(stored, "upload")}
+    for row in import_uploads(stored):
+        landed_at, rows = landed[row["file_id"]]
+        if row["outcome"] == "inserted" and landed_at < datetime(2025, 6, 16, tzinfo=UTC):
+            yield row | {"origin": "first_load"}
+        elif row["outcome"] == "inserted":
+            status = next((cell for name, cell in zip(*rows[row["row_no"]]) if _loose(name) == "status"), "")
+            yield row | {"origin": "second_load", "status": status or None}
+
+
+def archive_members(stored):
+    readable = {file["file_id"] for file, _, _ in readable_files(stored)}
+    for file in (file for file in stored.landed_files if file["file_name"].lower().endswith(".zip")):
+        try:
+            book, rows_before = ZipFile(io.BytesIO(file["file_bytes"])), 0
+        except BadZipFile:
+            yield file | {"member_no": 0, "is_damaged": True}
+            continue
+        for number, name in enumerate((name for name in book.namelist() if name.endswith(".csv")), 1):
+            member = file | {"member_no": number, "member_name": name, "member_bytes": book.getinfo(name).file_size}
+            try:
+                rows = len(_csv(book.read(name))) - 1
+            except (BadZipFile, UnicodeDecodeError):
+                yield member | {"is_damaged": True}
+                continue
+            placed = {"first_row_no": rows_before + 1, "data_rows": rows} if file["file_id"] in readable else {}
+            yield member | placed | {"is_damaged": False}
+            rows_before += rows
+
+
 def _mapped_account(header, cells):
     mapping = {" Company Name ": "account_name", "Yearly Spend ($)": "annual_revenue", "Visit Date": "description"}
     texts, account = dict(zip([mapping.get(name, name) for name in header[::-1]], cells[::-1], strict=True)), {}

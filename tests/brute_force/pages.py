@@ -1,5 +1,6 @@
 """Jobs that read pulled pages."""
 
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from operator import itemgetter
@@ -7,12 +8,14 @@ from operator import itemgetter
 from tests.brute_force.fields import (
     EARLIEST,
     FIELDS,
+    MIRROR,
     NAME_COLUMN,
     Spelled,
     convert,
     dig,
     groups,
     last_per,
+    live,
     parse,
     scalar_text,
 )
@@ -21,9 +24,9 @@ from tests.support.tables import NOW
 arrival = itemgetter("fetched_at", "page_id", "pos")
 
 
-def page_records(stored, module_names):
+def page_records(stored, module_names, page_table="record_pages"):
     """Each record with its page and position; a bad page gives position -1."""
-    for page in {page["page_id"]: page for page in stored.record_pages}.values():
+    for page in {page["page_id"]: page for page in stored[page_table]}.values():
         if page["module_name"] in module_names:
             lists = [dig(parse(page["body"]), key) for key in ("data", "email_related_list")]
             records = next((found for found in lists if isinstance(found, list)), None)
@@ -41,8 +44,8 @@ def _field_text(record, field):
     return scalar_text(value)
 
 
-def _checked_records(stored):
-    for page, pos, record in page_records(stored, ["Accounts", "Contacts", "Leads", "Deals"]):
+def checked_records(stored, tables=MIRROR, page_table="record_pages"):
+    for page, pos, record in page_records(stored, [table.title() for table in tables], page_table):
         table = page["module_name"].lower()
         row, problems = {"table_name": table, "pos": pos, "record": record}, set()
         for field in FIELDS[table]:
@@ -66,11 +69,11 @@ def _checked_records(stored):
 
 
 def quarantine_records(stored):
-    return [row for row in _checked_records(stored) if row["reason"]]
+    return [row for row in checked_records(stored) if row["reason"]]
 
 
 def flatten_records(stored):
-    rows = [row for row in _checked_records(stored) if not row["reason"]]
+    rows = [row for row in checked_records(stored) if not row["reason"]]
     for row in rows:
         names = [row[part] for part in ("first_name", "last_name") if row.get(part) is not None]
         row["full_name"] = " ".join(names) if names else None
@@ -168,3 +171,40 @@ def email_engagement(stored):
             "recipients": len({email["parent_source_id"] for email in emails} - {""}),
             "open_rate": opened / len(emails),
         }
+
+
+def summarize_pages(stored):
+    tables = {table.title(): table for table in MIRROR} | {"Emails": "email_tracking"}
+    good = groups([*flatten_records(stored), *_emails(stored)], itemgetter("page_id"))
+    listed = groups(page_records(stored, tables), lambda found: found[0]["page_id"])
+    for page_id, name in {page["page_id"]: page["module_name"] for page in stored.record_pages}.items():
+        times = (row.get("source_modified_time") or row.get("modified_time") for row in good[page_id])
+        if name in tables:
+            yield {
+                "page_id": page_id,
+                "table_name": tables[name],
+                "loadable": len(good[page_id]),
+                "failed": len(listed[page_id]) - len(good[page_id]),
+                "newest": max(filter(None, times), default=None),
+                "distinct_ids": len({row["source_id"] for row in good[page_id]}),
+            }
+
+
+def visits_of(parents, feed):
+    """The last delivery of each visit of some records."""
+    keys = {parent["source_id"] for parent in live(parents)} - {None, ""}
+    deliveries = (row for row in feed if row["source_id"] and row["parent_source_id"] in keys)
+    latest = last_per(deliveries, itemgetter("source_id"), itemgetter("fetched_at", "delivery_id"))
+    return [row | {"parent_module": "contacts"} for row in latest.values()]
+
+
+def email_visit_attribution(stored):
+    sent = groups((e for e in import_emails(stored) if e["sent_time"] and not e["bounce_type"]), itemgetter("parent_source_id"))
+    visits, credits = visits_of(stored.contacts, stored.visit_feed), Counter()
+    for visit in sorted(visits, key=lambda visit: (visit["visited_time"] or EARLIEST, visit["source_id"])):
+        earlier = [e for e in sent[visit["parent_source_id"]] if e["sent_time"] <= (visit["visited_time"] or EARLIEST)]
+        email = max(earlier, key=itemgetter("sent_time", "source_id"), default={})
+        if email:
+            credits[email["source_id"]] += 1
+            email = email | {"email_id": email["source_id"], "visit_no": credits[email["source_id"]]}
+        yield email | visit | {"visit_id": visit["source_id"]}

@@ -11,6 +11,7 @@ from tests.brute_force.fields import (
     MIRROR,
     NAME_COLUMN,
     OWN,
+    SALES,
     dig,
     groups,
     last_per,
@@ -19,24 +20,31 @@ from tests.brute_force.fields import (
     scalar_text,
 )
 from tests.brute_force.files import stage_bulk_exports
-from tests.brute_force.pages import arrival, flatten_records, quarantine_records
+from tests.brute_force.pages import (
+    arrival,
+    checked_records,
+    flatten_records,
+    quarantine_records,
+    refresh_recent_emails,
+    visits_of,
+)
 from tests.support.tables import NOW
 
 _remote_key = itemgetter("table_name", "source_id")
 _local_key = itemgetter("table_name", "id")
 
 
-def _mirror(stored):
-    return [row | {"table_name": table, "outcome": "kept"} for table in MIRROR for row in stored[table]]
+def _mirror(stored, tables=MIRROR):
+    return [row | {"table_name": table, "outcome": "kept"} for table in tables for row in stored[table]]
 
 
 def _modified(row):
     return row.get("source_modified_time") or EARLIEST
 
 
-def _merged(stored, changes, accept=lambda row, values: True):
+def _merged(stored, changes, accept=lambda row, values: True, tables=MIRROR):
     """The mirror after applying (table, values) pairs in turn."""
-    rows = groups(_mirror(stored), _remote_key)
+    rows = groups(_mirror(stored, tables), _remote_key)
     for table, values in changes:
         targets = rows[table, values["source_id"]]
         if not targets:
@@ -92,6 +100,28 @@ def sync_ledger(stored):
         yield line | {"status": status, "next_mark": max(filter(None, times), default=None)}
 
 
+def pull_sales_modules(stored):
+    records = (row for row in checked_records(stored, SALES, "module_pages") if not row["reason"])
+    for row in _merged(stored, _as_changes(last_per(records, _remote_key, arrival).values()), tables=SALES):
+        is_new_invoice = (row["table_name"], row["outcome"]) == ("invoices", "inserted")
+        if is_new_invoice:
+            row["invoice_name"] = row["source_id"] if row["subject"] is None else row["subject"][:255]
+        yield row
+
+
+def hourly_sync_cycle(stored, emails=(), visits=()):
+    mirror = [row | {"modified_time": row["source_modified_time"]} for row in incremental_pull(stored)]
+    recent = [r for r in mirror if r["table_name"] == "contacts" and _modified(r) > NOW - timedelta(minutes=90)]
+    yield from mirror
+    for table, before, refreshed in (
+        ("email_tracking", emails, refresh_recent_emails(stored)),
+        ("visits", visits, visits_of(recent, stored.visit_feed)),
+    ):
+        rows = {row["source_id"]: row | {"outcome": "kept"} for row in before}
+        rows |= {r["source_id"]: r | {"outcome": "updated" if r["source_id"] in rows else "inserted"} for r in refreshed}
+        yield from (row | {"table_name": table} for row in rows.values())
+
+
 def auto_sync_stream(stored):
     return _merged(
         stored, _as_changes(_newest_versions(stored).values()), lambda row, new: _modified(row) <= _modified(new)

@@ -184,6 +184,19 @@ class Generator(Random):
         quotes = to_json({"data": [{"id": "Q1", "Subject": "Offer", "Grand_Total": 5}, {"id": "Q2"}]})
         return self.with_copies(pages) + [{"page_id": 999, "module_name": "Quotes", "fetched_at": NOW, "body": quotes}]
 
+    def module_pages(self) -> list[dict]:
+        modules = ["Quotes", "Sales_Orders", "Invoices", "invoices"]
+        pages = self.rows("module_pages", 60, module_name=modules, fetched_at=TIMES[:3])
+        for page in pages:
+            records = self.several(lambda page=page: self.record(page["module_name"].lower()))
+            page["body"] = self.choice(BAD_BODIES) if self.random() < 0.15 else to_json({"data": records})
+        unnamed = to_json({"data": [{"id": "long", "Subject": "😀" * 300}, {"id": "nameless"}]})
+        return self.with_copies(pages) + [{"page_id": 999, "module_name": "Invoices", "fetched_at": NOW, "body": unnamed}]
+
+    def logged_values(self) -> str | None:
+        values = [None, "", "7", 7, Number("7.0"), Number("1e3"), True, "true", [7], {"a": 1}, '":1.50,']
+        return self.choice([to_json(self.some_of(dict.fromkeys(["a", "A", "b.c"], values)))] * 40 + BAD_BODIES)
+
     def cell(self, kind: str) -> str:
         value = self.choice(ODD_CELLS) if self.random() < 0.1 and kind not in ("date", "time") else self.value(kind)
         return "" if value is None else value if isinstance(value, str) else to_json(value)
@@ -369,4 +382,7 @@ def write_awkward_tables(folder: Path, seed: int) -> Path:
         events=make.with_copies(make.events()),
     )
     tables["landed_files"] += make.fair_lists()
-    return write_tables(folder, **tables, **make.sales_documents())
+    tables |= make.sales_documents() | {"module_pages": make.module_pages()}
+    for entry in tables["change_log"]:
+        entry |= {"new_values": make.logged_values(), "change_type": make.choice(["updated"] * 6 + ["deleted", None])}
+    return write_tables(folder, **tables)

@@ -1,12 +1,15 @@
-"""Converting sales documents, and tracing quotes to their invoices."""
+"""Pulling and converting sales documents, and tracing quotes to their invoices."""
 
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from crmweave.plans.pull import high_water_marks, pull_sales_modules
 from crmweave.plans.sales import convert_sales_documents, quote_to_cash
-from tests.support.tables import NOW, assert_added, by, read_table, rows_of, write_tables
+from tests.brute_force import pages, sync
+from tests.brute_force.fields import SALES
+from tests.support.tables import NOW, Stored, assert_added, by, read_table, rows_of, write_tables
 
 
 def test_documents_are_converted_once_under_stable_ids(spark, awkward, tmp_path, stop_before):
@@ -61,3 +64,28 @@ def test_every_order_and_invoice_counts_once(spark, tmp_path):
         (2, None, None, 0, 0, 0, 0, 0, 0),
         (None, None, None, 1, 7, 1, 3, 3, 0),
     }
+
+
+def test_a_stopped_pull_of_the_sales_modules_resumes_and_accounts_for_every_record(spark, awkward, tmp_path, stop_before):
+    with stop_before("invoices.parquet"):
+        pull_sales_modules(spark, awkward, output=tmp_path)
+    assert not (tmp_path / "sync_marks.parquet").exists()
+    pull_sales_modules(spark, awkward, output=tmp_path)
+
+    expected, ledger = list(sync.pull_sales_modules(Stored(awkward))), by(read_table(tmp_path, "pull_ledger"), "table_name")
+    records = list(pages.checked_records(Stored(awkward), SALES, "module_pages"))
+    for table in SALES:
+        outcomes = [row["outcome"] for row in expected if row["table_name"] == table]
+        assert len(by(read_table(tmp_path, table), "id")) == len(outcomes)
+        assert all(ledger[table][outcome] == outcomes.count(outcome) for outcome in ("inserted", "updated"))
+    failures = sum(record["reason"] is not None for record in records)
+    assert len(read_table(tmp_path, "record_quarantine")) == ledger["total"]["failed"] == failures
+    marks = by(high_water_marks(spark, [awkward, tmp_path], modules=SALES), "table_name", "mark")
+    assert marks == {table: ledger[table]["next_mark"] for table in SALES}
+
+
+def test_one_sales_module_can_be_pulled_alone_but_no_other_module(spark, awkward):
+    assert {row["table_name"] for row in rows_of(pull_sales_modules(spark, awkward, modules="quotes"))} == {"quotes"}
+    for module in ("leads", "nothing"):
+        with pytest.raises(ValueError, match="unknown"):
+            pull_sales_modules(spark, awkward, modules=[module])
