@@ -126,6 +126,25 @@ def _write_import(
     log_run(tables, out, "upload", run, as_of)
 
 
+def append_uploads(
+    tables: Tables,
+    out: Output,
+    table: str,
+    unique_key: str,
+    mapping: HeaderMapping,
+    as_of: datetime,
+    where: str = "true",
+) -> tuple[DataFrame, DataFrame]:
+    """Import the table's uploads that meet a condition. Returns all their judged rows, and the new records."""
+    stored = tables[table]
+    require_columns(stored, [unique_key])
+    chunks = _due_chunks(tables, out, files.for_tables(_uploads(tables), [table]).where(where), table)
+    judged = _judge_rows(out, _align(chunks, stored, table, mapping, guess=True), stored, unique_key)
+    records = as_new_records(_accepted(judged), stored, _ROW, as_of)
+    _write_import(tables, out, table, chunks, judged, records, as_of)
+    return judged, records
+
+
 @job
 def import_uploads(
     spark: SparkSession,
@@ -147,11 +166,7 @@ def import_uploads(
     """
     tables, out = Tables(spark, data), Output(spark, output, as_of)
     stored = tables[table]
-    require_columns(stored, [unique_key])
-    chunks = _due_chunks(tables, out, files.for_tables(_uploads(tables), [table]), table)
-    judged = _judge_rows(out, _align(chunks, stored, table, column_mapping or {}, guess=True), stored, unique_key)
-    _write_import(tables, out, table, chunks, judged, as_new_records(_accepted(judged), stored, _ROW, as_of), as_of)
-
+    judged, _ = append_uploads(tables, out, table, unique_key, column_mapping or {}, as_of)
     shown = {name: f"record.{name}" for name in _IMPORT_VIEW if name in stored.columns} | {"sync_status": "'pending'"}
     values = {name: f"IF(outcome = 'inserted', {value}, NULL)" for name, value in shown.items()}
     return pick(judged, "file_id", "row_no", "outcome", **values)

@@ -24,6 +24,7 @@ FREE_COLUMNS = ("new_id", "old_values", "new_values")
 
 # Jobs whose results are estimates, or that are checked together with their options.
 TESTED_ELSEWHERE = {
+    "add_column",
     "approx_column_profile",
     "approx_company_matches",
     "approx_visit_reach",
