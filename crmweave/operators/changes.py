@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from crmweave.functions.casts import to_text
 from crmweave.functions.sql import array_of, first_label, listed, literal, quoted, struct_of
 from crmweave.functions.times import TIME_FORMAT
-from crmweave.operators.frames import aggregate, derive, derive_once, pick, require_columns
+from crmweave.operators.digests import in_changed_ranges
+from crmweave.operators.frames import aggregate, conform, derive, derive_once, pick, require_columns
 from crmweave.operators.keyed import lookup, with_new_ids
 
 _IMAGE_OPTIONS = f"map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', {literal(TIME_FORMAT)})"
@@ -18,14 +19,15 @@ def diff_snapshots(before: DataFrame, after: DataFrame, key: str = "id", ignore:
     """One row per key that was created, updated or deleted between two snapshots of a table.
 
     ``changed_columns`` lists where an updated row differs, apart from the columns to ``ignore``.
-    ``old_values`` and ``new_values`` are the whole row as JSON, and ``{}`` for a missing side.
+    ``old_values`` and ``new_values`` are the whole row as JSON, and ``{}`` for a missing side. A column
+    that was added in between counts as null before. Only rows near a change are shuffled.
     """
     require_columns(after, before.columns)
-    image = f"struct({listed(before.columns)})"
+    compared_columns, image = sorted(set(after.columns) - set(ignore)), f"struct({listed(after.columns)})"
+    before, after = in_changed_ranges(conform(before, after), after, key, compared_columns)
     paired = pick(before, key, old=image).join(pick(after, key, new=image), key, "full")
     differing = array_of(
-        f"IF(old.{quoted(name)} <=> new.{quoted(name)}, NULL, {literal(name)})"
-        for name in sorted(set(before.columns) - set(ignore))
+        f"IF(old.{quoted(name)} <=> new.{quoted(name)}, NULL, {literal(name)})" for name in compared_columns
     )
     compared = derive_once(
         paired, changed_columns=f"IF(old IS NULL OR new IS NULL, array(), array_compact({differing}))"

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmweave.functions.sql import first_label, literal, one_of
+from crmweave.functions.sql import case, first_label, literal, one_of, quoted
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import MIRROR, resolve
 from crmweave.operators import changes, conversion, mutations, patches
@@ -278,8 +278,8 @@ def convert_leads(
 
     The other allowed conversions, such as lead to account or contact to lead, are chosen with
     ``source``, ``target`` and a condition ``where``. Rows that lack a value which the target
-    requires stay unconverted. Writes the next tables, and adds to the log ``conversions``; rows
-    listed there are not converted again. Returns the new records.
+    requires stay unconverted, and go to ``conversion_quarantine``. Writes the next tables, and adds
+    to the log ``conversions``; rows listed there are not converted again. Returns the new records.
     """
     renamed = conversion.renamed_columns(source, target)
     tables, out = Tables(spark, data), Output(spark, output, as_of)
@@ -287,13 +287,17 @@ def convert_leads(
     route = {"from_table": literal(source), "to_table": literal(target)}
     chosen = derive(tables.live(source).where(where), **route)
     due = mutations.not_yet_done(chosen, tables.get("conversions"), [*route, "id"])
-    records = conversion.convert(due, stored, renamed, as_of)
-    records = records.dropna(subset=[field.column for field in resolve(target).own if field.required] or ["id"])
+    converted = conversion.convert(due, stored, renamed, as_of)
     if target == "contacts":
-        records = conversion.link_accounts(records, tables.live("accounts"))
-    records = out.stage("new_records", records)
+        converted = conversion.link_accounts(converted, tables.live("accounts"))
+    lacking = case((f"{quoted(f.column)} IS NULL", literal(f.column)) for f in resolve(target).own if f.required)
+    checked = out.stage("new_records", derive(converted, _lacking=f"string({lacking})"))
+    records = checked.where("_lacking IS NULL").drop("_lacking")
+    refused = pick(
+        checked.where("_lacking IS NOT NULL"), **route, id="converted_id", reason="'missing_required'", field="_lacking"
+    )
 
-    written = {target: mutations.insert(stored, records)}
+    written = {target: mutations.insert(stored, records), "conversion_quarantine": refused}
     done = pick(records, **route, id="converted_id", new_id="id", converted_at=literal(as_of))
     if delete_source:
         written[source] = mutations.delete(tables[source], done, as_of)
