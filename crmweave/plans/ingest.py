@@ -6,10 +6,11 @@ from crmweave.functions.text import full_name
 from crmweave.jobs import job
 from crmweave.modules import MIRROR, ModuleChoice, resolve_all
 from crmweave.operators.frames import derive, pick, pick_present
+from crmweave.operators.keyed import flag_matches
 from crmweave.operators.mutations import not_yet_done
 from crmweave.sources import files, pages
 from crmweave.sources.exports import read_exports
-from crmweave.sources.landing import files_in, pages_in
+from crmweave.sources.landing import IN_PLACE_BYTES, files_in, pages_in
 from crmweave.sources.storage import PathLike
 from crmweave.sources.tables import Data, Output, Tables
 
@@ -25,15 +26,43 @@ def land_pages(
 
 @job
 def land_files(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, path: str, kind: str, target_table: str
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    path: str,
+    kind: str,
+    target_table: str,
+    in_place_bytes: int = IN_PLACE_BYTES,
 ) -> DataFrame:
-    """Add the files under a path to ``landed_files`` as export or upload, unless they are there already."""
+    """Add the files under a path to ``landed_files`` as export or upload, unless they are there already.
+
+    A CSV or TSV file of over ``in_place_bytes`` may have any size. It is only noted and must stay where it is;
+    the jobs that load it then read it with one task per split.
+    """
     if kind not in ("export", "upload"):
         raise ValueError(f"kind must be export or upload, not {kind!r}")
-    found = not_yet_done(
-        files_in(spark, path, kind, target_table), Tables(spark, data).get("landed_files"), ["file_id"]
+    found = files_in(spark, path, kind, target_table, in_place_bytes)
+    new = not_yet_done(found, Tables(spark, data).get("landed_files"), ["file_id"])
+    return Output(spark, output).append("landed_files", new).drop("file_bytes")
+
+
+@job
+def archive_members(spark: SparkSession, data: Data) -> DataFrame:
+    """List the CSV members of all landed archives, to trace a row number to its member or find the damaged one.
+
+    Gives each member's unpacked size and, if its whole archive is readable, its data rows and the number of
+    the first. An archive without a readable directory is one damaged member with the number 0.
+    """
+    zipped = Tables(spark, data)["landed_files"].where(f"{files.FILE_FORMAT} = 'zip'")
+    directory, _ = files.unpack_archives(zipped)
+    return pick(
+        flag_matches(directory, directory.where("error IS NOT NULL"), ["file_id"], "is_refused"),
+        *"file_id member_no member_name member_bytes".split(),
+        is_damaged="error IS NOT NULL",
+        first_row_no="IF(is_refused, NULL, rows_before + 1)",
+        data_rows="IF(is_refused, NULL, data_rows)",
     )
-    return Output(spark, output).append("landed_files", found).drop("file_bytes")
 
 
 @job

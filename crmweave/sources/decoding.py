@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 from typing import IO
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 
@@ -22,7 +22,7 @@ BATCH_ROWS = 5_000
 DELIMITERS = {"csv": ",", "tsv": "\t"}
 
 # What the standard library raises for bytes that are not a whole file of their format.
-_DAMAGE = (
+DAMAGE = (
     BadZipFile,
     csv.Error,
     ElementTree.ParseError,
@@ -116,6 +116,11 @@ def _workbook_rows(book: ZipFile) -> Rows:
             yield number - 1, cells
 
 
+def is_csv_member(entry: ZipInfo) -> bool:
+    """Whether a member of an archive is read; all others are ignored."""
+    return entry.filename.lower().endswith(".csv")
+
+
 def _grids(file_format: str, content: bytes) -> Iterator[Rows]:
     """The grids of a file, each starting with its header. Only an archive has several."""
     stream = io.BytesIO(content)
@@ -125,9 +130,8 @@ def _grids(file_format: str, content: bytes) -> Iterator[Rows]:
         yield _workbook_rows(ZipFile(stream))
     elif file_format == "zip":
         archive = ZipFile(stream)
-        for entry in archive.infolist():
-            if entry.filename.lower().endswith(".csv"):
-                yield _delimited_rows(archive.open(entry), DELIMITERS["csv"])
+        for entry in filter(is_csv_member, archive.infolist()):
+            yield _delimited_rows(archive.open(entry), DELIMITERS["csv"])
     else:
         raise ValueError(f"unsupported format {file_format!r}")
 
@@ -154,7 +158,7 @@ def decode(file_format: str, content: bytes) -> Iterator[dict]:
     """The chunks of a file, in one pass. If it turns out damaged, a last chunk has the ``error``."""
     try:
         yield from _chunks(file_format, content)
-    except _DAMAGE as error:
+    except DAMAGE as error:
         yield {"rows": [], "error": f"{type(error).__name__}: {error}"}
 
 

@@ -2,6 +2,9 @@
 
 A chunk holds up to a few hundred ``rows`` and the ``header`` that they belong to. Whatever
 depends only on the header is worked out once per chunk, before the rows are exploded.
+
+Most files are decoded by one task each. The members of a large archive are dealt out to tasks of
+their own, and a large CSV or TSV file that was landed in place is read by one task per split.
 """
 
 from collections.abc import Iterable
@@ -9,14 +12,22 @@ from collections.abc import Iterable
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from crmweave.functions.sql import literal, one_of
-from crmweave.operators.frames import derive, pick, spread_small_source
+from crmweave.functions.sql import first_label, literal, one_of
+from crmweave.operators.frames import aggregate, derive, pick, spread, spread_small_source, union_all
 from crmweave.operators.keyed import lookup
-from crmweave.sources import decoding
+from crmweave.operators.scans import Scan
+from crmweave.sources import archives, decoding, split_csv
+from crmweave.sources.meters import Meter
+from crmweave.sources.storage import exists, materialize
 from crmweave.sources.tables import Output
 
 # The decoder travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(decoding)
+cloudpickle.register_pickle_by_value(archives)
+
+# The session setting for the size above which an archive is unpacked member by member. No result depends on it.
+LARGE_ARCHIVE_BYTES = "spark.crmweave.largeArchiveBytes"
+_DEFAULT_LARGE_ARCHIVE = 8 << 20
 
 FILE_FORMAT = "lower(substring_index(file_name, '.', -1))"
 
@@ -26,10 +37,9 @@ LANDING = ("landed_at", "file_id", "row_no")
 # A row as it is kept in a quarantine.
 RAW_ROW = "to_json(struct(header, cells))"
 
-_CHUNK_SCHEMA = (
-    "file_id bigint, target_table string, file_name string, landed_at timestamp, format string, "
-    "header array<string>, first_row_no int, rows array<array<string>>, error string"
-)
+_DESCRIPTION = ("file_id", "target_table", "file_name", "landed_at", "format")
+_CHUNK_SCHEMA = "header array<string>, first_row_no int, rows array<array<string>>, error string"
+_MEMBER = ["file_id", "member_no"]
 
 
 def of_kind(files: DataFrame, kind: str) -> DataFrame:
@@ -42,10 +52,44 @@ def for_tables(files: DataFrame, table_names: Iterable[str]) -> DataFrame:
     return files.where(one_of("target_table", table_names))
 
 
-def read_chunks(files: DataFrame) -> DataFrame:
-    """Decode landed files by their extension. The last chunk of a damaged file has an ``error``."""
-    described = pick(files, "file_id", "target_table", "file_name", "landed_at", "file_bytes", format=FILE_FORMAT)
-    return spread_small_source(described, "file_id").mapInArrow(decoding.decode_batches, _CHUNK_SCHEMA)
+def _other_columns(files: DataFrame) -> str:
+    return files.drop("file_bytes").schema.toNullable().toDDL()
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    """Replace ``file_bytes`` by chunks, according to ``format``. The last chunk of a damaged file has an ``error``."""
+    return files.mapInArrow(decoding.decode_batches, f"{_other_columns(files)}, {_CHUNK_SCHEMA}")
+
+
+def unpack_archives(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The directory of some archives' CSV members, and their chunks. Each member is a task's work of its own.
+
+    The directory has each member's ``data_rows``, the ``rows_before`` it in its archive, and any ``error``.
+    """
+    described = pick(derive(files, format=FILE_FORMAT), *_DESCRIPTION, "file_bytes")
+    listed = described.mapInArrow(archives.list_members, f"{_other_columns(described)}, {archives.MEMBER_SCHEMA}")
+    chunks = materialize(derive(_decoded(spread(listed, *_MEMBER)), data_rows="size(rows)"))
+    sizes = aggregate(chunks, [*_MEMBER, "member_name", "member_bytes"], data_rows="sum(data_rows)", error="max(error)")
+    summed = Scan.of(materialize(sizes), ["file_id"], ["member_no"]).running(rows_before="sum(data_rows)").rows
+    directory = materialize(derive(summed, rows_before="int(rows_before - data_rows)"))
+    placed = lookup(chunks, pick(directory, *_MEMBER, "rows_before"), _MEMBER, "inner")
+    numbered = derive(placed, first_row_no="first_row_no + rows_before")
+    return directory, pick(numbered, *_DESCRIPTION, "member_no", "header", "first_row_no", "rows", "error")
+
+
+def _read_in_place(files: DataFrame) -> DataFrame:
+    """The chunks of files that have a ``file_path``. Only the paths come to the driver, as for any Spark read."""
+    spark, key = files.sparkSession, split_csv.FILE_KEY.format(path="file_path", modified="landed_at")
+    described = materialize(pick(files, *_DESCRIPTION, "file_path", file_key=key))
+    present = [file for file in pick(described, "format", "file_path").distinct().collect() if exists(spark, file[1])]
+    parts = [spark.read.schema(f"file_key bigint, {_CHUNK_SCHEMA}").parquet()]
+    for file_format, delimiter in decoding.DELIMITERS.items():
+        if uris := [file.file_path for file in present if file.format == file_format]:
+            parts.append(split_csv.read_split_files(spark, uris, delimiter))
+    chunks = materialize(union_all(parts))
+    unread = described.join(pick(chunks, "file_key").distinct(), "file_key", "left_anti")
+    lost = derive(unread, error="'the file is empty, gone, or has changed since it landed'")
+    return union_all([lookup(chunks, described, ["file_key"], "inner"), lost]).drop("file_key", "file_path")
 
 
 def stage_files(files: DataFrame, out: Output, by_table: bool = False) -> DataFrame:
@@ -53,10 +97,31 @@ def stage_files(files: DataFrame, out: Output, by_table: bool = False) -> DataFr
 
     With ``by_table`` each target table's chunks are stored apart, for ``chunks_of`` to read only those.
     """
-    keyed = derive(read_chunks(files), table_key="xxhash64(target_table)")
-    chunks = out.stage("file_chunks", keyed, ["table_key"] if by_table else [])
-    errors = pick(chunks.where("error IS NOT NULL"), "file_id", "target_table", "file_name", "error")
-    return lookup(chunks.drop("error"), out.write("unreadable_files", errors), ["file_id"], "left_anti")
+
+    def staged(name: str, chunks: DataFrame, meter: Meter | None = None) -> DataFrame:
+        keyed = derive(chunks, table_key="xxhash64(target_table)")
+        return out.stage(name, keyed, ["table_key"] if by_table else [], meter)
+
+    large = int(out.spark.conf.get(LARGE_ARCHIVE_BYTES, str(_DEFAULT_LARGE_ARCHIVE)))
+    readers = {"split_chunks": _read_in_place, "member_chunks": lambda chosen: unpack_archives(chosen)[1]}
+    way = first_label(
+        split_chunks="file_path IS NOT NULL" if "file_path" in files.columns else "false",
+        member_chunks=f"{FILE_FORMAT} = 'zip' AND length(file_bytes) > {large}",
+    )
+    routed = derive(files, format=FILE_FORMAT, way=way)
+
+    # The large files pass the decoder empty and are counted on the way, so that without any there is no second scan.
+    ordinary = pick(routed, *_DESCRIPTION, "way", file_bytes="IF(way IS NULL, file_bytes, X'')")
+    meter = Meter(**{name: f"count_if(way = '{name}')" for name in readers})
+    first = staged("file_chunks", _decoded(spread_small_source(ordinary, "file_id")), meter)
+    parts = [derive(first.where("way IS NULL").drop("way"), member_no="0")]
+    for name, count in meter.read(first).items():
+        if count:
+            parts.append(staged(name, readers[name](routed.where(f"way = '{name}'"))))
+
+    chunks, described = union_all(parts), ["file_id", "target_table", "file_name"]
+    errors = aggregate(chunks.where("error IS NOT NULL"), described, error="min_by(error, member_no)")
+    return lookup(chunks.drop("error", "member_no"), out.write("unreadable_files", errors), ["file_id"], "left_anti")
 
 
 def chunks_of(chunks: DataFrame, target_table: str) -> DataFrame:

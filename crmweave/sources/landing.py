@@ -2,29 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmweave.functions.sql import literal
-from crmweave.operators.frames import pick
+from crmweave.functions.sql import literal, one_of
+from crmweave.operators.frames import pick, union_all
+from crmweave.sources.decoding import DELIMITERS
 
 # The same file gives the same key on every read, and a file that is replaced gives a new one.
 _FILE_KEY = "xxhash64(path, modificationTime)"
 
+# A CSV or TSV file of more bytes than this is not copied, but read from where it is by many tasks.
+IN_PLACE_BYTES = 64 << 20
+
 
 def _raw_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
 
 
-def files_in(spark: SparkSession, path: str, kind: str, target_table: str) -> DataFrame:
-    """The CSV, TSV, ZIP and workbook files under a path, as exports or uploads for one table."""
-    return pick(
-        _raw_files(spark, path),
-        file_id=_FILE_KEY,
-        kind=literal(kind),
-        target_table=literal(target_table),
-        file_name="substring_index(path, '/', -1)",
-        user_id="CAST(NULL AS string)",
-        landed_at="modificationTime",
-        file_bytes="content",
-    )
+def files_in(
+    spark: SparkSession, path: str, kind: str, target_table: str, in_place_bytes: int = IN_PLACE_BYTES
+) -> DataFrame:
+    """The CSV, TSV, ZIP and workbook files under a path, as exports or uploads for one table.
+
+    A CSV or TSV file of over ``in_place_bytes`` is not opened. It gets a ``file_path`` and empty ``file_bytes``.
+    """
+    described = {
+        "file_id": _FILE_KEY,
+        "kind": literal(kind),
+        "target_table": literal(target_table),
+        "file_name": "substring_index(path, '/', -1)",
+        "user_id": "CAST(NULL AS string)",
+        "landed_at": "modificationTime",
+    }
+    is_delimited = one_of("lower(substring_index(_metadata.file_name, '.', -1))", DELIMITERS)
+    found, stays = _raw_files(spark, path), f"{is_delimited} AND _metadata.file_size > {in_place_bytes:d}"
+    copied = pick(found.where(f"NOT ({stays})"), **described, file_bytes="content")
+    return union_all([copied, pick(found.where(stays), **described, file_bytes="X''", file_path="_metadata.file_path")])
 
 
 def pages_in(spark: SparkSession, path: str, module_name: str) -> DataFrame:
