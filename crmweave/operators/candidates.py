@@ -3,6 +3,9 @@
 Stored rows with equal values are one *profile*. A value that a large share of the profiles have is
 taken for a placeholder, and counts only together with a further field that is equal or spelled
 alike. Two agreements always count, however many profiles have them; their pairs are made in tiles.
+
+Only two placeholders that are themselves that frequent together, such as a phone of zeros and the company
+Unknown, make a *crowd*. Its profiles are strangers unless more agrees, so an outside row meets them as one class.
 """
 
 from dataclasses import dataclass
@@ -99,6 +102,15 @@ class Blocks:
     def _is_placeholder(self) -> str:
         return f"(size(fields) = 1 AND holders > {self.placeholder_above:d})"
 
+    @property
+    def _is_crowd(self) -> str:
+        is_named = f"arrays_overlap(fields, {array_of(map(literal, ('name', *_NAME_PARTS)))})"
+        return f"(size(fields) = 2 AND NOT {is_named} AND holders > {self.placeholder_above:d})"
+
+    @property
+    def _is_unpaired(self) -> str:
+        return f"({self._is_placeholder} OR {self._is_crowd})"
+
     def _spelled_alike(self) -> tuple[DataFrame, DataFrame]:
         """Blocks in which an outside row meets the profiles with its placeholder and a similar ``spelled`` value."""
         is_common = f"{self._is_placeholder} AND spelled IS NOT NULL"
@@ -112,13 +124,17 @@ class Blocks:
         return materialize(seeking), pick(stored, "id", block="xxhash64(block, spelled)")
 
     def candidates(self, tile_rows: int = TILE_ROWS) -> DataFrame:
-        """Each pair of an outside ``id`` and a profile's ``match_id`` that share more than a single placeholder."""
+        """Each pair of an outside ``id`` and a profile's ``match_id`` that share more than placeholders."""
         seeking, sought = (
-            union_all([pick(side.where(f"NOT {self._is_placeholder}"), "id", "block"), alike])
+            union_all([pick(side.where(f"NOT {self._is_unpaired}"), "id", "block"), alike])
             for side, alike in zip((self.outside, self.stored), self._spelled_alike())
         )
         return pick(join_blocks(seeking, sought, "true", tile_rows), id="l.id", match_id="r.id").distinct()
 
+    def crowds(self) -> DataFrame:
+        """Each outside ``id`` with each ``crowd`` that it is in, that crowd's ``fields``, and its ``holders``."""
+        return pick(self.outside.where(self._is_crowd), "id", "fields", "holders", crowd="block")
+
     def ambiguous(self, candidates: DataFrame) -> DataFrame:
         """The outside rows with a placeholder but no candidate: their narrowest ``fields``, and its ``holders``."""
         placeholders = self.outside.where(self._is_placeholder)
@@ -126,8 +142,12 @@ class Blocks:
         return narrowest.selectExpr("id", "narrowest.*").join(pick(candidates, "id").distinct(), "id", "left_anti")
 
     def placeholder_holders(self) -> DataFrame:
-        """A row for each outside ``id`` and each ``profile_id`` that has a ``placeholder`` in a ``field``."""
+        """A row for each outside ``id`` and each ``profile_id`` that has a ``placeholder`` in a ``field``.
+
+        A crowd is listed like a placeholder, with both its fields joined by a plus sign.
+        """
+        described = {"placeholder": "block", "field": "array_join(fields, '+')"}
         return union_all(
-            pick(side.where(self._is_placeholder), placeholder="block", field="fields[0]", **{name: "id"})
+            pick(side.where(self._is_unpaired), **described, **{name: "id"})
             for name, side in (("id", self.outside), ("profile_id", self.stored))
         )

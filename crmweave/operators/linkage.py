@@ -6,6 +6,7 @@ each level is among true matches and among the rest, and so what each agreement
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from crmweave.functions.sql import any_of, array_of, case, literal, struct_of
 from crmweave.functions.trigrams import overlap_share, trigrams
 from crmweave.operators.candidates import FIELDS, SIMILAR_ABOVE, SPELLED_FIELDS, Blocks
-from crmweave.operators.frames import aggregate, derive, pick
+from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.keyed import lookup
 from crmweave.sources.storage import materialize
 
@@ -46,6 +47,16 @@ def _level(field: str) -> str:
     return case(((test, str(LEVELS.index(level))) for level, test in tests.items()), str(LEVELS.index("different")))
 
 
+def _crowd_level(field: str) -> str:
+    """How a row agrees with a stranger of its crowd."""
+    tests = {
+        "common": f"array_contains(fields, '{field}')",
+        "missing": f"own.{field} IS NULL",
+        "vague": f"{field}_rarity < 1",
+    }
+    return case(((test, str(LEVELS.index(level))) for level, test in tests.items()), str(LEVELS.index("different")))
+
+
 def _with_holders(people: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add the struct ``holders``: for each field, how many profiles have the person's value."""
     counts = struct_of(**{field: f"max(IF(fields[0] = '{field}', holders, 0))" for field in FIELDS})
@@ -57,6 +68,7 @@ def compare_candidates(outside: DataFrame, profiles: DataFrame, blocks: Blocks)
 
     A field's ``rarity`` is 1 for ordinary values, and falls as a common one gets more frequent. It is
     relative to the field's median, so it stays the same when the table and all its values multiply.
+    One row with a ``crowd`` and no ``match_id`` stands for the ``links`` to all that crowd's profiles.
     """
     stored = _with_holders(profiles, blocks.stored)
     # A placeholder on most of the profiles must not pass for the typical value.
@@ -68,14 +80,18 @@ def compare_candidates(outside: DataFrame, profiles: DataFrame, blocks: Blocks)
     typical = pick(stored, **medians).first()
     own = pick(_with_holders(outside, blocks.outside), "id", own="struct(*)")
     pairs = lookup(blocks.candidates().join(own, "id"), pick(stored, match_id="id", other="struct(*)"), ["match_id"])
-    holders = (f"greatest(own.holders.{field}, other.holders.{field}, 1)" for field in FIELDS)
-    rarities = {
-        f"{field}_rarity": f"least(1D, {COMMON_RATIO * median} / {count})"
-        for field, median, count in zip(FIELDS, typical, holders)
-    }
-    levels = {field: _level(field) for field in FIELDS}
-    rated = derive(pairs, **rarities)
-    return materialize(pick(rated, "id", "match_id", *rarities, equal_rows="other.equal_rows", **levels))
+
+    def rated(rows: DataFrame, sides: Sequence[str], level: Callable[[str], str], **shown: str) -> DataFrame:
+        counts = (f"greatest({', '.join(f'{side}.holders.{field}' for side in sides)}, 1)" for field in FIELDS)
+        rarities = {
+            f"{field}_rarity": f"least(1D, {COMMON_RATIO * median} / {count})"
+            for field, median, count in zip(FIELDS, typical, counts)
+        }
+        return pick(derive(rows, **rarities), "id", *rarities, **shown, **{field: level(field) for field in FIELDS})
+
+    singles = rated(pairs, ["own", "other"], _level, match_id="match_id", equal_rows="other.equal_rows", links="1L")
+    classes = rated(blocks.crowds().join(own, "id"), ["own"], _crowd_level, crowd="crowd", links="holders")
+    return materialize(union_all([singles, classes]))
 
 
 @dataclass(frozen=True)
@@ -117,7 +133,7 @@ def fit_linkage_model(compared: DataFrame) -> LinkageModel:
     is_telling = any_of(f"{field} IN ({LEVELS.index('similar')}, {LEVELS.index('equal')})" for field in FIELDS)
     rarity = " * ".join(f"IF({field} = {LEVELS.index('common')}, {field}_rarity, 1)" for field in FIELDS)
     # Decimals have the same sum in any order.
-    weight = f"CAST(IF({is_telling}, 1, {rarity}) AS decimal(20, 12))"
+    weight = f"CAST(links * IF({is_telling}, 1, {rarity}) AS decimal(26, 12))"
     patterns = aggregate(compared, FIELDS, pairs=f"bigint(ceil(sum({weight})))").orderBy(*FIELDS).collect()
     counted = np.array(patterns, dtype=np.int64).reshape(-1, len(FIELDS) + 1)
     shown, pairs = np.eye(len(LEVELS))[counted[:, :-1]], counted[:, -1]

@@ -57,6 +57,10 @@ def learned_match_confidence(
     are rated. Prospects that share nothing but a placeholder with any lead are written to
     ``ambiguous_prospects``, and ``placeholder_holders`` lists each placeholder's prospects and profiles.
 
+    Where that many profiles share two placeholders, a prospect that has both gets one row for all of them:
+    without a ``lead_id``, but with the number of ``links`` and the ``crowd``, under which ``placeholder_holders``
+    lists them. Those of them that agree in anything more also get a row of their own.
+
     The model learns from the candidates themselves what agreement on email, phone, name and
     company is worth, and is written as ``match_model.json``. A prospect's best candidate gets the
     decision apply if its confidence reaches ``apply_from`` and no other lead ties with it; all
@@ -79,11 +83,11 @@ def learned_match_confidence(
     model = linkage.fit_linkage_model(compared)
     out.folder.write_text("match_model.json", json.dumps(asdict(model), indent=2))
     # A prospect meets each profile at most once, so this window splits a crowded block's pairs by prospect.
-    best_first = "OVER (PARTITION BY id ORDER BY confidence DESC, match_id)"
+    best_first = "OVER (PARTITION BY id ORDER BY confidence DESC, match_id NULLS LAST, crowd)"
     ranked = derive(
         derive(compared, confidence=model.confidence()),
         match_rank=f"row_number() {best_first}",
-        is_tied=f"equal_rows > 1 OR confidence <=> lead(confidence) {best_first}",
+        is_tied=f"crowd IS NOT NULL OR equal_rows > 1 OR confidence <=> lead(confidence) {best_first}",
     )
     levels = array_of(map(literal, linkage.LEVELS))
     return pick(
@@ -95,4 +99,6 @@ def learned_match_confidence(
         confidence="confidence",
         decision=f"IF(match_rank = 1 AND NOT is_tied AND confidence >= {literal(apply_from)}, 'apply', 'review')",
         **{f"{field}_agreement": f"{levels}[{field}]" for field in FIELDS},
+        crowd="crowd",
+        links="links",
     )

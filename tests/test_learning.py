@@ -167,6 +167,22 @@ def test_a_crowd_with_two_placeholders_is_rated_and_does_not_bend_the_model(spar
     write_tables(tmp_path, leads=[as_recorded(draw, person) for person in people[:1000]], prospects=listed)
 
     candidates = learned_match_confidence(spark, tmp_path)
-    assert candidates.count() > 200**2
+    assert sum(row["links"] for row in rows_of(candidates)) > 200**2
     applied = [row["prospect_id"] == row["lead_id"] for row in rows_of(candidates.where("decision = 'apply'"))]
     assert sum(applied) >= 0.99 * len(applied) and sum(applied) >= 0.9 * 500
+
+
+def test_a_crowd_is_one_row_per_prospect_from_which_all_its_pairs_follow(spark, tmp_path):
+    blank = {"company": "Unknown", "phone": "0000000000"}
+    people = [person | (blank if person["id"] % 3 == 0 else {}) for person in made_up_people(Random(2), 3_000)]
+    same = ("id", "last_name", "phone")
+    listed = [{"company_name": row["company"]} | {name: row[name] for name in same} for row in people[1_500:]]
+    data = write_tables(tmp_path / "data", leads=people[:1_500], prospects=listed)
+    rows = rows_of(learned_match_confidence(spark, data, output=tmp_path / "out"))
+    assert len(rows) < 3 * 1_500
+
+    members = groups(read_table(tmp_path / "out", "placeholder_holders"), itemgetter("placeholder"))
+    classes = [row for row in rows if row["crowd"]]
+    assert {(row["lead_id"], row["links"], row["decision"]) for row in classes} == {(None, 500, "review")}
+    pairs = {(row["prospect_id"], other["profile_id"]) for row in classes for other in members[row["crowd"]]}
+    assert {pair for pair in pairs if pair[1] is not None} == set(product(range(1_500, 3_000, 3), range(0, 1_500, 3)))
