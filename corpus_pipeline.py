@@ -1,7 +1,8 @@
 """From raw documents to a shuffled, tokenized training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, whatever further ones there are and
+however those are named. Every stage reads texts of any length whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,33 +15,51 @@ from crmweave.llm.mixing import mix_sources
 from crmweave.llm.near_duplicates import drop_near_duplicates
 from crmweave.llm.quality_rules import apply_quality_rules
 from crmweave.llm.queries import BYTE_BPE_FILE, documents, tokenizer_file
-from crmweave.sources.storage import PathLike
+from crmweave.sources.storage import PathLike, passing_scratch
 from crmweave.sources.tables import Data, Output, Tables
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike the others of their language and source."""
+    """Drop documents that are too short, too repetitive, or unlike the others of their language and source.
+
+    Null and empty texts go, and null is a language or source like any other. Copies of a row share
+    their verdict, and a distance exactly at the limit stays.
+    """
     return without_rejected(docs, apply_quality_rules(docs))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
-    """Drop documents that the classifier rejects. It also learns from labelled ones that were dropped before."""
+    """Drop documents that the classifier rejects. It also learns from labelled ones that were dropped before.
+
+    A null text is scored as an empty one, and a null in the metadata is a category. Copies of a row
+    share their verdict, and a score of exactly one half stays. If the labels lack a class, all stay.
+    """
     tables = Tables(spark, sf_dir)
     return without_rejected(docs, classify_quality(docs, tables["labels"], labelled_docs=tables["documents"]))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
-    """Keep one document of each group that a similarity of 0.8 over five-word shingles connects."""
+    """Keep the lowest id of each group that a similarity of 0.8 or more over five-word shingles connects.
+
+    Rows without words or without an id belong to no group and stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
-    """Repeat and shuffle documents so that each source's share follows the square root of its size."""
+    """Repeat and shuffle documents so that each source's share follows the square root of its size.
+
+    Null is a source like any other, and null or empty texts are mixed like the rest. Copies of a row
+    draw the same number of repeats.
+    """
     return mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
-    """Replace each text by its token ids."""
+    """Replace each text by ``token_ids`` and ``n_tokens``, which take the place of any columns of those names.
+
+    A null or empty text has no tokens. Every row stays, repeated or not.
+    """
     return encode_documents(docs, tokenizer_file(BYTE_BPE_FILE))
 
 
@@ -57,11 +76,13 @@ def run(spark: SparkSession, sf_dir: Data, output: PathLike | None = None) -> Da
     """Apply the stages to the documents of a data folder, writing each result and reading it again.
 
     With an ``output`` folder the results are kept there, and a stopped run resumes after its last
-    finished stage. Without one they go to shared scratch space.
+    finished stage. Without one they go to shared scratch space. A stage's own scratch space is freed
+    once its result is written.
     """
     with writing_to(spark, output, "corpus_pipeline", {"data": sf_dir}):
-        docs, results = documents(spark, sf_dir), Output(spark, output)
+        docs, folder = documents(spark, sf_dir), Output(spark, output).folder
         for name, stage in STAGES:
-            path = results.folder.publish(f"{name}.parquet", lambda to: stage(spark, docs, sf_dir).write.parquet(to))
+            with passing_scratch():
+                path = folder.publish(f"{name}.parquet", lambda to: stage(spark, docs, sf_dir).write.parquet(to))
             docs = spark.read.parquet(path)
     return docs

@@ -18,7 +18,7 @@ from crmweave.operators.keyed import lookup
 from crmweave.operators.scans import Scan
 from crmweave.sources import archives, decoding, split_csv
 from crmweave.sources.meters import Meter
-from crmweave.sources.storage import exists, materialize
+from crmweave.sources.storage import materialize, modified_millis
 from crmweave.sources.tables import Output
 
 # The decoder travels with the task, so executors do not need this package installed.
@@ -81,15 +81,13 @@ def _read_in_place(files: DataFrame) -> DataFrame:
     """The chunks of files that have a ``file_path``. Only the paths come to the driver, as for any Spark read."""
     spark, key = files.sparkSession, split_csv.FILE_KEY.format(path="file_path", modified="landed_at")
     described = materialize(pick(files, *_DESCRIPTION, "file_path", file_key=key))
-    present = [file for file in pick(described, "format", "file_path").distinct().collect() if exists(spark, file[1])]
-    parts = [spark.read.schema(f"file_key bigint, {_CHUNK_SCHEMA}").parquet()]
+    noted = pick(described, "file_key", "file_path", "format", millis="unix_millis(landed_at)").distinct().collect()
+    lost = {file.file_key for file in noted if modified_millis(spark, file.file_path) != file.millis}
+    parts = [derive(described.where(one_of("file_key", lost)), error="'the file is gone, or changed after it landed'")]
     for file_format, delimiter in decoding.DELIMITERS.items():
-        if uris := [file.file_path for file in present if file.format == file_format]:
-            parts.append(split_csv.read_split_files(spark, uris, delimiter))
-    chunks = materialize(union_all(parts))
-    unread = described.join(pick(chunks, "file_key").distinct(), "file_key", "left_anti")
-    lost = derive(unread, error="'the file is empty, gone, or has changed since it landed'")
-    return union_all([lookup(chunks, described, ["file_key"], "inner"), lost]).drop("file_key", "file_path")
+        if uris := [file.file_path for file in noted if file.format == file_format and file.file_key not in lost]:
+            parts.append(lookup(split_csv.read_split_files(spark, uris, delimiter), described, ["file_key"], "inner"))
+    return union_all(parts).drop("file_key", "file_path")
 
 
 def stage_files(files: DataFrame, out: Output, by_table: bool = False) -> DataFrame:

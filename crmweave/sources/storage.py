@@ -4,8 +4,9 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
@@ -18,12 +19,15 @@ PathLike = str | os.PathLike[str]
 # The scratch folder that ``materialize`` made for each frame that it returned.
 _MATERIALIZED: WeakKeyDictionary[DataFrame, "Folder"] = WeakKeyDictionary()
 
+# The scratch folders that have been made within the innermost ``passing_scratch``.
+_PASSING: ContextVar[list["Folder"]] = ContextVar("passing_scratch")
+
 
 class Folder:
     """A folder, reached through the Hadoop file system client of a session."""
 
     def __init__(self, spark: SparkSession, path: PathLike):
-        self.path = os.fspath(path).rstrip("/")
+        self.path, self._is_scratch = os.fspath(path).rstrip("/"), False
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._entry(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,9 +35,10 @@ class Folder:
     def scratch(cls, spark: SparkSession) -> "Folder":
         """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
         folder = cls(spark, f"{shared_root(spark)}/crmweave-{uuid.uuid4().hex}")
-        itself = folder._entry(".")
+        itself, folder._is_scratch = folder._entry("."), True
         folder._files.mkdirs(itself)
         folder._files.deleteOnExit(itself)
+        _PASSING.get([]).append(folder)
         return folder
 
     def _entry(self, name: str):
@@ -96,10 +101,11 @@ def as_pattern(uri: str) -> str:
     return _escaped(unquote(uri))
 
 
-def exists(spark: SparkSession, uri: str) -> bool:
-    """Whether there still is a file that Spark has reported under a URI."""
+def modified_millis(spark: SparkSession, uri: str) -> int | None:
+    """When the file that Spark has reported under a URI was last modified; None if it is gone."""
     parent, _, name = unquote(uri).rpartition("/")
-    return name in Folder(spark, parent)
+    folder = Folder(spark, parent)
+    return folder._files.getFileStatus(folder._entry(name)).getModificationTime() if name in folder else None
 
 
 def pattern_for(paths: Sequence[str]) -> str:
@@ -143,8 +149,27 @@ def materialize_measured(frame: DataFrame, /, **measures: str) -> tuple[DataFram
     return written, written.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items())).first()
 
 
+def free(scratch: Folder) -> None:
+    """Remove a folder that ``Folder.scratch`` made. Any other folder is refused."""
+    if not scratch._is_scratch:
+        raise ValueError(f"{scratch.path} is no scratch folder")
+    scratch._files.delete(scratch._entry("."), True)
+
+
 def discard(*frames: DataFrame) -> None:
     """Free the scratch space of frames that ``materialize`` returned and that nothing will read again."""
     for frame in frames:
-        folder = _MATERIALIZED.pop(frame)
-        folder._files.delete(folder._entry("."), True)
+        free(_MATERIALIZED.pop(frame))
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Free all scratch space that is taken within a block. What is to last must be written elsewhere."""
+    made: list[Folder] = []
+    outer = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(outer)
+        for folder in made:
+            free(folder)
