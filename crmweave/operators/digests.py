@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crmweave.functions.casts import WHOLE_TYPES
 from crmweave.functions.sql import literal, quoted
 from crmweave.functions.times import TIME_FORMAT
-from crmweave.operators.frames import aggregate, derive, pick, plain_columns
+from crmweave.operators.frames import aggregate, derive, pick, plain_columns, union_all
 from crmweave.sources.storage import materialize
 
 # With one change in a thousand rows, about one range in sixty differs.
@@ -46,7 +46,7 @@ def in_changed_ranges(
         pick(snapshot, key_range=key_range, digest=_row_hash(snapshot, [key, *columns]), surplus=sign)
         for snapshot, sign in ((before, "-1"), (after, "1"))
     ]
-    ranges = aggregate(hashed[0].unionByName(hashed[1]), ["key_range"], digest="bit_xor(digest)", surplus="sum(surplus)")
+    ranges = aggregate(union_all(hashed), ["key_range"], digest="bit_xor(digest)", surplus="sum(surplus)")
 
     def word(of_range: str) -> str:
         return f"pmod(shiftright({of_range}, 6), {bitmap_words:d})"

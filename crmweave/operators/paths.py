@@ -12,12 +12,20 @@ from crmweave.functions.sql import any_of
 from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.keyed import salted_lookup, with_group_measures
 from crmweave.session import concurrently
-from crmweave.sources.storage import discard, materialize, materialize_measured
+from crmweave.sources.meters import Meter
+from crmweave.sources.storage import discard, materialize
 
 # The longest way through a ring can only be found by trying all ways. More than this many at once are refused.
 MAX_WALKS = 100_000_000
 
 
+def _counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
+    """``materialize`` rows, and count on the way how many meet each condition."""
+    meter = Meter(**{str(number): f"count_if({condition})" for number, condition in enumerate(conditions)})
+    written = materialize(meter.attach(rows))
+    return written, list(meter.read(written).values())
+
+
 def relax(nodes: DataFrame, edges: DataFrame, /, **measures: str) -> DataFrame:
     """Hand values down the edges until nothing changes, and add whether each ``node`` ``is_settled``.
 
@@ -33,7 +41,7 @@ def relax(nodes: DataFrame, edges: DataFrame, /, **measures: str) -> DataFrame:
     has_changed = any_of(f"{name} IS DISTINCT FROM {name}_before" for name in measures)
     before = {f"{name}_before": name for name in measures}
 
-    def gathered(waiting: DataFrame, offers: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    def gathered(waiting: DataFrame, offers: DataFrame) -> tuple[DataFrame, list[int]]:
         state = aggregate(
             union_all([pick(waiting, "node", *measures, **before), offers]),
             ["node"],
@@ -43,16 +51,17 @@ def relax(nodes: DataFrame, edges: DataFrame, /, **measures: str) -> DataFrame:
             next_source="max(source)",
             next_weight="max(weight)",
         )
-        return materialize_measured(state, waiting="count_if(awaited > 0)", moved=f"count_if(awaited = 0 OR {has_changed})")
+        return _counted(state, "awaited > 0", f"awaited = 0 OR {has_changed}")
 
     offers = materialize(pick(edges, "node", "source", weight="bigint(weight)" if "weight" in edges.columns else "0L"))
     state, (waiting, _) = gathered(nodes, offers)
     settled, moved = [], True
     while waiting and moved:
         upper = pick(union_all([state, *settled]), *measures, "awaited", "next_source", "next_weight", source="node")
-        met = salted_lookup(pick(offers.where("source IS NOT NULL"), "node", "source", "weight"), upper, ["source"], "node")
-        jumped = derive(met, source="IF(awaited > 1, source, next_source)")
-        merged = aggregate(jumped, ["node", "source"], **measures, weight="max(weight + IF(awaited > 1, 0, next_weight))")
+        open_edges = pick(offers.where("source IS NOT NULL"), "node", "source", "weight")
+        met = salted_lookup(open_edges, upper, ["source"], "node")
+        jumped = derive(met, source="IF(awaited > 1, source, next_source)", gained="IF(awaited > 1, 0, next_weight)")
+        merged = aggregate(jumped, ["node", "source"], **measures, weight="max(weight + gained)")
         spent = state, offers
         offers, arrived = concurrently(
             nodes.sparkSession, partial(materialize, merged), partial(materialize, state.where("awaited = 0"))
@@ -85,7 +94,8 @@ def find_rings(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         ends = pick(edges, node="explode(array(node, source))").distinct()
         ranked = derive(ends, head="struct(xxhash64(node) AS rank, node)")
-        headed = materialize(pick(relax(ranked, edges, head="min(head)").where("NOT is_settled"), "node", head="head.node"))
+        below_rings = relax(ranked, edges, head="min(head)").where("NOT is_settled")
+        headed = materialize(pick(below_rings, "node", head="head.node"))
         inner = _within_groups(edges, headed, "head")
         closing = salted_lookup(inner, headed.where("node = head"), ["node"], "source", "inner")
         seeded = union_all([pick(headed, "node"), pick(closing, node="source", found="head")])
@@ -99,9 +109,7 @@ def find_rings(edges: DataFrame) -> DataFrame:
 
 def _edges_through_rings(entering: DataFrame, inner: DataFrame, max_walks: int) -> DataFrame:
     """Edges from outside a ring to each of its nodes, weighted by the longest way there that repeats no node."""
-    walks, (count,) = materialize_measured(
-        pick(entering, "node", entry="node", seen="array(node)").distinct(), walks="count(*)"
-    )
+    walks, (count,) = _counted(pick(entering, "node", entry="node", seen="array(node)").distinct(), "true")
     lengths = [pick(walks, "entry", "node", weight="1")]
     while count:
         if count > max_walks:
@@ -109,13 +117,15 @@ def _edges_through_rings(entering: DataFrame, inner: DataFrame, max_walks: int)
         onward = salted_lookup(walks.withColumnRenamed("node", "source"), inner, ["source"], "seen", "inner")
         fresh = onward.where("NOT array_contains(seen, node)")
         longer = pick(fresh, "node", "entry", seen="sort_array(array_append(seen, node))").distinct()
-        walks, (count,) = materialize_measured(longer, walks="count(*)")
+        walks, (count,) = _counted(longer, "true")
         lengths.append(pick(walks, "entry", "node", weight="size(seen)"))
     ways = aggregate(union_all(lengths), ["entry", "node"], weight="max(weight)")
     return salted_lookup(pick(entering, "source", entry="node"), ways, ["entry"], "source", "inner").drop("entry")
 
 
-def longest_paths(nodes: DataFrame, edges: DataFrame, may_close_ring: str = "true", max_walks: int = MAX_WALKS) -> DataFrame:
+def longest_paths(
+    nodes: DataFrame, edges: DataFrame, may_close_ring: str = "true", max_walks: int = MAX_WALKS
+) -> DataFrame:
     """Each ``node`` with its ``depth``, its ``ring``, and whether it lies ``below_ring`` or in one.
 
     The depth counts the nodes on the longest path without repeats from a root, which is a node without

@@ -44,7 +44,8 @@ def _set_values(entries: DataFrame) -> DataFrame:
     """One row per ``field`` that an entry sets to a scalar or null, with that ``value`` as it was written."""
     written = members(parse_document(numbers_as_text("new_values")))
     is_scalar = "schema_of_variant(held) IN ('STRING', 'BOOLEAN', 'VOID')"
-    texts = f"transform_values(map_filter({written}, (_, held) -> {is_scalar}), (_, held) -> {read_as('held', 'string')})"
+    scalars = f"map_filter({written}, (_, held) -> {is_scalar})"
+    texts = f"transform_values({scalars}, (_, held) -> {read_as('held', 'string')})"
     parsed = derive_once(entries.where("NOT is_deletion"), texts=texts)
     return parsed.selectExpr("* EXCEPT (new_values, texts)", "explode(texts) AS (field, value)")
 

@@ -220,7 +220,7 @@ def email_visit_attribution(spark: SparkSession, data: Data, *, parent_table: st
     tables = Tables(spark, data)
     shown = ("from_email", "category", "sent_time")
     emails = imported_emails(tables, "parent_source_id", "bounce_type", *shown)
-    delivered = pick(emails.where("bounce_type IS NULL AND parent_source_id <> ''"), "source_id", "parent_source_id", *shown)
+    delivered = emails.where("bounce_type IS NULL AND parent_source_id <> ''").drop("bounce_type", *ARRIVAL)
     current = visits.current_visits(tables["visit_feed"], tables.live(parent_table), "visited_time")
     credited = credit_latest(
         pick(current, "parent_source_id", "visited_time", visit_id="source_id"),

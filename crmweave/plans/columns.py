@@ -56,7 +56,13 @@ def _new_column(tables: Tables, table: str, column: str, column_type: str) -> tu
 
 @job
 def add_column(
-    spark: SparkSession, data: Data, *, output: PathLike | None = None, table: str, column: str, column_type: str = "text"
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    table: str,
+    column: str,
+    column_type: str = "text",
 ) -> DataFrame:
     """Add a column to any table without rewriting it. It is null in the rows that the table has so far.
 

@@ -21,6 +21,7 @@ from crmweave.sources.tables import Data, Output, Tables, data_folders
 
 logger = logging.getLogger(__name__)
 
+_MIRROR_VIEW = "table_name id source_id outcome sync_status modified_time phone amount"
 _ACTIVITY_VIEW = "parent_module parent_source_id status open_count visited_page no_of_pages time_spent"
 
 
@@ -86,4 +87,4 @@ def hourly_sync_cycle(
     topped_up = {step.table: step.run(out, pulled, look_back_minutes, as_of) for step in _TOP_UPS}
     events = stack(topped_up, "source_id", "outcome", "modified_time", *_ACTIVITY_VIEW.split())
     rows = union_all([derive(mirror, modified_time="source_modified_time"), events])
-    return pick_present(rows, f"table_name id source_id outcome sync_status modified_time phone amount {_ACTIVITY_VIEW}")
+    return pick_present(rows, f"{_MIRROR_VIEW} {_ACTIVITY_VIEW}")

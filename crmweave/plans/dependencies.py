@@ -78,8 +78,9 @@ def dependency_paths(
 
     Writes and returns ``record_depths``. ``depth_report`` has the greatest depth, which is 0 without a root.
     """
-    names = sorted(set(table_names))
-    nodes, edges, may_close_ring = _graph(Tables(spark, data).many_live(names), links)
+    records = Tables(spark, data).many_live(table_names)
+    names = sorted(records)
+    nodes, edges, may_close_ring = _graph({name: records[name] for name in names}, links)
     measured = materialize(longest_paths(nodes, edges, may_close_ring))
     parents = salted_lookup(edges, pick(measured, "depth", source="node"), ["source"], "node", "inner")
     deepest = "min_by(source, IF(depth IS NULL, NULL, struct(-depth, source.kind, source.id)))"

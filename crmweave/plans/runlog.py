@@ -44,5 +44,6 @@ def log_run(tables: Tables, out: Output, job_type: str, counts: DataFrame, as_of
 def log_failure(tables: Tables, out: Output, job_type: str, table: str, error: Exception, as_of: datetime) -> None:
     """Add a run that broke off, with the first line of its error."""
     message = f"{type(error).__name__}: {error}".splitlines()[0]
-    failed = literal_table(out.spark, [(table, "failed", message)], "table_name string, status string, error_message string")
+    schema = "table_name string, status string, error_message string"
+    failed = literal_table(out.spark, [(table, "failed", message)], schema)
     _append(out, job_type, with_new_ids(failed, tables.get("sync_jobs"), ["table_name", "status"]), as_of)

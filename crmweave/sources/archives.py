@@ -39,8 +39,8 @@ def _members(content: bytes) -> Iterator[dict]:
         entry.header_offset = 0
         with ZipFile(alone, "w") as wrapper:
             wrapper.infolist().append(entry)
-        described = {"member_no": number, "member_name": entry.filename, "member_bytes": min(entry.file_size, 2**63 - 1)}
-        yield described | {"file_bytes": alone.getvalue()}
+        size = min(entry.file_size, 2**63 - 1)
+        yield {"member_no": number, "member_name": entry.filename, "member_bytes": size, "file_bytes": alone.getvalue()}
 
 
 def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

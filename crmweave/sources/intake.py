@@ -116,7 +116,8 @@ def take_records(
     is_recent = "true" if since is None else f"coalesce({kind.modified} >= {since}, {literal(kind.takes_undated)})"
     judged = derive(union_all(parts), is_taken=f"reason IS NULL AND pos IS NOT NULL AND {is_recent} AND ({where})")
     values = column_types.keys() - {"table_name", *pages.ARRIVAL, "source_id", kind.modified}
-    slim, meter = derive(judged, **{name: f"IF(is_taken, {quoted(name)}, NULL)" for name in values}), _meter(kind)
+    is_needed = f"is_taken OR {kind.modified} IS NULL" if undated_types else "is_taken"
+    slim, meter = derive(judged, **{name: f"IF({is_needed}, {quoted(name)}, NULL)" for name in values}), _meter(kind)
     staged = out.stage("pulled_records", slim, ["table_name"], meter)
 
     counts = {}

@@ -98,7 +98,8 @@ class PageIndex:
 
         The earliest due page bounds the scan, so that Parquet passes over older files without reading them.
         """
-        first = {"earliest": "min(IF(is_due, unix_micros(fetched_at), NULL))", "lowest": "min(IF(is_due, page_id, NULL))"}
+        bounded = {"earliest": "unix_micros(fetched_at)", "lowest": "page_id"}
+        first = {name: f"min({value}) FILTER (WHERE is_due)" for name, value in bounded.items()}
         written, (earliest, lowest, *measured) = materialize_measured(judged, **first, **measures)
         bound = "false" if lowest is None else f"fetched_at >= timestamp_micros({earliest}) AND page_id >= {lowest}"
         due = pick(written.where("is_due"), "page_id")

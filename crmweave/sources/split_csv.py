@@ -77,7 +77,8 @@ def _blocks(spark: SparkSession, uris: Sequence[str], block_bytes: int) -> DataF
         split="_metadata.file_block_start",
         line="binary(value)",
     )
-    return derive(lines.mapInArrow(join_lines, "file_key long, split long, block long, text binary"), text="string(text)")
+    joined = lines.mapInArrow(join_lines, "file_key long, split long, block long, text binary")
+    return derive(joined, text="string(text)")
 
 
 def _true_starts(blocks: DataFrame) -> DataFrame:
@@ -137,7 +138,8 @@ def read_split_files(
     joined = "array_join(sort_array(collect_list(struct(split, block, text))).text, '')"
     stitched = materialize(aggregate(fragments, ["file_key", "record_no"], record=joined))
 
-    crossing = pick(stitched, "file_key", first="greatest(record_no, 1)", records="IF(record_no = 0, array(), array(record))")
+    as_rows = "IF(record_no = 0, array(), array(record))"
+    crossing = pick(stitched, "file_key", first="greatest(record_no, 1)", records=as_rows)
     inner = pick(
         cut(sound.where("outcome.ends > int(has_head)")),
         "file_key",

@@ -150,4 +150,5 @@ def field_timeline(stored):
 
 
 def field_values_at(stored, time=NOW):
-    return [p for p in field_timeline(stored) if p["valid_from"] <= time and ("valid_to" not in p or p["valid_to"] > time)]
+    begun = (period for period in field_timeline(stored) if period["valid_from"] <= time)
+    return [period for period in begun if "valid_to" not in period or period["valid_to"] > time]

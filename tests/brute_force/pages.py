@@ -199,7 +199,8 @@ def visits_of(parents, feed):
 
 
 def email_visit_attribution(stored):
-    sent = groups((e for e in import_emails(stored) if e["sent_time"] and not e["bounce_type"]), itemgetter("parent_source_id"))
+    delivered = (email for email in import_emails(stored) if email["sent_time"] and not email["bounce_type"])
+    sent = groups(delivered, itemgetter("parent_source_id"))
     visits, credits = visits_of(stored.contacts, stored.visit_feed), Counter()
     for visit in sorted(visits, key=lambda visit: (visit["visited_time"] or EARLIEST, visit["source_id"])):
         earlier = [e for e in sent[visit["parent_source_id"]] if e["sent_time"] <= (visit["visited_time"] or EARLIEST)]

@@ -118,7 +118,8 @@ def hourly_sync_cycle(stored, emails=(), visits=()):
         ("visits", visits, visits_of(recent, stored.visit_feed)),
     ):
         rows = {row["source_id"]: row | {"outcome": "kept"} for row in before}
-        rows |= {r["source_id"]: r | {"outcome": "updated" if r["source_id"] in rows else "inserted"} for r in refreshed}
+        for row in refreshed:
+            rows[row["source_id"]] = row | {"outcome": "updated" if row["source_id"] in rows else "inserted"}
         yield from (row | {"table_name": table} for row in rows.values())
 
 

@@ -191,7 +191,8 @@ class Generator(Random):
             records = self.several(lambda page=page: self.record(page["module_name"].lower()))
             page["body"] = self.choice(BAD_BODIES) if self.random() < 0.15 else to_json({"data": records})
         unnamed = to_json({"data": [{"id": "long", "Subject": "😀" * 300}, {"id": "nameless"}]})
-        return self.with_copies(pages) + [{"page_id": 999, "module_name": "Invoices", "fetched_at": NOW, "body": unnamed}]
+        extra = {"page_id": 999, "module_name": "Invoices", "fetched_at": NOW, "body": unnamed}
+        return [*self.with_copies(pages), extra]
 
     def logged_values(self) -> str | None:
         values = [None, "", "7", 7, Number("7.0"), Number("1e3"), True, "true", [7], {"a": 1}, '":1.50,']

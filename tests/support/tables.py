@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -88,6 +89,11 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         )
 
 
+def assert_shows(result: DataFrame, expected: Iterable[dict]) -> None:
+    """Compare a result with rows that may have further columns, and leave out those that are null."""
+    assert_same_rows(result, [{name: row.get(name) for name in result.columns} for row in expected])
+
+
 def assert_added(folder, base, table, new_ids):
     """The written table is the stored one plus rows with exactly these distinct ids."""
     stored, written = by(read_table(base, table), "id"), by(read_table(folder, table), "id")

@@ -30,7 +30,8 @@ def test_a_rewrite_keeps_the_columns_that_only_some_files_have(spark, tmp_path,
     pq.write_table(pa.table({"delivery_id": [2], "visitor_type": ["returning"], "campaign": [7]}), feed / newer_name)
     activity.backfill_visit_parents(spark, tmp_path / "data", output=tmp_path / "out")
     written = by(read_table(tmp_path / "out", "visit_feed"), "delivery_id")
-    shown = {key: [row[c] for c in ("parent_module", "browser", "visitor_type", "campaign")] for key, row in written.items()}
+    columns = ("parent_module", "browser", "visitor_type", "campaign")
+    shown = {key: [row[name] for name in columns] for key, row in written.items()}
     assert shown == {1: ["leads", "Old", None, None], 2: [None, None, "returning", 7]}
 
 
@@ -65,7 +66,8 @@ def test_an_added_column_costs_no_rewrite_and_survives_later_jobs(spark, tmp_pat
     assert not read_table(folders[1], "leads.appended")
     edits.bulk_update_records(spark, folders[:2], output=folders[2])
     pull.incremental_pull(spark, folders[:3], output=folders[3], modules=["leads"])
-    assert by(Tables(spark, folders)["leads"], "source_id", "next_call") == {"a": date(2025, 8, 1), "b": None, "c": None}
+    calls = by(Tables(spark, folders)["leads"], "source_id", "next_call")
+    assert calls == {"a": date(2025, 8, 1), "b": None, "c": None}
     assert by(edits.compare_snapshots(spark, folders[:3], earlier=base), "id", "changed_columns") == {
         1: ["next_call", "sync_status"]
     }

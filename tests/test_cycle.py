@@ -10,7 +10,7 @@ from crmweave.plans.cycle import hourly_sync_cycle
 from crmweave.sources.storage import Folder
 from crmweave.sources.tables import Tables
 from tests.brute_force import sync
-from tests.support.tables import NOW, Stored, assert_same_rows, by, read_table, rows_of, sample_folder
+from tests.support.tables import NOW, Stored, assert_same_rows, assert_shows, by, read_table, rows_of, sample_folder
 
 WRITTEN = (*MIRROR, "email_tracking", "visits", "sync_marks", "record_quarantine", "email_quarantine")
 
@@ -56,7 +56,7 @@ def test_a_cycle_tops_up_what_is_stored_and_logs_every_phase(spark, stored, undi
     result, folders = undisturbed
     emails, visits = read_table(stored[1], "email_tracking"), read_table(stored[2], "visits")
     expected = list(sync.hourly_sync_cycle(Stored(stored[0]), emails, visits))
-    assert_same_rows(result, [{name: row.get(name) for name in result.columns} for row in expected])
+    assert_shows(result, expected)
     for table, before in (("email_tracking", emails), ("visits", visits)):
         written = by(Tables(spark, folders)[table], "source_id")
         assert set(written) == {row["source_id"] for row in expected if row["table_name"] == table}
@@ -64,7 +64,7 @@ def test_a_cycle_tops_up_what_is_stored_and_logs_every_phase(spark, stored, undi
     assert runs_of(spark, folders) == sorted((table, "completed") for table in WRITTEN[:6])
 
 
-def test_a_failed_phase_is_reported_harms_no_other_and_can_be_repeated(spark, stored, undisturbed, tmp_path, monkeypatch):
+def test_a_failed_phase_is_reported_harms_none_and_is_repeatable(spark, stored, undisturbed, tmp_path, monkeypatch):
     folders, expected = [*stored, tmp_path], Tables(spark, undisturbed[1])
     with monkeypatch.context() as patch:
         break_at(patch, "2-emails/email_ledger.parquet", OSError("the disk is full"))

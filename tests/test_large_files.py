@@ -14,7 +14,7 @@ from tests.support.files import archive, delimited
 from tests.support.stages import shuffled_rows, task_figures
 from tests.support.tables import NOW, assert_same_rows, by, read_table, rows_of, write_tables
 
-CELLS = ["", "plain", "a,b", 'say "hi"', '"', "two\nlines", "\n", "\r\n\r\n", "\r", "tab\tbed", "é😀", "\0", "long\n" * 90]
+CELLS = ["", "x", "a,b", 'say "hi"', '"', "two\nlines", "\n", "\r\n\r\n", "\r", "tab\tbed", "é😀", "\0", "long\n" * 90]
 
 # Files made up for the test: stray quotes, odd line ends, and several kinds of damage.
 ODD_FILES = [
@@ -49,7 +49,9 @@ def small_splits(spark, split_bytes):
     return session
 
 
-@pytest.mark.parametrize(("kind", "split_bytes", "block_bytes"), [("csv", 61, 1_000), ("csv", 9_999, 1), ("tsv", 700, 90)])
+@pytest.mark.parametrize(
+    ("kind", "split_bytes", "block_bytes"), [("csv", 61, 1_000), ("csv", 9_999, 1), ("tsv", 700, 90)]
+)
 def test_any_cut_gives_the_rows_and_the_damage_of_one_pass(spark, tmp_path, kind, split_bytes, block_bytes):
     draw, delimiter = Random(split_bytes), decoding.DELIMITERS[kind]
     tidy = ([draw.choices(CELLS, k=draw.choice([3, 3, 3, 1])) for _ in range(30)] for _ in range(6))
@@ -59,8 +61,9 @@ def test_any_cut_gives_the_rows_and_the_damage_of_one_pass(spark, tmp_path, kind
         (tmp_path / f"{number} [100%].{kind}").write_bytes(content)
 
     key = split_csv.FILE_KEY.format(path="_metadata.file_path", modified="modificationTime")
-    listed = spark.read.format("binaryFile").load(str(tmp_path)).selectExpr(key, "_metadata.file_path", "content").collect()
-    chunks = split_csv.read_split_files(small_splits(spark, split_bytes), [row[1] for row in listed], delimiter, block_bytes)
+    listed = spark.read.load(str(tmp_path), "binaryFile").selectExpr(key, "_metadata.file_path", "content").collect()
+    uris = [uri for _, uri, _ in listed]
+    chunks = split_csv.read_split_files(small_splits(spark, split_bytes), uris, delimiter, block_bytes)
     expected = (chunk | {"file_key": key} for key, _, content in listed for chunk in decoding.decode(kind, content))
     assert grids(rows_of(chunks), "file_key") == grids(expected, "file_key")
 
@@ -91,7 +94,8 @@ def test_a_file_that_changed_or_vanished_after_landing_is_unreadable(spark, tmp_
     ingest.land_files(spark, [], output=tmp_path / "landed", **options)
     (tmp_path / "drop" / "changed.tsv").write_text("a\nother\n")
     (tmp_path / "drop" / "gone.tsv").unlink()
-    assert list(by(uploads.read_delimited(spark, tmp_path / "landed", output=tmp_path / "out"), "cell_value")) == ["same"]
+    cells = uploads.read_delimited(spark, tmp_path / "landed", output=tmp_path / "out")
+    assert list(by(cells, "cell_value")) == ["same"]
     assert sorted(by(read_table(tmp_path / "out", "unreadable_files"), "file_name")) == ["changed.tsv", "gone.tsv"]
 
 

@@ -18,7 +18,7 @@ from crmweave.sources.storage import materialize
 from crmweave.sources.tables import MIRROR_BUCKETS, Output, Tables
 from tests.brute_force import sync
 from tests.support.stages import task_figures
-from tests.support.tables import NOW, Stored, assert_same_rows, by, read_table, rows_of
+from tests.support.tables import NOW, Stored, assert_same_rows, assert_shows, by, read_table, rows_of
 
 
 def total(stages):
@@ -59,9 +59,11 @@ def test_a_merge_into_buckets_shuffles_only_the_incoming_rows(many_tasks, awkwar
     stored = Tables(many_tasks, tmp_path / "buckets")["leads"]
     incoming = pick(many_tasks.range(0, 60_000, 100), source_id="concat('R', id)", city="'New'")
     with task_figures(many_tasks, tmp_path / "log", "Shuffle Write Metrics", "Shuffle Records Written") as stages:
-        merged = Output(many_tasks, tmp_path / "out").write("leads", upsert(stored, incoming, NOW, buckets=5), buckets=5)
+        rows = upsert(stored, incoming, NOW, buckets=5)
+        merged = Output(many_tasks, tmp_path / "out").write("leads", rows, buckets=5)
     assert total(stages) < 4 * 600
-    assert by(merged.groupBy("sync_outcome").count(), "sync_outcome", "count") == {"kept": 59_600, "updated": 400, "inserted": 200}
+    outcomes = by(merged.groupBy("sync_outcome").count(), "sync_outcome", "count")
+    assert outcomes == {"kept": 59_600, "updated": 400, "inserted": 200}
     per_file = by(merged.groupBy("_metadata.file_name").count(), "file_name", "count")
     assert len(per_file) <= 20 and max(per_file.values()) < 60_000 / 5
 
@@ -100,7 +102,7 @@ def test_a_pull_reads_the_mirror_it_wrote_only_after_a_restart(spark, awkward, t
     assert not recounted
     ledger = pull.sync_ledger(spark, awkward, output=tmp_path)
     assert len(recounted) == len(MIRROR) + 1
-    assert_same_rows(ledger, [{name: row.get(name) for name in ledger.columns} for row in sync.sync_ledger(Stored(awkward))])
+    assert_shows(ledger, sync.sync_ledger(Stored(awkward)))
 
 
 def test_a_run_is_logged_once_with_the_time_that_it_took(spark, awkward, tmp_path):

@@ -12,7 +12,17 @@ from crmweave.sources.page_index import Feed, PageIndex
 from crmweave.sources.tables import Output, Tables
 from tests.brute_force import pages, sync
 from tests.support.stages import task_figures
-from tests.support.tables import NOW, Stored, assert_same_rows, by, read_table, rows_of, write_file, write_tables
+from tests.support.tables import (
+    NOW,
+    Stored,
+    assert_same_rows,
+    assert_shows,
+    by,
+    read_table,
+    rows_of,
+    write_file,
+    write_tables,
+)
 
 LATER = NOW + timedelta(hours=1)
 
@@ -103,17 +113,17 @@ def test_files_of_old_pages_are_not_scanned(spark, tmp_path):
     assert sum(map(sum, stages.values())) < 10
 
 
-def test_top_ups_and_conflict_checks_read_few_pages_and_find_the_same(spark, data, tmp_path):
+def test_jobs_on_summarized_pages_read_few_of_them_and_find_the_same(spark, data, tmp_path):
     folders, stored = [data, tmp_path / "index"], Stored(data)
     pull.summarize_pages(spark, data, output=folders[1])
     assert not rows_of(pull.summarize_pages(spark, folders))
 
     for job, expected in (
         (activity.refresh_recent_emails, pages.refresh_recent_emails(stored)),
-        (push.detect_conflicts, list(sync.detect_conflicts(stored))),
+        (push.detect_conflicts, sync.detect_conflicts(stored)),
+        (pull.incremental_pull, sync.incremental_pull(stored)),
     ):
-        result = job(spark, folders, output=tmp_path / job.__name__)
-        assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
+        assert_shows(job(spark, folders, output=tmp_path / job.__name__), expected)
     emails = [row for row in pages.summarize_pages(stored) if row["table_name"] == "email_tracking"]
     [ledger] = read_table(tmp_path / "refresh_recent_emails", "email_ledger")
     assert ledger["failed"] == sum(row["failed"] for row in emails)

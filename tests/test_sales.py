@@ -66,13 +66,14 @@ def test_every_order_and_invoice_counts_once(spark, tmp_path):
     }
 
 
-def test_a_stopped_pull_of_the_sales_modules_resumes_and_accounts_for_every_record(spark, awkward, tmp_path, stop_before):
+def test_a_stopped_sales_pull_resumes_and_accounts_for_every_record(spark, awkward, tmp_path, stop_before):
     with stop_before("invoices.parquet"):
         pull_sales_modules(spark, awkward, output=tmp_path)
     assert not (tmp_path / "sync_marks.parquet").exists()
     pull_sales_modules(spark, awkward, output=tmp_path)
 
-    expected, ledger = list(sync.pull_sales_modules(Stored(awkward))), by(read_table(tmp_path, "pull_ledger"), "table_name")
+    expected = list(sync.pull_sales_modules(Stored(awkward)))
+    ledger = by(read_table(tmp_path, "pull_ledger"), "table_name")
     records = list(pages.checked_records(Stored(awkward), SALES, "module_pages"))
     for table in SALES:
         outcomes = [row["outcome"] for row in expected if row["table_name"] == table]

@@ -9,7 +9,7 @@ from crmweave.operators.timeline import credit_latest
 from crmweave.plans.history import field_timeline, field_values_at
 from tests.brute_force import edits
 from tests.support.stages import shuffled_rows
-from tests.support.tables import NOW, Stored, assert_same_rows, by, rows_of, write_tables
+from tests.support.tables import NOW, Stored, assert_shows, by, write_tables
 
 
 def largest_task(stages):
@@ -47,10 +47,9 @@ def test_periods_of_a_hot_record_are_unbroken_across_tasks(many_tasks, tmp_path)
     data = write_tables(tmp_path / "data", change_log=log)
     with shuffled_rows(many_tasks, tmp_path / "log") as stages:
         history = field_timeline(many_tasks, data, output=tmp_path / "out")
-    assert_same_rows(history, [{name: row.get(name) for name in history.columns} for row in edits.field_timeline(Stored(data))])
+    assert_shows(history, edits.field_timeline(Stored(data)))
     # The hot record has 6,000 entries of two fields each.
     assert largest_task(stages) <= 12_000 / 3
 
     then = NOW - timedelta(hours=1)
-    held = rows_of(field_values_at(many_tasks, tmp_path / "out", as_of=then))
-    assert_same_rows(held, [{name: row[name] for name in held[0]} for row in edits.field_values_at(Stored(data), then)])
+    assert_shows(field_values_at(many_tasks, tmp_path / "out", as_of=then), edits.field_values_at(Stored(data), then))
