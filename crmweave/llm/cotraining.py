@@ -2,13 +2,15 @@
 
 One logistic model sees what a document says, and another only its metadata and layout. In each
 round both score all unlabelled documents, and each is fitted again with those that the other is
-surest about. In the end a third, small model weighs their calibrated odds.
+surest about. Such a lesson weighs less than a label, by how sure its teacher is and by how much worse than
+the learner it does on unseen labels. In the end a third, small model weighs the calibrated odds.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,17 @@ from pyspark.sql import functions as F
 
 from crmweave.functions.sql import array_of, literal, quoted
 from crmweave.llm.batches import Batches, Columns, Derivation, bytes_of, derive_batches, map_tasks, offsets_of
-from crmweave.llm.documents import TEXT, Words, texts_of, uniform
+from crmweave.llm.documents import TEXT, Words, texts_of
 from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.keyed import top_per_key
-from crmweave.sources.storage import materialize, materialize_measured
+from crmweave.sources.storage import discard, materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
 VIEWS = ("content", "metadata")
 
+_ROW = ["doc_id", "text_hash"]
+
 _BYTES = f"(octet_length({TEXT}) + 1)"
 _LINES = f"({_BYTES} - octet_length(replace({TEXT}, '\\n')))"
 
@@ -137,6 +141,10 @@ def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) ->
     return solution
 
 
+def _log_loss(odds: np.ndarray | float, targets: np.ndarray, counts: np.ndarray) -> float:
+    return np.sum(counts * (np.logaddexp(0, odds) - targets * odds))
+
+
 @dataclass(frozen=True)
 class _Logistic:
     """A linear model of the log odds."""
@@ -145,8 +153,10 @@ class _Logistic:
     bias: float
 
     @classmethod
-    def fit(cls, features: np.ndarray | _Sparse, targets: np.ndarray, penalty: float) -> "_Logistic":
-        """Minimize the log loss with a ridge penalty, by Newton steps that are halved until they help."""
+    def fit(
+        cls, features: np.ndarray | _Sparse, targets: np.ndarray, counts: np.ndarray, penalty: float
+    ) -> "_Logistic":
+        """Minimize the log loss, which a row ``counts`` so often, with a ridge penalty by damped Newton steps."""
         ridge = np.append(np.full(features.shape[1], penalty), 1e-3)
         weights = np.zeros_like(ridge)
 
@@ -158,11 +168,12 @@ class _Logistic:
 
         def loss(weights: np.ndarray) -> float:
             odds = per_row(weights)
-            return np.sum(np.logaddexp(0, odds) - targets * odds) + np.sum(ridge * weights**2) / 2
+            return _log_loss(odds, targets, counts) + np.sum(ridge * weights**2) / 2
 
         while True:
             chances = (1 + np.tanh(per_row(weights) / 2)) / 2
-            slope, curvature = per_weight(chances - targets) + ridge * weights, chances * (1 - chances)
+            slope = per_weight(counts * (chances - targets)) + ridge * weights
+            curvature = counts * chances * (1 - chances)
             step, before = _solve(lambda way: per_weight(curvature * per_row(way)) + ridge * way, slope), loss(weights)
             while (after := loss(weights - step)) > before:
                 step /= 2
@@ -175,23 +186,27 @@ class _Logistic:
         return features @ self.weights + self.bias
 
     @classmethod
-    def calibration(cls, odds: np.ndarray, labels: np.ndarray) -> "_Logistic":
+    def calibration(cls, odds: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> "_Logistic":
         """The scale for each column of ``odds``, and the shift, that fit rows which their models have not seen.
 
         Targets are softened as in Platt (1999). Scales are penalized, or a few rows could blow up
         a view's noise into confidence.
         """
-        good, bad = labels.sum(), (1 - labels).sum()
-        return cls.fit(odds, np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2)), penalty=1.0)
+        good, bad = counts @ labels, counts @ (1 - labels)
+        return cls.fit(odds, np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2)), counts, penalty=1.0)
 
 
 @dataclass(frozen=True)
 class _ViewModel:
-    """A view's model as it travels: with the weights of only the ``buckets`` that it was fitted on."""
+    """A view's model as it travels: with the weights of only the ``buckets`` that it was fitted on.
+
+    ``loss`` is its log loss on the calibration labels.
+    """
 
     buckets: np.ndarray
     weights: np.ndarray
     bias: float
+    loss: float = 0.0
 
     def expanded(self) -> _Logistic:
         """The model with a weight for every bucket."""
@@ -205,70 +220,98 @@ def _log_odds(models: Mapping[str, _ViewModel], examples: pa.Table) -> np.ndarra
     return np.column_stack([model.expanded().log_odds(features[view]) for view, model in models.items()])
 
 
+def _labels_of(examples: pa.Table, counted_by: str) -> tuple[np.ndarray, np.ndarray]:
+    return examples["label"].to_numpy(), examples[counted_by].to_numpy()
+
+
 def _fit_view(view: str, training: pa.Table, calibration: pa.Table) -> _ViewModel:
     """One view's calibrated model."""
     buckets, features = _Sparse.of(training[view].combine_chunks()).narrowed()
-    raw = _Logistic.fit(features, training["label"].to_numpy(), _PENALTIES[view])
+    raw = _Logistic.fit(features, *_labels_of(training, "trust"), _PENALTIES[view])
     odds = _log_odds({view: _ViewModel(buckets, raw.weights, raw.bias)}, calibration)
-    platt = _Logistic.calibration(odds, calibration["label"].to_numpy())
-    return _ViewModel(buckets, raw.weights * platt.weights[0], raw.bias * platt.weights[0] + platt.bias)
+    labels, counts = _labels_of(calibration, "stands_for")
+    platt = _Logistic.calibration(odds, labels, counts)
+    loss = _log_loss(platt.log_odds(odds), labels, counts)
+    return _ViewModel(buckets, raw.weights * platt.weights[0], raw.bias * platt.weights[0] + platt.bias, loss)
 
 
-def _with_log_odds(described: DataFrame, models: Mapping[str, _ViewModel], consumed: Sequence[str] = ()) -> DataFrame:
+def _with_log_odds(described: DataFrame, models: Mapping[str, _ViewModel]) -> DataFrame:
+    """Replace each view's features by its log odds."""
+
     def start_task() -> Derivation:
         expanded = {view: model.expanded() for view, model in models.items()}
         return lambda batch: {f"{view}_odds": expanded[view].log_odds(_Sparse.of(batch[view])) for view in expanded}
 
-    return derive_batches(described, start_task, "content_odds double, metadata_odds double", consumed)
+    return derive_batches(described, start_task, "content_odds double, metadata_odds double", VIEWS)
 
 
-def _sample_labels(labels: DataFrame, label: str, bound: int) -> DataFrame:
-    """At most ``bound`` ids with their ``label``, chosen by hash. Ids whose labels disagree are left out."""
-    stated = pick(labels, "doc_id", label=f"int({quoted(label)})").where("doc_id IS NOT NULL AND label IN (0, 1)")
-    drawn = derive(stated, draw=uniform("doc_id")).where(f"draw < {literal(2.0 * bound / max(stated.count(), 1))}")
-    agreed = aggregate(drawn, ["doc_id", "draw"], label="min(label)", other="max(label)").where("label = other")
-    return materialize(pick(agreed.orderBy("draw").limit(bound), "doc_id", "label"))
+def _sample_labels(labels: DataFrame, docs: DataFrame, label: str, bound: int) -> tuple[DataFrame, Sequence[int]]:
+    """At most ``bound`` ids of documents with their ``label``, and how many usable labels each class has.
 
+    Ids whose labels disagree are left out. Each class is drawn by hash and may fill half of the sample, so a
+    rare one is taken whole. An id ``stands_for`` those of its class that were passed over.
+    """
+    stated = pick(labels, "doc_id", label=f"int({quoted(label)})").where("label IN (0, 1)")
+    agreed = aggregate(stated, ["doc_id"], label="min(label)", other="max(label)").where("label = other")
+    usable, sizes = materialize_measured(
+        agreed.join(pick(docs, "doc_id").distinct(), "doc_id"), bad="count_if(label = 0)", good="count_if(label = 1)"
+    )
+    drawn = []
+    for value, size in enumerate(sizes):
+        quota = min(size, max(bound // 2, bound - sizes[1 - value]))
+        first = usable.where(f"label = {value}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(quota)
+        drawn.append(pick(first, "doc_id", "label", stands_for=literal(size / max(quota, 1))))
+    sample = materialize(union_all(drawn))
+    discard(usable)
+    return F.broadcast(sample), sizes
+
+
+def _lessons(
+    unlabelled: DataFrame, models: Mapping[str, _ViewModel], confidence: float, quotas: Sequence[int]
+) -> DataFrame:
+    """For each view as ``teacher``, so many documents of each class as it is surest of, and their ``trust``.
 
-def _pseudo_labels(scored: DataFrame, confidence: float, good: int, bad: int) -> DataFrame:
-    """For each view as ``teacher``, the ``good`` and ``bad`` documents that it is surest of."""
-    opinions = array_of(f"struct('{view}' AS teacher, {view}_odds AS odds)" for view in VIEWS)
-    sure = scored.selectExpr("*", f"inline({opinions})").where(f"1 / (1 + exp(-abs(odds))) >= {literal(confidence)}")
-    # A view does not learn from its own pseudo-labels, so its features need not be sorted with them.
-    sure = derive(sure, **{view: f"IF(teacher = '{view}', X'', {view})" for view in VIEWS})
-    order = "abs(odds) DESC, doc_id, text_hash"
-    ranked = top_per_key(derive(sure, label="int(odds > 0)"), ["teacher", "label"], order, max(good, bad), "place")
-    return ranked.where(f"place <= IF(label = 1, {good}, {bad})")
+    Only ids and odds are ranked. The few chosen ones are broadcast to fetch their features.
+    """
+    scored, surest = materialize(_with_log_odds(unlabelled, models)), []
+    for view, (value, quota) in product(VIEWS, enumerate(quotas)):
+        opinions = pick(scored, *_ROW, teacher=literal(view), label=str(value), odds=f"{2 * value - 1} * {view}_odds")
+        sure = opinions.where(f"odds > 0 AND 1 / (1 + exp(-odds)) >= {literal(float(confidence))}")
+        first = sure.orderBy(F.desc("odds"), *_ROW).limit(quota)
+        standing = (min(model.loss for model in models.values()) / models[view].loss) ** 2
+        surest.append(derive(first, trust=f"{literal(standing)} * tanh(odds / 2)"))
+    chosen = materialize(union_all(surest).distinct())
+    discard(scored)
+    return unlabelled.join(F.broadcast(chosen), _ROW).dropDuplicates([*_ROW, "teacher"])
 
 
 def _fit_in_task(batches: Batches) -> Iterator[Columns]:
     """Fit each view on the labels and the other view's pseudo-labels, and then the model that combines them."""
-    examples = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("doc_id", "text_hash")])
+    examples = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in _ROW])
     labelled = examples.filter(pc.field("teacher").is_null())
     classes = labelled["label"].to_numpy()
     calibrates = np.where(classes == 1, np.cumsum(classes), np.cumsum(1 - classes)) % _CALIBRATION_STEP == 1
     training, calibration = labelled.filter(~calibrates), labelled.filter(calibrates)
     lessons = {view: examples.filter(pc.field("teacher") != view) for view in VIEWS}
     models = {view: _fit_view(view, pa.concat_tables([training, lessons[view]]), calibration) for view in VIEWS}
-    both = _Logistic.calibration(_log_odds(models, calibration), calibration["label"].to_numpy())
-    for name, model in (models | {"both": both}).items():
-        taught, buckets = (len(lessons[name]), model.buckets) if name in VIEWS else (0, [])
-        row = {"name": name, "buckets": buckets, "weights": model.weights, "bias": model.bias, "lessons": taught}
+    both = _Logistic.calibration(_log_odds(models, calibration), *_labels_of(calibration, "stands_for"))
+    for name, model in (models | {"both": _ViewModel(np.arange(len(VIEWS)), both.weights, both.bias)}).items():
+        row = vars(model) | {"name": name, "lessons": len(lessons.get(name, ()))}
+        row |= {"buckets": model.buckets.astype(np.int32), "weights": model.weights.astype(np.float32)}
         yield {column: [value] for column, value in row.items()}
 
 
-def _fit(examples: DataFrame) -> tuple[dict[str, _ViewModel], _Logistic]:
+def _fit(examples: DataFrame) -> tuple[dict[str, _ViewModel], _ViewModel]:
     """The calibrated model of each view, and the one that combines their log odds, from a bounded set of examples."""
-    in_one_task = pick(examples, "doc_id", "text_hash", *VIEWS, "label", "teacher").repartition(1)
-    schema = "name string, buckets array<long>, weights array<double>, bias double, lessons long"
-    rows = {row.name: row for row in map_tasks(in_one_task, _fit_in_task, schema).collect()}
-    for view in VIEWS:
-        logger.info("the %s view learns from %d pseudo-labels", view, rows[view].lessons)
-    both = rows.pop("both")
-    models = {
-        view: _ViewModel(np.array(row.buckets, np.int32), np.array(row.weights), row.bias) for view, row in rows.items()
-    }
-    return models, _Logistic(np.array(both.weights), both.bias)
+    in_one_task = pick(examples, *_ROW, *VIEWS, "label", "teacher", "trust", "stands_for").repartition(1)
+    schema = "name string, buckets array<int>, weights array<float>, bias double, loss double, lessons long"
+    fitted, models = map_tasks(in_one_task, _fit_in_task, schema).toArrow(), {}
+    for name, buckets, weights, bias, loss, lessons in zip(fitted["name"].to_pylist(), *fitted.columns[1:]):
+        models[name] = _ViewModel(buckets.values.to_numpy(), weights.values.to_numpy(), bias.as_py(), loss.as_py())
+        if name in VIEWS:
+            logger.info("the %s view learns from %d pseudo-labels", name, lessons.as_py())
+    both = models.pop("both")
+    return models, both
 
 
 def classify_quality(
@@ -287,36 +330,38 @@ def classify_quality(
 
     ``labels`` has a ``doc_id`` and a ``label`` column of 0 or 1; nulls and contradictions are ignored.
     The labelled texts are looked up in ``labelled_docs``, by default in ``docs``. At most ``max_labelled``
-    of them, chosen by hash, are used. In round r, each view passes on up to r times ``per_round``
-    pseudo-labels of at least ``confidence``, in the labelled class ratio, chosen anew from all other
-    documents. Only the features of these bounded sets meet in one task, which fits the models. Features
-    are sparse: every distinct word and category is hashed to one of about four million buckets per view.
-
-    A null text is empty, and a null in the metadata is a category. Repeated rows get equal scores,
-    a score equal to ``threshold`` is kept, and an empty table gives an empty result. With fewer than
-    two labelled documents of either class, nothing can be learned: scores are null and all are kept.
+    of them are used, chosen by hash within each class; the calibration weighs them back to the true ratio.
+    In round r, each view passes on up to r times ``per_round`` pseudo-labels of at least ``confidence``, in that
+    ratio, chosen anew from all other documents. Only the features of these bounded sets meet in one task, which
+    fits the models. Every distinct word and category is hashed to one of about four million buckets per view.
+
+    A null text is empty, a text of any length is read whole, and a null in the metadata is a category.
+    Columns that ``metadata`` does not name are not read, whatever their names. Repeated rows get equal
+    scores, a score equal to ``threshold`` is kept, and an empty table gives an empty result. Only if the
+    labels have fewer than two documents of a class can nothing be learned: scores are null and all are kept.
     """
-    sample = F.broadcast(_sample_labels(labels, label, max_labelled))
-    labelled = (docs if labelled_docs is None else labelled_docs).drop("label").join(sample, "doc_id")
-    first_texts = top_per_key(_with_views(labelled, metadata, "label"), ["doc_id"], "text_hash, metadata", 1, "place")
-    examples, (total, good) = materialize_measured(
-        derive(first_texts, teacher="string(NULL)"), total="count(*)", good="count_if(label = 1)"
-    )
-    if min(good, total - good) < 2:
+    if max_labelled < 4:
+        raise ValueError("max_labelled must leave room for two documents of each class")
+    known = docs if labelled_docs is None else labelled_docs
+    sample, sizes = _sample_labels(labels, known, label, max_labelled)
+    if min(sizes) < 2:
         logger.warning("too few labelled documents of one class; all documents are kept")
         unknown = dict.fromkeys(("content_score", "metadata_score", "score"), "double(NULL)")
-        return pick(texts_of(docs), "doc_id", "text_hash", **unknown, kept="true")
+        return pick(texts_of(docs), *_ROW, **unknown, kept="true")
 
+    labelled = _with_views(known.drop("label", "stands_for").join(sample, "doc_id"), metadata, "label", "stands_for")
+    first_texts = top_per_key(labelled, ["doc_id"], "text_hash, metadata", 1, "place")
+    examples = materialize(derive(first_texts, teacher="string(NULL)", trust="1D"))
     described = materialize(_with_views(docs, metadata))
-    unlabelled = described.join(sample, "doc_id", "left_anti")
+    unlabelled = described.where("doc_id IS NOT NULL").join(sample, "doc_id", "left_anti")
     models, both = _fit(examples)
     for quota in range(per_round, per_round * rounds + 1, per_round):
-        per_class = (math.ceil(quota * count / total) for count in (good, total - good))
-        taught = _pseudo_labels(_with_log_odds(unlabelled, models), confidence, *per_class)
-        models, both = _fit(union_all([examples, taught]))
+        per_class = [math.ceil(quota * size / sum(sizes)) for size in sizes]
+        models, both = _fit(union_all([examples, _lessons(unlabelled, models, confidence, per_class)]))
+    discard(examples)
     odds = {f"{view}_score": f"{view}_odds" for view in VIEWS}
     weighed = (f"{literal(weight)} * {view}_odds" for view, weight in zip(VIEWS, both.weights.tolist()))
     odds["score"] = " + ".join([literal(both.bias), *weighed])
     chances = {name: f"1 / (1 + exp(-({value})))" for name, value in odds.items()}
-    scored = pick(_with_log_odds(described, models, VIEWS), "doc_id", "text_hash", **chances)
+    scored = pick(_with_log_odds(described, models), *_ROW, **chances)
     return derive(scored, kept=f"score >= {literal(float(threshold))}")

@@ -1,5 +1,6 @@
-"""Plain versions of the Merkle tree, the prefix trie and one-permutation hashing, for the tests to compare with."""
+"""Plain versions of some operators, for the tests to compare with."""
 
+import math
 from collections import defaultdict
 from hashlib import sha256
 from itertools import count
@@ -7,6 +8,7 @@ from itertools import count
 import numpy as np
 
 from crmweave.llm.fingerprints import probe, scramble
+from crmweave.llm.robust import chi_square_cdf, chi_square_quantile
 
 
 def hashed(*parts: str) -> str:
@@ -95,3 +97,62 @@ def one_permutation_values(shingles: list[int], bins: int, bits: int) -> list[in
         return int(scramble(np.array([borrowed ^ asking * width], np.uint64))[0])
 
     return [value(asking) % 2**bits for asking in range(bins)]
+
+
+def robust_distances(points, fit):
+    """Squared distances under a reweighted minimum covariance determinant fit from many random starts."""
+    (size, degrees), draw = points.shape, np.random.default_rng(0)
+    widen = fit.support / chi_square_cdf(chi_square_quantile(fit.support, degrees), degrees + 2)
+
+    def measure(rows, factor):
+        covariance = factor * np.cov(points[rows].T, bias=True)
+        raised = covariance.diagonal() * (1 + degrees / (fit.max_condition - 1))
+        np.fill_diagonal(covariance, np.maximum(raised, np.square(list(fit.floors.values()))))
+        centred = points - points[rows].mean(axis=0)
+        return np.linalg.det(covariance), (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
+
+    def concentrate(rows):
+        for _ in range(30):
+            determinant, distances = measure(rows, widen)
+            rows = distances.argsort()[: math.ceil(fit.support * size)]
+        return determinant, distances
+
+    _, raw = min((concentrate(draw.choice(size, 2 * degrees)) for _ in range(50)), key=lambda found: found[0])
+    return measure(raw <= chi_square_quantile(0.999, degrees), 1)[1]
+
+
+def _logistic(features, targets, weights, penalty):
+    """The coefficients of a ridge logistic regression by Newton's method, with the bias last."""
+    design, ridge = np.c_[features, np.ones(len(features))], np.r_[np.full(features.shape[1], penalty), 1e-3]
+    fitted = np.zeros(len(ridge))
+    for _ in range(40):
+        chances = 1 / (1 + np.exp(-design @ fitted))
+        curvature = design.T * (weights * chances * (1 - chances)) @ design + np.diag(ridge)
+        fitted -= np.linalg.solve(curvature, design.T @ (weights * (chances - targets)) + ridge * fitted) / 2
+    return lambda rows: rows @ fitted[:-1] + fitted[-1]
+
+
+def cotrained_scores(views, penalties, labels, rounds, per_round, confidence=0.95):
+    """Every row's chance of being good, from two dense matrices of features and the labels of the first rows."""
+    seen = np.array([np.sum(labels[: row + 1] == label) for row, label in enumerate(labels)])
+    held, training = np.flatnonzero(seen % 4 == 1), np.flatnonzero(seen % 4 != 1)
+    truth, lessons = labels[held], [[], []]
+    softened = np.where(truth, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
+    for number in range(1, rounds + 2):
+        odds = []
+        for features, penalty, taught in zip(views, penalties, lessons):
+            rows, targets, weights = map(np.array, zip(*((row, labels[row], 1.0) for row in training), *taught))
+            raw = _logistic(features[rows], targets, weights, penalty)(features)[:, None]
+            odds.append(_logistic(raw[held], softened, 1, 1.0)(raw))
+        losses = [np.mean(np.logaddexp(0, own[held]) - truth * own[held]) for own in odds]
+        for learner, own, loss in zip((1, 0), odds, losses):
+            trust = min(1, losses[learner] / loss) ** 2
+            sure = [row for row in range(len(labels), len(own)) if 1 / (1 + np.exp(-abs(own[row]))) >= confidence]
+            lessons[learner] = []
+            for label in (0, 1):
+                of_class = (row for row in sure if (own[row] > 0) == label)
+                ranked = sorted(of_class, key=lambda row: -round(abs(own[row]), 9))
+                quota = math.ceil(number * per_round * np.sum(labels == label) / len(labels))
+                lessons[learner] += [(row, label, trust * np.tanh(abs(own[row]) / 2)) for row in ranked[:quota]]
+    both = np.column_stack(odds)
+    return 1 / (1 + np.exp(-_logistic(both[held], softened, 1, 1.0)(both)))

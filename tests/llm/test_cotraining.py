@@ -1,9 +1,12 @@
 import logging
 from itertools import permutations
 
+import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from crmweave.llm import cotraining
 from crmweave.llm.cotraining import classify_quality
+from tests.llm.brute_force import cotrained_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, frame_of, junk, prose
 from tests.support.tables import sample_folder
 
@@ -24,6 +27,52 @@ def test_held_out_sample_documents_are_classified_and_calibrated(spark, caplog):
     assert [view for view, count in lessons if count] == ["content", "metadata"] * 3
 
 
+def spam_in_new_words(spark):
+    """Made-up documents and 120 labels. A spam site turns to new words, and the last 10 use them elsewhere."""
+    old, new = ("casino jackpot " * 9, "lottery winnings " * 9)
+    spam = [f"{prose(seed, 20)} {old if seed < 120 else new}" for seed in range(260)]
+    cases = [(spam[seed], "spam") if seed % 2 else (prose(seed, 38), "news") for seed in range(240)]
+    cases += [(prose(seed, 38), "blog") for seed in range(240, 250)]
+    cases += [(text, "blog") for text in spam[250:]]
+    texts, sources = map(list, zip(*cases))
+    return frame_of(spark, texts, sources=sources), labels_of(spark, [(key, 1 - key % 2) for key in range(120)])
+
+
+def test_only_the_exchange_finds_bad_documents_in_words_that_no_label_has(spark):
+    docs, labels = spam_in_new_words(spark)
+    options = {"metadata": ["source"], "confidence": 0.8}
+    alone, taught = (by_id(classify_quality(docs, labels, rounds=rounds, **options)) for rounds in (0, 1))
+    assert all(alone[key]["kept"] for key in range(240, 260))
+    assert [taught[key]["kept"] for key in range(240, 260)] == [True] * 10 + [False] * 10
+
+
+def test_scores_are_those_of_plain_cotraining_on_dense_features(spark):
+    docs, labels = spam_in_new_words(spark)
+    described, views = cotraining._with_views(docs, ["source"]).toArrow().sort_by("doc_id"), []
+    for view in cotraining.VIEWS:
+        _, sparse = cotraining._Sparse.of(described[view].combine_chunks()).narrowed()
+        dense = np.zeros(sparse.shape)
+        np.add.at(dense, (sparse.rows, sparse.columns), sparse.values)
+        # A rotation changes no ridge fit, and leaves no more columns than there are rows.
+        views.append(np.linalg.qr(dense.T, "r").T)
+    options = {"rounds": 2, "per_round": 20, "confidence": 0.8}
+    expected = cotrained_scores(views, cotraining._PENALTIES.values(), 1 - np.arange(120) % 2, **options)
+    rows = by_id(classify_quality(docs, labels, metadata=["source"], **options))
+    np.testing.assert_allclose([rows[key]["score"] for key in range(260)], expected, atol=0.01)
+
+
+def test_a_rare_class_is_learned_however_small_the_sample_is(spark):
+    count, is_bad = 4_000, lambda key: key % 200 == 7
+    docs = frame_of(spark, [junk(key) if is_bad(key) else prose(key, 30) for key in range(count + 600)])
+    strangers = [(-key, 1) for key in range(1, 20_000)]
+    labels = labels_of(spark, [(key, int(not is_bad(key))) for key in range(count)] + strangers)
+    rows = by_id(classify_quality(docs, labels, max_labelled=100, rounds=0))
+    assert [key for key in sorted(rows) if not rows[key]["kept"]] == list(filter(is_bad, range(count + 600)))
+
+    at_threshold = by_id(classify_quality(docs, labels, max_labelled=100, rounds=0, threshold=rows[7]["score"]))
+    assert at_threshold[7]["kept"]
+
+
 def test_one_particular_word_tells_bad_documents_from_good_ones(spark):
     # Two words made up for the test, with the same letters and the same low byte of their hash.
     spellings = map("".join, permutations("abcdefg"))
