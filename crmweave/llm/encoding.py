@@ -101,9 +101,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: PathLike, chunk_bytes: int
     """Replace each row's ``text`` by ``token_ids``, and add ``n_tokens`` and the ``reused_bytes`` of shared chunks.
 
     The ids are those that the ``tokenizers`` library gives for the whole text without adding special
-    tokens, packed as little-endian unsigned 32-bit integers. A null or empty text has none. Rows keep
-    their order and their other columns, of which namesakes of the new ones are replaced. Repeated
-    rows stay repeated, and an empty table gives an empty result.
+    tokens, packed as little-endian unsigned 32-bit integers. A null or empty text has none, and a text
+    may have any length. Rows keep their order and their other columns, of which namesakes of the new
+    ones are replaced. Repeated rows stay repeated, and an empty table gives an empty result.
     """
     if chunk_bytes < 8:
         raise ValueError(f"chunk_bytes must be at least 8, not {chunk_bytes}")

@@ -121,7 +121,8 @@ def score_documents(
     ``base_score`` is the same for a smoothed model of whole-word counts. ``n_tokens`` counts a text's
     words and its end, ``n_known`` those seen in training, and ``train_tokens`` all training tokens.
     A null or empty text is only an end, and a row whose condition is null is trained on. Repeated
-    rows each count and each get a result. An empty table gives an empty result.
+    rows each count and each get a result. Texts of any length are scored whole, and columns that the
+    condition does not name are not read. An empty table gives an empty result.
     """
     texts = texts_of(derive(docs, held_out=f"coalesce({held_out}, false)"), "held_out")
     counted = map_batches(pick(texts, "text", "held_out"), _count_words, "word string, occurrences long, trained long")

@@ -88,6 +88,7 @@ def count_tokens(docs: DataFrame, model_file: PathLike, chunk_chars: int = CHUNK
 
     The counts are those of SentencePiece for a BPE model with byte fallback, without begin and end
     tokens; ``<s>`` in a text is ordinary text. A null or empty text has no chunks and no tokens.
+    A very long text is counted whole, by several tasks. Other columns are not read, whatever their names.
     Repeated rows stay repeated, and an empty table gives an empty result.
     """
     if chunk_chars < 1:

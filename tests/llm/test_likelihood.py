@@ -1,5 +1,6 @@
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,18 @@ def test_a_very_long_word_does_not_underflow():
     assert score == pytest.approx(math.log(CHANCES[b" "]) + 70_000 * math.log(CHANCES[b"x"]))
 
 
+def test_word_scores_equal_plain_counting(spark):
+    texts = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(40))]
+    tokens = [[*words_of(text), None] for text in texts]
+    counts = Counter(token for key, own in enumerate(tokens) if zlib.crc32(str(key).encode()) % 10 for token in own)
+    rows = by_id(score_documents(frame_of(spark, texts), MODEL, rounds=0))
+    for key, own in enumerate(tokens):
+        chances = ((counts[token] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1)) for token in own)
+        expected = [len(own), sum(token in counts for token in own), counts.total(), sum(map(math.log10, chances))]
+        found = [rows[key][name] for name in ("n_tokens", "n_known", "train_tokens", "base_score")]
+        assert found == pytest.approx(expected)
+
+
 def test_word_scores_agree_with_sql_however_many_words_are_broadcast(spark):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed) for seed in range(1, 40))]
     held_out = [number for number in range(len(texts)) if zlib.crc32(str(number).encode()) % 10 == 0]

@@ -1,10 +1,14 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from crmweave.llm.encoding import decode_documents
 from crmweave.llm.queries import BYTE_BPE_FILE, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, SCHEMA, edited, junk, prose, table_of
+from crmweave.sources import storage
+from tests.llm.corpus import ODD_TEXTS, SCHEMA, edited, frame_of, junk, prose, table_of
 
 LABELS = pa.schema({"doc_id": "int64", "quality": "int32"})
 
@@ -43,3 +47,40 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, stop
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path / "data", [], {})).isEmpty()
+
+
+def test_a_finished_run_leaves_no_scratch_space_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path / "scratch"))
+    corpus_pipeline.run(spark, write_corpus(tmp_path / "data", [prose(0), prose(1)], {}), tmp_path / "run")
+    assert not list((tmp_path / "scratch").iterdir())
+
+
+@pytest.fixture(scope="module")
+def odd_input(spark, tmp_path_factory):
+    """Clean and corrupted texts, then odd ones, a very long one, a repeated row and a row without an id."""
+    texts = [*map(prose, range(40)), *map(junk, range(12)), *ODD_TEXTS, prose(0, 30_000), prose(7), prose(99)]
+    ids = [*range(len(texts) - 2), 7, None]
+    folder = write_corpus(tmp_path_factory.mktemp("odd") / "data", texts, {key: int(key < 40) for key in range(52)})
+    unknown = [None if key % 9 == 0 else "known" for key in range(len(texts))]
+    return frame_of(spark, texts, ids=ids, sources=unknown, langs=unknown[::-1]), folder
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows_and_clashing_columns(spark, odd_input, name, stage):
+    docs, folder = odd_input
+    assert stage(spark, docs.limit(0), folder).isEmpty()
+    result, given = stage(spark, docs, folder), Counter(docs.collect())
+    if name == "bpe_encoding":
+        decoded = decode_documents(result, tokenizer_file(BYTE_BPE_FILE)).select(docs.columns)
+        assert Counter(decoded.collect()) == Counter(docs.fillna("", "text").collect())
+        return
+    rows = result.collect()
+    assert result.columns == docs.columns and set(rows) <= set(given)
+    kept, null_text, very_long = Counter(row.doc_id for row in rows), 52, 52 + len(ODD_TEXTS)
+    if name == "source_mix":
+        assert kept[7] % 2 == 0 and len(rows) == pytest.approx(given.total(), rel=0.4)
+    elif name == "near_dedup":
+        assert set(rows) == set(given) and kept[7] == 1
+    else:
+        assert (kept[7], kept[None], kept[very_long]) == (2, 1, 1) and not kept.keys() & range(40, 52)
+        assert name != "quality_rules" or not kept[null_text]
