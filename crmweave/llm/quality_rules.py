@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame
 
 from crmweave.functions.sql import literal
 from crmweave.llm.documents import WORD, texts_of
-from crmweave.llm.robust import CovarianceFit, chi_square_quantile
+from crmweave.llm.robust import CovarianceFit
 from crmweave.operators.frames import derive, pick
 from crmweave.sources.storage import materialize
 
 _SYMBOL = literal("[#*$%&|<>]")
-# Anything in a word but a lower-case letter, a letter of a script without case, or an accent.
-_UNUSUAL = literal(r"[^a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}]")
+# A word from its first character that is no lower-case letter, letter of a script without case, or accent.
+_MARKED_WORD = literal(r"[^a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}][^\x20\x09-\x0D]*+")
 
 # One repeated line is a third of a text of three lines, and says little. Shares of repeats are therefore
-# taken as if a text had this many more lines and words, so that short texts need no wide floor for all.
-_EXTRA_LINES = 5
+# taken as if a text had this many more lines and words.
+_EXTRA_LINES = 10
 _EXTRA_WORDS = 100
 
-# The statistics that are modelled. Logarithms tame the ratios that have no upper bound.
-_MEASURES = {
+# The statistics that are modelled. A logarithm and a smoothed logit make the first two close to normal.
+MEASURES = {
     "word_length": "ln(try_divide(word_chars, n_words))",
+    "marked_words": "ln(try_divide(n_marked_words + n_words / 100, n_words - n_marked_words + n_words / 100))",
     "symbols": "log1p(try_divide(n_symbols, n_words))",
-    "unusual_chars": "try_divide(n_unusual_chars, word_chars)",
     "dup_lines": f"n_dup_lines / (n_lines + {_EXTRA_LINES})",
     "repeat_words": f"n_repeat_words / (n_words + {_EXTRA_WORDS})",
 }
 
-# For each of them, a variation that is harmless however alike the documents of a source are.
+# The first two vary in any source far more than these resolutions. The others are zero in most plain
+# prose, which gives no scale to judge by; only there do the resolutions decide.
 DEFAULT_FIT = CovarianceFit(
-    {"word_length": 0.06, "symbols": 0.03, "unusual_chars": 0.05, "dup_lines": 0.05, "repeat_words": 0.04}
+    {"word_length": 0.01, "marked_words": 0.05, "symbols": 0.025, "dup_lines": 0.04, "repeat_words": 0.04}
 )
 
 
@@ -59,7 +60,8 @@ def text_statistics(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Counts over each whole text, beside the ``carried`` columns. All are 0 for a null or empty text.
 
     ``n_lines`` counts lines that have a word, and ``n_dup_lines`` those equal to an earlier one.
-    ``n_repeat_words`` counts the words in three-word windows that the text has twice or more.
+    ``n_repeat_words`` counts the words in three-word windows that the text has twice or more,
+    and ``n_marked_words`` those with a capital, a digit or a punctuation mark.
     """
     split = derive(
         texts_of(docs, *carried),
@@ -74,7 +76,7 @@ def text_statistics(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         n_words="bigint(size(words))",
         word_chars="bigint(length(concat_ws('', words)))",
         n_symbols=f"bigint(regexp_count(text, {_SYMBOL}))",
-        n_unusual_chars=f"bigint(regexp_count(text, {_UNUSUAL}))",
+        n_marked_words=f"bigint(regexp_count(text, {_MARKED_WORD}))",
         n_lines="bigint(size(lines))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         n_repeat_words="bigint(size(array_distinct(flatten(transform(repeats.place, at -> sequence(at, at + 2))))))",
@@ -86,22 +88,21 @@ def apply_quality_rules(
     groups: Sequence[str] = ("lang", "source"),
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    false_alarm_rate: float = 1e-4,
     fit: CovarianceFit = DEFAULT_FIT,
 ) -> DataFrame:
     """Each row's ``text_statistics``, with ``base_failed``, its squared robust ``distance`` and ``kept``.
 
     A text fails the base rules if it is too short or too repetitive; null and empty texts always do.
-    The others are fitted per group, and rejected if normal data would lie as far out with a chance
-    below ``false_alarm_rate``. A small source is judged against its whole language, and a small
-    language against the corpus. Null is a language or source like any other. Repeated rows each
-    count in the fit and get the same verdict, and an empty table gives an empty result.
+    The others are fitted per group, and rejected beyond the fit's limit; one exactly at it is kept. The
+    fewer texts a source has, the more it is judged by its language's model, and a language by the
+    corpus's. Null is a language or source like any other. Texts of any length are counted whole, and
+    other columns are not read, whatever their names. A group's copies of a text count once in the
+    fit and get the same verdict. An empty table gives an empty result.
     """
     statistics = derive(
         materialize(text_statistics(docs, groups)),
         base_failed=f"n_words < {max(min_words, 1):d} OR 100 * n_repeat_words > {max_repeat_percent:d} * n_words",
-        **_MEASURES,
+        **MEASURES,
     )
-    limit = chi_square_quantile(1 - false_alarm_rate, len(fit.floors))
-    measured = fit.distances(statistics, groups, "NOT base_failed", "xxhash64(doc_id, text_hash)").drop(*_MEASURES)
-    return derive(measured, kept=f"NOT base_failed AND distance <= {literal(limit)}")
+    measured = fit.distances(statistics, groups, "NOT base_failed", "xxhash64(doc_id, text_hash)", "text_hash")
+    return derive(measured.drop(*MEASURES), kept=f"NOT base_failed AND distance <= {literal(fit.limit)}")

@@ -2,8 +2,8 @@
 
 The estimate is the mean and covariance of the share of a group's rows whose covariance has the
 smallest determinant. It is found by the concentration steps of Rousseeuw and Van Driessen (1999)
-from two fixed starts. As in Boudt, Rousseeuw, Vanduffel and Verdonck (2020), a diagonal is added to
-the covariance, since a measure that is zero in most rows would make it singular.
+from two fixed starts, and then taken again from all rows that are not far from it. As in Boudt,
+Rousseeuw, Vanduffel and Verdonck (2020), it is regularized just enough to bound its condition number.
 
 All groups are fitted at once and over all their rows. A step reduces each task's rows to moments
 per narrow band of distance, so no task ever holds a group, and the models stay in a table.
@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 # Squared distances within about 3% of each other share a band.
 _BAND = "floor(32 * ln(distance + 1e-6))"
 
+# The final estimate is taken from the rows that lie no farther from the first than this share of normal data.
+REFIT_SHARE = 0.999
+
 # The distance between the quartiles of the standard normal distribution.
 _NORMAL_IQR = 1.349
 
@@ -56,14 +59,21 @@ def _scope(groups: Sequence[str]) -> str:
 class CovarianceFit:
     """How to fit the models.
 
-    ``floors`` names the columns to measure, each with the least standard deviation that a model
-    allows it. ``support`` is the share of a group that is taken to be clean. A group with fewer
-    than ``min_rows`` rows borrows the model of the next wider group.
+    ``floors`` names the columns to measure, each with its resolution: a standard deviation below it, as
+    that of a measure which is zero in most rows, is raised to it. A larger one is left as it was fitted.
+    ``support`` is the share of a group that is taken to be clean, and ``false_alarm_rate`` the chance that
+    normal data lie beyond the ``limit``. ``max_condition`` bounds the condition number of the correlations.
+
+    A group of n rows is drawn toward the next wider one: its own mean counts n² / (n² + ``prior_rows``²).
+    Its covariance counts ``own_spread`` times that, so a group full of one template still admits other rows.
     """
 
     floors: Mapping[str, float]
     support: float = 0.6
-    min_rows: int = 40
+    false_alarm_rate: float = 1e-6
+    max_condition: float = 500.0
+    prior_rows: float = 12.0
+    own_spread: float = 0.75
     tolerance: float = 0.01
     max_steps: int = 30
 
@@ -71,6 +81,11 @@ class CovarianceFit:
         if not 0.5 <= self.support < 1 or min(self.floors.values()) <= 0:
             raise ValueError("support must be at least 0.5 and below 1, and every floor positive")
 
+    @property
+    def limit(self) -> float:
+        """The greatest squared distance of a row that is no outlier."""
+        return chi_square_quantile(1 - self.false_alarm_rate, len(self.floors))
+
     @property
     def _axes(self) -> range:
         return range(len(self.floors))
@@ -80,11 +95,13 @@ class CovarianceFit:
         return [(i, j) for i in self._axes for j in range(i + 1)]
 
     def _factored(self, models: DataFrame) -> DataFrame:
-        """Replace covariances ``c`` by the Cholesky factor ``l`` of them and the floors, and add ``log_det``."""
+        """Replace covariances ``c`` by the Cholesky factor ``l`` of their regularized form, and add ``log_det``."""
         floors, entries = list(self.floors.values()), []
+        ridge = literal(1 + len(floors) / (self.max_condition - 1))
         for i, j in self._cells:
-            rest = f"c{i}_{j}" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-            entry = f"sqrt({rest} + {literal(floors[i] ** 2)})" if i == j else f"({rest}) / l{j}_{j}"
+            explained = "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
+            variance = f"greatest({ridge} * c{i}_{i}, {literal(floors[i] ** 2)})"
+            entry = f"sqrt({variance}{explained})" if i == j else f"(c{i}_{j}{explained}) / l{j}_{j}"
             entries.append(f"{entry} AS l{i}_{j}")
         log_det = " + ".join(f"2 * ln(l{i}_{i})" for i in self._axes)
         return models.selectExpr("*", *entries, f"{log_det} AS log_det").drop(*(f"c{i}_{j}" for i, j in self._cells))
@@ -151,25 +168,55 @@ class CovarianceFit:
         best = aggregate(models, ["scope"], model="min_by(struct(* EXCEPT (scope)), struct(log_det, start))")
         return materialize(best.selectExpr("scope", "model.*")), count
 
+    def _reweighted(self, measured: DataFrame) -> DataFrame:
+        """Per scope its ``size``, and the mean and covariance of its rows that are not far out."""
+        cutoff = literal(chi_square_quantile(REFIT_SHARE, len(self.floors)))
+
+        def mean(value: str) -> str:
+            return f"avg(IF(distance <= {cutoff}, {value}, NULL))"
+
+        means = {f"m{i}": mean(f"x{i}") for i in self._axes}
+        cells = {f"c{i}_{j}": f"{mean(f'x{i} * x{j}')} - {means[f'm{i}']} * {means[f'm{j}']}" for i, j in self._cells}
+        return aggregate(measured, ["scope"], size="count(*)", own=struct_of(**means, **cells))
+
+    def _blended(self, lineages: DataFrame, models: DataFrame, count: int, depths: int) -> DataFrame:
+        """The model of each narrowest group, from those of its ``scopes`` taken from the widest inwards."""
+        share = f"pow(size, 2) / (pow(size, 2) + {literal(float(self.prior_rows) ** 2)})"
+        shares = {f"m{i}": share for i in self._axes}
+        shares |= {f"c{i}_{j}": f"{literal(float(self.own_spread))} * {share}" for i, j in self._cells}
+        blended = lineages
+        for depth in range(depths):
+            met = lookup_counted(derive(blended, scope=f"scopes[{depth}]"), models, "scope", count, "scopes")
+            drawn = {name: f"{name} + {part} * (own.{name} - {name})" for name, part in shares.items()}
+            blended = pick(met, "scopes", "scope", **(drawn if depth else {name: f"own.{name}" for name in shares}))
+        return self._factored(blended.drop("scopes"))
+
     def distances(
-        self, rows: DataFrame, groups: Sequence[str], fit_on: str = "true", identity: str = "xxhash64(*)"
+        self,
+        rows: DataFrame,
+        groups: Sequence[str],
+        fit_on: str = "true",
+        identity: str = "xxhash64(*)",
+        content: str = "xxhash64(*)",
     ) -> DataFrame:
         """Add each row's squared robust ``distance`` from its group.
 
         ``groups`` go from wide to narrow. Only the rows that meet ``fit_on`` are fitted and measured,
         and none of their measures may be null; the others get a null distance. ``identity`` is a SQL
-        expression that varies among a group's rows, by which a large group is split over tasks.
+        expression that varies among a group's rows, by which a large group is split over tasks. A group's
+        rows with the same measures and ``content`` count once in the fit, so that copies cannot narrow it.
         """
         scopes = [_scope(groups[:depth]) for depth in range(len(groups) + 1)]
         axes = {f"x{i}": f"CAST({quoted(name)} AS double)" for i, name in enumerate(self.floors)}
-        points = pick(rows.where(fit_on), row="struct(*)", identity=identity, scopes=array_of(scopes), **axes)
-        models, count = self._fit(pick(points, "identity", *axes, scope="explode(scopes)"))
-
-        placed = derive(points, scope="scopes[0]")
-        sizes = pick(models, "size", narrower="scope")
-        for depth in range(1, len(scopes)):
-            sized = lookup_counted(derive(placed, narrower=f"scopes[{depth}]"), sizes, "narrower", count, "identity")
-            placed = derive(sized, scope=f"IF(size >= {self.min_rows:d}, narrower, scope)").drop("narrower", "size")
-        modelled = lookup_counted(placed, models, "scope", count, "identity")
-        measured = self._with_distance(modelled).selectExpr("row.*", "distance")
-        return measured.unionByName(rows.where(f"({fit_on}) IS NOT TRUE"), allowMissingColumns=True)
+        distinct = materialize(pick(rows.where(fit_on), identity=content, scopes=array_of(scopes), **axes).distinct())
+        points = pick(distinct, "identity", *axes, scope="explode(scopes)")
+        raw, count = self._fit(points)
+        judged = self._with_distance(lookup_counted(points, raw, "scope", count, "identity"))
+        own = materialize(self._reweighted(judged))
+        models = materialize(self._blended(pick(distinct, "scopes").distinct(), own, count, len(scopes)))
+        discard(distinct, raw, own)
+
+        placed = pick(rows.where(fit_on), row="struct(*)", identity=identity, scope=scopes[-1], **axes)
+        measured = self._with_distance(lookup_counted(placed, models, "scope", count, "identity"))
+        unmeasured = rows.where(f"({fit_on}) IS NOT TRUE")
+        return measured.selectExpr("row.*", "distance").unionByName(unmeasured, allowMissingColumns=True)

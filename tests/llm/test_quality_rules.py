@@ -7,9 +7,12 @@ import pytest
 
 from crmweave.llm import documents
 from crmweave.llm.documents import without_rejected
-from crmweave.llm.quality_rules import apply_quality_rules, text_statistics
+from crmweave.llm.quality_rules import DEFAULT_FIT, MEASURES, apply_quality_rules, text_statistics
 from crmweave.llm.robust import CovarianceFit, chi_square_quantile
+from crmweave.operators.frames import pick
+from tests.llm.brute_force import robust_distances
 from tests.llm.corpus import ODD_TEXTS, by_id, by_sql, frame_of, junk, prose, table_of
+from tests.support.tables import sample_folder
 
 
 def test_statistics_of_a_worked_example(spark, capsys):
@@ -41,6 +44,49 @@ def test_documents_are_judged_against_their_own_source(spark):
     assert [rows[key]["kept"] for key in range(len(cases))] == kept
 
 
+def test_a_source_does_not_change_its_verdicts_with_one_more_document(spark):
+    sizes = (38, 39, 40, 41)
+    cases = [(prose(seed), "web") for seed in range(600)]
+    cases += [(junk(3 * seed), f"of {size}") for size in sizes for seed in range(size)]
+    texts, sources = map(list, zip(*cases))
+    rows = by_id(apply_quality_rules(frame_of(spark, texts, sources=sources)))
+    assert all(row["kept"] for row in rows.values())
+    same_text = [rows[sources.index(f"of {size}")]["distance"] for size in sizes]
+    assert all(0.85 < larger / smaller < 1 for smaller, larger in zip(same_text, same_text[1:]))
+
+
+def test_a_text_that_is_odd_only_in_the_combination_of_its_measures_is_rejected(spark):
+    def styled(seed, long_share, capital_share):
+        """A text made up for the test; in this source, long words and capitals go together."""
+        draw = random.Random(seed)
+        words = ["".join(draw.choices("abcdefghij", k=9 if place < 400 * long_share else 4)) for place in range(400)]
+        return " ".join(word.title() if place < 400 * capital_share else word for place, word in enumerate(words))
+
+    shares = np.random.default_rng(0).normal(0.4, 0.08, 300).clip(0.2, 0.6)
+    texts = [styled(0, 0.48, 0.32), *(styled(seed, share, share) for seed, share in enumerate(shares, 1))]
+    rows = by_id(apply_quality_rules(frame_of(spark, texts)))
+    assert [key for key, row in rows.items() if not row["kept"]] == [0]
+
+
+def test_distances_of_sample_documents_are_those_of_a_plain_fit(spark):
+    docs = spark.read.parquet(str(sample_folder("sf0.01") / "documents.parquet"))
+    judged = apply_quality_rules(docs, groups=[]).where("NOT base_failed").dropDuplicates(["text_hash"])
+    distances, *measures = np.array(pick(judged, "distance", **MEASURES).collect()).T
+    expected = robust_distances(np.column_stack(measures), DEFAULT_FIT)
+    np.testing.assert_allclose(distances, expected, rtol=0.05, atol=0.05)
+
+
+def test_a_flood_of_copies_does_not_narrow_the_fit(spark):
+    texts = [*map(prose, range(100)), *[prose(100)] * 400]
+    assert all(row["kept"] for row in by_id(apply_quality_rules(frame_of(spark, texts))).values())
+
+
+def test_a_text_exactly_at_the_limit_is_kept(spark, monkeypatch):
+    monkeypatch.setattr(CovarianceFit, "limit", 0.0)
+    [row] = apply_quality_rules(frame_of(spark, [prose(0)])).collect()
+    assert (row.distance, row.kept) == (0, True)
+
+
 def test_much_repetition_is_rejected_but_one_repeat_in_a_short_text_is_not(spark):
     # These texts are made up for the test, with repeats put in on purpose.
     refrain, passage, line = prose(200, 10), prose(201, 80), prose(202, 10)
