@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from crmweave.functions.sql import any_of
+from crmweave.functions.sql import listed
 from crmweave.operators.frames import aggregate, derive, pick, union_all
-from crmweave.operators.keyed import salted_lookup, with_group_measures
+from crmweave.operators.keyed import join_salted, salted_lookup, salts_of, with_group_measures
 from crmweave.session import concurrently
 from crmweave.sources.meters import Meter
 from crmweave.sources.storage import discard, materialize
@@ -35,42 +35,46 @@ def relax(nodes: DataFrame, edges: DataFrame, /, **measures: str) -> DataFrame:
 
     An edge is dropped once its source has settled. If the source waits for just one other node, the edge
     is moved up to that node, and parallel edges merge. So edges never multiply, and trees, chains and
-    nested diamonds take a number of passes that grows with the logarithm of their depth.
+    nested diamonds take a number of passes that grows with the logarithm of their depth. A settled node
+    that no edge starts from any more is set aside, and costs later passes nothing.
     """
     best = {name: f"{call.partition('(')[0]}({name})" for name, call in measures.items()}
-    has_changed = any_of(f"{name} IS DISTINCT FROM {name}_before" for name in measures)
-    before = {f"{name}_before": name for name in measures}
+    progress = f"struct(awaited = 0 AS is_settled, {listed(measures)})"
 
-    def gathered(waiting: DataFrame, offers: DataFrame) -> tuple[DataFrame, list[int]]:
+    def gathered(known: DataFrame, offers: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Per node its best values, the edges that it awaits, and the salts of those that await it."""
+        askers = pick(offers.where("source IS NOT NULL"), node="source", asker="node")
         state = aggregate(
-            union_all([pick(waiting, "node", *measures, **before), offers]),
+            union_all([known, offers, askers]),
             ["node"],
             **best,
-            **{name: f"max({name})" for name in before},
+            before="max(before)",
             awaited="count(source)",
             next_source="max(source)",
             next_weight="max(weight)",
+            salts=f"{salts_of('asker')} FILTER (WHERE asker IS NOT NULL)",
         )
-        return _counted(state, "awaited > 0", f"awaited = 0 OR {has_changed}")
+        return _counted(state, "awaited > 0", f"before IS DISTINCT FROM {progress}")
 
     offers = materialize(pick(edges, "node", "source", weight="bigint(weight)" if "weight" in edges.columns else "0L"))
-    state, (waiting, _) = gathered(nodes, offers)
-    settled, moved = [], True
+    state, (waiting, moved) = gathered(pick(nodes, "node", *measures, before="NULL"), offers)
+    settled, is_done = [], "awaited = 0 AND salts IS NULL"
     while waiting and moved:
-        upper = pick(union_all([state, *settled]), *measures, "awaited", "next_source", "next_weight", source="node")
+        upper = pick(state, *measures, "awaited", "next_source", "next_weight", "salts", source="node")
         open_edges = pick(offers.where("source IS NOT NULL"), "node", "source", "weight")
-        met = salted_lookup(open_edges, upper, ["source"], "node")
+        met = join_salted(open_edges, upper.where("salts IS NOT NULL"), ["source"], "node", "salts", "left")
         jumped = derive(met, source="IF(awaited > 1, source, next_source)", gained="IF(awaited > 1, 0, next_weight)")
         merged = aggregate(jumped, ["node", "source"], **measures, weight="max(weight + gained)")
         spent = state, offers
         offers, arrived = concurrently(
-            nodes.sparkSession, partial(materialize, merged), partial(materialize, state.where("awaited = 0"))
+            nodes.sparkSession, partial(materialize, merged), partial(materialize, state.where(is_done))
         )
         settled.append(arrived)
-        state, (waiting, moved) = gathered(state.where("awaited > 0"), offers)
+        active = pick(state.where(f"NOT ({is_done})"), "node", *measures, before=progress)
+        state, (waiting, moved) = gathered(active, offers)
         discard(*spent)
     discard(offers)
-    return pick(union_all([state, *settled]), "node", *measures, is_settled="awaited = 0")
+    return union_all(pick(part, "node", *measures, is_settled="awaited = 0") for part in (state, *settled))
 
 
 def _at_both_ends(edges: DataFrame, nodes: DataFrame, column: str, how: str = "inner") -> DataFrame:
