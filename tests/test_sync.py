@@ -69,7 +69,8 @@ def test_first_pull_of_a_module_creates_its_table(spark, data, tmp_path):
         (found["fetched_at"], found["page_id"], pos, record)
         for found, pos, record in pages.page_records(Stored(data), ["Quotes"])
     ]
-    expected = {r["id"]: (r["Subject"], Decimal(r["Grand_Total"])) for *_, r in sorted(records) if "Subject" in r}
+    latest = {record["id"]: (record.get("Subject"), record.get("Grand_Total")) for *_, record in sorted(records)}
+    expected = {key: (subject, total and Decimal(total)) for key, (subject, total) in latest.items()}
     only_pages = write_tables(tmp_path, record_pages=read_table(data, "record_pages"))
     quotes = by(pull.pull_module(spark, only_pages), "id").values()
     assert {quote["source_id"]: (quote["subject"], quote["grand_total"]) for quote in quotes} == expected
