@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crmweave.session import is_local
-from crmweave.sources.storage import Folder
+from crmweave.sources.storage import Folder, free
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -26,6 +26,9 @@ BATCH_BYTES = 2 << 20
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# The scratch folder that ``share`` made for each path that it returned.
+_SHARED: dict[str, Folder] = {}
+
 
 def _prepare(spark: SparkSession) -> None:
     """Bound the batches unless the session has its own bound, and let local workers import this library."""
@@ -83,13 +86,29 @@ def file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
 
 
+def require_reachable(path: str) -> None:
+    """Refuse a path that Spark can open but tasks could not, before any work is spent."""
+    try:
+        file_system(path)
+    except (OSError, pa.ArrowInvalid) as error:
+        raise OSError(f"pyarrow cannot open {path}; use a shared mount, HDFS, S3 or GCS") from error
+
+
 def share(frame: DataFrame, *partition_by: str) -> str:
     """Write a frame of any size to shared scratch space, for tasks to stream with ``shared_batches``."""
-    path = f"{Folder.scratch(frame.sparkSession).qualified()}/rows"
+    folder = Folder.scratch(frame.sparkSession)
+    path = f"{folder.qualified()}/rows"
+    require_reachable(path)
     frame.write.parquet(path, partitionBy=list(partition_by))
+    _SHARED[path] = folder
     return path
 
 
+def unshare(path: str) -> None:
+    """Free the scratch space of a path that ``share`` returned."""
+    free(_SHARED.pop(path))
+
+
 def shared_batches(path: str, rows: int = 1_024) -> Batches:
     """Within a task, the rows of a shared frame or of one of its partitions; none if that does not exist."""
     files, folder = file_system(path)

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.llm.batches import BATCH_BYTES, Batches, Columns, file_system, map_tasks
 from crmweave.llm.warc_writer import payload_digest
 from crmweave.operators.frames import derive, pick
+from crmweave.session import full_parallelism
 from crmweave.sources.storage import PathLike
 
 SPLIT_BYTES = 16 << 20
+_MIN_SPLIT_BYTES = 512 << 10
+_RANGES_PER_CORE = 4
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 16 << 10
@@ -181,7 +184,7 @@ def list_archives(spark: SparkSession, folder: PathLike) -> DataFrame:
     return pick(files, "path", "length")
 
 
-def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_archives(archives: DataFrame, split_bytes: int | None = None) -> DataFrame:
     """One row per record of the archives that a frame lists by ``path`` and ``length``.
 
     A row has the record's ``path``, ``offset`` and compressed ``length``, its ``record_type``, ``record_id``,
@@ -190,15 +193,16 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     are filled for the archives of ``write_archives``.
 
     Each stretch of bytes that is not a gzip member with one whole record gives a row of type
-    ``damaged``. The result does not depend on ``split_bytes``. Empty files, null paths and repeated
-    listings add nothing.
+    ``damaged``. Empty files, null paths and repeated listings add nothing. The result does not depend
+    on ``split_bytes``, which by default gives every core several ranges.
     """
-    if split_bytes < 1:
+    if split_bytes is not None and split_bytes < 1:
         raise ValueError(f"split_bytes must be positive, not {split_bytes}")
     files = pick(archives, "path", "length").where("path IS NOT NULL AND length > 0").distinct()
-    starts = derive(files, start=f"explode(sequence(0L, length - 1, {split_bytes:d}L))")
-    splits = pick(starts, "path", "start", end=f"least(start + {split_bytes:d}L, length)")
-    total = files.selectExpr("coalesce(sum(length), 0)").first()[0]
-    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, total // max(split_bytes, SPLIT_BYTES))
+    total, cores = files.selectExpr("coalesce(sum(length), 0)").first()[0], full_parallelism(archives.sparkSession)
+    step = split_bytes or min(max(total // (_RANGES_PER_CORE * cores), _MIN_SPLIT_BYTES), SPLIT_BYTES)
+    starts = derive(files, start=f"explode(sequence(0L, length - 1, {step:d}L))")
+    splits = pick(starts, "path", "start", end=f"least(start + {step:d}L, length)")
+    tasks = max(cores, total // max(step, SPLIT_BYTES))
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     return map_tasks(splits.repartition(tasks), _read_ranges, schema)

@@ -15,7 +15,7 @@ from urllib.parse import quote
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from crmweave.llm.batches import Batches, Columns, file_system, map_tasks
+from crmweave.llm.batches import Batches, Columns, file_system, map_tasks, require_reachable
 from crmweave.operators.frames import derive, pick
 from crmweave.operators.keyed import lookup, with_group_measures
 from crmweave.sources.storage import Folder, PathLike, materialize
@@ -107,11 +107,12 @@ def write_archives(
     payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and the others
     revisit it. A null ``html`` is an empty payload, a missing URL is ``about:blank``, and characters
     that a URL cannot hold are percent-encoded. A page without an id is always a response. Repeated
-    rows give repeated records, and an empty table gives no archives.
+    rows give repeated records, a page of any length is one record, and an empty table gives no archives.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{target.path} is not empty")
+    require_reachable(target.qualified())
     payloads = pick(pages, "page_id", "url", payload="binary(coalesce(html, ''))")
     marked = _with_originals(derive(payloads, payload_hash="xxhash64(payload)"), min_revisit_bytes)
     date = fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
