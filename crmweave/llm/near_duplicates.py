@@ -9,10 +9,12 @@ confirmations as it has members:
 2. in crowded leaves, the most promising pairs that would connect what the tiles left apart;
 3. every remaining possible pair of a leaf whose two sets are not connected yet.
 
+A crowd that the first turn leaves apart, such as pages of one template just under the threshold, is
+not compared as a whole. It is dealt into new leaves by its sets' rarest shingles, which parts no similar pair.
 The components are therefore those that confirming all pairs of all leaves would give.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -23,11 +25,12 @@ from xxhash import xxh3_128_digest
 
 from crmweave.llm.batches import Batches, Columns, derive_batches, map_batches, map_tasks, spans, unnest, values_of
 from crmweave.llm.chosen_path import LEAF_SIZE, chosen_leaves
+from crmweave.llm.confirmation import BUNDLES, bundles_of, confirmed_links
 from crmweave.llm.documents import counted_keys, texts_of, without_rejected
-from crmweave.llm.shingles import are_similar, hashed_sets, parity_bitmap, signature, similarity_bounds
+from crmweave.llm.shingles import hashed_sets, parity_bitmap, signature, similarity_bounds
 from crmweave.operators.frames import aggregate, derive, pick, spread
 from crmweave.operators.identity import connected_components
-from crmweave.operators.keyed import join_salted, salts_of, with_group_measures
+from crmweave.operators.keyed import join_salted, salted_lookup, salts_of, with_group_measures
 from crmweave.sources.storage import discard, materialize, materialize_measured
 
 # A task compares about this many sets of a leaf with as many others at once.
@@ -36,11 +39,14 @@ TILE_SIZE = 1_024
 # One in this many sets of a crowded leaf is put into a second tile.
 _OVERLAP = 8
 
+# The texts that are confirmed together have about this many shingles at most, unless two alone have more.
+BUNDLE_SHINGLES = 1_000_000
+
 # A task contracts about this many links before components are found across tasks.
 LINKS_PER_TASK = 250_000
 
-# Picks pairs of row numbers from a matrix of similarity bounds and each row's component.
-Choice = Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]]
+# Marks the pairs to confirm in a matrix of similarity bounds, given each row's component.
+Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _LINKS = "high long, low long"
 
@@ -59,37 +65,38 @@ def _draw_bitmaps(batch: pa.RecordBatch, width: int) -> Columns:
     return {"n_shingles": [len(shingles) for shingles in sets], "bitmap": list(map(parity_bitmap, sets))}
 
 
-def _spanning_pairs(bounds: np.ndarray, components: np.ndarray) -> Iterator[tuple[int, int]]:
+def _spanning_pairs(bounds: np.ndarray, components: np.ndarray) -> np.ndarray:
     """A maximum spanning forest over the components, by Prim's algorithm."""
-    is_open = bounds.any(axis=1)
+    is_open, chosen = bounds.any(axis=1), np.zeros(bounds.shape, bool)
     best, partner = np.where(is_open, 0.0, -1.0), np.zeros(len(bounds), int)
     for _ in range(is_open.sum()):
         row = best.argmax()
         if 0 < best[row] < np.inf:
-            yield row, partner[row]
+            chosen[row, partner[row]] = chosen[partner[row], row] = True
         is_open[row], best[row] = False, -1
         offers = np.where(components == components[row], np.inf, bounds[row])
         improves = is_open & (offers > best)
         best[improves], partner[improves] = offers[improves], row
+    return chosen
 
 
-def _possible_pairs(bounds: np.ndarray, components: np.ndarray) -> Iterator[tuple[int, int]]:
-    return zip(*np.nonzero(np.triu(bounds)))
+def _possible_pairs(bounds: np.ndarray, components: np.ndarray) -> np.ndarray:
+    return bounds > 0
 
 
-def _compare_tiles(batches: Batches, least: Fraction, choose: Choice) -> Iterator[Columns]:
+def _compare_tiles(batches: Batches, least: Fraction, choose: Choice, budget: int) -> Iterator[Columns]:
     for batch in batches:
         members, offsets = unnest(batch["members"])
         columns = [column.to_numpy(zero_copy_only=False) for column in members.flatten()]
-        pairs = []
+        bundled = {"bundle": [], "id": []}
         for span in spans(offsets):
             sizes, ids, components, is_probe, is_target, bitmaps = (column[span] for column in columns)
             meet = np.outer(is_probe, is_target)
             bounds = similarity_bounds(sizes, bitmaps, (meet | meet.T) & (components[:, None] != components), least)
-            pairs += [(ids[one], ids[other]) for one, other in choose(bounds, components)]
-            if len(pairs) >= LINKS_PER_TASK or span.stop == offsets[-1]:
-                yield {"high": list(map(max, pairs)), "low": list(map(min, pairs))}
-                pairs = []
+            for name, held in bundles_of(choose(bounds, components), sizes, ids, budget):
+                bundled["bundle"] += [name] * len(held)
+                bundled["id"] += held.tolist()
+        yield bundled
 
 
 def _contract(batches: Batches) -> Iterator[Columns]:
@@ -156,43 +163,76 @@ def _grids(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add both ends' texts. One set may be paired with a whole family, so each end is salted by the other."""
-    joined = pairs
-    for end, other in (("high", "low"), ("low", "high")):
-        ends = aggregate(pairs, [end], salts=salts_of(other))
-        wanted = pick(texts, **{end: "id", f"{end}_text": "text"}).join(ends, end)
-        joined = join_salted(joined, wanted, [end], other, "salts")
-    return joined
-
-
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, choose: Choice, width: int, least: Fraction) -> DataFrame:
     """Compare the sets of each tile on their bitmaps, and confirm the chosen pairs on their texts."""
-
-    def confirm(batch: pa.RecordBatch) -> Columns:
-        pairs = zip(values_of(batch["high_text"]), values_of(batch["low_text"]))
-        holds = pa.array([are_similar(one, other, width, least) for one, other in pairs], pa.bool_())
-        return {end: batch[end].filter(holds) for end in ("high", "low")}
-
     drawn = spread(tiles.join(texts.drop("text"), "id"), "leaf", "tile")
     member = "struct(n_shingles, id, component, is_probe, is_target, bitmap)"
     gathered = aggregate(drawn, ["leaf", "tile"], members=f"sort_array(collect_list({member}))")
-    pairs = map_tasks(pick(gathered, "members"), partial(_compare_tiles, least=least, choose=choose), _LINKS)
-    return map_batches(_with_texts(materialize(pairs.distinct()), texts), confirm, _LINKS)
+    compare = partial(_compare_tiles, least=least, choose=choose, budget=BUNDLE_SHINGLES)
+    return confirmed_links(map_tasks(pick(gathered, "members"), compare, BUNDLES), texts, width, least)
+
+
+def _list_shingles(batch: pa.RecordBatch, width: int) -> Columns:
+    sets = list(hashed_sets(batch["text"], width))
+    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    return {name: batch[name].take(rows) for name in ("id", "text_hash")} | {"shingle": np.concatenate(sets).view("i8")}
+
+
+def _leaves_by_rarest(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
+    """Leaves in which every two similar ones of some texts meet, by prefix filtering (Xiao et al., 2008).
+
+    With the rarest shingles first, the first one that a similar pair shares lies within the first 1 - t
+    of the larger set, and within the first (1 - t) / (1 + t) of the smaller. A template's come too late.
+    """
+
+    def is_early(overlap: Fraction) -> str:
+        return f"(size - rank + 1) * {overlap.denominator} >= size * {overlap.numerator}"
+
+    listed = partial(_list_shingles, width=width)
+    cells = map_batches(derive(texts, text_hash="xxhash64(text)"), listed, "id long, text_hash long, shingle long")
+    counted, own = with_group_measures(cells, ["shingle"], "id", holders="count(*)"), "PARTITION BY id, text_hash"
+    ranked = derive(counted, size=f"count(*) OVER ({own})", rank=f"row_number() OVER ({own} ORDER BY holders, shingle)")
+    early = ranked.where(f"holders > 1 AND {is_early(least)}")
+    prefixes = materialize(pick(early, "id", "shingle", leads=is_early(2 * least / (1 + least))))
+    measures = {"size": "count(*)", "is_led": "any(leads)", "leaf": "min(id)"}
+    met = with_group_measures(prefixes, ["shingle"], "id", "size > 1 AND is_led", **measures)
+    return pick(met, "leaf", "id").distinct()
+
+
+def _sized(leaves: DataFrame, tile_size: int) -> tuple[DataFrame, bool]:
+    """The leaves' rows with their number of ``tiles``, and whether any leaf needs several."""
+    counted = with_group_measures(leaves, ["leaf"], "id", tiles=f"ceil(count(*) / {tile_size:d})")
+    sized, (is_crowded,) = materialize_measured(counted, crowded="any(tiles > 1)")
+    return sized, is_crowded
+
+
+def _loose_crowds(members: DataFrame, tile_size: int) -> DataFrame:
+    """Each ``leaf`` that has over a tile of sets outside of its largest component."""
+    parts = aggregate(members, ["leaf", "component"], size="count(*)")
+    return pick(aggregate(parts, ["leaf"], outside="sum(size) - max(size)").where(f"outside > {tile_size:d}"), "leaf")
 
 
 def _connect(leaves: DataFrame, texts: DataFrame, tile_size: int, width: int, least: Fraction) -> DataFrame:
     """A link from each ``high`` id to the lowest one that similar pairs within leaves connect it with."""
     confirmed = partial(_confirmed_links, texts=texts, width=width, least=least)
-    sized, (is_crowded,) = materialize_measured(
-        with_group_measures(leaves, ["leaf"], "id", tiles=f"ceil(count(*) / {tile_size:d})"), crowded="any(tiles > 1)"
-    )
+
+    def extended(stars: DataFrame, tiles: DataFrame, choose: Choice) -> DataFrame:
+        grown = _components(stars.unionByName(confirmed(tiles, choose=choose)))
+        discard(stars)
+        return grown
+
+    sized, is_crowded = _sized(leaves, tile_size)
     stars = _components(confirmed(_blocks(sized), choose=_spanning_pairs))
+    loose = is_crowded and materialize(_loose_crowds(_with_component(sized.where("tiles > 1"), stars), tile_size))
+    if loose and not loose.isEmpty():
+        crowd, others = (salted_lookup(leaves, loose, ["leaf"], "id", how) for how in ("left_semi", "left_anti"))
+        dealt = _leaves_by_rarest(texts.join(counted_keys(pick(crowd, "id")), "id", "left_semi"), width, least)
+        discard(sized)
+        sized, is_crowded = _sized(materialize(others.unionByName(dealt).distinct()), tile_size)
+        stars = extended(stars, _blocks(sized), _spanning_pairs)
     across_tiles = [(sized.where("tiles > 1"), _spanning_pairs)] if is_crowded else []
     for members, choose in [*across_tiles, (sized, _possible_pairs)]:
-        grids = _grids(_with_component(members.drop("tiles"), stars), tile_size)
-        previous, stars = stars, _components(stars.unionByName(confirmed(grids, choose=choose)))
-        discard(previous)
+        stars = extended(stars, _grids(_with_component(members.drop("tiles"), stars), tile_size), choose)
     discard(sized)
     return stars
 
@@ -213,7 +253,8 @@ def near_duplicate_groups(
 
     A text with too few words has them as its one shingle. A null or empty text and a row without
     an id are linked to nothing, and kept. Rows that share an id count as one document with several
-    texts, and each gets a result. An empty table gives an empty result.
+    texts, and each gets a result. Texts of any length are compared whole, and other columns are not
+    read, whatever their names. An empty table gives an empty result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("shingle_words must be positive, threshold in (0, 1] and recall in (0, 1)")

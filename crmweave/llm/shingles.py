@@ -1,4 +1,4 @@
-"""Sets of word shingles: their MinHash signatures, a lossless filter for pairs, and the exact comparison."""
+"""Sets of word shingles: their MinHash signatures, a lossless filter for pairs, and their exact members."""
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
@@ -22,12 +22,16 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_BITMAP_BITS = 1 << 18
 
 
+def _places(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of shingles, and for each shingle its first word and the end of its text."""
+    offsets, counts = offsets_of(words.lengths), np.maximum(words.lengths - width + 1, words.lengths > 0)
+    return counts, ranges(offsets[:-1], counts), np.repeat(offsets[1:], counts)
+
+
 def hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles. Fewer than ``width`` words are one shingle."""
     words = Words.of(texts)
-    hashes, offsets = words.hashes(), offsets_of(words.lengths)
-    counts = np.maximum(words.lengths - width + 1, words.lengths > 0)
-    starts, ends = ranges(offsets[:-1], counts), np.repeat(offsets[1:], counts)
+    hashes, (counts, starts, ends) = words.hashes(), _places(words, width)
     shingles = hashes[starts]
     for step in range(1, width):
         mixed = shingles * _MIXER
@@ -74,14 +78,14 @@ def similarity_bounds(sizes: np.ndarray, bitmaps: Sequence[bytes], wanted: np.nd
     return bounds
 
 
-def spelled_set(text: str, width: int) -> set[tuple[bytes, ...]]:
-    """A text's distinct shingles, spelled out."""
-    words = text.encode().lower().split()
-    return set(zip(*(words[step:] for step in range(min(width, len(words))))))
-
-
-def are_similar(one: str, other: str, width: int, least: Fraction) -> bool:
-    """Whether the full sets of two texts have a Jaccard similarity of at least ``least``."""
-    left, right = spelled_set(one, width), spelled_set(other, width)
-    shared = len(left & right)
-    return shared > 0 and shared >= least * (len(left) + len(right) - shared)
+def numbered_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct shingle of each text as a number and that text's row, by number. No two spellings share one."""
+    words = Words.of(texts)
+    codes, (counts, starts, ends) = words.codes.astype(np.int64) + 1, _places(words, width)
+    shingles = codes[starts]
+    for step in range(1, width):
+        following = np.where(starts + step < ends, codes.take(starts + step, mode="clip"), 0)
+        shingles = np.unique(shingles << 32 | following, return_inverse=True)[1]
+    cells = np.sort(shingles << 32 | np.repeat(np.arange(len(texts)), counts))
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    return cells >> 32, cells & 0xFFFFFFFF

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from crmweave.llm import near_duplicates
-from crmweave.llm.batches import map_batches
+from crmweave.llm import confirmation, near_duplicates
+from crmweave.llm.batches import map_tasks
 from crmweave.llm.chosen_path import chosen_leaves, pair_recall, trees_needed
 from crmweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from crmweave.llm.queries import duplicate_components
@@ -54,14 +54,14 @@ def fixed_plans(spark):
 
 @pytest.fixture
 def confirmations(monkeypatch):
-    """A list that gets the number of pairs that each task confirms on their texts."""
+    """A list that gets the number of texts that each task is sent to confirm pairs on."""
     per_task = []
 
-    def counting(pairs, *arguments):
-        per_task.extend(Counter(pairs.selectExpr("spark_partition_id()").collect()).values())
-        return map_batches(pairs, *arguments)
+    def counting(texts, *arguments):
+        per_task.extend(Counter(texts.selectExpr("spark_partition_id()").collect()).values())
+        return map_tasks(texts, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "map_batches", counting)
+    monkeypatch.setattr(confirmation, "map_tasks", counting)
     return per_task
 
 
@@ -118,13 +118,32 @@ def test_near_copies_with_equal_signatures_cost_few_confirmations(spark, confirm
     assert sum(confirmations) < 3 * len(texts)
 
 
-def test_a_near_miss_of_a_whole_family_is_confirmed_by_many_tasks(fixed_plans, confirmations):
+def test_a_near_miss_of_a_whole_family_is_confirmed_by_many_tasks(fixed_plans, confirmations, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUNDLE_SHINGLES", 20_000)
     texts = [numbered(0, 324), *(f"{numbered(0, 404)} visitor{number}" for number in range(600))]
     groups = outcome(near_duplicate_groups(frame_of(fixed_plans, texts)))
     assert Counter(component for _, component, _ in groups.values()) == {0: 1, 1: 600}
     assert max(confirmations) < len(texts) / 2
 
 
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_a_bundle_is_compared_exactly(width):
+    family = [edited(prose(0, 1_500), seed, seed * 6 // width) for seed in range(40)]
+    texts = [*family, *(edited(prose(1, 1_500), seed, seed) for seed in range(20)), *ODD_TEXTS[1:], "one two", "ONE"]
+    sets = [shingles_of(text, width) for text in texts]
+    expected = [[5 * len(one & other) >= 4 * len(one | other) > 0 for other in sets] for one in sets]
+    assert confirmation.similar_pairs(pa.array(texts), width, Fraction(4, 5)).tolist() == expected
+
+
+def test_pages_of_one_template_just_under_the_threshold_are_not_all_compared(spark, confirmations):
+    # The template makes any two pages alike by 0.79, and a few pages share enough more to be linked.
+    texts = [f"{numbered(0, 158)} {numbered(0, 21, f'page{page}w')}" for page in range(1_200)]
+    texts += [" ".join([*texts[page].split()[:162], numbered(0, 17, f"other{page}w")]) for page in range(40)]
+    groups = outcome(near_duplicate_groups(frame_of(spark, texts), leaf_size=30, tile_size=50))
+    assert groups == brute_force(texts, 5) and sum(not kept for _, _, kept in groups.values()) == 40
+    assert sum(confirmations) < 25 * len(texts)
+
+
 def test_dropping_keeps_one_whole_row_per_group(spark):
     texts = [prose(0), edited(prose(0), 1, 1), prose(2), prose(2), prose(0), None, ""]
     docs = frame_of(spark, texts, ids=[5, 3, 8, 8, None, 1, 2])
