@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -154,11 +155,16 @@ class _Logistic:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray | _Sparse, targets: np.ndarray, counts: np.ndarray, penalty: float
+        cls,
+        features: np.ndarray | _Sparse,
+        targets: np.ndarray,
+        counts: np.ndarray,
+        penalty: float,
+        start: "_Logistic | None" = None,
     ) -> "_Logistic":
         """Minimize the log loss, which a row ``counts`` so often, with a ridge penalty by damped Newton steps."""
         ridge = np.append(np.full(features.shape[1], penalty), 1e-3)
-        weights = np.zeros_like(ridge)
+        weights = np.append(start.weights, start.bias) if start else np.zeros_like(ridge)
 
         def per_row(weights: np.ndarray) -> np.ndarray:
             return features @ weights[:-1] + weights[-1]
@@ -200,19 +206,26 @@ class _Logistic:
 class _ViewModel:
     """A view's model as it travels: with the weights of only the ``buckets`` that it was fitted on.
 
-    ``loss`` is its log loss on the calibration labels.
+    ``scale`` and ``shift`` calibrate its odds, and ``loss`` is then its log loss on the calibration labels.
     """
 
     buckets: np.ndarray
     weights: np.ndarray
     bias: float
+    scale: float = 1.0
+    shift: float = 0.0
     loss: float = 0.0
 
-    def expanded(self) -> _Logistic:
-        """The model with a weight for every bucket."""
+    def uncalibrated(self, buckets: np.ndarray | slice) -> _Logistic:
+        """The model as it was fitted, with a weight for each of any buckets."""
         weights = np.zeros(_BUCKETS)
         weights[self.buckets] = self.weights
-        return _Logistic(weights, self.bias)
+        return _Logistic(weights[buckets], self.bias)
+
+    def expanded(self) -> _Logistic:
+        """The calibrated model with a weight for every bucket."""
+        raw = self.uncalibrated(slice(None))
+        return _Logistic(np.multiply(raw.weights, self.scale, out=raw.weights), raw.bias * self.scale + self.shift)
 
 
 def _log_odds(models: Mapping[str, _ViewModel], examples: pa.Table) -> np.ndarray:
@@ -224,15 +237,16 @@ def _labels_of(examples: pa.Table, counted_by: str) -> tuple[np.ndarray, np.ndar
     return examples["label"].to_numpy(), examples[counted_by].to_numpy()
 
 
-def _fit_view(view: str, training: pa.Table, calibration: pa.Table) -> _ViewModel:
-    """One view's calibrated model."""
+def _fit_view(view: str, training: pa.Table, calibration: pa.Table, previous: _ViewModel | None) -> _ViewModel:
+    """One view's calibrated model. A few more examples move it little, so the search starts at the previous one."""
     buckets, features = _Sparse.of(training[view].combine_chunks()).narrowed()
-    raw = _Logistic.fit(features, *_labels_of(training, "trust"), _PENALTIES[view])
+    start = previous and previous.uncalibrated(buckets)
+    raw = _Logistic.fit(features, *_labels_of(training, "trust"), _PENALTIES[view], start)
     odds = _log_odds({view: _ViewModel(buckets, raw.weights, raw.bias)}, calibration)
     labels, counts = _labels_of(calibration, "stands_for")
     platt = _Logistic.calibration(odds, labels, counts)
     loss = _log_loss(platt.log_odds(odds), labels, counts)
-    return _ViewModel(buckets, raw.weights * platt.weights[0], raw.bias * platt.weights[0] + platt.bias, loss)
+    return _ViewModel(buckets, raw.weights, raw.bias, platt.weights[0], platt.bias, loss)
 
 
 def _with_log_odds(described: DataFrame, models: Mapping[str, _ViewModel]) -> DataFrame:
@@ -285,7 +299,7 @@ def _lessons(
     return unlabelled.join(F.broadcast(chosen), _ROW).dropDuplicates([*_ROW, "teacher"])
 
 
-def _fit_in_task(batches: Batches) -> Iterator[Columns]:
+def _fit_in_task(batches: Batches, previous: Mapping[str, _ViewModel]) -> Iterator[Columns]:
     """Fit each view on the labels and the other view's pseudo-labels, and then the model that combines them."""
     examples = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in _ROW])
     labelled = examples.filter(pc.field("teacher").is_null())
@@ -293,7 +307,10 @@ def _fit_in_task(batches: Batches) -> Iterator[Columns]:
     calibrates = np.where(classes == 1, np.cumsum(classes), np.cumsum(1 - classes)) % _CALIBRATION_STEP == 1
     training, calibration = labelled.filter(~calibrates), labelled.filter(calibrates)
     lessons = {view: examples.filter(pc.field("teacher") != view) for view in VIEWS}
-    models = {view: _fit_view(view, pa.concat_tables([training, lessons[view]]), calibration) for view in VIEWS}
+    models = {
+        view: _fit_view(view, pa.concat_tables([training, lessons[view]]), calibration, previous.get(view))
+        for view in VIEWS
+    }
     both = _Logistic.calibration(_log_odds(models, calibration), *_labels_of(calibration, "stands_for"))
     for name, model in (models | {"both": _ViewModel(np.arange(len(VIEWS)), both.weights, both.bias)}).items():
         row = vars(model) | {"name": name, "lessons": len(lessons.get(name, ()))}
@@ -301,13 +318,14 @@ def _fit_in_task(batches: Batches) -> Iterator[Columns]:
         yield {column: [value] for column, value in row.items()}
 
 
-def _fit(examples: DataFrame) -> tuple[dict[str, _ViewModel], _ViewModel]:
+def _fit(examples: DataFrame, previous: Mapping[str, _ViewModel]) -> tuple[dict[str, _ViewModel], _ViewModel]:
     """The calibrated model of each view, and the one that combines their log odds, from a bounded set of examples."""
     in_one_task = pick(examples, *_ROW, *VIEWS, "label", "teacher", "trust", "stands_for").repartition(1)
-    schema = "name string, buckets array<int>, weights array<float>, bias double, loss double, lessons long"
-    fitted, models = map_tasks(in_one_task, _fit_in_task, schema).toArrow(), {}
-    for name, buckets, weights, bias, loss, lessons in zip(fitted["name"].to_pylist(), *fitted.columns[1:]):
-        models[name] = _ViewModel(buckets.values.to_numpy(), weights.values.to_numpy(), bias.as_py(), loss.as_py())
+    numbers = "bias double, scale double, shift double, loss double"
+    schema = f"name string, buckets array<int>, weights array<float>, {numbers}, lessons long"
+    fitted, models = map_tasks(in_one_task, partial(_fit_in_task, previous=previous), schema).toArrow(), {}
+    for name, buckets, weights, *rest, lessons in zip(fitted["name"].to_pylist(), *fitted.columns[1:]):
+        models[name] = _ViewModel(buckets.values.to_numpy(), weights.values.to_numpy(), *(x.as_py() for x in rest))
         if name in VIEWS:
             logger.info("the %s view learns from %d pseudo-labels", name, lessons.as_py())
     both = models.pop("both")
@@ -354,10 +372,10 @@ def classify_quality(
     examples = materialize(derive(first_texts, teacher="string(NULL)", trust="1D"))
     described = materialize(_with_views(docs, metadata))
     unlabelled = described.where("doc_id IS NOT NULL").join(sample, "doc_id", "left_anti")
-    models, both = _fit(examples)
+    models, both = _fit(examples, {})
     for quota in range(per_round, per_round * rounds + 1, per_round):
         per_class = [math.ceil(quota * size / sum(sizes)) for size in sizes]
-        models, both = _fit(union_all([examples, _lessons(unlabelled, models, confidence, per_class)]))
+        models, both = _fit(union_all([examples, _lessons(unlabelled, models, confidence, per_class)]), models)
     discard(examples)
     odds = {f"{view}_score": f"{view}_odds" for view in VIEWS}
     weighed = (f"{literal(weight)} * {view}_odds" for view, weight in zip(VIEWS, both.weights.tolist()))
