@@ -3,8 +3,8 @@ import pyarrow as pa
 import pytest
 
 from crmweave.llm.fingerprints import Fingerprinter, as_hex
-from crmweave.llm.shingles import hashed_sets, spelled_set
-from tests.llm.brute_force import one_permutation_values
+from crmweave.llm.shingles import hashed_sets
+from tests.llm.brute_force import one_permutation_values, spelled_set
 from tests.llm.corpus import ODD_TEXTS, edited, frame_of, prose
 from tests.support.tables import rows_of
 
