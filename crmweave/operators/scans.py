@@ -22,11 +22,14 @@ _ASSOCIATIVE = ("sum", "min", "max", "bit_xor")
 MIN_CROWD = 200
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _crowded_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     """The hashes of the keys that exceed one task's share of the rows. They are fewer than the tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = aggregate(pick(rows, key=key_hash), ["key"], size="count(*)")
-    share = rows.selectExpr(f"greatest(count(*) DIV {tasks}, {MIN_CROWD})").scalar()
+    share = rows.selectExpr(f"greatest(count(*) DIV {_tasks(rows)}, {MIN_CROWD})").scalar()
     return [row.key for row in sizes.where(F.col("size") > share).collect()]
 
 
@@ -90,7 +93,9 @@ class Scan:
         own = derive(materialize(self._crowded) if self._is_scanned else self._crowded, **inputs, _is_own="true")
         ranges = [*keys, "_range"]
         carried = over(aggregate(own, ranges, **calls), keys, f"_range {direction}", True)
-        crowded = over(union_all([own, carried]), ranges, f"_is_own NULLS FIRST, {order}", exclusive)
+        # Each range gets a task of its own, where hashing would give some tasks several and others none.
+        placed = union_all([own, carried]).repartitionById(_tasks(own), F.col("_range"))
+        crowded = over(placed, ranges, f"_is_own NULLS FIRST, {order}", exclusive)
         return replace(self, _ordinary=ordinary, _crowded=crowded.where("_is_own").drop("_is_own"), _is_scanned=True)
 
 

@@ -11,7 +11,7 @@ def made_up_rows(spark, count=3_000):
     """Half of the rows have the key 0 and a quarter a null key."""
     return spark.range(count).selectExpr(
         "id",
-        "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN NULL ELSE id % 97 END AS key",
+        "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN NULL ELSE 1 + id % 97 END AS key",
         "nullif(pmod(hash(id), 50), 7) AS time",
         "nullif(pmod(hash(id, 1), 9), 3) AS value",
         "id % 3 AS kind",
@@ -26,7 +26,7 @@ def test_running_measures_equal_a_window(many_tasks, backward, exclusive):
     way, end = "DESC" if backward else "ASC", "1 PRECEDING" if exclusive else "CURRENT ROW"
     window = f"PARTITION BY key ORDER BY time {way}, id {way} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
     expected = rows.selectExpr("*", *(f"{call} OVER ({window}) AS {name}" for name, call in measures.items()))
-    assert_same_rows(scanned.rows, expected)
+    assert_same_rows(scanned.rows.collect(), expected.collect())
 
 
 def test_scans_chain_over_filtered_rows_and_finer_keys(many_tasks):
