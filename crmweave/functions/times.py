@@ -42,5 +42,9 @@ def utc_date(time: datetime) -> str:
 
 
 def from_micros(micros: int | None) -> datetime | None:
-    """The time that ``unix_micros`` gave a number for. Spark itself would hand it over in the machine's zone."""
-    return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+    """The time that ``unix_micros`` gave a number for, or the nearest one within the years 2 to 9999."""
+    if micros is None:
+        return None
+    epoch = datetime.fromtimestamp(0, UTC)
+    earliest, latest = datetime(2, 1, 1, tzinfo=UTC) - epoch, datetime(9999, 12, 31, tzinfo=UTC) - epoch
+    return epoch + min(max(timedelta(microseconds=micros), earliest), latest)
