@@ -147,4 +147,4 @@ def test_times_at_the_ends_of_the_calendar_stop_no_pull(spark, tmp_path):
     times = {"Leads": "0000-01-01T00:00:00Z", "Contacts": "9999-12-31T23:59:59-10:00"}
     listed = [page(number, {"id": "a", "Modified_Time": times[name]}, module=name) for number, name in enumerate(times)]
     result = pull.incremental_pull(spark, write_tables(tmp_path, record_pages=listed), modules=["leads", "contacts"])
-    assert by(result, "table_name", "outcome") == {"leads": "inserted", "contacts": "inserted"}
+    assert dict(result.select("table_name", "outcome").collect()) == {"leads": "inserted", "contacts": "inserted"}
