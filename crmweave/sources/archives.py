@@ -35,7 +35,9 @@ def _members(content: bytes) -> Iterator[dict]:
     edges = [*sorted({archive.start_dir, *(entry.header_offset for entry in archive.infolist())}), None]
     for number, entry in enumerate(filter(is_csv_member, archive.infolist()), 1):
         start, alone = entry.header_offset, io.BytesIO()
-        alone.write(content[start : edges[bisect_right(edges, start, hi=len(edges) - 1)]])
+        # A damaged directory can point before the archive's start, where a slice would count from its end.
+        if start >= 0:
+            alone.write(content[start : edges[bisect_right(edges, start, hi=len(edges) - 1)]])
         entry.header_offset = 0
         with ZipFile(alone, "w") as wrapper:
             wrapper.infolist().append(entry)

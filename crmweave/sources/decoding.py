@@ -6,6 +6,7 @@ Mapping, typing and checking the cells is left to Spark.
 
 import csv
 import io
+import lzma
 import posixpath
 import re
 import zlib
@@ -28,6 +29,7 @@ DAMAGE = (
     ElementTree.ParseError,
     EOFError,
     LookupError,
+    lzma.LZMAError,
     OSError,
     RuntimeError,
     ValueError,

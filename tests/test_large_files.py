@@ -2,13 +2,15 @@
 
 import io
 from collections import defaultdict
+from itertools import product
 from random import Random
-from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_STORED, ZipFile
+from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_LZMA, ZIP_STORED, ZipFile
 
+import pyarrow as pa
 import pytest
 
 from crmweave.plans import ingest, pull, uploads
-from crmweave.sources import decoding, files, split_csv
+from crmweave.sources import archives, decoding, files, split_csv
 from crmweave.sources.tables import Output, Tables
 from tests.support.files import archive, delimited
 from tests.support.stages import shuffled_rows, task_figures
@@ -129,6 +131,26 @@ def test_members_are_numbered_and_judged_as_in_one_pass(spark, tmp_path):
     assert len(results[1][0][1]) == 705 and 50 < list(results[1].values()).count(None) < len(damaged)
 
 
+@pytest.mark.parametrize("method", [ZIP_STORED, ZIP_DEFLATED, ZIP_BZIP2, ZIP_LZMA])
+def test_any_wrong_byte_gets_one_verdict_whole_and_by_member(method):
+    content = io.BytesIO()
+    with ZipFile(content, "w", method) as book:
+        for name in ("a.csv", "b.csv"):
+            with book.open(name, "w", force_zip64=True) as member:
+                member.write(b"h,i\n" + b"1,2\n" * 50)
+
+    def rows_in(parts):
+        chunks = [chunk for part in parts for chunk in decoding.decode("zip", part)]
+        return None if any("error" in chunk for chunk in chunks) else [chunk["rows"] for chunk in chunks]
+
+    # These archives are damaged on purpose.
+    whole = content.getvalue()
+    for at, mask in product(range(len(whole)), (0x01, 0x55, 0x80, 0xFF)):
+        damaged = whole[:at] + bytes([whole[at] ^ mask]) + whole[at + 1 :]
+        members = archives.list_members([pa.record_batch({"file_id": [1], "file_bytes": [damaged]})])
+        assert rows_in(member["file_bytes"][0].as_py() for member in members) == rows_in([damaged]), (at, mask)
+
+
 def test_one_archive_keeps_many_tasks_busy(spark, tmp_path):
     members = {f"{n}.csv": delimited([["Id"], *([f"{n}-{row}"] for row in range(n % 5))]) for n in range(64)}
     data, session = landed_archives(tmp_path / "data", [archive(members)]), spark.newSession()
