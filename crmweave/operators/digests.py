@@ -43,15 +43,17 @@ def in_changed_ranges(
     is_number = all(dict(snapshot.dtypes)[key] in WHOLE_TYPES for snapshot in (before, after))
     key_range = f"{quoted(key)} DIV {RANGE_KEYS}" if is_number else f"xxhash64(string({quoted(key)}))"
     hashed = [
-        pick(snapshot, key_range=key_range, digest=_row_hash(snapshot, [key, *columns]), surplus=sign)
+        pick(snapshot, key_range=key_range, digest=_row_hash(snapshot, [key, *columns]), sign=sign)
         for snapshot, sign in ((before, "-1"), (after, "1"))
     ]
-    ranges = aggregate(union_all(hashed), ["key_range"], digest="bit_xor(digest)", surplus="sum(surplus)")
+    # Sums count every copy of a row, where an exclusive or would cancel them in pairs. An overflow counts as a change.
+    high, low = "shiftrightunsigned(digest, 32)", f"(digest & {2**32 - 1})"
+    ranges = aggregate(union_all(hashed), ["key_range"], high=f"try_sum(sign * {high})", low=f"try_sum(sign * {low})")
 
     def word(of_range: str) -> str:
         return f"pmod(shiftright({of_range}, 6), {bitmap_words:d})"
 
-    changed = derive(ranges.where("digest <> 0 OR surplus <> 0"), _word=word("key_range"))
+    changed = derive(ranges.where("NOT (high <=> 0 AND low <=> 0)"), _word=word("key_range"))
     bitmap = materialize(aggregate(changed, ["_word"], _bits="bit_or(shiftleft(1L, int(key_range & 63)))"))
 
     def narrowed(snapshot: DataFrame) -> DataFrame:

@@ -127,6 +127,14 @@ def test_a_comparison_of_snapshots_shuffles_little_more_than_the_changes(many_ta
     assert total(pruned) < total(whole) / 10
 
 
+def test_the_copies_of_a_repeated_row_do_not_hide_its_change(spark):
+    before, after = (
+        spark.createDataFrame([(1, city), (1, city), (99, "Bath")], "id bigint, city string")
+        for city in ("Leeds", "York")
+    )
+    assert by(diff_snapshots(before, after).distinct(), "id", "changed_columns") == {1: ["city"]}
+
+
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
 @pytest.mark.parametrize("bitmap_words", [1, 2**21])
 def test_digests_miss_no_change_that_a_plain_hash_would(spark, key_type, bitmap_words):
