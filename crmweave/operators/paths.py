@@ -1,4 +1,4 @@
-"""Longest paths and rings in a graph whose nodes may have several parents.
+"""Longest paths, shortest paths and rings in a graph whose nodes may have several parents.
 
 An edge leads from a ``source`` to a ``node``. Nodes may be of any ordered type. Joins on a node are
 salted, so a hub with a third of all edges is split over tasks, and every pass is written to shared storage.
@@ -26,12 +26,12 @@ def _counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
     return written, list(meter.read(written).values())
 
 
-def relax(nodes: DataFrame, edges: DataFrame, /, **measures: str) -> DataFrame:
+def relax(nodes: DataFrame, edges: DataFrame, best_weight: str = "max", /, **measures: str) -> DataFrame:
     """Hand values down the edges until nothing changes, and add whether each ``node`` ``is_settled``.
 
     A measure such as ``depth="max(depth + weight)"`` or ``label="min(label)"`` says what a source offers
     along an edge and which offer wins; ``nodes`` has its start values. It must not grow around a ring.
-    All nodes settle but those in or below a ring.
+    Of two ways between the same nodes, ``best_weight`` chooses. All nodes settle but those in or below a ring.
 
     An edge is dropped once its source has settled. If the source waits for just one other node, the edge
     is moved up to that node, and parallel edges merge. So edges never multiply, and trees, chains and
@@ -64,7 +64,7 @@ def relax(nodes: DataFrame, edges: DataFrame, /, **measures: str) -> DataFrame:
         open_edges = pick(offers.where("source IS NOT NULL"), "node", "source", "weight")
         met = join_salted(open_edges, upper.where("salts IS NOT NULL"), ["source"], "node", "salts", "left")
         jumped = derive(met, source="IF(awaited > 1, source, next_source)", gained="IF(awaited > 1, 0, next_weight)")
-        merged = aggregate(jumped, ["node", "source"], **measures, weight="max(weight + gained)")
+        merged = aggregate(jumped, ["node", "source"], **measures, weight=f"{best_weight}(weight + gained)")
         spent = state, offers
         offers, arrived = concurrently(
             nodes.sparkSession, partial(materialize, merged), partial(materialize, state.where(is_done))
@@ -149,3 +149,15 @@ def longest_paths(
     reached = relax(start, acyclic, depth="max(depth + weight)", below_ring="max(below_ring)")
     discard(placed)
     return reached.drop("is_settled").join(rings, "node", "left")
+
+
+def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` at or below some origin nodes, with the nearest ``origin`` and its ``distance`` in edges.
+
+    Of equally near origins the lowest wins. Rings do no harm. A node holds only its best origin so far,
+    so the work does not grow with the number of origins above it.
+    """
+    seeds = pick(origins, "node", nearest="struct(0L AS distance, node AS origin)")
+    offer = "IF(nearest IS NULL, NULL, struct(nearest.distance + weight AS distance, nearest.origin AS origin))"
+    reached = relax(seeds, pick(edges, "node", "source", weight="1"), "min", nearest=f"min({offer})")
+    return reached.where("nearest IS NOT NULL").select("node", "nearest.*")

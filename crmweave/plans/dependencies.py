@@ -10,8 +10,10 @@ from crmweave.jobs import job
 from crmweave.modules import SALES
 from crmweave.operators.frames import aggregate, literal_table, pick, union_all
 from crmweave.operators.keyed import salted_lookup
-from crmweave.operators.paths import longest_paths
+from crmweave.operators.paths import longest_paths, nearest_origins
+from crmweave.plans.edits import records_to_delete
 from crmweave.sources.meters import Meter
+from crmweave.sources.selections import RECORD, Selection
 from crmweave.sources.storage import PathLike, materialize
 from crmweave.sources.tables import Data, Output, Tables
 
@@ -103,3 +105,49 @@ def dependency_paths(
     logger.info("the longest chain has %(greatest_depth)d records, and %(in_rings)d records are in rings", report)
     out.write("depth_report", literal_table(spark, [report.values()], ", ".join(f"{name} bigint" for name in report)))
     return written
+
+
+@job
+def deletion_impact(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: PathLike | None = None,
+    selection: Selection | None = None,
+    table_names: Sequence[str] = LINKED_TABLES,
+    links: Mapping[str, str] = LINKS,
+) -> DataFrame:
+    """Before records are deleted, list the live records that hang below them, through any number of links.
+
+    The ``selection`` is that of ``delete_records``, and the links are those of ``dependency_paths``. Chosen
+    records that are unknown, deleted already or in no linked table affect nothing. Each record that would
+    stay is listed once, under the nearest chosen one above it; ties go to the first table, then the lowest
+    id. At a ``distance`` of 1, its own link would lead nowhere.
+
+    Writes and returns ``affected_records``. ``impact_report`` counts them per chosen record and table.
+    Nothing is deleted.
+    """
+    tables, out = Tables(spark, data), Output(spark, output)
+    records = tables.many_live(table_names)
+    names = sorted(records)
+    nodes, edges, _ = _graph({name: records[name] for name in names}, links)
+    by_kind = array_of(map(literal, names))
+
+    def table_first(node: str) -> str:
+        return struct_of(kind=f"{node}.kind", id=f"{node}.id")
+
+    known = pick(nodes, table_name=f"get({by_kind}, node.kind)", id="node.id", node=table_first("node"))
+    chosen = known.join(records_to_delete(tables, selection).distinct(), RECORD, "left_semi")
+    reached = nearest_origins(chosen, pick(edges, node=table_first("node"), source=table_first("source")))
+    affected = pick(
+        reached.where("distance > 0"),
+        table_name=f"get({by_kind}, node.kind)",
+        id="node.id",
+        deleted_table=f"get({by_kind}, origin.kind)",
+        deleted_id="origin.id",
+        distance="int(distance)",
+    )
+    written = out.write("affected_records", affected)
+    counts = {"affected": "count(*)", "directly": "count_if(distance = 1)", "farthest": "max(distance)"}
+    out.write("impact_report", aggregate(written, ["deleted_table", "deleted_id", "table_name"], **counts))
+    return written

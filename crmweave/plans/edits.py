@@ -35,6 +35,13 @@ def _approved(tables: Tables, change_types: Sequence[str], table: str | None = N
     return mutations.not_yet_done(chosen, tables.get(HANDLED_CHANGES), ["id"])
 
 
+def records_to_delete(tables: Tables, selection: Selection | None) -> DataFrame:
+    """The records of a ``selection``, or without one those whose deletion was approved."""
+    if selection is None:
+        selection = pick(_approved(tables, ["delete"]).where("record_id IS NOT NULL"), "table_name", id="record_id")
+    return selected_records(tables, selection)
+
+
 def _handled(checked: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     return {HANDLED_CHANGES: pick(checked, id="change_id", refused_for="reason", handled_at=literal(as_of))}
 
@@ -160,9 +167,7 @@ def delete_records(
     """
     tables = Tables(spark, data)
     mirror = tables.many(table_names)
-    if selection is None:
-        selection = pick(_approved(tables, ["delete"]).where("record_id IS NOT NULL"), "table_name", id="record_id")
-    asked = selected_records(tables, selection)
+    asked = records_to_delete(tables, selection)
     Output(spark, output, as_of).write_all(
         {name: mutations.delete(table, rows_for(asked, name), as_of) for name, table in mirror.items()}
     )

@@ -1,20 +1,6 @@
 -- Only accounts can form a ring, and no root leads into one, so walking down from the roots ends.
-WITH RECURSIVE records AS (
-    SELECT * FROM (
-        SELECT * FROM @mirror_rows WHERE table_name <> 'leads'
-        UNION ALL BY NAME SELECT 'quotes' AS table_name, * FROM quotes
-        UNION ALL BY NAME SELECT 'sales_orders' AS table_name, * FROM sales_orders
-        UNION ALL BY NAME SELECT 'invoices' AS table_name, * FROM invoices
-    ) WHERE deleted_at IS NULL
-), held AS (
-    SELECT table_name, id,
-        unnest(['accounts', 'accounts', 'contacts', 'deals', 'quotes', 'sales_orders']) AS parent_table,
-        unnest([parent_account_id, account_id, contact_id, deal_id, quote_id, sales_order_id]) AS reference
-    FROM records
-), links AS MATERIALIZED (
-    SELECT held.table_name, held.id, parent_table, min(parent.id) AS parent_id
-    FROM held JOIN records parent ON parent.table_name = parent_table AND parent.source_id = reference
-    WHERE reference <> '' GROUP BY ALL
+WITH RECURSIVE records AS (SELECT * FROM @linked_records), links AS MATERIALIZED (
+    SELECT * FROM @record_links
 ), walks AS (
     SELECT table_name, id, 1 AS depth FROM records ANTI JOIN links USING (table_name, id)
     UNION
