@@ -27,6 +27,8 @@ from crmweave.sources.storage import discard, materialize
 END_LIST_IDS = 4_096
 
 _ROOT = "named_struct('high', 0L, 'low', 0L)"
+_TURN_DIGEST = "unhex(left(sha2(concat(octet_length(role), ':', role, text), 256), 32))"
+_TURN_ORDER = ["turn", "digest"]
 
 
 @dataclass(frozen=True)
@@ -35,27 +37,24 @@ class Trie:
 
     nodes: DataFrame
     """Per node: its smallest member ``conv_id``, ``depth``, ``parent_conv_id``, ``n_convs`` and ``n_children``,
-    and over its subtree ``n_leaves`` and ``saved_tokens``. Its text is that turn of that conversation."""
+    and over its subtree ``n_leaves`` and ``saved_tokens``. ``with_texts`` adds what was said there."""
     sequences: DataFrame
     """Per distinct conversation: its smallest ``conv_id``, its ``weight`` in copies, and whether it ``is_leaf``."""
     end_lists: DataFrame
     """Per distinct conversation, the ascending ``conv_ids`` of its copies, cut into rows numbered by ``part``."""
 
 
+def _spoken(turns: DataFrame, /, **columns: str) -> DataFrame:
+    """What orders the turns of each conversation, and some columns for which a null role or text is empty."""
+    filled = derive(turns.where("conv_id IS NOT NULL"), role="coalesce(role, '')", text="coalesce(text, '')")
+    return pick(filled, "turn", conv_id="CAST(conv_id AS bigint)", digest=_TURN_DIGEST, **columns)
+
+
 def _prefixes(turns: DataFrame, tokens: str) -> DataFrame:
     """For each turn its ``depth`` and ``tokens``, and the prefixes up to it (``node``) and before it (``parent``)."""
-    spoken = derive(turns.where("conv_id IS NOT NULL"), role="coalesce(role, '')", text="coalesce(text, '')")
-    digests = materialize(
-        pick(
-            spoken,
-            "turn",
-            conv_id="CAST(conv_id AS bigint)",
-            digest="unhex(left(sha2(concat(octet_length(role), ':', role, text), 256), 32))",
-            tokens=f"coalesce(bigint({tokens}), 0)",
-        )
-    )
+    digests = materialize(_spoken(turns, tokens=f"coalesce(bigint({tokens}), 0)"))
     high, low = (f"xxhash64({half}, depth, digest)" for half in range(2))
-    scan = Scan.of(digests, ["conv_id"], ["turn", "digest"]).running(depth="sum(1)")
+    scan = Scan.of(digests, ["conv_id"], _TURN_ORDER).running(depth="sum(1)")
     hashed = scan.running(high=f"bit_xor({high})", low=f"bit_xor({low})").rows
     parent = f"named_struct('high', high ^ {high}, 'low', low ^ {low})"
     prefixes = materialize(pick(hashed, "conv_id", "depth", "tokens", node="struct(high, low)", parent=parent))
@@ -155,6 +154,18 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, tokens:
     return Trie(nodes, sequences.drop("salts"), end_lists)
 
 
+def with_texts(trie: Trie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, from the ``turns`` that the trie was built of.
+
+    Both are null at the root only. This holds each shared turn once, and with the end lists it spells every
+    conversation. Only the turns of one copy of each conversation are numbered.
+    """
+    spoken = _spoken(turns, role="role", text="text", salt_key="xxhash64(turn, text)")
+    first_copies = materialize(salted_lookup(spoken, pick(trie.sequences, "conv_id"), ["conv_id"], "salt_key", "inner"))
+    numbered = Scan.of(first_copies, ["conv_id"], _TURN_ORDER).running(depth="sum(1)").rows
+    return trie.nodes.join(pick(numbered, "conv_id", "depth", "role", "text"), ["conv_id", "depth"], "left")
+
+
 def _digest_in_order(batches: Batches) -> Iterator[Columns]:
     def digest(parts: Iterator[tuple]) -> str:
         state = sha256()

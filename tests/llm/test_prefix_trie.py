@@ -5,7 +5,7 @@ from random import Random
 import pyarrow as pa
 
 from crmweave.llm import prefix_trie
-from crmweave.llm.prefix_trie import build_trie, with_end_digests
+from crmweave.llm.prefix_trie import build_trie, with_end_digests, with_texts
 from tests.llm.brute_force import hashed, trie_nodes
 from tests.support.stages import shuffled_rows
 from tests.support.tables import assert_same_rows, by, rows_of
@@ -55,6 +55,24 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert_same_rows(nodes_of(frame_of(spark, rows)), trie_nodes(conversations))
 
 
+def test_the_texts_of_the_nodes_spell_every_conversation_again(spark):
+    draw, said = Random(1), [("user", "hi"), ("assistant", "hi"), (None, "😀"), ("user", None)]
+    conversations = {key: draw.choices(said, [6, 3, 1, 1], k=draw.randint(1, 5)) for key in range(150)}
+    rows = [(key, place or None, *turn) for key, turns in conversations.items() for place, turn in enumerate(turns)]
+    trie = build_trie(frame_of(spark, rows))
+    nodes = rows_of(with_texts(trie, frame_of(spark, rows)).join(trie.end_lists, "node", "left"))
+    placed = {(node["conv_id"], node["depth"]): node for node in nodes}
+
+    def spelled(node):
+        if node["depth"] == 0:
+            return []
+        return [*spelled(placed[node["parent_conv_id"], node["depth"] - 1]), (node["role"], node["text"])]
+
+    expected = {key: [(role or "", text or "") for role, text in turns] for key, turns in conversations.items()}
+    assert {key: spelled(node) for node in nodes for key in node["conv_ids"] or []} == expected
+    assert len(placed) == len(nodes) < len(rows) / 2
+
+
 def test_no_conversations_give_no_nodes_and_turnless_ones_a_childless_root(spark):
     assert nodes_of(frame_of(spark, [])).isEmpty()
     ids = spark.range(9, 11).toDF("conv_id")
