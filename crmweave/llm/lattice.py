@@ -57,27 +57,43 @@ class UnigramModel:
 
 
 class Lattice:
-    """The pieces that occur in a batch of words, each word after one space, as edges between byte positions."""
+    """The pieces that occur in a batch of words, each word after one space, as edges between byte positions.
+
+    Every segmentation passes the positions that no piece reaches across. A word's lattice is cut there into
+    stretches whose chances multiply, so a sweep takes a step per byte of the longest stretch, not word.
+    """
 
     def __init__(self, model: UnigramModel, words: pa.Array):
-        # Every word is followed by a byte that UTF-8 never has, whose position is the word's last node.
+        # Every word is followed by a byte that UTF-8 never has, so no piece reaches into the next one.
         spelled = pc.binary_join_element_wise(b" ", words.cast(pa.binary()), b"\xff", b"")
         data, offsets = bytes_of(spelled)
-        self._model, self._size = model, len(data)
-        self._first, self._last = offsets[:-1], offsets[1:] - 1
-        self._start, self._end, self._piece = map(np.concatenate, zip(*self._edges(data)))
-        self._word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))[self._start]
-        depth = self._start - self._first[self._word]
+        self._model, stops = model, offsets[1:] - 1
+        start, end, piece = map(np.concatenate, zip(*self._edges(data, stops)))
+        opens, reach = self._cuts(start, end, stops)
+        first, stretch = np.flatnonzero(opens), np.cumsum(opens, dtype=np.int32)[start] - 1
+        depth = start - first[stretch]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
-        self._start, self._end, self._piece, self._word = (
-            column[order] for column in (self._start, self._end, self._piece, self._word)
-        )
-        self._weight, self._levels = model.log_probs[self._piece], offsets_of(np.bincount(depth))
-
-    def _edges(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        self._stretch, self._piece, self._levels = stretch[order], piece[order], offsets_of(np.bincount(depth))
+        self._word, self._weight = np.searchsorted(stops, first), model.log_probs[self._piece]
+        # A node is a position plus the number of its stretch, so that one's last node is not the next one's first.
+        numbers, self._size = np.arange(len(first)), len(data) + len(first)
+        self._first, self._last = first + numbers, reach[np.append(first[1:], len(data)) - 1] + numbers
+        self._start, self._end = start[order] + self._stretch, end[order] + self._stretch
+
+    @staticmethod
+    def _cuts(start: np.ndarray, end: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each position whether a stretch opens there, and how far the edges that start up to it reach."""
+        reach = np.zeros(stops[-1] + 1, end.dtype)
+        np.maximum.at(reach, start, end)
+        reach = np.maximum.accumulate(reach)
+        opens = np.append(True, reach[:-1] <= np.arange(1, len(reach)))
+        opens[stops] = False
+        return opens, reach
+
+    def _edges(self, data: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Walk the trie from all positions at once, and give the edges of each length."""
         branches, is_piece = self._model.branches, np.isfinite(self._model.log_probs)
-        start = np.delete(np.arange(len(data), dtype=np.int32), self._last)
+        start = np.delete(np.arange(len(data), dtype=np.int32), stops)
         node, length = np.zeros(len(start), np.int64), 0
         while len(start):
             byte = data[start + length]
@@ -89,7 +105,7 @@ class Lattice:
             yield start[ends], start[ends] + length, node[ends].astype(np.int32)
 
     def _sweep(self, origins: np.ndarray, source: np.ndarray, target: np.ndarray, step: int) -> np.ndarray:
-        """For each node, the log of the summed chance of all paths from its word's origin."""
+        """For each node, the log of the summed chance of all paths from its stretch's origin."""
         mass = np.full(self._size, -np.inf)
         mass[origins] = 0
         for level in range(len(self._levels) - 1)[::step]:
@@ -99,11 +115,12 @@ class Lattice:
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each word's chance, summed over all segmentations by the forward recursion."""
-        return self._sweep(self._first, self._start, self._end, 1)[self._last]
+        return np.bincount(self._word, self._sweep(self._first, self._start, self._end, 1)[self._last])
 
     def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
         """How often each node's piece is expected to be used, given how often each word occurs."""
         forward = self._sweep(self._first, self._start, self._end, 1)
         backward = self._sweep(self._last, self._end, self._start, -1)
-        posterior = np.exp(forward[self._start] + self._weight + backward[self._end] - forward[self._last][self._word])
-        return np.bincount(self._piece, posterior * occurrences[self._word], len(self._model.log_probs))
+        through = forward[self._start] + self._weight + backward[self._end]
+        posterior = np.exp(through - forward[self._last][self._stretch])
+        return np.bincount(self._piece, posterior * occurrences[self._word][self._stretch], len(self._model.log_probs))

@@ -50,6 +50,14 @@ def test_a_very_long_word_does_not_underflow():
     assert score == pytest.approx(math.log(CHANCES[b" "]) + 70_000 * math.log(CHANCES[b"x"]))
 
 
+def test_a_text_without_spaces_is_swept_in_few_steps():
+    lattice = Lattice(MODEL, pa.array(["nanan-é" * 50_000, "an"]))
+    unit, short = (sum(map(chance, segmentations(text.encode()))) for text in ("nanan-é", " an"))
+    expected = [math.log(CHANCES[b" "]) + 50_000 * math.log(unit), math.log(short)]
+    assert lattice.log_likelihoods() == pytest.approx(expected)
+    assert len(lattice._levels) < 10
+
+
 def test_word_scores_equal_plain_counting(spark):
     texts = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(40))]
     tokens = [[*words_of(text), None] for text in texts]
