@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.functions.sql import listed, literal, quoted
 from crmweave.llm.batches import Batches, Columns, map_tasks
 from crmweave.llm.tree_blocks import DIGEST_BYTES, Block, height_for
-from crmweave.operators.frames import aggregate, derive, literal_table, pick, spread
+from crmweave.operators.frames import aggregate, derive, literal_table, pick, spread, union_all
 from crmweave.operators.keyed import flag_matches, lookup
 from crmweave.operators.scans import with_places
 from crmweave.sources.storage import Folder, PathLike, discard, materialize
@@ -26,6 +26,7 @@ LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # A tree's key is never null, and sorts as the sources do, with the null source first.
 _TREE_OF_SOURCE = "coalesce(concat('1', source), '0')"
+_SOURCE_OF_TREE = "IF(tree = '0', NULL, substring(tree, 2))"
 _TREE_OF_SUBROOTS = ""
 
 _BLOCK = ["tree", "tier", "block"]
@@ -152,7 +153,7 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """Each ``source`` with its ``subroot``. Two manifests differ in just the sources whose subroots do."""
-        return pick(self._subroots, source="IF(tree = '0', NULL, substring(tree, 2))", subroot=_hex("digest"))
+        return pick(self._subroots, source=_SOURCE_OF_TREE, subroot=_hex("digest"))
 
     def _block_proofs(self, blocks: DataFrame) -> DataFrame:
         """The subroot and the proof of each block of leaves."""
@@ -205,6 +206,29 @@ class Manifest:
         strangers = lookup(found, pick(self._leaves, "digest").distinct(), ["digest"], "left_anti")
         return pick(strangers, "doc_id", leaf=_hex("digest"))
 
+    def _leaves_outside(self, other: "Manifest") -> DataFrame:
+        """The leaves of the blocks whose root is another one in the other manifest."""
+        roots = ["tree", "block", "digest"]
+        own, others = (
+            pick(_read_blocks(self._spark, side._folder / "source_blocks").where("tier = 0"), *roots)
+            for side in (self, other)
+        )
+        unequal = materialize(own.join(others, roots, "left_anti").drop("digest"))
+        placed = derive(self._leaves, block=f"place DIV {self._shape.width}")
+        return placed.join(unequal, ["tree", "block"], "left_semi")
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """The ``source``, ``doc_id`` and ``leaf`` of the rows that have ``gained`` copies, or lost some if negative.
+
+        An altered row is one leaf lost and one gained. Neither corpus is read, and the leaves of blocks with
+        equal roots are not compared. A row that is added or removed shifts the later blocks of its source.
+        """
+        if (self._shape, self._digest) != (earlier._shape, earlier._digest):
+            raise ValueError("only manifests with the same columns and shape can be compared")
+        sides = derive(self._leaves_outside(earlier), gained="1"), derive(earlier._leaves_outside(self), gained="-1")
+        balance = aggregate(union_all(sides), ["tree", "doc_id", "digest"], gained="sum(gained)").where("gained <> 0")
+        return pick(balance, source=_SOURCE_OF_TREE, doc_id="doc_id", leaf=_hex("digest"), gained="gained")
+
 
 def build_manifest(
     docs: DataFrame, path: PathLike | None = None, columns: Sequence[str] = LEAF_COLUMNS, shape: TreeShape = TreeShape()

@@ -1,4 +1,7 @@
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crmweave.llm.manifest import Manifest, TreeShape, build_manifest
@@ -81,6 +84,19 @@ def test_an_audit_finds_altered_missing_and_added_rows(manifest, docs):
     assert set(by(manifest.unlisted(altered), "doc_id")) == {5, 999}
 
 
+def test_the_changes_between_manifests_are_those_between_their_rows(spark, manifest):
+    later = [doc for doc in DOCS if doc["source"] != "a" and doc["doc_id"] not in (3, 5)]
+    later += [by(DOCS, "doc_id")[5] | {"text": None}, DOCS[0], DOCS[0], DOCS[20] | {"source": "new", "doc_id": None}]
+    rows = spark.createDataFrame(pa.Table.from_pylist(later, table_of([]).schema))
+    gained, lost = (
+        Counter((doc["source"], doc["doc_id"], brute_force.leaf_of(doc)) for doc in side) for side in (later, DOCS)
+    )
+    gained.subtract(lost)
+    changes = build_manifest(rows, shape=TreeShape(block_height=2)).changes_since(manifest).collect()
+    assert Counter(map(tuple, changes)) == Counter((*leaf, count) for leaf, count in gained.items() if count)
+    assert manifest._leaves_outside(manifest).isEmpty()
+
+
 def test_repeated_rows_tied_ids_and_null_ids_are_each_a_leaf(spark):
     texts, ids = ["a", "a", "b", "c", "d", None], [1, 1, 1, None, None, 0]
     docs = frame_of(spark, texts, ids=ids, langs=[None] * 6)
