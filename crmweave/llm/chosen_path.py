@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from crmweave.functions.sql import literal
 from crmweave.llm.documents import uniform
 from crmweave.llm.shingles import MINHASH_BYTES, MINHASHES
-from crmweave.operators.frames import derive, pick, union_all
+from crmweave.operators.frames import derive, joined_by_shuffle, pick, union_all
 from crmweave.operators.keyed import with_group_measures
 from crmweave.sources.storage import discard, materialize, materialize_measured
 
@@ -64,7 +64,7 @@ def _grow(sets: DataFrame, trees: range, threshold: float, leaf_size: int) -> li
     paths, layers = pick(sets, "id", "signature", parent_size="bigint(NULL)", node=roots), []
     stayed_together = f"size > parent_size * {literal((_CLOSE * threshold) ** _LEVELS)}"
     while True:
-        branched = _branch(paths, threshold)
+        branched = joined_by_shuffle(_branch(paths, threshold))
         nodes = with_group_measures(branched, ["node"], "id", "size > 1", size="count(*)", first_id="min(id)")
         marked = derive(nodes, is_leaf=f"size <= {leaf_size:d} OR coalesce({stayed_together}, false)")
         layer, (open_rows,) = materialize_measured(marked, open_rows="count_if(NOT is_leaf)")
@@ -72,7 +72,7 @@ def _grow(sets: DataFrame, trees: range, threshold: float, leaf_size: int) -> li
         if not open_rows:
             return layers
         large = pick(layer.where("NOT is_leaf"), "id", "node", parent_size="size")
-        paths = large.join(pick(sets, "id", "signature"), "id")
+        paths = joined_by_shuffle(large).join(pick(sets, "id", "signature"), "id")
 
 
 def chosen_leaves(sets: DataFrame, threshold: float, recall: float, leaf_size: int = LEAF_SIZE) -> DataFrame:

@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from crmweave.llm.batches import Batches, Columns, map_tasks, offsets_of, ranges, values_of
 from crmweave.llm.shingles import numbered_sets
-from crmweave.operators.frames import pick, spread
+from crmweave.operators.frames import joined_by_shuffle, pick, spread
 from crmweave.sources.storage import materialize
 
 # A shingle that sets apart more texts than this is counted by matrix product rather than pair by pair.
@@ -101,6 +101,6 @@ def _confirm(batches: Batches, width: int, least: Fraction) -> Iterator[Columns]
 
 def confirmed_links(bundles: DataFrame, texts: DataFrame, width: int, least: Fraction) -> DataFrame:
     """Links from a ``high`` to a ``low`` id that connect just what the similar pairs within each bundle connect."""
-    filled = materialize(bundles.distinct()).join(pick(texts, "id", "text"), "id")
+    filled = materialize(bundles.distinct()).join(joined_by_shuffle(pick(texts, "id", "text")), "id")
     work = partial(_confirm, width=width, least=least)
     return map_tasks(spread(filled, "bundle").sortWithinPartitions("bundle"), work, "high long, low long")

@@ -28,7 +28,7 @@ from crmweave.llm.chosen_path import LEAF_SIZE, chosen_leaves
 from crmweave.llm.confirmation import BUNDLES, bundles_of, confirmed_links
 from crmweave.llm.documents import counted_keys, texts_of, without_rejected
 from crmweave.llm.shingles import hashed_sets, parity_bitmap, signature, similarity_bounds
-from crmweave.operators.frames import aggregate, derive, pick, spread
+from crmweave.operators.frames import aggregate, derive, joined_by_shuffle, pick, spread
 from crmweave.operators.identity import connected_components
 from crmweave.operators.keyed import join_salted, salted_lookup, salts_of, with_group_measures
 from crmweave.sources.storage import discard, materialize, materialize_measured
@@ -165,7 +165,7 @@ def _grids(members: DataFrame, tile_size: int) -> DataFrame:
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, choose: Choice, width: int, least: Fraction) -> DataFrame:
     """Compare the sets of each tile on their bitmaps, and confirm the chosen pairs on their texts."""
-    drawn = spread(tiles.join(texts.drop("text"), "id"), "leaf", "tile")
+    drawn = spread(joined_by_shuffle(tiles).join(texts.drop("text"), "id"), "leaf", "tile")
     member = "struct(n_shingles, id, component, is_probe, is_target, bitmap)"
     gathered = aggregate(drawn, ["leaf", "tile"], members=f"sort_array(collect_list({member}))")
     compare = partial(_compare_tiles, least=least, choose=choose, budget=BUNDLE_SHINGLES)
@@ -190,18 +190,19 @@ def _leaves_by_rarest(texts: DataFrame, width: int, least: Fraction) -> DataFram
 
     listed = partial(_list_shingles, width=width)
     cells = map_batches(derive(texts, text_hash="xxhash64(text)"), listed, "id long, text_hash long, shingle long")
-    counted, own = with_group_measures(cells, ["shingle"], "id", holders="count(*)"), "PARTITION BY id, text_hash"
+    counted = with_group_measures(joined_by_shuffle(cells), ["shingle"], "id", holders="count(*)")
+    own = "PARTITION BY id, text_hash"
     ranked = derive(counted, size=f"count(*) OVER ({own})", rank=f"row_number() OVER ({own} ORDER BY holders, shingle)")
     early = ranked.where(f"holders > 1 AND {is_early(least)}")
     prefixes = materialize(pick(early, "id", "shingle", leads=is_early(2 * least / (1 + least))))
     measures = {"size": "count(*)", "is_led": "any(leads)", "leaf": "min(id)"}
-    met = with_group_measures(prefixes, ["shingle"], "id", "size > 1 AND is_led", **measures)
+    met = with_group_measures(joined_by_shuffle(prefixes), ["shingle"], "id", "size > 1 AND is_led", **measures)
     return pick(met, "leaf", "id").distinct()
 
 
 def _sized(leaves: DataFrame, tile_size: int) -> tuple[DataFrame, bool]:
     """The leaves' rows with their number of ``tiles``, and whether any leaf needs several."""
-    counted = with_group_measures(leaves, ["leaf"], "id", tiles=f"ceil(count(*) / {tile_size:d})")
+    counted = with_group_measures(joined_by_shuffle(leaves), ["leaf"], "id", tiles=f"ceil(count(*) / {tile_size:d})")
     sized, (is_crowded,) = materialize_measured(counted, crowded="any(tiles > 1)")
     return sized, is_crowded
 

@@ -112,6 +112,15 @@ def spread(frame: DataFrame, /, *keys: str) -> DataFrame:
     return frame.repartition(full_parallelism(frame.sparkSession), *(F.expr(quoted(key)) for key in keys))
 
 
+def joined_by_shuffle(frame: DataFrame) -> DataFrame:
+    """Make the next join of some rows shuffle both sides, so that neither is gathered on the driver for a broadcast.
+
+    The planner judges a side by the size of the files that it comes from. It sees neither how far they
+    unpack, nor how many rows a generator or a Python function makes of each one.
+    """
+    return frame.hint("merge")
+
+
 def is_small_source(frame: DataFrame) -> bool:
     """Whether rows come from fewer files than there are cores."""
     return len(frame.inputFiles()) < frame.sparkSession.sparkContext.defaultParallelism

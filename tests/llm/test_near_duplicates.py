@@ -13,8 +13,9 @@ from crmweave.llm.chosen_path import chosen_leaves, pair_recall, trees_needed
 from crmweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from crmweave.llm.queries import duplicate_components
 from crmweave.llm.shingles import hashed_sets, parity_bitmap, signature, similarity_bounds
+from crmweave.sources.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, frame_of, prose, words_of
-from tests.support.stages import shuffled_rows
+from tests.support.stages import broadcast_rows, shuffled_rows
 from tests.support.tables import sample_folder
 
 
@@ -110,6 +111,23 @@ def test_copies_that_are_a_third_of_all_rows_make_no_large_task(fixed_plans, tmp
     assert max(max(tasks) / sum(tasks) for tasks in stages.values() if sum(tasks) >= 4_000) <= 1 / 5
 
 
+def test_the_paths_through_the_trees_are_not_gathered_on_the_driver(spark, tmp_path):
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "md5(string(id DIV 2)) AS text")
+    with broadcast_rows(spark, tmp_path / "log") as sizes:
+        kept = by_id(drop_near_duplicates(docs))
+    assert sorted(kept) == list(range(0, 2_000, 2))
+    assert max(sizes) <= 2_000
+
+
+def test_texts_that_compress_well_are_not_gathered_on_the_driver(spark, tmp_path):
+    texts = materialize(spark.range(200, numPartitions=1).selectExpr("id", "repeat('one two ', 500) AS text"))
+    bundles = spark.range(1_000).selectExpr("xxhash64(id DIV 2) AS bundle", "id % 200 AS id")
+    with broadcast_rows(spark, tmp_path / "log") as sizes:
+        links = confirmation.confirmed_links(bundles, texts, 2, Fraction(4, 5)).collect()
+    assert set(links) == {(low + 1, low) for low in range(0, 200, 2)}
+    assert not sizes
+
+
 def test_near_copies_with_equal_signatures_cost_few_confirmations(spark, confirmations):
     page = numbered(0, 400)
     texts = [page, *(f"{page} visitor{number}" for number in range(599))]

@@ -11,6 +11,26 @@ def shuffled_rows(spark, folder: Path):
     return task_figures(spark, folder, "Shuffle Read Metrics", "Total Records Read")
 
 
+def _broadcast_counters(plan: dict):
+    if plan["nodeName"] == "BroadcastExchange":
+        yield from (metric["accumulatorId"] for metric in plan["metrics"] if metric["name"] == "number of output rows")
+    for child in plan["children"]:
+        yield from _broadcast_counters(child)
+
+
+@contextmanager
+def broadcast_rows(spark, folder: Path):
+    """A list that afterwards has the number of rows of each table that was broadcast inside the block."""
+    sizes, counters, values = [], set(), {}
+    with shuffled_rows(spark, folder):
+        yield sizes
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if "sparkPlanInfo" in event:
+            counters.update(_broadcast_counters(event["sparkPlanInfo"]))
+        values.update(event.get("accumUpdates", []))
+    sizes.extend(values[counter] for counter in counters & values.keys())
+
+
 @contextmanager
 def task_figures(spark, folder: Path, group: str, figure: str):
     """A dictionary that afterwards has, for each stage that ran inside the block, one figure of each of its tasks."""
