@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crmweave.functions.sql import any_of, listed, one_of, quoted
 from crmweave.operators.frames import aggregate, derive, pick
-from crmweave.sources.storage import materialize
+from crmweave.sources.storage import materialize, materialize_measured
 
 # New ids are numbered in this many independent sequences. Changing it changes the ids.
 ID_LANES = 16_384
@@ -17,6 +17,19 @@ _SALTS = 64
 
 _MAX_FILTER_VALUES = 1_000
 
+# A Bloom filter is broadcast as at most this many numbers of 64 bits. With five million keys in it, about
+# one other key in sixteen passes as well. More keys let more others through, but none of their own is held back.
+FILTER_WORDS = 2**19
+
+# The keys that pass a filter by mistake are broadcast up to this many.
+MAX_MISTAKEN_KEYS = 200_000
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"the keys {list(keys)} have different types on the two sides")
+
 
 def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({listed(keys)}) AS _key_hash")
@@ -31,11 +44,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     an aggregation on the same key. Joining on the key's hash as well gives the join shuffles of
     its own, so the split is always possible. Hashes also sort faster than texts that start alike.
     """
-    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
-    if any(row_types[key] != table_types[key] for key in keys):
-        raise TypeError(f"the keys {list(keys)} have different types on the two sides")
+    _require_same_types(rows, table, keys)
     route = f"xxhash64({listed(keys)})"
-    if how in ("left", "left_anti") and "id" in row_types:
+    if how in ("left", "left_anti") and "id" in rows.columns:
         # Rows without a key match nothing, so they need not all go to the same task.
         route = f"IF({any_of(f'{quoted(key)} IS NULL' for key in keys)}, xxhash64(id), {route})"
     routed = rows.selectExpr("*", f"{route} AS _key_hash")
@@ -101,6 +112,43 @@ def flag_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag:
     return derive(found, **{flag: f"{quoted(flag)} IS NOT NULL"})
 
 
+def _flag_possible(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Add ``_possible``, which is false only where a Bloom filter rules out that ``wanted`` has a row's key."""
+    _require_same_types(rows, wanted, [key])
+    hashed = f"xxhash64({quoted(key)})"
+    word = f"pmod(shiftright({hashed}, 18), {FILTER_WORDS:d})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = aggregate(pick(wanted, _word=word, _own=bits), ["_word"], _set="bit_or(_own)")
+    probed = derive(rows, _word=word, _own=bits).join(F.broadcast(words), "_word", "left")
+    return pick(probed, *rows.columns, _possible="(_set & _own) <=> _own")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part rows, where they lie, into those whose key may occur in ``wanted`` and those whose key does not.
+
+    Only the first part then needs an exact join, however large ``wanted`` is. Null is a key like any other.
+    """
+    flagged = _flag_possible(rows, wanted, key)
+    return flagged.where("_possible").drop("_possible"), flagged.where("NOT _possible").drop("_possible")
+
+
+def flag_in_place(rows: DataFrame, wanted: DataFrame, key: str, salt_by: str, flag: str) -> DataFrame:
+    """Like ``flag_matches`` for many or wide rows per key: it shuffles their distinct keys in their place.
+
+    A Bloom filter rules most other keys out, and the rest are listed exactly. Only if that list is too
+    long for a broadcast are the rows shuffled, salted by a column that varies among those of a key.
+    """
+    flagged = _flag_possible(rows, wanted, key)
+    passes = f"_possible AND {quoted(key)} IS NOT NULL"
+    others = pick(flagged.where(passes), key).distinct().join(pick(wanted, key), key, "left_anti")
+    mistaken, (count,) = materialize_measured(derive(others, _mistaken="true"), keys="count(*)")
+    if count <= MAX_MISTAKEN_KEYS:
+        checked = flagged.join(F.broadcast(mistaken), key, "left")
+    else:
+        checked = salted_lookup(flagged, mistaken, [key], salt_by)
+    return pick(checked, *rows.columns, **{flag: f"{passes} AND _mistaken IS NULL"})
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row, taken whole, by the ``order`` columns with nulls first.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crmweave.functions.json_values import with_members
 from crmweave.functions.sql import all_of, listed, literal, quoted
 from crmweave.operators.frames import aggregate, derive, pick, union_all, update_where
-from crmweave.operators.keyed import latest_per_key, lookup, with_new_ids
+from crmweave.operators.keyed import latest_per_key, lookup, sift, with_new_ids
 from crmweave.sources.buckets import IS_UNLINKED, linked_buckets
 
 REMOTE_KEY = ["source_id"]
@@ -17,8 +17,10 @@ REMOTE_KEY = ["source_id"]
 
 def _matched(stored: DataFrame, packed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows, each with its ``new`` version if it has one, and the incoming rows of unknown keys."""
-    matched = lookup(pick(stored, "source_id"), pick(packed, "source_id"), REMOTE_KEY, "left_semi")
-    return lookup(stored, packed, REMOTE_KEY), packed.join(matched.distinct(), REMOTE_KEY, "left_anti")
+    touched, untouched = sift(stored, packed, "source_id")
+    matched = lookup(pick(touched, "source_id"), pick(packed, "source_id"), REMOTE_KEY, "left_semi")
+    paired = union_all([lookup(touched, packed, REMOTE_KEY), untouched])
+    return paired, packed.join(matched.distinct(), REMOTE_KEY, "left_anti")
 
 
 def _matched_in_buckets(stored: DataFrame, packed: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
@@ -45,10 +47,10 @@ def upsert(
     have is overwritten, nulls included. ``accept`` and ``values`` see the remote row as ``new``.
 
     It is a left join plus an anti join on the keys rather than a full outer join, so a small
-    batch is broadcast and the stored table is never shuffled. ``stored`` may be only the rows
-    that have the incoming keys, if ``taken_ids`` holds the highest ``id`` of the whole table.
-    A table that is stored in ``buckets`` is not shuffled for a large batch either, and the result
-    is laid out in the same buckets.
+    batch is broadcast and the stored table is never shuffled. For a large batch, only the stored
+    rows that may have one of its keys are. ``stored`` may be only the rows that have the incoming
+    keys, if ``taken_ids`` holds the highest ``id`` of the whole table. A table that is stored in
+    ``buckets`` is not shuffled at all, and the result is laid out in the same buckets.
     """
     if values is None:
         values = {name: f"new.{quoted(name)}" for name in incoming.columns if name in stored.columns}

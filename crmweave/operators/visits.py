@@ -7,7 +7,8 @@ from crmweave.functions.text import is_empty
 from crmweave.functions.times import utc_hour
 from crmweave.modules import Module
 from crmweave.operators.frames import aggregate, derive, pick
-from crmweave.operators.keyed import latest_per_key, salted_lookup
+from crmweave.operators.keyed import flag_in_place, latest_per_key, sift
+from crmweave.sources.storage import materialize
 
 FEED_SCHEMA = (
     "delivery_id bigint, source_id string, parent_source_id string, parent_module string, se_module string, "
@@ -29,15 +30,24 @@ def parent_keys(parents: DataFrame) -> DataFrame:
     return pick(parents.where("source_id <> ''"), parent_source_id="source_id").distinct()
 
 
+def _flag_known(feed: DataFrame, parents: DataFrame) -> DataFrame:
+    return flag_in_place(feed, parent_keys(parents), "parent_source_id", "delivery_id", "_known")
+
+
 def deliveries_for(feed: DataFrame, parents: DataFrame) -> DataFrame:
     """The deliveries that name a visit and whose visitor is one of ``parents``."""
-    named = feed.where("source_id <> ''")
-    return salted_lookup(named, parent_keys(parents), ["parent_source_id"], "delivery_id", "left_semi")
+    known = _flag_known(feed.where("source_id <> ''"), parents).where("_known")
+    return pick(known, *dict.fromkeys(["parent_source_id", *feed.columns]))
 
 
 def last_deliveries(deliveries: DataFrame, parent_module: Module) -> DataFrame:
-    """One row per visit: its last delivery, filed under its parents' module."""
-    latest = latest_per_key(deliveries.drop("parent_module", "se_module"), ["source_id"], DELIVERY)
+    """One row per visit: its last delivery, filed under its parents' module.
+
+    Repeats are found from the ids alone, so a visit that was delivered once need not be shuffled.
+    """
+    repeats = aggregate(deliveries, ["source_id"], copies="count(*)").where("copies > 1")
+    repeated, single = sift(deliveries.drop("parent_module", "se_module"), materialize(repeats), "source_id")
+    latest = latest_per_key(repeated, ["source_id"], DELIVERY).unionByName(single)
     return derive(latest, parent_module=literal(parent_module.table), se_module=literal(parent_module.name))
 
 
@@ -51,8 +61,8 @@ def delivery_counts(feed: DataFrame, parents: DataFrame) -> DataFrame:
     """Distinct ``deliveries`` per visit that was delivered more than once, and per reason for being ``dropped``."""
     narrow = pick(feed, "delivery_id", "source_id", "parent_source_id")
     judged = derive(
-        salted_lookup(narrow, derive(parent_keys(parents), known="true"), ["parent_source_id"], "delivery_id"),
-        dropped=first_label(missing_id=is_empty("source_id"), unknown_parent="known IS NULL"),
+        _flag_known(narrow, parents),
+        dropped=first_label(missing_id=is_empty("source_id"), unknown_parent="NOT _known"),
     )
     grouped = derive(judged, source_id="IF(dropped IS NULL, source_id, NULL)")
     counts = aggregate(grouped, ["source_id", "dropped"], deliveries="count(DISTINCT delivery_id)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmweave.jobs import DEFAULT_AS_OF, Job, job, writing_to
 from crmweave.modules import MIRROR, ModuleChoice
 from crmweave.operators.frames import derive, literal_table, pick, pick_present, stack, union_all
-from crmweave.operators.keyed import flag_matches
+from crmweave.operators.keyed import flag_matches, sift
 from crmweave.operators.upsert import REMOTE_KEY, replace_rows
 from crmweave.operators.visits import FEED_SCHEMA, VISITS_TABLE
 from crmweave.plans import activity
@@ -48,9 +48,10 @@ class _TopUp:
             logger.exception("%s was not refreshed", self.table)
             with writing_to(spark, report.folder.path, self.job_type, {"data": data}):
                 log_failure(tables, report, self.job_type, self.table, error, as_of)
-        flagged = flag_matches(refreshed, pick(stored, *REMOTE_KEY), REMOTE_KEY, "was_stored")
+        touched, untouched = sift(derive(stored, outcome="'kept'"), refreshed, "source_id")
+        flagged = flag_matches(refreshed, pick(touched, *REMOTE_KEY), REMOTE_KEY, "was_stored")
         incoming = derive(flagged, outcome="IF(was_stored, 'updated', 'inserted')")
-        return replace_rows(derive(stored, outcome="'kept'"), incoming, REMOTE_KEY)
+        return union_all([replace_rows(touched, incoming, REMOTE_KEY), untouched])
 
 
 _TOP_UPS = (

@@ -2,12 +2,15 @@
 
 from bisect import bisect_left, bisect_right
 from operator import itemgetter
+from random import Random
 
 import pytest
 
+from crmweave.operators import keyed
 from crmweave.plans import activity, quality
 from crmweave.sources.tables import Tables
 from tests.brute_force.fields import fold, groups, live
+from tests.support.stages import task_figures
 from tests.support.tables import NOW, assert_same_rows, by, read_table, rows_of, write_tables
 
 
@@ -47,6 +50,34 @@ def test_dropped_deliveries_are_counted_once(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("load", [activity.import_visits, activity.refresh_recent_visits])
+def test_visits_that_were_delivered_once_are_not_shuffled(many_tasks, tmp_path, load):
+    contacts = [{"id": n, "source_id": f"c{n}", "source_modified_time": NOW} for n in range(90)]
+    # Made-up referrers of a thousand bytes that do not compress. The first hundred visits come twice.
+    feed = [
+        {"delivery_id": n, "source_id": f"v{n % 3_900}", "parent_source_id": f"c{n % 100}", "referrer": referrer}
+        for n, referrer in enumerate(Random(seed).randbytes(500).hex() for seed in range(4_000))
+    ]
+    data = write_tables(tmp_path / "data", contacts=contacts, visit_feed=feed)
+    with task_figures(many_tasks, tmp_path / "log", "Shuffle Write Metrics", "Shuffle Bytes Written") as stages:
+        load(many_tasks, data, output=tmp_path / "out")
+    expected = {row["source_id"]: row["referrer"] for row in feed if row["delivery_id"] % 100 < 90}
+    assert by(read_table(tmp_path / "out", "visits"), "source_id", "referrer") == expected
+    assert sum(map(sum, stages.values())) < 1_000 * len(feed) / 5
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000])
+def test_an_overfull_filter_still_tells_keys_exactly(many_tasks, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 2)
+    monkeypatch.setattr(keyed, "MAX_MISTAKEN_KEYS", broadcast_keys)
+    rows = many_tasks.range(1_000).selectExpr("id", "nullif(string(id % 500), '0') AS key")
+    wanted = rows.where("id % 10 = 0")
+    flagged = by(keyed.flag_in_place(rows, wanted, "key", "id", "found"), "id", "found")
+    assert flagged == {n: n % 10 == 0 and n % 500 > 0 for n in range(1_000)}
+    possible, absent = (set(by(part, "id")) for part in keyed.sift(rows, wanted, "key"))
+    assert set(range(0, 1_000, 10)) < possible and absent and sorted([*possible, *absent]) == list(range(1_000))
+
+
 def test_visit_reach_is_close(spark, data):
     visits = groups(rows_of(activity.import_visits(spark, data)), itemgetter("visited_page"))
     reach = by(activity.approx_visit_reach(spark, data), "visited_page")

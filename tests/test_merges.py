@@ -72,6 +72,16 @@ def test_a_merge_into_buckets_shuffles_only_the_incoming_rows(many_tasks, awkwar
     assert "Exchange" not in plan and re.search("SelectedBucketsCount: 1 out of 5", plan)
 
 
+def test_a_batch_too_large_to_broadcast_leaves_most_stored_rows_in_place(many_tasks, awkward, tmp_path):
+    stored = materialize(many_leads(many_tasks, awkward, 60_000))
+    incoming = pick(many_tasks.range(0, 60_000, 100), source_id="concat('R', id)", city="'New'")
+    with task_figures(many_tasks, tmp_path / "log", "Shuffle Write Metrics", "Shuffle Records Written") as stages:
+        merged = materialize(upsert(stored, incoming, NOW))
+    outcomes = by(merged.groupBy("sync_outcome").count(), "sync_outcome", "count")
+    assert outcomes == {"kept": 59_600, "updated": 400, "inserted": 200}
+    assert total(stages) < 60_000 / 10
+
+
 def test_a_setting_makes_every_job_write_buckets(spark, awkward, tmp_path):
     session = spark.newSession()
     session.conf.set(MIRROR_BUCKETS, "2")
