@@ -68,6 +68,8 @@ def test_first_pull_of_a_module_creates_its_table(spark, data, tmp_path):
     records = [
         (found["fetched_at"], found["page_id"], pos, record)
         for found, pos, record in pages.page_records(Stored(data), ["Quotes"])
+        # Position -1 stands for an unreadable page, which has no record.
+        if pos >= 0
     ]
     latest = {record["id"]: (record.get("Subject"), record.get("Grand_Total")) for *_, record in sorted(records)}
     expected = {key: (subject, total and Decimal(total)) for key, (subject, total) in latest.items()}
