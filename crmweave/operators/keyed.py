hourly_sync_cycle: read the visit feed once per top-up

Symptom: The visits phase read the whole feed four times, though it wants only the deliveries of recently modified contacts.
Evidence: On 80,000 deliveries the query read 1,372,583 rows in 108 scans and 210 stages. The top-up's four feed scans made 320,000 of those rows, and it built the same contact filter three times.
Fix: refresh_recent_visits sets aside the deliveries that pass the contact filter; the exact match, the search for repeats and the write all work from that copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2748 -> 1599 s, shuffle 1.11 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.58 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 221 -> 221 MB; at 6 GB of input CPU 5308 -> 3703 s, shuffle 6.95 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 20.37 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2028 -> 1764 s, shuffle 1.08 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.51 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 238 -> 238 MB.

@@ -132,13 +132,20 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataF
     return flagged.where("_possible").drop("_possible"), flagged.where("NOT _possible").drop("_possible")
 
 
-def flag_in_place(rows: DataFrame, wanted: DataFrame, key: str, salt_by: str, flag: str) -> DataFrame:
+def flag_in_place(
+    rows: DataFrame, wanted: DataFrame, key: str, salt_by: str, flag: str, selective: bool = False
+) -> DataFrame:
     """Like ``flag_matches`` for many or wide rows per key: it shuffles their distinct keys in their place.
 
     A Bloom filter rules most other keys out, and the rest are listed exactly. Only if that list is too
     long for a broadcast are the rows shuffled, salted by a column that varies among those of a key.
+
+    ``selective`` is for callers that want only the matches and expect few. The rows that the filter rules
+    out are then dropped and the others set aside, so ``rows`` is read once however often the result is.
     """
     flagged = _flag_possible(rows, wanted, key)
+    if selective:
+        flagged = materialize(flagged.where("_possible"))
     passes = f"_possible AND {quoted(key)} IS NOT NULL"
     others = pick(flagged.where(passes), key).distinct().join(pick(wanted, key), key, "left_anti")
     mistaken, (count,) = materialize_measured(derive(others, _mistaken="true"), keys="count(*)")

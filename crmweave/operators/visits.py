@@ -30,13 +30,16 @@ def parent_keys(parents: DataFrame) -> DataFrame:
     return pick(parents.where("source_id <> ''"), parent_source_id="source_id").distinct()
 
 
-def _flag_known(feed: DataFrame, parents: DataFrame) -> DataFrame:
-    return flag_in_place(feed, parent_keys(parents), "parent_source_id", "delivery_id", "_known")
+def _flag_known(feed: DataFrame, parents: DataFrame, selective: bool = False) -> DataFrame:
+    return flag_in_place(feed, parent_keys(parents), "parent_source_id", "delivery_id", "_known", selective)
 
 
-def deliveries_for(feed: DataFrame, parents: DataFrame) -> DataFrame:
-    """The deliveries that name a visit and whose visitor is one of ``parents``."""
-    known = _flag_known(feed.where("source_id <> ''"), parents).where("_known")
+def deliveries_for(feed: DataFrame, parents: DataFrame, selective: bool = False) -> DataFrame:
+    """The deliveries that name a visit and whose visitor is one of ``parents``.
+
+    With ``selective`` they are copied out of the feed in one pass, which pays if they are a small part of it.
+    """
+    known = _flag_known(feed.where("source_id <> ''"), parents, selective).where("_known")
     return pick(known, *dict.fromkeys(["parent_source_id", *feed.columns]))
 
 

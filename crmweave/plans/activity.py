@@ -85,9 +85,9 @@ def _load_emails(tables: Tables, out: Output, intake: Intake, as_of: datetime) -
 
 
 def _load_visits(
-    tables: Tables, out: Output, feed: DataFrame, parents: DataFrame, parent_table: str
+    tables: Tables, out: Output, feed: DataFrame, parents: DataFrame, parent_table: str, selective: bool = False
 ) -> tuple[DataFrame, int]:
-    latest = visits.last_deliveries(visits.deliveries_for(feed, parents), resolve(parent_table))
+    latest = visits.last_deliveries(visits.deliveries_for(feed, parents, selective), resolve(parent_table))
     loaded, count = _upsert_table(tables, out, visits.VISITS_TABLE, latest)
     return pick(loaded, *_VISIT_VIEW), count
 
@@ -201,7 +201,7 @@ def refresh_recent_visits(
     tables, out = Tables(spark, data), Output(spark, output)
     start = literal(as_of - timedelta(minutes=look_back_minutes))
     parents = tables.live(parent_table).where(f"source_modified_time > {start}")
-    loaded, count = _load_visits(tables, out, tables["visit_feed"], parents, parent_table)
+    loaded, count = _load_visits(tables, out, tables["visit_feed"], parents, parent_table, selective=True)
     counts = pick(visits.parent_keys(parents), parents="count(*)", run_at=literal(as_of), visits=f"{count}L")
     ledger = out.write("visit_refresh_ledger", counts)
     run = pick(ledger, table_name=literal(visits.VISITS_TABLE), succeeded="visits", failed="0L")

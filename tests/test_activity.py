@@ -66,6 +66,37 @@ def test_visits_that_were_delivered_once_are_not_shuffled(many_tasks, tmp_path,
     assert sum(map(sum, stages.values())) < 1_000 * len(feed) / 5
 
 
+def test_a_top_up_reads_the_feed_once(spark, tmp_path):
+    contacts = [{"id": n, "source_id": f"c{n}", "source_modified_time": NOW if n < 5 else None} for n in range(100)]
+    feed = [{"delivery_id": n, "source_id": f"v{n % 9_000}", "parent_source_id": f"c{n % 100}"} for n in range(10_000)]
+    data = write_tables(tmp_path / "data", contacts=contacts, visit_feed=feed)
+    with task_figures(spark, tmp_path / "log", "Input Metrics", "Records Read") as stages:
+        loaded = by(activity.refresh_recent_visits(spark, data), "source_id")
+    assert set(loaded) == {f"v{n}" for n in range(9_000) if n % 100 < 5}
+    assert sum(map(sum, stages.values())) < 1.5 * len(feed)
+
+
+@pytest.mark.parametrize(("words", "broadcast_keys"), [(keyed.FILTER_WORDS, 1_000), (1, 1_000), (1, 0)])
+def test_a_top_up_copes_with_null_keys_copies_and_strangers(spark, tmp_path, monkeypatch, words, broadcast_keys):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", words)
+    monkeypatch.setattr(keyed, "MAX_MISTAKEN_KEYS", broadcast_keys)
+    keys = [None, "", "c0", *(f"c{n}" for n in range(200))]
+    contacts = [{"id": n, "source_id": key, "source_modified_time": NOW} for n, key in enumerate(keys)]
+    deliveries = [(1, "v", "c0"), (2, "v", "c1"), (3, "v", "stranger"), (4, "w", "c0"), (4, "w", "c0")]
+    deliveries += [(5, None, "c0"), (6, "", "c0"), (7, "x", None), (8, "y", ""), (None, "z", "c2")]
+    feed = [dict(zip(["delivery_id", "source_id", "parent_source_id"], row), fetched_at=NOW) for row in deliveries]
+    data = write_tables(tmp_path / "data", contacts=contacts, visit_feed=feed)
+    activity.refresh_recent_visits(spark, data, output=tmp_path / "out")
+    assert by(read_table(tmp_path / "out", "visits"), "source_id", "delivery_id") == {"v": 2, "w": 4, "z": None}
+
+
+def test_a_top_up_without_recent_contacts_loads_nothing(spark, tmp_path):
+    feed = [{"delivery_id": 1, "source_id": "v", "parent_source_id": "c"}]
+    data = write_tables(tmp_path / "data", contacts=[{"id": 1, "source_id": "c"}], visit_feed=feed)
+    assert rows_of(activity.refresh_recent_visits(spark, data, output=tmp_path / "out")) == []
+    assert read_table(tmp_path / "out", "visit_refresh_ledger") == [{"parents": 0, "run_at": NOW, "visits": 0}]
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 1_000])
 def test_an_overfull_filter_still_tells_keys_exactly(many_tasks, monkeypatch, broadcast_keys):
     monkeypatch.setattr(keyed, "FILTER_WORDS", 2)
