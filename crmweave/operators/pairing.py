@@ -5,11 +5,15 @@ hold billions of pairs. A crowded key is therefore cut into a grid of tiles, whi
 pairs over the cluster and still produces each of them exactly once.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmweave.operators.frames import aggregate, pick, spread
+from crmweave.functions.sql import listed
+from crmweave.operators.frames import aggregate, derive, pick, spread
 from crmweave.operators.keyed import lookup
+from crmweave.session import full_parallelism
 from crmweave.sources.storage import materialize
 
 # The rows per side of a tile, so that a tile has some millions of pairs to look at.
@@ -18,6 +22,17 @@ TILE_ROWS = 4_096
 _TILE = ("block", "tile_row", "tile_column")
 
 
+@dataclass(frozen=True)
+class EarlierRows:
+    """The right side of a self-join: the rows that meet ``where`` and whose ``order`` is at most the left row's.
+
+    Both are SQL. Unlike a second frame, this side needs no shuffle of its own.
+    """
+
+    where: str
+    order: str
+
+
 def crowded_blocks(sizes: DataFrame, tile_rows: int) -> DataFrame | None:
     """The grids of the blocks that exceed one tile, or None if no block does.
 
@@ -35,20 +50,42 @@ def crowded_blocks(sizes: DataFrame, tile_rows: int) -> DataFrame | None:
 
 
 def _place(side: DataFrame, grids: DataFrame, own: str, across: str) -> DataFrame:
-    """Send each row to one line of its block's grid, and copy it to every tile of that line."""
+    """Send each row to one line of its block's grid, and copy it to every tile of that line.
+
+    ``_crossing`` is the line that the row would get on the other side of the join.
+    """
     placed = lookup(side, grids, ["block"]).where("least(grid_rows, grid_columns) IS DISTINCT FROM 0")
     return placed.selectExpr(
         *side.columns,
         f"pmod(xxhash64(id), coalesce(grid_{own}s, 1)) AS tile_{own}",
+        f"pmod(xxhash64(id), coalesce(grid_{across}s, 1)) AS _crossing",
         f"explode(sequence(0L, coalesce(grid_{across}s, 1) - 1)) AS tile_{across}",
     )
 
 
-def join_tiles(left: DataFrame, right: DataFrame, grids: DataFrame | None, condition: str) -> DataFrame:
+def _pairs_within(rows: DataFrame, right: EarlierRows, grids: DataFrame | None) -> DataFrame:
+    """Each row ``l`` with the earlier rows ``r`` of its block. A row goes to a tile once, even if for both sides."""
+    members, keys = derive(rows, _left="true", _right=right.where), _TILE[:1]
+    if grids is not None:
+        along = derive(_place(members, grids, "row", "column"), _right="_right AND tile_column = _crossing")
+        down = _place(members.where("_right"), grids, "column", "row").where("tile_row <> _crossing")
+        members, keys = along.unionByName(derive(down, _left="false")), _TILE
+    spark, row = rows.sparkSession, f"struct({listed(rows.columns)})"
+    tasks = max(full_parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Sorted ahead of the window, the rows take up memory once; its own sort would also hold them as structs.
+    tiles = members.repartition(tasks, *keys).sortWithinPartitions(*keys, F.expr(right.order))
+    earlier = f"PARTITION BY {listed(keys)} ORDER BY {right.order}"
+    partnered = derive(tiles, _partners=f"collect_list(IF(_right, {row}, NULL)) OVER ({earlier})")
+    return pick(partnered.where("_left AND block IS NOT NULL"), l=row, r="explode(_partners)")
+
+
+def join_tiles(left: DataFrame, right: DataFrame | EarlierRows, grids: DataFrame | None, condition: str) -> DataFrame:
     """The pairs of rows ``l`` and ``r`` that share a ``block`` and meet a condition.
 
     The condition is tested inside the join, so pairs that fail it are never built.
     """
+    if isinstance(right, EarlierRows):
+        return _pairs_within(left, right, grids).where(condition)
     keys = _TILE[:1]
     if grids is not None:
         left, right, keys = _place(left, grids, "row", "column"), _place(right, grids, "column", "row"), _TILE

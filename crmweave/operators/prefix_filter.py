@@ -12,7 +12,7 @@ from crmweave.functions.sql import all_of, array_of
 from crmweave.functions.trigrams import overlap_share
 from crmweave.operators.frames import aggregate, derive, pick, union_all
 from crmweave.operators.keyed import lookup, top_per_key
-from crmweave.operators.pairing import block_sizes, crowded_blocks, join_blocks, join_tiles
+from crmweave.operators.pairing import EarlierRows, block_sizes, crowded_blocks, join_blocks, join_tiles
 from crmweave.operators.trigram_sets import BITMAP, BITMAP_BOUND, BOTH_SIZES, Threshold, token_rows
 from crmweave.sources.storage import materialize, materialize_measured
 
@@ -100,7 +100,7 @@ def _all_candidates(entries: DataFrame, grids: DataFrame | None, threshold: Thre
         settled.append(staying)
         grids = _crowded(entries, threshold, tile_rows)
     entries = pick(union_all([*settled, entries]), *_ENTRY)
-    smaller = entries.where(threshold.can_be_smaller_side())
+    smaller = EarlierRows(threshold.can_be_smaller_side(), threshold.largest_partner())
     return join_tiles(entries, smaller, grids, _promising(threshold, _RIGHT_IS_SMALLER))
 
 

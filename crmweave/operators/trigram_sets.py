@@ -50,6 +50,13 @@ class Threshold:
         """Whether an entry's reach is enough for a text that is at least as large as its own."""
         return self.passed_by("reach", "2 * size")
 
+    def largest_partner(self) -> str:
+        """A sort key by which no entry comes before a smaller side that it may be similar to.
+
+        It is a fixed multiple of the entry's size or, if lower, of the partner's size from which its reach fails.
+        """
+        return f"least({self._top}L * size, {self._top + self._bottom}L * reach + {self._slack} - {self._top}L * size)"
+
 
 def trigram_sets(items: DataFrame) -> DataFrame:
     """Items with a ``text``, numbered and with its trigrams as 64-bit ``tokens``. Writing fixes the numbers."""

@@ -7,11 +7,13 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from crmweave.operators.frames import pick
+from crmweave.operators.pairing import EarlierRows, block_sizes, crowded_blocks, join_tiles
 from crmweave.operators.similarity import approximate_matches, nearest_neighbors, similar_pairs
-from crmweave.plans.fuzzy import approx_company_matches
+from crmweave.plans.fuzzy import approx_company_matches, fuzzy_pairs
 from tests.brute_force.fields import live
 from tests.brute_force.matching import nearest, oldest_per_name, similarity_above
-from tests.support.tables import Stored, rows_of
+from tests.support.tables import Stored, rows_of, write_tables
 
 
 def crowded_names(seed: int) -> list[str]:
@@ -40,6 +42,36 @@ def test_every_similar_pair_is_found_once(spark, threshold, tile_rows):
     assert found == [(a, b, float(similarity)) for a, b, similarity in scored if similarity]
 
 
+def test_the_blocks_of_a_self_join_are_shuffled_once(many_tasks, capsys):
+    similar_pairs(frame(many_tasks, ["acme steel", "acme steels"]), "name", 0.4).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(block") == 1
+
+
+@pytest.mark.parametrize("tile_rows", [7, 4096])
+def test_a_row_meets_itself_and_each_earlier_row_of_its_block_once(spark, tile_rows):
+    rows, right = pick(spark.range(120), "id", block="nullif(least(id DIV 5, 3), 0)"), EarlierRows("id % 3 > 0", "id")
+    grids = crowded_blocks(block_sizes(rows, rows.where(right.where)), tile_rows)
+    found = sorted(map(tuple, join_tiles(rows, right, grids, "true").selectExpr("r.id", "l.id").collect()))
+    blocks = (range(5, 10), range(10, 15), range(15, 120))
+    assert found == [(a, b) for block in blocks for a, b in product(block, block) if a <= b and a % 3]
+
+
+def test_pairs_exactly_at_an_inclusive_threshold_are_found(spark):
+    names = crowded_names(1)
+    pairs = rows_of(similar_pairs(frame(spark, names), "name", 0.5, inclusive=True))
+    found = sorted(tuple(sorted([pair["a"]["name"], pair["b"]["name"]])) for pair in pairs)
+    assert 0.5 in {pair["exact_similarity"] for pair in pairs}
+    assert found == [pair for pair in combinations(names, 2) if similarity_above(*pair, Fraction("0.4999"))]
+
+
+def test_null_empty_and_repeated_names_make_no_pairs_of_their_own(spark, tmp_path):
+    names = [None, None, "", " ", "?!", "!?", "Acme Steel", " ACME STEEL", "Acme Steels"]
+    accounts = [{"id": number, "account_name": name} for number, name in enumerate(names)]
+    pairs = fuzzy_pairs(spark, write_tables(tmp_path / "odd", accounts=accounts * 2)).collect()
+    assert list(map(tuple, pairs)) == [(6, 8, "Acme Steel", "Acme Steels", 0.769)]
+    assert fuzzy_pairs(spark, write_tables(tmp_path / "empty", accounts=[])).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("threshold", "count", "tile_rows"), [("0.6", 3, 4), ("0.3", 1, 8), ("0.5", 5, 16), ("0", 2, 8)]
 )
