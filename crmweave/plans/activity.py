backfill_visit_parents: shuffle only the repeated deliveries

Symptom: Evolving 800,000 deliveries (33 MB stored) wrote and read 139 MB of shuffle.
Evidence: 114 MB moved every whole row to drop the 3% that are copies; another 24 MB joined the backfilled flag back onto all rows.
Fix: Repeats are found from the ids and picked out with the fixed-size Bloom filter. Only those rows are deduplicated and joined; the others are written where they lie and keep their own flag.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 256 -> 349 s, shuffle 1.45 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.79 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 1005 -> 882 s, shuffle 8.79 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 4.73 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 318 -> 370 s, shuffle 1.44 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -10,8 +10,8 @@ from crmweave.functions.times import utc_month
 from crmweave.jobs import DEFAULT_AS_OF, job
 from crmweave.modules import resolve
 from crmweave.operators import visits
-from crmweave.operators.frames import aggregate, derive, literal_table, pick
-from crmweave.operators.keyed import flag_matches, latest_per_key
+from crmweave.operators.frames import aggregate, derive, literal_table, pick, union_all
+from crmweave.operators.keyed import flag_matches, latest_per_key, sift
 from crmweave.operators.mutations import evolve
 from crmweave.operators.quality import estimate_distinct
 from crmweave.operators.timeline import credit_latest
@@ -238,12 +238,21 @@ def backfill_visit_parents(spark: SparkSession, data: Data, *, output: PathLike
     """Move the visit feed to its newer schema: add ``visitor_type`` and fill ``parent_module`` from ``se_module``.
 
     Writes the next ``visit_feed``, without repeated rows. Returns which deliveries were backfilled.
+    Repeats are found from the ids, so a delivery that the feed has once need not be shuffled.
     """
     newer_columns = {"parent_module": "string", "visitor_type": "string"}
     evolved = evolve(Tables(spark, data)["visit_feed"], newer_columns, parent_module="lower(se_module)")
-    written = Output(spark, output).write("visit_feed", evolved.drop("backfilled").dropDuplicates(["delivery_id"]))
-    shown = pick(written, "delivery_id", "source_id", "se_module", "parent_module", "visitor_type")
-    return flag_matches(shown, evolved.where("backfilled"), ["delivery_id"], "backfilled")
+    out, shown = Output(spark, output), ("delivery_id", "source_id", "se_module", "parent_module", "visitor_type")
+    ids = aggregate(evolved, ["delivery_id"], copies="count(*)", backfilled="bool_or(backfilled)")
+    # A row without an id goes with the repeats, where it matches no id and so is not reported as backfilled.
+    repeats = out.stage("repeated_ids", ids.where("copies > 1 OR delivery_id IS NULL"))
+    repeated, single = sift(evolved, repeats, "delivery_id")
+    kept = out.stage("kept_copies", repeated.dropDuplicates(["delivery_id"]))
+    out.write("visit_feed", single.unionByName(kept).drop("backfilled"))
+    # Sifting lets some single deliveries through too, and only their own rows tell whether they changed.
+    changed = union_all([repeats, kept]).where("backfilled")
+    flagged = flag_matches(pick(kept, *shown), changed, ["delivery_id"], "backfilled")
+    return pick(single, *shown, "backfilled").unionByName(flagged)
 
 
 @job

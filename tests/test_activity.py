@@ -97,6 +97,42 @@ def test_a_top_up_without_recent_contacts_loads_nothing(spark, tmp_path):
     assert read_table(tmp_path / "out", "visit_refresh_ledger") == [{"parents": 0, "run_at": NOW, "visits": 0}]
 
 
+def test_a_backfill_shuffles_neither_single_deliveries_nor_every_copy_of_a_hot_one(many_tasks, tmp_path):
+    # The long addresses are made up for the test.
+    feed = [{"delivery_id": n, "se_module": "Leads", "referrer": Random(n).randbytes(500).hex()} for n in range(5_000)]
+    data = write_tables(tmp_path / "data", visit_feed=feed + feed[:100] + feed[:1] * 1_200)
+    with task_figures(many_tasks, tmp_path / "log", "Shuffle Write Metrics", "Shuffle Bytes Written") as stages:
+        shown = rows_of(activity.backfill_visit_parents(many_tasks, data, output=tmp_path / "out"))
+    assert by(shown, "delivery_id", "backfilled") == dict.fromkeys(range(5_000), True)
+    written = read_table(tmp_path / "out", "visit_feed")
+    assert len(written) == len(shown) == len(feed)
+    assert by(written, "delivery_id", "referrer") == by(feed, "delivery_id", "referrer")
+    assert sum(map(sum, stages.values())) < 1_000 * len(feed) / 5
+
+
+@pytest.mark.parametrize("words", [keyed.FILTER_WORDS, 1])
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_backfill_copes_with_nulls_copies_and_an_overfull_filter(spark, tmp_path, monkeypatch, words, copies):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", words)
+    deliveries = [(None, None, "Leads"), (1, None, None), (2, "", "Leads"), (3, None, ""), (4, None, "Leads")] * copies
+    deliveries += [(5, "deals", "Leads"), (5, None, "Leads"), *[(n, "deals", None) for n in range(6, 200)] * 2]
+    feed = [dict(zip(["delivery_id", "parent_module", "se_module"], row)) for row in deliveries]
+    data = write_tables(tmp_path / "data", visit_feed=feed)
+    shown = rows_of(activity.backfill_visit_parents(spark, data, output=tmp_path / "out"))
+    parents = {None: "leads", 1: None, 2: "", 3: "", 4: "leads"} | dict.fromkeys(range(5, 200), "deals")
+    for rows in (shown, read_table(tmp_path / "out", "visit_feed")):
+        assert len(rows) == len(parents) and by(rows, "delivery_id", "parent_module") == parents
+    assert by(shown, "delivery_id", "backfilled") == {key: key in (3, 4, 5) for key in parents}
+
+
+def test_a_backfill_of_an_empty_feed_writes_the_newer_schema(spark, tmp_path):
+    data = write_tables(tmp_path / "data", visit_feed=[])
+    assert activity.backfill_visit_parents(spark, data, output=tmp_path / "out").isEmpty()
+    written = Tables(spark, tmp_path / "out")
+    assert written.names() == ["visit_feed"] and written["visit_feed"].isEmpty()
+    assert written["visit_feed"].columns == [*Tables(spark, data)["visit_feed"].columns, "visitor_type"]
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 1_000])
 def test_an_overfull_filter_still_tells_keys_exactly(many_tasks, monkeypatch, broadcast_keys):
     monkeypatch.setattr(keyed, "FILTER_WORDS", 2)
