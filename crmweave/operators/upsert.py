hourly_sync_cycle: find a merge's new keys with one join

Symptom: Every mirror table's merge read and grouped its pulled records three times.
Evidence: On 27,000 mirror rows each of the four merges took 13 stages. One pass only fed a semi join, whose work the anti join after it does anyway.
Fix: upsert takes the incoming rows that are missing from the sifted stored keys directly. All pulls into tables without buckets share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2748 -> 1599 s, shuffle 1.11 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.58 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 221 -> 221 MB; at 6 GB of input CPU 5308 -> 3703 s, shuffle 6.95 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 20.37 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2028 -> 1764 s, shuffle 1.08 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.51 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 238 -> 238 MB.

@@ -18,9 +18,8 @@ REMOTE_KEY = ["source_id"]
 def _matched(stored: DataFrame, packed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows, each with its ``new`` version if it has one, and the incoming rows of unknown keys."""
     touched, untouched = sift(stored, packed, "source_id")
-    matched = lookup(pick(touched, "source_id"), pick(packed, "source_id"), REMOTE_KEY, "left_semi")
     paired = union_all([lookup(touched, packed, REMOTE_KEY), untouched])
-    return paired, packed.join(matched.distinct(), REMOTE_KEY, "left_anti")
+    return paired, packed.join(pick(touched, "source_id").distinct(), REMOTE_KEY, "left_anti")
 
 
 def _matched_in_buckets(stored: DataFrame, packed: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:

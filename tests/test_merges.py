@@ -1,12 +1,14 @@
 """Large merges and comparisons that leave the stored rows where they are, and ledgers that need no second scan."""
 
 import re
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
 from crmweave.modules import MIRROR
+from crmweave.operators import keyed
 from crmweave.operators.changes import diff_snapshots
 from crmweave.operators.digests import in_changed_ranges
 from crmweave.operators.frames import conform, derive, pick
@@ -82,6 +84,30 @@ def test_a_batch_too_large_to_broadcast_leaves_most_stored_rows_in_place(many_ta
     assert total(stages) < 60_000 / 10
 
 
+def test_a_merge_finds_new_keys_without_a_further_pass_over_the_batch(many_tasks, awkward, tmp_path):
+    stored = materialize(many_leads(many_tasks, awkward, 300))
+    incoming = materialize(pick(many_tasks.range(20_000), source_id="concat('R', id)", city="'New'"))
+    with task_figures(many_tasks, tmp_path / "log", "Input Metrics", "Records Read") as stages:
+        merged = materialize(upsert(stored, incoming, NOW))
+    outcomes = by(merged.groupBy("sync_outcome").count(), "sync_outcome", "count")
+    assert outcomes == {"kept": 100, "updated": 200, "inserted": 19_800}
+    assert total(stages) < 3.5 * 20_000
+
+
+@pytest.mark.parametrize("words", [keyed.FILTER_WORDS, 1])
+def test_a_merge_copes_with_null_and_repeated_keys_and_empty_sides(spark, awkward, monkeypatch, words):
+    def outcomes(rows, batch):
+        return Counter(row["sync_outcome"] for row in rows_of(upsert(rows, batch, NOW)))
+
+    monkeypatch.setattr(keyed, "FILTER_WORDS", words)
+    keys = "array(NULL, '', 'R1', 'R1', 'R2', 'other')[id]"
+    stored = derive(many_leads(spark, awkward, 6), source_id=keys)
+    incoming = pick(spark.range(300), source_id="IF(id = 0, NULL, concat('R', id))", city="'New'")
+    assert outcomes(stored, incoming) == {"kept": 3, "updated": 3, "inserted": 297}
+    assert outcomes(stored.limit(0), incoming) == {"inserted": 299}
+    assert outcomes(stored, incoming.limit(0)) == {"kept": 6}
+
+
 def test_a_setting_makes_every_job_write_buckets(spark, awkward, tmp_path):
     session = spark.newSession()
     session.conf.set(MIRROR_BUCKETS, "2")
